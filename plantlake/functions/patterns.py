@@ -14,29 +14,39 @@ from pyspark.sql import functions as F
 from plantlake.functions import ColumnOrName, as_column
 
 
-def _regex(pattern: str) -> str:
-    body = "".join({"%": ".*", "_": "."}.get(char) or re.escape(char) for char in pattern.strip("%"))
-    return ("" if pattern.startswith("%") else r"\A") + body + ("" if pattern.endswith("%") else r"\z")
+def _regex_parts(pattern: str) -> list[str]:
+    body = [{"%": ".*", "_": "."}.get(char) or re.escape(char) for char in pattern.strip("%")]
+    return ["" if pattern.startswith("%") else r"\A", *body, "" if pattern.endswith("%") else r"\z"]
 
 
-def _shared_word(patterns: Sequence[str]) -> str | None:
-    """The last literal word that all patterns contain; names grow more specific towards their end."""
+def _regex(patterns: Sequence[str]) -> str:
+    """One expression for all patterns. What they begin with is written once, so that it can be searched for."""
+    alternatives = [_regex_parts(pattern) for pattern in patterns]
+    shared = commonprefix(alternatives)
+    endings = "|".join("".join(parts[len(shared) :]) for parts in alternatives)
+    return f"(?s){''.join(shared)}(?:{endings})"
+
+
+def shared_words(patterns: Sequence[str]) -> list[str]:
+    """The literal words, of three characters or more, that any text matching one of the patterns contains."""
     words = [re.split("[%_]", pattern) for pattern in patterns]
-    shared = [word for word in words[0][1:] if len(word) > 2 and all(word in other for other in words)]
-    return shared[-1] if shared else None
+    return [word for own in words[:1] for word in own if len(word) > 2 and all(word in other for other in words)]
 
 
 def matches_any(text: ColumnOrName, patterns: Sequence[str]) -> Column:
     """Whether the whole text matches one of some fixed patterns.
 
-    Literal tests come first and turn away most rows before the regular expression runs.
+    Tests for the literal beginning and the last word turn away most rows before the regular expression runs.
     """
     if not patterns:
         return F.lit(False)
     text = as_column(text)
-    result = text.rlike("(?s)" + "|".join(map(_regex, patterns)))
-    if word := _shared_word(patterns):
-        result = text.contains(word) & result
+    result = text.rlike(_regex(patterns))
+    if words := shared_words(patterns):
+        result = text.contains(words[-1]) & result
+    if len(patterns) == 1 and re.fullmatch("[^%]+%", patterns[0]):
+        # An underscore nearly always stands for itself.
+        result = text.startswith(patterns[0][:-1]) | result
     if start := re.split("[%_]", commonprefix(list(patterns)))[0]:
         result = text.startswith(start) & result
     return result

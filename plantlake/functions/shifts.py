@@ -37,7 +37,8 @@ class Shift:
         for day_offset in (0, -1) if self.start_hour + self.hours > 24 else (0,):
             opens = day_offset * DAY + self.start_hour * HOUR
             shared = F.least(end, F.lit(opens + self.hours * HOUR)) - F.greatest(begin, F.lit(opens))
-            overlaps.append(F.when(weekday.isin([(day - day_offset) % 7 for day in self.days]), shared))
+            counted_on = {(day - day_offset) % 7 for day in self.days}
+            overlaps.append(shared if len(counted_on) == 7 else F.when(weekday.isin(counted_on), shared))
         return F.greatest(F.lit(0), *overlaps)
 
 

@@ -57,7 +57,8 @@ class LateCompletionModel:
             share = (late_records + _PRIOR_RECORDS * usual) / (records + _PRIOR_RECORDS)
             return (_log_odds(share) - _log_odds(F.lit(usual))).alias("lateness")
 
-        history = materialize(training.groupBy("employee_id").agg(F.sum("was_late").alias("late"), F.count("*").alias("seen")))
+        counts = [F.sum("was_late").alias("late"), F.count("*").alias("seen")]
+        history = materialize(training.groupBy("employee_id").agg(*counts))
         # A training record is left out of its own employee's history, as a scored one will be.
         others = lateness(F.col("late") - F.col("was_late"), F.col("seen") - 1)
         hasher = FeatureHasher(inputCols=list(_FEATURES), outputCol="features", numFeatures=_HASHED_FEATURES)
@@ -103,13 +104,18 @@ def held_out_quality(scored: DataFrame) -> DataFrame:
     bins = (
         scored.where("was_late IS NOT NULL")
         .groupBy(F.floor(F.col("late_probability") * _SCORE_BINS).alias("bin"))
-        .agg(F.sum("was_late").alias("late"), F.sum(1 - F.col("was_late")).alias("on_time"), F.sum(error**2).alias("loss"))
+        .agg(
+            F.sum("was_late").alias("late"),
+            F.sum(1 - F.col("was_late")).alias("on_time"),
+            F.sum(error**2).alias("loss"),
+        )
         .withColumn("outranked", F.sum("on_time").over(Window.orderBy("bin")) - F.col("on_time") / 2)
     )
     records = F.sum(F.col("late") + F.col("on_time"))
+    pairs = F.sum("late").cast("double") * F.sum("on_time")
     return bins.agg(
         F.coalesce(records, F.lit(0)).alias("held_out_records"),
-        F.try_divide(F.try_divide(F.sum(F.col("late") * F.col("outranked")), F.sum("late")), F.sum("on_time")).alias("auc"),
+        F.try_divide(F.sum(F.col("late") * F.col("outranked")), pairs).alias("auc"),
         (F.sum("loss") / records).alias("brier_score"),
     )
 

@@ -25,6 +25,20 @@ TRAINING_END = datetime(2026, 3, 15)
 _MILESTONES = named(["batch_volume_liters", "stage_a_process_start", "stage_a_transfer_end", "stage_c_weighing_end"])
 # A line's offset is shrunk as if it had this many more lots that are exactly average.
 _PRIOR_LOTS = 5
+_FEATURES = {"log_volume": "ln(volume)", "log_stage_a": "log1p(stage_a_hours)"}
+
+
+def _tamed_features(training: DataFrame) -> SQLTransformer:
+    """Adds the features: the training mean where one is missing, and never outside the training range.
+
+    A mistyped volume then moves a prediction no further than the largest real one does.
+    """
+    summaries = [f"array(min({x}), avg({x}), max({x}))" for x in _FEATURES.values()]
+    columns = []
+    for (name, value), summary in zip(_FEATURES.items(), training.selectExpr(*summaries).first()):
+        low, mean, high = (f"{bound or 0.0!r}D" for bound in summary)
+        columns.append(f"least(greatest(coalesce({value}, {mean}), {low}), {high}) AS {name}")
+    return SQLTransformer(statement=f"SELECT *, {', '.join(columns)} FROM __THIS__")
 
 
 @dataclass(frozen=True)
@@ -40,16 +54,16 @@ class RemainingTimeModel:
     @classmethod
     def fit(cls, training: DataFrame) -> RemainingTimeModel:
         """Fit to lots with ``actual_hours``; there must be at least one."""
-        usual_log_volume = training.agg(F.avg(F.log("volume"))).first()[0] or 0.0
-        features = SQLTransformer(
-            statement=f"""SELECT *, coalesce(ln(volume), {usual_log_volume!r}D) AS log_volume,
-            log1p(stage_a_hours) AS log_stage_a FROM __THIS__"""
-        )
-        assembler = VectorAssembler(inputCols=["log_volume", "log_stage_a"], outputCol="features")
+        stages = [
+            _tamed_features(training),
+            VectorAssembler(inputCols=list(_FEATURES), outputCol="features"),
+            LinearRegression(regParam=1e-3, solver="normal"),
+        ]
         labelled = training.withColumn("label", F.log1p("actual_hours"))
-        pipeline = Pipeline(stages=[features, assembler, LinearRegression(regParam=1e-3, solver="normal")]).fit(labelled)
+        pipeline = Pipeline(stages=stages).fit(labelled)
         offset = F.sum(F.col("label") - F.col("prediction")) / (F.count("*") + _PRIOR_LOTS)
-        return cls(pipeline, broadcast_if_small(pipeline.transform(labelled).groupBy("line").agg(offset.alias("offset"))))
+        offsets = pipeline.transform(labelled).groupBy("line").agg(offset.alias("offset"))
+        return cls(pipeline, broadcast_if_small(offsets))
 
     @classmethod
     def load(cls, warehouse: Warehouse) -> RemainingTimeModel:

@@ -47,7 +47,8 @@ def score_lots(lots: DataFrame, baseline_end: datetime = BASELINE_END, limit: fl
     """Score the lots begun from ``baseline_end`` on against the log stage times of all earlier ones."""
     vectors = materialize(_log_durations(lots))
     in_baseline = F.col("started") < moment(baseline_end)
-    scored = vectors.where(~in_baseline).select("batch_id", "line", _squared_distance(vectors.where(in_baseline)).alias("score"))
+    score = _squared_distance(vectors.where(in_baseline))
+    scored = vectors.where(~in_baseline).select("batch_id", "line", score.alias("score"))
     return scored.withColumn("special_cause_flag", (F.col("score") > limit).cast("int"))
 
 

@@ -19,7 +19,9 @@ _LOOP_NODES_PER_SLICE = 100_000
 def _look_ahead(rows: DataFrame, state: DataFrame) -> DataFrame:
     """Give each row the state of the node that it points to, as the struct ``ahead``."""
     targets = state.select(F.col("node").alias("pointer"), F.struct(*state.columns).alias("ahead"))
-    return rows.join(targets, "pointer", "left")
+    # Most pointers are null by the last passes, and in a join those would all meet in one task.
+    pointing = rows.where("pointer IS NOT NULL").join(targets, "pointer", "left")
+    return pointing.unionByName(rows.where("pointer IS NULL"), allowMissingColumns=True)
 
 
 def follow_chains(links: DataFrame) -> DataFrame:
@@ -78,15 +80,14 @@ def _locate_on_loops(loop_nodes: DataFrame) -> DataFrame:
     stride = 1
     while not state.where("changed").isEmpty():
         smaller = F.col("ahead.anchor") < F.col("anchor")
-        state = materialize(
-            _look_ahead(state, state).select(
-                "node",
-                "ahead.pointer",
-                F.least("anchor", "ahead.anchor").alias("anchor"),
-                F.when(smaller, F.col("ahead.distance") + stride).otherwise(F.col("distance")).alias("distance"),
-                smaller.alias("changed"),
-            )
+        advanced = _look_ahead(state, state).select(
+            "node",
+            "ahead.pointer",
+            F.least("anchor", "ahead.anchor").alias("anchor"),
+            F.when(smaller, F.col("ahead.distance") + stride).otherwise(F.col("distance")).alias("distance"),
+            smaller.alias("changed"),
         )
+        state = materialize(advanced.hint("rebalance"))
         stride *= 2
     return state.select("node", "anchor", "distance")
 

@@ -49,11 +49,11 @@ def sessionize(
     label_value = F.col(label) if label else F.lit(None).cast("string")
     points = events.select(
         *keys,
+        F.window(time, f"{gap * unit} seconds")["start"].alias("_period"),
         F.col(time).alias("first_time"),
         label_value.alias("first_label"),
         F.col(time).alias("last_time"),
         label_value.alias("last_label"),
         F.lit(1).alias("event_count"),
     )
-    periods = _enclosing_span(points.groupBy(ticks("first_time", gap * unit).alias("_period"), *keys))
-    return merge_spans(periods, keys, gap, unit)
+    return merge_spans(_enclosing_span(points.groupBy("_period", *keys)), keys, gap, unit)

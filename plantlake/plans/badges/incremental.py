@@ -6,6 +6,7 @@ the keys it touches, which is how a late swipe lengthens a session, joins two or
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,7 +20,6 @@ from plantlake.plans.badges.sessions import (
     session_spans,
 )
 from plantlake.plans.badges.swipes import KEY
-from plantlake.sources.checkpoints import materialize
 from plantlake.sources.loads import Load, apply_loads, loads_cut_at
 from plantlake.sources.tables import SWIPES
 from plantlake.sources.warehouse import Change, Warehouse
@@ -29,9 +29,9 @@ SWIPE_LOADS = loads_cut_at(datetime(2026, 3, 1), datetime(2026, 4, 1))
 
 def merge_swipes(change: Change, swipes: DataFrame, as_of: datetime, rules: SessionRules) -> None:
     """Revise the stored spans and sessions of the people who occur in some new raw swipes."""
-    new_spans = materialize(session_spans(swipes, as_of, rules))
-    revised = change.merge("badge_session_span", new_spans, [KEY], lambda s: merge_spans(s, [KEY], rules.gap_minutes))
-    change.replace_keys(SESSION_TABLE, new_spans.select(KEY).distinct(), describe_sessions(revised, rules))
+    joined_up = partial(merge_spans, keys=[KEY], gap=rules.gap_minutes)
+    revised = change.merge("badge_session_span", session_spans(swipes, as_of, rules), [KEY], joined_up)
+    change.replace_keys(SESSION_TABLE, revised.select(KEY), describe_sessions(revised, rules))
 
 
 def badge_sessions_incremental(

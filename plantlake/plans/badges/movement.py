@@ -32,10 +32,9 @@ def door_flows(segments: DataFrame) -> DataFrame:
 
 def _walked_routes(swipes: DataFrame, ordering: Ordering) -> DataFrame:
     """One row wherever a movement starts at the very swipe at which the card's previous one ended."""
-    chained = ordering.with_neighbours(
-        pair_with_next(swipes, ordering).where(is_realistic()),
-        lambda window: {"onward": F.lead(F.struct("origin_badge_time", "origin_door_name", "end_door_name")).over(window)},
-    )
+    segment = F.struct("origin_badge_time", "origin_door_name", "end_door_name")
+    realistic = pair_with_next(swipes, ordering).where(is_realistic())
+    chained = ordering.with_neighbours(realistic, lambda window: {"onward": F.lead(segment).over(window)})
     return (
         chained.where("onward.origin_badge_time = end_badge_time AND onward.origin_door_name = end_door_name")
         .select(KEY, "origin_door_name", "end_door_name", "onward.end_door_name")
@@ -55,7 +54,8 @@ def common_routes(anonymous_swipes: DataFrame, per_site: int = ROUTES_PER_SITE)
 
 def door_centrality(flows: DataFrame, damping: float = 0.85) -> DataFrame:
     """Each door's long-run share of visits in a random walk along the flows, with its traffic."""
-    edges = materialize(flows.select("origin_door_name", "end_door_name", "segment_count").toDF("source", "target", "weight"))
+    weighted = flows.select("origin_door_name", "end_door_name", "segment_count")
+    edges = materialize(weighted.toDF("source", "target", "weight"))
     traffic = (
         edges.selectExpr("stack(2, target, weight, 0L, source, 0L, weight) AS (node, arrivals, departures)")
         .groupBy("node")

@@ -146,7 +146,8 @@ def badge_path_segments(
     """Store the segments of the whole history, flagging unrealistic gaps instead of dropping them."""
     swipes = SWIPES.read(spark, input_dir)
     doors = door_lookup(swipes, DOOR_LOCATIONS.read(spark, input_dir))
-    ends = [f"{end}_{name}" for end in ("origin", "end") for name in ("door_name", "badge_time", "latitude", "longitude")]
+    details = ("door_name", "badge_time", "latitude", "longitude")
+    ends = [f"{end}_{detail}" for end in ("origin", "end") for detail in details]
     segments = with_coordinates(build_segments(anonymize(swipes)), doors).select(
         *CARD,
         "segment_order",

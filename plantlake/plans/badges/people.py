@@ -27,7 +27,11 @@ def employee_dimension(swipes: DataFrame, sessions: DataFrame, segments: DataFra
     usage = (
         swipes.where(is_attributable())
         .groupBy("employee_id", "card_number")
-        .agg(F.min("swipe_timestamp").alias("first"), F.max("swipe_timestamp").alias("last"), F.count("*").alias("swipes"))
+        .agg(
+            F.min("swipe_timestamp").alias("first"),
+            F.max("swipe_timestamp").alias("last"),
+            F.count("*").alias("swipes"),
+        )
         .groupBy(anonymous_key("employee_id").alias(KEY))
         .agg(
             F.min("first").alias("first_swipe"),

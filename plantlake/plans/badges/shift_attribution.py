@@ -1,6 +1,6 @@
 """Which shift a session belongs to, judged by its overlap with each shift's window."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -80,10 +80,12 @@ def _overlap(shift_name: str) -> str:
     return f"_seconds_in_{_slug(shift_name)}"
 
 
-def _largest_overlap(names: Sequence[str]) -> tuple[Column, Column]:
-    """Name and seconds of the largest overlap among some shifts; the first wins a tie."""
-    most = F.greatest(F.lit(0), *map(_overlap, names)) if names else F.lit(0)
-    return first_that_applies((F.col(_overlap(name)) == most, name) for name in names), most
+def _largest_overlap(names: Sequence[str]) -> Column:
+    return F.greatest(F.lit(0), *map(_overlap, names)) if names else F.lit(0)
+
+
+def _first_with_overlap(names: Sequence[str], overlap: str) -> Column:
+    return first_that_applies((F.col(_overlap(name)) == F.col(overlap), name) for name in names)
 
 
 def attribute_shifts(sessions: DataFrame, rules: ShiftRules = REPORTING_SHIFTS) -> DataFrame:
@@ -100,16 +102,20 @@ def attribute_shifts(sessions: DataFrame, rules: ShiftRules = REPORTING_SHIFTS)
     }
     overlaps = {_overlap(shift.name): shift.overlap(*map(F.col, placed)) for shift in rules.shifts}
 
-    def minor_under(primary_name: str) -> Column:
-        name, overlap = _largest_overlap(rules.candidates_under(primary_name))
-        return F.when(overlap.between(*(hours * HOUR for hours in rules.minor_hours)), name)
+    def among_candidates(value: Callable[[Sequence[str]], Column]) -> Column:
+        return first_that_applies((F.col("shift") == name, value(rules.candidates_under(name))) for name in rules.names)
 
-    primary, largest = _largest_overlap(rules.names)
-    minor = first_that_applies((F.col("shift") == name, minor_under(name)) for name in rules.names)
+    primary = _first_with_overlap(rules.names, "_most")
+    minor = F.when(
+        F.col("_next_most").between(*(hours * HOUR for hours in rules.minor_hours)),
+        among_candidates(lambda names: _first_with_overlap(names, "_next_most")),
+    )
     return (
         sessions.withColumns(placed)
         .withColumns(overlaps)
-        .withColumn("shift", F.when(largest > 0, primary) if rules.require_overlap else primary)
+        .withColumn("_most", _largest_overlap(rules.names))
+        .withColumn("shift", F.when(F.col("_most") > 0, primary) if rules.require_overlap else primary)
+        .withColumn("_next_most", among_candidates(_largest_overlap))
         .withColumns({**dict(zip(rules.hours_columns, map(rounded_hours, overlaps))), "minor_shift": minor})
-        .drop(*placed, *overlaps)
+        .drop(*placed, *overlaps, "_most", "_next_most")
     )

@@ -8,6 +8,6 @@ WITH people AS (
     GROUP BY 1
 )
 SELECT *,
-       (SELECT count(*) FROM badge_activity_sessions s WHERE s.anon_employee_key = p.anon_employee_key) AS session_count,
-       (SELECT count(*) // 2 FROM badge_pathing_points m WHERE m.anon_employee_key = p.anon_employee_key) AS segment_count
+       (SELECT count(*) FROM badge_activity_sessions WHERE anon_employee_key = p.anon_employee_key) AS session_count,
+       (SELECT count(*) // 2 FROM badge_pathing_points WHERE anon_employee_key = p.anon_employee_key) AS segment_count
 FROM people p

@@ -10,7 +10,8 @@ WITH routes AS (
     WHERE a.unrealistic_gap_flag + b.unrealistic_gap_flag = 0 AND a.origin_door_name || b.end_door_name IS NOT NULL
     GROUP BY ALL
 )
-SELECT site, (row_number() OVER (PARTITION BY site ORDER BY occurrences DESC, door_1, door_2, door_3))::INT AS route_rank,
+SELECT site,
+       (row_number() OVER (PARTITION BY site ORDER BY occurrences DESC, door_1, door_2, door_3))::INT AS route_rank,
        * EXCLUDE (site)
 FROM routes
 QUALIFY route_rank <= 10

@@ -85,7 +85,8 @@ def compare_gaps(
     finest = session_spans(swipes, as_of, SessionRules(gap_minutes=min(gap_hours) * 60))
     merged = merge_spans(finest.select("*", thresholds), [KEY, "gap_hours"], F.col("gap_hours") * 60)
     usable_hours = F.when(F.col("data_quality_flag") == 0, rounded_hours("duration_seconds"))
-    found = flag_sessions(merged).groupBy("gap_hours").agg(*_session_counts(), F.avg(usable_hours).alias("avg_usable_hours"))
+    by_threshold = flag_sessions(merged).groupBy("gap_hours")
+    found = by_threshold.agg(*_session_counts(), F.avg(usable_hours).alias("avg_usable_hours"))
     every_threshold = swipes.sparkSession.range(1, numPartitions=1).select(thresholds)
     return every_threshold.join(found, "gap_hours", "left").fillna(0, found.drop("avg_usable_hours").columns)
 

@@ -2,16 +2,14 @@
 
 import math
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantlake.functions.clock import seconds_between, since_origin
 from plantlake.functions.logic import first_that_applies, flag
-from plantlake.plans.batches.events import read_events, with_event_pattern
-from plantlake.plans.batches.milestones import Milestone, classify, matching_events
+from plantlake.plans.batches.events import of_known_batches, read_events, with_event_pattern
+from plantlake.plans.batches.milestones import Milestone, is_mapped, matching_events
 from plantlake.plans.batches.rules import GOLD, named
 from plantlake.sources.tables import EVENT_LOG
 
@@ -31,7 +29,7 @@ def trace_milestones(events: DataFrame, milestones: Sequence[Milestone] = GOLD)
     precedence = F.when(takes_latest, -since_origin("event_time")).otherwise(since_origin("event_time"))
     details = ("action_path", "event_description", "equipment_unit")
     return (
-        matching_events(events.where("batch_id IS NOT NULL"), timed)
+        matching_events(of_known_batches(events), timed)
         .groupBy("batch_id", "milestone")
         .agg(
             F.min(F.struct(precedence, *details, F.col("event_time").alias("milestone_time"))).alias("source"),
@@ -67,13 +65,13 @@ def audit_parsed_values(events: DataFrame) -> DataFrame:
 
 def pattern_coverage(events: DataFrame, milestones: Sequence[Milestone] = GOLD) -> DataFrame:
     """Events per recipe, phase and code, with how many of them some rule uses."""
-    classified, matches = classify(with_event_pattern(events), milestones)
-    return classified.groupBy("recipe", "phase", "event_code").agg(
+    patterns = with_event_pattern(events).groupBy("recipe", "phase", "event_code")
+    return patterns.agg(
         F.count("*").alias("event_count"),
         F.count_distinct("batch_id").alias("batch_count"),
         F.min("event_time").alias("first_seen"),
         F.max("event_time").alias("last_seen"),
-        F.sum(flag(reduce(or_, matches.values()))).alias("mapped_events"),
+        F.sum(flag(is_mapped(milestones))).alias("mapped_events"),
     )
 
 
@@ -90,6 +88,8 @@ def frequent_descriptions(log: DataFrame, min_share: float = 0.005, error: float
         .withColumn("merge_group", F.spark_partition_id() % _SKETCH_MERGE_GROUPS)
         .groupBy("merge_group")
         .agg(F.expr(f"approx_top_k_accumulate(event_description, {tracked}) AS sketch"), F.count("*").alias("events"))
+        # A constant group, unlike a global aggregate, has no row when there is no sketch to combine.
+        .groupBy(F.lit(True))
         .agg(most_frequent.alias("most_frequent"), F.sum("events").alias("total_events"))
         .select(F.inline("most_frequent").alias("event_description", "approx_count"), "total_events")
         .where(F.col("approx_count") >= F.col("total_events") * (min_share - error / 2))

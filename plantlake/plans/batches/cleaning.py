@@ -33,8 +33,12 @@ def _batches_with_parents(events: DataFrame, *milestones: Milestone) -> DataFram
     return materialize(batches.withColumn("parent_id", parent).drop("report"))
 
 
-def _production_batches(batches: DataFrame) -> DataFrame:
-    return batches.where(~_is_cleaning()).select(F.col("batch_id").alias("production_id"))
+def _with_production_id(rows: DataFrame, named_id: str, batches: DataFrame) -> DataFrame:
+    """Add ``production_id`` where a column names a production batch. Its many nulls stay out of the join."""
+    production = batches.where(~_is_cleaning()).select(F.col("batch_id").alias("production_id"))
+    named = F.col(named_id)
+    looked_up = rows.where(named.isNotNull()).join(production, named == F.col("production_id"), "left")
+    return looked_up.unionByName(rows.where(named.isNull()), allowMissingColumns=True)
 
 
 def link_cleaning(events: DataFrame) -> DataFrame:
@@ -43,7 +47,7 @@ def link_cleaning(events: DataFrame) -> DataFrame:
     Batch rows are moved, not events, so the log is read once and never joined.
     """
     batches = _batches_with_parents(events, *CLEANING_MILESTONES)
-    linked = batches.join(_production_batches(batches), F.col("parent_id") == F.col("production_id"), "left")
+    linked = _with_production_id(batches, "parent_id", batches)
     moved = linked.withColumn("batch_id", F.coalesce("production_id", "batch_id"))
     combined = combine_milestones(moved, CLEANING_MILESTONES, F.count("production_id").alias("linked_cip_batches"))
     return combined.select("batch_id", *(m.name for m in CLEANING_MILESTONES), "linked_cip_batches", "raw_event_count")
@@ -60,7 +64,7 @@ def resolve_cleaning_chains(events: DataFrame) -> DataFrame:
         .when(F.col("end").isNull(), "unreported")
         .otherwise("unknown_parent")
     )
-    return chains.join(_production_batches(batches), F.col("end") == F.col("production_id"), "left").select(
+    return _with_production_id(chains, "end", batches).select(
         F.col("node").alias("cip_batch_id"),
         F.col("parent").alias("parent_id"),
         outcome.alias("outcome"),

@@ -3,6 +3,9 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
+from itertools import count
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +36,7 @@ class LotRewrite:
     def applies(self) -> Column:
         """Whether a raw event falls under this rule."""
         matches = matches_any("batch_id", [self.batch_id]) & matches_any("action_path", [self.action_path])
-        return matches & matches_any("event_description", self.descriptions) if self.descriptions else matches
+        return matches_any("event_description", self.descriptions) & matches if self.descriptions else matches
 
     def lot_id(self) -> Column:
         """The id that such an event gets."""
@@ -63,17 +66,15 @@ def normalize_events(
     """
     kept = log.where(
         (F.col("event_time") >= moment(window_start))
-        & F.col("action_path").endswith("\\")
-        & F.substring("action_path", -2, 1).between("1", "9")
+        & reduce(or_, (F.col("action_path").endswith(f"{digit}\\") for digit in range(1, 10)))
         & ~F.col("equipment_unit").startswith("NULL")
     )
-    numbered = list(enumerate(rewrites, start=1))
-    applied = first_that_applies(((rule.applies(), number) for number, rule in numbered), 0)
-    lot_ids = ((F.col("rewrite_rule") == number, rule.lot_id()) for number, rule in numbered)
-    return kept.withColumn("rewrite_rule", applied).select(
-        first_that_applies(lot_ids, F.col("batch_id")).alias("batch_id"),
+    conditions = [rule.applies() for rule in rewrites]
+    lot_ids = [rule.lot_id() for rule in rewrites]
+    return kept.select(
+        first_that_applies(zip(conditions, lot_ids), F.col("batch_id")).alias("batch_id"),
         F.col("batch_id").alias("raw_batch_id"),
-        "rewrite_rule",
+        first_that_applies(zip(conditions, count(1)), 0).alias("rewrite_rule"),
         "event_time",
         "event_description",
         "action_path",
@@ -86,6 +87,11 @@ def read_events(spark: SparkSession, input_dir: str, window_start: datetime = WI
     return normalize_events(EVENT_LOG.read(spark, input_dir), window_start)
 
 
+def of_known_batches(events: DataFrame) -> DataFrame:
+    """The normalized events that have a batch id. Testing the raw id lets the scan do it."""
+    return events.where("raw_batch_id IS NOT NULL")
+
+
 def with_event_pattern(events: DataFrame) -> DataFrame:
     """Add ``recipe``, ``phase`` and ``event_code``: what kind of event each normalized event is."""
     last_segment = before(F.substring_index("action_path", "\\", -2), "\\")

@@ -12,7 +12,6 @@ from plantlake.operators.joins import having_keys
 from plantlake.plans.batches.events import WINDOW_START, normalize_events, read_events
 from plantlake.plans.batches.milestones import combine_milestones, extract_milestones, first
 from plantlake.plans.batches.rules import GOLD
-from plantlake.sources.checkpoints import materialize
 from plantlake.sources.loads import Load, apply_loads, loads_cut_at, require_same_settings
 from plantlake.sources.tables import EVENT_LOG
 from plantlake.sources.warehouse import Change, Warehouse
@@ -24,7 +23,8 @@ _HISTORY_STAGING = "batch_history_staging"
 
 
 def _combine_loads(rows: DataFrame) -> DataFrame:
-    return combine_milestones(rows, GOLD, F.min("first_load").alias("first_load"), F.max("last_load").alias("last_load"))
+    loads = [F.min("first_load").alias("first_load"), F.max("last_load").alias("last_load")]
+    return combine_milestones(rows, GOLD, *loads)
 
 
 def apply_log_load(change: Change, log_rows: DataFrame, load_number: int, window_start: datetime) -> None:
@@ -35,7 +35,7 @@ def apply_log_load(change: Change, log_rows: DataFrame, load_number: int, window
     bronze = change.append("batch_event_bronze", log_rows)
     silver = change.append("batch_event_silver", normalize_events(bronze, window_start))
     origin = {"first_load": F.lit(load_number), "last_load": F.lit(load_number)}
-    arrived = materialize(extract_milestones(silver, GOLD).withColumns(origin))
+    arrived = extract_milestones(silver, GOLD).withColumns(origin)
     change.merge("batch_gold", arrived, ["batch_id"], _combine_loads)
 
 

@@ -1,5 +1,6 @@
 """Milestone rules, and the aggregation that collapses a batch's events into one row of them."""
 
+from collections import Counter, defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -9,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from plantlake.functions.patterns import begins_like, contains_like
+from plantlake.functions.patterns import begins_like, contains_like, shared_words
 
 
 @dataclass(frozen=True)
@@ -68,25 +69,48 @@ def last(name: str, *signals: Signal, value: str | Callable[[], Column] = "event
 def classify(events: DataFrame, milestones: Sequence[Milestone]) -> tuple[DataFrame, dict[str, Column]]:
     """The events with helper columns, and over these the condition under which each milestone matches.
 
-    Many rules share a few codes, so each code is tested once, and paths only where their code matched.
+    Many signals share their code and the first word of their phases. Each such pair is tested once, as a
+    gate that most events fail, and only those that pass it are searched for the phases themselves.
     """
-    codes = dict.fromkeys(signal.codes for milestone in milestones for signal in milestone.signals)
-    code_columns = {code: f"_has_code_{number}" for number, code in enumerate(codes)}
+
+    def gate_of(signal: Signal) -> Signal:
+        return Signal(signal.codes, tuple(shared_words(signal.phases)[:1]))
+
+    def passes(gate: Signal) -> Column:
+        has_code = begins_like("event_description", gate.codes)
+        return has_code & F.col("action_path").contains(*gate.phases) if gate.phases else has_code
+
+    uses = Counter(gate_of(signal) for milestone in milestones for signal in milestone.signals)
+    shared_gates = {gate: f"_gate_{number}" for number, gate in enumerate(uses) if uses[gate] > 1}
 
     def matches(signal: Signal) -> Column:
-        has_code = F.col(code_columns[signal.codes])
-        return has_code & contains_like("action_path", signal.phases) if signal.phases else has_code
+        gate = gate_of(signal)
+        passed = F.col(shared_gates[gate]) if gate in shared_gates else passes(gate)
+        return passed & contains_like("action_path", signal.phases) if signal.phases else passed
 
-    tested = {name: begins_like("event_description", code) for code, name in code_columns.items()}
     conditions = {m.name: reduce(or_, map(matches, m.signals)) if m.signals else F.lit(True) for m in milestones}
-    return events.withColumns(tested), conditions
+    return events.withColumns({name: passes(gate) for gate, name in shared_gates.items()}), conditions
+
+
+def is_mapped(milestones: Sequence[Milestone]) -> Column:
+    """Whether an event matches a signal of any of the rules."""
+    phases_by_codes = defaultdict(set)
+    for signal in (signal for milestone in milestones for signal in milestone.signals):
+        phases_by_codes[signal.codes, *shared_words(signal.phases)[:1]].update(signal.phases or [""])
+    return reduce(
+        or_,
+        (
+            begins_like("event_description", codes) & contains_like("action_path", sorted(phases))
+            for (codes, *_), phases in phases_by_codes.items()
+        ),
+    )
 
 
 def matching_events(events: DataFrame, milestones: Sequence[Milestone]) -> DataFrame:
     """Each event once for every rule that it matches, with the rule's name as ``milestone``."""
     classified, matches = classify(events, milestones)
-    names = F.concat_ws(",", *(F.when(condition, name) for name, condition in matches.items()))
-    return classified.select(*events.columns, F.explode(F.split(names, ",")).alias("milestone")).where("milestone != ''")
+    names = F.array_compact(F.array(*(F.when(condition, name) for name, condition in matches.items())))
+    return classified.select(*events.columns, F.explode(names).alias("milestone"))
 
 
 def combine_milestones(partial_rows: DataFrame, milestones: Sequence[Milestone], *extra: Column) -> DataFrame:

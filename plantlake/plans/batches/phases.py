@@ -7,7 +7,7 @@ from plantlake.functions.clock import HOUR, from_seconds, seconds, seconds_betwe
 from plantlake.functions.logic import flag
 from plantlake.functions.shifts import PLANT_ROSTER, Roster
 from plantlake.operators.ordered import COPIES, Ordering, in_order
-from plantlake.plans.batches.events import read_events
+from plantlake.plans.batches.events import of_known_batches, read_events
 from plantlake.plans.batches.rules import COMPLETE, RUNNING
 from plantlake.sources.checkpoints import materialize
 
@@ -39,9 +39,8 @@ def phase_runs(events: DataFrame) -> DataFrame:
     A start that follows a completion opens the next run. Where an event was lost, that end is null.
     """
     description = F.col("event_description")
-    states = events.where(
-        F.col("batch_id").isNotNull() & (description.startswith(RUNNING) | description.startswith(COMPLETE))
-    ).select(*_PHASE, "event_time", description.startswith(COMPLETE).alias("completes"))
+    changes = of_known_batches(events).where(description.startswith(RUNNING) | description.startswith(COMPLETE))
+    states = changes.select(*_PHASE, "event_time", description.startswith(COMPLETE).alias("completes"))
     return in_order(states, _PHASE, ["event_time", "completes"], _runs).select(
         *_PHASE,
         "run_number",

@@ -62,7 +62,11 @@ STAGE_A_START = (
 BATCH_LEVEL = (
     first("process_start_time", *LOT_START),
     first("process_unit", on(RUNNING, "PROCESS_INIT_PATH_A", "PROCESS_INIT_PATH_B"), value="equipment_unit"),
-    first("batch_volume_liters", on("REPORT_BATCH_VOLUME", "VOLUME_ENTRY_PATH_A", "VOLUME_ENTRY_PATH_B"), value=_volume),
+    first(
+        "batch_volume_liters",
+        on("REPORT_BATCH_VOLUME", "VOLUME_ENTRY_PATH_A", "VOLUME_ENTRY_PATH_B"),
+        value=_volume,
+    ),
 )
 
 # Thawing.

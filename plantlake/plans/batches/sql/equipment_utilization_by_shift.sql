@@ -12,6 +12,7 @@ WITH pieces AS (
     WINDOW by_time AS (PARTITION BY equipment_unit, shift_start ORDER BY edge)
 )
 SELECT equipment_unit, shift_start, shift, (sum(stretch) FILTER (open_runs > 0))::BIGINT AS busy_seconds,
-       busy_seconds / date_diff('second', shift_start, shift_end) AS utilization, count(DISTINCT batch_id) AS batch_count
+       busy_seconds / date_diff('second', shift_start, shift_end) AS utilization,
+       count(DISTINCT batch_id) AS batch_count
 FROM stretches
 GROUP BY equipment_unit, shift_start, shift, shift_end

@@ -10,4 +10,5 @@ SELECT batch_id, milestone, milestone_time, action_path, event_description, equi
 FROM milestones JOIN milestone_matches USING (batch_id, milestone)
 WHERE event_time >= DATE '2026-01-01' AND NOT regexp_matches(milestone, 'aging|load_clean')
 WINDOW rule AS (PARTITION BY batch_id, milestone)
-QUALIFY row_number() OVER (rule ORDER BY event_time <> milestone_time, action_path, event_description, equipment_unit) = 1
+QUALIFY row_number() OVER (
+    rule ORDER BY event_time <> milestone_time, action_path, event_description, equipment_unit) = 1

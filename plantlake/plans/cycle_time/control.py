@@ -30,7 +30,9 @@ def _with_rolling_mean(stages: DataFrame, ordering: Ordering) -> DataFrame:
     return ordering.with_neighbours(stages, recent, reach=ROLLING_LOTS - 1)
 
 
-def control_chart(durations: DataFrame, baseline_end: datetime = BASELINE_END, sigmas: float = CONTROL_SIGMAS) -> DataFrame:
+def control_chart(
+    durations: DataFrame, baseline_end: datetime = BASELINE_END, sigmas: float = CONTROL_SIGMAS
+) -> DataFrame:
     """The plausible stages that start from ``baseline_end`` on, judged against those of their line before.
 
     ``special_cause_flag`` marks a single lot outside the control limits, and ``drift_flag`` a rolling mean
@@ -77,7 +79,8 @@ def compare_with_history(durations: DataFrame) -> DataFrame:
     steps = materialize(durations.where(is_plausible()).select(*LINE_STEP, *_LOT_ORDER, "hours"))
     overall = steps.groupBy("step").agg(F.avg("hours").alias("step_avg_hours"))
     # Totals run over start times, not lots, so that lots which start together don't see each other.
-    starts = steps.groupBy(*LINE_STEP, "start_time").agg(F.count("*").alias("lots"), F.sum("hours").alias("total_hours"))
+    by_start = steps.groupBy(*LINE_STEP, "start_time")
+    starts = by_start.agg(F.count("*").alias("lots"), F.sum("hours").alias("total_hours"))
     history = in_order(materialize(starts), LINE_STEP, ["start_time"], _with_earlier_lots)
     return (
         steps.join(history, [*LINE_STEP, "start_time"])

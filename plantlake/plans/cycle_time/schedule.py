@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plantlake.config import AS_OF
-from plantlake.functions.clock import HOUR, hours_between, moment
+from plantlake.functions.clock import hours_between, moment
 from plantlake.functions.logic import first_that_applies
 from plantlake.operators.joins import broadcast_if_small
 from plantlake.operators.ordered import COPIES, in_order
@@ -100,7 +100,9 @@ def prioritize_operations(
         .select(
             *LINE_STEP,
             "batch_id",
-            _by_step({s.step: F.col(f"{start}.equipment_unit") for s, start in zip(STAGES, starts)}).alias("equipment_unit"),
+            _by_step({stage.step: F.col(start) for stage, start in zip(STAGES, starts)})
+            .getField("equipment_unit")
+            .alias("equipment_unit"),
             "start_time",
             "elapsed_hours",
             "planned_hours",

@@ -4,4 +4,5 @@ SELECT batch_id, step, line, hours, avg(hours) OVER (PARTITION BY step) AS step_
        count(*) OVER earlier AS prior_lots, avg(hours) OVER earlier AS prior_avg_hours
 FROM batch_stage_durations
 WHERE quality = 'ok'
-WINDOW earlier AS (PARTITION BY line, step ORDER BY epoch_us(start_time) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+WINDOW earlier AS (
+    PARTITION BY line, step ORDER BY epoch_us(start_time) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)

@@ -7,7 +7,9 @@ WITH vessels AS (
 ), shares AS (
     SELECT line, count(*) / sum(count(*)) OVER (PARTITION BY line) AS lot_share FROM vessels GROUP BY line, vessel
 ), sharing AS (
-    SELECT line, 'STAGE_B' AS step, count(*) AS in_use, 1 / sum(lot_share * lot_share) AS effective FROM shares GROUP BY 1
+    SELECT line, 'STAGE_B' AS step, count(*) AS in_use, 1 / sum(lot_share * lot_share) AS effective
+    FROM shares
+    GROUP BY 1
 )
 SELECT line, step, avg_hours, coalesce(in_use, 1) AS vessel_count, coalesce(effective, 1) AS effective_vessels,
        avg_hours / effective_vessels AS normalized_hours,

@@ -80,7 +80,10 @@ def normalize_for_vessels(averages: DataFrame, vessel_use: DataFrame) -> DataFra
         .groupBy(*LINE_STEP, "vessel")
         .agg(F.count("*").alias("lots"))
         .groupBy(*LINE_STEP)
-        .agg(F.count("*").alias("vessel_count"), (F.sum("lots") ** 2 / F.sum(F.col("lots") ** 2)).alias("effective_vessels"))
+        .agg(
+            F.count("*").alias("vessel_count"),
+            (F.sum("lots") ** 2 / F.sum(F.col("lots") ** 2)).alias("effective_vessels"),
+        )
     )
     slowest = F.max("normalized_hours").over(Window.partitionBy("line"))
     return (
@@ -95,16 +98,16 @@ def normalize_for_vessels(averages: DataFrame, vessel_use: DataFrame) -> DataFra
 def undelayed_medians(durations: DataFrame, delays: DataFrame) -> DataFrame:
     """Per line and step, the median hours of lots without a delay there; their sum is the critical path."""
     delayed = delays.select("batch_id", "step", F.lit(True).alias("delayed")).distinct()
-    steps = materialize(
-        durations.where(is_plausible()).join(delayed, ["batch_id", "step"], "left").select(*LINE_STEP, "hours", "delayed")
-    )
+    marked = durations.where(is_plausible()).join(delayed, ["batch_id", "step"], "left")
+    steps = materialize(marked.select(*LINE_STEP, "hours", "delayed"))
     counts = steps.groupBy(*LINE_STEP).agg(
         F.count_if(F.col("delayed").isNull()).alias("undelayed_lots"), F.count("delayed").alias("delayed_lots")
     )
     medians = exact_percentiles(steps.where("delayed IS NULL"), LINE_STEP, "hours", {"median_hours": 0.5}, _BIN_HOURS)
     line = Window.partitionBy("line")
     critical_path = F.when(F.count("median_hours").over(line) == len(STEPS), F.sum("median_hours").over(line))
-    return counts.join(medians, list(LINE_STEP), "left").drop("value_count").withColumn("critical_path_hours", critical_path)
+    with_medians = counts.join(medians.drop("value_count"), list(LINE_STEP), "left")
+    return with_medians.withColumn("critical_path_hours", critical_path)
 
 
 def step_spread(fact: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plantlake.functions.clock import ORIGIN, moment
 from plantlake.functions.logic import first_that_applies
 from plantlake.functions.text import null_if_empty, to_number, to_time
 from plantlake.operators.ranking import greatest_per_key
@@ -82,7 +83,7 @@ def parse_reports(feed: DataFrame) -> DataFrame:
         (F.col("batch_id").isNull(), "missing_lot"),
         (F.col("step").isNull() | ~F.col("step").isin(*DELAY_STEPS), "unknown_step"),
         (F.col("delay_minutes").isNull() | (F.col("delay_minutes") < 0), "bad_length"),
-        (F.col("delay_start").isNull(), "bad_time"),
+        (F.col("delay_start").isNull() | (F.col("delay_start") < moment(ORIGIN)), "bad_time"),
     ]
     reports = _floor_reports(feed).unionByName(_erp_reports(feed)).withColumns(cleaned)
     # Materialized, or Spark would push filters on the problem down and parse each payload once per check.

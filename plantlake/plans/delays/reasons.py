@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plantlake.functions.logic import first_that_applies
+from plantlake.operators.joins import having_keys
 from plantlake.operators.ranking import greatest_per_key
 from plantlake.plans.delays.messages import (
     ARRIVAL_ORDER,
@@ -25,6 +26,7 @@ from plantlake.sources.warehouse import Change, Warehouse
 REASON_CODES = ("EQUIPMENT", "MATERIAL", "STAFFING", "QUALITY", "AUTOMATION", "UTILITIES")
 ENTRY_LOADS = loads_cut_at(datetime(2026, 3, 15))
 REASON_TABLE = "delay_reason"
+_DECISIONS = "delay_reason_decision"
 
 
 def parse_entries(feed: DataFrame) -> DataFrame:
@@ -34,7 +36,8 @@ def parse_entries(feed: DataFrame) -> DataFrame:
     return materialize(
         feed.where("source_system = 'entry'")
         .withColumn("parsed", json_payload("delay_id string, reason_code string"))
-        .select(*MESSAGE_COLUMNS, "parsed.delay_id", code.alias("reason_code"), first_that_applies(problems).alias("problem"))
+        .withColumns({"reason_code": code, "problem": first_that_applies(problems)})
+        .select(*MESSAGE_COLUMNS, "parsed.delay_id", "reason_code", "problem")
     )
 
 
@@ -60,23 +63,23 @@ def read_delays_with_reasons(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def merge_entries(change: Change, messages: DataFrame, delays: DataFrame) -> None:
-    """Insert, update and delete stored reasons as some new entry messages demand.
+    """Insert, update and delete stored reasons as some new messages demand, given all current delays.
 
-    Deciding entries are stored too, so that an older entry delivered late can't undo a withdrawal.
+    Deciding entries are stored too. An entry that is quarantined for naming an unknown delay therefore
+    takes effect once that delay is reported, and a corrected delay keeps its code.
     """
-    known_ids = delays.select("delay_id", F.lit(True).alias("known")).distinct()
-    entries = materialize(
-        parse_entries(messages)
-        .join(known_ids, "delay_id", "left")
-        .withColumn("problem", F.coalesce("problem", F.when(F.col("known").isNull(), "unknown_delay")))
-    )
-    change.append("delay_entry_quarantine", rejected(entries))
-
-    arrived = materialize(deciding_entries(entries))
-    decisions = change.merge("delay_reason_decision", arrived, ["delay_id"], _latest_per_delay)
-    coded = with_reasons(delays, decisions).where("reason_code IS NOT NULL")
+    entries = parse_entries(messages)
+    unknown = entries.where("problem IS NULL").join(delays, "delay_id", "left_anti")
+    refused = entries.unionByName(unknown.withColumn("problem", F.lit("unknown_delay")))
+    change.append("delay_entry_quarantine", rejected(refused))
+
+    arrived = deciding_entries(entries)
+    change.merge(_DECISIONS, arrived, ["delay_id"], _latest_per_delay)
+    reported = delays.join(messages, "message_id", "left_semi")
+    touched = arrived.select("delay_id").union(reported.select("delay_id"))
+    coded = with_reasons(having_keys(delays, touched), change.read(_DECISIONS)).where("reason_code IS NOT NULL")
     rows = coded.select(*DELAY_KEY, "batch_id", "step", "delay_minutes", "reason_code", "entered_at")
-    change.replace_keys(REASON_TABLE, arrived.select("delay_id"), rows)
+    change.replace_keys(REASON_TABLE, touched, rows)
 
 
 def reason_pareto(delays_with_reasons: DataFrame) -> DataFrame:

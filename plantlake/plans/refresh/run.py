@@ -77,7 +77,13 @@ PRODUCTS = (
         _batch_times,
         needs_attention=lambda: F.col("process_start_time").isNull(),
     ),
-    Product("workforce_qualification_gold", records.GOLD_TABLE, RECORD_KEY, _qualifications, needs_attention=is_overdue),
+    Product(
+        "workforce_qualification_gold",
+        records.GOLD_TABLE,
+        RECORD_KEY,
+        _qualifications,
+        needs_attention=is_overdue,
+    ),
 )
 
 
@@ -112,4 +118,5 @@ def gold_refresh_run(
                 check(staged)
             change.record(product.name, as_of.isoformat())
         logger.info("published %s for %s", product.name, as_of)
-    return reduce(DataFrame.unionByName, (_summary(product, warehouse.read(product.table), as_of) for product in PRODUCTS))
+    summaries = [_summary(product, warehouse.read(product.table), as_of) for product in PRODUCTS]
+    return reduce(DataFrame.unionByName, summaries)

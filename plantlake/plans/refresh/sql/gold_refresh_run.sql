@@ -4,7 +4,8 @@ FROM (
     SELECT 'badge_pathing_points', count(*), count(DISTINCT anon_employee_key), count(*) FILTER (has_coordinates = 0)
     FROM badge_pathing_points
     UNION ALL
-    SELECT 'badge_activity_sessions', count(*), count(DISTINCT anon_employee_key), count(*) FILTER (data_quality_flag = 1)
+    SELECT 'badge_activity_sessions', count(*), count(DISTINCT anon_employee_key),
+           count(*) FILTER (data_quality_flag = 1)
     FROM badge_activity_sessions
     UNION ALL
     SELECT 'batch_process_times_gold', count(*), count(DISTINCT batch_id), count(*) FILTER (process_start_time IS NULL)

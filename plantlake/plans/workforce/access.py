@@ -81,7 +81,8 @@ def access_scope_row_counts(spark: SparkSession, input_dir: str, output_dir: str
     """Store the grants of the directs role, and count the records that each role shows each user."""
     directory = materialize(worker_directory(spark, input_dir).select("employee_id", "work_email", "manager_email"))
     grants = Warehouse(spark, output_dir).publish("directs_access_grant", directs_grants(directory))
-    return rows_per_role(read_records_per_employee(spark, input_dir), grants, directory, EMPLOYEES.read(spark, input_dir))
+    record_counts = read_records_per_employee(spark, input_dir)
+    return rows_per_role(record_counts, grants, directory, EMPLOYEES.read(spark, input_dir))
 
 
 def region_scoped_publish(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from plantlake.functions.logic import first_that_applies
 from plantlake.functions.text import before, to_number
 from plantlake.operators.ranking import greatest_per_key
-from plantlake.sources import tables
+from plantlake.sources.tables import CERTIFICATION_ASSIGNMENTS, TRAINING_ASSIGNMENTS
 
 RECORD_KEY = ("employee_id", "certification_id", "training_item_id")
 ITEM_REVISION = ("training_item_type", "training_item_id", "revision_date")
@@ -42,7 +42,7 @@ def unite(standalone: DataFrame, certification_linked: DataFrame) -> DataFrame:
 
 def read_assignments(spark: SparkSession, input_dir: str) -> DataFrame:
     """The united assignments of an input folder, inactive ones included."""
-    return unite(tables.TRAINING_ASSIGNMENTS.read(spark, input_dir), tables.CERTIFICATION_ASSIGNMENTS.read(spark, input_dir))
+    return unite(TRAINING_ASSIGNMENTS.read(spark, input_dir), CERTIFICATION_ASSIGNMENTS.read(spark, input_dir))
 
 
 def mandated(assignments: DataFrame, items: DataFrame) -> DataFrame:

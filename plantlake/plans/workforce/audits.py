@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantlake.config import AS_OF
@@ -48,12 +48,16 @@ def tie_out(assignments: DataFrame, items: DataFrame, employees: DataFrame) -> D
     refused = first_that_applies(
         [(~F.col("active"), "inactive"), (assigner == "USER", "self_assigned"), (assigner.isNull(), "no_assigner")]
     )
-    unknown = F.when(F.col("reportable").isNull(), "unknown_employee").when(F.col("catalogued").isNull(), "unknown_item")
-    kept = F.when(F.col("reportable"), "reported").otherwise("out_of_scope")
-    one_and_the_rest = F.array(
-        F.struct(F.coalesce("refused", unknown, kept).alias("outcome"), F.lit(1).cast("long").alias("rows")),
-        F.struct(F.coalesce("refused", unknown, F.lit("superseded")).alias("outcome"), (F.col("count") - 1).alias("rows")),
+    unknown = first_that_applies(
+        [(F.col("reportable").isNull(), "unknown_employee"), (F.col("catalogued").isNull(), "unknown_item")]
     )
+
+    def fate(unless_dropped: Column, rows: Column) -> Column:
+        outcome = F.coalesce("refused", unknown, unless_dropped)
+        return F.struct(outcome.alias("outcome"), rows.cast("long").alias("rows"))
+
+    kept = F.when(F.col("reportable"), "reported").otherwise("out_of_scope")
+    one_and_the_rest = F.array(fate(kept, F.lit(1)), fate(F.lit("superseded"), F.col("count") - 1))
     return (
         assignments.join(items.select(*ITEM_REVISION, F.lit(True).alias("catalogued")), list(ITEM_REVISION), "left")
         .groupBy(*RECORD_KEY, "catalogued", refused.alias("refused"))
@@ -115,11 +119,8 @@ def undecodable_labels(keyed_records: DataFrame, labels: DataFrame, locale: str
 def enrichment_gaps(record_counts: DataFrame, hr_records: DataFrame) -> DataFrame:
     """The employees for whom HR gives no name or no manager, with the reason and their number of records."""
     listed = build_directory(hr_records).select("employee_id", "employee_name", "manager_name")
-    spellings = (
-        hr_records.selectExpr("stack(2, employee_network_id, true, trim(employee_network_id), false) AS (employee_id, exact)")
-        .groupBy("employee_id")
-        .agg(F.max("exact").alias("exact"))
-    )
+    forms = "stack(2, employee_network_id, true, trim(employee_network_id), false) AS (employee_id, exact)"
+    spellings = hr_records.selectExpr(forms).groupBy("employee_id").agg(F.max("exact").alias("exact"))
     is_listed = F.col("employee_name").isNotNull()
     if_listed = F.when(F.col("employee_name") == "", "empty_name").when(is_blank("manager_name"), "no_manager")
     if_unlisted = F.when(F.col("exact"), "no_eligible_record").when(~F.col("exact"), "padded_id").otherwise("no_record")
@@ -158,4 +159,5 @@ def label_decode_gaps(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def hris_enrichment_gaps(spark: SparkSession, input_dir: str) -> DataFrame:
     """Explain for which reported employees HR gives no name or no manager."""
-    return enrichment_gaps(read_records_per_employee(spark, input_dir).where(in_scope()), HR_RECORDS.read(spark, input_dir))
+    reported = read_records_per_employee(spark, input_dir).where(in_scope())
+    return enrichment_gaps(reported, HR_RECORDS.read(spark, input_dir))

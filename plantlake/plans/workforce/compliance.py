@@ -69,7 +69,7 @@ def status_rollup(records: DataFrame) -> DataFrame:
     def grouping_id(level: tuple[str, ...]) -> int:
         return sum(1 << bit for bit, column in enumerate(reversed(columns)) if column not in level)
 
-    level_name = first_that_applies((F.col("level") == grouping_id(level), name) for name, level in ROLLUP_LEVELS.items())
+    level_name = first_that_applies((F.col("level") == grouping_id(by), name) for name, by in ROLLUP_LEVELS.items())
     counted = records.groupingSets(list(ROLLUP_LEVELS.values()), *columns).agg(
         F.grouping_id().alias("level"),
         F.count("*").alias("row_count"),
@@ -126,14 +126,16 @@ def organization_totals(records: DataFrame, directory: DataFrame) -> DataFrame:
         F.max(flag(is_overdue())).alias("employees_overdue"),
     )
     measures = ["org_size", "org_rows", "overdue_rows", "employees_overdue"]
-    workers = materialize(reporting_lines(directory).join(own, "node", "left").fillna(0).withColumn("org_size", F.lit(1)))
+    placed = reporting_lines(directory).withColumn("org_size", F.lit(1))
+    workers = materialize(placed.join(own, "node", "left").fillna(0))
     directs = workers.groupBy(F.col("parent").alias("node")).agg(F.count("*").alias("direct_reports"))
     org_size, *counts = ((F.col(name) - F.col(f"own.{name}")).alias(name) for name in measures)
     return (
         subtree_totals(workers, measures)
         .join(directs, "node")
         .join(workers.select("node", F.struct(*measures).alias("own")), "node")
-        .select(F.col("node").alias("employee_id"), org_size, "direct_reports", F.col("height").cast("int").alias("depth"), *counts)
+        .withColumn("depth", F.col("height").cast("int"))
+        .select(F.col("node").alias("employee_id"), org_size, "direct_reports", "depth", *counts)
     )
 
 
@@ -149,7 +151,8 @@ def compliance_rollup(spark: SparkSession, input_dir: str, as_of: datetime = AS_
 
 def manager_compliance(spark: SparkSession, input_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Give each manager's team compliance at each site, with the record to chase first."""
-    return team_compliance(with_names(read_reported_records(spark, input_dir, as_of), worker_directory(spark, input_dir)))
+    records = read_reported_records(spark, input_dir, as_of)
+    return team_compliance(with_names(records, worker_directory(spark, input_dir)))
 
 
 def org_compliance_rollup(spark: SparkSession, input_dir: str, as_of: datetime = AS_OF) -> DataFrame:

@@ -19,7 +19,6 @@ from plantlake.plans.workforce.assignments import (
 )
 from plantlake.plans.workforce.records import as_records
 from plantlake.plans.workforce.status import STATUS
-from plantlake.sources.checkpoints import materialize
 from plantlake.sources.loads import Load, apply_loads, loads_cut_at
 from plantlake.sources.tables import CERTIFICATIONS, COMPLIANCE_EVENTS, EMPLOYEES, TRAINING_ITEMS
 from plantlake.sources.warehouse import Change, Warehouse
@@ -37,7 +36,7 @@ def _stored_or_arrived(rows: DataFrame) -> DataFrame:
 def merge_assignments(change: Change, assignments: DataFrame, items: DataFrame, load_number: int) -> None:
     """Upsert a load's most recent version of each assignment, noting which loads brought the key and the row."""
     origin = {"first_load": F.lit(load_number), "winning_load": F.lit(load_number)}
-    arrived = materialize(current_versions(assignments, items).withColumns(origin))
+    arrived = current_versions(assignments, items).withColumns(origin)
     change.merge(ASSIGNMENT_TABLE, arrived, RECORD_KEY, _stored_or_arrived)
     require_unique(change.read(ASSIGNMENT_TABLE), RECORD_KEY, ASSIGNMENT_TABLE)
 
@@ -55,12 +54,11 @@ def qualification_incremental_merge(
     """
     assignments, items = read_assignments(spark, input_dir), TRAINING_ITEMS.read(spark, input_dir)
     warehouse = Warehouse(spark, output_dir)
-    apply_loads(
-        warehouse,
-        "assignments",
-        loads,
-        lambda change, load: merge_assignments(change, assignments.where(load.contains("updated_at")), items, load.number),
-    )
+
+    def merge_load(change: Change, load: Load) -> None:
+        merge_assignments(change, assignments.where(load.contains("updated_at")), items, load.number)
+
+    apply_loads(warehouse, "assignments", loads, merge_load)
     current = with_renewal_interval(warehouse.read(ASSIGNMENT_TABLE), CERTIFICATIONS.read(spark, input_dir))
     dated = with_training_due_date(current, COMPLIANCE_EVENTS.read(spark, input_dir))
     records = as_records(dated, EMPLOYEES.read(spark, input_dir), as_of).select(

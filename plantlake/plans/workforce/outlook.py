@@ -90,7 +90,9 @@ def overdue_month_end_trend(
     return month_end_trend(read_dated_records(spark, input_dir, as_of).where(in_scope()), as_of, months)
 
 
-def renewal_forecast(spark: SparkSession, input_dir: str, as_of: datetime = AS_OF, months: int = FORECAST_MONTHS) -> DataFrame:
+def renewal_forecast(
+    spark: SparkSession, input_dir: str, as_of: datetime = AS_OF, months: int = FORECAST_MONTHS
+) -> DataFrame:
     """Project the retraining load per site and month from current renewal dates and intervals."""
     return forecast_renewals(read_reported_records(spark, input_dir, as_of), as_of, months)
 

@@ -32,12 +32,14 @@ def with_attributes(employees: DataFrame) -> DataFrame:
         entries = F.filter("custom_attributes", lambda entry: entry.attribute_number == number)
         return F.array_max(entries["attribute_value"])
 
-    return employees.withColumns({name: slot(number) for number, name in ATTRIBUTE_COLUMNS.items()}).drop("custom_attributes")
+    columns = {name: slot(number) for number, name in ATTRIBUTE_COLUMNS.items()}
+    return employees.withColumns(columns).drop("custom_attributes")
 
 
 def eligible_hr_records(hr_records: DataFrame) -> DataFrame:
     """The active HR rows that have an id and a name, still uncleaned, with the time from which they hold."""
-    eligible = hr_records.where("active_employee_flag = 'Y' AND trim(employee_network_id) != '' AND trim(employee_name) != ''")
+    identified = hr_records.where("trim(employee_network_id) != '' AND trim(employee_name) != ''")
+    eligible = identified.where("active_employee_flag = 'Y'")
     timed = eligible.withColumn("record_time", F.coalesce("updated_at", "loaded_at"))
     return timed.select(F.col("employee_network_id").alias("employee_id"), *HR_RECENCY)
 
@@ -54,7 +56,8 @@ def build_directory(hr_records: DataFrame) -> DataFrame:
     """One clean row per worker, from their latest eligible record."""
     addresses = [null_if_empty(F.lower(F.trim(column))).alias(column) for column in ("work_email", "manager_email")]
     latest = greatest_per_key(eligible_hr_records(hr_records), ["employee_id"], HR_RECENCY)
-    return latest.select("employee_id", display_name("employee_name"), display_name("manager_name"), *addresses, "record_time")
+    names = [display_name("employee_name"), display_name("manager_name")]
+    return latest.select("employee_id", *names, *addresses, "record_time")
 
 
 def with_names(rows: DataFrame, directory: DataFrame) -> DataFrame:

@@ -30,7 +30,11 @@ def presence_by_standing(sessions: DataFrame, records: DataFrame) -> DataFrame:
         .join(standings(records), KEY, "left")
         .fillna({"standing": "unknown"})
         .groupBy("shift", "standing")
-        .agg(F.count("*").alias("headcount"), F.sum("sessions").alias("session_count"), F.sum("hours").alias("total_hours"))
+        .agg(
+            F.count("*").alias("headcount"),
+            F.sum("sessions").alias("session_count"),
+            F.sum("hours").alias("total_hours"),
+        )
         .withColumn("share_of_shift", F.col("total_hours") / shift_total)
     )
 

@@ -114,8 +114,9 @@ def current_assignments(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def qualification_status(spark: SparkSession, input_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Derive renewal date, compliance status and days until due for every current assignment, at all sites."""
-    records = read_dated_records(spark, input_dir, as_of)
-    return records.select(*RECORD_KEY, "renewal_due_at", "renewal_due_display", *_STANDING, "assignment_due_date_display")
+    return read_dated_records(spark, input_dir, as_of).select(
+        *RECORD_KEY, "renewal_due_at", "renewal_due_display", *_STANDING, "assignment_due_date_display"
+    )
 
 
 def qualification_documented_rules(

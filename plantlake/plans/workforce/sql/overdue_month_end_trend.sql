@@ -1,7 +1,8 @@
 -- Today's records judged again at each of the last twelve month ends.
 WITH replayed AS (
     SELECT month_end, site_code, employee_id,
-           CASE WHEN completed_at IS NULL OR completed_at > month_end THEN if(training_due_at <= month_end, 'late', 'open')
+           CASE WHEN completed_at IS NULL OR completed_at > month_end
+                THEN if(training_due_at <= month_end, 'late', 'open')
                 WHEN renewal_due_at < month_end THEN 'lapsed' WHEN renewal_due_at <= month_end + 90 THEN 'soon'
                 ELSE 'held' END AS status
     FROM current_records

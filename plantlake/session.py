@@ -11,6 +11,8 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Rule tables expand into hundreds of expressions; recording a call site for each is slow.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Loads and iterations repeat their plans; the default cache is too small to keep them compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 

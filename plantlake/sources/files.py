@@ -12,10 +12,10 @@ class Files:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._path(root).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
-    def matching(self, glob: str) -> list[str]:
-        """Paths that match a glob, in order."""
-        found = self._system.globStatus(self._path(glob)) or []
-        return sorted(status.getPath().toString() for status in found)
+    def last_matching(self, glob: str) -> str | None:
+        """Of the paths that match a glob, the last by name."""
+        in_name_order = self._system.globStatus(self._path(glob))
+        return in_name_order[-1].getPath().toString() if in_name_order else None
 
     def read_text(self, path: str) -> str:
         """The content of a UTF-8 file."""

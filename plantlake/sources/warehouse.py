@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from plantlake.operators.checks import require_unique
-from plantlake.operators.joins import having_keys, lacking_keys
-from plantlake.sources.checkpoints import shared_folder
+from plantlake.operators.joins import broadcast_if_small, having_keys, lacking_keys
+from plantlake.sources.checkpoints import materialize, shared_folder
 from plantlake.sources.files import Files
 
 
@@ -34,12 +34,9 @@ class Warehouse:
         self.spark = spark
         self.root = str(root or f"{shared_folder(spark)}/tables-{uuid4().hex}")
         self._files = Files(spark, self.root)
-        published = self._manifest_paths()
-        self._manifest = (
-            json.loads(self._files.read_text(published[-1]))
-            if published
-            else {"version": 0, "tables": {}, "models": {}, "progress": {}}
-        )
+        latest = self._files.last_matching(f"{self.root}/_manifests/*.json")
+        empty = {"version": 0, "tables": {}, "models": {}, "progress": {}}
+        self._manifest = json.loads(self._files.read_text(latest)) if latest else empty
 
     def progress(self, step: str) -> object:
         """What was last recorded for a step; None if it never finished."""
@@ -62,9 +59,10 @@ class Warehouse:
 
     def retired_files(self) -> list[str]:
         """Files that only earlier versions use, for a retention job to clear once their readers are done."""
-        earlier = (json.loads(self._files.read_text(path)) for path in self._manifest_paths())
-        used = set().union(*(_files_of(old) for old in earlier if old["version"] < self._manifest["version"]))
-        return [f"{self.root}/{file}" for file in sorted(used - _files_of(self._manifest))]
+        used = set()
+        for version in range(1, self._manifest["version"]):
+            used |= _all_files(json.loads(self._files.read_text(self._manifest_path(version))))
+        return [f"{self.root}/{file}" for file in sorted(used - _all_files(self._manifest))]
 
     @contextmanager
     def change(self) -> Iterator[Change]:
@@ -72,7 +70,7 @@ class Warehouse:
         draft = json.loads(json.dumps(self._manifest))
         draft["version"] += 1
         yield Change(self, draft)
-        self._files.create_text(f"{self.root}/_manifests/{draft['version']:012d}.json", json.dumps(draft))
+        self._files.create_text(self._manifest_path(draft["version"]), json.dumps(draft))
         self._manifest = draft
 
     def publish(self, table: str, rows: DataFrame, key: Sequence[str] = ()) -> DataFrame:
@@ -80,8 +78,8 @@ class Warehouse:
         with self.change() as change:
             return change.replace(table, rows, key)
 
-    def _manifest_paths(self) -> list[str]:
-        return self._files.matching(f"{self.root}/_manifests/*.json")
+    def _manifest_path(self, version: int) -> str:
+        return f"{self.root}/_manifests/{version:012d}.json"
 
     def _parts(self, table: str) -> list[dict]:
         tables = self._manifest["tables"]
@@ -121,18 +119,21 @@ class Change:
 
     def replace_keys(self, table: str, keys: DataFrame, rows: DataFrame) -> DataFrame:
         """Delete the stored rows that agree with a row of ``keys``, nulls equal, and add ``rows``."""
-        return self._rewrite(table, keys, rows, lambda _: rows)
+        if not self.has(table):
+            return self.append(table, rows)
+        return self._rewrite(table, keys, lambda _: rows)
 
     def merge(
         self, table: str, rows: DataFrame, key: Sequence[str], combine: Callable[[DataFrame], DataFrame]
     ) -> DataFrame:
         """Upsert: each key in ``rows`` gets what ``combine`` makes of its stored and new rows together.
 
-        ``rows`` must already be combined among themselves. They are read several times, so pass a
-        materialized result.
+        ``rows`` must already be combined among themselves.
         """
-        keys = rows.select(*key).distinct()
-        return self._rewrite(table, keys, rows, lambda stored: combine(stored.unionByName(rows)))
+        if not self.has(table):
+            return self.append(table, rows)
+        arrived = materialize(rows)
+        return self._rewrite(table, arrived.select(*key), lambda stored: combine(stored.unionByName(arrived)))
 
     def save_model(self, name: str, model: MLWritable) -> None:
         """Store a fitted Spark ML model."""
@@ -147,17 +148,14 @@ class Change:
     def _files_of(self, table: str) -> list[str]:
         return self._draft["tables"].get(table, {}).get("files", [])
 
-    def _rewrite(
-        self, table: str, keys: DataFrame, rows: DataFrame, revise: Callable[[DataFrame], DataFrame]
-    ) -> DataFrame:
+    def _rewrite(self, table: str, keys: DataFrame, revise: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Write anew only the files that hold one of the keys; settled history stays where it is."""
-        files = self._files_of(table)
-        touched = self._files_holding(table, keys) if files else []
-        if not touched:
-            return self.append(table, rows)
+        keys = broadcast_if_small(keys.distinct())
+        touched = self._files_holding(table, keys)
         stored = self._warehouse._scan(self._draft["tables"][table]["schema"], touched)
-        revised = lacking_keys(stored, keys).unionByName(revise(having_keys(stored, keys)))
-        return having_keys(self._write(table, revised, sorted(set(files) - set(touched))), keys)
+        revised = revise(having_keys(stored, keys)).unionByName(lacking_keys(stored, keys))
+        untouched = sorted(set(self._files_of(table)) - set(touched))
+        return having_keys(self._write(table, revised, untouched), keys)
 
     def _files_holding(self, table: str, keys: DataFrame) -> list[str]:
         hits = having_keys(self.read(table).select("_metadata.file_name", *keys.columns), keys)
@@ -173,5 +171,5 @@ class Change:
         return written
 
 
-def _files_of(manifest: dict) -> set[str]:
+def _all_files(manifest: dict) -> set[str]:
     return {file for table in manifest["tables"].values() for file in table["files"]}

@@ -27,10 +27,9 @@ _COUNTED_SWIPES = "live_counted_swipe"
 _TRAFFIC_KEY = ("hour_start", "door_name_pattern")
 
 
-def _on_days_near(stored: DataFrame, arrived: DataFrame, days: int) -> DataFrame:
-    """The stored swipes dated within some days of an arrived one; files of other days aren't read."""
-    near = F.explode(F.array(*(F.date_add("swipe_date", offset) for offset in range(-days, days + 1))))
-    dates = [row.day for row in arrived.select(near.alias("day")).distinct().collect()]
+def _on_dates_of(stored: DataFrame, others: DataFrame) -> DataFrame:
+    """The stored swipes of the dates that occur in other rows. As literals, these let the scan skip files."""
+    dates = [row.swipe_date for row in others.select("swipe_date").distinct().collect()]
     return stored.where(F.col("swipe_date").isin(dates))
 
 
@@ -54,26 +53,37 @@ def update_sessions(change: Change, anonymous_swipes: DataFrame, rules: SessionR
         return as_sessions(merge_spans(spans, [KEY], rules.gap_minutes))
 
     arrived = as_sessions(sessionize(anonymous_swipes, [KEY], "swipe_timestamp", rules.gap_minutes))
-    change.merge(SESSION_TABLE, materialize(arrived), [KEY], merged)
+    change.merge(SESSION_TABLE, arrived, [KEY], merged)
 
 
-def _with_affected_dates(swipes: DataFrame) -> DataFrame:
-    """Each swipe once per date on which a movement that it starts, ends or interrupts can begin."""
-    earliest = F.to_date(F.col("swipe_timestamp") - interval(MAX_SEGMENT_HOURS * HOUR))
-    return swipes.withColumn("origin_date", F.explode(F.array_distinct(F.array(earliest, "swipe_date"))))
+def _dated_segments(anonymous_swipes: DataFrame, locations: DataFrame) -> DataFrame:
+    details = ("badge_time", "door_name", "latitude", "longitude")
+    return with_coordinates(movements(anonymous_swipes), door_lookup(anonymous_swipes, locations)).select(
+        *CARD,
+        *(f"{end}_{detail}" for end in ("origin", "end") for detail in details),
+        "duration_hours",
+        "has_coordinates",
+        F.to_date("origin_badge_time").alias("origin_date"),
+    )
 
 
 def update_segments(change: Change, anonymous_swipes: DataFrame, locations: DataFrame) -> None:
-    """Store new swipes, and rebuild the segments of just the cards and dates that they can affect."""
-    arrived = change.append(_CARD_SWIPES, anonymous_swipes.distinct())
-    touched = materialize(_with_affected_dates(arrived).select(*CARD, "origin_date").distinct())
-    nearby = _on_days_near(change.read(_CARD_SWIPES), arrived, days=1)
-    context = materialize(having_keys(_with_affected_dates(nearby), touched).select(*CARD, *SWIPE_ORDER))
+    """Store new swipes, and rebuild the segments of just the cards and dates that they can affect.
 
-    dated = movements(context).withColumn("origin_date", F.to_date("origin_badge_time"))
-    ends = [f"{end}_{name}" for end in ("origin", "end") for name in ("badge_time", "door_name", "latitude", "longitude")]
-    located = with_coordinates(having_keys(dated, touched), door_lookup(context, locations))
-    change.replace_keys(SEGMENT_TABLE, touched, located.select(*CARD, *ends, "duration_hours", "has_coordinates", "origin_date"))
+    A swipe starts, ends or interrupts only movements that began in the twelve hours up to it, and a day's
+    movements end on that day or the next.
+    """
+    arrived = change.append(_CARD_SWIPES, anonymous_swipes)
+    if not change.has(SEGMENT_TABLE):
+        change.append(SEGMENT_TABLE, _dated_segments(arrived, locations))
+        return
+
+    earliest = F.to_date(F.col("swipe_timestamp") - interval(MAX_SEGMENT_HOURS * HOUR))
+    affected = F.explode(F.array(earliest, "swipe_date")).alias("origin_date")
+    touched = materialize(arrived.select(*CARD, affected).distinct())
+    needed = touched.select(*CARD, F.explode(F.array("origin_date", F.date_add("origin_date", 1))).alias("swipe_date"))
+    context = materialize(having_keys(_on_dates_of(change.read(_CARD_SWIPES), needed), needed))
+    change.replace_keys(SEGMENT_TABLE, touched, having_keys(_dated_segments(context, locations), touched))
 
 
 def _traffic_totals(rows: DataFrame) -> DataFrame:
@@ -82,15 +92,15 @@ def _traffic_totals(rows: DataFrame) -> DataFrame:
 
 def update_traffic(change: Change, swipes: DataFrame, locations: DataFrame) -> None:
     """Add the swipes that haven't been counted before to their hours."""
-    unseen = materialize(swipes.distinct())
+    unseen = swipes.distinct()
     if change.has(_COUNTED_SWIPES):
-        unseen = lacking_keys(unseen, _on_days_near(change.read(_COUNTED_SWIPES), unseen, days=0))
+        unseen = lacking_keys(unseen, _on_dates_of(change.read(_COUNTED_SWIPES), swipes))
     counted = change.append(_COUNTED_SWIPES, unseen)
     by_door = counted.groupBy(truncate("swipe_timestamp", HOUR).alias("hour_start"), "door_name").agg(
         F.count("*").alias("swipe_count"), F.count_if("is_guest").alias("guest_swipes")
     )
     arrived = _traffic_totals(by_door.join(door_lookup(counted, locations), "door_name", "left"))
-    change.merge(TRAFFIC_TABLE, materialize(arrived), _TRAFFIC_KEY, _traffic_totals)
+    change.merge(TRAFFIC_TABLE, arrived, _TRAFFIC_KEY, _traffic_totals)
 
 
 def stream_badge_sessions(

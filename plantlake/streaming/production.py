@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from plantlake.functions.clock import MINUTE, interval, seconds_between, ticks
 from plantlake.functions.logic import first_that_applies
-from plantlake.plans.batches.events import normalize_events
+from plantlake.plans.batches.events import normalize_events, of_known_batches
 from plantlake.plans.batches.milestones import combine_milestones, extract_milestones, last
 from plantlake.plans.batches.rules import named
 from plantlake.plans.delays.messages import DELAY_KEY, DELAY_STEPS, MESSAGE_COLUMNS, parse_reports
@@ -44,8 +44,12 @@ def _as_board(batches: DataFrame) -> DataFrame:
 
 def update_board(change: Change, events: DataFrame) -> None:
     """Upsert the batches that some new events belong to."""
-    arrived = materialize(_as_board(extract_milestones(events.where("batch_id IS NOT NULL"), _BOARD_MILESTONES)))
-    change.merge(BOARD_TABLE, arrived, ["batch_id"], lambda rows: _as_board(combine_milestones(rows, _BOARD_MILESTONES)))
+
+    def combined(rows: DataFrame) -> DataFrame:
+        return _as_board(combine_milestones(rows, _BOARD_MILESTONES))
+
+    arrived = _as_board(extract_milestones(of_known_batches(events), _BOARD_MILESTONES))
+    change.merge(BOARD_TABLE, arrived, ["batch_id"], combined)
 
 
 def equipment_holds(events: DataFrame) -> DataFrame:
@@ -92,7 +96,8 @@ def stream_batch_progress(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep a board of how far each batch has come. Late events still move its milestones."""
-    events, warehouse = normalize_events(EVENT_LOG.read_stream(spark, input_dir, pace.max_files)), Warehouse(spark, output_dir)
+    events = normalize_events(EVENT_LOG.read_stream(spark, input_dir, pace.max_files))
+    warehouse = Warehouse(spark, output_dir)
     follow(events, warehouse, BOARD_TABLE, update_board, pace)
     return warehouse.read(BOARD_TABLE)
 

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from plantlake.operators.ordered import Ordering, in_order
 from plantlake.operators.ranking import greatest_per_key
 from plantlake.plans.workforce.people import HR_RECENCY, display_name, eligible_hr_records
-from plantlake.sources.checkpoints import materialize
 from plantlake.sources.tables import HR_RECORDS
 from plantlake.sources.warehouse import Change, Warehouse
 from plantlake.streaming.runner import CATCH_UP, Pace, follow
@@ -29,20 +28,21 @@ def name_periods(records: DataFrame) -> DataFrame:
     """From one record per worker and time, the periods in which neither cleaned name changed."""
     names = F.struct(display_name("employee_name"), display_name("manager_name")).alias("names")
     named = records.select("employee_id", F.col("record_time").alias("valid_from"), names)
-    return in_order(named, ["employee_id"], ["valid_from"], _periods).select("employee_id", "valid_from", "valid_to", "names.*")
+    periods = in_order(named, ["employee_id"], ["valid_from"], _periods)
+    return periods.select("employee_id", "valid_from", "valid_to", "names.*")
 
 
 def update_history(change: Change, eligible_records: DataFrame) -> None:
     """Store new records, and rebuild the periods of their workers: a late record may split one."""
-    arrived = materialize(_one_per_time(eligible_records))
-    records = change.merge(_RECORDS, arrived, ["employee_id"], _one_per_time)
-    change.replace_keys(HISTORY_TABLE, arrived.select("employee_id").distinct(), name_periods(records))
+    records = change.merge(_RECORDS, _one_per_time(eligible_records), ["employee_id"], _one_per_time)
+    change.replace_keys(HISTORY_TABLE, records.select("employee_id"), name_periods(records))
 
 
 def stream_worker_history(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep each worker's periods of name and manager current."""
-    records, warehouse = eligible_hr_records(HR_RECORDS.read_stream(spark, input_dir, pace.max_files)), Warehouse(spark, output_dir)
+    records = eligible_hr_records(HR_RECORDS.read_stream(spark, input_dir, pace.max_files))
+    warehouse = Warehouse(spark, output_dir)
     follow(records, warehouse, HISTORY_TABLE, update_history, pace)
     return warehouse.read(HISTORY_TABLE)

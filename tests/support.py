@@ -19,6 +19,10 @@ from plantlake.sql_forms import sql_form
 at = datetime.fromisoformat
 
 
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
 def key_of(canonical_id: str) -> str:
     """The anonymous key of an id."""
     return hashlib.sha256(canonical_id.encode()).hexdigest().upper()
@@ -27,7 +31,8 @@ def key_of(canonical_id: str) -> str:
 def arrow_table(schema: str, rows: Iterable) -> pa.Table:
     """Rows, as dicts or as tuples in column order, under a DDL schema. Missing values are null."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+    records = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, fields)
 
 
 def add_file(folder: Path, table: RawTable, rows: Iterable | pa.Table) -> str:
@@ -69,7 +74,8 @@ def values(rows: DataFrame, *columns: str) -> list[tuple]:
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Equal names, types and rows in any order; doubles may differ by the order in which they were summed."""
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert actual.schema.names == expected.schema.names, f"columns are {actual.schema.names}"
+    assert actual.schema.types == expected.schema.types, f"types are {actual.schema.types}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     doubles = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
     order = [(name, "ascending") for name in sorted(actual.column_names, key=doubles.__contains__)]
@@ -80,9 +86,16 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
             assert actual[name].is_null().equals(expected[name].is_null()), f"nulls differ in {name}"
         elif not actual[name].equals(expected[name]):
             pairs = zip(actual.to_pylist(), expected.to_pylist())
-            raise AssertionError(next(f"{name}: {got} != {wanted}" for got, wanted in pairs if got[name] != wanted[name]))
+            got, wanted = next((got, wanted) for got, wanted in pairs if got[name] != wanted[name])
+            raise AssertionError(f"{name} differs: {got} instead of {wanted}")
 
 
 def assert_matches_sql(actual: DataFrame, name: str, input_dir: str) -> None:
     """A result equals its SQL form over the same input folder."""
     assert_same_table(actual.toArrow(), run_sql(input_dir, sql_form(name)))
+
+
+def assert_stores_nothing_like(output_dir: str, text: str) -> None:
+    """No file ever written to an output folder, published or not, holds the text."""
+    files = list(Path(output_dir).rglob("*.parquet"))
+    assert files and not any(text in str(pq.read_table(file).to_pydict()) for file in files)
