@@ -18,7 +18,6 @@ def best_pattern(names: DataFrame, name: str, patterns: DataFrame, pattern: str)
     indexed = patterns.select(
         F.regexp_extract(pattern, r"\A[^%_]*", 0).alias("_start"),
         F.regexp_extract(pattern, r"([^%_]*)[%_]*\z", 1).alias("_last_literal"),
-        F.struct(F.length(F.rtrim(pattern)), pattern).alias("_specificity"),
         F.struct(*patterns.columns).alias("_entry"),
     )
     # Length 0 gives every name a row, whether it matches or not.
@@ -30,10 +29,11 @@ def best_pattern(names: DataFrame, name: str, patterns: DataFrame, pattern: str)
         & F.col(name).contains(F.col("_last_literal"))
         & matches_column(name, F.col("_entry")[pattern])
     )
+    specificity = F.struct(F.length(F.rtrim(F.col("_entry")[pattern])), F.col("_entry")[pattern], "_entry")
     return (
         candidates.join(indexed, matches, "left")
         .where("_entry IS NOT NULL OR _name_start = ''")
         .groupBy(*names.columns)
-        .agg(F.max_by("_entry", "_specificity").alias("_best"), F.count("_entry").alias("matching_patterns"))
+        .agg(F.max_by("_entry", specificity).alias("_best"), F.count("_entry").alias("matching_patterns"))
         .select(*names.columns, "_best.*", "matching_patterns")
     )

@@ -8,19 +8,21 @@ from plantlake.operators.pattern_lookup import best_pattern
 from plantlake.sources.tables import DOOR_LOCATIONS, SWIPES
 
 
-def map_doors(swipes: DataFrame, locations: DataFrame) -> DataFrame:
+def map_doors(swipes: DataFrame, locations: DataFrame, ignore_case: bool = False) -> DataFrame:
     """One row per door name in the swipes, with its most specific location pattern and its traffic."""
     doors = swipes.where("door_name IS NOT NULL").groupBy("door_name").agg(F.count("*").alias("swipe_count"))
-    mapped = best_pattern(doors, "door_name", locations, "door_name_pattern")
+    compared = F.upper if ignore_case else F.col
+    patterns = locations.withColumn("pattern", compared("door_name_pattern"))
+    mapped = best_pattern(doors.withColumn("name", compared("door_name")), "name", patterns, "pattern")
     return mapped.select("door_name", *locations.columns, "matching_patterns", "swipe_count")
 
 
-def door_lookup(swipes: DataFrame, locations: DataFrame) -> DataFrame:
+def door_lookup(swipes: DataFrame, locations: DataFrame, ignore_case: bool = False) -> DataFrame:
     """The mapped doors, ready to be joined by name. Patterns are matched per door, never per swipe."""
-    mapped = map_doors(swipes, locations).where("matching_patterns > 0")
+    mapped = map_doors(swipes, locations, ignore_case).where("matching_patterns > 0")
     return broadcast_if_small(mapped.select("door_name", *locations.columns))
 
 
-def door_coordinate_mapping(spark: SparkSession, input_dir: str) -> DataFrame:
+def door_coordinate_mapping(spark: SparkSession, input_dir: str, ignore_case: bool = False) -> DataFrame:
     """Show how every door maps to coordinates, exposing unmapped doors and overlapping patterns."""
-    return map_doors(SWIPES.read(spark, input_dir), DOOR_LOCATIONS.read(spark, input_dir))
+    return map_doors(SWIPES.read(spark, input_dir), DOOR_LOCATIONS.read(spark, input_dir), ignore_case)

@@ -3,15 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from plantlake.functions.clock import hours_between
+from plantlake.functions.geo import distance_km
+from plantlake.functions.text import is_blank
 from plantlake.operators.centrality import page_rank
 from plantlake.operators.ordered import Ordering, in_order
 from plantlake.operators.ranking import top_per_group
-from plantlake.plans.badges.paths import CARD, SWIPE_ORDER, is_realistic, movements, pair_with_next
+from plantlake.plans.badges.doors import door_lookup
+from plantlake.plans.badges.paths import CARD, SWIPE_ORDER, is_realistic, movements, pair_with_next, with_coordinates
 from plantlake.plans.badges.swipes import KEY, anonymize, site_of
 from plantlake.sources.checkpoints import materialize
-from plantlake.sources.tables import SWIPES
+from plantlake.sources.tables import DOOR_LOCATIONS, SWIPES
 
 ROUTES_PER_SITE = 10
+MAX_WALKING_KMH = 20
+MAX_DRIVING_KMH = 150
+# Doors that share a pattern share one position, so shorter distances say little.
+_MIN_DISTANCE_KM = 0.05
 _ROUTE = ("door_1", "door_2", "door_3")
 
 
@@ -64,6 +72,20 @@ def door_centrality(flows: DataFrame, damping: float = 0.85) -> DataFrame:
     return page_rank(edges, damping).join(traffic, "node").withColumnRenamed("node", "door_name")
 
 
+def too_fast(
+    located_segments: DataFrame, walking_kmh: float = MAX_WALKING_KMH, driving_kmh: float = MAX_DRIVING_KMH
+) -> DataFrame:
+    """The segments that nobody could have made in their time: on foot within a site, by road between two."""
+    limit = F.when(site_of("origin_door_name") == site_of("end_door_name"), walking_kmh).otherwise(driving_kmh)
+    distance = distance_km("origin_latitude", "origin_longitude", "end_latitude", "end_longitude")
+    ends = ("origin_badge_time", "origin_door_name", "end_badge_time", "end_door_name")
+    return (
+        located_segments.select(*CARD, *ends, distance.alias("distance_km"))
+        .withColumn("speed_kmh", F.try_divide("distance_km", hours_between("origin_badge_time", "end_badge_time")))
+        .where((F.col("distance_km") >= _MIN_DISTANCE_KM) & (F.col("speed_kmh") > limit))
+    )
+
+
 def door_flow_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count the movements between each pair of access points over the whole history."""
     return door_flows(movements(anonymize(SWIPES.read(spark, input_dir))))
@@ -77,3 +99,14 @@ def frequent_door_routes(spark: SparkSession, input_dir: str, per_site: int = RO
 def door_traffic_rank(spark: SparkSession, input_dir: str) -> DataFrame:
     """Score how central each access point is to movement through the facilities."""
     return door_centrality(door_flow_matrix(spark, input_dir))
+
+
+def impossible_movements(
+    spark: SparkSession, input_dir: str, walking_kmh: float = MAX_WALKING_KMH, driving_kmh: float = MAX_DRIVING_KMH
+) -> DataFrame:
+    """Find movements too fast to be real, which point to copied cards, wrong clocks or misplaced doors."""
+    swipes = SWIPES.read(spark, input_dir)
+    doors = door_lookup(swipes, DOOR_LOCATIONS.read(spark, input_dir))
+    # Swipes without a card number may come from any number of cards.
+    with_card = anonymize(swipes).where(~is_blank("card_number"))
+    return too_fast(with_coordinates(movements(with_card), doors), walking_kmh, driving_kmh)

@@ -22,6 +22,7 @@ MAP_WINDOW_DAYS = 10
 
 CARD = (KEY, "card_number")
 SWIPE_ORDER = ("swipe_timestamp", "door_name")
+MAP_POINT_TABLE = "badge_map_point"
 MAP_POINT_KEY = (*CARD, "point_sequence")
 
 
@@ -111,11 +112,13 @@ def build_map_points(
     as_of: datetime = AS_OF,
     window_days: int = MAP_WINDOW_DAYS,
     max_hours: int = MAX_SEGMENT_HOURS,
+    ignore_case: bool = False,
 ) -> DataFrame:
     """Map points of the recent movements, ordered by key, card, segment and point."""
     recent = swipes_on_map(swipes, as_of, window_days)
     segments = build_segments(recent).where(is_realistic(max_hours))
-    return to_points(with_coordinates(segments, door_lookup(recent, locations)).orderBy(*CARD, "segment_order"))
+    located = with_coordinates(segments, door_lookup(recent, locations, ignore_case))
+    return to_points(located.orderBy(*CARD, "segment_order"))
 
 
 def check_durations(points: DataFrame, max_hours: int = MAX_SEGMENT_HOURS) -> None:
@@ -131,13 +134,18 @@ def badge_pathing_points(
     as_of: datetime = AS_OF,
     window_days: int = MAP_WINDOW_DAYS,
     max_hours: int = MAX_SEGMENT_HOURS,
+    ignore_case: bool = False,
 ) -> DataFrame:
-    """Store the last days' anonymous movements as origin and end points for a map."""
+    """Store the last days' anonymous movements as origin and end points for a map.
+
+    A segment shows where a card was seen next, not the route taken. ``ignore_case`` applies to door patterns.
+    """
     swipes, locations = SWIPES.read(spark, input_dir), DOOR_LOCATIONS.read(spark, input_dir)
+    points = build_map_points(swipes, locations, as_of, window_days, max_hours, ignore_case)
     with Warehouse(spark, output_dir).change() as change:
-        points = change.replace("badge_map_point", build_map_points(swipes, locations, as_of, window_days, max_hours))
-        check_durations(points, max_hours)
-    return points
+        staged = change.replace(MAP_POINT_TABLE, points)
+        check_durations(staged, max_hours)
+    return staged
 
 
 def badge_path_segments(

@@ -1,4 +1,4 @@
-"""How far the badge data can be trusted: daily quality, silent readers and the choice of session gap."""
+"""How far the badge data can be trusted: daily quality, silent readers and the choice of rules."""
 
 from collections.abc import Sequence
 from datetime import datetime
@@ -11,7 +11,15 @@ from plantlake.functions.clock import HOUR, SECOND, interval, rounded_hours, sec
 from plantlake.functions.logic import total
 from plantlake.functions.text import is_blank
 from plantlake.operators.sessions import merge_spans, sessionize
-from plantlake.plans.badges.sessions import SessionRules, flag_sessions, in_window, session_spans
+from plantlake.plans.badges.sessions import (
+    SessionRules,
+    build_sessions,
+    flag_sessions,
+    in_window,
+    reliable,
+    session_spans,
+)
+from plantlake.plans.badges.shift_attribution import DOCUMENTED_SHIFTS, ShiftRules, attribute_shifts
 from plantlake.plans.badges.swipes import KEY
 from plantlake.sources.tables import SWIPES
 
@@ -91,6 +99,21 @@ def compare_gaps(
     return every_threshold.join(found, "gap_hours", "left").fillna(0, found.drop("avg_usable_hours").columns)
 
 
+def compare_shift_rules(sessions: DataFrame, proposed: ShiftRules = DOCUMENTED_SHIFTS) -> DataFrame:
+    """Reliable sessions by the shift they have and the one, or none, that other rules would give them."""
+    attributed = attribute_shifts(reliable(sessions).withColumnRenamed("shift", "reported_shift"), proposed)
+    reported_total = F.sum("session_count").over(Window.partitionBy("reported_shift"))
+    return (
+        attributed.groupBy("reported_shift", F.col("shift").alias("proposed_shift"))
+        .agg(
+            F.count("*").alias("session_count"),
+            F.count_distinct(KEY).alias("people"),
+            F.sum("session_duration_hours").alias("total_hours"),
+        )
+        .withColumn("share_of_reported", F.col("session_count") / reported_total)
+    )
+
+
 def badge_quality_daily(spark: SparkSession, input_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Monitor missing ids, repeated and late rows, and lone, micro and overlong sessions per day."""
     return quality_by_day(SWIPES.read(spark, input_dir), as_of)
@@ -108,3 +131,10 @@ def session_gap_sensitivity(
 ) -> DataFrame:
     """Compare inactivity thresholds, to see which one splits days without breaking up shifts."""
     return compare_gaps(SWIPES.read(spark, input_dir), as_of, gap_hours)
+
+
+def shift_rule_comparison(
+    spark: SparkSession, input_dir: str, as_of: datetime = AS_OF, proposed: ShiftRules = DOCUMENTED_SHIFTS
+) -> DataFrame:
+    """Show how many sessions and hours would move between shifts if other shift rules were adopted."""
+    return compare_shift_rules(build_sessions(SWIPES.read(spark, input_dir), as_of), proposed)

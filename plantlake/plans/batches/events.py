@@ -25,6 +25,7 @@ class LotRewrite:
     """Moves events to the lot ``<id's first characters><letter><id's serial>``.
 
     It applies where the id and the path match their patterns, and the description one of its, if any.
+    The serial is all the id's trailing digits, or its last ``serial_length`` characters.
     """
 
     letter: str
@@ -32,6 +33,7 @@ class LotRewrite:
     action_path: str
     descriptions: tuple[str, ...] = ()
     kept_characters: int = 8
+    serial_length: int | None = None
 
     def applies(self) -> Column:
         """Whether a raw event falls under this rule."""
@@ -40,7 +42,10 @@ class LotRewrite:
 
     def lot_id(self) -> Column:
         """The id that such an event gets."""
-        serial = F.substr("batch_id", F.length(F.rtrim("batch_id", F.lit("0123456789"))) + 1)
+        if self.serial_length is None:
+            serial = F.substr("batch_id", F.length(F.rtrim("batch_id", F.lit("0123456789"))) + 1)
+        else:
+            serial = F.right("batch_id", F.lit(self.serial_length))
         return F.concat(F.substring("batch_id", 1, self.kept_characters), F.lit(self.letter), serial)
 
 
@@ -82,9 +87,21 @@ def normalize_events(
     )
 
 
-def read_events(spark: SparkSession, input_dir: str, window_start: datetime = WINDOW_START) -> DataFrame:
-    """The normalized events of an input folder."""
-    return normalize_events(EVENT_LOG.read(spark, input_dir), window_start)
+def read_events(
+    spark: SparkSession,
+    input_dir: str,
+    window_start: datetime = WINDOW_START,
+    rewrites: Sequence[LotRewrite] = LOT_REWRITES,
+    ignore_case: bool = False,
+) -> DataFrame:
+    """The normalized events of an input folder.
+
+    ``ignore_case`` upper-cases all their text first, for logs from a database that doesn't tell cases apart.
+    """
+    log = EVENT_LOG.read(spark, input_dir)
+    if ignore_case:
+        log = log.withColumns({name: F.upper(name) for name, data_type in log.dtypes if data_type == "string"})
+    return normalize_events(log, window_start, rewrites)
 
 
 def of_known_batches(events: DataFrame) -> DataFrame:
@@ -110,7 +127,8 @@ def batch_events_normalized(
     output_dir: str | None = None,
     window_start: datetime = WINDOW_START,
     rewrites: Sequence[LotRewrite] = LOT_REWRITES,
+    ignore_case: bool = False,
 ) -> DataFrame:
     """Store the filtered automation log under lot ids, with a record of each rewrite."""
-    events = normalize_events(EVENT_LOG.read(spark, input_dir), window_start, rewrites)
+    events = read_events(spark, input_dir, window_start, rewrites, ignore_case)
     return Warehouse(spark, output_dir).publish("batch_event_normalized", events)

@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from plantlake.plans.batches import rules
-from plantlake.plans.batches.events import WINDOW_START, read_events
+from plantlake.plans.batches.events import LOT_REWRITES, WINDOW_START, LotRewrite, read_events
 from plantlake.plans.batches.milestones import Milestone, extract_milestones
 from plantlake.plans.batches.rules import STANDARD_HOLD, AgingHold
 from plantlake.sources.warehouse import Warehouse
@@ -20,9 +20,11 @@ def batch_process_times_gold(
     output_dir: str | None = None,
     window_start: datetime = WINDOW_START,
     hold_cutoff: datetime = STANDARD_HOLD.cutoff,
+    rewrites: Sequence[LotRewrite] = LOT_REWRITES,
+    ignore_case: bool = False,
 ) -> DataFrame:
     """Store the 41 milestones and parsed values of every batch, checked to be one row per batch."""
-    events = read_events(spark, input_dir, window_start)
+    events = read_events(spark, input_dir, window_start, rewrites, ignore_case)
     gold = extract_milestones(events, rules.gold_milestones(AgingHold(hold_cutoff)))
     return Warehouse(spark, output_dir).publish(GOLD_TABLE, gold, key=["batch_id"])
 

@@ -57,7 +57,7 @@ def _qualifications(spark: SparkSession, input_dir: str, as_of: datetime) -> Dat
 PRODUCTS = (
     Product(
         "badge_pathing_points",
-        "badge_map_point",
+        paths.MAP_POINT_TABLE,
         paths.MAP_POINT_KEY,
         _map_points,
         needs_attention=lambda: F.col("has_coordinates") == 0,

@@ -48,7 +48,7 @@ class Warehouse:
 
     def read(self, table: str) -> DataFrame:
         """The current rows of a table, all its parts included."""
-        parts = self._parts(table)
+        parts = [self._manifest["tables"][name] for name in self._parts(table)]
         if not parts:
             raise KeyError(f"no table {table} in {self.root}")
         return self._scan(parts[0]["schema"], [file for part in parts for file in part["files"]])
@@ -78,12 +78,17 @@ class Warehouse:
         with self.change() as change:
             return change.replace(table, rows, key)
 
+    def compact(self, table: str, cluster_by: Sequence[str] = ()) -> None:
+        """Rewrite a table as few large files. Clustered by a date, they stay skippable for later merges."""
+        with self.change() as change:
+            for part in self._parts(table):
+                change.replace(part, change.read(part).hint("rebalance", *cluster_by))
+
     def _manifest_path(self, version: int) -> str:
         return f"{self.root}/_manifests/{version:012d}.json"
 
-    def _parts(self, table: str) -> list[dict]:
-        tables = self._manifest["tables"]
-        return [tables[name] for name in sorted(tables) if f"{name}/".startswith(f"{table}/")]
+    def _parts(self, table: str) -> list[str]:
+        return [name for name in sorted(self._manifest["tables"]) if f"{name}/".startswith(f"{table}/")]
 
     def _scan(self, schema: dict, files: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(schema))

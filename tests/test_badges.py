@@ -147,6 +147,25 @@ def test_every_threshold_is_reported_even_without_swipes(spark, inputs):
     ]
 
 
+def test_door_patterns_can_ignore_case(spark, inputs):
+    folder = inputs({SWIPES: [swipe(None, door="s-Gate")], DOOR_LOCATIONS: [("S-GA%", 1.0, 1.0), ("s-%", 2.0, 2.0)]})
+    columns = ("door_name", "door_name_pattern", "matching_patterns")
+    assert values(badges.door_coordinate_mapping(spark, folder), *columns) == [("s-Gate", "s-%", 1)]
+    assert values(badges.door_coordinate_mapping(spark, folder, ignore_case=True), *columns) == [("s-Gate", "S-GA%", 2)]
+
+
+def test_only_far_and_fast_movements_of_a_known_card_are_impossible(spark, inputs):
+    doors = [("A-IN", 10.0, 20.0), ("A-OUT", 10.0001, 20.0), ("A-LAB", 10.001, 20.0), ("B-IN", 11.0, 20.0)]
+    walk = {"07:59": "UNMAPPED", "08:00:00": "A-OUT", "08:00:01": "A-IN", "08:30:01": "B-IN"}
+    walk |= {"10:00:00": "A-IN", "10:00:10": "A-LAB"}
+    rows = [swipe(f"2026-02-02 {time}", door=door, card=card) for time, door in walk.items() for card in ("C1", None)]
+    found = badges.impossible_movements(spark, inputs({SWIPES: rows, DOOR_LOCATIONS: doors}))
+    assert values(found, "card_number", "end_door_name", "distance_km", "speed_kmh") == [
+        ("C1", "A-LAB", pytest.approx(0.111, abs=0.001), pytest.approx(40.03, abs=0.01)),
+        ("C1", "B-IN", pytest.approx(111.195, abs=0.001), pytest.approx(222.39, abs=0.01)),
+    ]
+
+
 def test_blank_cards_link_nobody(spark, inputs):
     used = [("A", "1"), ("B", "1"), ("B", "2"), ("C", "2"), ("C", " "), ("D", " "), ("D", None), ("A", None)]
     rows = [swipe("2026-02-02", who, card=card) for who, card in used]

@@ -42,6 +42,16 @@ def test_lot_rewrites_keep_the_whole_serial_and_are_configurable(spark, inputs):
     assert values(third_lot.where("rewrite_rule > 0"), "batch_id") == [("BATCH_CAC00001012",)]
 
 
+def test_case_can_be_ignored_and_serials_cut_to_a_fixed_length(spark, inputs):
+    folder = inputs({EVENT_LOG: [event(DAY, "state_running", "process_init_path_a", "batch_campaign_1012")]})
+    rewrites = [LotRewrite("A", "BATCH_CAMPAIGN_%", "%", serial_length=3)]
+    exact, folded = (
+        batches.batch_process_times_gold(spark, folder, rewrites=rewrites, ignore_case=ignore_case).first()[:2]
+        for ignore_case in (False, True)
+    )
+    assert (exact, folded) == (("batch_campaign_1012", None), ("BATCH_CAA012", at(DAY)))
+
+
 def test_values_are_read_from_text_and_unreadable_ones_are_ignored(spark, inputs):
     # The faulty texts are made up for this test.
     volumes = ["4200.005 UNITS L", "5000 UNITS L", "1,000.5 UNITS L", "12", "pending UNITS L", "9" * 30 + " UNITS L"]

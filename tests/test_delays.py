@@ -1,3 +1,5 @@
+from datetime import date
+
 import pytest
 
 from plantlake.plans import delays
@@ -5,7 +7,7 @@ from plantlake.sources.loads import loads_cut_at
 from plantlake.sources.tables import DELAY_FEED
 from plantlake.sources.warehouse import Warehouse
 from tests.log_rows import entry, erp, floor
-from tests.support import Stopped, add_file, assert_matches_sql, at, values
+from tests.support import Stopped, add_file, assert_matches_sql, at, expected_rows, values
 
 
 def test_work_orders_are_converted_and_invalid_corrections_change_nothing(spark, inputs):
@@ -83,3 +85,23 @@ def test_shares_are_null_where_no_time_was_lost(spark, inputs):
         ("STAGE_A", "UNCODED", 1, 1, 30, 1, 0.75, 0.75),
         ("STAGE_B", "UNCODED", 1, 1, 0, 1, None, None),
     ]
+
+
+def test_feed_quality_accounts_for_every_delivery(spark, inputs):
+    rows = [floor(1), floor(1), floor(2), floor(3), floor(4, step="STAGE_X"), floor(5, "2026-02-09")]
+    rows += [entry(6, "FD1", "TBD"), (7, None, at("2026-02-08"), None), (8, "FLOOR", at("2026-02-08"), "")]
+    monday = date(2026, 2, 2)
+    assert values(delays.delay_feed_quality(spark, inputs({DELAY_FEED: rows}))) == [
+        (monday, "entry", "unknown_code", 1, 0, 1.0),
+        (monday, "floor", "readable", 3, 1, 0.75),
+        (monday, "floor", "unknown_step", 1, 0, 0.25),
+        (monday, "other", "unknown_source", 2, 0, 1.0),
+        (date(2026, 2, 9), "floor", "readable", 1, 0, 1.0),
+    ]
+
+
+def test_feed_quality_adds_up_to_the_feed_and_its_valid_reports(spark, sample_dir):
+    rows = delays.delay_feed_quality(spark, sample_dir).collect()
+    assert sum(row.message_count + row.redeliveries for row in rows) == DELAY_FEED.read(spark, sample_dir).count()
+    reports = sum(row.message_count for row in rows if row.outcome == "readable" and row.source_system != "entry")
+    assert reports == len(expected_rows(sample_dir, "valid_delay_reports"))

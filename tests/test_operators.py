@@ -132,6 +132,15 @@ def test_key_filters_treat_null_as_a_value(frame):
     assert values(lacking_keys(rows, keys), "n") == [(2,)]
 
 
+def test_beyond_the_broadcast_limit_a_hot_key_of_the_join_is_split(spark, configure, as_if_huge):
+    sizes = ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes")
+    configure({f"spark.sql.adaptive.{size}": "10k" for size in sizes})
+    rows = spark.range(0, 60_000, 1, 12).selectExpr("if(id < 40000, 0, id) AS key", "sha1(string(id)) AS text")
+    joined = rows.join(broadcast_if_small(rows.groupBy("key").count()), "key")
+    assert len(joined.collect()) == 60_000
+    assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize(("text_length", "join"), [(10, "BroadcastHashJoin"), (2000, "SortMergeJoin")])
 def test_a_lookup_is_broadcast_only_within_the_limit(frame, configure, text_length, join):
     configure({BROADCAST_BYTES: 1000, "spark.sql.autoBroadcastJoinThreshold": -1})

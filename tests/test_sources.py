@@ -62,6 +62,14 @@ def test_replacing_keys_can_delete_every_row(spark, frame, output_dir):
     assert warehouse.read("t").columns == ["key", "n"] and warehouse.read("t").isEmpty()
 
 
+@pytest.mark.parametrize("cluster_by", [[], ["key"]])
+def test_compacting_keeps_the_rows_in_fewer_files(spark, frame, output_dir, cluster_by):
+    rows, warehouse = [(key, 1) for key in "abcdef"], Warehouse(spark, output_dir)
+    warehouse.publish("t", frame(PAIRS, rows).repartition(6))
+    warehouse.compact("t", cluster_by)
+    assert (values(warehouse.read("t")), len(warehouse.read("t").inputFiles())) == (rows, 1)
+
+
 def test_every_row_belongs_to_exactly_one_load(frame):
     cuts = at("2026-03-01"), at("2026-04-01")
     rows = frame("n int, arrived timestamp_ntz", enumerate([None, at("2026-02-28 23:59:59.9"), *cuts]))
