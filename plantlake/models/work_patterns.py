@@ -1,6 +1,7 @@
 """Working patterns discovered from when people swipe, as a check on the configured shifts."""
 
 from datetime import datetime
+from itertools import islice
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
@@ -19,7 +20,7 @@ PATTERN_COUNT = 5
 # Bands start at 02:00 so that their edges fall on the shift changes at 06, 10, 14 and 22 o'clock.
 _FIRST_BAND_HOUR, _BAND_HOURS = 2, 4
 _PROFILES_PER_TASK = 200_000
-_SEEDS = range(10)
+_COMPARED_FITS, _MAX_STARTS = 3, 30
 
 
 def swipe_profiles(anonymous_swipes: DataFrame) -> DataFrame:
@@ -30,12 +31,15 @@ def swipe_profiles(anonymous_swipes: DataFrame) -> DataFrame:
     return anonymous_swipes.withColumn("band", band).groupBy(KEY).agg(profile.alias("profile"))
 
 
-def _fit_without_empty_clusters(points: DataFrame, clusters: int) -> KMeansModel:
-    for seed in _SEEDS:
-        model = KMeans(k=clusters, weightCol="people", seed=seed, initSteps=2 + seed, maxIter=100, tol=1e-5).fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
-            return model
-    raise RuntimeError(f"no start gave {clusters} non-empty clusters")
+def _tightest_fit(points: DataFrame, clusters: int) -> KMeansModel:
+    """The best of several fits without an empty cluster. A single start may leave two patterns merged."""
+    fits = (KMeans(k=clusters, weightCol="people", seed=seed, maxIter=100).fit(points) for seed in range(_MAX_STARTS))
+    complete = (fit for fit in fits if sum(size > 0 for size in fit.summary.clusterSizes) == clusters)
+    compared = list(islice(complete, _COMPARED_FITS))
+    if not compared:
+        raise RuntimeError(f"no start gave {clusters} non-empty clusters")
+    # Rounded, so that equal fits tie however their costs were summed and the first of them wins.
+    return min(compared, key=lambda fit: float(f"{fit.summary.trainingCost:.8e}"))
 
 
 def cluster_profiles(profiles: DataFrame, clusters: int = PATTERN_COUNT) -> DataFrame:
@@ -51,7 +55,7 @@ def cluster_profiles(profiles: DataFrame, clusters: int = PATTERN_COUNT) -> Data
     # K-means draws its start by position, so the layout is made to depend on the profiles alone.
     laid_out = distinct.repartition(1 + size // _PROFILES_PER_TASK, "profile").sortWithinPartitions("profile")
     features = array_to_vector(F.col("profile"))
-    model = _fit_without_empty_clusters(materialize(laid_out.withColumn("features", features)), clusters)
+    model = _tightest_fit(materialize(laid_out.withColumn("features", features)), clusters)
     assigned = model.transform(profiles.withColumn("features", features))
     return assigned.select(*profiles.columns, F.col("prediction").alias("cluster_id"))
 

@@ -13,6 +13,7 @@ from plantlake.operators.checks import require_none
 from plantlake.operators.ordered import COPIES, Ordering, in_order
 from plantlake.plans.badges.doors import door_lookup
 from plantlake.plans.badges.swipes import KEY, anonymize, with_anonymous_key
+from plantlake.sources.checkpoints import materialize
 from plantlake.sources.tables import DOOR_LOCATIONS, SWIPES
 from plantlake.sources.warehouse import Warehouse
 
@@ -117,7 +118,8 @@ def build_map_points(
     """Map points of the recent movements, ordered by key, card, segment and point."""
     recent = swipes_on_map(swipes, as_of, window_days)
     segments = build_segments(recent).where(is_realistic(max_hours))
-    located = with_coordinates(segments, door_lookup(recent, locations, ignore_case))
+    # Sorting reads its input twice, first to find the ranges.
+    located = materialize(with_coordinates(segments, door_lookup(recent, locations, ignore_case)))
     return to_points(located.orderBy(*CARD, "segment_order"))
 
 
@@ -142,10 +144,8 @@ def badge_pathing_points(
     """
     swipes, locations = SWIPES.read(spark, input_dir), DOOR_LOCATIONS.read(spark, input_dir)
     points = build_map_points(swipes, locations, as_of, window_days, max_hours, ignore_case)
-    with Warehouse(spark, output_dir).change() as change:
-        staged = change.replace(MAP_POINT_TABLE, points)
-        check_durations(staged, max_hours)
-    return staged
+    check_durations(points, max_hours)
+    return Warehouse(spark, output_dir).publish(MAP_POINT_TABLE, points)
 
 
 def badge_path_segments(

@@ -5,10 +5,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from plantlake.operators.checks import require_unique
 from plantlake.plans.batches import rules
 from plantlake.plans.batches.events import LOT_REWRITES, WINDOW_START, LotRewrite, read_events
 from plantlake.plans.batches.milestones import Milestone, extract_milestones
 from plantlake.plans.batches.rules import STANDARD_HOLD, AgingHold
+from plantlake.sources.checkpoints import materialize
 from plantlake.sources.warehouse import Warehouse
 
 GOLD_TABLE = "batch_process_times_gold"
@@ -25,8 +27,9 @@ def batch_process_times_gold(
 ) -> DataFrame:
     """Store the 41 milestones and parsed values of every batch, checked to be one row per batch."""
     events = read_events(spark, input_dir, window_start, rewrites, ignore_case)
-    gold = extract_milestones(events, rules.gold_milestones(AgingHold(hold_cutoff)))
-    return Warehouse(spark, output_dir).publish(GOLD_TABLE, gold, key=["batch_id"])
+    gold = materialize(extract_milestones(events, rules.gold_milestones(AgingHold(hold_cutoff))))
+    require_unique(gold, ["batch_id"], GOLD_TABLE)
+    return Warehouse(spark, output_dir).publish(GOLD_TABLE, gold)
 
 
 def stage_a_milestones(spark: SparkSession, input_dir: str, window_start: datetime = WINDOW_START) -> DataFrame:

@@ -27,6 +27,7 @@ from plantlake.plans.delays.messages import read_delays
 from plantlake.sources.checkpoints import materialize
 
 SNAPSHOT_HOURS = 72
+_ENDLESS_HOURS = 1e9
 STAGE_STARTS = tuple(event_behind(stage.start_time, f"{stage.start_time}_event") for stage in STAGES)
 
 
@@ -74,35 +75,55 @@ def _line_plan(lots: DataFrame, delays: DataFrame, as_of: datetime) -> DataFrame
     )
 
 
+def _running_stages(lots: DataFrame, as_of: datetime, window_hours: int) -> DataFrame:
+    """The stages under way, with their unit. One whose end was lost is over once a later one has begun."""
+    begun = [F.when(F.col(stage.start_time) <= moment(as_of), F.col(stage.start_time)) for stage in STAGES]
+    start_events = {stage.step: start.name for stage, start in zip(STAGES, STAGE_STARTS)}
+    unit = _by_step({step: F.col(event)["equipment_unit"] for step, event in start_events.items()})
+    tracked = lots.withColumn("last_begun", F.greatest(*begun))
+    recent = _recent_stages(tracked, as_of, window_hours, "last_begun", *start_events.values())
+    return recent.where("in_progress = 1 AND start_time = last_begun").withColumn("equipment_unit", unit)
+
+
+def _with_priority_rank(running: DataFrame) -> DataFrame:
+    urgency = {
+        "_slack_minutes": F.floor(F.coalesce("slack_hours", F.lit(_ENDLESS_HOURS)) * 60),
+        "_less_turnaround": -F.coalesce("turnaround_hours", F.lit(0.0)),
+        "_less_wait": -F.coalesce("wait_hours", F.lit(0.0)),
+    }
+    queue = in_order(
+        materialize(running.withColumns({"_queue": F.lit(1), **urgency})),
+        ["_queue"],
+        [*urgency, "batch_id", "step"],
+        lambda rows, ordering: ordering.with_prior(rows, ahead=(F.sum, COPIES)),
+        slice_by=F.col("_slack_minutes"),
+    )
+    return queue.select((F.coalesce("ahead", F.lit(0)) + 1).alias("priority_rank"), *running.columns)
+
+
 def prioritize_operations(
     lots: DataFrame, delays: DataFrame, as_of: datetime = AS_OF, window_hours: int = SNAPSHOT_HOURS
 ) -> DataFrame:
-    """The stages running at ``as_of``, ranked on each line. Only what was known by then is used.
+    """The stages running at ``as_of`` on all lines, ranked against plans made from the steps done by then.
 
     ``slack_hours`` is how much longer a stage may run before it holds up its line: planned time plus float
-    minus the time elapsed. The least slack comes first. Ties go to the longest ``turnaround_hours``, the
-    critical path still ahead of the lot, and then to the lot that waited longest. Stages without a history
-    come last. A stage whose end was lost isn't running once a later one has begun.
+    minus the time elapsed. The least slack, in whole minutes, comes first. Ties go to the longest
+    ``turnaround_hours``, the critical path still ahead of the lot, and then to the lot that waited longest.
+    Stages without a history come last.
 
     ``lots`` needs the ``STAGE_STARTS`` milestones and is read several times.
     """
-    now = moment(as_of)
-    reported = materialize(delays.where(F.col("delay_start") <= now).select("batch_id", "step", "delay_minutes"))
+    reported = materialize(delays.where(F.col("delay_start") <= moment(as_of)).drop("note"))
     lost = reported.groupBy("batch_id", "step").agg(F.sum("delay_minutes").alias("delay_minutes"))
-    begun = F.greatest(*(F.when(F.col(stage.start_time) <= now, F.col(stage.start_time)) for stage in STAGES))
-    starts = [start.name for start in STAGE_STARTS]
     remaining = F.col("planned_hours") - F.col("elapsed_hours")
-    running = (
-        _recent_stages(lots.withColumn("last_begun", begun), as_of, window_hours, "last_begun", *starts)
-        .where("in_progress = 1 AND start_time = last_begun")
+    return _with_priority_rank(
+        _running_stages(lots, as_of, window_hours)
         .join(lost, ["batch_id", "step"], "left")
         .join(broadcast_if_small(_line_plan(lots, reported, as_of)), list(LINE_STEP), "left")
         .select(
             *LINE_STEP,
             "batch_id",
-            _by_step({stage.step: F.col(start) for stage, start in zip(STAGES, starts)})
-            .getField("equipment_unit")
-            .alias("equipment_unit"),
+            "equipment_unit",
             "start_time",
             "elapsed_hours",
             "planned_hours",
@@ -113,24 +134,6 @@ def prioritize_operations(
             F.coalesce("delay_minutes", F.lit(0)).alias("delay_minutes"),
         )
     )
-    return _ranked_by_urgency(running)
-
-
-def _ranked_by_urgency(running: DataFrame) -> DataFrame:
-    urgency = {
-        "_slack_minutes": F.coalesce(F.floor(F.col("slack_hours") * 60), F.lit(2**62)),
-        "_turnaround": -F.coalesce("turnaround_hours", F.lit(0.0)),
-        "_wait": -F.coalesce("wait_hours", F.lit(0.0)),
-    }
-    ranked = in_order(
-        materialize(running.withColumns(urgency)),
-        ["line"],
-        [*urgency, "batch_id", "step"],
-        lambda rows, ordering: ordering.with_prior(rows, ahead=(F.sum, COPIES)),
-        slice_by=F.col("_slack_minutes"),
-    )
-    rank = (F.coalesce("ahead", F.lit(0)) + 1).alias("priority_rank")
-    return ranked.select("line", rank, *running.drop("line").columns)
 
 
 def latest_batch_per_step(
@@ -143,6 +146,6 @@ def latest_batch_per_step(
 def unit_priority_schedule(
     spark: SparkSession, input_dir: str, as_of: datetime = AS_OF, window_hours: int = SNAPSHOT_HOURS
 ) -> DataFrame:
-    """Rank each line's running unit operations by slack, turnaround and wait."""
+    """Rank the running unit operations by slack, turnaround and wait, to decide which gets attention first."""
     lots = materialize(read_lots(spark, input_dir, [*bounds_of(STEPS), *STAGE_STARTS]))
     return prioritize_operations(lots, read_delays(spark, input_dir), as_of, window_hours)

@@ -28,7 +28,10 @@ def json_payload(schema: str) -> Column:
 
 def is_malformed_json(parsed: Column) -> Column:
     """Whether a payload, parsed by ``json_payload``, is anything but one whole object of its schema."""
-    return parsed.isNull() | parsed["unreadable"].isNotNull() | ~F.col("payload").rlike(r"\}\s*\z")
+    # The parser stops at the end of the first object, so anything after it has to be looked for.
+    values = F.json_array_length(F.concat(F.lit("["), "payload", F.lit("]")))
+    stands_alone = values.eqNullSafe(1) & F.col("payload").rlike(r"\}\s*\z")
+    return parsed.isNull() | parsed["unreadable"].isNotNull() | ~stands_alone
 
 
 def _floor_reports(feed: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@ from datetime import date
 
 import pytest
 
+from plantlake.config import HOT_GROUP_ROWS
 from plantlake.operators.checks import CheckFailed
 from plantlake.plans import cycle_time
 from plantlake.plans.cycle_time.star_schema import GRAINS, check_foreign_keys
@@ -84,7 +85,9 @@ def test_lots_that_start_together_are_not_each_others_history(spark, inputs):
     ]
 
 
-def test_the_running_operation_with_least_slack_comes_first(spark, inputs):
+@pytest.mark.parametrize("hot_rows", [1, 1000])
+def test_the_running_operation_with_least_slack_comes_first(spark, inputs, configure, hot_rows):
+    configure({HOT_GROUP_ROWS: hot_rows})
     lost_end = [row for row in lot("LOST_END", "2026-04-13 08:00") if "POST_RINSE" not in row[3]]
     rows = [
         *lot("HISTORY", "2026-04-01"),
@@ -101,7 +104,7 @@ def test_the_running_operation_with_least_slack_comes_first(spark, inputs):
     assert values(schedule, *columns) == [
         ("L1", 1, "OVERRUNNING", "L1-TANK1", -2.0, 7.0, 45),
         ("L1", 2, "THAWING", "L1-THAW", 5.0, 18.0, 0),
-        ("L2", 1, "FIRST_OF_LINE", "L2-THAW", None, None, 0),
+        ("L2", 3, "FIRST_OF_LINE", "L2-THAW", None, None, 0),
     ]
 
 

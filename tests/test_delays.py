@@ -26,7 +26,7 @@ def test_work_orders_are_converted_and_invalid_corrections_change_nothing(spark,
 def test_invalid_reports_are_quarantined_with_their_reason(spark, inputs, output_dir):
     # These payloads are deliberately corrupted for the test.
     whole = floor(0)[3]
-    broken = [None, "", whole[:-1], whole + " more", f"[{whole}]", whole.replace('"', "'"), "null"]
+    broken = [None, "", whole[:-1], whole + "]", whole + whole, f"[{whole}]", whole.replace('"', "'"), "null"]
     cases = [((0, "floor", at("2026-02-02"), payload), "malformed_payload") for payload in broken] + [
         (floor(0, delay_minutes=1.5), "malformed_payload"),
         (erp(0, "WO|b|Stage A|2026-02-02 08:00:00|1|a|b"), "malformed_payload"),

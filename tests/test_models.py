@@ -11,10 +11,18 @@ from plantlake.models.late_completion import LateCompletionModel, assignment_tra
 from plantlake.models.registry import load_pipeline
 from plantlake.models.remaining_time import RemainingTimeModel
 from plantlake.models.work_patterns import cluster_profiles
-from plantlake.sources.tables import DELAY_FEED, EVENT_LOG, SWIPES
+from plantlake.sources.tables import (
+    COMPLIANCE_EVENTS,
+    DELAY_FEED,
+    EMPLOYEES,
+    EVENT_LOG,
+    SWIPES,
+    TRAINING_ASSIGNMENTS,
+    TRAINING_ITEMS,
+)
 from plantlake.sources.warehouse import Warehouse
 from tests.log_rows import entry, floor, lot
-from tests.support import at, values
+from tests.support import at, key_of, values
 
 
 def test_clusters_are_tight_settled_and_independent_of_the_layout(spark, sample_dir):
@@ -28,6 +36,19 @@ def test_clusters_are_tight_settled_and_independent_of_the_layout(spark, sample_
     assert values(cluster_profiles(clustered.drop("cluster_id").repartition(7))) == values(clustered)
 
 
+def test_planted_working_patterns_are_recovered(spark, inputs):
+    draw = random.Random(6)
+    usual_times = ["2026-02-02 07:00", "2026-02-02 15:00", "2026-02-02 23:00", "2026-02-07 11:00", "2026-02-08 03:00"]
+    unusable = {"NO_TIME": None, "TOO_EARLY": at("2026-01-14"), " ": at("2026-02-02")}
+    rows = [(time, None, None, person) for person, time in unusable.items()]
+    for person in range(100):
+        times = [usual_times[person % 5]] * draw.randrange(15, 30) + draw.choices(usual_times, k=2)
+        rows += [(at(time), None, None, f"P{person}") for time in times]
+    clusters = dict(values(models.work_pattern_clusters(spark, inputs({SWIPES: rows})).drop("profile")))
+    labels = [clusters.pop(key_of(f"P{person}")) for person in range(100)]
+    assert sorted(labels[:5]) == list(range(5)) and labels == labels[:5] * 20 and not clusters
+
+
 def test_few_distinct_profiles_each_form_a_cluster(spark, inputs):
     times = {"A": ["2026-02-02 01:59", "2026-02-07 02:00"], "B": ["2026-02-02 06:00"], "C": ["2026-02-03 09:59"] * 2}
     rows = [(at(time), None, None, person) for person in times for time in times[person]]
@@ -98,6 +119,30 @@ def test_late_completion_ranks_held_out_records_and_never_sees_their_outcome(spa
     assert (kept, missed) == (0, 1) and 0 < one == other < 1
 
 
+@pytest.mark.parametrize("history", ["mixed", "never late", "none"])
+def test_late_completion_learns_habits_and_copes_with_a_one_sided_history(spark, inputs, history):
+    def assigned(person, item, due, late):
+        done = None if late else due
+        return person, "SOP", item, date(2020, 1, 1), "ADMIN", None, date(2025, 1, 1), due, "S", done, None, "REQUIRED"
+
+    people, items = ["PUNCTUAL", "NEWCOMER", "TARDY"], [f"I{number}" for number in range(30)]
+    rows = [assigned(person, items[0], date(2026, 6, 1), True) for person in people]
+    for item in items[1:] if history != "none" else []:
+        rows.append(assigned("PUNCTUAL", item, date(2025, 6, 1), False))
+        rows.append(assigned("TARDY", item, date(2025, 6, 1), history == "mixed"))
+    folder = inputs(
+        {
+            TRAINING_ASSIGNMENTS: rows,
+            COMPLIANCE_EVENTS: [(*row[:4], "REQUIRED", row[6], row[9], "S", row[7]) for row in rows],
+            EMPLOYEES: [(person, "SITE") for person in people],
+            TRAINING_ITEMS: [("SOP", item, date(2020, 1, 1)) for item in items],
+        }
+    )
+    chances = dict(values(models.late_completion_model(spark, folder), "employee_id", "late_probability"))
+    assert all(0 <= chances[person] <= 1 for person in people)
+    assert (chances["PUNCTUAL"] < chances["NEWCOMER"] < chances["TARDY"]) == (history == "mixed")
+
+
 def test_reason_classifier_is_accurate_on_later_delays(spark, sample_dir, output_dir):
     scored = models.delay_reason_classifier(spark, sample_dir, output_dir).dropna(subset="actual_reason").collect()
     accuracy = np.mean([row.actual_reason == row.predicted_reason for row in scored])

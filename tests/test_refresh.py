@@ -37,9 +37,10 @@ def test_refresh_refuses_a_drifted_file_before_writing_anything(spark, inputs, o
     assert not Path(output_dir).exists()
 
 
-def test_command_line_lists_every_job(capsys):
+def test_command_line_and_documentation_list_every_job(capsys):
     main(["list"])
     assert set(JOBS) <= set(capsys.readouterr().out.split())
+    assert set(JOBS) <= set((Path(__file__).parent.parent / "docs" / "jobs.md").read_text().split("`"))
 
 
 def test_command_line_stores_a_report_under_its_name(spark, tiny_dir, output_dir, capsys):
