@@ -13,8 +13,6 @@ from plantlake.operators.joins import broadcast_if_small
 from plantlake.operators.ordered import in_order
 from plantlake.sources.checkpoints import materialize
 
-_LOOP_NODES_PER_SLICE = 100_000
-
 
 def _look_ahead(rows: DataFrame, state: DataFrame) -> DataFrame:
     """Give each row the state of the node that it points to, as the struct ``ahead``."""
@@ -112,7 +110,6 @@ def _totals_on_loops(nodes: DataFrame, below: DataFrame, measures: Sequence[str]
         ["anchor"],
         ["distance"],
         lambda rows, ordering: ordering.with_prior(rows, farthest_nearer=(F.max, "to_anchor")),
-        slice_by=F.floor(F.col("distance") / _LOOP_NODES_PER_SLICE),
     )
     return with_nearer.join(broadcast_if_small(loops), "anchor").selectExpr(
         "node", "greatest(farthest, farthest_nearer + length) - distance AS height", *measures

@@ -6,6 +6,7 @@ into slices, which are windowed in parallel and stitched together from their edg
 The result is the same whichever way a group takes.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -14,13 +15,13 @@ from pyspark.sql import functions as F
 
 from plantlake.config import hot_group_rows
 from plantlake.functions import ColumnOrName, as_column
-from plantlake.functions.clock import MINUTE, ticks
 from plantlake.sources.checkpoints import materialize
 
 COPIES = "copies"
 
 _SLICE = "_slice"
-_SAMPLED_ROWS_PER_HOT_GROUP = 200
+# Both for the smallest group that counts as hot.
+_SAMPLED_ROWS_PER_HOT_GROUP, _SLICES_PER_HOT_GROUP = 200, 5
 # Any group beyond the largest 10,000 holds under 0.01% of the rows, which a plain window can take.
 _MAX_HOT_GROUPS = 10_000
 
@@ -50,6 +51,13 @@ class Ordering:
 
 
 class _SlicedOrdering(Ordering):
+    """The same computations over rows that are numbered by slice."""
+
+    def _spread(self, rows: DataFrame) -> DataFrame:
+        # Sorted rows of one key compress so well that Spark, going by bytes, would put the slices together again.
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return rows.repartition(tasks, *self.keys, _SLICE)
+
     def with_neighbours(self, rows: DataFrame, columns: WindowColumns, reach: int = 1) -> DataFrame:
         # Rows near the edge of a slice are done again among the edge rows of all slices. These are
         # taken twice as deep, so that they include every neighbour of such a row.
@@ -59,7 +67,7 @@ class _SlicedOrdering(Ordering):
             behind, ahead = (step(F.lit(True), depth).over(within_slice) for step in (F.lag, F.lead))
             return behind.isNull() | ahead.isNull()
 
-        marked = rows.withColumns(
+        marked = self._spread(rows).withColumns(
             {**columns(within_slice), "_at_edge": near_edge(reach), "_seen_from_edge": near_edge(2 * reach)}
         )
         edges = super().with_neighbours(marked.where("_seen_from_edge"), columns).where("_at_edge")
@@ -78,7 +86,7 @@ class _SlicedOrdering(Ordering):
         )
         within_slice = Window.partitionBy(*self.keys, _SLICE).orderBy(F.desc_nulls_last("_carried"), *self.order)
         return (
-            values.unionByName(carried, allowMissingColumns=True)
+            self._spread(values.unionByName(carried, allowMissingColumns=True))
             .withColumns(merged(within_slice))
             .where("_carried IS NULL")
             .drop("_carried")
@@ -86,7 +94,10 @@ class _SlicedOrdering(Ordering):
 
 
 def _hot_groups(rows: DataFrame, group: Column) -> list[int]:
-    """Hashes of the groups that are too large for one task, estimated from a thin sample."""
+    """Hashes of the groups that are too large for one task, estimated from a thin sample.
+
+    The sample only chooses the way; every row is processed whatever it finds.
+    """
     limit = hot_group_rows(rows.sparkSession)
     share = min(1.0, _SAMPLED_ROWS_PER_HOT_GROUP / limit)
     sizes = rows.sample(share, seed=0).groupBy(group.alias("group")).count()
@@ -94,20 +105,23 @@ def _hot_groups(rows: DataFrame, group: Column) -> list[int]:
     return [row.group for row in hot.take(_MAX_HOT_GROUPS)]
 
 
+def _cut_into_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Fold identical rows and number runs of consecutive ones. Slices are even however the rows bunch up."""
+    rows_per_slice = math.ceil(hot_group_rows(rows.sparkSession) / _SLICES_PER_HOT_GROUP)
+    folded = rows.groupBy(*rows.columns).agg(F.count("*").alias(COPIES))
+    ranged = folded.orderBy(*keys, *order).withColumn(_SLICE, F.floor(F.monotonically_increasing_id() / rows_per_slice))
+    # The numbers depend on how Spark ranged the sort, so they are stored before anything relies on them.
+    return materialize(ranged)
+
+
 def in_order(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    compute: Callable[[DataFrame, Ordering], DataFrame],
-    slice_by: Column | None = None,
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], compute: Callable[[DataFrame, Ordering], DataFrame]
 ) -> DataFrame:
     """Run ``compute(rows, ordering)`` over all groups, with hot groups spread over many tasks.
 
     ``compute`` does its window work through the ``Ordering`` and drops no column until it is done with
     it. Its rows have an extra column ``copies``: identical rows of a hot group are folded into one, so that
     even a flood of repeats at a single instant never reaches one task.
-
-    ``slice_by`` must not fall as ``order`` rises. By default it is ten minutes of the first order column.
     """
     group = F.xxhash64(*keys)
     hot_groups = _hot_groups(rows, group)
@@ -118,7 +132,5 @@ def in_order(
     if not hot_groups:
         return plainly(rows)
     is_hot = group.isin(hot_groups)
-    folded = rows.where(is_hot).groupBy(*rows.columns).agg(F.count("*").alias(COPIES))
-    slices = folded.withColumn(_SLICE, ticks(order[0], 10 * MINUTE) if slice_by is None else slice_by)
-    sliced = compute(materialize(slices), _SlicedOrdering(keys, order)).drop(COPIES, _SLICE)
-    return plainly(rows.where(~is_hot)).unionByName(sliced)
+    sliced = compute(_cut_into_slices(rows.where(is_hot), keys, order), _SlicedOrdering(keys, order))
+    return plainly(rows.where(~is_hot)).unionByName(sliced.drop(COPIES, _SLICE))

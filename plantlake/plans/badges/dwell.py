@@ -35,7 +35,7 @@ def dwell_by_area(segments: DataFrame, sessions: DataFrame, doors: DataFrame) ->
     stays = materialize(
         _within_sessions(segments, reliable(sessions))
         .join(areas, "origin_door_name", "left")
-        .fillna({"area": "unknown"})
+        .fillna("unknown", ["shift", "area"])
         .select("shift", "area", *SESSION_KEY, "duration_hours")
     )
     totals = stays.groupBy("shift", "area").agg(

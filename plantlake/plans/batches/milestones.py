@@ -1,6 +1,6 @@
 """Milestone rules, and the aggregation that collapses a batch's events into one row of them."""
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -66,49 +66,53 @@ def last(name: str, *signals: Signal, value: str | Callable[[], Column] = "event
     return Milestone(name, True, signals, value)
 
 
-def classify(events: DataFrame, milestones: Sequence[Milestone]) -> tuple[DataFrame, dict[str, Column]]:
-    """The events with helper columns, and over these the condition under which each milestone matches.
+def _gate_of(signal: Signal) -> Signal:
+    """A looser signal, cheap to test and failed by most events: its codes and the first word of its phases."""
+    return Signal(signal.codes, tuple(shared_words(signal.phases)[:1]))
+
+
+def _passes(gate: Signal) -> Column:
+    has_code = begins_like("event_description", gate.codes)
+    return has_code & F.col("action_path").contains(*gate.phases) if gate.phases else has_code
 
-    Many signals share their code and the first word of their phases. Each such pair is tested once, as a
-    gate that most events fail, and only those that pass it are searched for the phases themselves.
-    """
 
-    def gate_of(signal: Signal) -> Signal:
-        return Signal(signal.codes, tuple(shared_words(signal.phases)[:1]))
+def _on_phases(passed: Column, phases: Sequence[str]) -> Column:
+    return passed & contains_like("action_path", phases) if phases else passed
 
-    def passes(gate: Signal) -> Column:
-        has_code = begins_like("event_description", gate.codes)
-        return has_code & F.col("action_path").contains(*gate.phases) if gate.phases else has_code
 
-    uses = Counter(gate_of(signal) for milestone in milestones for signal in milestone.signals)
-    shared_gates = {gate: f"_gate_{number}" for number, gate in enumerate(uses) if uses[gate] > 1}
+def _signals_by_gate(milestones: Sequence[Milestone]) -> dict[Signal, list[Signal]]:
+    grouped = defaultdict(list)
+    for milestone in milestones:
+        for signal in milestone.signals:
+            grouped[_gate_of(signal)].append(signal)
+    return grouped
+
+
+def _classify(events: DataFrame, milestones: Sequence[Milestone]) -> tuple[DataFrame, dict[str, Column]]:
+    """The events with a column for each gate that signals share, and each milestone's condition over them."""
+    shared_gates = [gate for gate, signals in _signals_by_gate(milestones).items() if len(signals) > 1]
+    gate_columns = {gate: f"_gate_{number}" for number, gate in enumerate(shared_gates)}
 
     def matches(signal: Signal) -> Column:
-        gate = gate_of(signal)
-        passed = F.col(shared_gates[gate]) if gate in shared_gates else passes(gate)
-        return passed & contains_like("action_path", signal.phases) if signal.phases else passed
+        gate = _gate_of(signal)
+        return _on_phases(F.col(gate_columns[gate]) if gate in gate_columns else _passes(gate), signal.phases)
 
     conditions = {m.name: reduce(or_, map(matches, m.signals)) if m.signals else F.lit(True) for m in milestones}
-    return events.withColumns({name: passes(gate) for gate, name in shared_gates.items()}), conditions
+    return events.withColumns({name: _passes(gate) for gate, name in gate_columns.items()}), conditions
 
 
 def is_mapped(milestones: Sequence[Milestone]) -> Column:
     """Whether an event matches a signal of any of the rules."""
-    phases_by_codes = defaultdict(set)
-    for signal in (signal for milestone in milestones for signal in milestone.signals):
-        phases_by_codes[signal.codes, *shared_words(signal.phases)[:1]].update(signal.phases or [""])
-    return reduce(
-        or_,
-        (
-            begins_like("event_description", codes) & contains_like("action_path", sorted(phases))
-            for (codes, *_), phases in phases_by_codes.items()
-        ),
-    )
+    mapped = F.lit(False)
+    for gate, signals in _signals_by_gate(milestones).items():
+        phases = {phase for signal in signals for phase in signal.phases or [""]}
+        mapped |= _on_phases(_passes(gate), sorted(phases))
+    return mapped
 
 
 def matching_events(events: DataFrame, milestones: Sequence[Milestone]) -> DataFrame:
     """Each event once for every rule that it matches, with the rule's name as ``milestone``."""
-    classified, matches = classify(events, milestones)
+    classified, matches = _classify(events, milestones)
     names = F.array_compact(F.array(*(F.when(condition, name) for name, condition in matches.items())))
     return classified.select(*events.columns, F.explode(names).alias("milestone"))
 
@@ -125,7 +129,7 @@ def extract_milestones(events: DataFrame, milestones: Sequence[Milestone]) -> Da
     A single text aggregate would make Spark sort every event. Text values therefore pass through the
     first aggregation as grouping keys, and are chosen among the few rows per batch that it leaves.
     """
-    classified, matches = classify(events, milestones)
+    classified, matches = _classify(events, milestones)
     values = {m.name: F.when(matches[m.name], m.reading()) for m in milestones}
     types = events.select([m.reading().alias(m.name) for m in milestones]).schema
     texts = [field.name for field in types if isinstance(field.dataType, StringType | StructType)]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from plantlake.functions.clock import hours_between, week_start
 from plantlake.functions.text import before
-from plantlake.plans.batches.events import read_events
+from plantlake.plans.batches.events import of_known_batches, read_events
 from plantlake.plans.batches.milestones import Milestone, extract_milestones
 from plantlake.plans.batches.phases import MAX_REALISTIC_HOURS
 from plantlake.plans.batches.rules import GOLD, named
@@ -92,11 +92,10 @@ def is_plausible() -> Column:
 def build_lots(events: DataFrame, milestones: Sequence[Milestone] = GOLD) -> DataFrame:
     """One row per batch with an id and a start: its type, starting unit, line and week, and the milestones."""
     wanted = [*named(["process_start_time"]), event_behind("process_start_time", "start_event"), *milestones]
-    batches = extract_milestones(events, list({milestone.name: milestone for milestone in wanted}.values()))
+    batches = extract_milestones(of_known_batches(events), list({rule.name: rule for rule in wanted}.values()))
     batch_id, start_unit = F.col("batch_id"), F.col("start_event.equipment_unit")
     lot_type = F.when(batch_id.startswith("BATCH_CA"), "campaign").when(batch_id.startswith("BATCH_A_"), "double")
-    # One condition, so that the test of the id isn't pushed below the rewrites that compute it.
-    return batches.where(F.when(F.col("process_start_time").isNotNull(), batch_id).isNotNull()).withColumns(
+    return batches.where("process_start_time IS NOT NULL").withColumns(
         {
             "lot_type": lot_type.otherwise("single"),
             "line": before(start_unit, "-"),
@@ -130,15 +129,12 @@ def lot_dimension(lots: DataFrame) -> DataFrame:
 
 def timed_steps(lots: DataFrame, steps: Sequence[Step | MicroStep], *lot_columns: str) -> DataFrame:
     """One row per lot and step, with its times and ``hours``, which may be null or negative."""
-    times = ("start_time", "end_time")
-    labels = [field for field in steps[0]._fields if field not in times]
-
-    def row(step: Step | MicroStep) -> Column:
-        values = step._asdict().items()
-        return F.struct(*((F.col if field in times else F.lit)(value).alias(field) for field, value in values))
-
-    long = lots.select("batch_id", "line", *lot_columns, F.inline(F.array(*map(row, steps))))
-    return long.select("batch_id", *labels, "line", *lot_columns, *times, hours_between(*times).alias("hours"))
+    *labels, start, end = fields = steps[0]._fields
+    values = []
+    for *texts, start_milestone, end_milestone in steps:
+        values += [*(f"'{text}'" for text in texts), start_milestone, end_milestone]
+    long = lots.selectExpr("*", f"stack({len(steps)}, {', '.join(values)}) AS ({', '.join(fields)})")
+    return long.select("batch_id", *labels, "line", *lot_columns, start, end, hours_between(start, end).alias("hours"))
 
 
 def step_durations(lots: DataFrame, *lot_columns: str) -> DataFrame:

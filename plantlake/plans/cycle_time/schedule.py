@@ -1,5 +1,6 @@
 """What is on the lines now: the latest lot at each stage, and which running operation to attend to first."""
 
+import math
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -27,7 +28,6 @@ from plantlake.plans.delays.messages import read_delays
 from plantlake.sources.checkpoints import materialize
 
 SNAPSHOT_HOURS = 72
-_ENDLESS_HOURS = 1e9
 STAGE_STARTS = tuple(event_behind(stage.start_time, f"{stage.start_time}_event") for stage in STAGES)
 
 
@@ -87,7 +87,7 @@ def _running_stages(lots: DataFrame, as_of: datetime, window_hours: int) -> Data
 
 def _with_priority_rank(running: DataFrame) -> DataFrame:
     urgency = {
-        "_slack_minutes": F.floor(F.coalesce("slack_hours", F.lit(_ENDLESS_HOURS)) * 60),
+        "_slack_minutes": F.coalesce(F.round(F.col("slack_hours") * 60), F.lit(math.inf)),
         "_less_turnaround": -F.coalesce("turnaround_hours", F.lit(0.0)),
         "_less_wait": -F.coalesce("wait_hours", F.lit(0.0)),
     }
@@ -96,7 +96,6 @@ def _with_priority_rank(running: DataFrame) -> DataFrame:
         ["_queue"],
         [*urgency, "batch_id", "step"],
         lambda rows, ordering: ordering.with_prior(rows, ahead=(F.sum, COPIES)),
-        slice_by=F.col("_slack_minutes"),
     )
     return queue.select((F.coalesce("ahead", F.lit(0)) + 1).alias("priority_rank"), *running.columns)
 

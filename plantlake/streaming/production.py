@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantlake.functions.clock import MINUTE, interval, seconds_between, ticks
+from plantlake.functions.clock import MINUTE, from_seconds, interval, seconds, seconds_between, ticks
 from plantlake.functions.logic import first_that_applies
 from plantlake.plans.batches.events import normalize_events, of_known_batches
 from plantlake.plans.batches.milestones import combine_milestones, extract_milestones, last
@@ -82,14 +82,24 @@ def match_holds(reports: DataFrame, holds: DataFrame) -> DataFrame:
     return _join_near(reports, holds, "left").select("message_id", "hold_time", *_REPORT_COLUMNS, offset).distinct()
 
 
+def _around(stored: DataFrame, time: str, others: DataFrame, other_time: str) -> DataFrame:
+    """The stored rows within reach of the other rows' times. As literals, the bounds let the scan skip files."""
+    earliest, latest = others.agg(seconds(F.min(other_time)), seconds(F.max(other_time))).first()
+    bounds = F.lit(earliest) - MATCH_SECONDS, F.lit(latest) + MATCH_SECONDS + 1
+    return stored.where(F.col(time).between(*map(from_seconds, bounds)))
+
+
 def update_matches(change: Change, arrivals: DataFrame) -> None:
     """Store new reports and holds, and match anew each report that is new or near a new hold."""
     arrivals = materialize(arrivals)
     valid = parse_reports(arrivals.select(*MESSAGE_COLUMNS)).where("problem IS NULL")
     new_reports = change.append(_REPORTS, valid.select("message_id", *_REPORT_COLUMNS).distinct())
     new_holds = change.append(_HOLDS, arrivals.select("batch_id", "step", "hold_time").dropna().distinct())
-    touched = materialize(new_reports.unionByName(_join_near(change.read(_REPORTS), new_holds, "left_semi")).distinct())
-    change.replace_keys(MATCH_TABLE, touched.select("message_id"), match_holds(touched, change.read(_HOLDS)))
+
+    reports = _around(change.read(_REPORTS), "delay_start", new_holds, "hold_time")
+    touched = materialize(new_reports.unionByName(_join_near(reports, new_holds, "left_semi")).distinct())
+    holds = _around(change.read(_HOLDS), "hold_time", touched, "delay_start")
+    change.replace_keys(MATCH_TABLE, touched.select("message_id"), match_holds(touched, holds))
 
 
 def stream_batch_progress(

@@ -51,9 +51,9 @@ def test_windows_give_the_same_whichever_groups_are_hot(frame, configure, hot_ro
     assert values(result, "n", "next", "recent", "sum", "max") == [(n, *expected[n]) for n in range(500)]
 
 
-def test_a_hot_group_is_spread_over_tasks_and_its_repeats_are_folded(frame, configure):
-    configure({HOT_GROUP_ROWS: 100, "spark.sql.adaptive.coalescePartitions.enabled": False})
-    rows = [("hot", START + timedelta(seconds=10 * step)) for step in range(4000)] + [("hot", START)] * 5000
+def test_a_burst_of_one_key_is_spread_over_tasks_and_its_repeats_are_folded(frame, configure):
+    configure({HOT_GROUP_ROWS: 100})
+    rows = [("hot", START + timedelta(microseconds=step)) for step in range(4000)] + [("hot", START)] * 5000
 
     def compute(part, ordering):
         counted = ordering.with_prior(part, earlier=(F.sum, COPIES))
