@@ -17,5 +17,5 @@ def hot_group_rows(spark: SparkSession) -> int:
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
-    """Largest measured size at which a derived lookup is still broadcast."""
+    """Largest measured size at which a catalog or derived lookup is still broadcast."""
     return int(spark.conf.get(BROADCAST_BYTES, str(32 * 1024 * 1024)))

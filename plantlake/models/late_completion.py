@@ -7,9 +7,10 @@ from datetime import date, datetime
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantlake.config import AS_OF
@@ -30,7 +31,6 @@ _HASHED_FEATURES = 2**14
 # An employee's rate is shrunk as if they had this many more records that are exactly average.
 _PRIOR_RECORDS = 8
 _WEIGHT_PENALTY = 10.0
-_SCORE_BINS = 10_000
 
 
 def _log_odds(share: Column) -> Column:
@@ -96,27 +96,14 @@ def assignment_traits(dated_records: DataFrame, as_of: datetime = AS_OF) -> Data
 
 
 def held_out_quality(scored: DataFrame) -> DataFrame:
-    """Area under the ROC curve and Brier score of the scored records whose outcome is known.
-
-    Scores are counted in a fixed number of bins, so the records are never sorted.
-    """
-    error = F.col("late_probability") - F.col("was_late")
-    bins = (
-        scored.where("was_late IS NOT NULL")
-        .groupBy(F.floor(F.col("late_probability") * _SCORE_BINS).alias("bin"))
-        .agg(
-            F.sum("was_late").alias("late"),
-            F.sum(1 - F.col("was_late")).alias("on_time"),
-            F.sum(error**2).alias("loss"),
-        )
-        .withColumn("outranked", F.sum("on_time").over(Window.orderBy("bin")) - F.col("on_time") / 2)
-    )
-    records = F.sum(F.col("late") + F.col("on_time"))
-    pairs = F.sum("late").cast("double") * F.sum("on_time")
-    return bins.agg(
-        F.coalesce(records, F.lit(0)).alias("held_out_records"),
-        F.try_divide(F.sum(F.col("late") * F.col("outranked")), pairs).alias("auc"),
-        (F.sum("loss") / records).alias("brier_score"),
+    """Area under the ROC curve, null unless both outcomes occur, and Brier score of the known outcomes."""
+    known = scored.where("was_late IS NOT NULL")
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="late_probability", labelCol="was_late")
+    auc = evaluator.evaluate(known) if known.select("was_late").distinct().count() == 2 else None
+    return known.agg(
+        F.count("*").alias("held_out_records"),
+        F.lit(auc).cast("double").alias("auc"),
+        F.avg((F.col("late_probability") - F.col("was_late")) ** 2).alias("brier_score"),
     )
 
 
@@ -135,6 +122,6 @@ def late_completion_model(
         scored = later.withColumn("late_probability", F.lit(0.5))
     else:
         model = LateCompletionModel.fit(training)
-        scored, lookups = model.predict(later), {"employee_lateness": model.employee_lateness}
+        scored, lookups = materialize(model.predict(later)), {"employee_lateness": model.employee_lateness}
         publish_model(Warehouse(spark, output_dir), MODEL_NAME, model.pipeline, held_out_quality(scored), lookups)
     return scored.select(*RECORD_KEY, "training_due_at", "was_late", "late_probability")

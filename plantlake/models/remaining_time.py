@@ -63,7 +63,7 @@ class RemainingTimeModel:
         pipeline = Pipeline(stages=stages).fit(labelled)
         offset = F.sum(F.col("label") - F.col("prediction")) / (F.count("*") + _PRIOR_LOTS)
         offsets = pipeline.transform(labelled).groupBy("line").agg(offset.alias("offset"))
-        return cls(pipeline, broadcast_if_small(offsets))
+        return cls(pipeline, offsets)
 
     @classmethod
     def load(cls, warehouse: Warehouse) -> RemainingTimeModel:
@@ -74,7 +74,7 @@ class RemainingTimeModel:
         """Add ``predicted_hours`` to lots with a ``line``, ``stage_a_hours`` and, if known, a ``volume``."""
         hours = F.expm1(F.col("prediction") + F.coalesce("offset", F.lit(0.0)))
         bounded = F.least(F.greatest(hours, F.lit(0.0)), F.lit(float(MAX_REALISTIC_HOURS)))
-        scored = self.pipeline.transform(lots).join(self.line_offsets, "line", "left")
+        scored = self.pipeline.transform(lots).join(broadcast_if_small(self.line_offsets), "line", "left")
         return scored.select(*lots.columns, bounded.alias("predicted_hours"))
 
 

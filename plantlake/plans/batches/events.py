@@ -43,7 +43,7 @@ class LotRewrite:
     def lot_id(self) -> Column:
         """The id that such an event gets."""
         if self.serial_length is None:
-            serial = F.substr("batch_id", F.length(F.rtrim("batch_id", F.lit("0123456789"))) + 1)
+            serial = F.regexp_extract("batch_id", r"[0-9]+\z", 0)
         else:
             serial = F.right("batch_id", F.lit(self.serial_length))
         return F.concat(F.substring("batch_id", 1, self.kept_characters), F.lit(self.letter), serial)

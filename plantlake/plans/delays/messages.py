@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from plantlake.functions.clock import ORIGIN, moment
 from plantlake.functions.logic import first_that_applies
@@ -17,7 +18,7 @@ ARRIVAL_ORDER = ("received_at", "message_id")
 MESSAGE_COLUMNS = ("message_id", "source_system", "received_at", "payload")
 
 FLOOR_SCHEMA = "delay_id string, batch_id string, step string, delay_start string, delay_minutes bigint, note string"
-ERP_FIELDS = ("work_order", "lot", "operation", "reported_at", "lost_hours", "note")
+ERP_SCHEMA = "work_order string, lot string, operation string, reported_at string, lost_hours string, note string"
 
 
 def json_payload(schema: str) -> Column:
@@ -51,23 +52,29 @@ def _floor_reports(feed: DataFrame) -> DataFrame:
     )
 
 
+def _delimited_payload(schema: str) -> Column:
+    """The payload's ``|``-separated, unquoted fields as a struct; null unless their number is the declared one."""
+    fields, declared = F.split("payload", r"\|"), StructType.fromDDL(schema)
+    in_order = F.struct(*(fields[position] for position in range(len(declared))))
+    return F.when(F.array_size(fields) == len(declared), in_order.cast(declared))
+
+
 def _erp_reports(feed: DataFrame) -> DataFrame:
     """Work orders state the end of a delay and its hours; everything else uses its start and minutes."""
-    field = {name: F.get("fields", position) for position, name in enumerate(ERP_FIELDS)}
-    minutes = F.round(to_number(field["lost_hours"], "decimal(34,20)") * 60).cast("long")
-    start = F.try_subtract(to_time(field["reported_at"], with_seconds=True), minutes.try_cast("interval minute"))
+    minutes = F.round(to_number("parsed.lost_hours", "decimal(34,20)") * 60).cast("long")
+    start = F.try_subtract(to_time("parsed.reported_at", with_seconds=True), minutes.try_cast("interval minute"))
     return (
         feed.where("source_system = 'erp'")
-        .withColumn("fields", F.split("payload", r"\|"))
+        .withColumn("parsed", _delimited_payload(ERP_SCHEMA))
         .select(
             *MESSAGE_COLUMNS,
-            (F.col("payload").isNull() | (F.size("fields") != len(ERP_FIELDS))).alias("malformed"),
-            field["work_order"].alias("delay_id"),
-            field["lot"].alias("batch_id"),
-            field["operation"].alias("step"),
+            F.col("parsed").isNull().alias("malformed"),
+            F.col("parsed.work_order").alias("delay_id"),
+            F.col("parsed.lot").alias("batch_id"),
+            F.col("parsed.operation").alias("step"),
             start.alias("delay_start"),
             minutes.alias("delay_minutes"),
-            field["note"].alias("note"),
+            "parsed.note",
         )
     )
 

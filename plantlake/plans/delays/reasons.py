@@ -69,13 +69,14 @@ def merge_entries(change: Change, messages: DataFrame, delays: DataFrame) -> Non
     takes effect once that delay is reported, and a corrected delay keeps its code.
     """
     entries = parse_entries(messages)
-    unknown = entries.where("problem IS NULL").join(delays, "delay_id", "left_anti")
+    unknown_ids = entries.select("delay_id").distinct().join(delays, "delay_id", "left_anti")
+    unknown = having_keys(entries.where("problem IS NULL"), unknown_ids)
     refused = entries.unionByName(unknown.withColumn("problem", F.lit("unknown_delay")))
     change.append("delay_entry_quarantine", rejected(refused))
 
     arrived = deciding_entries(entries)
     change.merge(_DECISIONS, arrived, ["delay_id"], _latest_per_delay)
-    reported = delays.join(messages, "message_id", "left_semi")
+    reported = delays.join(messages.select("message_id").distinct(), "message_id")
     touched = arrived.select("delay_id").union(reported.select("delay_id"))
     coded = with_reasons(having_keys(delays, touched), change.read(_DECISIONS)).where("reason_code IS NOT NULL")
     rows = coded.select(*DELAY_KEY, "batch_id", "step", "delay_minutes", "reason_code", "entered_at")

@@ -1,8 +1,4 @@
-"""Qualification records: one per employee, certification and training item, up to the gold table.
-
-The catalogs and labels don't grow with the workforce. They are joined as plain scans, which Spark
-broadcasts when their files are under ``spark.sql.autoBroadcastJoinThreshold`` and shuffles otherwise.
-"""
+"""Qualification records: one per employee, certification and training item, up to the gold table."""
 
 from collections.abc import Sequence
 from datetime import datetime

@@ -1,4 +1,4 @@
-"""Small text files on whichever file system Spark writes its tables to."""
+"""File sizes and small text files, on whichever file system Spark writes its tables to."""
 
 from uuid import uuid4
 
@@ -17,6 +17,10 @@ class Files:
         in_name_order = self._system.globStatus(self._path(glob))
         return in_name_order[-1].getPath().toString() if in_name_order else None
 
+    def size(self, path: str) -> int:
+        """Bytes in a file, or in all files under a folder."""
+        return self._system.getContentSummary(self._path(path)).getLength()
+
     def read_text(self, path: str) -> str:
         """The content of a UTF-8 file."""
         stream = self._system.open(self._path(path))

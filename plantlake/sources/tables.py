@@ -3,6 +3,13 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from plantlake.config import broadcast_bytes
+from plantlake.sources.files import Files
+
+# A cautious estimate of how much larger rows are in memory than in Parquet.
+_UNPACKED_PER_STORED_BYTE = 20
 
 
 class SchemaMismatch(ValueError):
@@ -42,12 +49,22 @@ class RawTable:
             )
 
 
+class Catalog(RawTable):
+    """A raw table that doesn't grow with the data, and on whose few keys large tables are joined."""
+
+    def read(self, spark: SparkSession, input_dir: str) -> DataFrame:
+        """All rows, marked for broadcast if the files prove small. Otherwise they join by shuffle."""
+        rows, path = super().read(spark, input_dir), self.path(input_dir)
+        is_small = Files(spark, path).size(path) * _UNPACKED_PER_STORED_BYTE <= broadcast_bytes(spark)
+        return F.broadcast(rows) if is_small else rows
+
+
 SWIPES = RawTable(
     "badge_access_event",
     """swipe_timestamp timestamp_ntz, card_number string, door_name string, employee_id string,
     loaded_at timestamp_ntz""",
 )
-DOOR_LOCATIONS = RawTable(
+DOOR_LOCATIONS = Catalog(
     "door_location_reference",
     "door_name_pattern string, latitude double, longitude double, access_point_type string",
 )
@@ -83,18 +100,18 @@ COMPLIANCE_EVENTS = RawTable(
     """employee_id string, training_item_type string, training_item_id string, revision_date date,
     assignment_type string, assigned_at date, completed_at date, completion_status_id string, due_at date""",
 )
-TRAINING_ITEMS = RawTable(
+TRAINING_ITEMS = Catalog(
     "training_item_catalog",
     """training_item_type string, training_item_id string, revision_date date, revision_number string,
     training_title_key string""",
 )
-CERTIFICATIONS = RawTable(
+CERTIFICATIONS = Catalog(
     "certification_catalog",
     """certification_id string, certification_title_key string, certification_description_key string,
     training_map array<struct<training_item_type: string, training_item_id: string, revision_date: date,
     renewal_interval: string>>""",
 )
-LABELS = RawTable("reference_label_lookup", "label_id string, locale string, label_value string")
+LABELS = Catalog("reference_label_lookup", "label_id string, locale string, label_value string")
 HR_RECORDS = RawTable(
     "hris_worker_profile",
     """employee_network_id string, employee_name string, manager_name string, work_email string,

@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from copy import deepcopy
 from posixpath import basename
 from uuid import uuid4
 
@@ -67,7 +68,7 @@ class Warehouse:
     @contextmanager
     def change(self) -> Iterator[Change]:
         """Collect writes that become visible together when the block ends without an error."""
-        draft = json.loads(json.dumps(self._manifest))
+        draft = deepcopy(self._manifest)
         draft["version"] += 1
         yield Change(self, draft)
         self._files.create_text(self._manifest_path(draft["version"]), json.dumps(draft))
@@ -157,7 +158,8 @@ class Change:
         """Write anew only the files that hold one of the keys; settled history stays where it is."""
         keys = broadcast_if_small(keys.distinct())
         touched = self._files_holding(table, keys)
-        stored = self._warehouse._scan(self._draft["tables"][table]["schema"], touched)
+        schema = self._draft["tables"][table]["schema"]
+        stored = self._warehouse._scan(schema, touched) if touched else self.read(table).where("false")
         revised = revise(having_keys(stored, keys)).unionByName(lacking_keys(stored, keys))
         untouched = sorted(set(self._files_of(table)) - set(touched))
         return having_keys(self._write(table, revised, untouched), keys)

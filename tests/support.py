@@ -72,6 +72,11 @@ def values(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(tuples, key=lambda row: [(value is not None, value) for value in row])
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The plan by which rows are, or were, computed."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Equal names, types and rows in any order; doubles may differ by the order in which they were summed."""
     assert actual.schema.names == expected.schema.names, f"columns are {actual.schema.names}"

@@ -1,21 +1,39 @@
 """Every job against its SQL form, and every job without one on empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from plantlake.jobs import JOBS
-from plantlake.sql_forms import has_sql_form
-from tests.support import assert_matches_sql
+from plantlake.sql_forms import has_sql_form, sql_form
+from tests.support import assert_matches_sql, assert_same_table, physical_plan, run_sql
 
 EXACT = [name for name in JOBS if has_sql_form(name)]
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
-@pytest.mark.parametrize("name", EXACT)
-def test_job_equals_its_sql_form(spark, sample_dir, name):
-    result = JOBS[name](spark, sample_dir)
-    assert_matches_sql(result, name, sample_dir)
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+@pytest.fixture(scope="class")
+def runs(self, request, spark, sample_dir):
+    """The selected jobs' rows and plans, as futures. Small jobs leave most cores idle, so several run at once."""
+
+    def run(name):
+        result = JOBS[name](spark, sample_dir)
+        return result.toArrow(), physical_plan(result)
+
+    selected = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, name) for name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+class TestOnTheSampleTables:
+    """A class, so that the concurrent runs are over before another test changes the session."""
+
+    @pytest.mark.parametrize("name", EXACT)
+    def test_job_equals_its_sql_form(self, runs, sample_dir, name):
+        rows, plan = runs[name].result()
+        assert_same_table(rows, run_sql(sample_dir, sql_form(name)))
+        assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
 
 
 @pytest.mark.parametrize(

@@ -15,7 +15,7 @@ from plantlake.operators.pattern_lookup import best_pattern
 from plantlake.operators.percentiles import exact_percentiles
 from plantlake.operators.ranking import greatest_per_key
 from plantlake.operators.sessions import merge_spans, sessionize
-from tests.support import at, values
+from tests.support import at, physical_plan, values
 
 START = at("2026-03-07 20:00")
 KEYS = ["hot"] * 12 + ["a", "b", None, None]
@@ -138,11 +138,11 @@ def test_beyond_the_broadcast_limit_a_hot_key_of_the_join_is_split(spark, config
     rows = spark.range(0, 60_000, 1, 12).selectExpr("if(id < 40000, 0, id) AS key", "sha1(string(id)) AS text")
     joined = rows.join(broadcast_if_small(rows.groupBy("key").count()), "key")
     assert len(joined.collect()) == 60_000
-    assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    assert "skew=true" in physical_plan(joined)
 
 
 @pytest.mark.parametrize(("text_length", "join"), [(10, "BroadcastHashJoin"), (2000, "SortMergeJoin")])
 def test_a_lookup_is_broadcast_only_within_the_limit(frame, configure, text_length, join):
     configure({BROADCAST_BYTES: 1000, "spark.sql.autoBroadcastJoinThreshold": -1})
     lookup = broadcast_if_small(frame("key int, texts array<string>", [(1, ["x" * text_length])]))
-    assert join in frame("key int", [(1,)]).join(lookup, "key")._jdf.queryExecution().executedPlan().toString()
+    assert join in physical_plan(frame("key int", [(1,)]).join(lookup, "key"))

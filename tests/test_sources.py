@@ -4,12 +4,13 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from plantlake.config import BROADCAST_BYTES
 from plantlake.operators.checks import CheckFailed
 from plantlake.sources.checkpoints import materialize, shared_folder
 from plantlake.sources.loads import apply_loads, loads_cut_at
 from plantlake.sources.tables import LABELS, RawTable, SchemaMismatch
 from plantlake.sources.warehouse import Warehouse
-from tests.support import Stopped, add_file, at, values
+from tests.support import Stopped, add_file, at, physical_plan, values
 
 PAIRS = "key string, n bigint"
 
@@ -105,6 +106,13 @@ def test_undeclared_schemas_are_refused(spark, tmp_path, schema):
         LABELS.require_declared_schema(spark, add_file(tmp_path, RawTable(LABELS.name, schema), []))
 
 
+@pytest.mark.parametrize(("limit", "join"), [(10**6, "BroadcastHashJoin"), (10**3, "SortMergeJoin")])
+def test_a_catalog_is_broadcast_only_if_its_files_are_small(spark, frame, configure, tmp_path, limit, join):
+    configure({BROADCAST_BYTES: limit, "spark.sql.autoBroadcastJoinThreshold": -1})
+    labels = LABELS.read(spark, add_file(tmp_path, LABELS, [("a", "English", "A")]))
+    assert join in physical_plan(frame("label_id string", [("a",)]).join(labels, "label_id"))
+
+
 def test_intermediate_results_go_to_the_configured_shared_folder(spark):
     folder = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(folder.glob("*/rdd-*"))
