@@ -63,7 +63,7 @@ class LateCompletionModel:
         others = lateness(F.col("late") - F.col("was_late"), F.col("seen") - 1)
         hasher = FeatureHasher(inputCols=list(_FEATURES), outputCol="features", numFeatures=_HASHED_FEATURES)
         regression = LogisticRegression(
-            labelCol="was_late", family="binomial", regParam=_WEIGHT_PENALTY / size, standardization=False, tol=1e-4
+            labelCol="was_late", family="binomial", regParam=_WEIGHT_PENALTY / size, standardization=False, maxIter=30
         )
         pipeline = Pipeline(stages=[hasher, regression]).fit(training.join(history, "employee_id").select("*", others))
         return cls(pipeline, history.select("employee_id", lateness(F.col("late"), F.col("seen"))))

@@ -58,12 +58,12 @@ def on(codes: str | Sequence[str], *phases: str) -> Signal:
 
 def first(name: str, *signals: Signal, value: str | Callable[[], Column] = "event_time") -> Milestone:
     """A milestone set by the earliest matching event, or by the least ``value``."""
-    return Milestone(name, False, signals, value)
+    return Milestone(name, takes_greatest=False, signals=signals, value=value)
 
 
 def last(name: str, *signals: Signal, value: str | Callable[[], Column] = "event_time") -> Milestone:
     """A milestone set by the latest matching event, or by the greatest ``value``."""
-    return Milestone(name, True, signals, value)
+    return Milestone(name, takes_greatest=True, signals=signals, value=value)
 
 
 def _gate_of(signal: Signal) -> Signal:

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from plantlake.functions.clock import from_seconds, moment, seconds
@@ -23,7 +23,7 @@ _LOT_ORDER = ("start_time", "batch_id")
 
 
 def _with_rolling_mean(stages: DataFrame, ordering: Ordering) -> DataFrame:
-    def recent(window):
+    def recent(window: WindowSpec) -> dict[str, Column]:
         lots = window.rowsBetween(1 - ROLLING_LOTS, Window.currentRow)
         return {"rolling_mean": F.avg("hours").over(lots), "rolling_lots": F.count("*").over(lots)}
 
@@ -47,7 +47,7 @@ def control_chart(
         .where("baseline_sd IS NOT NULL")
     )
 
-    def beyond(value: str, lots):
+    def beyond(value: str, lots: Column) -> Column:
         # The margin, far below the clock's resolution, keeps rounding from flagging a perfectly steady stage.
         limit = sigmas * F.col("baseline_sd") / F.sqrt(lots) + 1e-12
         return (F.abs(F.col(value) - F.col("baseline_mean")) > limit).cast("int")
