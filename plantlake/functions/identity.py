@@ -3,14 +3,16 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from plantlake.functions import ColumnOrName
+from plantlake.functions import ColumnOrName, as_column
 
 # Width of the id field in the access system; anything beyond it doesn't identify anyone.
 ID_WIDTH = 50
 
 
 def _id_field(raw_id: ColumnOrName) -> Column:
-    return F.trim(F.substring(raw_id, 1, ID_WIDTH))
+    # Cutting walks through the characters, so it is spared the ids that plainly fit.
+    fits = F.octet_length(raw_id) <= ID_WIDTH
+    return F.trim(F.when(fits, as_column(raw_id)).otherwise(F.substring(raw_id, 1, ID_WIDTH)))
 
 
 def has_identity(raw_id: ColumnOrName) -> Column:
@@ -18,10 +20,14 @@ def has_identity(raw_id: ColumnOrName) -> Column:
     return _id_field(raw_id) != ""
 
 
+def packed_key(raw_id: ColumnOrName) -> Column:
+    """The 32 bytes of an id's SHA-256, the same however the id is padded with spaces or capitalized."""
+    return F.unhex(F.sha2(F.upper(_id_field(raw_id)), 256))
+
+
 def anonymous_key(raw_id: ColumnOrName) -> Column:
-    """Upper-case hex SHA-256 of an id, the same however it is padded with spaces or capitalized."""
-    # Re-encoding the digest gives upper-case digits several times faster than ``upper`` does.
-    return F.hex(F.unhex(F.sha2(F.upper(_id_field(raw_id)), 256)))
+    """The packed key as tables show it, in upper-case hex."""
+    return F.hex(packed_key(raw_id))
 
 
 def integer_key(key: ColumnOrName) -> Column:

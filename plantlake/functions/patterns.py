@@ -27,6 +27,11 @@ def _regex(patterns: Sequence[str]) -> str:
     return f"(?s){''.join(shared)}(?:{endings})"
 
 
+def literal_start(patterns: Sequence[str]) -> str:
+    """The text, possibly empty, with which anything that matches one of the patterns begins."""
+    return re.split("[%_]", commonprefix(list(patterns)))[0]
+
+
 def shared_words(patterns: Sequence[str]) -> list[str]:
     """The literal words, of three characters or more, that any text matching one of the patterns contains."""
     words = [re.split("[%_]", pattern) for pattern in patterns]
@@ -47,7 +52,7 @@ def matches_any(text: ColumnOrName, patterns: Sequence[str]) -> Column:
     if len(patterns) == 1 and re.fullmatch("[^%]+%", patterns[0]):
         # An underscore nearly always stands for itself.
         result = text.startswith(patterns[0][:-1]) | result
-    if start := re.split("[%_]", commonprefix(list(patterns)))[0]:
+    if start := literal_start(patterns):
         result = text.startswith(start) & result
     return result
 

@@ -71,4 +71,4 @@ def session_dwell_by_area(spark: SparkSession, input_dir: str, as_of: datetime =
 
 def approx_dwell_percentiles(spark: SparkSession, input_dir: str) -> DataFrame:
     """Estimate the spread of dwell time after each door over the whole history."""
-    return dwell_spread(movements(anonymize(SWIPES.read(spark, input_dir))))
+    return dwell_spread(movements(anonymize(SWIPES.read(spark, input_dir), packed=True)))

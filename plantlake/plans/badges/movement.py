@@ -88,12 +88,12 @@ def too_fast(
 
 def door_flow_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count the movements between each pair of access points over the whole history."""
-    return door_flows(movements(anonymize(SWIPES.read(spark, input_dir))))
+    return door_flows(movements(anonymize(SWIPES.read(spark, input_dir), packed=True)))
 
 
 def frequent_door_routes(spark: SparkSession, input_dir: str, per_site: int = ROUTES_PER_SITE) -> DataFrame:
     """List the most common three-door routes of each site."""
-    return common_routes(anonymize(SWIPES.read(spark, input_dir)), per_site)
+    return common_routes(anonymize(SWIPES.read(spark, input_dir), packed=True), per_site)
 
 
 def door_traffic_rank(spark: SparkSession, input_dir: str) -> DataFrame:

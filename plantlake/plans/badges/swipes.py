@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantlake.functions.identity import anonymous_key, has_identity
+from plantlake.functions.identity import anonymous_key, has_identity, packed_key
 from plantlake.functions.text import before
 from plantlake.sources.tables import SWIPES
 from plantlake.sources.warehouse import Warehouse
@@ -21,10 +21,14 @@ def site_of(door_name: str) -> Column:
     return F.upper(before(door_name, "-"))
 
 
-def with_anonymous_key(swipes: DataFrame) -> DataFrame:
-    """Swipes with the employee id replaced by its anonymous key, and with their date."""
+def with_anonymous_key(swipes: DataFrame, packed: bool = False) -> DataFrame:
+    """Swipes with the employee id replaced by its anonymous key, and with their date.
+
+    A ``packed`` key is half as long to shuffle and sort. It is for keys that are only counted, or shown later.
+    """
+    key = packed_key if packed else anonymous_key
     return swipes.select(
-        anonymous_key("employee_id").alias(KEY),
+        key("employee_id").alias(KEY),
         "swipe_timestamp",
         F.to_date("swipe_timestamp").alias("swipe_date"),
         "card_number",
@@ -33,9 +37,9 @@ def with_anonymous_key(swipes: DataFrame) -> DataFrame:
     )
 
 
-def anonymize(swipes: DataFrame) -> DataFrame:
+def anonymize(swipes: DataFrame, packed: bool = False) -> DataFrame:
     """The swipes that can be attributed, repeats included, under their anonymous keys."""
-    return with_anonymous_key(swipes.where(is_attributable()))
+    return with_anonymous_key(swipes.where(is_attributable()), packed)
 
 
 def unattributable(swipes: DataFrame) -> DataFrame:

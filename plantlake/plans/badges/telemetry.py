@@ -91,7 +91,9 @@ def compare_gaps(
     """
     thresholds = F.explode(F.lit(sorted(set(gap_hours)))).alias("gap_hours")
     finest = session_spans(swipes, as_of, SessionRules(gap_minutes=min(gap_hours) * 60))
-    merged = merge_spans(finest.select("*", thresholds), [KEY, "gap_hours"], F.col("gap_hours") * 60)
+    # Partitioned before they are multiplied, so that each session is shuffled once.
+    per_threshold = finest.repartition(KEY).select("*", thresholds)
+    merged = merge_spans(per_threshold, [KEY, "gap_hours"], F.col("gap_hours") * 60)
     usable_hours = F.when(F.col("data_quality_flag") == 0, rounded_hours("duration_seconds"))
     by_threshold = flag_sessions(merged).groupBy("gap_hours")
     found = by_threshold.agg(*_session_counts(), F.avg(usable_hours).alias("avg_usable_hours"))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from plantlake.functions.patterns import begins_like, contains_like, shared_words
+from plantlake.functions.patterns import begins_like, contains_like, literal_start, shared_words
 
 
 @dataclass(frozen=True)
@@ -110,9 +110,20 @@ def is_mapped(milestones: Sequence[Milestone]) -> Column:
     return mapped
 
 
+def candidate_events(events: DataFrame, milestones: Sequence[Milestone]) -> DataFrame:
+    """The events without those that plainly match no rule. They give the same milestones, but lower counts."""
+    gates = _signals_by_gate(milestones)
+    if not all(milestone.signals for milestone in milestones) or not all(gate.phases for gate in gates):
+        return events
+    starts = dict.fromkeys(literal_start(gate.codes) for gate in gates)
+    words = dict.fromkeys(word for gate in sorted(gates, key=lambda gate: -len(gates[gate])) for word in gate.phases)
+    has_code = reduce(or_, map(F.col("event_description").startswith, starts))
+    return events.where(has_code & reduce(or_, map(F.col("action_path").contains, words)))
+
+
 def matching_events(events: DataFrame, milestones: Sequence[Milestone]) -> DataFrame:
     """Each event once for every rule that it matches, with the rule's name as ``milestone``."""
-    classified, matches = _classify(events, milestones)
+    classified, matches = _classify(candidate_events(events, milestones), milestones)
     names = F.array_compact(F.array(*(F.when(condition, name) for name, condition in matches.items())))
     return classified.select(*events.columns, F.explode(names).alias("milestone"))
 

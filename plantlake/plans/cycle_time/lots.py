@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from plantlake.functions.clock import hours_between, week_start
 from plantlake.functions.text import before
 from plantlake.plans.batches.events import of_known_batches, read_events
-from plantlake.plans.batches.milestones import Milestone, extract_milestones
+from plantlake.plans.batches.milestones import Milestone, candidate_events, extract_milestones
 from plantlake.plans.batches.phases import MAX_REALISTIC_HOURS
 from plantlake.plans.batches.rules import GOLD, named
 
@@ -92,7 +92,8 @@ def is_plausible() -> Column:
 def build_lots(events: DataFrame, milestones: Sequence[Milestone] = GOLD) -> DataFrame:
     """One row per batch with an id and a start: its type, starting unit, line and week, and the milestones."""
     wanted = [*named(["process_start_time"]), event_behind("process_start_time", "start_event"), *milestones]
-    batches = extract_milestones(of_known_batches(events), list({rule.name: rule for rule in wanted}.values()))
+    rules = list({rule.name: rule for rule in wanted}.values())
+    batches = extract_milestones(candidate_events(of_known_batches(events), rules), rules).drop("raw_event_count")
     batch_id, start_unit = F.col("batch_id"), F.col("start_event.equipment_unit")
     lot_type = F.when(batch_id.startswith("BATCH_CA"), "campaign").when(batch_id.startswith("BATCH_A_"), "double")
     return batches.where("process_start_time IS NOT NULL").withColumns(

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame
 
@@ -24,6 +25,8 @@ class Pace:
 
 
 CATCH_UP = Pace()
+# Paced jobs block, so several are run from threads; PySpark's set-up of the first callback isn't safe for that.
+_CALLBACK_SETUP = Lock()
 
 
 def follow(
@@ -52,7 +55,8 @@ def follow(
             change.record(f"{job} settings", settings)
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(apply_once).trigger(**trigger)
+    with _CALLBACK_SETUP:
+        writer = stream.writeStream.foreachBatch(apply_once).trigger(**trigger)
     query = writer.option("checkpointLocation", f"{warehouse.root}/_streams/{job}").start()
     try:
         query.awaitTermination()

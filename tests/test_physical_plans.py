@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from plantlake.plans import badges, batches, workforce
+from plantlake.plans import badges, batches, cycle_time, workforce
 
 # The JVM interprets longer methods instead of compiling them, which is several times slower.
 LONGEST_COMPILED_METHOD = 8000
@@ -36,7 +36,13 @@ def test_versions_are_thinned_before_the_shuffle_and_unused_tables_are_not_read(
 
 
 @pytest.mark.parametrize(
-    "job", [badges.badge_sessions_documented_rules, batches.later_stage_milestones, batches.phase_run_intervals]
+    "job",
+    [
+        badges.badge_sessions_documented_rules,
+        batches.later_stage_milestones,
+        batches.phase_run_intervals,
+        cycle_time.milestone_completeness,
+    ],
 )
 def test_generated_code_stays_short_enough_to_be_compiled(spark, tiny_dir, configure, capsys, job):
     configure({"spark.sql.adaptive.enabled": False})
