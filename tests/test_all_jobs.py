@@ -13,7 +13,7 @@ UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPyth
 
 
 @pytest.fixture(scope="class")
-def runs(self, request, spark, sample_dir):
+def runs(request, spark, sample_dir):
     """The selected jobs' rows and plans, as futures. Small jobs leave most cores idle, so several run at once."""
 
     def run(name):
