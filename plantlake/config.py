@@ -19,3 +19,8 @@ def hot_group_rows(spark: SparkSession) -> int:
 def broadcast_bytes(spark: SparkSession) -> int:
     """Largest measured size at which a catalog or derived lookup is still broadcast."""
     return int(spark.conf.get(BROADCAST_BYTES, str(32 * 1024 * 1024)))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Number of partitions that a shuffle has before adaptive execution merges small ones."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -1,22 +1,21 @@
-"""Join helpers: lookups that are broadcast only once measured, and filters by a set of keys."""
+"""Join helpers: lookups that are broadcast only once measured, hot keys, and filters by a set of keys."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
-from plantlake.config import broadcast_bytes
+from plantlake.config import broadcast_bytes, shuffle_partitions
 from plantlake.functions.logic import total
 from plantlake.sources.checkpoints import materialize
 
 _BYTES_PER_FIELD = 16
+# A key that isn't among so many most frequent ones has less than a thousandth of the rows.
+_HOT_KEYS = 1000
+_ROWS_PER_SLICE = 25
+_SLICES_PER_PARTITION = 8
 
 
-def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Compute a derived lookup once, measure it, and mark it for broadcast if it fits the limit.
-
-    Spark can't know the size of an aggregate before it has begun to shuffle the other side of the join.
-    Beyond the limit, the stored lookup joins by shuffle in a form whose hot keys adaptive execution splits.
-    """
+def _stored_and_small(lookup: DataFrame) -> tuple[DataFrame, bool]:
     size = F.count("*") * (_BYTES_PER_FIELD * len(lookup.columns))
     for field in lookup.schema:
         if isinstance(field.dataType, StringType | BinaryType):
@@ -24,7 +23,46 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
         elif not isinstance(field.dataType, AtomicType):
             size += total(F.octet_length(F.to_json(field.name)))
     stored = materialize(lookup)
-    return F.broadcast(stored) if stored.agg(size).first()[0] <= broadcast_bytes(lookup.sparkSession) else stored
+    return stored, stored.agg(size).first()[0] <= broadcast_bytes(lookup.sparkSession)
+
+
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Compute a derived lookup once, measure it, and mark it for broadcast if it fits the limit.
+
+    Spark can't know the size of an aggregate before it has begun to shuffle the other side of the join.
+    Beyond the limit, the stored lookup joins by shuffle in a form whose hot keys adaptive execution splits.
+    """
+    stored, is_small = _stored_and_small(lookup)
+    return F.broadcast(stored) if is_small else stored
+
+
+def join_spreading_hot_keys(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """A left or inner join by shuffle in which no frequent key of ``rows``, null included, goes to one task.
+
+    The rows of such a key are dealt into slices by a hash of their content, and the lookup's rows are repeated
+    for each slice. ``rows`` is read twice, first only to count its keys.
+    """
+    code = F.xxhash64(key)
+    counts = rows.groupBy(code.alias("code")).count().where(F.col("count") > _ROWS_PER_SLICE)
+    hot = dict(counts.orderBy(F.desc("count"), "code").take(_HOT_KEYS))
+    if not hot:
+        return rows.join(lookup, key, how)
+
+    most = _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    entries = ", ".join(f"{hot_code}L, {min(count // _ROWS_PER_SLICE + 1, most)}L" for hot_code, count in hot.items())
+    is_hot = F.expr(f"xxhash64(`{key}`) IN ({', '.join(f'{hot_code}L' for hot_code in hot)})")
+    slices = F.when(is_hot, F.expr(f"map({entries})")[code]).otherwise(1)
+    content = [F.col(f"`{field.name}`") for field in rows.schema if isinstance(field.dataType, AtomicType)]
+    part = "_slice" + "_" * max(map(len, rows.columns + lookup.columns))
+    sliced = rows.withColumn(part, F.pmod(F.xxhash64(F.lit(0), *content), slices))
+    repeated = lookup.withColumn(part, F.explode(F.sequence(F.lit(0), slices - 1)))
+    return sliced.join(repeated, [key, part], how).drop(part)
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """A left or inner join to a derived lookup: by broadcast if it proves small, else with hot keys spread."""
+    stored, is_small = _stored_and_small(lookup)
+    return rows.join(F.broadcast(stored), key, how) if is_small else join_spreading_hot_keys(rows, stored, key, how)
 
 
 def _filter_by_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:

@@ -12,6 +12,10 @@ class Files:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._path(root).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def qualified(self, path: str) -> str:
+        """A path in full, with its file system, as it means the same on every machine."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def last_matching(self, glob: str) -> str | None:
         """Of the paths that match a glob, the last by name."""
         in_name_order = self._system.globStatus(self._path(glob))
@@ -30,11 +34,15 @@ class Files:
             stream.close()
 
     def create_text(self, path: str, content: str) -> None:
+        """Create a UTF-8 file."""
+        self.create(path, content.encode())
+
+    def create(self, path: str, content: bytes) -> None:
         """Make a file appear complete or not at all; refuse to replace one."""
         target, draft = self._path(path), self._path(f"{path}.{uuid4().hex}.draft")
         stream = self._system.create(draft, False)
         try:
-            stream.write(content.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._system.exists(target) or not self._system.rename(draft, target):
