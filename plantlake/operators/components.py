@@ -8,7 +8,7 @@ logarithmic number of passes (Bögeholz, Brand and Todor, "In-database connected
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plantlake.operators.joins import broadcast_if_small
+from plantlake.operators.joins import Lookup
 from plantlake.sources.checkpoints import materialize
 
 
@@ -17,19 +17,19 @@ def _proper_edges(edges: DataFrame) -> DataFrame:
     return materialize(edges.where("a != b").select(*ends).distinct())
 
 
-def _merge_targets(edges: DataFrame, attempt: int) -> DataFrame:
+def _merge_targets(edges: DataFrame, attempt: int) -> Lookup:
     def ranked(end: str) -> Column:
         # The first pass ranks by the nodes themselves, which collapses a star around its smallest node.
         rank = F.xxhash64(F.lit(attempt), end) if attempt else F.lit(0)
         return F.struct(rank.alias("rank"), F.col(end).alias("node"))
 
-    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(ranked("a"), ranked("b")).alias("best"))
-    return broadcast_if_small(ends.groupBy("node").agg(F.min("best")["node"].alias("component")))
+    ends = edges.select(F.explode(F.array("a", "b")).alias("old"), F.least(ranked("a"), ranked("b")).alias("best"))
+    return Lookup(ends.groupBy("old").agg(F.min("best")["node"].alias("new")), "old")
 
 
-def _relabel(rows: DataFrame, column: str, targets: DataFrame) -> DataFrame:
-    joined = rows.join(targets.select(F.col("node").alias(column), F.col("component").alias("_new")), column, "left")
-    return joined.withColumn(column, F.coalesce("_new", column)).select(*rows.columns)
+def _relabel(rows: DataFrame, column: str, targets: Lookup) -> DataFrame:
+    joined = targets.join(rows.withColumnRenamed(column, "old"))
+    return joined.withColumn(column, F.coalesce("new", "old")).select(*rows.columns)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -44,7 +44,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = _proper_edges(_relabel(_relabel(edges, "a", passes[-1]), "b", passes[-1]))
 
     # Composed from the last and smallest pass backwards, so that the full node set is joined only once.
-    components = passes.pop()
+    targets = passes.pop()
     while passes:
-        components = _relabel(passes.pop(), "component", components)
-    return components
+        composed = _relabel(passes.pop().rows.toDF("node", "component"), "component", targets)
+        targets = Lookup(composed.toDF("old", "new"), "old")
+    return targets.rows.toDF("node", "component")

@@ -59,10 +59,23 @@ def join_spreading_hot_keys(rows: DataFrame, lookup: DataFrame, key: str, how: s
     return sliced.join(repeated, [key, part], how).drop(part)
 
 
+class Lookup:
+    """A derived table, computed once, that joins by broadcast if it proves small and else with hot keys spread."""
+
+    def __init__(self, rows: DataFrame, key: str) -> None:
+        self.rows, self._is_small = _stored_and_small(rows)
+        self._key = key
+
+    def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
+        """A left or inner join of ``rows`` to the lookup."""
+        if self._is_small:
+            return rows.join(F.broadcast(self.rows), self._key, how)
+        return join_spreading_hot_keys(rows, self.rows, self._key, how)
+
+
 def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """A left or inner join to a derived lookup: by broadcast if it proves small, else with hot keys spread."""
-    stored, is_small = _stored_and_small(lookup)
-    return rows.join(F.broadcast(stored), key, how) if is_small else join_spreading_hot_keys(rows, stored, key, how)
+    """Join to a ``Lookup`` that is needed only once."""
+    return Lookup(lookup, key).join(rows, how)
 
 
 def _filter_by_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
