@@ -1,18 +1,59 @@
 """The operators applied to the whole tables of an input folder, with production settings."""
 
+from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantlake.llm.decontamination import find_benchmark_overlap
-from plantlake.llm.inputs import BENCHMARK, BYTE_TOKENIZER, DOCUMENTS, PIECE_MODEL, tokenizer_file
+from plantlake.llm.fingerprints import with_fingerprints
+from plantlake.llm.html_extraction import extract_main_text
+from plantlake.llm.inputs import BENCHMARK, BYTE_TOKENIZER, DOCUMENTS, PAGES, PIECE_MODEL, tokenizer_file
 from plantlake.llm.language_id import fit_language_model, identify_language
+from plantlake.llm.near_duplicates import near_duplicate_components
 from plantlake.llm.piece_encoding import encode_pieces
+from plantlake.llm.secret_examples import starter_findings
+from plantlake.llm.secret_scan import fit_secret_forest, scan_secrets
 from plantlake.llm.token_counts import count_tokens, word_pieces_of
 from plantlake.llm.token_store import read_token_store, write_token_store
+from plantlake.llm.url_filter import UrlRule, fit_url_model, judge_urls, label_by_host_words
 from plantlake.sources.checkpoints import shared_folder
 
+CRAWL_RULES = (
+    UrlRule("allow", "com", "/"),
+    UrlRule("block", "example.com", "/en/"),
+    UrlRule("allow", "www.example.com", "/en/"),
+    UrlRule("block", "net", "/es/"),
+    UrlRule("block", "net", "/fr/"),
+)
+
+
+def page_texts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Extract the article of every crawled page, through wrappers learnt from the pages of its host."""
+    extracted = extract_main_text(PAGES.read(spark, input_dir))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def secret_findings(spark: SparkSession, input_dir: str, reviewed: DataFrame | None = None) -> DataFrame:
+    """Say where each document holds credentials, without repeating them, and give a digest of its redacted text.
+
+    The forest learns from ``reviewed`` findings if there are any, else from the generated starter set.
+    """
+    forest = fit_secret_forest(starter_findings(spark) if reviewed is None else reviewed)
+    return scan_secrets(DOCUMENTS.read(spark, input_dir), forest, path="source").select(
+        "doc_id",
+        "n_candidates",
+        F.size("secrets").cast("long").alias("n_secrets"),
+        "secrets",
+        F.sha2("redacted", 256).alias("redacted_sha256"),
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Group exact and near copies among the documents, and mark the one to keep of each group."""
+    return near_duplicate_components(DOCUMENTS.read(spark, input_dir))
+
 
 def piece_segmentations(spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode each document as SentencePiece ids, with its runner-up segmentations and a check by decoding."""
@@ -42,6 +83,11 @@ def token_shards(
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def document_fingerprints(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Fingerprint each document by its paragraphs, so that later crawls can be compared with this one."""
+    return with_fingerprints(DOCUMENTS.read(spark, input_dir)).select("doc_id", "fingerprint")
+
+
 def document_token_counts(spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Count each document's words and greedy word pieces, for budgeting a training mix by source."""
     vocabulary = word_pieces_of(tokenizer_file(PIECE_MODEL, tokenizer_dir))
@@ -54,3 +100,15 @@ def document_languages(spark: SparkSession, input_dir: str, tokenizer_dir: str |
     documents = documents.withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 3 == 1)
     model = fit_language_model(documents.where("NOT held_out"), tokenizer_file(PIECE_MODEL, tokenizer_dir))
     return identify_language(documents, model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def url_verdicts(
+    spark: SparkSession, input_dir: str, rules: Sequence[UrlRule] = CRAWL_RULES, reviewed: DataFrame | None = None
+) -> DataFrame:
+    """Allow or block every crawled page by its URL: by the rules where one fits, else by boosted trees.
+
+    The trees learn from ``reviewed`` URLs if there are any, else from the crawl's own, labelled by their hosts' words.
+    """
+    pages = PAGES.read(spark, input_dir)
+    model = fit_url_model(label_by_host_words(pages) if reviewed is None else reviewed)
+    return judge_urls(pages, rules, model).select("page_id", "host", "path", "rule", "verdict", "block_score")

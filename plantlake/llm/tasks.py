@@ -3,6 +3,7 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import pairwise
 from pathlib import Path
 from typing import TypeVar
@@ -84,3 +85,12 @@ def annotate(rows: DataFrame, text: str, build: Callable[[], TextFunction], resu
             yield from map(function(), slices(batch))
 
     return with_fields(rows, annotate_texts(text_or_empty(text)))
+
+
+def _text_by_text(function: Callable[[bytes], tuple], result: pa.StructType) -> TextFunction:
+    return lambda texts: pa.array(map(function, texts.cast(pa.binary()).to_pylist()), result)
+
+
+def annotate_each(rows: DataFrame, text: str, function: Callable[[bytes], tuple], result: pa.StructType) -> DataFrame:
+    """``annotate`` with a function, without state, of one text in UTF-8."""
+    return annotate(rows, text, partial(_text_by_text, function, result), result)
