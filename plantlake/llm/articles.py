@@ -7,6 +7,9 @@ from plantlake.llm.markup import PROSE_TAGS, TABLE_PARTS, TEXT, Node
 from plantlake.llm.wrappers import VARIOUS, Term
 
 _ARTICLE_TAGS = ("article", "main")
+# In choosing the body: what those tags count for on each page even if empty, in characters, and the
+# factors for prose within them and for prose beside a headline.
+_ARTICLE_CREDIT, _ARTICLE_FACTOR, _HEADLINE_FACTOR = 25, 4, 2
 
 
 class PageMismatch(ValueError):
@@ -37,11 +40,12 @@ class ArticleReader:
 
     def _weigh(self, term: Term, pages: int, bonus: int) -> Iterator[tuple[Term, float]]:
         """Each container's prose per page, discounted where it comes as many records, as reader comments do."""
-        bonus = 4 if term.tag in _ARTICLE_TAGS else bonus
+        bonus = _ARTICLE_FACTOR if term.tag in _ARTICLE_TAGS else bonus
         inner = [child for child in term.children if not child.is_chrome]
         prose = [child for child in inner if child.label == TEXT or child.tag in PROSE_TAGS]
-        weight = (sum(self._prose[child] for child in prose) + 1) / sqrt(pages * term.occurrences)
-        yield term, weight * bonus * (2 if any(child.tag == "h1" for child in prose) else 1)
+        credit = _ARTICLE_CREDIT * pages if term.tag in _ARTICLE_TAGS else 0
+        weight = (sum(self._prose[child] for child in prose) + credit) / sqrt(pages * term.occurrences)
+        yield term, weight * bonus * (_HEADLINE_FACTOR if any(child.tag == "h1" for child in prose) else 1)
         for child in inner:
             if child not in prose:
                 yield from self._weigh(child, min(pages, child.occurrences), bonus)

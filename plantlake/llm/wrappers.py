@@ -20,7 +20,7 @@ from itertools import groupby
 
 from xxhash import xxh3_64_intdigest
 
-from plantlake.llm.markup import TEXT, Node
+from plantlake.llm.markup import HEADINGS, TEXT, Node
 
 # Stands for a digest once two different ones were seen.
 VARIOUS = -1
@@ -30,6 +30,18 @@ def _agreed(known: int | None, seen: int | None) -> int | None:
     return seen if known in (None, seen) else known if seen is None else VARIOUS
 
 
+def _story_of(page: Node) -> int:
+    """A digest of the headings and the longest block outside chrome, which copies of an article share."""
+    headings, longest, pending = [], "", [page]
+    while pending:
+        node = pending.pop()
+        longest = max(longest, node.text, key=len)
+        pending += [child for child in node.children if not child.is_chrome]
+        if node.tag in HEADINGS:
+            headings += [child.text for child in node.children]
+    return xxh3_64_intdigest("\n".join([*headings, longest]).encode())
+
+
 @dataclass(eq=False, slots=True)
 class Term:
     """An element with the expression for its content, or a text slot. A wrapper is the term for ``body``.
@@ -65,24 +77,21 @@ class Term:
     def add_page(self, page: Node) -> None:
         """Generalise a wrapper so that it describes one more page."""
         texts = defaultdict(list)
-        longest = self._add_node(page, texts)
-        story = xxh3_64_intdigest(longest.encode())
+        self._add_node(page, texts)
+        story = _story_of(page)
         for slot, blocks in texts.items():
             slot.wording = _agreed(slot.wording, xxh3_64_intdigest("\n".join(blocks).encode()))
             slot.story = _agreed(slot.story, story)
 
-    def _add_node(self, node: Node, texts: dict[Term, list[str]]) -> str:
-        """Returns the node's longest block outside chrome."""
-        longest = node.text
+    def _add_node(self, node: Node, texts: dict[Term, list[str]]) -> None:
         if node.label == TEXT:
             self.chars += len(node.text)
             self.link_chars += node.link_chars
             texts[self].append(node.text)
         else:
             for term, child in zip(self._align(node.children), node.children):
-                longest = max(longest, term._add_node(child, texts), key=len)
+                term._add_node(child, texts)
         self.occurrences += 1
-        return "" if node.is_chrome else longest
 
     def add_wrapper(self, other: Term) -> None:
         """Generalise a wrapper so that it describes the pages of another one too."""
