@@ -39,15 +39,15 @@ from plantlake.sources.files import Files
 _IS_SPACE = byte_class(string.whitespace.encode())
 _IS_LETTER = byte_class(string.ascii_letters.encode())
 _IS_PUNCTUATION = byte_class(string.punctuation.encode())
-# ASCII controls and space, and the first bytes of Unicode's other white space in UTF-8.
-_MAY_BEGIN_SPACE = byte_class(bytes(range(0x21)) + b"\xc2\xe1\xe2\xe3")
 
 
 def _byte_level_cuts(data: np.ndarray) -> np.ndarray:
-    """Places where byte-level BPE always splits: before the last of some white space, and after a word's letters."""
-    cuts = _IS_LETTER[data[:-1]] & _IS_PUNCTUATION[data[1:]]
-    cuts[:-1] |= _IS_SPACE[data[1:-1]] & ~_MAY_BEGIN_SPACE[data[2:]]
-    return cuts
+    """Places where byte-level BPE always splits: where white space begins, and between letters and punctuation."""
+    may_end_space = data <= ord(" ")
+    # Unicode's other white space is two bytes led by C2, or three led by E1 to E3.
+    may_end_space[1:] |= data[:-1] == 0xC2
+    may_end_space[2:] |= (data[:-2] >= 0xE1) & (data[:-2] <= 0xE3)
+    return _IS_SPACE[data[1:]] & ~may_end_space[:-1] | _IS_LETTER[data[:-1]] & _IS_PUNCTUATION[data[1:]]
 
 
 def _splits_at_byte_level(settings: dict) -> bool:
