@@ -155,7 +155,7 @@ class _Encoder:
         scores = reduce_runs(known.field("score").to_numpy()[positions], offsets)
         margins = known.field("margin").to_numpy()[positions]
         contested = [start + self._contested(margins[start:end]) for start, end in zip(offsets, offsets[1:])]
-        segmentations = pa.array(self._segmentations(words, word_ids, scores, contested), _SEGMENTATIONS)
+        segmentations = pa.array(self._segmentations(words, word_ids, scores, id_offsets, contested), _SEGMENTATIONS)
         round_trip = pc.equal(self._decode(ids), texts.cast(pa.binary()))
         columns = [ids, np.diff(id_offsets).astype(np.int64), segmentations, round_trip]
         return pa.StructArray.from_arrays(columns, fields=list(_ENCODED))
@@ -166,16 +166,16 @@ class _Encoder:
         return np.sort(closest[margins[closest] != _NO_ALTERNATIVE])
 
     def _segmentations(
-        self, words: pa.Array, word_ids: pa.Array, scores: np.ndarray, contested: list[np.ndarray]
+        self, words: pa.Array, word_ids: pa.Array, scores: np.ndarray, first_ids: np.ndarray, contested: list[np.ndarray]
     ) -> Iterator[list[dict]]:
         distinct = words.take(np.concatenate(contested)).dictionary_encode()
         viterbi = self._viterbi(distinct.dictionary)
         n_best = lru_cache(1024)(lambda chain: list(islice(viterbi.search(chain), self._n_best)))
         links = iter(distinct.indices.to_pylist())
         best_ids, id_offsets = word_ids.values.to_numpy(), word_ids.offsets.to_numpy()
-        for score, chosen in zip(scores.tolist(), contested):
-            starts = id_offsets[chosen].tolist()
-            best = [best_ids[start:end].tolist() for start, end in zip(starts, id_offsets[chosen + 1])]
+        for score, first_id, chosen in zip(scores.tolist(), first_ids, contested):
+            starts = (id_offsets[chosen] - first_id).tolist()
+            best = [best_ids[id_offsets[word] : id_offsets[word + 1]].tolist() for word in chosen]
             yield [
                 {
                     "score": (score - loss) * SCORE_UNIT,
