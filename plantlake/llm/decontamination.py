@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantlake.functions.logic import total
-from plantlake.llm.columns import text_or_empty, unused_name
+from plantlake.llm.columns import text_or_empty, unused_name, with_fields
 from plantlake.llm.tasks import annotate
 from plantlake.operators.joins import join_lookup
 
@@ -133,4 +133,4 @@ def find_benchmark_overlap(
         others = (scan(documents.select(F.col(text).alias("text")), "text", part) for part in range(1, n_parts))
         scanned = _with_matches_of(scanned, text, reduce(DataFrame.union, others))
     n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda hit, span: hit + span["end_word"] - span["first_word"])
-    return scanned.withColumn("n_hit", n_hit)
+    return with_fields(scanned, F.struct(n_hit.alias("n_hit")))
