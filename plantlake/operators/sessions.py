@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from plantlake.functions.clock import MINUTE, ticks
+from plantlake.functions.clock import MINUTE, interval, ticks
 
 
 def _enclosing_span(spans: GroupedData) -> DataFrame:
@@ -27,6 +27,11 @@ def _enclosing_span(spans: GroupedData) -> DataFrame:
     )
 
 
+def earliest_joinable_end(first_time: str, gap: int, unit: int = MINUTE) -> Column:
+    """No span that ends before this time can be joined to one that begins at ``first_time``."""
+    return F.col(first_time) - interval(gap * unit)
+
+
 def merge_spans(spans: DataFrame, keys: Sequence[str], gap: int | Column, unit: int = MINUTE) -> DataFrame:
     """Join each key's spans that overlap or lie less than ``gap`` units apart, and number them from 1."""
     in_time_order = Window.partitionBy(*keys).orderBy("first_time", "last_time")

@@ -1,17 +1,19 @@
-"""The session table kept current load by load, without reading old swipes again.
+"""The session table kept current load by load, without reading old swipes or settled sessions again.
 
-Next to the sessions, their spans are stored, lone swipes included. A load's spans merge into those of
-the keys it touches, which is how a late swipe lengthens a session, joins two or renumbers the later ones.
+Next to the sessions, their spans are stored, lone swipes included, both by the day on which they end. A load's
+spans merge into the stored ones that they can reach, which is how a late swipe lengthens a session, joins two
+or renumbers the later ones. A count of spans per person says where the numbering goes on.
 """
 
 from collections.abc import Sequence
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plantlake.config import AS_OF
-from plantlake.operators.sessions import merge_spans
+from plantlake.operators.joins import having_keys
+from plantlake.operators.sessions import earliest_joinable_end, merge_spans
 from plantlake.plans.badges.sessions import (
     REPORTING_RULES,
     SESSION_TABLE,
@@ -20,18 +22,38 @@ from plantlake.plans.badges.sessions import (
     session_spans,
 )
 from plantlake.plans.badges.swipes import KEY
+from plantlake.sources.checkpoints import materialize
+from plantlake.sources.incremental import DailyTable, KeyedTable
 from plantlake.sources.loads import Load, apply_loads, loads_cut_at
 from plantlake.sources.tables import SWIPES
 from plantlake.sources.warehouse import Change, Warehouse
 
 SWIPE_LOADS = loads_cut_at(datetime(2026, 3, 1), datetime(2026, 4, 1))
 
+SESSIONS = DailyTable(SESSION_TABLE, "end_session_time")
+_SPANS = DailyTable("badge_session_span", "last_time")
+_SPAN_COUNTS = KeyedTable("badge_span_count", lambda rows: rows.groupBy(KEY).agg(F.sum("spans").alias("spans")))
+
+
+def _counted(spans: DataFrame, sign: int) -> DataFrame:
+    return spans.select(KEY, F.lit(sign).cast("long").alias("spans"))
+
 
 def merge_swipes(change: Change, swipes: DataFrame, as_of: datetime, rules: SessionRules) -> None:
-    """Revise the stored spans and sessions of the people who occur in some new raw swipes."""
-    joined_up = partial(merge_spans, keys=[KEY], gap=rules.gap_minutes)
-    revised = change.merge("badge_session_span", session_spans(swipes, as_of, rules), [KEY], joined_up)
-    change.replace_keys(SESSION_TABLE, revised.select(KEY), describe_sessions(revised, rules))
+    """Revise the stored spans and sessions of the people in some new raw swipes, from the earliest of them on."""
+    revised = arrived = materialize(session_spans(swipes, as_of, rules))
+    people, count_changes = arrived.select(KEY), _counted(arrived, 1)
+    days = _SPANS.days_since(change, arrived, earliest_joinable_end("first_time", rules.gap_minutes))
+    if change.has(_SPANS.name):
+        reached = having_keys(change.read(_SPANS.name, days), people)
+        settled = _SPAN_COUNTS.combine(having_keys(_SPAN_COUNTS.read(change), people).union(_counted(reached, -1)))
+        merged = merge_spans(reached.unionByName(arrived), [KEY], rules.gap_minutes).join(settled, KEY, "left")
+        number = F.col("session_number") + F.coalesce("spans", F.lit(0))
+        revised = materialize(merged.withColumn("session_number", number).drop("spans"))
+        count_changes = _counted(revised, 1).union(_counted(reached, -1))
+    _SPANS.replace_keys(change, days, people, revised)
+    SESSIONS.replace_keys(change, days, people, describe_sessions(revised, rules))
+    _SPAN_COUNTS.upsert(change, _SPAN_COUNTS.combine(count_changes))
 
 
 def badge_sessions_incremental(

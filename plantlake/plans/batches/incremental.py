@@ -1,25 +1,20 @@
-"""Keeping the batch tables current load by load, and rebuilding their history month by month."""
+"""The raw, normalized and gold batch tables kept current load by load."""
 
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantlake.functions.clock import month_start
-from plantlake.operators.checks import require_none
-from plantlake.operators.joins import having_keys
-from plantlake.plans.batches.events import WINDOW_START, normalize_events, read_events
-from plantlake.plans.batches.milestones import combine_milestones, extract_milestones, first
+from plantlake.plans.batches.events import WINDOW_START, normalize_events
+from plantlake.plans.batches.milestones import combine_milestones, extract_milestones
 from plantlake.plans.batches.rules import GOLD
-from plantlake.sources.loads import Load, apply_loads, loads_cut_at, require_same_settings
+from plantlake.sources.incremental import KeyedTable
+from plantlake.sources.loads import Load, apply_loads, loads_cut_at
 from plantlake.sources.tables import EVENT_LOG
 from plantlake.sources.warehouse import Change, Warehouse
 
 LOG_LOADS = loads_cut_at(datetime(2026, 3, 1), datetime(2026, 4, 1))
-HISTORY_START = datetime(2022, 1, 1)
-HISTORY_TABLE = "batch_history"
-_HISTORY_STAGING = "batch_history_staging"
 
 
 def _combine_loads(rows: DataFrame) -> DataFrame:
@@ -27,16 +22,18 @@ def _combine_loads(rows: DataFrame) -> DataFrame:
     return combine_milestones(rows, GOLD, *loads)
 
 
+BATCH_GOLD = KeyedTable("batch_gold", _combine_loads)
+
+
 def apply_log_load(change: Change, log_rows: DataFrame, load_number: int, window_start: datetime) -> None:
     """Append raw rows to bronze and their events to silver, and upsert the batches they touch in gold.
 
-    Milestones are minima and maxima, so a stored row absorbs late events without its old ones being read.
+    Milestones are minima and maxima, so a batch absorbs late events without anything stored being read.
     """
     bronze = change.append("batch_event_bronze", log_rows)
     silver = change.append("batch_event_silver", normalize_events(bronze, window_start))
     origin = {"first_load": F.lit(load_number), "last_load": F.lit(load_number)}
-    arrived = extract_milestones(silver, GOLD).withColumns(origin)
-    change.merge("batch_gold", arrived, ["batch_id"], _combine_loads)
+    BATCH_GOLD.upsert(change, extract_milestones(silver, GOLD).withColumns(origin))
 
 
 def batch_medallion_refresh(
@@ -55,66 +52,4 @@ def batch_medallion_refresh(
         lambda change, load: apply_log_load(change, log.where(load.contains("loaded_at")), load.number, window_start),
         settings=f"window from {window_start}",
     )
-    return warehouse.read("batch_gold")
-
-
-def gold_by_month(events: DataFrame) -> DataFrame:
-    """Gold rows with ``first_event_month``, the month of the batch's earliest event."""
-    gold = extract_milestones(events, [*GOLD, first("first_event_time")])
-    return gold.withColumn("first_event_month", month_start("first_event_time")).drop("first_event_time")
-
-
-def _months_in(rows: DataFrame) -> set[date]:
-    return {row.first_event_month for row in rows.select("first_event_month").distinct().collect()}
-
-
-def _require_self_contained(stored: DataFrame, staged: DataFrame, months: set[date]) -> None:
-    """A batch that moved across the edge of the rewritten months would be lost or stored twice."""
-    inside = F.col("first_event_month").isin(sorted(months))
-    left = having_keys(stored.where(inside), staged.where(~inside).select("batch_id"))
-    entered = having_keys(stored.where(~inside), staged.where(inside).select("batch_id"))
-    require_none(left.unionByName(entered), "batches that moved to or from a month that isn't being rewritten")
-
-
-def _plan_backfill(warehouse: Warehouse, events: DataFrame, rewrite_months: Sequence[date], settings: str) -> None:
-    """Aggregate the history in one pass, since a batch may span months, and note the months to publish."""
-    with warehouse.change() as change:
-        history = gold_by_month(events).sortWithinPartitions("first_event_month")
-        staged = change.replace(_HISTORY_STAGING, history, key=["batch_id"])
-        months = {month.replace(day=1) for month in rewrite_months}
-        if not warehouse.has(HISTORY_TABLE):
-            months |= _months_in(staged)
-        elif months:
-            months |= set(map(date.fromisoformat, warehouse.progress("backfill pending")))
-            _require_self_contained(warehouse.read(HISTORY_TABLE), staged, months)
-        else:
-            months = _months_in(staged) | _months_in(warehouse.read(HISTORY_TABLE))
-        change.record("backfill pending", sorted(map(str, months)))
-        change.record("backfill settings", settings)
-
-
-def batch_history_backfill(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str | None = None,
-    window_start: datetime = HISTORY_START,
-    rewrite_months: Sequence[date] = (),
-) -> DataFrame:
-    """Rebuild years of gold rows in one folder per first month: all of them, or only ``rewrite_months``.
-
-    A stopped backfill continues with its unfinished months and doesn't read the log again.
-    """
-    warehouse, settings = Warehouse(spark, output_dir), f"window from {window_start}"
-    unfinished = warehouse.progress("backfill pending")
-    if unfinished or rewrite_months:
-        require_same_settings(warehouse, "backfill settings", settings)
-    if rewrite_months or not unfinished:
-        _plan_backfill(warehouse, read_events(spark, input_dir, window_start), rewrite_months, settings)
-
-    staged = warehouse.read(_HISTORY_STAGING)
-    while pending := warehouse.progress("backfill pending"):
-        with warehouse.change() as change:
-            rows = staged.where(F.col("first_event_month") == pending[0])
-            change.replace(f"{HISTORY_TABLE}/first_event_month={pending[0]}", rows)
-            change.record("backfill pending", pending[1:])
-    return warehouse.read(HISTORY_TABLE) if warehouse.has(HISTORY_TABLE) else staged
+    return BATCH_GOLD.read(warehouse)

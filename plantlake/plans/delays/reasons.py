@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plantlake.functions.logic import first_that_applies
-from plantlake.operators.joins import having_keys
+from plantlake.operators.joins import join_lookup
 from plantlake.operators.ranking import greatest_per_key
 from plantlake.plans.delays.messages import (
     ARRIVAL_ORDER,
@@ -15,18 +15,19 @@ from plantlake.plans.delays.messages import (
     MESSAGE_COLUMNS,
     is_malformed_json,
     json_payload,
+    parse_reports,
     read_delays,
     rejected,
 )
 from plantlake.sources.checkpoints import materialize
+from plantlake.sources.incremental import KeyedTable
 from plantlake.sources.loads import Load, apply_loads, loads_cut_at
 from plantlake.sources.tables import DELAY_FEED
-from plantlake.sources.warehouse import Change, Warehouse
+from plantlake.sources.warehouse import Change, Tables, Warehouse
 
 REASON_CODES = ("EQUIPMENT", "MATERIAL", "STAFFING", "QUALITY", "AUTOMATION", "UTILITIES")
 ENTRY_LOADS = loads_cut_at(datetime(2026, 3, 15))
-REASON_TABLE = "delay_reason"
-_DECISIONS = "delay_reason_decision"
+_ENTRY_LOG = "delay_entry"
 
 
 def parse_entries(feed: DataFrame) -> DataFrame:
@@ -62,25 +63,41 @@ def read_delays_with_reasons(spark: SparkSession, input_dir: str) -> DataFrame:
     return with_reasons(read_delays(spark, input_dir), deciding_entries(entries))
 
 
-def merge_entries(change: Change, messages: DataFrame, delays: DataFrame) -> None:
-    """Insert, update and delete stored reasons as some new messages demand, given all current delays.
+def _latest_of_each_kind(rows: DataFrame) -> DataFrame:
+    return greatest_per_key(rows, DELAY_KEY, ARRIVAL_ORDER)
 
-    Deciding entries are stored too. An entry that is quarantined for naming an unknown delay therefore
+
+# Per delay id, the latest report from each system and, with the source "entry", the deciding entry.
+_REASONS = KeyedTable("delay_reason", _latest_of_each_kind)
+
+
+def merge_messages(change: Change, messages: DataFrame) -> None:
+    """Insert, update and delete stored reasons as some new messages demand. A withdrawal is stored as a null code.
+
+    Reports and entries are kept side by side. An entry that is quarantined for naming an unknown delay therefore
     takes effect once that delay is reported, and a corrected delay keeps its code.
     """
-    entries = parse_entries(messages)
-    unknown_ids = entries.select("delay_id").distinct().join(delays, "delay_id", "left_anti")
-    unknown = having_keys(entries.where("problem IS NULL"), unknown_ids)
-    refused = entries.unionByName(unknown.withColumn("problem", F.lit("unknown_delay")))
-    change.append("delay_entry_quarantine", rejected(refused))
+    entries = change.append(_ENTRY_LOG, parse_entries(messages))
+    reports = parse_reports(messages).where("problem IS NULL")
+    arrived = reports.select(*DELAY_KEY, "batch_id", "step", "delay_minutes", *ARRIVAL_ORDER).unionByName(
+        entries.where("problem IS NULL").select(*DELAY_KEY, "reason_code", *ARRIVAL_ORDER), allowMissingColumns=True
+    )
+    _REASONS.upsert(change, _latest_of_each_kind(arrived))
+
+
+def stored_reasons(tables: Tables) -> DataFrame:
+    """The coded delays of an output folder."""
+    latest, is_entry = _REASONS.read(tables), F.col("source_system") == "entry"
+    delays = with_reasons(latest.where(~is_entry).drop("reason_code"), latest.where(is_entry))
+    coded = delays.where("reason_code IS NOT NULL")
+    return coded.select(*DELAY_KEY, "batch_id", "step", "delay_minutes", "reason_code", "entered_at")
+
 
-    arrived = deciding_entries(entries)
-    change.merge(_DECISIONS, arrived, ["delay_id"], _latest_per_delay)
-    reported = delays.join(messages.select("message_id").distinct(), "message_id")
-    touched = arrived.select("delay_id").union(reported.select("delay_id"))
-    coded = with_reasons(having_keys(delays, touched), change.read(_DECISIONS)).where("reason_code IS NOT NULL")
-    rows = coded.select(*DELAY_KEY, "batch_id", "step", "delay_minutes", "reason_code", "entered_at")
-    change.replace_keys(REASON_TABLE, touched, rows)
+def quarantined_entries(tables: Tables) -> DataFrame:
+    """The stored entries that are faulty or name a delay that is still unknown, each with the ``reason``."""
+    entries, reports = tables.read(_ENTRY_LOG), tables.read(_REASONS.stored_name).where("source_system != 'entry'")
+    matched = join_lookup(entries, reports.select("delay_id", F.lit(True).alias("known")).distinct(), "delay_id")
+    return rejected(matched.withColumn("problem", F.coalesce("problem", F.when(F.isnull("known"), "unknown_delay"))))
 
 
 def reason_pareto(delays_with_reasons: DataFrame) -> DataFrame:
@@ -111,14 +128,13 @@ def delay_reason_upsert(
 ) -> DataFrame:
     """Merge the unfinished loads of entries, by ``received_at``, into the stored table of coded delays."""
     feed, warehouse = DELAY_FEED.read(spark, input_dir), Warehouse(spark, output_dir)
-    delays = materialize(read_delays(spark, input_dir).drop("note"))
     apply_loads(
         warehouse,
         "delay reasons",
         loads,
-        lambda change, load: merge_entries(change, feed.where(load.contains("received_at")), delays),
+        lambda change, load: merge_messages(change, feed.where(load.contains("received_at"))),
     )
-    return warehouse.read(REASON_TABLE)
+    return stored_reasons(warehouse)
 
 
 def delay_reason_pareto(spark: SparkSession, input_dir: str) -> DataFrame:

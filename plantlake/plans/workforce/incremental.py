@@ -19,26 +19,31 @@ from plantlake.plans.workforce.assignments import (
 )
 from plantlake.plans.workforce.records import as_records
 from plantlake.plans.workforce.status import STATUS
+from plantlake.sources.incremental import KeyedTable
 from plantlake.sources.loads import Load, apply_loads, loads_cut_at
 from plantlake.sources.tables import CERTIFICATIONS, COMPLIANCE_EVENTS, EMPLOYEES, TRAINING_ITEMS
 from plantlake.sources.warehouse import Change, Warehouse
 
 ASSIGNMENT_LOADS = loads_cut_at(datetime(2026, 1, 1), datetime(2026, 4, 1))
-ASSIGNMENT_TABLE = "current_assignment"
+_AGED_TO = "records aged to"
 
 
-def _stored_or_arrived(rows: DataFrame) -> DataFrame:
-    """Of a key's two rows the more recent; on a tie the stored one stays."""
+def _most_recent(rows: DataFrame) -> DataFrame:
+    """Of a key's rows the most recent; on a tie the one that was stored first stays."""
     with_origin = rows.withColumn("first_load", F.min("first_load").over(Window.partitionBy(*RECORD_KEY)))
     return greatest_per_key(with_origin, RECORD_KEY, [*recency(), -F.col("winning_load")])
 
 
-def merge_assignments(change: Change, assignments: DataFrame, items: DataFrame, load_number: int) -> None:
-    """Upsert a load's most recent version of each assignment, noting which loads brought the key and the row."""
+ASSIGNMENTS = KeyedTable("current_assignment", _most_recent)
+RECORDS = KeyedTable("qualification_record", _most_recent)
+
+
+def merge_assignments(change: Change, assignments: DataFrame, items: DataFrame, load_number: int) -> DataFrame:
+    """Upsert and return a load's most recent version of each assignment, marked with the load that brought it."""
     origin = {"first_load": F.lit(load_number), "winning_load": F.lit(load_number)}
-    arrived = current_versions(assignments, items).withColumns(origin)
-    change.merge(ASSIGNMENT_TABLE, arrived, RECORD_KEY, _stored_or_arrived)
-    require_unique(change.read(ASSIGNMENT_TABLE), RECORD_KEY, ASSIGNMENT_TABLE)
+    arrived = ASSIGNMENTS.upsert(change, current_versions(assignments, items).withColumns(origin))
+    require_unique(arrived, RECORD_KEY, ASSIGNMENTS.name)
+    return arrived
 
 
 def qualification_incremental_merge(
@@ -48,22 +53,33 @@ def qualification_incremental_merge(
     loads: Sequence[Load] = ASSIGNMENT_LOADS,
     as_of: datetime = AS_OF,
 ) -> DataFrame:
-    """Merge the unfinished loads of assignments, by ``updated_at``, and store every record's status anew.
+    """Merge the unfinished loads of assignments, by ``updated_at``, and keep every record's status current.
 
-    Statuses change as days pass, so they are derived for all records, touched by a load or not.
+    Statuses change as days pass, so the first run of a reporting day derives all records anew, with the other
+    tables as they are then. Further loads on that day touch only their own records.
     """
     assignments, items = read_assignments(spark, input_dir), TRAINING_ITEMS.read(spark, input_dir)
-    warehouse = Warehouse(spark, output_dir)
+    warehouse, today = Warehouse(spark, output_dir), str(as_of.date())
+
+    def records_of(current: DataFrame) -> DataFrame:
+        renewing = with_renewal_interval(current, CERTIFICATIONS.read(spark, input_dir))
+        dated = with_training_due_date(renewing, COMPLIANCE_EVENTS.read(spark, input_dir))
+        return as_records(dated, EMPLOYEES.read(spark, input_dir), as_of)
 
     def merge_load(change: Change, load: Load) -> None:
-        merge_assignments(change, assignments.where(load.contains("updated_at")), items, load.number)
+        arrived = merge_assignments(change, assignments.where(load.contains("updated_at")), items, load.number)
+        if change.progress(_AGED_TO) == today:
+            RECORDS.upsert(change, records_of(arrived))
+        else:
+            change.record(_AGED_TO, None)
 
     apply_loads(warehouse, "assignments", loads, merge_load)
-    current = with_renewal_interval(warehouse.read(ASSIGNMENT_TABLE), CERTIFICATIONS.read(spark, input_dir))
-    dated = with_training_due_date(current, COMPLIANCE_EVENTS.read(spark, input_dir))
-    records = as_records(dated, EMPLOYEES.read(spark, input_dir), as_of).select(
+    if warehouse.progress(_AGED_TO) != today:
+        with warehouse.change() as change:
+            change.replace(RECORDS.stored_name, records_of(ASSIGNMENTS.read(change)), RECORD_KEY)
+            change.record(_AGED_TO, today)
+    return RECORDS.read(warehouse).select(
         *RECORD_KEY,
         *("revision_date", "updated_at", "training_due_at", "completed_at", "renewal_due_at"),
         *(STATUS, "days_until_due", "first_load", "winning_load"),
     )
-    return warehouse.publish("qualification_record", records)

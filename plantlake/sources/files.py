@@ -1,4 +1,4 @@
-"""File sizes and small text files, on whichever file system Spark writes its tables to."""
+"""Listing, renaming and small files, on whichever file system Spark writes its tables to."""
 
 from uuid import uuid4
 
@@ -16,10 +16,20 @@ class Files:
         """A path in full, with its file system, as it means the same on every machine."""
         return self._system.makeQualified(self._path(path)).toString()
 
-    def last_matching(self, glob: str) -> str | None:
-        """Of the paths that match a glob, the last by name."""
-        in_name_order = self._system.globStatus(self._path(glob))
-        return in_name_order[-1].getPath().toString() if in_name_order else None
+    def exists(self, path: str) -> bool:
+        """Whether there is such a file or folder."""
+        return self._system.exists(self._path(path))
+
+    def names_in(self, folder: str) -> list[str]:
+        """The names in a folder in order, without hidden ones such as ``_SUCCESS``; none if it doesn't exist."""
+        entries = self._system.listStatus(self._path(folder)) if self.exists(folder) else []
+        return sorted(name for entry in entries if not (name := entry.getPath().getName()).startswith(("_", ".")))
+
+    def move(self, source: str, target: str) -> None:
+        """Rename a file or folder; refuse to replace one."""
+        self._system.mkdirs(self._path(target).getParent())
+        if self.exists(target) or not self._system.rename(self._path(source), self._path(target)):
+            raise FileExistsError(f"{target} was written by another job")
 
     def size(self, path: str) -> int:
         """Bytes in a file, or in all files under a folder."""
@@ -39,11 +49,10 @@ class Files:
 
     def create(self, path: str, content: bytes) -> None:
         """Make a file appear complete or not at all; refuse to replace one."""
-        target, draft = self._path(path), self._path(f"{path}.{uuid4().hex}.draft")
-        stream = self._system.create(draft, False)
+        draft = f"{path}.{uuid4().hex}.draft"
+        stream = self._system.create(self._path(draft), False)
         try:
             stream.write(content)
         finally:
             stream.close()
-        if self._system.exists(target) or not self._system.rename(draft, target):
-            raise FileExistsError(f"{path} was written by another job")
+        self.move(draft, path)

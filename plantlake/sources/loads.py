@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from plantlake.functions.clock import moment
 from plantlake.sources.warehouse import Change, Warehouse
 
+# Older loads are taken as finished by their number alone, so that the record doesn't grow.
+_LOADS_REMEMBERED = 100
+
 
 @dataclass(frozen=True)
 class Load:
@@ -59,11 +62,11 @@ def apply_loads(
     for load in loads:
         finished = warehouse.progress(f"{job} loads") or []
         entry = {"number": load.number, "start": str(load.start or ""), "end": str(load.end or "open")}
-        if entry in finished:
+        if entry in finished or finished and load.number < finished[0]["number"]:
             continue
         if finished and entry["start"] != finished[-1]["end"]:
             raise ValueError(f"load {entry} doesn't continue from the last finished load {finished[-1]}")
         with warehouse.change() as change:
             apply(change, load)
-            change.record(f"{job} loads", [*finished, entry])
+            change.record(f"{job} loads", [*finished, entry][-_LOADS_REMEMBERED:])
             change.record(f"{job} settings", settings)

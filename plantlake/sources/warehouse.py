@@ -1,77 +1,99 @@
 """An output folder of Parquet tables that readers never see half-written.
 
-A job writes new files beside the old ones, checks them, and then publishes one small manifest that names
-the current files of every table and the steps that are finished. Tables and progress therefore change
+A job writes new folders beside the old ones, checks them, and then publishes one small manifest that names
+the current folders of every table and the steps that are finished. Tables and progress therefore change
 together or not at all, which is what lets a stopped job run again without losing or doubling rows.
-One job writes to a folder at a time. Nothing is ever deleted; see ``Warehouse.retired_files``.
+One job writes to a folder at a time. Nothing is ever deleted; see ``Warehouse.retired_folders``.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
-from posixpath import basename
 from uuid import uuid4
 
 from pyspark.ml.util import MLWritable
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from plantlake.operators.checks import require_unique
-from plantlake.operators.joins import broadcast_if_small, having_keys, lacking_keys
-from plantlake.sources.checkpoints import materialize, shared_folder
+from plantlake.sources.checkpoints import shared_folder
 from plantlake.sources.files import Files
 
+# So many appended folders of one generation are rewritten as one folder of the next. A million appends
+# leave a few dozen folders, and rewrite each row six times.
+FOLDERS_PER_GENERATION = 10
 
-class Warehouse:
-    """The published tables, models and progress of one output folder.
 
-    Without a ``root``, a new folder is made in the cluster's shared checkpoint folder.
-    """
+class Tables:
+    """The tables and progress that one manifest names. A table may be divided into named parts."""
 
-    def __init__(self, spark: SparkSession, root: str | None = None) -> None:
-        self.spark = spark
-        self.root = str(root or f"{shared_folder(spark)}/tables-{uuid4().hex}")
-        self._files = Files(spark, self.root)
-        latest = self._files.last_matching(f"{self.root}/_manifests/*.json")
-        empty = {"version": 0, "tables": {}, "models": {}, "progress": {}}
-        self._manifest = json.loads(self._files.read_text(latest)) if latest else empty
+    def __init__(self, spark: SparkSession, root: str, manifest: dict) -> None:
+        self.spark, self.root, self._manifest = spark, root, manifest
+        self._files = Files(spark, root)
 
     def progress(self, step: str) -> object:
         """What was last recorded for a step; None if it never finished."""
         return self._manifest["progress"].get(step)
 
     def has(self, table: str) -> bool:
-        """Whether a table, or a part ``table/part`` of it, is published."""
-        return bool(self._parts(table))
+        """Whether a table exists, even if empty."""
+        return table in self._manifest["tables"]
+
+    def parts(self, table: str) -> list[str]:
+        """The names of a table's parts in order; none if there is no such table."""
+        return sorted(self._manifest["tables"][table]["parts"]) if self.has(table) else []
 
-    def read(self, table: str) -> DataFrame:
-        """The current rows of a table, all its parts included."""
-        parts = [self._manifest["tables"][name] for name in self._parts(table)]
-        if not parts:
+    def read(self, table: str, parts: Collection[str] | None = None) -> DataFrame:
+        """The rows of a table, or of some of its parts."""
+        if not self.has(table):
             raise KeyError(f"no table {table} in {self.root}")
-        return self._scan(parts[0]["schema"], [file for part in parts for file in part["files"]])
+        stored = self._manifest["tables"][table]["parts"]
+        wanted = stored.keys() if parts is None else stored.keys() & set(parts)
+        return self._scan(table, [folder for part in sorted(wanted) for folder in stored[part]])
+
+    def _scan(self, table: str, folders: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(self._manifest["tables"][table]["schema"]))
+        return reader.parquet(*(f"{self.root}/{table}/{folder}" for folder in folders))
+
+
+class Warehouse(Tables):
+    """The published tables, models and progress of one output folder.
+
+    Without a ``root``, a new folder is made in the cluster's shared checkpoint folder.
+    """
+
+    def __init__(self, spark: SparkSession, root: str | None = None) -> None:
+        empty = {"version": 0, "tables": {}, "models": {}, "progress": {}}
+        super().__init__(spark, str(root or f"{shared_folder(spark)}/tables-{uuid4().hex}"), empty)
+        if latest := next(self._newest_first(f"{self.root}/_manifests"), None):
+            self._manifest = json.loads(self._files.read_text(latest))
 
     def model_path(self, name: str) -> str:
         """Folder from which Spark ML loads the current version of a model."""
         return f"{self.root}/{self._manifest['models'][name]}"
 
-    def retired_files(self) -> list[str]:
-        """Files that only earlier versions use, for a retention job to clear once their readers are done."""
-        used = set()
-        for version in range(1, self._manifest["version"]):
-            used |= _all_files(json.loads(self._files.read_text(self._manifest_path(version))))
-        return [f"{self.root}/{file}" for file in sorted(used - _all_files(self._manifest))]
+    def retired_folders(self) -> Iterator[str]:
+        """Folders that no table uses any more, for a retention job to clear while no job is writing."""
+        for table, entry in self._manifest["tables"].items():
+            used = {folder for folders in entry["parts"].values() for folder in folders}
+            divided = {folder.partition("/")[0] for folder in used} - used
+            written = self._files.names_in(f"{self.root}/{table}")
+            for top in divided:
+                written += [f"{top}/{name}" for name in self._files.names_in(f"{self.root}/{table}/{top}")]
+            yield from (f"{self.root}/{table}/{folder}" for folder in sorted(set(written) - used - divided))
 
     @contextmanager
     def change(self) -> Iterator[Change]:
         """Collect writes that become visible together when the block ends without an error."""
         draft = deepcopy(self._manifest)
         draft["version"] += 1
-        yield Change(self, draft)
-        self._files.create_text(self._manifest_path(draft["version"]), json.dumps(draft))
+        yield Change(self.spark, self.root, draft)
+        # A thousand to a folder, so that finding the newest never lists them all.
+        name = f"{draft['version']:011,d}".replace(",", "/")
+        self._files.create_text(f"{self.root}/_manifests/{name}.json", json.dumps(draft))
         self._manifest = draft
 
     def publish(self, table: str, rows: DataFrame, key: Sequence[str] = ()) -> DataFrame:
@@ -79,104 +101,68 @@ class Warehouse:
         with self.change() as change:
             return change.replace(table, rows, key)
 
-    def compact(self, table: str, cluster_by: Sequence[str] = ()) -> None:
-        """Rewrite a table as few large files. Clustered by a date, they stay skippable for later merges."""
-        with self.change() as change:
-            for part in self._parts(table):
-                change.replace(part, change.read(part).hint("rebalance", *cluster_by))
-
-    def _manifest_path(self, version: int) -> str:
-        return f"{self.root}/_manifests/{version:012d}.json"
-
-    def _parts(self, table: str) -> list[str]:
-        return [name for name in sorted(self._manifest["tables"]) if f"{name}/".startswith(f"{table}/")]
+    def _newest_first(self, folder: str) -> Iterator[str]:
+        for name in reversed(self._files.names_in(folder)):
+            if name.isdigit():
+                yield from self._newest_first(f"{folder}/{name}")
+            elif name.endswith(".json"):
+                yield f"{folder}/{name}"
 
-    def _scan(self, schema: dict, files: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(schema))
-        return reader.parquet(*(f"{self.root}/{file}" for file in files))
 
+class Change(Tables):
+    """The tables as they will be once published. Writes return the rows they wrote, to be checked or used."""
 
-class Change:
-    """Unpublished writes. Each returns the rows it wrote, so that they can be checked or used further."""
-
-    def __init__(self, warehouse: Warehouse, draft: dict) -> None:
-        self._warehouse = warehouse
-        self._draft = draft
-
-    def has(self, table: str) -> bool:
-        """Whether a table was published before or written in this change."""
-        return table in self._draft["tables"]
-
-    def read(self, table: str) -> DataFrame:
-        """A table as it will be once this change is published."""
-        entry = self._draft["tables"][table]
-        return self._warehouse._scan(entry["schema"], entry["files"])
-
-    def replace(self, table: str, rows: DataFrame, key: Sequence[str] = ()) -> DataFrame:
-        """Make ``rows`` the whole table. With a ``key``, refuse rows that repeat it."""
-        written = self._write(table, rows, kept_files=[])
+    def replace(self, table: str, rows: DataFrame, key: Sequence[str] = (), part: str = "") -> DataFrame:
+        """Make ``rows`` the whole of an undivided table, or one part. With a ``key``, refuse rows that repeat it."""
+        self._entry(table, rows)["parts"][part] = {self._write(table, rows, part): 0}
+        written = self.read(table, [part])
         if key:
             require_unique(written, key, table)
         return written
 
-    def append(self, table: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a table."""
-        return self._write(table, rows, self._files_of(table))
-
-    def replace_keys(self, table: str, keys: DataFrame, rows: DataFrame) -> DataFrame:
-        """Delete the stored rows that agree with a row of ``keys``, nulls equal, and add ``rows``."""
-        if not self.has(table):
-            return self.append(table, rows)
-        return self._rewrite(table, keys, lambda _: rows)
-
-    def merge(
-        self, table: str, rows: DataFrame, key: Sequence[str], combine: Callable[[DataFrame], DataFrame]
+    def append(
+        self, table: str, rows: DataFrame, compact: Callable[[DataFrame], DataFrame] = lambda rows: rows
     ) -> DataFrame:
-        """Upsert: each key in ``rows`` gets what ``combine`` makes of its stored and new rows together.
-
-        ``rows`` must already be combined among themselves.
-        """
-        if not self.has(table):
-            return self.append(table, rows)
-        arrived = materialize(rows)
-        return self._rewrite(table, arrived.select(*key), lambda stored: combine(stored.unionByName(arrived)))
+        """Add rows to an undivided table. When small folders are joined, their rows pass through ``compact``."""
+        generations, added = self._entry(table, rows)["parts"].setdefault("", {}), self._write(table, rows)
+        generations[added] = generation = 0
+        # The first folder is usually the whole history, and far larger than any that follows.
+        while len(full := [f for f in list(generations)[1:] if generations[f] == generation]) == FOLDERS_PER_GENERATION:
+            generation += 1
+            generations[self._write(table, compact(self._scan(table, full)).hint("rebalance"))] = generation
+            for folder in full:
+                del generations[folder]
+        return self._scan(table, [added])
+
+    def replace_parts(self, table: str, rows: DataFrame, part: Column, outdated: Collection[str]) -> DataFrame:
+        """Drop the ``outdated`` parts of a table, and store rows as the parts that a column names, in one write."""
+        parts, folder = self._entry(table, rows)["parts"], uuid4().hex
+        path = f"{self.root}/{table}/{folder}"
+        rows.withColumn("part", part).hint("rebalance", "part").write.partitionBy("part").parquet(path)
+        written = {name.removeprefix("part="): {f"{folder}/{name}": 0} for name in self._files.names_in(path)}
+        for name in outdated:
+            parts.pop(name, None)
+        if unread := written.keys() & parts.keys():
+            raise ValueError(f"rows would displace the parts {sorted(unread)} of {table}, which aren't outdated")
+        parts.update(written)
+        return self.read(table, written)
 
     def save_model(self, name: str, model: MLWritable) -> None:
         """Store a fitted Spark ML model."""
         folder = f"{name}/{uuid4().hex}"
-        model.save(f"{self._warehouse.root}/{folder}")
-        self._draft["models"][name] = folder
+        model.save(f"{self.root}/{folder}")
+        self._manifest["models"][name] = folder
 
     def record(self, step: str, value: object) -> None:
         """Note a finished step; ``value`` is anything that JSON can hold."""
-        self._draft["progress"][step] = value
-
-    def _files_of(self, table: str) -> list[str]:
-        return self._draft["tables"].get(table, {}).get("files", [])
-
-    def _rewrite(self, table: str, keys: DataFrame, revise: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Write anew only the files that hold one of the keys; settled history stays where it is."""
-        keys = broadcast_if_small(keys.distinct())
-        touched = self._files_holding(table, keys)
-        schema = self._draft["tables"][table]["schema"]
-        stored = self._warehouse._scan(schema, touched) if touched else self.read(table).where("false")
-        revised = revise(having_keys(stored, keys)).unionByName(lacking_keys(stored, keys))
-        untouched = sorted(set(self._files_of(table)) - set(touched))
-        return having_keys(self._write(table, revised, untouched), keys)
-
-    def _files_holding(self, table: str, keys: DataFrame) -> list[str]:
-        hits = having_keys(self.read(table).select("_metadata.file_name", *keys.columns), keys)
-        names = {row.file_name for row in hits.select("file_name").distinct().collect()}
-        return [file for file in self._files_of(table) if basename(file) in names]
-
-    def _write(self, table: str, rows: DataFrame, kept_files: Sequence[str]) -> DataFrame:
-        folder, schema = f"{table}/{uuid4().hex}", rows.schema.jsonValue()
-        rows.write.parquet(f"{self._warehouse.root}/{folder}")
-        written = self._warehouse._scan(schema, [folder])
-        new_files = sorted(f"{folder}/{basename(file)}" for file in written.inputFiles())
-        self._draft["tables"][table] = {"schema": schema, "files": [*kept_files, *new_files]}
-        return written
+        self._manifest["progress"][step] = value
 
+    def _entry(self, table: str, rows: DataFrame) -> dict:
+        entry = self._manifest["tables"].setdefault(table, {"parts": {}})
+        entry["schema"] = rows.schema.jsonValue()
+        return entry
 
-def _all_files(manifest: dict) -> set[str]:
-    return {file for table in manifest["tables"].values() for file in table["files"]}
+    def _write(self, table: str, rows: DataFrame, part: str = "") -> str:
+        folder = f"{part}/{uuid4().hex}".lstrip("/")
+        rows.write.parquet(f"{self.root}/{table}/{folder}")
+        return folder

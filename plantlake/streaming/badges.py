@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from plantlake.config import AS_OF
 from plantlake.functions.clock import HOUR, interval, truncate
 from plantlake.functions.text import is_blank
-from plantlake.operators.joins import having_keys, lacking_keys
-from plantlake.operators.sessions import merge_spans, sessionize
+from plantlake.operators.joins import having_keys
+from plantlake.operators.sessions import earliest_joinable_end, merge_spans, sessionize
 from plantlake.plans.badges.doors import door_lookup
 from plantlake.plans.badges.paths import CARD, MAX_SEGMENT_HOURS, SWIPE_ORDER, movements, with_coordinates
 from plantlake.plans.badges.sessions import REPORTING_RULES, SessionRules, flag_sessions, in_window
 from plantlake.plans.badges.swipes import KEY, anonymize
 from plantlake.sources.checkpoints import materialize
+from plantlake.sources.incremental import DailyTable, days_in
 from plantlake.sources.tables import DOOR_LOCATIONS, SWIPES
 from plantlake.sources.warehouse import Change, Warehouse
 from plantlake.streaming.runner import CATCH_UP, Pace, follow
@@ -22,19 +23,16 @@ from plantlake.streaming.runner import CATCH_UP, Pace, follow
 SESSION_TABLE = "live_badge_session"
 SEGMENT_TABLE = "live_path_segment"
 TRAFFIC_TABLE = "live_door_traffic"
-_CARD_SWIPES = "live_card_swipe"
-_COUNTED_SWIPES = "live_counted_swipe"
+_SESSIONS = DailyTable(SESSION_TABLE, "end_session_time")
+_SEGMENTS = DailyTable(SEGMENT_TABLE, "origin_date")
+_TRAFFIC = DailyTable(TRAFFIC_TABLE, "hour_start")
+_CARD_SWIPES = DailyTable("live_card_swipe", "swipe_date")
+_COUNTED_SWIPES = DailyTable("live_counted_swipe", "swipe_timestamp")
 _TRAFFIC_KEY = ("hour_start", "door_name_pattern")
 
 
-def _on_dates_of(stored: DataFrame, others: DataFrame) -> DataFrame:
-    """The stored swipes of the dates that occur in other rows. As literals, these let the scan skip files."""
-    dates = [row.swipe_date for row in others.select("swipe_date").distinct().collect()]
-    return stored.where(F.col("swipe_date").isin(dates))
-
-
 def update_sessions(change: Change, anonymous_swipes: DataFrame, rules: SessionRules = REPORTING_RULES) -> None:
-    """Merge new swipes into the stored sessions of their keys."""
+    """Merge new swipes into the stored sessions of their keys that they can reach."""
 
     def as_sessions(spans: DataFrame) -> DataFrame:
         return flag_sessions(spans, rules).select(
@@ -52,8 +50,11 @@ def update_sessions(change: Change, anonymous_swipes: DataFrame, rules: SessionR
         )
         return as_sessions(merge_spans(spans, [KEY], rules.gap_minutes))
 
-    arrived = as_sessions(sessionize(anonymous_swipes, [KEY], "swipe_timestamp", rules.gap_minutes))
-    change.merge(SESSION_TABLE, arrived, [KEY], merged)
+    arrived = materialize(as_sessions(sessionize(anonymous_swipes, [KEY], "swipe_timestamp", rules.gap_minutes)))
+    days = _SESSIONS.days_since(change, arrived, earliest_joinable_end("begin_session_time", rules.gap_minutes))
+    people = arrived.select(KEY)
+    revised = merged(having_keys(change.read(SESSION_TABLE, days), people).unionByName(arrived)) if days else arrived
+    _SESSIONS.replace_keys(change, days, people, revised)
 
 
 def _dated_segments(anonymous_swipes: DataFrame, locations: DataFrame) -> DataFrame:
@@ -73,34 +74,30 @@ def update_segments(change: Change, anonymous_swipes: DataFrame, locations: Data
     A swipe starts, ends or interrupts only movements that began in the twelve hours up to it, and a day's
     movements end on that day or the next.
     """
-    arrived = change.append(_CARD_SWIPES, anonymous_swipes)
+    arrived = materialize(anonymous_swipes)
+    _CARD_SWIPES.merge(change, arrived)
     if not change.has(SEGMENT_TABLE):
-        change.append(SEGMENT_TABLE, _dated_segments(arrived, locations))
+        _SEGMENTS.merge(change, _dated_segments(arrived, locations))
         return
 
     earliest = F.to_date(F.col("swipe_timestamp") - interval(MAX_SEGMENT_HOURS * HOUR))
     affected = F.explode(F.array(earliest, "swipe_date")).alias("origin_date")
     touched = materialize(arrived.select(*CARD, affected).distinct())
     needed = touched.select(*CARD, F.explode(F.array("origin_date", F.date_add("origin_date", 1))).alias("swipe_date"))
-    context = materialize(having_keys(_on_dates_of(change.read(_CARD_SWIPES), needed), needed))
-    change.replace_keys(SEGMENT_TABLE, touched, having_keys(_dated_segments(context, locations), touched))
-
-
-def _traffic_totals(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*_TRAFFIC_KEY).agg(*(F.sum(name).alias(name) for name in ("swipe_count", "guest_swipes")))
+    context = materialize(having_keys(change.read(_CARD_SWIPES.name, days_in(needed, "swipe_date")), needed))
+    rebuilt = having_keys(_dated_segments(context, locations), touched)
+    _SEGMENTS.replace_keys(change, days_in(touched, "origin_date"), touched, rebuilt)
 
 
 def update_traffic(change: Change, swipes: DataFrame, locations: DataFrame) -> None:
-    """Add the swipes that haven't been counted before to their hours."""
-    unseen = swipes.distinct()
-    if change.has(_COUNTED_SWIPES):
-        unseen = lacking_keys(unseen, _on_dates_of(change.read(_COUNTED_SWIPES), swipes))
-    counted = change.append(_COUNTED_SWIPES, unseen)
+    """Store the swipes that haven't been seen before, and count the hours of their days anew."""
+    counted = _COUNTED_SWIPES.merge(change, materialize(swipes), DataFrame.distinct)
     by_door = counted.groupBy(truncate("swipe_timestamp", HOUR).alias("hour_start"), "door_name").agg(
         F.count("*").alias("swipe_count"), F.count_if("is_guest").alias("guest_swipes")
     )
-    arrived = _traffic_totals(by_door.join(door_lookup(counted, locations), "door_name", "left"))
-    change.merge(TRAFFIC_TABLE, arrived, _TRAFFIC_KEY, _traffic_totals)
+    located = by_door.join(door_lookup(counted, locations), "door_name", "left")
+    traffic = located.groupBy(*_TRAFFIC_KEY).agg(*(F.sum(name).alias(name) for name in ("swipe_count", "guest_swipes")))
+    _TRAFFIC.revise(change, days_in(counted, "swipe_timestamp"), traffic)
 
 
 def stream_badge_sessions(
@@ -142,7 +139,6 @@ def stream_door_traffic(
     timed = SWIPES.read_stream(spark, input_dir, pace.max_files).where("swipe_timestamp IS NOT NULL")
     swipes = timed.select(
         "swipe_timestamp",
-        F.to_date("swipe_timestamp").alias("swipe_date"),
         "card_number",
         "door_name",
         # A digest of the exact spelling tells repeats apart without storing the id.

@@ -3,21 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantlake.functions.clock import MINUTE, from_seconds, interval, seconds, seconds_between, ticks
+from plantlake.functions.clock import MINUTE, interval, seconds_between, ticks
 from plantlake.functions.logic import first_that_applies
 from plantlake.plans.batches.events import normalize_events, of_known_batches
 from plantlake.plans.batches.milestones import combine_milestones, extract_milestones, last
 from plantlake.plans.batches.rules import named
 from plantlake.plans.delays.messages import DELAY_KEY, DELAY_STEPS, MESSAGE_COLUMNS, parse_reports
 from plantlake.sources.checkpoints import materialize
+from plantlake.sources.incremental import DailyTable, KeyedTable, days_in
 from plantlake.sources.tables import DELAY_FEED, EVENT_LOG
 from plantlake.sources.warehouse import Change, Warehouse
 from plantlake.streaming.runner import CATCH_UP, Pace, follow
 
-BOARD_TABLE = "live_batch_board"
 MATCH_TABLE = "live_delay_hold_match"
-_REPORTS = "live_delay_report"
-_HOLDS = "live_equipment_hold"
+_MATCHES = DailyTable(MATCH_TABLE, "delay_start")
+_REPORTS = DailyTable("live_delay_report", "delay_start")
+_HOLDS = DailyTable("live_equipment_hold", "hold_time")
 
 # A hold confirms a delay if it lies this near to the delay's start, on either side.
 MATCH_SECONDS = 30 * MINUTE
@@ -42,14 +43,12 @@ def _as_board(batches: DataFrame) -> DataFrame:
     return batches.select("batch_id", *_GOLD_COLUMNS, "raw_event_count", "last_event_time", progress)
 
 
-def update_board(change: Change, events: DataFrame) -> None:
-    """Upsert the batches that some new events belong to."""
+BOARD = KeyedTable("live_batch_board", lambda rows: _as_board(combine_milestones(rows, _BOARD_MILESTONES)))
 
-    def combined(rows: DataFrame) -> DataFrame:
-        return _as_board(combine_milestones(rows, _BOARD_MILESTONES))
 
-    arrived = _as_board(extract_milestones(of_known_batches(events), _BOARD_MILESTONES))
-    change.merge(BOARD_TABLE, arrived, ["batch_id"], combined)
+def update_board(change: Change, events: DataFrame) -> None:
+    """Upsert the batches that some new events belong to."""
+    BOARD.upsert(change, _as_board(extract_milestones(of_known_batches(events), _BOARD_MILESTONES)))
 
 
 def equipment_holds(events: DataFrame) -> DataFrame:
@@ -82,24 +81,24 @@ def match_holds(reports: DataFrame, holds: DataFrame) -> DataFrame:
     return _join_near(reports, holds, "left").select("message_id", "hold_time", *_REPORT_COLUMNS, offset).distinct()
 
 
-def _around(stored: DataFrame, time: str, others: DataFrame, other_time: str) -> DataFrame:
-    """The stored rows within reach of the other rows' times. As literals, the bounds let the scan skip files."""
-    earliest, latest = others.agg(seconds(F.min(other_time)), seconds(F.max(other_time))).first()
-    bounds = F.lit(earliest) - MATCH_SECONDS, F.lit(latest) + MATCH_SECONDS + 1
-    return stored.where(F.col(time).between(*map(from_seconds, bounds)))
+def _days_around(rows: DataFrame, time: str) -> set[str]:
+    return days_in(rows, F.col(time) - interval(MATCH_SECONDS), F.col(time) + interval(MATCH_SECONDS))
 
 
 def update_matches(change: Change, arrivals: DataFrame) -> None:
     """Store new reports and holds, and match anew each report that is new or near a new hold."""
     arrivals = materialize(arrivals)
     valid = parse_reports(arrivals.select(*MESSAGE_COLUMNS)).where("problem IS NULL")
-    new_reports = change.append(_REPORTS, valid.select("message_id", *_REPORT_COLUMNS).distinct())
-    new_holds = change.append(_HOLDS, arrivals.select("batch_id", "step", "hold_time").dropna().distinct())
+    new_reports = valid.select("message_id", *_REPORT_COLUMNS)
+    new_holds = arrivals.select("batch_id", "step", "hold_time").dropna()
+    _REPORTS.merge(change, new_reports, DataFrame.distinct)
+    _HOLDS.merge(change, new_holds, DataFrame.distinct)
 
-    reports = _around(change.read(_REPORTS), "delay_start", new_holds, "hold_time")
-    touched = materialize(new_reports.unionByName(_join_near(reports, new_holds, "left_semi")).distinct())
-    holds = _around(change.read(_HOLDS), "hold_time", touched, "delay_start")
-    change.replace_keys(MATCH_TABLE, touched.select("message_id"), match_holds(touched, holds))
+    reports = change.read(_REPORTS.name, _days_around(new_holds, "hold_time"))
+    touched = materialize(new_reports.unionByName(_join_near(reports, new_holds.distinct(), "left_semi")).distinct())
+    holds = change.read(_HOLDS.name, _days_around(touched, "delay_start"))
+    matched = match_holds(touched, holds)
+    _MATCHES.replace_keys(change, days_in(touched, "delay_start"), touched.select("message_id"), matched)
 
 
 def stream_batch_progress(
@@ -108,8 +107,8 @@ def stream_batch_progress(
     """Keep a board of how far each batch has come. Late events still move its milestones."""
     events = normalize_events(EVENT_LOG.read_stream(spark, input_dir, pace.max_files))
     warehouse = Warehouse(spark, output_dir)
-    follow(events, warehouse, BOARD_TABLE, update_board, pace)
-    return warehouse.read(BOARD_TABLE)
+    follow(events, warehouse, BOARD.name, update_board, pace)
+    return BOARD.read(warehouse)
 
 
 def stream_delay_hold_match(

@@ -6,18 +6,20 @@ from pyspark.sql import functions as F
 from plantlake.operators.ordered import Ordering, in_order
 from plantlake.operators.ranking import greatest_per_key
 from plantlake.plans.workforce.people import HR_RECENCY, display_name, eligible_hr_records
+from plantlake.sources.incremental import KeyedTable
 from plantlake.sources.tables import HR_RECORDS
-from plantlake.sources.warehouse import Change, Warehouse
+from plantlake.sources.warehouse import Tables, Warehouse
 from plantlake.streaming.runner import CATCH_UP, Pace, follow
 
-HISTORY_TABLE = "live_worker_history"
-_RECORDS = "live_worker_record"
-
 
 def _one_per_time(records: DataFrame) -> DataFrame:
     return greatest_per_key(records, ["employee_id", "record_time"], HR_RECENCY)
 
 
+# Holds every record, not only those that change a name, since a late one may split a period anywhere.
+_HISTORY = KeyedTable("live_worker_history", _one_per_time)
+
+
 def _periods(records: DataFrame, ordering: Ordering) -> DataFrame:
     compared = ordering.with_neighbours(records, lambda window: {"names_before": F.lag("names").over(window)})
     changes = compared.where(~F.col("names").eqNullSafe(F.col("names_before")))
@@ -32,10 +34,9 @@ def name_periods(records: DataFrame) -> DataFrame:
     return periods.select("employee_id", "valid_from", "valid_to", "names.*")
 
 
-def update_history(change: Change, eligible_records: DataFrame) -> None:
-    """Store new records, and rebuild the periods of their workers: a late record may split one."""
-    records = change.merge(_RECORDS, _one_per_time(eligible_records), ["employee_id"], _one_per_time)
-    change.replace_keys(HISTORY_TABLE, records.select("employee_id"), name_periods(records))
+def stored_history(tables: Tables) -> DataFrame:
+    """The periods of an output folder's history table."""
+    return name_periods(_HISTORY.read(tables))
 
 
 def stream_worker_history(
@@ -44,5 +45,5 @@ def stream_worker_history(
     """Keep each worker's periods of name and manager current."""
     records = eligible_hr_records(HR_RECORDS.read_stream(spark, input_dir, pace.max_files))
     warehouse = Warehouse(spark, output_dir)
-    follow(records, warehouse, HISTORY_TABLE, update_history, pace)
-    return warehouse.read(HISTORY_TABLE)
+    follow(records, warehouse, _HISTORY.name, lambda change, rows: _HISTORY.upsert(change, _one_per_time(rows)), pace)
+    return stored_history(warehouse)

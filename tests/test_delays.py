@@ -3,6 +3,7 @@ from datetime import date
 import pytest
 
 from plantlake.plans import delays
+from plantlake.plans.delays.reasons import quarantined_entries
 from plantlake.sources.loads import loads_cut_at
 from plantlake.sources.tables import DELAY_FEED
 from plantlake.sources.warehouse import Warehouse
@@ -62,7 +63,7 @@ def test_entries_insert_update_and_delete_reasons_across_a_stop(spark, inputs, o
     reasons = delays.delay_reason_upsert(spark, folder, output_dir)
     assert values(reasons, "delay_id", "reason_code") == [("FD1", "STAFFING"), ("FD3", "QUALITY"), ("FD4", "MATERIAL")]
     assert_matches_sql(reasons, "delay_reason_upsert", folder)
-    quarantine = Warehouse(spark, output_dir).read("delay_entry_quarantine")
+    quarantine = quarantined_entries(Warehouse(spark, output_dir))
     refused = dict(values(quarantine, "message_id", "reason"))
     assert refused == {23: "unknown_code", 25: "unknown_delay", 26: "unknown_code"}
 
