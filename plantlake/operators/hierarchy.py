@@ -5,20 +5,21 @@ any depth takes a logarithmic number of passes, each with one row per node; ance
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plantlake.operators.joins import broadcast_if_small
+from plantlake.operators.joins import join_lookup, join_spreading_hot_keys
 from plantlake.operators.ordered import in_order
 from plantlake.sources.checkpoints import materialize
 
 
-def _look_ahead(rows: DataFrame, state: DataFrame) -> DataFrame:
+def look_ahead(rows: DataFrame, state: DataFrame) -> DataFrame:
     """Give each row the state of the node that it points to, as the struct ``ahead``."""
     targets = state.select(F.col("node").alias("pointer"), F.struct(*state.columns).alias("ahead"))
-    # Most pointers are null by the last passes, and in a join those would all meet in one task.
-    pointing = rows.where("pointer IS NOT NULL").join(targets, "pointer", "left")
+    # Pointers converge on the top of a hierarchy, and by the last passes most are null.
+    pointing = join_spreading_hot_keys(rows.where("pointer IS NOT NULL"), targets, "pointer")
     return pointing.unionByName(rows.where("pointer IS NULL"), allowMissingColumns=True)
 
 
@@ -29,19 +30,20 @@ def follow_chains(links: DataFrame) -> DataFrame:
     the links followed to it, and ``loops``. If the chain loops, the other two are null.
     """
     state = materialize(links.selectExpr("node", "parent", "parent AS pointer", "1L AS hops", "true AS open"))
-    still_open, open_before = state.count(), None
+    closed, still_open, open_before = [], state.count(), None
     # While any open chain has an end, the shortest of them closes in each pass.
     while still_open not in (0, open_before):
-        advanced = _look_ahead(state.where("open"), state).selectExpr(
+        advanced = look_ahead(state.where("open"), reduce(DataFrame.union, closed, state)).selectExpr(
             "node",
             "parent",
             "if(ahead.node IS NULL, pointer, ahead.pointer) AS pointer",
             "hops + coalesce(ahead.hops, 0) AS hops",
             "coalesce(ahead.open, false) AS open",
         )
-        state = materialize(state.where("NOT open").unionByName(advanced).hint("rebalance"))
+        closed.append(state.where("NOT open"))
+        state = materialize(advanced.hint("rebalance"))
         still_open, open_before = state.where("open").count(), still_open
-    return state.selectExpr(
+    return reduce(DataFrame.union, closed, state).selectExpr(
         "node", "parent", "if(open, NULL, pointer) AS end", "if(open, NULL, hops) AS hops", "open AS loops"
     )
 
@@ -53,9 +55,9 @@ def _added_up(measures: Sequence[str]) -> list[Column]:
 def _totals_below(nodes: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Totals and ``height`` of each node's subtree. They mean nothing where ``on_loop`` is set."""
     state = nodes.selectExpr("node", "parent", "parent AS pointer", "0L AS height", *measures)
-    stride, reached_before = 1, None
+    finished, stride, reached_before = [], 1, None
     while True:
-        own = _look_ahead(state, state).select("node", "parent", "ahead.pointer", "height", *measures)
+        own = look_ahead(state, state).select("node", "parent", "ahead.pointer", "height", *measures)
         passed_up = state.where("pointer IS NOT NULL").select(
             F.col("pointer").alias("node"), (F.col("height") + stride).alias("height"), *measures
         )
@@ -68,7 +70,10 @@ def _totals_below(nodes: DataFrame, measures: Sequence[str]) -> DataFrame:
         was_reached = F.col("height") >= stride
         reached = state.where(was_reached).count()
         if reached in (0, reached_before):
-            return state.withColumn("on_loop", was_reached)
+            return reduce(DataFrame.unionByName, finished, state).withColumn("on_loop", was_reached)
+        is_active = was_reached | F.col("pointer").isNotNull()
+        finished.append(state.where(~is_active))
+        state = state.where(is_active)
         stride, reached_before = 2 * stride, reached
 
 
@@ -78,7 +83,7 @@ def _locate_on_loops(loop_nodes: DataFrame) -> DataFrame:
     stride = 1
     while not state.where("changed").isEmpty():
         smaller = F.col("ahead.anchor") < F.col("anchor")
-        advanced = _look_ahead(state, state).select(
+        advanced = look_ahead(state, state).select(
             "node",
             "ahead.pointer",
             F.least("anchor", "ahead.anchor").alias("anchor"),
@@ -111,7 +116,7 @@ def _totals_on_loops(nodes: DataFrame, below: DataFrame, measures: Sequence[str]
         ["distance"],
         lambda rows, ordering: ordering.with_prior(rows, farthest_nearer=(F.max, "to_anchor")),
     )
-    return with_nearer.join(broadcast_if_small(loops), "anchor").selectExpr(
+    return join_lookup(with_nearer, loops, "anchor").selectExpr(
         "node", "greatest(farthest, farthest_nearer + length) - distance AS height", *measures
     )
 

@@ -10,10 +10,10 @@ from plantlake.functions.clock import month_start, week_start
 from plantlake.functions.identity import anonymous_key
 from plantlake.functions.text import is_blank
 from plantlake.operators.components import connected_components
-from plantlake.operators.joins import broadcast_if_small
+from plantlake.operators.joins import Lookup, join_lookup
 from plantlake.plans.badges.paths import movements, swipes_on_map
 from plantlake.plans.badges.sessions import build_sessions
-from plantlake.plans.badges.swipes import KEY, anonymize, is_attributable, site_of
+from plantlake.plans.badges.swipes import KEY, anonymize, site_of
 from plantlake.sources.checkpoints import materialize
 from plantlake.sources.tables import SWIPES
 from plantlake.sources.warehouse import Warehouse
@@ -23,9 +23,12 @@ _SKETCH_LOG_SIZE = 14
 
 
 def employee_dimension(swipes: DataFrame, sessions: DataFrame, segments: DataFrame) -> DataFrame:
-    """One row per anonymous key in raw swipes, with how many of the sessions and segments are its own."""
+    """One row per anonymous key in raw swipes, with how many of the sessions and segments are its own.
+
+    Blank ids share one key, as they do on the movement map.
+    """
     usage = (
-        swipes.where(is_attributable())
+        swipes.dropna(subset=["employee_id", "swipe_timestamp"])
         .groupBy("employee_id", "card_number")
         .agg(
             F.min("swipe_timestamp").alias("first"),
@@ -53,11 +56,11 @@ def card_groups(anonymous_swipes: DataFrame) -> DataFrame:
     card = F.when(~is_blank("card_number"), F.col("card_number")).alias("card")
     usage = materialize(anonymous_swipes.select(KEY, card).distinct())
     # Linking a card's users to its first user connects them without pairing them all.
-    cards = broadcast_if_small(usage.dropna().groupBy("card").agg(F.min(KEY).alias("first_user")))
-    components = connected_components(usage.join(cards, "card").select(KEY, "first_user"))
+    cards = Lookup(usage.dropna().groupBy("card").agg(F.min(KEY).alias("first_user")), "card")
+    components = connected_components(cards.join(usage, "inner").select(KEY, "first_user"))
 
     members = materialize(
-        usage.join(cards, "card", "left")
+        cards.join(usage)
         .groupBy(KEY)
         .agg(F.count_if(F.col(KEY) == F.col("first_user")).alias("cards"))
         .join(components.withColumnRenamed("node", KEY), KEY, "left")
@@ -66,7 +69,7 @@ def card_groups(anonymous_swipes: DataFrame) -> DataFrame:
     groups = members.groupBy("component").agg(
         F.min(KEY).alias("group_key"), F.count("*").alias("group_size"), F.sum("cards").alias("group_cards")
     )
-    return members.join(broadcast_if_small(groups), "component").drop("component", "cards")
+    return join_lookup(members, groups, "component").drop("component", "cards")
 
 
 def daily_sketches(anonymous_swipes: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ WITH people AS (
            min(swipe_timestamp) AS first_swipe, max(swipe_timestamp) AS last_swipe, count(*) AS swipe_count,
            count(DISTINCT card_number) AS card_count, count(DISTINCT employee_id) AS id_spellings
     FROM badge_access_event
-    WHERE swipe_timestamp IS NOT NULL AND trim(left(employee_id, 50), ' ') <> ''
+    WHERE swipe_timestamp IS NOT NULL AND employee_id IS NOT NULL
     GROUP BY 1
 )
 SELECT *,

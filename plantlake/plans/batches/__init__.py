@@ -6,7 +6,8 @@ from plantlake.plans.batches.audit import (
     milestone_event_trace,
     parsed_value_audit,
 )
-from plantlake.plans.batches.cleaning import cip_chain_resolution, cip_linked_milestones
+from plantlake.plans.batches.backfill import batch_history_backfill
+from plantlake.plans.batches.cleaning import batch_gold_linked_cleaning, cip_chain_resolution, cip_linked_milestones
 from plantlake.plans.batches.discovery import milestone_rule_discovery
 from plantlake.plans.batches.events import batch_events_normalized
 from plantlake.plans.batches.gold import (
@@ -16,12 +17,13 @@ from plantlake.plans.batches.gold import (
     stage_b_milestones,
     stage_c_milestones,
 )
-from plantlake.plans.batches.incremental import batch_history_backfill, batch_medallion_refresh
+from plantlake.plans.batches.incremental import batch_medallion_refresh
 from plantlake.plans.batches.phases import equipment_utilization_by_shift, phase_run_intervals
 
 __all__ = [
     "approx_frequent_events",
     "batch_events_normalized",
+    "batch_gold_linked_cleaning",
     "batch_history_backfill",
     "batch_medallion_refresh",
     "batch_process_times_gold",

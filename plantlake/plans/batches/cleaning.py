@@ -1,15 +1,22 @@
 """Clean-in-place runs that are logged as batches of their own, tied back to the lots they served."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plantlake.functions.logic import total
 from plantlake.functions.text import before
+from plantlake.operators.checks import CheckFailed, require_unique
 from plantlake.operators.hierarchy import follow_chains
+from plantlake.operators.joins import join_spreading_hot_keys
 from plantlake.plans.batches.events import read_events
 from plantlake.plans.batches.milestones import Milestone, combine_milestones, extract_milestones, last
 from plantlake.plans.batches.rules import GOLD
 from plantlake.sources.checkpoints import materialize
+from plantlake.sources.warehouse import Warehouse
 
+LINKED_GOLD_TABLE = "batch_gold_linked_cleaning"
 CLEANING_ID_PREFIX = "BATCH_CIP_"
 PARENT_REPORT_PREFIX = "REPORT_CIP_PARENT "
 
@@ -34,11 +41,21 @@ def _batches_with_parents(events: DataFrame, *milestones: Milestone) -> DataFram
 
 
 def _with_production_id(rows: DataFrame, named_id: str, batches: DataFrame) -> DataFrame:
-    """Add ``production_id`` where a column names a production batch. Its many nulls stay out of the join."""
-    production = batches.where(~_is_cleaning()).select(F.col("batch_id").alias("production_id"))
-    named = F.col(named_id)
-    looked_up = rows.where(named.isNotNull()).join(production, named == F.col("production_id"), "left")
-    return looked_up.unionByName(rows.where(named.isNull()), allowMissingColumns=True)
+    """Add ``production_id`` where a column names a production batch."""
+    production = batches.where(~_is_cleaning()).select("batch_id", "batch_id").toDF(named_id, "production_id")
+    return join_spreading_hot_keys(rows, production, named_id)
+
+
+def _moved_to_production(batches: DataFrame, milestones: Sequence[Milestone]) -> DataFrame:
+    """Batch rows combined into those of their ``production_id``, where they have one."""
+    moved = batches.withColumn("batch_id", F.coalesce("production_id", "batch_id"))
+    combined = combine_milestones(moved, milestones, F.count("production_id").alias("linked_cip_batches"))
+    return combined.select("batch_id", *(m.name for m in milestones), "linked_cip_batches", "raw_event_count")
+
+
+def _cleaning_chains(batches: DataFrame) -> DataFrame:
+    chains = follow_chains(batches.where(_is_cleaning()).selectExpr("batch_id AS node", "parent_id AS parent"))
+    return _with_production_id(chains, "end", batches)
 
 
 def link_cleaning(events: DataFrame) -> DataFrame:
@@ -47,16 +64,11 @@ def link_cleaning(events: DataFrame) -> DataFrame:
     Batch rows are moved, not events, so the log is read once and never joined.
     """
     batches = _batches_with_parents(events, *CLEANING_MILESTONES)
-    linked = _with_production_id(batches, "parent_id", batches)
-    moved = linked.withColumn("batch_id", F.coalesce("production_id", "batch_id"))
-    combined = combine_milestones(moved, CLEANING_MILESTONES, F.count("production_id").alias("linked_cip_batches"))
-    return combined.select("batch_id", *(m.name for m in CLEANING_MILESTONES), "linked_cip_batches", "raw_event_count")
+    return _moved_to_production(_with_production_id(batches, "parent_id", batches), CLEANING_MILESTONES)
 
 
 def resolve_cleaning_chains(events: DataFrame) -> DataFrame:
     """For each cleaning batch, where its chain of parents ends and, at a production batch, how far away."""
-    batches = _batches_with_parents(events)
-    chains = follow_chains(batches.where(_is_cleaning()).selectExpr("batch_id AS node", "parent_id AS parent"))
     resolved = F.col("production_id").isNotNull()
     outcome = (
         F.when(resolved, "resolved")
@@ -64,7 +76,7 @@ def resolve_cleaning_chains(events: DataFrame) -> DataFrame:
         .when(F.col("end").isNull(), "unreported")
         .otherwise("unknown_parent")
     )
-    return _with_production_id(chains, "end", batches).select(
+    return _cleaning_chains(_batches_with_parents(events)).select(
         F.col("node").alias("cip_batch_id"),
         F.col("parent").alias("parent_id"),
         outcome.alias("outcome"),
@@ -81,3 +93,18 @@ def cip_linked_milestones(spark: SparkSession, input_dir: str) -> DataFrame:
 def cip_chain_resolution(spark: SparkSession, input_dir: str) -> DataFrame:
     """Follow repeated cleaning attempts, each naming the one before, back to their production batch."""
     return resolve_cleaning_chains(read_events(spark, input_dir))
+
+
+def batch_gold_linked_cleaning(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the full gold row with separately logged cleaning, repeated attempts included, on the batch it served.
+
+    Cleaning whose chain of parents doesn't end at a production batch keeps a row of its own, so no event is lost.
+    """
+    batches = _batches_with_parents(read_events(spark, input_dir), *GOLD)
+    served = _cleaning_chains(batches).selectExpr("node AS batch_id", "production_id")
+    gold = materialize(_moved_to_production(batches.join(served, "batch_id", "left"), GOLD))
+    require_unique(gold, ["batch_id"], LINKED_GOLD_TABLE)
+    logged, linked = (rows.agg(total("raw_event_count")).first()[0] for rows in (batches, gold))
+    if linked != logged:
+        raise CheckFailed(f"{LINKED_GOLD_TABLE} accounts for {linked} of {logged} events")
+    return Warehouse(spark, output_dir).publish(LINKED_GOLD_TABLE, gold)

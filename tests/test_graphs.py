@@ -1,14 +1,17 @@
 """Components, hierarchies and centrality against brute force, on chains, stars, loops and random graphs."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from plantlake.operators.centrality import page_rank
 from plantlake.operators.components import connected_components
-from plantlake.operators.hierarchy import follow_chains, subtree_totals
+from plantlake.operators.hierarchy import follow_chains, look_ahead, subtree_totals
 from plantlake.plans.badges import door_traffic_rank
+from plantlake.plans.workforce.compliance import reporting_lines
 from tests.support import expected_rows, values
 
 
@@ -102,3 +105,15 @@ def test_door_rank_equals_the_solved_walk_over_the_flows(spark, tiny_dir):
     for door in doors:
         assert door.arrivals == sum(count for _, end, count in flows if end == door.door_name)
         assert door.departures == sum(count for origin, _, count in flows if origin == door.door_name)
+
+
+@pytest.mark.parametrize("crowded", ["0", None])
+def test_a_third_of_the_nodes_under_one_parent_are_dealt_evenly(frame, as_if_huge, configure, crowded):
+    configure({"spark.sql.adaptive.enabled": False})
+    links = [(str(node), crowded if node % 3 == 0 else str(node - 1)) for node in range(1, 9000)] + [("0", None)]
+    directory = frame("employee_id string, manager_email string", links).withColumn("work_email", F.col("employee_id"))
+    state = frame("node string, pointer string", [link for link in links if link[1]])
+    assert values(reporting_lines(directory)) == sorted(links)
+    for joined in (reporting_lines(directory), look_ahead(state, state)):
+        sizes = list(Counter(row.part for row in joined.withColumn("part", F.spark_partition_id()).collect()).values())
+        assert len(sizes) == 8 and max(sizes) < 1.4 * np.mean(sizes)
