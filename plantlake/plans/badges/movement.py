@@ -10,7 +10,15 @@ from plantlake.operators.centrality import page_rank
 from plantlake.operators.ordered import Ordering, in_order
 from plantlake.operators.ranking import top_per_group
 from plantlake.plans.badges.doors import door_lookup
-from plantlake.plans.badges.paths import CARD, SWIPE_ORDER, is_realistic, movements, pair_with_next, with_coordinates
+from plantlake.plans.badges.paths import (
+    CARD,
+    SWIPE_ORDER,
+    is_realistic,
+    movements,
+    pair_with_next,
+    with_coordinates,
+    with_successor,
+)
 from plantlake.plans.badges.swipes import KEY, anonymize, site_of
 from plantlake.sources.checkpoints import materialize
 from plantlake.sources.tables import DOOR_LOCATIONS, SWIPES
@@ -18,8 +26,7 @@ from plantlake.sources.tables import DOOR_LOCATIONS, SWIPES
 ROUTES_PER_SITE = 10
 MAX_WALKING_KMH = 20
 MAX_DRIVING_KMH = 150
-# Doors that share a pattern share one position, so shorter distances say little.
-_MIN_DISTANCE_KM = 0.05
+MIN_DISTANCE_KM = 0.05
 _ROUTE = ("door_1", "door_2", "door_3")
 
 
@@ -72,17 +79,17 @@ def door_centrality(flows: DataFrame, damping: float = 0.85) -> DataFrame:
     return page_rank(edges, damping).join(traffic, "node").withColumnRenamed("node", "door_name")
 
 
-def too_fast(
-    located_segments: DataFrame, walking_kmh: float = MAX_WALKING_KMH, driving_kmh: float = MAX_DRIVING_KMH
-) -> DataFrame:
-    """The segments that nobody could have made in their time: on foot within a site, by road between two."""
+def too_fast(located_pairs: DataFrame, walking_kmh: float, driving_kmh: float, min_distance_km: float) -> DataFrame:
+    """The pairs of swipes that nobody could have made in their time: on foot within a site, by road between two."""
     limit = F.when(site_of("origin_door_name") == site_of("end_door_name"), walking_kmh).otherwise(driving_kmh)
     distance = distance_km("origin_latitude", "origin_longitude", "end_latitude", "end_longitude")
     ends = ("origin_badge_time", "origin_door_name", "end_badge_time", "end_door_name")
+    at_once = F.col("origin_badge_time") == F.col("end_badge_time")
     return (
-        located_segments.select(*CARD, *ends, distance.alias("distance_km"))
+        located_pairs.select(*CARD, *ends, distance.alias("distance_km"))
         .withColumn("speed_kmh", F.try_divide("distance_km", hours_between("origin_badge_time", "end_badge_time")))
-        .where((F.col("distance_km") >= _MIN_DISTANCE_KM) & (F.col("speed_kmh") > limit))
+        .withColumn("reason", F.when(at_once, "same_instant").when(F.col("speed_kmh") > limit, "too_fast"))
+        .where(F.col("reason").isNotNull() & (F.col("distance_km") > 0) & (F.col("distance_km") >= min_distance_km))
     )
 
 
@@ -102,11 +109,21 @@ def door_traffic_rank(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def impossible_movements(
-    spark: SparkSession, input_dir: str, walking_kmh: float = MAX_WALKING_KMH, driving_kmh: float = MAX_DRIVING_KMH
+    spark: SparkSession,
+    input_dir: str,
+    walking_kmh: float = MAX_WALKING_KMH,
+    driving_kmh: float = MAX_DRIVING_KMH,
+    min_distance_km: float = MIN_DISTANCE_KM,
 ) -> DataFrame:
-    """Find movements too fast to be real, which point to copied cards, wrong clocks or misplaced doors."""
+    """Find movements too fast to be real, which point to copied cards, wrong clocks or misplaced doors.
+
+    Every swipe is compared with the card's next one, however soon or late. Two at the same instant have no speed.
+    ``min_distance_km`` is how precise the door positions are: doors under one pattern share a position, so
+    shorter distances prove nothing. With 0, every distance counts.
+    """
     swipes = SWIPES.read(spark, input_dir)
     doors = door_lookup(swipes, DOOR_LOCATIONS.read(spark, input_dir))
     # Swipes without a card number may come from any number of cards.
-    with_card = anonymize(swipes).where(~is_blank("card_number"))
-    return too_fast(with_coordinates(movements(with_card), doors), walking_kmh, driving_kmh)
+    with_card = anonymize(swipes).where(~is_blank("card_number")).select(*CARD, *SWIPE_ORDER)
+    pairs = in_order(with_card, CARD, SWIPE_ORDER, with_successor)
+    return too_fast(with_coordinates(pairs, doors), walking_kmh, driving_kmh, min_distance_km)

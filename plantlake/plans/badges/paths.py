@@ -32,8 +32,8 @@ def is_realistic(max_hours: int = MAX_SEGMENT_HOURS) -> Column:
     return F.col("end_badge_time") - F.col("origin_badge_time") <= interval(max_hours * HOUR)
 
 
-def pair_with_next(swipes: DataFrame, ordering: Ordering) -> DataFrame:
-    """Keep the swipes whose successor is strictly later, and add the origin and end columns."""
+def with_successor(swipes: DataFrame, ordering: Ordering) -> DataFrame:
+    """Add each swipe's door and time as the origin, and those of the next one, if any, as the end."""
     paired = ordering.with_neighbours(
         swipes,
         lambda window: {
@@ -41,9 +41,12 @@ def pair_with_next(swipes: DataFrame, ordering: Ordering) -> DataFrame:
             "end_badge_time": F.lead("swipe_timestamp").over(window),
         },
     )
-    return paired.where("end_badge_time > swipe_timestamp").withColumns(
-        {"origin_door_name": F.col("door_name"), "origin_badge_time": F.col("swipe_timestamp")}
-    )
+    return paired.withColumns({"origin_door_name": F.col("door_name"), "origin_badge_time": F.col("swipe_timestamp")})
+
+
+def pair_with_next(swipes: DataFrame, ordering: Ordering) -> DataFrame:
+    """Keep the swipes whose successor is strictly later, and add the origin and end columns."""
+    return with_successor(swipes, ordering).where("end_badge_time > swipe_timestamp")
 
 
 def build_segments(anonymous_swipes: DataFrame, numbered: bool = True) -> DataFrame:

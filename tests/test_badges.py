@@ -166,6 +166,19 @@ def test_only_far_and_fast_movements_of_a_known_card_are_impossible(spark, input
     ]
 
 
+def test_no_gap_is_too_short_or_too_long_to_be_impossible(spark, inputs, either_scale):
+    doors = [("A-IN", 10.0, 20.0), ("A-NEAR", 10.0001, 20.0), ("A-LAB", 10.001, 20.0), ("FAR-IN", 40.0, 20.0)]
+    walks = {"at once": [(8, "A-IN"), (8, "A-LAB"), (8, "A-LAB")], "flown": [(8, "A-IN"), (21, "FAR-IN")]}
+    walks["next door"] = [(8, "A-IN"), (8, "A-NEAR")]
+    rows = [swipe(f"2026-02-02 {hour:02}:00", door=door, card=card) for card in walks for hour, door in walks[card] * 2]
+    folder = inputs({SWIPES: rows, DOOR_LOCATIONS: doors})
+    assert values(badges.impossible_movements(spark, folder), "card_number", "reason", "speed_kmh") == [
+        ("at once", "same_instant", None),
+        ("flown", "too_fast", pytest.approx(30 * 111.195 / 13, abs=0.01)),
+    ]
+    assert badges.impossible_movements(spark, folder, min_distance_km=0).count() == 3
+
+
 def test_blank_cards_link_nobody(spark, inputs):
     used = [("A", "1"), ("B", "1"), ("B", "2"), ("C", "2"), ("C", " "), ("D", " "), ("D", None), ("A", None)]
     rows = [swipe("2026-02-02", who, card=card) for who, card in used]
