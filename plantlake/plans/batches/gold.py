@@ -4,13 +4,16 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from plantlake.functions.logic import total
 from plantlake.operators.checks import require_unique
 from plantlake.plans.batches import rules
-from plantlake.plans.batches.events import LOT_REWRITES, WINDOW_START, LotRewrite, read_events
-from plantlake.plans.batches.milestones import Milestone, extract_milestones
+from plantlake.plans.batches.events import LOT_REWRITES, WINDOW_START, LotRewrite, normalize_events, read_events
+from plantlake.plans.batches.milestones import Milestone, combine_milestones, extract_milestones
 from plantlake.plans.batches.rules import STANDARD_HOLD, AgingHold
 from plantlake.sources.checkpoints import materialize
+from plantlake.sources.tables import DOWNSTREAM_LOG
 from plantlake.sources.warehouse import Warehouse
 
 GOLD_TABLE = "batch_process_times_gold"
@@ -55,8 +58,19 @@ def later_stage_milestones(
     window_start: datetime = WINDOW_START,
     later: Sequence[Milestone] = rules.LATER_STAGES,
 ) -> DataFrame:
-    """Extend the gold row with what follows separation: by default the filter press and the closeout.
+    """Extend the gold row with the filter presses, later precipitations, polishing, final volume and closeout.
 
-    Further precipitation or polishing stages are added to ``later`` with ``rules.phase_span``.
+    ``later`` holds the further rules for the main log; add to them with ``rules.phase_span``. A lot has a
+    ``closeout_time`` only once its closeout is completed or confirmed by hand, and its final volume is the
+    latest readable one. Rework lots occur only downstream, so their ``raw_event_count`` is 0.
     """
-    return extract_milestones(read_events(spark, input_dir, window_start), [*rules.GOLD, *later])
+    main = extract_milestones(read_events(spark, input_dir, window_start), [*rules.GOLD, *later, rules.ABORTED])
+    downstream_events = normalize_events(DOWNSTREAM_LOG.read_if_present(spark, input_dir), window_start)
+    downstream = extract_milestones(downstream_events, [*rules.DOWNSTREAM_STAGES, rules.ABORTED])
+    counted_apart = {"downstream_event_count": F.col("raw_event_count"), "raw_event_count": F.lit(0)}
+    extended = combine_milestones(
+        main.unionByName(downstream.withColumns(counted_apart), allowMissingColumns=True),
+        [*rules.GOLD, *later, *rules.DOWNSTREAM_STAGES, rules.ABORTED],
+        total("downstream_event_count").alias("downstream_event_count"),
+    )
+    return extended.withColumn("final_volume_liters", F.col("final_volume_liters.liters"))

@@ -146,16 +146,38 @@ def phase_span(name: str, *phases: str) -> tuple[Milestone, Milestone]:
     return first(f"{name}_start", on(RUNNING, *phases)), last(f"{name}_end", on(COMPLETE, *phases))
 
 
-# After separation: the filter press, and the end of the lot. Service phases run on every unit under the
+def _final_volume_report() -> Column:
+    return F.when(_volume().isNotNull(), F.struct("event_time", _volume().alias("liters")))
+
+
+ABORTED = first("aborted_time", on("STATE_ABORT"))
+PRESS_START = first("stage_d_press_start", on(RUNNING, "STAGE_D_PRESS"))
+
+# After separation, the main log has the first filter press. Service phases run on every unit under the
 # same names, so they are told apart by their procedure.
 LATER_STAGES = (
-    first("stage_d_press_unit", on(RUNNING, "STAGE_D_PRESS"), value="equipment_unit"),
-    *phase_span("stage_d_press", "STAGE_D_PRESS"),
+    first("stage_d_press_unit", *PRESS_START.signals, value="equipment_unit"),
+    PRESS_START,
+    last("stage_d_press_end", on(COMPLETE, "STAGE_D_PRESS")),
     *phase_span("stage_d_pressure_hold", "UP_PRESS\\PRESSURE_HOLD"),
     *phase_span("stage_d_sample", "UP_PRESS\\SAMPLE_DRAW"),
     *phase_span("stage_d_line_flush", "UP_PRESS\\LINE_FLUSH"),
-    last("closeout_time", on(COMPLETE, "UP_PRESS\\")),
-    last("aborted_time", on("STATE_ABORT")),
+)
+
+# The downstream log has the rest: suspension, two more precipitations, polishing, and the end of the lot.
+DOWNSTREAM_STAGES = (
+    *phase_span("suspension_mix", "SUSPENSION_MIX"),
+    *phase_span("suspension_transfer", "SUSPENSION_TRANSFER"),
+    *phase_span("stage_e_receive", "STAGE_E_RECEIVE"),
+    *phase_span("stage_e_buffer_add", "STAGE_E_BUFFER_ADD"),
+    *phase_span("stage_e_press", "STAGE_E_PRESS"),
+    *phase_span("stage_f_receive", "STAGE_F_RECEIVE"),
+    *phase_span("stage_f_buffer_add", "STAGE_F_BUFFER_ADD"),
+    *phase_span("stage_f_press", "STAGE_F_PRESS"),
+    *phase_span("polishing", "POLISHING"),
+    *phase_span("final_send", "FINAL_SEND"),
+    last("final_volume_liters", on("REPORT_FINAL_VOLUME", "FINAL_SEND"), value=_final_volume_report),
+    last("closeout_time", on([COMPLETE, "PROMPT_CLOSEOUT_CONFIRM"], "LOT_CLOSEOUT")),
 )
 
 

@@ -31,6 +31,11 @@ class RawTable:
         """All rows, read with the declared schema."""
         return spark.read.schema(self.schema).parquet(self.path(input_dir))
 
+    def read_if_present(self, spark: SparkSession, input_dir: str) -> DataFrame:
+        """All rows, or none if the input folder lacks the table."""
+        path = self.path(input_dir)
+        return spark.read.schema(self.schema).parquet(*filter(Files(spark, path).exists, [path]))
+
     def read_stream(self, spark: SparkSession, input_dir: str, max_files: int | None = None) -> DataFrame:
         """The rows as a stream that picks up new files, at most ``max_files`` per micro-batch."""
         reader = spark.readStream.schema(self.schema)
@@ -73,6 +78,9 @@ EVENT_LOG = RawTable(
     """batch_id string, event_time timestamp_ntz, event_description string, action_path string,
     equipment_unit string, loaded_at timestamp_ntz""",
 )
+# Not every plant has these two: the events after the first filter press, and those of a recipe on trial.
+DOWNSTREAM_LOG = RawTable("downstream_event_log", EVENT_LOG.schema)
+TRIAL_LOG = RawTable("recipe_trial_log", EVENT_LOG.schema)
 DELAY_FEED = RawTable(
     "delay_feed",
     "message_id bigint, source_system string, received_at timestamp_ntz, payload string",
@@ -128,4 +136,4 @@ WORKFORCE_TABLES = (
     LABELS,
     HR_RECORDS,
 )
-ALL_TABLES = (SWIPES, DOOR_LOCATIONS, EVENT_LOG, DELAY_FEED, *WORKFORCE_TABLES)
+ALL_TABLES = (SWIPES, DOOR_LOCATIONS, EVENT_LOG, DOWNSTREAM_LOG, TRIAL_LOG, DELAY_FEED, *WORKFORCE_TABLES)

@@ -7,8 +7,8 @@ import pytest
 from plantlake.operators.checks import CheckFailed
 from plantlake.plans import batches
 from plantlake.plans.batches.events import LotRewrite
-from plantlake.plans.batches.rules import LATER_STAGES, phase_span
-from plantlake.sources.tables import EVENT_LOG
+from plantlake.plans.batches.rules import GOLD, LATER_STAGES, phase_span
+from plantlake.sources.tables import DOWNSTREAM_LOG, EVENT_LOG, TRIAL_LOG
 from plantlake.sources.warehouse import Warehouse
 from tests.log_rows import COMPLETE, RUNNING, event, lot
 from tests.support import Stopped, add_file, assert_matches_sql, at, values
@@ -90,11 +90,36 @@ def test_later_stages_extend_the_gold_row(spark, inputs):
     extended = batches.later_stage_milestones(spark, folder, later=later)
     aborted, pressed = sorted(extended.collect(), key=lambda row: row.raw_event_count)
     assert (pressed.stage_d_press_start, pressed.stage_d_press_end) == (at("2026-02-03 01:00"), at("2026-02-03 03:00"))
-    assert pressed.stage_d_line_flush_end == pressed.closeout_time == at("2026-02-03 03:30")
+    assert (pressed.stage_d_line_flush_end, pressed.closeout_time) == (at("2026-02-03 03:30"), None)
     assert (pressed.stage_d_press_unit, pressed.aborted_time) == ("L1-PRESS2", None)
     assert pressed.polish_end == at("2026-02-03 10:00")
     assert aborted.aborted_time == at("2026-02-04 10:00")
-    assert_matches_sql(extended.drop(*(rule.name for rule in later)), "batch_process_times_gold", folder)
+    gold = extended.select("batch_id", *(rule.name for rule in GOLD), "raw_event_count")
+    assert_matches_sql(gold, "batch_process_times_gold", folder)
+
+
+def test_only_a_completed_or_confirmed_closeout_closes_a_lot(spark, inputs):
+    pressing = [(RUNNING, "UP_PRESS\\STAGE_D_PRESS"), (COMPLETE, "UP_PRESS\\SAMPLE_DRAW")]
+    volumes = [(f"REPORT_FINAL_VOLUME {text} UNITS L", "FINAL_SEND") for text in ("900", "1104.5", "1000", "pending")]
+    polished = [(RUNNING, "POLISHING_ALTERNATE"), (COMPLETE, "POLISHING_ALTERNATE")] * 2
+    downstream = {
+        "BY_HAND": [(RUNNING, "LOT_CLOSEOUT"), ("PROMPT_CLOSEOUT_CONFIRM", "LOT_CLOSEOUT")],
+        "CLOSED": [*polished, *volumes, (COMPLETE, "LOT_CLOSEOUT")],
+        "STOPPED": [(RUNNING, "LOT_CLOSEOUT"), ("STATE_ABORTED", "LOT_CLOSEOUT")],
+    }
+    rows = [
+        event(f"{DAY} 0{hour}:00", *step, batch) for batch in downstream for hour, step in enumerate(downstream[batch])
+    ]
+    main = [event(DAY, *step, batch) for step in pressing for batch in ("CLOSED", "PRESSING")]
+    extended = batches.later_stage_milestones(spark, inputs({EVENT_LOG: main, DOWNSTREAM_LOG: rows}))
+    hours = [f"hour({name})" for name in ("polishing_start", "polishing_end", "closeout_time", "aborted_time")]
+    counts = ("final_volume_liters", "raw_event_count", "downstream_event_count")
+    assert values(extended.selectExpr("batch_id", *hours, *counts)) == [
+        ("BY_HAND", None, None, 1, None, None, 0, 2),
+        ("CLOSED", 0, 3, 8, None, 1000, 2, 9),
+        ("PRESSING", None, None, None, None, None, 2, 0),
+        ("STOPPED", None, None, None, 1, None, 0, 2),
+    ]
 
 
 def report(number, parent, time=DAY):
@@ -118,6 +143,12 @@ def test_cleaning_moves_one_link_and_chains_are_followed_to_their_end(spark, inp
         *[("resolved", 1), ("resolved", 2), ("unknown_parent", None)],
         *[("cycle", None), ("cycle", None), ("unreported", None), ("unreported", None)],
     ]
+    gold = batches.batch_gold_linked_cleaning(spark, folder)
+    assert values(gold, "batch_id", "stage_a_cip_cycle_end", "linked_cip_batches", "raw_event_count") == [
+        *((f"BATCH_CIP_{number}", None, 0, 1) for number in (3, 4, 5, 6)),
+        ("BATCH_CIP_7", at(DAY), 0, 1),
+        ("BATCH_S_1", at(DAY), 2, 5),
+    ]
 
 
 def test_runs_survive_lost_repeated_and_simultaneous_events(spark, inputs, either_scale):
@@ -155,6 +186,30 @@ def test_discovery_finds_a_renamed_phase_and_not_its_ever_present_neighbour(spar
     assert (other.path_pattern, other.precision, other.recommended) == ("%VENT_CHECK%", pytest.approx(1 / 3), 0)
 
 
+def test_aborted_and_unfinished_lots_lack_no_milestones(spark, inputs):
+    skipped = [row for row in lot("ABORTED", DAY, (5, 1, 8, 1)) if "STAGE_B_SEND" not in row[3]]
+    rows = [*lot("WHOLE", DAY), *lot("UNFINISHED", DAY, (5, 1)), *skipped]
+    rows += [event(f"{DAY} 14:00", COMPLETE, "VENT_CHECK", batch) for batch in ("UNFINISHED", "ABORTED")]
+    rows.append(event(f"{DAY} 16:00", "STATE_ABORTED", "LOT_CONTROL", "ABORTED"))
+    assert batches.milestone_rule_discovery(spark, inputs({EVENT_LOG: rows})).collect() == []
+
+
+def test_a_trial_recipe_is_lined_up_with_the_live_one_despite_its_clock(spark, inputs):
+    live, trial = [], []
+    for number in range(6):
+        events = lot(f"BATCH_S_{number}", DAY, (5, 1, 8, 1, 6))
+        live += events
+        for batch, time, description, path, *rest in [*events, event(f"{DAY} 14:00:30", RUNNING, "NEXT", events[0][0])]:
+            renamed = path.replace("R4", "R6").replace("STAGE_B_SEND_PRIMARY", f"OP_7_{'AB'[number % 2]}")
+            trial.append((batch, time + timedelta(minutes=3 * number), description, renamed, *rest))
+    proposals = batches.milestone_rule_discovery(spark, inputs({EVENT_LOG: live, TRIAL_LOG: trial}))
+    columns = "recipe milestone proposal_rank path_pattern coverage mean_offset_minutes recommended".split()
+    assert values(proposals, *columns) == [
+        ("R6", "stage_b_send_end", 1, "%OP_7%", 1.0, 0.0, 1),
+        ("R6", "stage_b_send_end", 2, "%NEXT%", 1.0, 0.5, 0),
+    ]
+
+
 def test_medallion_resumes_without_losing_or_doubling_events(spark, inputs, output_dir, stop_before_publishing):
     rows = [
         *lot("BATCH_S_1", DAY),
@@ -177,13 +232,15 @@ def test_medallion_resumes_without_losing_or_doubling_events(spark, inputs, outp
 
 def test_backfill_resumes_and_rewrites_single_months(spark, inputs, output_dir, stop_before_publishing):
     def files_of(month):
-        return Warehouse(spark, output_dir).read(f"batch_history/first_event_month={month}").inputFiles()
+        return Warehouse(spark, output_dir).read("batch_history", [f"first_event_month={month}"]).inputFiles()
 
     folder = inputs({EVENT_LOG: [*lot("OLD", "2022-03-31 20:00"), *lot("NEW", DAY)]})
-    stop_before_publishing(3)
+    # The plan, three months of events, their combination and the first month of gold rows get published.
+    stop_before_publishing(7)
     with pytest.raises(Stopped):
         batches.batch_history_backfill(spark, folder, output_dir)
     finished = files_of("2022-03-01")
+    assert finished and not files_of("2026-02-01")
     assert_matches_sql(batches.batch_history_backfill(spark, folder, output_dir), "batch_history_backfill", folder)
 
     add_file(Path(folder), EVENT_LOG, [event(DAY, "late", "P", "NEW")])
@@ -194,3 +251,14 @@ def test_backfill_resumes_and_rewrites_single_months(spark, inputs, output_dir,
     add_file(Path(folder), EVENT_LOG, [event("2026-01-05", "earlier", "P", "NEW")])
     with pytest.raises(CheckFailed, match="moved"):
         batches.batch_history_backfill(spark, folder, output_dir, rewrite_months=[date(2026, 1, 1)])
+
+
+def test_a_resumed_backfill_does_not_aggregate_finished_months_again(spark, inputs, output_dir, stop_before_publishing):
+    events = lot("SPANNING", "2022-03-31 20:00")
+    stop_before_publishing(3)
+    with pytest.raises(Stopped):
+        batches.batch_history_backfill(spark, folder := inputs({EVENT_LOG: events}), output_dir)
+    without_march = inputs({EVENT_LOG: [row for row in events if row[1] >= at("2022-04-01")]})
+    resumed = batches.batch_history_backfill(spark, without_march, output_dir)
+    assert values(resumed, "first_event_month", "raw_event_count") == [(date(2022, 3, 1), 8)]
+    assert_matches_sql(resumed, "batch_history_backfill", folder)
