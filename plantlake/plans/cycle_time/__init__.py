@@ -13,12 +13,14 @@ from plantlake.plans.cycle_time.step_times import (
     vessel_normalized_step_average,
     weekly_duration_rollup,
 )
+from plantlake.plans.cycle_time.worklist import delay_entry_worklist
 
 __all__ = [
     "batch_float",
     "batch_stage_durations",
     "batch_step_fact",
     "batch_vs_history",
+    "delay_entry_worklist",
     "delay_shift_view",
     "latest_batch_per_step",
     "line_throughput",

@@ -12,6 +12,7 @@ from plantlake.functions.logic import first_that_applies
 from plantlake.operators.joins import broadcast_if_small
 from plantlake.operators.ordered import COPIES, in_order
 from plantlake.operators.ranking import greatest_per_key
+from plantlake.plans.batches.rules import ABORTED, PRESS_START
 from plantlake.plans.cycle_time.capacity import plausible_stages, stage_floats
 from plantlake.plans.cycle_time.lots import (
     LINE_STEP,
@@ -24,8 +25,9 @@ from plantlake.plans.cycle_time.lots import (
     timed_steps,
 )
 from plantlake.plans.cycle_time.step_times import undelayed_medians
-from plantlake.plans.delays.messages import read_delays
+from plantlake.plans.delays.messages import current_delays, parse_reports
 from plantlake.sources.checkpoints import materialize
+from plantlake.sources.tables import DELAY_FEED
 
 SNAPSHOT_HOURS = 72
 STAGE_STARTS = tuple(event_behind(stage.start_time, f"{stage.start_time}_event") for stage in STAGES)
@@ -76,7 +78,9 @@ def _line_plan(lots: DataFrame, delays: DataFrame, as_of: datetime) -> DataFrame
 
 
 def _running_stages(lots: DataFrame, as_of: datetime, window_hours: int) -> DataFrame:
-    """The stages under way, with their unit. One whose end was lost is over once a later one has begun."""
+    """The stages under way, with their unit. None is once its lot is aborted or has begun a later stage."""
+    left = F.least(ABORTED.name, PRESS_START.name)
+    lots = lots.where(left.isNull() | (left > moment(as_of)))
     begun = [F.when(F.col(stage.start_time) <= moment(as_of), F.col(stage.start_time)) for stage in STAGES]
     start_events = {stage.step: start.name for stage, start in zip(STAGES, STAGE_STARTS)}
     unit = _by_step({step: F.col(event)["equipment_unit"] for step, event in start_events.items()})
@@ -110,7 +114,7 @@ def prioritize_operations(
     ``turnaround_hours``, the critical path still ahead of the lot, and then to the lot that waited longest.
     Stages without a history come last.
 
-    ``lots`` needs the ``STAGE_STARTS`` milestones and is read several times.
+    ``lots`` needs the milestones ``STAGE_STARTS``, ``ABORTED`` and ``PRESS_START``, and is read several times.
     """
     reported = materialize(delays.where(F.col("delay_start") <= moment(as_of)).drop("note"))
     lost = reported.groupBy("batch_id", "step").agg(F.sum("delay_minutes").alias("delay_minutes"))
@@ -146,5 +150,6 @@ def unit_priority_schedule(
     spark: SparkSession, input_dir: str, as_of: datetime = AS_OF, window_hours: int = SNAPSHOT_HOURS
 ) -> DataFrame:
     """Rank the running unit operations by slack, turnaround and wait, to decide which gets attention first."""
-    lots = materialize(read_lots(spark, input_dir, [*bounds_of(STEPS), *STAGE_STARTS]))
-    return prioritize_operations(lots, read_delays(spark, input_dir), as_of, window_hours)
+    lots = materialize(read_lots(spark, input_dir, [*bounds_of(STEPS), *STAGE_STARTS, ABORTED, PRESS_START]))
+    received = DELAY_FEED.read(spark, input_dir).where(F.col("received_at") <= moment(as_of))
+    return prioritize_operations(lots, current_delays(parse_reports(received)), as_of, window_hours)

@@ -8,7 +8,7 @@ from plantlake.plans import cycle_time
 from plantlake.plans.cycle_time.star_schema import GRAINS, check_foreign_keys
 from plantlake.sources.tables import DELAY_FEED, EVENT_LOG
 from plantlake.sources.warehouse import Warehouse
-from tests.log_rows import RUNNING, event, floor, lot
+from tests.log_rows import RUNNING, entry, event, floor, lot
 from tests.support import values
 
 
@@ -108,6 +108,43 @@ def test_the_running_operation_with_least_slack_comes_first(spark, inputs, confi
     ]
 
 
+def test_aborted_and_pressed_lots_are_not_running_and_later_messages_are_not_known(spark, inputs):
+    last_events = {
+        "ABORTED": ("12:00", "STATE_ABORTED", "LOT_CONTROL"),
+        "ABORTED_LATER": ("12:01", "STATE_ABORTED", "LOT_CONTROL"),
+        "PRESSED": ("11:00", RUNNING, "STAGE_D_PRESS"),
+        "PRESSED_LATER": ("13:00", RUNNING, "STAGE_D_PRESS"),
+    }
+    rows = [row for batch in last_events for row in lot(batch, "2026-04-14 12:00", (5, 1, 8, 1))]
+    rows += [event(f"2026-04-15 {time}", *rest, batch) for batch, (time, *rest) in last_events.items()]
+    rows.append(event("2026-04-15 14:00", "STATE_ABORTED", "LOT_CONTROL", "ABORTED"))
+    delay = {"batch_id": "ABORTED_LATER", "step": "STAGE_C"}
+    delays = [floor(1, "2026-04-15 12:00", **delay), floor(2, "2026-04-15 12:01", **delay)]
+    delays.append(floor(3, "2026-04-15 12:01", delay_id="FD1", delay_minutes=99, **delay))
+    schedule = cycle_time.unit_priority_schedule(spark, inputs({EVENT_LOG: rows, DELAY_FEED: delays}))
+    assert values(schedule, "batch_id", "step", "delay_minutes") == [
+        ("ABORTED_LATER", "STAGE_C", 10),
+        ("PRESSED_LATER", "STAGE_C", 0),
+    ]
+
+
+def test_the_worklist_has_uncoded_delays_and_unexplained_hours(spark, inputs):
+    hours = {"A": 5, "B": 5, "C": 5, "D": 5, "EXPLAINED": 6, "SILENT": 6, "PARTLY": 7}
+    rows = [row for batch in hours for row in lot(batch, "2026-02-02", [hours[batch]])]
+    delays = [floor(1, batch_id="EXPLAINED"), floor(2, batch_id="PARTLY"), floor(3, batch_id="UNKNOWN")]
+    delays += [floor(4, batch_id="A"), floor(5, batch_id="A", step="STAGE_C")] * 2
+    codes = [
+        entry(10, "FD1", "QUALITY"), entry(11, "FD2", "QUALITY"), entry(12, "FD4", "QUALITY"), entry(13, "FD4", None)
+    ]
+    worklist = cycle_time.delay_entry_worklist(spark, inputs({EVENT_LOG: rows, DELAY_FEED: delays + codes}))
+    assert values(worklist.drop("line", "start_time", "end_time")) == [
+        ("A", "STAGE_A", 0, 1, 10, 1, 0),
+        ("A", "STAGE_C", None, 1, 10, 1, None),
+        ("PARTLY", "STAGE_A", 7200, 1, 10, 0, 6600),
+        ("SILENT", "STAGE_A", 3600, 0, 0, 0, 3600),
+    ]
+
+
 def test_star_schema_keeps_orphan_delays_and_refuses_other_dangling_keys(spark, inputs, output_dir):
     folder = inputs({EVENT_LOG: lot("BATCH_S_1", "2026-02-02"), DELAY_FEED: [floor(1), floor(2, batch_id="UNKNOWN")]})
     assert values(cycle_time.process_star_schema_publish(spark, folder, output_dir)) == [
