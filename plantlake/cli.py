@@ -1,4 +1,4 @@
-"""List the jobs, or run one of them."""
+"""List the jobs, run one of them, or find outdated files."""
 
 import argparse
 import inspect
@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from plantlake.jobs import JOBS, PACKAGES
+from plantlake.plans.workforce.access import Role
 from plantlake.session import build_session
 from plantlake.sources.loads import loads_cut_at
 from plantlake.sources.warehouse import Warehouse
@@ -31,9 +32,13 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--as-of", type=_wall_clock, help="reporting time, such as 2026-04-15T12:00")
     run.add_argument("--window-start", type=_wall_clock, help="first time of the automation log to use")
     run.add_argument("--excluded-sites", nargs="*", metavar="PREFIX", help="site prefixes kept out of reports")
+    run.add_argument("--principal", metavar="ADDRESS", help="the one signed-in user to report for")
+    run.add_argument("--role", choices=[role.value for role in Role], help="that user's access role")
     run.add_argument("--loads", nargs="+", type=_wall_clock, metavar="END", help="ends of all loads so far")
     run.add_argument("--pace", metavar="INTERVAL", help="keep following a stream, for example every '1 minute'")
     run.add_argument("--master", help="Spark master, if not given by spark-submit")
+    retired = commands.add_parser("retired", help="list the folders of an output folder that no table uses any more")
+    retired.add_argument("--output", required=True, help="the output folder")
     return parser
 
 
@@ -55,6 +60,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if options.command == "list":
         _list_jobs()
         return
+    if options.command == "retired":
+        print(*Warehouse(build_session(), options.output).retired_folders(), sep="\n")
+        return
 
     job = JOBS[options.job]
     accepted = inspect.signature(job).parameters
@@ -62,6 +70,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         "as_of": options.as_of,
         "window_start": options.window_start,
         "excluded_sites": options.excluded_sites,
+        "principal": options.principal,
+        "role": options.role,
         "loads": options.loads and loads_cut_at(*options.loads, with_rest=False),
         "pace": options.pace and Pace(options.pace),
     }

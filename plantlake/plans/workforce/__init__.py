@@ -24,6 +24,8 @@ from plantlake.plans.workforce.records import (
     qualification_status,
     workforce_qualification_gold,
 )
+from plantlake.plans.workforce.release import workforce_reporting_release
+from plantlake.plans.workforce.user_measures import signed_in_user_kpis
 
 __all__ = [
     "access_scope_row_counts",
@@ -45,6 +47,8 @@ __all__ = [
     "qualified_presence_by_shift",
     "region_scoped_publish",
     "renewal_forecast",
+    "signed_in_user_kpis",
     "worker_directory",
     "workforce_qualification_gold",
+    "workforce_reporting_release",
 ]

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from plantlake.config import AS_OF
 from plantlake.functions.logic import total
 from plantlake.operators.checks import require_none
-from plantlake.operators.joins import broadcast_if_small
+from plantlake.operators.joins import join_lookup
 from plantlake.plans.workforce.audits import read_records_per_employee
-from plantlake.plans.workforce.people import EXCLUDED_SITES, MISSING, in_scope, worker_directory
+from plantlake.plans.workforce.people import EXCLUDED_SITES, MISSING, in_scope, read_addresses
 from plantlake.plans.workforce.records import read_gold_of_all_sites
 from plantlake.sources.checkpoints import materialize
 from plantlake.sources.tables import EMPLOYEES
@@ -20,12 +20,20 @@ from plantlake.sources.warehouse import Warehouse
 
 
 class Role(Enum):
-    """How much a signed-in user sees. Only an admin sees excluded sites."""
+    """How much a signed-in user sees: their own and their direct reports' records, their site's, or all.
 
-    DIRECTS = "own and direct reports' records"
-    SITE = "records of the own site"
-    GLOBAL = "all reported records"
-    ADMIN = "all records"
+    Only an admin sees excluded sites.
+    """
+
+    DIRECTS = "directs"
+    SITE = "site"
+    GLOBAL = "global"
+    ADMIN = "admin"
+
+
+def sign_in_address(principal: str) -> str:
+    """An address as the worker directory spells it."""
+    return principal.strip(" ").lower()
 
 
 def directs_grants(directory: DataFrame) -> DataFrame:
@@ -43,7 +51,7 @@ def visible_records(
     excluded_sites: Sequence[str] = EXCLUDED_SITES,
 ) -> DataFrame:
     """The records, given for all sites, that one signed-in user sees in a role."""
-    address = principal.strip(" ").lower()
+    address = sign_in_address(principal)
     reported = records.where(in_scope(excluded_sites))
     if role is Role.DIRECTS:
         return reported.join(directs_grants(directory).where(F.col("principal") == address), "employee_id", "left_semi")
@@ -53,9 +61,15 @@ def visible_records(
     return {Role.GLOBAL: reported, Role.ADMIN: records}[role]
 
 
-def rows_per_role(record_counts: DataFrame, grants: DataFrame, directory: DataFrame, employees: DataFrame) -> DataFrame:
+def rows_per_role(
+    record_counts: DataFrame,
+    grants: DataFrame,
+    directory: DataFrame,
+    employees: DataFrame,
+    excluded_sites: Sequence[str] = EXCLUDED_SITES,
+) -> DataFrame:
     """For every worker who can sign in, the size of ``visible_records`` in each role, without listing them."""
-    counts = materialize(record_counts.withColumn("reported", F.when(in_scope(), F.col("record_count"))))
+    counts = materialize(record_counts.withColumn("reported", F.when(in_scope(excluded_sites), F.col("record_count"))))
     global_rows, admin_rows = counts.agg(total("reported"), total("record_count")).first()
     by_site = counts.groupBy("site_code").agg(F.sum("reported").alias("site_rows"))
     by_principal = grants.join(counts, "employee_id").groupBy("principal").agg(F.sum("reported").alias("directs_rows"))
@@ -63,8 +77,8 @@ def rows_per_role(record_counts: DataFrame, grants: DataFrame, directory: DataFr
         directory.select("employee_id", F.col("work_email").alias("principal"))
         .where("principal IS NOT NULL")
         .join(employees.select("employee_id", "site_code"), "employee_id", "left")
-        .join(broadcast_if_small(by_site), "site_code", "left")
-        .join(broadcast_if_small(by_principal), "principal", "left")
+        .transform(join_lookup, by_site, "site_code")
+        .transform(join_lookup, by_principal, "principal")
         .select(
             "employee_id",
             "principal",
@@ -77,12 +91,14 @@ def rows_per_role(record_counts: DataFrame, grants: DataFrame, directory: DataFr
     )
 
 
-def access_scope_row_counts(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def access_scope_row_counts(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, excluded_sites: Sequence[str] = EXCLUDED_SITES
+) -> DataFrame:
     """Store the grants of the directs role, and count the records that each role shows each user."""
-    directory = materialize(worker_directory(spark, input_dir).select("employee_id", "work_email", "manager_email"))
+    directory = read_addresses(spark, input_dir)
     grants = Warehouse(spark, output_dir).publish("directs_access_grant", directs_grants(directory))
     record_counts = read_records_per_employee(spark, input_dir)
-    return rows_per_role(record_counts, grants, directory, EMPLOYEES.read(spark, input_dir))
+    return rows_per_role(record_counts, grants, directory, EMPLOYEES.read(spark, input_dir), excluded_sites)
 
 
 def region_scoped_publish(

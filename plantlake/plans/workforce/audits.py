@@ -1,5 +1,6 @@
 """Reconciling the gold table with its sources: lost rows, phantom overdues, missing labels and names."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +18,7 @@ from plantlake.plans.workforce.assignments import (
     recency,
     with_renewal_interval,
 )
-from plantlake.plans.workforce.people import build_directory, in_scope
+from plantlake.plans.workforce.people import EXCLUDED_SITES, build_directory, in_scope
 from plantlake.plans.workforce.records import (
     LABEL_KEYS,
     REPORT_LOCALE,
@@ -42,7 +43,9 @@ def read_records_per_employee(spark: SparkSession, input_dir: str) -> DataFrame:
     return records_per_employee(read_assignments(spark, input_dir), items, employees)
 
 
-def tie_out(assignments: DataFrame, items: DataFrame, employees: DataFrame) -> DataFrame:
+def tie_out(
+    assignments: DataFrame, items: DataFrame, employees: DataFrame, excluded_sites: Sequence[str] = EXCLUDED_SITES
+) -> DataFrame:
     """Per site, how many source rows met each fate, in the order in which the gold build decides."""
     assigner = F.col("assigned_by_type")
     refused = first_that_applies(
@@ -56,13 +59,14 @@ def tie_out(assignments: DataFrame, items: DataFrame, employees: DataFrame) -> D
         outcome = F.coalesce("refused", unknown, unless_dropped)
         return F.struct(outcome.alias("outcome"), rows.cast("long").alias("rows"))
 
+    sites = employees.select("employee_id", "site_code", in_scope(excluded_sites).alias("reportable"))
     kept = F.when(F.col("reportable"), "reported").otherwise("out_of_scope")
     one_and_the_rest = F.array(fate(kept, F.lit(1)), fate(F.lit("superseded"), F.col("count") - 1))
     return (
         assignments.join(items.select(*ITEM_REVISION, F.lit(True).alias("catalogued")), list(ITEM_REVISION), "left")
         .groupBy(*RECORD_KEY, "catalogued", refused.alias("refused"))
         .count()
-        .join(employees.select("employee_id", "site_code", in_scope().alias("reportable")), "employee_id", "left")
+        .join(sites, "employee_id", "left")
         .select("site_code", F.inline(one_and_the_rest))
         .groupBy("site_code", "outcome")
         .agg(F.sum("rows").alias("row_count"))
@@ -137,27 +141,35 @@ def enrichment_gaps(record_counts: DataFrame, hr_records: DataFrame) -> DataFram
     )
 
 
-def assignment_tie_out(spark: SparkSession, input_dir: str) -> DataFrame:
+def assignment_tie_out(
+    spark: SparkSession, input_dir: str, excluded_sites: Sequence[str] = EXCLUDED_SITES
+) -> DataFrame:
     """Say per site what became of every assignment row, so that gold reconciles with the learning system."""
     items, employees = TRAINING_ITEMS.read(spark, input_dir), EMPLOYEES.read(spark, input_dir)
-    return tie_out(read_assignments(spark, input_dir), items, employees)
+    return tie_out(read_assignments(spark, input_dir), items, employees, excluded_sites)
 
 
-def phantom_overdue_audit(spark: SparkSession, input_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def phantom_overdue_audit(
+    spark: SparkSession, input_dir: str, as_of: datetime = AS_OF, excluded_sites: Sequence[str] = EXCLUDED_SITES
+) -> DataFrame:
     """Measure how far inactive audit rows would inflate each site's overdue count if they weren't filtered."""
     versions = mandated(read_assignments(spark, input_dir), TRAINING_ITEMS.read(spark, input_dir))
     latest = greatest_per_key(versions, [*RECORD_KEY, "active"], recency())
     renewing = with_renewal_interval(latest, CERTIFICATIONS.read(spark, input_dir))
-    return phantom_overdues(as_records(renewing, EMPLOYEES.read(spark, input_dir).where(in_scope()), as_of))
+    employees = EMPLOYEES.read(spark, input_dir).where(in_scope(excluded_sites))
+    return phantom_overdues(as_records(renewing, employees, as_of))
 
 
-def label_decode_gaps(spark: SparkSession, input_dir: str) -> DataFrame:
+def label_decode_gaps(spark: SparkSession, input_dir: str, excluded_sites: Sequence[str] = EXCLUDED_SITES) -> DataFrame:
     """List the label keys that fail to decode, with the number of reported records that each affects."""
-    keyed = with_certification_keys(read_reported_records(spark, input_dir), CERTIFICATIONS.read(spark, input_dir))
+    records = read_reported_records(spark, input_dir, excluded_sites=excluded_sites)
+    keyed = with_certification_keys(records, CERTIFICATIONS.read(spark, input_dir))
     return undecodable_labels(keyed, LABELS.read(spark, input_dir))
 
 
-def hris_enrichment_gaps(spark: SparkSession, input_dir: str) -> DataFrame:
+def hris_enrichment_gaps(
+    spark: SparkSession, input_dir: str, excluded_sites: Sequence[str] = EXCLUDED_SITES
+) -> DataFrame:
     """Explain for which reported employees HR gives no name or no manager."""
-    reported = read_records_per_employee(spark, input_dir).where(in_scope())
+    reported = read_records_per_employee(spark, input_dir).where(in_scope(excluded_sites))
     return enrichment_gaps(reported, HR_RECORDS.read(spark, input_dir))

@@ -1,5 +1,6 @@
 """Compliance today, summed up by site, role, manager and reporting line. All run on gold rows too."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,12 +9,13 @@ from pyspark.sql import functions as F
 from plantlake.config import AS_OF
 from plantlake.functions.logic import first_that_applies, flag, total
 from plantlake.operators.hierarchy import subtree_totals
-from plantlake.operators.joins import broadcast_if_small
-from plantlake.plans.workforce.people import with_names, worker_directory
+from plantlake.operators.joins import join_lookup
+from plantlake.plans.workforce.people import EXCLUDED_SITES, read_addresses, with_names, worker_directory
 from plantlake.plans.workforce.records import read_reported_records
 from plantlake.plans.workforce.status import RENEWAL_DUE_SOON, STATUS, is_overdue, is_qualified, status_counts
 from plantlake.sources.checkpoints import materialize
 
+HEADLINE_COUNTS = ("pair_count", "qualified_pairs", "employee_count", "employees_overdue", "employees_fully_qualified")
 ROLLUP_LEVELS = {
     "site": ("site_code",),
     "job": ("job_title",),
@@ -29,29 +31,30 @@ def _percent(part: str, whole: str) -> Column:
     return F.try_divide(F.col(part) * 100.0, whole)
 
 
-def headline_measures(records: DataFrame) -> DataFrame:
-    """Pairs qualified, employees overdue and employees fully qualified: per site, and overall with no site.
+def headline_counts_per_employee(records: DataFrame) -> DataFrame:
+    """Each employee's site, ``row_count``, and contribution to the ``HEADLINE_COUNTS``, which all add up.
 
     A pair is an employee and an item. It counts once however many certifications require it, and is
     qualified only if all its records are.
     """
-    sites = materialize(
+    return (
         records.groupBy("employee_id", "site_code", "training_item_id")
-        .agg(F.min(is_qualified()).alias("qualified"), F.max(is_overdue()).alias("overdue"))
+        .agg(F.count("*").alias("rows"), F.min(is_qualified()).alias("qualified"), F.max(is_overdue()).alias("overdue"))
         .groupBy("employee_id", "site_code")
-        .agg(F.count("*").alias("pairs"), F.count_if("qualified").alias("qualified"), F.max("overdue").alias("overdue"))
-        .groupBy("site_code")
         .agg(
-            F.sum("pairs").alias("pair_count"),
-            F.sum("qualified").alias("qualified_pairs"),
-            F.count("*").alias("employee_count"),
-            F.count_if("overdue").alias("employees_overdue"),
-            F.count_if(F.col("qualified") == F.col("pairs")).alias("employees_fully_qualified"),
+            F.sum("rows").alias("row_count"),
+            F.count("*").alias("pair_count"),
+            F.count_if("qualified").alias("qualified_pairs"),
+            F.lit(1).alias("employee_count"),
+            flag(F.max("overdue")).alias("employees_overdue"),
+            flag(F.min("qualified")).alias("employees_fully_qualified"),
         )
     )
-    overall = sites.agg(*(total(name).alias(name) for name in sites.columns if name != "site_code"))
-    return sites.unionByName(overall, allowMissingColumns=True).select(
-        "site_code",
+
+
+def headline_columns() -> list[Column | str]:
+    """The ``HEADLINE_COUNTS`` with the two percentages that follow from them."""
+    return [
         "pair_count",
         "qualified_pairs",
         _percent("qualified_pairs", "pair_count").alias("pct_pairs_qualified"),
@@ -59,7 +62,14 @@ def headline_measures(records: DataFrame) -> DataFrame:
         "employees_overdue",
         "employees_fully_qualified",
         _percent("employees_fully_qualified", "employee_count").alias("pct_fully_qualified"),
-    )
+    ]
+
+
+def headline_measures(records: DataFrame) -> DataFrame:
+    """Pairs qualified, employees overdue and employees fully qualified: per site, and overall with no site."""
+    sums = [total(name).alias(name) for name in HEADLINE_COUNTS]
+    sites = materialize(headline_counts_per_employee(records).groupBy("site_code").agg(*sums))
+    return sites.unionByName(sites.agg(*sums), allowMissingColumns=True).select("site_code", *headline_columns())
 
 
 def status_rollup(records: DataFrame) -> DataFrame:
@@ -114,7 +124,7 @@ def team_compliance(named_records: DataFrame) -> DataFrame:
 def reporting_lines(directory: DataFrame) -> DataFrame:
     """Each worker as a ``node`` whose ``parent`` owns their manager's address; of several, the greatest id."""
     owners = directory.groupBy(F.col("work_email").alias("manager_email")).agg(F.max("employee_id").alias("manager_id"))
-    managed = directory.join(broadcast_if_small(owners), "manager_email", "left")
+    managed = join_lookup(directory, owners, "manager_email")
     return managed.select(F.col("employee_id").alias("node"), F.nullif("manager_id", "employee_id").alias("parent"))
 
 
@@ -139,23 +149,31 @@ def organization_totals(records: DataFrame, directory: DataFrame) -> DataFrame:
     )
 
 
-def qualification_kpis(spark: SparkSession, input_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def qualification_kpis(
+    spark: SparkSession, input_dir: str, as_of: datetime = AS_OF, excluded_sites: Sequence[str] = EXCLUDED_SITES
+) -> DataFrame:
     """Give the headline qualification measures per site and overall."""
-    return headline_measures(read_reported_records(spark, input_dir, as_of))
+    return headline_measures(read_reported_records(spark, input_dir, as_of, excluded_sites))
 
 
-def compliance_rollup(spark: SparkSession, input_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def compliance_rollup(
+    spark: SparkSession, input_dir: str, as_of: datetime = AS_OF, excluded_sites: Sequence[str] = EXCLUDED_SITES
+) -> DataFrame:
     """Count records by status per site, job role, certification, item and department, and overall."""
-    return status_rollup(read_reported_records(spark, input_dir, as_of))
+    return status_rollup(read_reported_records(spark, input_dir, as_of, excluded_sites))
 
 
-def manager_compliance(spark: SparkSession, input_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def manager_compliance(
+    spark: SparkSession, input_dir: str, as_of: datetime = AS_OF, excluded_sites: Sequence[str] = EXCLUDED_SITES
+) -> DataFrame:
     """Give each manager's team compliance at each site, with the record to chase first."""
-    records = read_reported_records(spark, input_dir, as_of)
+    records = read_reported_records(spark, input_dir, as_of, excluded_sites)
     return team_compliance(with_names(records, worker_directory(spark, input_dir)))
 
 
-def org_compliance_rollup(spark: SparkSession, input_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def org_compliance_rollup(
+    spark: SparkSession, input_dir: str, as_of: datetime = AS_OF, excluded_sites: Sequence[str] = EXCLUDED_SITES
+) -> DataFrame:
     """Roll qualification counts up the whole reporting hierarchy, so that leaders see indirect reports too."""
-    directory = materialize(worker_directory(spark, input_dir).select("employee_id", "work_email", "manager_email"))
-    return organization_totals(read_reported_records(spark, input_dir, as_of), directory)
+    directory = read_addresses(spark, input_dir)
+    return organization_totals(read_reported_records(spark, input_dir, as_of, excluded_sites), directory)

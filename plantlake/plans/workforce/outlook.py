@@ -1,5 +1,6 @@
 """Compliance beyond today's statuses: the past year's trend, coming renewals and readiness for audit."""
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from plantlake.config import AS_OF
 from plantlake.functions.clock import add_months, month_start
 from plantlake.functions.logic import flag
-from plantlake.plans.workforce.people import in_scope
+from plantlake.plans.workforce.people import EXCLUDED_SITES, in_scope
 from plantlake.plans.workforce.records import read_dated_records, read_reported_records
 from plantlake.plans.workforce.status import is_overdue, is_qualified, status_counts, with_status
 from plantlake.sources.tables import CERTIFICATIONS
@@ -84,19 +85,30 @@ def readiness(records: DataFrame, certifications: DataFrame) -> DataFrame:
 
 
 def overdue_month_end_trend(
-    spark: SparkSession, input_dir: str, as_of: datetime = AS_OF, months: int = TREND_MONTHS
+    spark: SparkSession,
+    input_dir: str,
+    as_of: datetime = AS_OF,
+    months: int = TREND_MONTHS,
+    excluded_sites: Sequence[str] = EXCLUDED_SITES,
 ) -> DataFrame:
     """Replay today's records at the last month ends, to show each site's compliance trend."""
-    return month_end_trend(read_dated_records(spark, input_dir, as_of).where(in_scope()), as_of, months)
+    return month_end_trend(read_dated_records(spark, input_dir, as_of).where(in_scope(excluded_sites)), as_of, months)
 
 
 def renewal_forecast(
-    spark: SparkSession, input_dir: str, as_of: datetime = AS_OF, months: int = FORECAST_MONTHS
+    spark: SparkSession,
+    input_dir: str,
+    as_of: datetime = AS_OF,
+    months: int = FORECAST_MONTHS,
+    excluded_sites: Sequence[str] = EXCLUDED_SITES,
 ) -> DataFrame:
     """Project the retraining load per site and month from current renewal dates and intervals."""
-    return forecast_renewals(read_reported_records(spark, input_dir, as_of), as_of, months)
+    return forecast_renewals(read_reported_records(spark, input_dir, as_of, excluded_sites), as_of, months)
 
 
-def certification_readiness(spark: SparkSession, input_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def certification_readiness(
+    spark: SparkSession, input_dir: str, as_of: datetime = AS_OF, excluded_sites: Sequence[str] = EXCLUDED_SITES
+) -> DataFrame:
     """Audit whether each employee holds every item that a certification requires."""
-    return readiness(read_reported_records(spark, input_dir, as_of), CERTIFICATIONS.read(spark, input_dir))
+    records = read_reported_records(spark, input_dir, as_of, excluded_sites)
+    return readiness(records, CERTIFICATIONS.read(spark, input_dir))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from plantlake.functions.patterns import begins_like
 from plantlake.functions.text import after_last, before, null_if_empty
 from plantlake.operators.ranking import greatest_per_key
+from plantlake.sources.checkpoints import materialize
 from plantlake.sources.tables import HR_RECORDS
 
 # Prefixes of the sites whose people may not appear in reports.
@@ -77,3 +78,8 @@ def with_names(rows: DataFrame, directory: DataFrame) -> DataFrame:
 def worker_directory(spark: SparkSession, input_dir: str) -> DataFrame:
     """Reduce the HR history to one display-ready record per active worker."""
     return build_directory(HR_RECORDS.read(spark, input_dir))
+
+
+def read_addresses(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each worker's own and manager's sign-in address, computed once for jobs that read them several times."""
+    return materialize(worker_directory(spark, input_dir).select("employee_id", "work_email", "manager_email"))

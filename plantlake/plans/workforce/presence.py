@@ -1,5 +1,6 @@
 """Qualification joined to presence through anonymous keys, so that nobody is identified."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -9,6 +10,7 @@ from plantlake.config import AS_OF
 from plantlake.functions.identity import anonymous_key
 from plantlake.plans.badges.sessions import build_sessions, reliable
 from plantlake.plans.badges.swipes import KEY
+from plantlake.plans.workforce.people import EXCLUDED_SITES
 from plantlake.plans.workforce.records import read_reported_records
 from plantlake.plans.workforce.status import is_overdue, is_qualified
 from plantlake.sources.tables import SWIPES
@@ -39,7 +41,9 @@ def presence_by_standing(sessions: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
-def qualified_presence_by_shift(spark: SparkSession, input_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def qualified_presence_by_shift(
+    spark: SparkSession, input_dir: str, as_of: datetime = AS_OF, excluded_sites: Sequence[str] = EXCLUDED_SITES
+) -> DataFrame:
     """Show how much of each shift's presence comes from people with overdue training. Nothing is stored."""
     sessions = build_sessions(SWIPES.read(spark, input_dir), as_of)
-    return presence_by_standing(sessions, read_reported_records(spark, input_dir, as_of))
+    return presence_by_standing(sessions, read_reported_records(spark, input_dir, as_of, excluded_sites))

@@ -66,9 +66,12 @@ def as_records(current: DataFrame, employees: DataFrame, as_of: datetime = AS_OF
     return with_status(current.join(with_attributes(employees), "employee_id"), F.lit(as_of.date()))
 
 
-def read_reported_records(spark: SparkSession, input_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def read_reported_records(
+    spark: SparkSession, input_dir: str, as_of: datetime = AS_OF, excluded_sites: Sequence[str] = EXCLUDED_SITES
+) -> DataFrame:
     """The gold table's rows without finalized due dates, labels and names, which most reports don't need."""
-    return as_records(read_current(spark, input_dir), EMPLOYEES.read(spark, input_dir).where(in_scope()), as_of)
+    employees = EMPLOYEES.read(spark, input_dir).where(in_scope(excluded_sites))
+    return as_records(read_current(spark, input_dir), employees, as_of)
 
 
 def read_dated_records(spark: SparkSession, input_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -90,11 +93,18 @@ def with_labels(records: DataFrame, labels: DataFrame, locale: str = REPORT_LOCA
     return records.fillna(MISSING, ["certification_title", "certification_description"])
 
 
-def read_gold_of_all_sites(spark: SparkSession, input_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Gold rows before any site is excluded."""
+def as_gold(keyed_records: DataFrame, directory: DataFrame, labels: DataFrame) -> DataFrame:
+    """Dated records with their certification's label ids, as rows of the gold table."""
+    return with_assignment_method(with_labels(with_names(keyed_records, directory), labels)).select(*_GOLD_COLUMNS)
+
+
+def read_gold_of_all_sites(
+    spark: SparkSession, input_dir: str, as_of: datetime = AS_OF, directory: DataFrame | None = None
+) -> DataFrame:
+    """Gold rows before any site is excluded, with names from a worker directory, by default the input folder's."""
     keyed = with_certification_keys(read_dated_records(spark, input_dir, as_of), CERTIFICATIONS.read(spark, input_dir))
-    labelled = with_labels(with_names(keyed, worker_directory(spark, input_dir)), LABELS.read(spark, input_dir))
-    return with_assignment_method(labelled).select(*_GOLD_COLUMNS)
+    directory = worker_directory(spark, input_dir) if directory is None else directory
+    return as_gold(keyed, directory, LABELS.read(spark, input_dir))
 
 
 def current_assignments(spark: SparkSession, input_dir: str) -> DataFrame:

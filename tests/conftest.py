@@ -7,8 +7,10 @@ import pytest
 
 from plantlake.config import BROADCAST_BYTES, HOT_GROUP_ROWS
 from plantlake.session import build_session
+from plantlake.sources import tables
 from plantlake.sources.files import Files
 from tests.support import Stopped, arrow_table, write_inputs
+from tests.workforce_rows import REVISED
 
 
 @pytest.fixture(scope="session")
@@ -48,6 +50,24 @@ def inputs(spark, tmp_path_factory):
     return lambda rows: write_inputs(tmp_path_factory.mktemp("inputs"), rows)
 
 
+@pytest.fixture
+def company(inputs):
+    """Builds inputs around some assignments; employee E1 and each assigned item's first revision exist."""
+
+    def build(standalone=(), linked=(), intervals=None, more=None):
+        items = sorted({row["training_item_id"] for row in (*standalone, *linked)})
+        required = [("SOP", item, REVISED, interval) for item, interval in intervals or []]
+        defaults = {
+            tables.EMPLOYEES: [("E1", "SITE", "Operator")],
+            tables.TRAINING_ITEMS: [("SOP", item, REVISED, "1") for item in items],
+            tables.CERTIFICATIONS: [("CERT", "TITLE", None, required)],
+        }
+        assigned = {tables.TRAINING_ASSIGNMENTS: standalone, tables.CERTIFICATION_ASSIGNMENTS: linked}
+        return inputs({**defaults, **assigned, **(more or {})})
+
+    return build
+
+
 @pytest.fixture
 def output_dir(tmp_path):
     return str(tmp_path / "output")

@@ -4,54 +4,17 @@ from datetime import date, timedelta
 
 import pytest
 
+from plantlake.operators.checks import CheckFailed
 from plantlake.plans import workforce
 from plantlake.plans.workforce.access import Role, visible_records
 from plantlake.plans.workforce.compliance import headline_measures, team_compliance
+from plantlake.plans.workforce.release import CONTROL_COLUMNS, require_nothing_excluded
 from plantlake.sources import tables
 from plantlake.sources.checkpoints import materialize
 from plantlake.sources.warehouse import Warehouse
-from tests.support import Stopped, assert_matches_sql, at, values
-
-TODAY = date(2026, 4, 15)
-REVISED = date(2020, 1, 1)
-
-
-def assignment(item, employee="E1", **fields):
-    return {
-        "employee_id": employee,
-        "certification_id": "CERT",
-        "training_item_type": "SOP",
-        "training_item_id": item,
-        "revision_date": REVISED,
-        "assigned_by_type": "ADMIN",
-        "assignment_type": "REQUIRED",
-        "assigned_at": REVISED,
-        "completion_status_id": "S",
-        "active_flag": "Y",
-        **fields,
-    }
-
-
-def hr(employee, name="Ada Vale", manager="Moss, Bo", email=None, boss=None, flag="Y", updated="2026-01-01"):
-    return employee, name, manager, email, boss, flag, updated and at(updated), at("2026-02-01")
-
-
-@pytest.fixture
-def company(inputs):
-    """Builds inputs around some assignments; employee E1 and each assigned item's first revision exist."""
-
-    def build(standalone=(), linked=(), intervals=None, more=None):
-        items = sorted({row["training_item_id"] for row in (*standalone, *linked)})
-        required = [("SOP", item, REVISED, interval) for item, interval in intervals or []]
-        defaults = {
-            tables.EMPLOYEES: [("E1", "SITE", "Operator")],
-            tables.TRAINING_ITEMS: [("SOP", item, REVISED, "1") for item in items],
-            tables.CERTIFICATIONS: [("CERT", "TITLE", None, required)],
-        }
-        assigned = {tables.TRAINING_ASSIGNMENTS: standalone, tables.CERTIFICATION_ASSIGNMENTS: linked}
-        return inputs({**defaults, **assigned, **(more or {})})
-
-    return build
+from plantlake.sql_forms import sql_form
+from tests.support import Stopped, assert_matches_sql, assert_same_table, at, expected_rows, run_sql, values
+from tests.workforce_rows import REVISED, TODAY, assignment, hr
 
 
 def test_renewal_intervals_are_years_below_ten_and_days_from_there(spark, company):
@@ -187,6 +150,62 @@ def test_role_counts_equal_the_records_that_each_role_shows(spark, company):
     ]
 
 
+def test_each_role_gets_its_own_measures_and_one_user_their_records(spark, company, output_dir):
+    employees = [("BOSS", "A"), ("NEAR", "A"), ("FAR", "B"), ("HIDDEN", "X"), ("OTHER", "A")]
+    line = [hr("BOSS", email="boss@example.com"), hr("NO_PROFILE", email="new@example.com")]
+    line += [hr(report, boss="boss@example.com") for report in ("NEAR", "FAR", "HIDDEN")]
+    standalone = [assignment("I", employee, completed_at=TODAY) for employee, _ in employees]
+    linked = [assignment("I", "NEAR", due_at=REVISED), assignment("J", "FAR")]
+    folder = company(standalone, linked, more={tables.EMPLOYEES: employees, tables.HR_RECORDS: line})
+    assert values(workforce.signed_in_user_kpis(spark, folder, excluded_sites=["X"]).drop("principal")) == [
+        ("BOSS", "admin", 7, 6, 6, 4, 400 / 6, 5, 1, 3, 60),
+        ("BOSS", "directs", 5, 5, 4, 2, 50, 3, 1, 1, 100 / 3),
+        ("BOSS", "global", 6, 5, 5, 3, 60, 4, 1, 2, 50),
+        ("BOSS", "site", 4, 3, 3, 2, 200 / 3, 3, 1, 2, 200 / 3),
+        ("NO_PROFILE", "admin", 7, 0, 6, 4, 400 / 6, 5, 1, 3, 60),
+        ("NO_PROFILE", "directs", 0, 0, 0, 0, None, 0, 0, 0, None),
+        ("NO_PROFILE", "global", 6, 0, 5, 3, 60, 4, 1, 2, 50),
+        ("NO_PROFILE", "site", 0, 0, 0, 0, None, 0, 0, 0, None),
+    ]
+    own = workforce.signed_in_user_kpis(spark, folder, output_dir, principal=" Boss@example.com", role="site")
+    assert values(own, "access_role", "row_count") == [("site", 4)]
+    shown = Warehouse(spark, output_dir).read("visible_record")
+    assert values(shown, "employee_id") == [("BOSS",), ("NEAR",), ("NEAR",), ("OTHER",)]
+
+
+def test_a_release_equals_each_report_under_its_list_and_shows_no_excluded_person(spark, tiny_dir, output_dir):
+    prefixes = ["REGION_EXCLUDED_", run_sql(tiny_dir, "SELECT mode(site_code) FROM employee_profile")[0][0].as_py()]
+    allowed = " AND ".join(f"site_code NOT LIKE '{prefix}%'" for prefix in prefixes)
+    excluded = f"SELECT employee_id FROM employee_profile WHERE NOT coalesce({allowed}, false)"
+    released = workforce.workforce_reporting_release(spark, tiny_dir, output_dir, excluded_sites=prefixes)
+    controls = {row[0]: row[1:] for row in values(released)}
+    for name, column in CONTROL_COLUMNS.items():
+        stored = Warehouse(spark, output_dir).read(name).toArrow()
+        statement = sql_form(name).replace("site_code NOT LIKE 'REGION_EXCLUDED_%'", allowed)
+        statement += f" WHERE employee_id NOT IN ({excluded})" * ("employee_id" in stored.column_names)
+        assert_same_table(stored, run_sql(tiny_dir, statement))
+        assert controls[name] == (len(stored), sum(filter(None, stored[column].to_pylist())))
+
+
+@pytest.mark.parametrize(
+    ("column", "value"), [("site_code", "X-1"), ("employee_id", "E1"), ("worst_employee_id", "E2")]
+)
+def test_a_release_that_would_show_an_excluded_site_or_person_is_refused(frame, column, value):
+    employees = frame("employee_id string, site_code string", [("E1", "X-2"), ("E2", None)])
+    with pytest.raises(CheckFailed, match="excluded"):
+        require_nothing_excluded([frame(f"{column} string", [(value,), (None,)])], employees, ["X"])
+
+
+@pytest.mark.parametrize("name", [name for name in CONTROL_COLUMNS if name != "workforce_qualification_gold"])
+def test_each_report_takes_the_list_of_sites(spark, company, name):
+    linked = [assignment("I", completed_at=TODAY), assignment("J", due_at=REVISED)]
+    line = [hr("E1", manager=None, email="one@example.com", boss="two@example.com"), hr("E2", email="two@example.com")]
+    folder = company(linked=linked, intervals=[("I", "1")], more={tables.HR_RECORDS: line})
+    assert any(row[CONTROL_COLUMNS[name]] for row in expected_rows(folder, name))
+    report = getattr(workforce, name)(spark, folder, excluded_sites=["SI_E"])
+    assert not any(value for (value,) in values(report, CONTROL_COLUMNS[name]))
+
+
 def test_backlog_falls_due_today_and_unassigned_items_block_a_certification(spark, company):
     linked = [assignment("yearly", completed_at=date(2024, 1, 1)), assignment("instant", completed_at=TODAY)]
     folder = company(linked=linked, intervals=[("yearly", "1"), ("instant", "0.001"), ("never", None), (None, None)])
