@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, RegexTokenizer
+from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,18 +17,19 @@ from plantlake.sources.warehouse import Warehouse
 
 MODEL_NAME = "delay_reason_classifier"
 TRAINING_END = datetime(2026, 3, 15)
-_VOCABULARY_SIZE = 2**18
-# The end of a note counts as a word, so that the vocabulary is never empty.
-_WORD = r"\p{L}+|\z"
+# Words are hashed, so that every one counts and no vocabulary is gathered. Most of the features then
+# stay unused, and each is smoothed only lightly.
+_HASHED_FEATURES, _SMOOTHING = 2**16, 0.01
+_WORD = r"\p{L}+"
 
 
 def fit_classifier(coded_notes: DataFrame) -> PipelineModel:
     """A naive Bayes pipeline from ``note`` to ``predicted_reason``, fitted to notes with an ``actual_reason``."""
     codes = sorted(row.actual_reason for row in coded_notes.select("actual_reason").distinct().collect())
     stages = [
-        RegexTokenizer(inputCol="note", outputCol="words", pattern=_WORD, gaps=False, minTokenLength=0),
-        CountVectorizer(inputCol="words", outputCol="features", vocabSize=_VOCABULARY_SIZE),
-        NaiveBayes(),
+        RegexTokenizer(inputCol="note", outputCol="words", pattern=_WORD, gaps=False),
+        HashingTF(inputCol="words", outputCol="features", numFeatures=_HASHED_FEATURES),
+        NaiveBayes(smoothing=_SMOOTHING),
         IndexToString(inputCol="prediction", outputCol="predicted_reason", labels=codes),
     ]
     label = F.array_position(F.lit(codes), F.col("actual_reason")) - 1

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -16,8 +17,9 @@ from pyspark.sql import functions as F
 from plantlake.config import AS_OF
 from plantlake.functions.logic import flag
 from plantlake.models.registry import load_pipeline, publish_model
+from plantlake.operators.checks import CheckFailed
 from plantlake.plans.workforce.assignments import RECORD_KEY
-from plantlake.plans.workforce.people import in_scope
+from plantlake.plans.workforce.people import EXCLUDED_SITES, in_scope
 from plantlake.plans.workforce.records import read_dated_records
 from plantlake.sources.checkpoints import materialize
 from plantlake.sources.warehouse import Warehouse
@@ -31,6 +33,8 @@ _HASHED_FEATURES = 2**14
 # An employee's rate is shrunk as if they had this many more records that are exactly average.
 _PRIOR_RECORDS = 8
 _WEIGHT_PENALTY = 10.0
+# The fit ends when the loss has settled within the tolerance. One that hasn't after so many steps is refused.
+TOLERANCE, MAX_ITERATIONS = 1e-6, 2000
 
 
 def _log_odds(share: Column) -> Column:
@@ -48,7 +52,7 @@ class LateCompletionModel:
     employee_lateness: DataFrame
 
     @classmethod
-    def fit(cls, training: DataFrame) -> LateCompletionModel:
+    def fit(cls, training: DataFrame, max_iterations: int = MAX_ITERATIONS) -> LateCompletionModel:
         """Fit to records with a known ``was_late``; there must be at least one."""
         size, late = training.agg(F.count("*"), F.sum("was_late")).first()
         usual = (late + 1) / (size + 2)
@@ -63,9 +67,16 @@ class LateCompletionModel:
         others = lateness(F.col("late") - F.col("was_late"), F.col("seen") - 1)
         hasher = FeatureHasher(inputCols=list(_FEATURES), outputCol="features", numFeatures=_HASHED_FEATURES)
         regression = LogisticRegression(
-            labelCol="was_late", family="binomial", regParam=_WEIGHT_PENALTY / size, standardization=False, maxIter=30
+            labelCol="was_late",
+            family="binomial",
+            regParam=_WEIGHT_PENALTY / size,
+            standardization=False,
+            tol=TOLERANCE,
+            maxIter=max_iterations,
         )
         pipeline = Pipeline(stages=[hasher, regression]).fit(training.join(history, "employee_id").select("*", others))
+        if pipeline.stages[-1].summary.totalIterations >= max_iterations:
+            raise CheckFailed(f"the regression hasn't converged after {max_iterations} iterations")
         return cls(pipeline, history.select("employee_id", lateness(F.col("late"), F.col("seen"))))
 
     @classmethod
@@ -113,9 +124,11 @@ def late_completion_model(
     output_dir: str | None = None,
     as_of: datetime = AS_OF,
     training_end: date = TRAINING_END,
+    excluded_sites: Sequence[str] = EXCLUDED_SITES,
 ) -> DataFrame:
     """Learn from the records due before ``training_end``, and give each later one its chance of being late."""
-    records = materialize(assignment_traits(read_dated_records(spark, input_dir, as_of).where(in_scope()), as_of))
+    reported = read_dated_records(spark, input_dir, as_of).where(in_scope(excluded_sites))
+    records = materialize(assignment_traits(reported, as_of))
     is_training = F.col("training_due_at") < F.lit(training_end)
     training, later = records.where(is_training & F.col("was_late").isNotNull()), records.where(~is_training)
     if training.isEmpty():

@@ -2,15 +2,19 @@
 
 import random
 from datetime import date, timedelta
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from plantlake import models
-from plantlake.models.late_completion import LateCompletionModel, assignment_traits
+from plantlake.models.late_completion import MAX_ITERATIONS, LateCompletionModel, assignment_traits
 from plantlake.models.registry import load_pipeline
 from plantlake.models.remaining_time import RemainingTimeModel
 from plantlake.models.work_patterns import cluster_profiles
+from plantlake.operators.checks import CheckFailed
+from plantlake.plans.workforce.records import read_dated_records
+from plantlake.sources.checkpoints import materialize
 from plantlake.sources.tables import (
     COMPLIANCE_EVENTS,
     DELAY_FEED,
@@ -80,6 +84,15 @@ def test_remaining_time_learns_volume_and_line_and_can_be_loaded_again(spark, in
     assert again.first().predicted_hours == pytest.approx(predicted["UNFINISHED"])
 
 
+def test_remaining_time_beats_the_training_median_on_the_largest_sample(spark, sample_dir, output_dir):
+    scored = models.remaining_cycle_time_model(spark, str(Path(sample_dir).with_name("sf0.1")), output_dir)
+    errors = [
+        abs(actual - predicted) for actual, predicted in values(scored.dropna(), "actual_hours", "predicted_hours")
+    ]
+    baseline = Warehouse(spark, output_dir).read("remaining_cycle_time_model_quality").first().baseline_mae_hours
+    assert len(errors) >= 200 and np.mean(errors) <= 0.95 * baseline
+
+
 @pytest.mark.parametrize(("history", "expected"), [([], None), (lot("OLD", "2026-02-01"), pytest.approx(16.0))])
 def test_remaining_time_with_hardly_any_history(spark, inputs, history, expected):
     scored = models.remaining_cycle_time_model(spark, inputs({EVENT_LOG: history + lot("NEW", "2026-04-01", [7])}))
@@ -119,6 +132,15 @@ def test_late_completion_ranks_held_out_records_and_never_sees_their_outcome(spa
     assert (kept, missed) == (0, 1) and 0 < one == other < 1
 
 
+def test_the_late_completion_fit_ends_by_its_tolerance_or_is_refused(spark, sample_dir):
+    training = materialize(assignment_traits(read_dated_records(spark, sample_dir)).dropna(subset="was_late"))
+    summary = LateCompletionModel.fit(training).pipeline.stages[-1].summary
+    assert 3 < summary.totalIterations < MAX_ITERATIONS
+    assert summary.objectiveHistory[-1] == pytest.approx(summary.objectiveHistory[-2], rel=1e-6)
+    with pytest.raises(CheckFailed, match="converged"):
+        LateCompletionModel.fit(training, max_iterations=3)
+
+
 @pytest.mark.parametrize("history", ["mixed", "never late", "none"])
 def test_late_completion_learns_habits_and_copes_with_a_one_sided_history(spark, inputs, history):
     def assigned(person, item, due, late):
