@@ -1,7 +1,9 @@
 """The scheduled rebuild of all gold products."""
 
 from plantlake.plans.refresh.run import gold_refresh_run
+from plantlake.plans.refresh.sql_publish import gold_sql_publish
 
 __all__ = [
     "gold_refresh_run",
+    "gold_sql_publish",
 ]

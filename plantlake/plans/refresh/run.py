@@ -1,92 +1,22 @@
 """The scheduled run that rebuilds all four gold products for one reporting time."""
 
 import logging
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Sequence
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantlake.config import AS_OF
 from plantlake.functions.clock import moment
-from plantlake.plans.badges import paths, sessions
-from plantlake.plans.batches import gold as batch_gold
-from plantlake.plans.batches.events import read_events
-from plantlake.plans.batches.milestones import extract_milestones
-from plantlake.plans.batches.rules import GOLD
-from plantlake.plans.workforce import records
-from plantlake.plans.workforce.assignments import RECORD_KEY
-from plantlake.plans.workforce.people import in_scope
-from plantlake.plans.workforce.status import is_overdue
-from plantlake.sources.tables import DOOR_LOCATIONS, EVENT_LOG, SWIPES, WORKFORCE_TABLES
+from plantlake.plans.refresh.products import PRODUCTS, Product, Refresh
+from plantlake.plans.workforce.people import EXCLUDED_SITES
 from plantlake.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class Product:
-    """A gold table. The first column of its ``key`` is its subject; ``needs_attention`` marks rows to look at."""
-
-    name: str
-    table: str
-    key: tuple[str, ...]
-    build: Callable[[SparkSession, str, datetime], DataFrame]
-    needs_attention: Callable[[], Column]
-    checks: tuple[Callable[[DataFrame], None], ...] = ()
-
-
-def _map_points(spark: SparkSession, input_dir: str, as_of: datetime) -> DataFrame:
-    return paths.build_map_points(SWIPES.read(spark, input_dir), DOOR_LOCATIONS.read(spark, input_dir), as_of)
-
-
-def _sessions(spark: SparkSession, input_dir: str, as_of: datetime) -> DataFrame:
-    return sessions.flagged_first(sessions.build_sessions(SWIPES.read(spark, input_dir), as_of))
-
-
-def _batch_times(spark: SparkSession, input_dir: str, _as_of: datetime) -> DataFrame:
-    return extract_milestones(read_events(spark, input_dir), GOLD)
-
-
-def _qualifications(spark: SparkSession, input_dir: str, as_of: datetime) -> DataFrame:
-    return records.read_gold_of_all_sites(spark, input_dir, as_of).where(in_scope())
-
-
-PRODUCTS = (
-    Product(
-        "badge_pathing_points",
-        paths.MAP_POINT_TABLE,
-        paths.MAP_POINT_KEY,
-        _map_points,
-        needs_attention=lambda: F.col("has_coordinates") == 0,
-        checks=(paths.check_durations,),
-    ),
-    Product(
-        "badge_activity_sessions",
-        sessions.SESSION_TABLE,
-        sessions.SESSION_KEY,
-        _sessions,
-        needs_attention=lambda: F.col("data_quality_flag") == 1,
-    ),
-    Product(
-        "batch_process_times_gold",
-        batch_gold.GOLD_TABLE,
-        ("batch_id",),
-        _batch_times,
-        needs_attention=lambda: F.col("process_start_time").isNull(),
-    ),
-    Product(
-        "workforce_qualification_gold",
-        records.GOLD_TABLE,
-        RECORD_KEY,
-        _qualifications,
-        needs_attention=is_overdue,
-    ),
-)
-
-
 def _summary(product: Product, stored: DataFrame, as_of: datetime) -> DataFrame:
     return stored.agg(
         F.lit(product.name).alias("product"),
@@ -98,25 +28,31 @@ def _summary(product: Product, stored: DataFrame, as_of: datetime) -> DataFrame:
 
 
 def gold_refresh_run(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, as_of: datetime = AS_OF
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    as_of: datetime = AS_OF,
+    excluded_sites: Sequence[str] = EXCLUDED_SITES,
 ) -> DataFrame:
-    """Build, check and publish each gold product not yet finished for ``as_of``, and summarize all four.
+    """Build, check and publish each gold product not yet finished for these settings, and summarize all four.
 
-    Inputs whose schemas differ from the declared ones are refused before anything is built.
+    Each is also put into its fixed folder, where SQL tools read it. Inputs whose schemas differ from the declared
+    ones are refused before anything is built.
     """
-    for table in (SWIPES, DOOR_LOCATIONS, EVENT_LOG, *WORKFORCE_TABLES):
-        table.require_declared_schema(spark, input_dir)
+    refresh = Refresh(spark, input_dir, as_of, excluded_sites)
+    refresh.require_declared_schemas()
 
     warehouse = Warehouse(spark, output_dir)
+    settings = {"as_of": as_of.isoformat(), "excluded_sites": sorted(set(excluded_sites))}
     for product in PRODUCTS:
-        if warehouse.progress(product.name) == as_of.isoformat():
-            logger.info("%s is already built for %s", product.name, as_of)
+        if warehouse.progress(product.name) == settings:
+            logger.info("%s is already built for %s", product.name, settings)
             continue
         with warehouse.change() as change:
-            staged = change.replace(product.table, product.build(spark, input_dir, as_of), product.key)
-            for check in product.checks:
-                check(staged)
-            change.record(product.name, as_of.isoformat())
-        logger.info("published %s for %s", product.name, as_of)
+            staged = change.replace(product.table, product.build(refresh))
+            product.check(staged)
+            product.offer_to_sql(staged, warehouse.root, checked=True)
+            change.record(product.name, settings)
+        logger.info("published %s for %s", product.name, settings)
     summaries = [_summary(product, warehouse.read(product.table), as_of) for product in PRODUCTS]
     return reduce(DataFrame.unionByName, summaries)

@@ -1,14 +1,21 @@
 from pathlib import Path
 
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 
 from plantlake.cli import main
 from plantlake.jobs import JOBS
-from plantlake.plans.refresh import gold_refresh_run
-from plantlake.plans.refresh.run import PRODUCTS
-from plantlake.sources.tables import SWIPES, RawTable, SchemaMismatch
+from plantlake.plans.refresh import gold_refresh_run, gold_sql_publish
+from plantlake.plans.refresh.products import PRODUCTS
+from plantlake.plans.refresh.sql_publish import count_changes
+from plantlake.sources.tables import ALL_TABLES, SWIPES, RawTable, SchemaMismatch
 from plantlake.sources.warehouse import Warehouse
-from tests.support import Stopped, add_file, assert_matches_sql, at, values
+from tests.support import Stopped, add_file, assert_matches_sql, at, expected_rows, values
+
+
+def in_plain_sql(spark, output_dir, product):
+    return spark.newSession().sql(f"SELECT * FROM parquet.`{output_dir}/current/{product.name}`")
 
 
 def test_refresh_builds_only_what_is_unfinished(spark, tiny_dir, inputs, output_dir, stop_before_publishing):
@@ -25,11 +32,49 @@ def test_refresh_builds_only_what_is_unfinished(spark, tiny_dir, inputs, output_
     assert {table: resumed.read(table).inputFiles() for table in finished} == finished
     for product in PRODUCTS:
         assert_matches_sql(resumed.read(product.table), product.name, tiny_dir)
+        assert_matches_sql(in_plain_sql(spark, output_dir, product), product.name, tiny_dir)
 
     next_day = gold_refresh_run(spark, inputs({}), output_dir, at("2026-04-16 12:00"))
     assert values(next_day.drop("product")) == [(at("2026-04-16 12:00"), 0, 0, 0)] * 4
 
 
+def test_a_finished_refresh_is_redone_for_another_list_of_sites(spark, tiny_dir, output_dir):
+    def published_sites(*arguments):
+        main(["run", "gold_refresh_run", "--input", tiny_dir, "--output", output_dir, *arguments])
+        stored = Warehouse(spark, output_dir).read("workforce_qualification_gold")
+        readers = stored, spark.table("workforce_qualification_gold"), in_plain_sql(spark, output_dir, PRODUCTS[-1])
+        return {site for rows in readers for (site,) in values(rows, "site_code")}
+
+    sites = published_sites()
+    assert published_sites("--excluded-sites", "REGION_EXCLUDED_", min(sites)) == sites - {min(sites)}
+
+
+def test_sql_readers_get_the_current_rows_and_each_refresh_accounts_for_its_changes(
+    spark, tiny_dir, inputs, output_dir
+):
+    tables = {table: pq.read_table(table.path(tiny_dir)) for table in ALL_TABLES}
+    arrived = pc.field("loaded_at") < at("2026-04-12")
+    early = inputs(
+        {table: rows.filter(arrived) if "loaded_at" in table.schema else rows for table, rows in tables.items()}
+    )
+    report, expected = values(gold_sql_publish(spark, tiny_dir, output_dir)), []
+    for product in PRODUCTS:
+        assert_matches_sql(in_plain_sql(spark, output_dir, product), product.name, tiny_dir)
+        old = {}
+        for number, folder in enumerate((early, tiny_dir), start=1):
+            new = {tuple(map(row.get, product.key)): row for row in expected_rows(folder, product.name)}
+            changed = sum(new[key] != old[key] for key in new.keys() & old)
+            expected.append((number, product.name, len(new), len(new.keys() - old), len(old.keys() - new), changed))
+            old = new
+    assert report == sorted(expected) and any(row[-1] for row in report)
+
+
+def test_null_keys_and_values_compare_as_equal(frame):
+    old = frame("a string, b int, n int", [(None, 1, None), ("x", None, 1), ("y", 1, None), ("gone", 1, 1)])
+    new = frame("a string, b int, n int", [(None, 1, None), ("x", None, None), ("y", 1, 2), (None, None, None), ("z",)])
+    assert values(count_changes(new, old, ["a", "b"])) == [(5, 2, 1, 2)]
+
+
 def test_refresh_refuses_a_drifted_file_before_writing_anything(spark, inputs, output_dir):
     folder = add_file(Path(inputs({})), RawTable(SWIPES.name, f"{SWIPES.schema}, reader_firmware string"), [])
     with pytest.raises(SchemaMismatch, match="reader_firmware"):
