@@ -16,17 +16,20 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
+from plantlake.config import shuffle_partitions
 from plantlake.llm.columns import unused_name
 from plantlake.llm.shingles import TensoredBanding, largest_partner, linked_groups, shingle_set, words_of
 from plantlake.llm.tasks import annotate_each
 from plantlake.operators.components import connected_components
-from plantlake.operators.joins import Lookup, join_lookup
+from plantlake.operators.joins import Lookup, join_spreading_hot_keys
 from plantlake.sources.checkpoints import materialize
 
+_SLICES_PER_PARTITION = 8
+_BLOCK_DOCUMENTS = 4000
 _HASHES = pa.list_(pa.int64())
 _SKETCH = pa.struct({"size": pa.int64(), "wording": pa.binary(), "halves": _HASHES})
 _SET = pa.struct({"shingles": _HASHES})
@@ -44,34 +47,46 @@ def _set(length: int, text: bytes) -> tuple:
     return (shingle_set(words_of(text), length).view(np.int64),)
 
 
-def _with_representatives(sketches: DataFrame) -> DataFrame:
-    wordings = sketches.groupBy("wording").agg(F.min("doc_id").alias("representative"), F.count("*").alias("rows"))
-    joined = join_lookup(sketches, wordings.where("rows > 1").drop("rows"), "wording")
-    return joined.withColumn("representative", F.coalesce("representative", "doc_id"))
+def _with_totals(rows: DataFrame, key: str, keep: str = "true", **totals: Column) -> DataFrame:
+    """The rows of the keys whose aggregates meet a condition, with these aggregates.
+
+    A key's rows are dealt into slices by document, and only the aggregates travel to each slice, so a key may
+    have any number of rows. ``rows`` is read twice.
+    """
+    slices = _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    sliced = rows.withColumn("slice", F.pmod(F.xxhash64("doc_id"), F.lit(slices)))
+    named = [total.alias(name) for name, total in totals.items()]
+    per_key = sliced.groupBy(key).agg(F.collect_set("slice").alias("slice"), *named)
+    per_slice = per_key.where(keep).withColumn("slice", F.explode("slice"))
+    return sliced.join(per_slice.hint("merge"), [key, "slice"]).drop("slice")
 
 
 def _bucket_members(sketches: DataFrame, banding: TensoredBanding) -> DataFrame:
     """``bucket``, ``doc_id`` and ``size`` wherever documents meet, and the bucket's most typical one as ``pivot``."""
     # A table key is shared only if both its halves are, so most documents never make their table keys.
-    halves = sketches.select("doc_id", "size", "wording", F.posexplode("halves").alias("position", "half"))
-    shared = join_lookup(halves, halves.groupBy("half").count().where("count > 1"), "half", "inner")
-    documents = shared.groupBy("doc_id", "size", "wording").agg(
-        F.map_from_entries(F.collect_set(F.struct("position", "half"))).alias("halves"),
-        F.sum("count").alias("typicality"),
+    halves = sketches.select("doc_id", "size", F.posexplode("halves").alias("position", "half"))
+    shared = _with_totals(halves, "half", "holders > 1", holders=F.count("*"))
+    collection = F.floor(F.col("position") / banding.halves_per_collection).alias("collection")
+    documents = shared.groupBy("doc_id", "size").agg(
+        F.collect_set(F.struct(collection, "half")).alias("halves"), F.sum("holders").alias("typicality")
+    )
+    partners = F.filter(
+        "halves", lambda other: (other.collection == F.col("collection")) & (other.half > F.col("half"))
+    )
+    keyed = (
+        materialize(documents)
+        .select("*", F.inline("halves"))
+        .withColumn("partner", F.explode(partners["half"]))
+        .selectExpr("xxhash64(half, partner) AS bucket", "doc_id", "size", "struct(typicality, doc_id) AS rank")
     )
-    pairs = ", ".join(f"halves[{left}] ^ halves[{right}]" for left, right in banding.tables)
-    keys = F.explode(F.expr(f"array_compact(array({pairs}))")).alias("bucket")
-    keyed = materialize(documents).select("doc_id", "size", F.struct("typicality", "doc_id").alias("rank"), keys)
-    buckets = keyed.groupBy("bucket").agg(F.max("rank").alias("pivot"), F.count("*").alias("members"))
-    return join_lookup(keyed.drop("rank"), buckets.where("members > 1").drop("members"), "bucket", "inner")
+    members = _with_totals(keyed, "bucket", "members > 1", pivot=F.max("rank"), members=F.count("*"))
+    return members.drop("rank", "members")
 
 
 def _in_blocks(documents: DataFrame, family: str, block_shingles: int) -> DataFrame:
-    """Deal the documents of each family into ``blocks`` blocks of about so many shingles."""
-    # Short documents count for more than they hold, which bounds the number of documents in a block too.
-    blocks = F.ceil(F.sum(F.col("size") / block_shingles + 1 / 4000)).alias("blocks")
-    split = join_lookup(documents, documents.groupBy(family).agg(blocks).where("blocks > 1"), family)
-    split = split.fillna({"blocks": 1})
+    """Deal the documents of each family into blocks of about so many shingles."""
+    blocks = F.ceil(F.sum(F.col("size") * _BLOCK_DOCUMENTS + block_shingles) / (block_shingles * _BLOCK_DOCUMENTS))
+    split = _with_totals(documents, family, blocks=blocks)
     return split.withColumn("block", F.xxhash64(family, F.pmod(F.xxhash64("doc_id"), "blocks")))
 
 
@@ -86,8 +101,7 @@ def _link_block(threshold: Fraction, block: pa.Table) -> pa.Table:
 
 def _link_blocks(seats: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     schema = seats.withColumn("group", F.col("doc_id")).schema.toNullable()
-    seated = join_lookup(sets, seats, "doc_id", "inner")
-    return seated.groupBy("block").applyInArrow(lambda block: _link_block(threshold, block), schema)
+    return sets.join(seats, "doc_id").groupBy("block").applyInArrow(lambda block: _link_block(threshold, block), schema)
 
 
 def _link_around_anchors(candidates: DataFrame, sets: DataFrame, threshold: Fraction, block_shingles: int) -> DataFrame:
@@ -103,38 +117,41 @@ def _unsettled(members: DataFrame) -> DataFrame:
     """Members of buckets that span several blocks and several groups; ``leading`` if in the pivot's group."""
     pivot_group = F.min(F.when(F.col("doc_id") == F.col("pivot.doc_id"), F.col("group")))
     is_open = (F.min("block") != F.max("block")) & (F.min("group") != F.max("group"))
-    buckets = members.groupBy("bucket").agg(pivot_group.alias("pivot_group"), is_open.alias("is_open"))
-    unsettled = join_lookup(members, buckets.where("is_open"), "bucket", "inner")
+    unsettled = _with_totals(members, "bucket", "is_open", pivot_group=pivot_group, is_open=is_open)
     return unsettled.selectExpr("bucket", "doc_id", "size", "anchor", "group", "group = pivot_group AS leading")
 
 
-def _with_reach(suspects: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+def _with_shared_shingles(suspects: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The suspects whose group has enough shingles in common with other groups, and that number as ``shared``."""
-    grouped = join_lookup(sets, suspects.select("doc_id", "group"), "doc_id", "inner")
+    grouped = sets.join(suspects.select("doc_id", "group"), "doc_id")
     shingles = grouped.select("group", F.explode("shingles").alias("shingle")).distinct()
     owners = shingles.groupBy("shingle").agg(F.min("group").alias("group"), F.count("*").alias("groups"))
     changes = shingles.selectExpr("group", "1 AS change").union(owners.where("groups = 1").selectExpr("group", "-1"))
-    counted = join_lookup(suspects, changes.groupBy("group").agg(F.sum("change").alias("shared")), "group")
+    offers = changes.groupBy("group").agg(F.sum("change").alias("offer"))
+    both = materialize(suspects.unionByName(offers, allowMissingColumns=True))
+    counted = _with_totals(both, "group", shared=F.max("offer"))
     return counted.where(F.col("shared") * threshold.denominator >= F.col("size") * threshold.numerator)
 
 
 def _link_across_blocks(members: DataFrame, sets: DataFrame, threshold: Fraction, block_shingles: int) -> DataFrame:
     """Finish the unsettled buckets: a document visits each block in which a bucket mate could link with it."""
     members = materialize(_unsettled(members))
-    suspects = materialize(members.groupBy("doc_id", "anchor", "group").agg(F.min("size").alias("size")))
+    suspects = members.groupBy("doc_id", "anchor", "group").agg(F.min("size").alias("size"))
     # Those linked to their anchor are kept apart from the strays, so that their blocks needn't meet each other.
     family = F.xxhash64("anchor", F.col("group") == F.col("anchor"))
-    homes = _in_blocks(_with_reach(suspects, sets, threshold).withColumn("family", family), "family", block_shingles)
-    members = join_lookup(members, homes.select("doc_id", "shared", "block"), "doc_id", "inner")
-    members = members.withColumn("reach", largest_partner(F.col("size"), F.least("size", "shared"), threshold))
+    suspects = materialize(_with_shared_shingles(suspects, sets, threshold).withColumn("family", family))
+    homes = _in_blocks(suspects, "family", block_shingles).select("doc_id", "shared", "block")
+    reach = largest_partner(F.col("size"), F.least("size", "shared"), threshold)
+    members = materialize(members.join(homes, "doc_id").withColumn("reach", reach))
 
+    # Members of the pivot's group, which may be nearly all, only visit blocks that hold others.
     hosts = members.groupBy("bucket", "leading", F.col("block").alias("host")).agg(
         F.min("size").alias("host_size"), F.max("reach").alias("host_reach")
     )
     receives_leading = F.explode(F.when(F.col("leading"), F.lit([False])).otherwise(F.lit([False, True])))
     hosts = hosts.withColumn("leading", receives_leading).withColumn("door", F.xxhash64("bucket", "leading"))
     visitors = members.withColumn("door", F.xxhash64("bucket", "leading"))
-    visits = join_lookup(visitors, hosts.drop("bucket", "leading"), "door", "inner")
+    visits = join_spreading_hot_keys(visitors, hosts.drop("bucket", "leading").hint("merge"), "door", "inner")
     meeting = F.xxhash64(F.least("block", "host"), F.greatest("block", "host"))
     seats = visits.where("size <= host_reach AND host_size <= reach").select(
         "doc_id", F.lit(None).cast("long").alias("anchor"), meeting.alias("block")
@@ -143,9 +160,8 @@ def _link_across_blocks(members: DataFrame, sets: DataFrame, threshold: Fraction
 
 
 def _smallest_reachable(links: DataFrame) -> DataFrame:
-    components = connected_components(links)
-    smallest = components.groupBy("component").agg(F.min("node").alias("component_id"))
-    return join_lookup(components, smallest, "component").selectExpr("node AS doc_id", "component_id")
+    components = connected_components(links).toDF("doc_id", "component")
+    return _with_totals(components, "component", component_id=F.min("doc_id"))
 
 
 def near_duplicate_components(
@@ -172,20 +188,21 @@ def near_duplicate_components(
     limit = Fraction(str(threshold))
     texts = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     sketches = materialize(annotate_each(texts, "text", partial(_sketch, shingle_words, banding), _SKETCH).drop("text"))
-    linkable = _with_representatives(sketches.where("size > 0 AND doc_id IS NOT NULL"))
+    linkable = sketches.where("size > 0 AND doc_id IS NOT NULL")
+    linkable = materialize(_with_totals(linkable, "wording", representative=F.min("doc_id")))
 
-    members = _bucket_members(linkable.where("doc_id = representative"), banding)
+    members = materialize(_bucket_members(linkable.where("doc_id = representative"), banding))
     anchored = members.groupBy("doc_id").agg(F.max("size").alias("size"), F.max("pivot")["doc_id"].alias("anchor"))
     candidates = Lookup(anchored, "doc_id")
     candidate_texts = candidates.join(texts, "inner").select("doc_id", "text").distinct()
     sets = materialize(annotate_each(candidate_texts, "text", partial(_set, shingle_words), _SET).drop("text"))
-    within_blocks = Lookup(_link_around_anchors(candidates.rows, sets, limit, block_shingles), "doc_id")
-    across_blocks = _link_across_blocks(within_blocks.join(members), sets, limit, block_shingles)
+    within_blocks = materialize(_link_around_anchors(candidates.rows, sets, limit, block_shingles))
+    across_blocks = _link_across_blocks(members.join(within_blocks, "doc_id"), sets, limit, block_shingles)
 
     links = linkable.select("doc_id", "representative")
-    links = links.union(within_blocks.rows.select("doc_id", "group")).union(across_blocks.select("doc_id", "group"))
+    links = links.union(within_blocks.select("doc_id", "group")).union(across_blocks.select("doc_id", "group"))
     component = F.coalesce("component_id", "doc_id")
-    return join_lookup(sketches.select("doc_id", "size"), _smallest_reachable(links), "doc_id").select(
+    return sketches.join(_smallest_reachable(links), "doc_id", "left").select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         component.alias("component_id"),

@@ -3,7 +3,6 @@
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import cache
-from itertools import combinations
 
 import numpy as np
 from xxhash import xxh3_64_intdigest
@@ -48,13 +47,6 @@ class TensoredBanding:
     halves_per_collection: int = 10
     collections: int = 3
 
-    @property
-    def tables(self) -> list[tuple[int, int]]:
-        """For each table, the positions of the two half keys that make its key."""
-        size = self.halves_per_collection
-        starts = range(0, size * self.collections, size)
-        return [pair for start in starts for pair in combinations(range(start, start + size), 2)]
-
     def miss_probability(self, similarity: float) -> float:
         """The chance that two sets of this Jaccard similarity meet in no table."""
         agree, size = similarity**self.hashes_per_half, self.halves_per_collection
