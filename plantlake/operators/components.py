@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from plantlake.operators.joins import Lookup
 from plantlake.sources.checkpoints import materialize
 
+# The first passes rank by the nodes themselves, which collapses stars and dense groups around their smallest.
+_PASSES_BY_NODE = 4
+
 
 def _proper_edges(edges: DataFrame) -> DataFrame:
     ends = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
@@ -19,8 +22,7 @@ def _proper_edges(edges: DataFrame) -> DataFrame:
 
 def _merge_targets(edges: DataFrame, attempt: int) -> Lookup:
     def ranked(end: str) -> Column:
-        # The first pass ranks by the nodes themselves, which collapses a star around its smallest node.
-        rank = F.xxhash64(F.lit(attempt), end) if attempt else F.lit(0)
+        rank = F.lit(0) if attempt < _PASSES_BY_NODE else F.xxhash64(F.lit(attempt), end)
         return F.struct(rank.alias("rank"), F.col(end).alias("node"))
 
     ends = edges.select(F.explode(F.array("a", "b")).alias("old"), F.least(ranked("a"), ranked("b")).alias("best"))

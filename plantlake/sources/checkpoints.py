@@ -22,4 +22,17 @@ def shared_folder(spark: SparkSession) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and cut their lineage, for results that are read again or iterated on."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    return _without_runaway_estimate(rows.checkpoint())
+
+
+def _without_runaway_estimate(stored: DataFrame) -> DataFrame:
+    """Let a checkpoint forget a size estimate that has become meaningless.
+
+    Spark estimates a join as the product of its sides' sizes, and a checkpoint inherits that. In a loop the
+    number's digits multiply with every pass, until computing it takes minutes and fills the heap.
+    """
+    execution, spark = stored._jdf.queryExecution(), stored.sparkSession
+    if execution.analyzed().stats().sizeInBytes() < 2**63:
+        return stored
+    same_rows = spark._jsparkSession.internalCreateDataFrame(execution.toRdd(), stored._jdf.schema(), False)
+    return DataFrame(same_rows, spark)

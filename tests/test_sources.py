@@ -1,3 +1,5 @@
+from collections import Counter
+from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,6 +9,7 @@ from pyspark.sql import functions as F
 from plantlake.config import BROADCAST_BYTES
 from plantlake.operators.checks import CheckFailed
 from plantlake.sources.checkpoints import materialize, shared_folder
+from plantlake.sources.incremental import DailyTable, KeyedTable
 from plantlake.sources.loads import apply_loads, loads_cut_at
 from plantlake.sources.tables import LABELS, RawTable, SchemaMismatch
 from plantlake.sources.warehouse import Warehouse
@@ -21,7 +24,7 @@ def test_publishing_replaces_a_table_and_leaves_its_readers_their_files(spark, f
     reopened = Warehouse(spark, output_dir)
     assert values(reopened.read("t")) == [("b", 2)]
     assert values(earlier) == [("a", 1)]
-    assert {Path(file).name for file in reopened.retired_files()} == {Path(file).name for file in earlier.inputFiles()}
+    assert [Path(folder).name for folder in reopened.retired_folders()] == [Path(earlier.inputFiles()[0]).parent.name]
 
 
 def test_a_failed_change_publishes_nothing(spark, frame, output_dir):
@@ -42,33 +45,51 @@ def test_a_second_writer_is_refused(spark, frame, output_dir):
         other.publish("t", frame(PAIRS, [("b", 2)]))
 
 
-def test_merge_rewrites_only_the_files_that_hold_its_keys(spark, frame, output_dir):
-    warehouse = Warehouse(spark, output_dir)
+def summed(rows):
+    return rows.groupBy(*rows.drop("n").columns).agg(F.sum("n").alias("n"))
+
+
+def test_a_daily_table_rewrites_only_the_days_that_a_load_reaches(spark, frame, output_dir):
+    warehouse, table, schema = Warehouse(spark, output_dir), DailyTable("t", "time"), "time timestamp_ntz, n bigint"
+    old, midnight, new = at("2026-03-07 23:59"), at("2026-03-08"), at("2026-03-09")
     with warehouse.change() as change:
-        settled = change.append("t", frame(PAIRS, [("old", 1)]).coalesce(1))
-        change.append("t", frame(PAIRS, [("a", 1), (None, 1)]).coalesce(1))
+        table.merge(change, frame(schema, [(old, 1), (midnight, 1)]))
+    settled = warehouse.read("t", ["2026-03-07"]).inputFiles()
     with warehouse.change() as change:
-        arrived = frame(PAIRS, [(None, 5), ("new", 2)])
-        revised = change.merge("t", arrived, ["key"], lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")))
-    assert values(revised) == [(None, 6), ("new", 2)]
-    assert values(warehouse.read("t")) == [(None, 6), ("a", 1), ("new", 2), ("old", 1)]
-    assert set(settled.inputFiles()) < set(warehouse.read("t").inputFiles())
+        revised = table.merge(change, frame(schema, [(midnight, 5), (new, 2)]), summed)
+    assert values(revised) == [(midnight, 6), (new, 2)]
+    assert values(warehouse.read("t")) == [(old, 1), (midnight, 6), (new, 2)]
+    assert settled and set(settled) < set(warehouse.read("t").inputFiles())
+    assert [Path(folder).name for folder in warehouse.retired_folders()] == ["part=2026-03-08"]
+    with pytest.raises(ValueError, match="displace"), warehouse.change() as change:
+        table.revise(change, ["2026-03-09"], frame(schema, [(old, 9)]))
 
 
 def test_replacing_keys_can_delete_every_row(spark, frame, output_dir):
-    warehouse = Warehouse(spark, output_dir)
-    warehouse.publish("t", frame(PAIRS, [("a", 1), ("a", 2)]))
+    warehouse, table, schema = Warehouse(spark, output_dir), DailyTable("t", "time"), "key string, time timestamp_ntz"
     with warehouse.change() as change:
-        change.replace_keys("t", frame("key string", [("a",)]), frame(PAIRS, []))
-    assert warehouse.read("t").columns == ["key", "n"] and warehouse.read("t").isEmpty()
+        table.merge(change, frame(schema, [("a", at("2026-02-02")), (None, at("2026-02-02"))]))
+        table.replace_keys(change, ["2026-02-02"], frame("key string", [("a",), (None,)]), frame(schema, []))
+    assert warehouse.read("t").columns == ["key", "time"] and warehouse.read("t").isEmpty()
 
 
-@pytest.mark.parametrize("cluster_by", [[], ["key"]])
-def test_compacting_keeps_the_rows_in_fewer_files(spark, frame, output_dir, cluster_by):
-    rows, warehouse = [(key, 1) for key in "abcdef"], Warehouse(spark, output_dir)
-    warehouse.publish("t", frame(PAIRS, rows).repartition(6))
-    warehouse.compact("t", cluster_by)
-    assert (values(warehouse.read("t")), len(warehouse.read("t").inputFiles())) == (rows, 1)
+def test_many_upserts_leave_few_folders_and_never_rewrite_the_first(spark, frame, output_dir, monkeypatch):
+    monkeypatch.setattr("plantlake.sources.warehouse.FOLDERS_PER_GENERATION", 3)
+    table, folders = KeyedTable("t", summed), []
+    for number in range(12):
+        with Warehouse(spark, output_dir).change() as change:
+            table.upsert(change, frame(PAIRS, [(None, 1), ("ab"[number % 2], number)]))
+            folders.append({Path(file).parent for file in change.read(table.stored_name).inputFiles()})
+    assert list(map(len, folders)) == [1, 2, 3, 2, 3, 4, 3, 4, 5, 2, 3, 4] and folders[0] < folders[-1]
+    assert values(table.read(Warehouse(spark, output_dir))) == [(None, 12), ("a", 30), ("b", 36)]
+
+
+def test_the_record_of_many_loads_stays_small_and_no_folder_lists_all_manifests(spark, output_dir):
+    applied, loads = [], loads_cut_at(*(at("2026-01-01") + timedelta(hours=hour) for hour in range(1002)))
+    for _ in range(2):
+        apply_loads(Warehouse(spark, output_dir), "job", loads, lambda _, load: applied.append(load.number))
+    assert applied == list(range(1, 1004)) and len(Warehouse(spark, output_dir).progress("job loads")) == 100
+    assert max(Counter(file.parent for file in Path(output_dir).rglob("*.json")).values()) < 1000
 
 
 def test_every_row_belongs_to_exactly_one_load(frame):
@@ -126,3 +147,10 @@ def test_a_cluster_must_name_its_shared_folder(master):
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_size_estimates_do_not_compound_over_the_passes_of_a_loop(spark):
+    rows = spark.range(1000)
+    for _ in range(4):
+        rows = materialize(rows.join(rows, "id").join(rows, "id"))
+    assert rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 2**63 and rows.count() == 1000
