@@ -58,13 +58,13 @@ class ArticleReader:
         if term.label in (PROSE_TAGS - {"ul", "ol"}) | {TEXT} or term.tag in TABLE_PARTS | {"h1"}:
             return False
         has_fixed_field = any(slot.chars and not self._prose[slot] for slot in term.walk())
-        is_record = term.tag == "article" or term.tag == "div" and term.loop and has_fixed_field
+        is_record = term.tag == "article" or term.tag == "div" and term.is_iterated and has_fixed_field
         return is_record or 2 * self._prose[term] < self._chars[term]
 
     def _article_slots(self, body: Term) -> set[Term]:
         ancestry = self._ancestry(body)
         # A repeated body is one of the article's sections.
-        fallback = ancestry[1] if body.loop else body
+        fallback = ancestry[1] if body.is_iterated else body
         article = next((term for term in ancestry if term.tag in _ARTICLE_TAGS), fallback)
         slots, pending = set(), [article]
         while pending:

@@ -99,12 +99,13 @@ class _TreeBuilder:
         self._open = [("body", self.root, False)]
         self._open_tags = Counter()
         self._labels = set()
-        self._pieces, self._link_chars, self._in_link = [], 0, False
+        self._pieces, self._link_chars, self._in_link, self._at_line_start = [], 0, False, False
 
     def text(self, raw: str) -> None:
         if not self._open[-1][2]:
             self._pieces.append(unescape(_OVERLONG_REFERENCE.sub(r"&#\1", raw)) if "&" in raw else raw)
             self._link_chars += self._in_link * len(self._pieces[-1])
+            self._at_line_start &= raw.isspace()
 
     def end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
@@ -117,10 +118,11 @@ class _TreeBuilder:
             while self._open[-1][0] == "p" or self._open[-1][0] in _ENDS_SIBLING.get(tag, ()):
                 self._close()
             self._push(tag, self._new_element(tag, attributes), self._open[-1][2])
+        elif tag == "hr" or tag == "br" and self._at_line_start:
+            self.end_block()
         elif tag == "br":
             self.text(" ")
-        elif tag == "hr":
-            self.end_block()
+            self._at_line_start = True
         elif tag == "a":
             self._in_link = "href" in attributes.lower()
         elif (tag in _UNREAD_TAGS or tag in ("span", "ins")) and not attributes.endswith("/"):
@@ -174,7 +176,7 @@ def _settle(node: Node, page_chars: int) -> bool:
 
 
 def parse(html: str) -> Node:
-    """The body of a page. Missing end tags are supplied, and stray ones only end a block."""
+    """The body of a page. Missing end tags are supplied, and stray ones end a block, as an empty line does."""
     builder, position = _TreeBuilder(), 0
     for markup in _MARKUP.finditer(html):
         if markup.start() > position:

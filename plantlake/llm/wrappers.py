@@ -56,6 +56,7 @@ class Term:
     is_optional: bool = False
     loop: int = 0
     occurrences: int = 0
+    repeats: int = 0
     chars: int = 0
     link_chars: int = 0
     wording: int | None = None
@@ -67,6 +68,11 @@ class Term:
         """Whether this is the template's own text. Copies of one article are no evidence of that."""
         return self.story == VARIOUS and self.wording != VARIOUS
 
+    @property
+    def is_iterated(self) -> bool:
+        """Whether a good part of its occurrences are further rounds of its group within one parent."""
+        return 5 * self.repeats >= self.occurrences
+
     def walk(self) -> Iterator[Term]:
         """This term and all within it."""
         pending = [self]
@@ -89,7 +95,10 @@ class Term:
             self.link_chars += node.link_chars
             texts[self].append(node.text)
         else:
+            met = set()
             for term, child in zip(self._align(node.children), node.children):
+                term.repeats += term in met
+                met.add(term)
                 term._add_node(child, texts)
         self.occurrences += 1
 
@@ -100,6 +109,7 @@ class Term:
             ours.is_optional |= theirs.is_optional
             ours.add_wrapper(theirs)
         self.occurrences += other.occurrences
+        self.repeats += other.repeats
         self.chars += other.chars
         self.link_chars += other.link_chars
         self.wording, self.story = _agreed(self.wording, other.wording), _agreed(self.story, other.story)

@@ -28,8 +28,10 @@ LAYOUTS = {
         <div class="k6"><h3>Readers say</h3>{comments}</div><div class="k7">{short}</div></div>""",
     "no classes": """<div><ul>{links}</ul></div><div><h1>{title}</h1>{body}</div><div>{comments}</div>
         <div><p>{legal}</p></div>""",
-    "tables in a form": """<form><table><tr><td><ul>{links}</ul><td><h1>{title}</h1>{body}<tr><td>{legal}</table></form>""",
-    "comments inside": """<article><h1>{title}</h1><section>{body}</section><div class="k9">{comments}</div></article>""",
+    "tables in a form": """<form><table><tr><td><ul>{links}</ul><td><h1>{title}</h1>{body}
+        <tr><td>{legal}</table></form>""",
+    "comments inside": """<article><h1>{title}</h1><section>{body}</section>
+        <div class="k9">{comments}</div></article>""",
 }
 
 
@@ -62,10 +64,10 @@ def wrapper_of(*pages):
 def describes(term, node):
     """Whether the expression matches a page, by Python's own regular expressions."""
     by_label = {child.label: child for child in term.children}
-    pattern = "".join(
-        f"(?:{''.join(f'(?:<{re.escape(child.label)}>)' + '?' * child.is_optional for child in group)}){'+' * bool(loop)}"
-        for loop, group in groupby(term.children, lambda child: child.loop)
-    )
+    pattern = ""
+    for loop, group in groupby(term.children, lambda child: child.loop):
+        members = "".join(f"(?:<{re.escape(child.label)}>){'?' * child.is_optional}" for child in group)
+        pattern += f"(?:{members})+" if loop else members
     matches = re.fullmatch(pattern, "".join(f"<{child.label}>" for child in node.children))
     return bool(matches) and all(describes(by_label[child.label], child) for child in node.children)
 
@@ -81,10 +83,12 @@ def test_mismatches_become_slots_optionals_and_repeats():
 
 def test_a_wrapper_describes_all_its_pages_however_they_were_divided():
     def statistics(term):
-        return term.label, term.occurrences, term.chars, term.wording, term.story, sorted(map(statistics, term.children))
+        own = term.label, term.occurrences, term.repeats, term.chars, term.wording, term.story
+        return own, sorted(map(statistics, term.children))
 
     for seed in range(300):
-        draw, parts = random.Random(seed), ["<p>a</p>", "<h2>b</h2>", "<pre>c</pre>", "<ul><li>d<li>e</ul>", "<ul></ul>", "f"]
+        draw = random.Random(seed)
+        parts = ["<p>a</p>", "<h2>b</h2>", "<pre>c</pre>", "<ul><li>d<li>e</ul>", "<ul></ul>", "f"]
         pages = ["".join(draw.choices(parts, k=draw.randrange(5))) for _ in range(4)]
         whole, merged = wrapper_of(*pages), wrapper_of(*pages[2:])
         merged.add_wrapper(wrapper_of(*pages[:2]))
@@ -107,20 +111,24 @@ def test_the_article_is_found_in_any_layout(layout):
         ("<p>un<b>break</b><a href='/>'>able</a> 1 < 2<p><b>unclosed<p> </p>", ["unbreakable 1 < 2", "unclosed"]),
         ('<script>"</p><p>"</script><style>p{}</style><!-- <p>x -->a<svg><text>b</text></svg>c<p hidden>d', ["ac"]),
         ("</div></p>stray<hr>ends<p>cut off <a hre", ["stray", "ends", "cut off"]),
+        ("one<br>line<br> <br><br>and another", ["one line", "and another"]),
+        ("<div class='k'><h2>in</h2><div>plain</div><div>divisions</div></div>outside", ["in", "plain", "divisions"]),
         ("<nav><p>only</p></nav><footer>chrome</footer>", []),
         ("<article></article><div class='k'>beside an empty article</div>", []),
         ("<div class='a'>tied</div><div class='b'>text</div>", ["tied"]),
         ("<div>" * 5000 + "deep<nav>menu</nav>", ["deep"]),
         ("&#" + "9" * 5000 + ";", ["\ufffd"]),
     ],
-    ids=range(9),
+    ids=range(11),
 )
 def test_a_single_page_is_its_own_wrapper(html, blocks):
     assert ArticleReader(wrapper_of(html)).read(parse(html)) == blocks
 
 
 def test_copies_of_one_article_do_not_make_it_part_of_the_template():
-    pages = [f"<div class='k1'>{visit}</div><div class='k2'><ul><li>The one and only article</ul></div>" for visit in "abc"]
+    pages = [
+        f"<div class='k1'>{visit}</div><div class='k2'><ul><li>The one and only article</ul></div>" for visit in "abc"
+    ]
     assert ArticleReader(wrapper_of(*pages)).read(parse(pages[0])) == ["The one and only article"]
 
 
