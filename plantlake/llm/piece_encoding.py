@@ -166,8 +166,9 @@ class _Encoder:
         return np.sort(closest[margins[closest] != _NO_ALTERNATIVE])
 
     def _segmentations(
-        self, words: pa.Array, word_ids: pa.Array, scores: np.ndarray, first_ids: np.ndarray, contested: list[np.ndarray]
+        self, words: pa.Array, word_ids: pa.Array, scores: np.ndarray, first_ids: np.ndarray, contested: list
     ) -> Iterator[list[dict]]:
+        """Per text, the N best paths through the chain of its contested words, as edits of its best ids."""
         distinct = words.take(np.concatenate(contested)).dictionary_encode()
         viterbi = self._viterbi(distinct.dictionary)
         n_best = lru_cache(1024)(lambda chain: list(islice(viterbi.search(chain), self._n_best)))

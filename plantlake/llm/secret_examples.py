@@ -64,7 +64,7 @@ def starter_findings(spark: SparkSession, count: int = 6000) -> DataFrame:
     memorable = F.concat(F.initcap(_joined(_SYLLABLES, 2, 5)), _joined(string.digits + "!", 3, 5))
     password = _either("style", _joined(_BASE62 + string.digits + "!#$%*", 9, 24), memorable)
     phrase = F.replace(_any_case(_joined(DICTIONARY, 2, 5, " ")), F.lit(" "), _one_of("glue", ["", "_", "-", "/", "."]))
-    placeholder = F.format_string("%s%s%s", _one_of("a", ["", "", "<", "${"]), phrase, _one_of("a", ["", "2", ">", "}"]))
+    placeholder = F.replace(_one_of("frame", ["%", "%2", "<%>", "${%}"]), F.lit("%"), phrase)
     blank = F.repeat(_one_of("mark", "xX0*"), 8 + _number("length", 40))
     uuid = F.regexp_replace(_joined(_HEX, 32, 32), "(.{8})(.{4})(.{4})(.{4})(.{12})", "$1-$2-$3-$4-$5")
 
@@ -85,4 +85,5 @@ def starter_findings(spark: SparkSession, count: int = 6000) -> DataFrame:
     names = ("is_secret", "value", "before", "path")
     findings = [F.struct(*(F.lit(part).alias(name) for part, name in zip(kind, names))) for kind in kinds]
     finding = first_that_applies((F.col("id") % len(kinds) == kind, found) for kind, found in enumerate(findings))
-    return spark.range(count, numPartitions=1).select(F.inline(F.array(finding)), _one_of("after", _AFTER).alias("after"))
+    after = _one_of("after", _AFTER).alias("after")
+    return spark.range(count, numPartitions=1).select(F.inline(F.array(finding)), after)

@@ -94,7 +94,9 @@ class _Encoder:
 
 def _locate(path: str) -> tuple[FileSystem, str]:
     address = urlparse(path)
-    return (LocalFileSystem(), address.path) if address.scheme == "file" else FileSystem.from_uri(path)
+    if address.scheme == "file":
+        return LocalFileSystem(), path.removeprefix("file:")
+    return FileSystem.from_uri(address._replace(scheme="s3").geturl() if address.scheme == "s3a" else path)
 
 
 def _write_shard(

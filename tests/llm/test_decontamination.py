@@ -38,7 +38,9 @@ def test_matches_equal_brute_force_with_one_automaton_or_several(frame, automato
     items += [items[0], (40, items[0][1])]
     texts = [text(40) for _ in range(80)] + [None, "", items[0][1], items[0][1]]
     benchmark = frame(ITEMS, items)
-    rows = on_texts(frame, lambda rows: find_benchmark_overlap(rows, benchmark, 4, automaton_bytes=automaton_bytes), texts)
+    rows = on_texts(
+        frame, lambda rows: find_benchmark_overlap(rows, benchmark, 4, automaton_bytes=automaton_bytes), texts
+    )
     assert len(rows) == len(texts) and sum(row.n_hit > 0 for row in rows) > 40
     for row in rows:
         hit, item_ids = brute_force(row.text, items, 4)
@@ -51,7 +53,9 @@ def test_matches_equal_brute_force_with_one_automaton_or_several(frame, automato
 def test_questions_and_answers_are_found_at_their_original_offsets_anywhere_in_a_long_text(frame):
     benchmark = frame("item_id string, question string, answer string", [("q1", "What is café?", "A hot drink")])
     text = f"🙂 -- WHAT... is\ncafé!! {LONG_TEXT} (a hot, drink) but not a hot drinker"
-    (row,) = on_texts(frame, lambda rows: find_benchmark_overlap(rows, benchmark, item_texts=["question", "answer"]), [text])
+    (row,) = on_texts(
+        frame, lambda rows: find_benchmark_overlap(rows, benchmark, item_texts=["question", "answer"]), [text]
+    )
     assert [text[span.start : span.end] for span in row.spans] == ["WHAT... is\ncafé", "a hot, drink"]
     assert (row.n_hit, row.item_ids) == (6, ["q1"])
 
@@ -64,7 +68,9 @@ def test_an_empty_benchmark_matches_nothing(frame):
 @pytest.mark.parametrize("automaton_bytes", [100, 8])
 def test_any_table_is_annotated(frame, automaton_bytes):
     benchmark = frame(f"{ITEMS}, spans int", [(1, "some"), (2, "words")])
-    assert_annotates_any_table(frame, lambda rows: find_benchmark_overlap(rows, benchmark, automaton_bytes=automaton_bytes))
+    assert_annotates_any_table(
+        frame, lambda rows: find_benchmark_overlap(rows, benchmark, automaton_bytes=automaton_bytes)
+    )
 
 
 def test_the_job_equals_its_sql_form(spark, sample_dir):

@@ -56,7 +56,9 @@ def test_corpora_with_the_same_paragraphs_have_the_same_fingerprint(frame):
     rows = [("one", "a\nb"), ("one", "c"), ("other", "c\na"), ("other", "b"), ("other", None), (None, "a"), (None, "a")]
     documents = with_fingerprints(frame("lane string, text string", rows))
     whole = by_hand("a\nb\nc")
-    assert values(combined_fingerprints(documents, "lane")) == [(None, by_hand("a\na")), ("one", whole), ("other", whole)]
+    assert values(combined_fingerprints(documents, "lane")) == [
+        (None, by_hand("a\na")), ("one", whole), ("other", whole)
+    ]
     assert values(combined_fingerprints(documents.where("lane = 'one'"))) == [(whole,)]
 
 

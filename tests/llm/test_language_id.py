@@ -46,7 +46,9 @@ def test_expected_counts_weigh_every_segmentation_by_its_probability(vocabulary,
 
 
 def test_whole_texts_are_judged_and_those_without_letters_are_undetermined(frame, model):
-    texts = ["the dog sleeps", "der Hund schläft", ENGLISH * 3000 + GERMAN * 9000, None, "", " 12 + 3! ", "это другой язык"]
+    texts = [
+        "the dog sleeps", "der Hund schläft", ENGLISH * 3000 + GERMAN * 9000, None, "", " 12 + 3! ", "это другой язык"
+    ]
     rows = on_texts(frame, lambda rows: identify_language(rows, model), texts)
     assert model.languages == ("de", "en")
     assert [row.lang_pred for row in rows[:6]] == ["en", "de", "de", "und", "und", "und"]

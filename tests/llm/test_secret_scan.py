@@ -5,8 +5,6 @@ import re
 import string
 import uuid
 
-import pytest
-
 from plantlake.llm import jobs
 from plantlake.llm.inputs import DOCUMENTS
 from plantlake.llm.secret_examples import starter_findings
@@ -35,7 +33,7 @@ def test_credentials_are_told_from_their_look_alikes(spark, frame):
         ("user {} was locked", "AKIA" + drawn(16).upper()),
         ("mysql://root:{}@db.internal/shop", "Tr0ub4dor3xQ"),
         ("db_password = '{}'", "k9#Vq2!mZp7w"),
-        ("see\n{}\nbelow", f"-----BEGIN RSA PRIVATE KEY-----\n{drawn(64)}\n{drawn(60)}==\n-----END RSA PRIVATE KEY-----"),
+        ("see\n{}\nbelow", f"-----BEGIN RSA PRIVATE KEY-----\n{drawn(62)}==\n-----END RSA PRIVATE KEY-----"),
     ]
     harmless = [
         f"commit {hexadecimal(40)} fixed it",

@@ -40,7 +40,9 @@ def test_the_job_counts_what_a_word_piece_tokenizer_builds(spark, tiny_dir, tmp_
     ids = {piece: number for number, piece in enumerate(["[UNK]", *word_pieces_of(piece_model)])}
     tokenizer = Tokenizer(WordPiece(ids, max_input_chars_per_word=10**6))
     tokenizer.pre_tokenizer = Split(Regex(r"[!-/:-@\[-`{-~]|[^\t-\r -/:-@\[-`{-~]+"), "removed", invert=True)
-    expected = [(len(set(built.word_ids)), len(built.ids), built.ids.count(0)) for built in map(tokenizer.encode, texts)]
+    expected = [
+        (len(set(built.word_ids)), len(built.ids), built.ids.count(0)) for built in map(tokenizer.encode, texts)
+    ]
     counted = jobs.document_token_counts(spark, add_file(tmp_path, DOCUMENTS, list(enumerate(texts))))
     assert [row[2:] for row in sorted(counted.collect())] == expected
 

@@ -50,7 +50,9 @@ def test_frames_are_read_singly_and_any_decompressor_reads_the_whole_file():
     assert data[-9:] == bytes.fromhex("03000000 80 b1ea928f")
 
 
-@pytest.mark.parametrize("damage", [lambda data: data[:-1], lambda data: data[-12:], lambda data: data.replace(b"q", b"x")])
+@pytest.mark.parametrize(
+    "damage", [lambda data: data[:-1], lambda data: data[-12:], lambda data: data.replace(b"q", b"x")]
+)
 def test_damage_is_noticed(damage):
     # The damage is made up for this test: a lost end, a lost beginning, and a changed byte.
     with pytest.raises(CorruptFile):
@@ -59,7 +61,8 @@ def test_damage_is_noticed(damage):
 
 def test_ids_equal_the_tokenizer_s_whatever_the_text_and_the_shards(spark, frame, configure, output_dir):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
-    draw, parts = random.Random(2), [*" \n\t\r\x0b\x1c\x85\xa0\u2003\u3000'.!_", "  ", "s", "ll", "the", "É", "你", "1", "—"]
+    draw = random.Random(2)
+    parts = [*" \n\t\r\x0b\x1c\x85\xa0\u2003\u3000'.!_", "  ", "s", "ll", "the", "É", "你", "1", "—"]
     texts = [None, "", LONG_TEXT, *AWKWARD_TEXTS, *("".join(draw.choices(parts, k=25)) for _ in range(1500))]
     rows = [(None, "no id"), (-5, "a tie"), (-5, "tied"), (-5, "tied"), *enumerate(texts), (2**62, "last")]
     shuffled = frame(f"{TEXTS}, shard string, frame int", draw.sample(rows, len(rows)))

@@ -38,8 +38,12 @@ def test_the_longest_fitting_rule_decides_and_the_model_does_the_rest(frame):
 
 
 def test_equally_long_rules_go_by_host_and_then_block(frame):
-    rules = [UrlRule("allow", "a.org"), UrlRule("block", "org", "/ab"), UrlRule("block", "b.org"), UrlRule("allow", "b.org")]
-    rows = on_texts(frame, lambda rows: judge_urls(rows, rules, BLOCKS_LONG_URLS), ["s://a.org/ab", "s://b.org/"], "url")
+    rules = [
+        UrlRule("allow", "a.org"), UrlRule("block", "org", "/ab"), UrlRule("block", "b.org"), UrlRule("allow", "b.org")
+    ]
+    rows = on_texts(
+        frame, lambda rows: judge_urls(rows, rules, BLOCKS_LONG_URLS), ["s://a.org/ab", "s://b.org/"], "url"
+    )
     assert [(row.rule, row.verdict) for row in rows] == [("a.org/", "allow"), ("b.org/", "block")]
 
 
@@ -91,7 +95,9 @@ def test_weak_labels_take_whole_words_of_the_host(frame):
 
 
 def test_any_table_is_annotated(frame):
-    assert_annotates_any_table(frame, lambda rows: judge_urls(rows, jobs.CRAWL_RULES, BLOCKS_LONG_URLS), "url", "s://com/")
+    assert_annotates_any_table(
+        frame, lambda rows: judge_urls(rows, jobs.CRAWL_RULES, BLOCKS_LONG_URLS), "url", "s://com/"
+    )
 
 
 def test_the_job_blocks_unruled_pages_only_on_unwanted_hosts(spark, sample_dir):
