@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from plantlake.config import AS_OF
+from plantlake.config import AS_OF, shuffle_partitions
 from plantlake.functions.clock import HOUR, from_seconds, is_weekend, seconds, seconds_between, week_start
 from plantlake.functions.logic import total
 from plantlake.plans.badges.sessions import build_sessions, reliable
@@ -13,6 +13,9 @@ from plantlake.plans.badges.swipes import KEY
 from plantlake.sources.checkpoints import materialize
 from plantlake.sources.tables import SWIPES
 
+# Empty hours are filled in by the month or so, as one wrong clock may put the last session centuries ahead.
+_HOURS_AT_ONCE = 720
+
 
 def presence_by_shift(sessions: DataFrame) -> DataFrame:
     """Sessions, people and hours per date and shift. An overnight session counts on the day it begins."""
@@ -64,9 +67,12 @@ def headcount_by_hour(sessions: DataFrame) -> DataFrame:
             F.max("present").alias("peak_present"),
         )
     )
-    every_hour = staffed.agg(F.sequence(F.min("hour"), F.max("hour")).alias("hours"))
     return (
-        every_hour.select(F.explode("hours").alias("hour"))
+        staffed.agg(F.sequence(F.min("hour"), F.max("hour"), F.lit(_HOURS_AT_ONCE)), F.max("hour"))
+        .toDF("starts", "last")
+        .select(F.explode("starts").alias("start"), "last")
+        .repartition(shuffle_partitions(sessions.sparkSession), "start")
+        .select(F.explode(F.sequence("start", F.least("last", F.col("start") + _HOURS_AT_ONCE - 1))).alias("hour"))
         .join(staffed, "hour", "left")
         .fillna(0)
         .select(from_seconds(F.col("hour") * HOUR).alias("hour_start"), "headcount", "person_hours", "peak_present")

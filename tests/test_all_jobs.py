@@ -1,5 +1,6 @@
 """Every job against its SQL form, and every job without one on empty tables."""
 
+import threading
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -14,16 +15,27 @@ UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPyth
 
 @pytest.fixture(scope="class")
 def runs(request, spark, sample_dir):
-    """The selected jobs' rows and plans, as futures. Small jobs leave most cores idle, so several run at once."""
+    """The selected jobs' rows, and the plans of all that they return or store, as futures. Several run at once."""
+    stored_plans, stream_plans, frame_class = threading.local(), [], type(spark.range(0))
+    write, checkpoint = frame_class.write.fget, frame_class.checkpoint
+
+    def note_plan(rows):
+        # Streams write from threads of their own; their plans are checked with every job from then on.
+        getattr(stored_plans, "plans", stream_plans).append(physical_plan(rows))
+        return rows
 
     def run(name):
+        stored_plans.plans = []
         result = JOBS[name](spark, sample_dir)
-        return result.toArrow(), physical_plan(result)
+        return result.toArrow(), "".join([physical_plan(result), *stored_plans.plans, *stream_plans])
 
     selected = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
     pool = ThreadPoolExecutor(4)
-    yield {name: pool.submit(run, name) for name in selected}
-    pool.shutdown(cancel_futures=True)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame_class, "write", property(lambda rows: write(note_plan(rows))))
+        patch.setattr(frame_class, "checkpoint", lambda rows: checkpoint(note_plan(rows)))
+        yield {name: pool.submit(run, name) for name in selected}
+        pool.shutdown(cancel_futures=True)
 
 
 class TestOnTheSampleTables:
@@ -52,5 +64,6 @@ def test_result_is_the_same_when_groups_are_sliced(spark, sample_dir, as_if_huge
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if name not in EXACT])
-def test_empty_tables_give_no_rows(spark, inputs, name):
-    assert JOBS[name](spark, inputs({})).collect() == []
+def test_empty_tables_give_no_rows_but_one_per_published_table(spark, inputs, name):
+    published_tables = {"workforce_reporting_release": 12, "gold_sql_publish": 8}
+    assert len(JOBS[name](spark, inputs({})).collect()) == published_tables.get(name, 0)

@@ -29,6 +29,7 @@ LOADS = {
     "stream_delay_hold_match": ([tables.EVENT_LOG, tables.DELAY_FEED], 120),
     "stream_worker_history": ([tables.HR_RECORDS], 2400),
 }
+ARRIVAL_COLUMNS = ("loaded_at", "received_at", "updated_at")
 END, SETTLED_BEFORE = at("2026-04-08 15:00"), "2026-03-20"
 
 
@@ -39,7 +40,7 @@ def test_the_last_load_succeeds_while_settled_files_are_unreadable(
     feeds, hours = LOADS[name]
     cuts = END - timedelta(hours=hours), END
     rows = {table: pq.read_table(table.path(tiny_dir)) for table in tables.ALL_TABLES}
-    times = {feed: pc.field(next(c for c in ("loaded_at", "received_at", "updated_at") if c in feed.schema)) for feed in feeds}
+    times = {feed: pc.field(next(column for column in ARRIVAL_COLUMNS if column in feed.schema)) for feed in feeds}
     folder = inputs(rows | {feed: rows[feed].filter((time < cuts[0]) | time.is_null()) for feed, time in times.items()})
 
     def run(*ends):

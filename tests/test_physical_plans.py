@@ -15,7 +15,7 @@ def explained(rows, capsys, mode="formatted"):
     return capsys.readouterr().out
 
 
-def test_sessions_push_the_window_to_the_scan_and_shuffle_twice(spark, tiny_dir, capsys):
+def test_sessions_without_doors_push_the_window_to_the_scan_and_shuffle_twice(spark, tiny_dir, capsys):
     plan = explained(badges.session_shift_classification(spark, tiny_dir), capsys)
     assert "GreaterThanOrEqual(swipe_timestamp,2026-01-15T00:00)" in plan
     assert "ReadSchema: struct<swipe_timestamp:timestamp_ntz,employee_id:string>" in plan
