@@ -1,3 +1,3 @@
 """Factory analytics on Spark: badge presence, batch cycle times and workforce qualification."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
