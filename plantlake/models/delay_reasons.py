@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer
+from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, VarianceThresholdSelector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,23 +17,24 @@ from plantlake.sources.warehouse import Warehouse
 
 MODEL_NAME = "delay_reason_classifier"
 TRAINING_END = datetime(2026, 3, 15)
-# Words are hashed, so that every one counts and no vocabulary is gathered. Most of the features then
-# stay unused, and each is smoothed only lightly.
-_HASHED_FEATURES, _SMOOTHING = 2**16, 0.01
+# Words are hashed, so that every one counts and no vocabulary is gathered.
+_HASHED_FEATURES = 2**18
 _WORD = r"\p{L}+"
 
 
 def fit_classifier(coded_notes: DataFrame) -> PipelineModel:
     """A naive Bayes pipeline from ``note`` to ``predicted_reason``, fitted to notes with an ``actual_reason``."""
     codes = sorted(row.actual_reason for row in coded_notes.select("actual_reason").distinct().collect())
-    stages = [
-        RegexTokenizer(inputCol="note", outputCol="words", pattern=_WORD, gaps=False),
-        HashingTF(inputCol="words", outputCol="features", numFeatures=_HASHED_FEATURES),
-        NaiveBayes(smoothing=_SMOOTHING),
-        IndexToString(inputCol="prediction", outputCol="predicted_reason", labels=codes),
-    ]
     label = F.array_position(F.lit(codes), F.col("actual_reason")) - 1
-    return Pipeline(stages=stages).fit(coded_notes.withColumn("label", label))
+    words = RegexTokenizer(inputCol="note", outputCol="words", pattern=_WORD, gaps=False)
+    hashed = HashingTF(inputCol="words", outputCol="hashed", numFeatures=_HASHED_FEATURES)
+    # Features that are the same in all notes, mostly the unused ones, would only swamp the smoothing.
+    selector = VarianceThresholdSelector(featuresCol="hashed", outputCol="varying")
+    varying = selector.fit(hashed.transform(words.transform(coded_notes)))
+    features = [words, hashed, varying] if varying.selectedFeatures else [words, hashed]
+    bayes = NaiveBayes(featuresCol=features[-1].getOutputCol())
+    named = IndexToString(inputCol="prediction", outputCol="predicted_reason", labels=codes)
+    return Pipeline(stages=[*features, bayes, named]).fit(coded_notes.withColumn("label", label))
 
 
 def held_out_accuracy(scored: DataFrame) -> DataFrame:

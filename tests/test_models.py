@@ -182,3 +182,10 @@ def test_reason_classifier_reads_whole_notes_in_any_case(spark, inputs, frame, o
     assert suggested == {"FD3": "EQUIPMENT", "FD4": "STAFFING", "FD5": "EQUIPMENT", "FD6": "EQUIPMENT"}
     stored = load_pipeline(Warehouse(spark, output_dir), "delay_reason_classifier")
     assert stored.transform(frame("note string", [("CREW",)])).first().predicted_reason == "STAFFING"
+
+
+def test_reason_classifier_with_one_wordless_note_suggests_its_code(spark, inputs):
+    feed = [floor(1, note="123"), floor(2, note="pump"), entry(3, "FD1", "QUALITY")]
+    assert values(
+        models.delay_reason_classifier(spark, inputs({DELAY_FEED: feed})), "predicted_reason"
+    ) == [("QUALITY",)]
