@@ -12,6 +12,7 @@ from plantlake.functions.logic import flag
 from plantlake.operators.sessions import sessionize
 from plantlake.plans.badges.shift_attribution import DOCUMENTED_SHIFTS, REPORTING_SHIFTS, ShiftRules, attribute_shifts
 from plantlake.plans.badges.swipes import KEY, anonymize
+from plantlake.sources.checkpoints import materialize
 from plantlake.sources.tables import SWIPES
 from plantlake.sources.warehouse import Warehouse
 
@@ -116,8 +117,9 @@ def reliable(sessions: DataFrame) -> DataFrame:
 
 
 def flagged_first(sessions: DataFrame) -> DataFrame:
-    """Sessions in the order in which they are stored. The key spreads the sort over all tasks."""
-    return sessions.orderBy(F.desc("data_quality_flag"), *SESSION_KEY)
+    """Sessions in the order in which they are stored. With only two classes, that needs no sort."""
+    stored = materialize(sessions)
+    return stored.where("data_quality_flag = 1").union(reliable(stored))
 
 
 def badge_activity_sessions(
