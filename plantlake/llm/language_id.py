@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantlake.llm.columns import with_fields
-from plantlake.llm.lattice import Lattice, Vocabulary, piece_words
-from plantlake.llm.tasks import annotate, per_worker, ship_library, slices
+from plantlake.llm.lattice import Lattice, Vocabulary
+from plantlake.llm.tasks import annotate, per_worker, slices
 from plantlake.llm.words import WordMemo, reduce_runs
 from plantlake.sources.checkpoints import materialize
 
@@ -51,11 +51,11 @@ def word_likelihoods(vocabulary: Vocabulary, log_probabilities: np.ndarray, word
     return pa.StructArray.from_arrays([column.astype(np.float32) for column in columns], names)
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_words(vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for language in batch["language"].unique():
             for texts in slices(batch["text"].filter(pc.equal(batch["language"], language))):
-                words, counts = piece_words(texts)[0].value_counts().flatten()
+                words, counts = vocabulary.words(texts)[0].value_counts().flatten()
                 yield pa.record_batch({"language": pa.repeat(language, len(words)), "word": words, "count": counts})
 
 
@@ -77,9 +77,13 @@ def _expected_pieces(
     return pa.record_batch({"cell": cells, "total": totals.ravel()[cells]})
 
 
-def _maximise_likelihood(model: LanguageModel, words: DataFrame, smoothing: float, tolerance: float) -> LanguageModel:
-    spark = words.sparkSession
+def _maximise_likelihood(model: LanguageModel, texts: DataFrame, smoothing: float, tolerance: float) -> LanguageModel:
+    spark = texts.sparkSession
     vocabulary = per_worker(spark, partial(Vocabulary, model.piece_model))
+    words = texts.mapInArrow(
+        lambda batches: _count_words(vocabulary(), batches), "language int, word binary, count long"
+    )
+    words = materialize(words.groupBy("language", "word").agg(F.sum("count").alias("count")))
 
     def expectation(log_probabilities: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         shared = spark.sparkContext.broadcast(log_probabilities)
@@ -137,16 +141,12 @@ def fit_language_model(
     if texts_per_language is not None:
         share = F.get(F.lit([texts_per_language / size.texts for size in sizes]), language)
         rows = rows.where(F.pmod(F.xxhash64("lang", "text"), F.lit(1 << 52)) < share * (1 << 52))
-    ship_library(labelled.sparkSession)
-    texts = rows.select(language.alias("language"), "text").distinct()
-    words = texts.mapInArrow(_count_words, "language int, word binary, count long")
-    words = materialize(words.groupBy("language", "word").agg(F.sum("count").alias("count")))
-    return _maximise_likelihood(model, words, smoothing, tolerance)
+    return _maximise_likelihood(model, rows.select(language.alias("language"), "text").distinct(), smoothing, tolerance)
 
 
 class _Classifier:
     def __init__(self, model: LanguageModel) -> None:
-        vocabulary = Vocabulary(model.piece_model)
+        self._vocabulary = vocabulary = Vocabulary(model.piece_model)
         any_text = np.full((1, vocabulary.size), -np.log(vocabulary.size), np.float32)
         self._likelihoods = WordMemo(
             partial(word_likelihoods, vocabulary, np.concatenate([model.log_probabilities, any_text]))
@@ -155,7 +155,7 @@ class _Classifier:
         self._languages = pa.array(model.languages)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        words, offsets = piece_words(texts)
+        words, offsets = self._vocabulary.words(texts)
         known, positions = self._likelihoods.lookup(words)
         likelihoods = [reduce_runs(column.to_numpy()[positions].astype(float), offsets) for column in known.flatten()]
         joint = np.stack(likelihoods, axis=1) + self._log_priors

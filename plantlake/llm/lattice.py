@@ -11,7 +11,6 @@ from sentencepiece import SentencePieceProcessor
 from plantlake.llm.words import raw_bytes, split_words
 
 SPACE_MARK = "▁"
-_SPACE = ord(" ")
 _NORMALISATION_PROBE = " ﬁ  A\t\n\U000e0041 "
 
 
@@ -31,8 +30,9 @@ class Vocabulary:
         }
         if processor.decode(processor.encode(_NORMALISATION_PROBE)) != _NORMALISATION_PROBE:
             raise ValueError("the model must have byte fallback and leave text unnormalised")
-        if any(" " in text.lstrip(" ") for text in self.ids):
-            raise ValueError("the model has pieces that span words")
+        joined = [first << 8 | second for text in self.ids for first, second in pairwise(text.encode())]
+        self._is_cut = np.arange(1 << 16) & 0xC0 != 0x80
+        self._is_cut[joined] = False
         self._is_character = np.zeros(self.size, bool)
         self._is_character[[piece for text, piece in self.ids.items() if len(text) == 1]] = True
         self._children, self._piece_at = self._trie()
@@ -51,6 +51,15 @@ class Vocabulary:
         piece_at[ends] = list(self.ids.values())
         return children, piece_at
 
+    def words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """Texts, each but the empty one led by a space, cut between any characters that no piece could join.
+
+        That is before a word's space, but also around digits and most punctuation and ideographs.
+        """
+        texts = texts.cast(pa.string())
+        led = pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " "))
+        return split_words(led, lambda data: self._is_cut[data[:-1].astype(np.uint16) << 8 | data[1:]])
+
     def occurrences(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Start, end and id of every piece inside a word. A character that is no piece gives its bytes."""
         word_end = np.repeat(offsets[1:], np.diff(offsets))
@@ -73,13 +82,6 @@ class Vocabulary:
         return tuple(map(np.concatenate, zip(*found)))
 
 
-def piece_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Texts, each but the empty one led by a space, cut before every run of spaces; no piece spans such a cut."""
-    texts = texts.cast(pa.string())
-    led = pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " "))
-    return split_words(led, lambda data: (data[1:] == _SPACE) & (data[:-1] != _SPACE))
-
-
 class Lattice:
     """Every segmentation of many words at once. Edges are pieces, and nodes the places where pieces end.
 

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantlake.llm.columns import with_fields, with_rows
-from plantlake.llm.lattice import Lattice, Vocabulary, piece_words
+from plantlake.llm.lattice import Lattice, Vocabulary
 from plantlake.llm.tasks import annotate, per_worker, slices
 from plantlake.llm.words import WordMemo, from_raw_bytes, raw_bytes, reduce_runs
 
@@ -140,14 +140,14 @@ class _Decoder:
 
 class _Encoder:
     def __init__(self, model: bytes, n_best: int) -> None:
-        vocabulary = Vocabulary(model)
+        self._vocabulary = vocabulary = Vocabulary(model)
         self._n_best = n_best
         self._viterbi = viterbi = partial(_Viterbi, vocabulary, piece_scores(vocabulary))
         self._best = WordMemo(lambda words: viterbi(words).best_paths())
         self._decode = _Decoder(vocabulary)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        words, offsets = piece_words(texts)
+        words, offsets = self._vocabulary.words(texts)
         known, positions = self._best.lookup(words)
         word_ids = known.field("ids").take(positions)
         id_offsets = word_ids.offsets.to_numpy()[offsets]
