@@ -11,6 +11,7 @@ Lost executors and speculative tasks can therefore leave unlisted files, but nev
 """
 
 import json
+import re
 import string
 from collections.abc import Callable, Iterator
 from functools import partial
@@ -22,6 +23,7 @@ from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -59,7 +61,6 @@ def _splits_at_byte_level(settings: dict) -> bool:
         and not splitter["add_prefix_space"]
         and not settings["normalizer"]
         and not settings["model"].get("dropout")
-        and all(token["special"] for token in settings["added_tokens"])
     )
 
 
@@ -72,9 +73,11 @@ def _encode_words(tokenizer: Tokenizer, id_type: np.dtype, words: pa.Array) -> p
 class _Encoder:
     """Turns texts into the content of their frames."""
 
-    def __init__(self, definition: str, by_word: bool, end_id: int) -> None:
+    def __init__(self, definition: str, by_word: bool, end_id: int, read_special_tokens: bool) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
+        self._tokenizer.encode_special_tokens = not read_special_tokens
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        self._added_token = "|".join(map(re.escape, added)) or r"\z."
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.id_type = np.dtype("<u2" if max(self._tokenizer.get_vocab_size() - 1, end_id) < 1 << 16 else "<u4")
@@ -82,15 +85,22 @@ class _Encoder:
         self._words = WordMemo(partial(_encode_words, self._tokenizer, self.id_type)) if by_word else None
 
     def __call__(self, texts: pa.Array) -> Iterator[bytes]:
-        if self._words:
-            words, offsets = split_words(texts, _byte_level_cuts)
-            known, positions = self._words.lookup(words)
-            by_word = known.take(positions)
-            ids = np.split(by_word.values.to_numpy(), by_word.offsets.to_numpy()[offsets[1:-1]])
-        else:
-            ids = (self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist())
+        ids = self._by_word(texts) if self._words else map(self._whole, texts)
         return (np.asarray(document, self.id_type).tobytes() + self._end for document in ids)
 
+    def _whole(self, text: pa.Scalar) -> list[int]:
+        return self._tokenizer.encode(text.as_py(), add_special_tokens=False).ids
+
+    def _by_word(self, texts: pa.Array) -> list:
+        words, offsets = split_words(texts, _byte_level_cuts)
+        known, positions = self._words.lookup(words)
+        word_ids = known.take(positions)
+        ids = np.split(word_ids.values.to_numpy(), word_ids.offsets.to_numpy()[offsets[1:-1]])
+        # An added token, such as a special one, may span a cut.
+        for row in pc.indices_nonzero(pc.match_substring_regex(texts, self._added_token)).to_pylist():
+            ids[row] = self._whole(texts[row])
+        return ids
+
 
 def _locate(path: str) -> tuple[FileSystem, str]:
     address = urlparse(path)
@@ -127,6 +137,7 @@ def write_token_store(
     tokenizer_file: str | Path,
     end_id: int = 0,
     level: int = 3,
+    read_special_tokens: bool = False,
     doc_id: str = "doc_id",
     text: str = "text",
 ) -> None:
@@ -134,7 +145,8 @@ def write_token_store(
 
     Documents are stored by ascending integer id: null ids first, equal ids by their text, repeated rows as often
     as they occur. Null and empty texts are just the end id. The spelling of a special token inside a text is
-    ordinary text. Other columns are ignored, and an empty table gives a store without shards.
+    ordinary text, or with ``read_special_tokens`` that token. Other columns are ignored, and an empty table
+    gives a store without shards.
 
     There is one shard per range partition, so ``spark.sql.shuffle.partitions`` governs their size. Executors
     reach the folder through ``pyarrow.fs``. ``level`` is the Zstandard compression level.
@@ -142,7 +154,8 @@ def write_token_store(
     spark = documents.sparkSession
     folder = Files(spark, folder).qualified(folder)
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    encoder = per_worker(spark, partial(_Encoder, definition, _splits_at_byte_level(json.loads(definition)), end_id))
+    by_word = _splits_at_byte_level(json.loads(definition))
+    encoder = per_worker(spark, partial(_Encoder, definition, by_word, end_id, read_special_tokens))
     rows = documents.select(F.col(doc_id).cast("long").alias("doc_id"), text_or_empty(text).alias("text"))
     ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     schema = "doc_id long, frame long, n_tokens long, shard long, file string, id_bytes long"

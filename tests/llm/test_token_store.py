@@ -91,6 +91,12 @@ def test_only_wanted_documents_are_decompressed_and_unlisted_files_are_ignored(s
         read_token_store(spark, output_dir).collect()
 
 
+def test_a_special_token_in_a_text_is_read_as_one_on_request(spark, frame, output_dir):
+    rows = frame(TEXTS, [(1, "a<|endoftext|> b")])
+    write_token_store(rows, output_dir, tokenizer_file(BYTE_TOKENIZER), read_special_tokens=True)
+    assert in_stored_order(spark, output_dir) == [(1, 0, 4, [64, 50256, 275, 0])]
+
+
 def test_an_empty_table_gives_an_empty_store(spark, frame, output_dir):
     write_token_store(frame(TEXTS, []), output_dir, tokenizer_file(BYTE_TOKENIZER))
     assert in_stored_order(spark, output_dir) == []
