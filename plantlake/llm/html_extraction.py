@@ -78,7 +78,7 @@ def infer_wrappers(pages: DataFrame, max_terms: int = 2000, url: str = "url", ht
 
     known = pages.select(host_of(url).alias("host"), F.col(html).alias("html")).where("host != '' AND html != ''")
     wrappers = aligned(known, partial(_align_pages, max_terms))
-    for keys in (["host", F.pmod(F.xxhash64("wrapper"), F.lit(_MERGE_FAN_IN))], ["host"]):
+    for keys in (["host", F.spark_partition_id() % _MERGE_FAN_IN], ["host"]):
         by_host = wrappers.repartition(*keys).sortWithinPartitions("host")
         wrappers = aligned(by_host, partial(_align_wrappers, max_terms))
     return wrappers.where("wrapper IS NOT NULL")
