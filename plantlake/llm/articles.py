@@ -1,6 +1,7 @@
 """Which slots of a wrapper hold the article, judged by what they hold across all pages of the site."""
 
 from collections.abc import Iterator
+from functools import cache
 from math import sqrt
 
 from plantlake.llm.markup import PROSE_TAGS, TABLE_PARTS, TEXT, Node
@@ -11,6 +12,8 @@ _ARTICLE_TAGS = ("article", "main")
 # factors for prose within them and for prose beside a headline.
 _ARTICLE_CREDIT, _ARTICLE_FACTOR, _HEADLINE_FACTOR = 25, 4, 2
 
+Block = tuple[Term, str]
+
 
 class PageMismatch(ValueError):
     """A page has an element for which the wrapper has no term."""
@@ -20,7 +23,7 @@ class ArticleReader:
     """Reads the main text out of the pages that a wrapper describes.
 
     The article's body is the container with the most prose that is neither constant, nor links, nor chrome.
-    The article is the ``article`` or ``main`` element around that body, or else the body with its headline.
+    The article is the ``article`` or ``main`` element around that body, or else the body with its headline and lead.
     """
 
     def __init__(self, wrapper: Term) -> None:
@@ -36,7 +39,7 @@ class ArticleReader:
             self._chars[term] = term.chars + sum(self._chars[child] for child in inner)
             self._prose[term] = own_prose + sum(self._prose[child] for child in inner)
         self._weight = dict(self._weigh(wrapper, wrapper.occurrences, 1))
-        self._slots_by_body: dict[Term, set[Term]] = {}
+        self._slots_within = cache(self._slots_within)
 
     def _weigh(self, term: Term, pages: int, bonus: int) -> Iterator[tuple[Term, float]]:
         """Each container's prose per page, discounted where it comes as many records, as reader comments do."""
@@ -53,23 +56,27 @@ class ArticleReader:
     def _ancestry(self, term: Term) -> list[Term]:
         return [term, *self._ancestry(self._parent[term])] if term in self._parent else [term]
 
-    def _is_inserted(self, term: Term) -> bool:
-        """Whether a part of the article's element is a link list, a fixed notice or a list of records."""
+    def _is_widget(self, term: Term, body: Term) -> bool:
+        """Whether a container with little prose of its own holds records, fixed labels or mere links."""
+        inner = list(term.walk())
+        has_records = any(record.tag == "div" and record.is_iterated for record in inner[1:])
+        has_fixed_field = any(slot.chars and not self._prose[slot] for slot in inner)
+        is_minor = term.is_iterated or 2 * self._weight.get(term, 0) < self._weight[body]
+        return is_minor and (has_records or has_fixed_field)
+
+    def _is_inserted(self, term: Term, body: Term) -> bool:
+        """Whether a part of the article's element is a link list, a fixed notice, a widget or another article."""
         if term.label in (PROSE_TAGS - {"ul", "ol"}) | {TEXT} or term.tag in TABLE_PARTS | {"h1"}:
             return False
-        has_fixed_field = any(slot.chars and not self._prose[slot] for slot in term.walk())
-        is_record = term.tag == "article" or term.tag == "div" and term.is_iterated and has_fixed_field
-        return is_record or 2 * self._prose[term] < self._chars[term]
+        is_foreign = term.tag == "article" or term.tag == "div" and self._is_widget(term, body)
+        return is_foreign or 2 * self._prose[term] < self._chars[term]
 
-    def _article_slots(self, body: Term) -> set[Term]:
-        ancestry = self._ancestry(body)
-        # A repeated body is one of the article's sections.
-        fallback = ancestry[1] if body.is_iterated else body
-        article = next((term for term in ancestry if term.tag in _ARTICLE_TAGS), fallback)
-        slots, pending = set(), [article]
+    def _slots_within(self, article: Term, body: Term) -> set[Term]:
+        """The terms that carry the text of an element around the body."""
+        ancestry, slots, pending = self._ancestry(body), set(), [article]
         while pending:
             term = pending.pop()
-            if term in ancestry or not (term.is_chrome or self._is_inserted(term)):
+            if term in ancestry or not (term.is_chrome or self._is_inserted(term, body)):
                 slots.add(term)
                 pending += term.children
             elif "header" in term.label:
@@ -78,8 +85,9 @@ class ArticleReader:
 
     def _is_headline(self, slot: Term) -> bool:
         """Within chrome an ``h1`` is taken for the site's name, unless it differs from page to page."""
-        in_chrome = any(term.is_chrome for term in self._ancestry(slot))
-        return self._prose[slot] > 0 and (slot.wording == VARIOUS or not in_chrome)
+        if self._parent[slot].tag != "h1" or not self._prose[slot]:
+            return False
+        return slot.wording == VARIOUS or not any(term.is_chrome for term in self._ancestry(slot))
 
     def _match(self, page: Node) -> Iterator[tuple[Term, Node]]:
         pending = [(self._wrapper, page)]
@@ -94,14 +102,22 @@ class ArticleReader:
         """The article's blocks in page order."""
         matched = list(self._match(page))
         body = max((term for term, _ in matched if term in self._weight), key=self._weight.get)
-        if body not in self._slots_by_body:
-            self._slots_by_body[body] = self._article_slots(body)
-        slots, headlines, blocks = self._slots_by_body[body], [], []
-        for term, node in matched:
-            if node.text and term in slots:
-                blocks.append(node.text)
-                if self._parent[term].tag == "h1":
-                    headlines.clear()
-            elif node.text and not blocks and self._parent[term].tag == "h1" and self._is_headline(term):
-                headlines.append(node.text)
-        return headlines[-1:] + blocks
+        ancestry = self._ancestry(body)
+        # A repeated body is one of the article's sections.
+        untagged = ancestry[1] if body.is_iterated else body
+        slots = self._slots_within(next((term for term in ancestry if term.tag in _ARTICLE_TAGS), untagged), body)
+        blocks = [(slot, node.text) for slot, node in matched if node.text]
+        inside = [(slot, text) for slot, text in blocks if slot in slots]
+        if inside and not any(self._parent[slot].tag == "h1" for slot, _ in inside):
+            inside[:0] = self._opening(blocks[: blocks.index(inside[0])], body)
+        return [text for _, text in inside]
+
+    def _opening(self, earlier: list[Block], body: Term) -> list[Block]:
+        """Of the blocks before the body, the last headline, and the lead if one element holds all three."""
+        headlines = [position for position, (slot, _) in enumerate(earlier) if self._is_headline(slot)]
+        if not headlines:
+            return []
+        headline, *between = earlier[headlines[-1] :]
+        holder = self._ancestry(headline[0])[2]
+        lead = self._slots_within(holder, body) if holder in self._ancestry(body)[:-1] else ()
+        return [headline, *(block for block in between if block[0] in lead)]

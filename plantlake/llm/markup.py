@@ -34,7 +34,7 @@ _CHROME_WORDS = (_ADVERT_WORDS | _COMMENT_WORDS).union(
     """
     nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar topbar search header masthead banner
     footer contentinfo copyright sidebar aside complementary widget related share social newsletter subscribe signup
-    login cookie cookies consent notice alert popup modal dialog
+    login cookie cookies consent gdpr notice alert popup modal dialog foot side trending recommended
     """.split()
 )
 
@@ -47,6 +47,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Class names that say what a page has or is about, not what the element is.
+_PAGE_TRAIT = re.compile(r"\b(?:has|with|without|no|tag|category)[-_]\S*")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _OVERLONG_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
 # Beyond these, further nesting and further class names are ignored. No text is.
@@ -70,7 +72,7 @@ class Node:
 
 def _words(name: str) -> list[str]:
     # Generated names such as "c3ad9f" hold no words.
-    parts = [part for part in re.split(r"[\W_]+", name) if not re.search(r"\d\D", part)]
+    parts = [part for part in re.split(r"[\W_]+", _PAGE_TRAIT.sub("", name)) if not re.search(r"\d\D", part)]
     return [word.lower() for part in parts for word in _NAME_WORD.findall(part)]
 
 
@@ -165,7 +167,7 @@ def _chars(node: Node) -> int:
 def _settle(node: Node, page_chars: int) -> bool:
     """Finish the labels now that the content is known. Returns whether the node holds a headline or ``main``."""
     holds_headline = any([_settle(child, page_chars) for child in node.children]) or node.tag in ("h1", "main")
-    # A form around the whole page, or a class such as "with-sidebar", doesn't make chrome of the article within.
+    # A form around the whole page, or a class such as "sidebar-left", doesn't make chrome of the article within.
     if node.is_chrome and holds_headline and node.tag in ("div", "section", "form") and 2 * _chars(node) > page_chars:
         node.is_chrome = False
     # Nameless containers are told apart by what they open with.

@@ -30,6 +30,7 @@ LAYOUTS = {
         <div><p>{legal}</p></div>""",
     "tables in a form": """<form><table><tr><td><ul>{links}</ul><td><h1>{title}</h1>{body}
         <tr><td>{legal}</table></form>""",
+    "flat": """<div class="k1">{short}<ul>{links}</ul></div><h1>{title}</h1>{body}<div class="k6">{comments}</div>""",
     "comments inside": """<article><h1>{title}</h1><section>{body}</section>
         <div class="k9">{comments}</div></article>""",
 }
@@ -113,13 +114,17 @@ def test_the_article_is_found_in_any_layout(layout):
         ("</div></p>stray<hr>ends<p>cut off <a hre", ["stray", "ends", "cut off"]),
         ("one<br>line<br> <br><br>and another", ["one line", "and another"]),
         ("<div class='k'><h2>in</h2><div>plain</div><div>divisions</div></div>outside", ["in", "plain", "divisions"]),
+        (
+            "<div id=a><h1>T</h1><div id=b>lead</div><div class='no-ads'>the whole body</div>end",
+            ["T", "lead", "the whole body"],
+        ),
         ("<nav><p>only</p></nav><footer>chrome</footer>", []),
         ("<article></article><div class='k'>beside an empty article</div>", []),
         ("<div class='a'>tied</div><div class='b'>text</div>", ["tied"]),
         ("<div>" * 5000 + "deep<nav>menu</nav>", ["deep"]),
         ("&#" + "9" * 5000 + ";", ["\ufffd"]),
     ],
-    ids=range(11),
+    ids=range(12),
 )
 def test_a_single_page_is_its_own_wrapper(html, blocks):
     assert ArticleReader(wrapper_of(html)).read(parse(html)) == blocks
