@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from plantlake.llm.articles import ArticleReader, PageMismatch
 from plantlake.llm.columns import text_or_empty, unused_name, with_fields
 from plantlake.llm.markup import parse
-from plantlake.llm.tasks import ship_library
+from plantlake.llm.tasks import prepare_workers
 from plantlake.llm.urls import host_of
 from plantlake.llm.wrappers import Term
 from plantlake.operators.joins import join_lookup
@@ -71,7 +71,7 @@ def infer_wrappers(pages: DataFrame, max_terms: int = 2000, url: str = "url", ht
     Pages without a host or without html teach nothing. A host whose pages need more than ``max_terms`` terms
     has no common template, and gets no row.
     """
-    ship_library(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
 
     def aligned(rows: DataFrame, align: partial) -> DataFrame:
         return rows.mapInArrow(lambda batches: _batches(align(_rows(batches))), _WRAPPERS)
@@ -110,7 +110,7 @@ def extract_main_text(
     is its own wrapper. Null or empty html, and pages without an article, give the empty text. Of equally
     likely articles on a page the first is taken.
     """
-    ship_library(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
     wrappers = infer_wrappers(pages, url=url, html=html) if wrappers is None else wrappers
     host, wrapper = unused_name(pages, "host"), unused_name(pages, "wrapper")
 

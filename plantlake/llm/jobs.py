@@ -78,7 +78,8 @@ def token_shards(
 ) -> DataFrame:
     """Write all documents as token ids in seekable shards, and list what reading the shards back gives."""
     folder = output_dir or f"{shared_folder(spark)}/tokens-{uuid4().hex}"
-    write_token_store(DOCUMENTS.read(spark, input_dir), folder, tokenizer_file(BYTE_TOKENIZER, tokenizer_dir))
+    tokenizer = tokenizer_file(BYTE_TOKENIZER, tokenizer_dir)
+    write_token_store(DOCUMENTS.read(spark, input_dir), folder, tokenizer, read_special_tokens=True)
     stored = read_token_store(spark, folder, packed=True)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 

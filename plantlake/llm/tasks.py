@@ -22,6 +22,7 @@ from plantlake.sources.checkpoints import shared_folder
 from plantlake.sources.files import Files
 
 SLICE_BYTES = 4 << 20
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 3 << 20
 
 State = TypeVar("State")
 TextFunction = Callable[[pa.Array], pa.Array]
@@ -30,8 +31,14 @@ _contexts_with_library = WeakSet()
 _worker_state: dict[str, object] = {}
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Let Python workers import this library, also on executors that join later."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Let Python workers import this library, also on executors that join later, and keep their batches small.
+
+    Spark's default lets a batch of texts grow to tens of megabytes, and each task holds several copies of it
+    outside the heap. A session that sets its own limit keeps it.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
     context, package = spark.sparkContext, Path(__file__).parents[1]
     # A library that was itself imported from an archive came with --py-files.
     if context in _contexts_with_library or not package.is_dir():
@@ -52,7 +59,7 @@ def per_worker(spark: SparkSession, build: Callable[[], State]) -> Callable[[],
     ``build`` is broadcast, so the caller bounds its size. A Python worker keeps the state for its later
     tasks, and drops it when another operator needs the worker.
     """
-    ship_library(spark)
+    prepare_workers(spark)
     name, shared = uuid4().hex, spark.sparkContext.broadcast(build)
     return lambda: _state_named(name, lambda: shared.value())
 
@@ -83,6 +90,7 @@ def annotate(rows: DataFrame, text: str, build: Callable[[], TextFunction], resu
     def annotate_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from map(function(), slices(batch))
+        pa.default_memory_pool().release_unused()
 
     return with_fields(rows, annotate_texts(text_or_empty(text)))
 

@@ -33,7 +33,7 @@ from tokenizers import Tokenizer
 from plantlake.config import shuffle_partitions
 from plantlake.llm.columns import text_or_empty
 from plantlake.llm.seekable import SeekableReader, SeekableWriter
-from plantlake.llm.tasks import SLICE_BYTES, per_worker, ship_library, slices
+from plantlake.llm.tasks import SLICE_BYTES, per_worker, prepare_workers, slices
 from plantlake.llm.words import WordMemo, byte_class, offsets_of, split_words
 from plantlake.operators.joins import broadcast_if_small, having_keys
 from plantlake.sources.files import Files
@@ -204,7 +204,7 @@ def read_token_store(
     unknown ids give no row. ``packed`` returns the ids as bytes, little-endian with 32 bits each, instead of as
     an array. A frame that fails its checksum stops the job.
     """
-    ship_library(spark)
+    prepare_workers(spark)
     folder = Files(spark, folder).qualified(folder)
     index = spark.read.parquet(f"{folder}/index").select("doc_id", "shard", "frame")
     if wanted is not None:
