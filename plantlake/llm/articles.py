@@ -15,6 +15,10 @@ _ARTICLE_CREDIT, _ARTICLE_FACTOR, _HEADLINE_FACTOR = 25, 4, 2
 Block = tuple[Term, str]
 
 
+def _is_prose(part: Term | Node) -> bool:
+    return part.label == TEXT or part.tag in PROSE_TAGS
+
+
 class PageMismatch(ValueError):
     """A page has an element for which the wrapper has no term."""
 
@@ -45,7 +49,7 @@ class ArticleReader:
         """Each container's prose per page, discounted where it comes as many records, as reader comments do."""
         bonus = _ARTICLE_FACTOR if term.tag in _ARTICLE_TAGS else bonus
         inner = [child for child in term.children if not child.is_chrome]
-        prose = [child for child in inner if child.label == TEXT or child.tag in PROSE_TAGS]
+        prose = list(filter(_is_prose, inner))
         credit = _ARTICLE_CREDIT * pages if term.tag in _ARTICLE_TAGS else 0
         weight = (sum(self._prose[child] for child in prose) + credit) / sqrt(pages * term.occurrences)
         yield term, weight * bonus * (_HEADLINE_FACTOR if any(child.tag == "h1" for child in prose) else 1)
@@ -98,10 +102,25 @@ class ArticleReader:
             yield term, node
             pending += [(self._child.get((term, child.label)), child) for child in reversed(node.children)]
 
+    def _body(self, matched: list[tuple[Term, Node]]) -> Term:
+        """The weightiest container that this page fills. An ``article`` or ``main`` with a headline goes first."""
+        filled = [
+            term
+            for term, node in matched
+            if term in self._weight and (term.tag in _ARTICLE_TAGS or any(map(_is_prose, node.children)))
+        ]
+        headed = {outer for term, _ in matched if term.tag == "h1" for outer in self._ancestry(term)}
+        declared = {term for term in headed if term.tag in _ARTICLE_TAGS}
+
+        def rank(term: Term) -> tuple[bool, float]:
+            return not declared.isdisjoint(self._ancestry(term)), self._weight[term]
+
+        return max(dict.fromkeys(filled), key=rank, default=self._wrapper)
+
     def read(self, page: Node) -> list[str]:
         """The article's blocks in page order."""
         matched = list(self._match(page))
-        body = max((term for term, _ in matched if term in self._weight), key=self._weight.get)
+        body = self._body(matched)
         ancestry = self._ancestry(body)
         # A repeated body is one of the article's sections.
         untagged = ancestry[1] if body.is_iterated else body

@@ -23,7 +23,7 @@ from plantlake.llm.wrappers import Term
 from plantlake.operators.joins import join_lookup
 
 _WRAPPERS = "host string, wrapper binary"
-_HOSTS_IN_MEMORY = 256
+_HOSTS_IN_MEMORY = 128
 _MERGE_FAN_IN = 64
 
 Packed = tuple[str, bytes | None]

@@ -137,6 +137,12 @@ def test_copies_of_one_article_do_not_make_it_part_of_the_template():
     assert ArticleReader(wrapper_of(*pages)).read(parse(pages[0])) == ["The one and only article"]
 
 
+def test_one_huge_plain_page_does_not_hide_the_articles_of_its_host():
+    pages = ["skip<article><h1>Title</h1><p>Words</p></article>", "<div class='k'><p>Other words</p></div>"]
+    reader = ArticleReader(wrapper_of("plain text " * 50_000, *pages))
+    assert [reader.read(parse(html)) for html in pages] == [["Title", "Words"], ["Other words"]]
+
+
 def test_hosts_are_learnt_across_partitions_and_odd_pages_are_read_alone(frame, either_scale):
     rows = [(f"https://{name}/", *page) for name, layout in LAYOUTS.items() for page in site(layout, 30)]
     rows += [rows[0], (None, "<p>no host</p>", "no host"), ("https://classes/", None, ""), ("https://blank/", "", "")]
