@@ -9,7 +9,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -104,3 +104,11 @@ def assert_stores_nothing_like(output_dir: str, text: str) -> None:
     """No file ever written to an output folder, published or not, holds the text."""
     files = list(Path(output_dir).rglob("*.parquet"))
     assert files and not any(text in str(pq.read_table(file).to_pydict()) for file in files)
+
+
+def lose_executor_state(spark: SparkSession) -> None:
+    """Forget all shuffle output and cached blocks, as Spark does for a lost executor."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)

@@ -3,15 +3,7 @@
 import pytest
 
 from plantlake.jobs import JOBS
-from tests.support import assert_matches_sql
-
-
-def lose_executor_state(spark):
-    """Forget all shuffle output and cached blocks, as Spark does for a lost executor."""
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
-        cached.unpersist(True)
+from tests.support import assert_matches_sql, lose_executor_state
 
 
 @pytest.mark.parametrize("name", ["frequent_door_routes", "batch_float", "shared_card_groups"])
