@@ -5,9 +5,10 @@ carries what is known about some sites over to those that no list names. Everyth
 expressions, without a shuffle.
 """
 
+import json
 import re
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from typing import Literal
 
 from pyspark.ml.classification import GBTClassifier
@@ -24,6 +25,9 @@ from plantlake.llm.urls import host_of, path_of, query_of
 UNWANTED_HOST_WORDS = tuple(
     "casino poker bet bets betting lottery adult porn xxx escort pills viagra spam ads adserver tracker".split()
 )
+# More than there are top-level domains. A suffix's rate of blocking is shrunk as if so many more of its URLs
+# had been allowed, so that rare and unknown suffixes look alike.
+_KNOWN_SUFFIXES, _PRIOR_URLS = 2000, 10
 
 
 @dataclass(frozen=True)
@@ -35,12 +39,25 @@ class UrlRule:
     path: str = "/"
 
 
-def url_features(url: Column) -> Column:
+@dataclass(frozen=True)
+class UrlModel:
+    """Boosted trees over ``url_features``, and the share of labelled URLs blocked under each host suffix."""
+
+    trees: Ensemble
+    suffix_rates: Mapping[str, float] = field(default_factory=dict)
+
+
+def _suffix_of(host: Column) -> Column:
+    return F.substring_index(host, ".", -1)
+
+
+def url_features(url: Column, suffix_rates: Mapping[str, float]) -> Column:
     """The lexical features of a non-null URL."""
+    rates = F.from_json(F.lit(json.dumps(suffix_rates)), "map<string, double>")
 
     def of_parts(parts: Column) -> Column:
         whole, host, path, query = (parts[position] for position in range(4))
-        suffix = F.substring_index(host, ".", -1)
+        suffix = _suffix_of(host)
         features = {
             "length": F.length(whole),
             "host_length": F.length(host),
@@ -57,7 +74,7 @@ def url_features(url: Column) -> Column:
             "tracking_parameters": F.regexp_count(query, F.lit(r"(^|&)(utm_\w+|ref|aff|gclid|fbclid)=")),
             "query_length": F.length(query),
             "suffix_length": F.length(suffix),
-            "suffix_is_established": suffix.isin("com", "org", "net", "edu", "gov"),
+            "suffix_block_rate": rates[suffix],
             "suffix_digit_ratio": share_of(suffix, "[0-9]"),
             "domain_length": F.length(F.substring_index(host, ".", -2)),
             "extension_length": F.length(F.regexp_extract(path, r"\.(\w{1,8})$", 1)),
@@ -75,15 +92,23 @@ def label_by_host_words(pages: DataFrame, words: Sequence[str] = UNWANTED_HOST_W
 
 def fit_url_model(
     labelled: DataFrame, max_rows: int = 50_000, trees: int = 12, depth: int = 4, learning_rate: float = 0.3
-) -> Ensemble:
-    """Boost trees on at most ``max_rows`` distinct pairs of ``url`` and boolean ``blocked``; nulls teach nothing."""
+) -> UrlModel:
+    """Boost trees on at most ``max_rows`` distinct pairs of ``url`` and boolean ``blocked``; nulls teach nothing.
+
+    The rates per suffix count all labelled rows.
+    """
     learner = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=learning_rate, checkpointInterval=-1, seed=0)
-    examples = labelled.select("url", "blocked").where("url IS NOT NULL")
-    return fit_ensemble(learner, examples, url_features(F.col("url")), "blocked", max_rows)
+    examples = labelled.select("url", "blocked").dropna()
+    suffixes = examples.groupBy(_suffix_of(host_of("url")).alias("suffix")).agg(
+        (F.count_if("blocked") / (F.count("*") + _PRIOR_URLS)).alias("rate"), F.count("*").alias("urls")
+    )
+    commonest = suffixes.where("length(suffix) < 64").orderBy(F.desc("urls"), "suffix").take(_KNOWN_SUFFIXES)
+    rates = {row.suffix: row.rate for row in commonest}
+    return UrlModel(fit_ensemble(learner, examples, url_features(F.col("url"), rates), "blocked", max_rows), rates)
 
 
 def judge_urls(
-    pages: DataFrame, rules: Sequence[UrlRule], model: Ensemble, threshold: float = 0.5, url: str = "url"
+    pages: DataFrame, rules: Sequence[UrlRule], model: UrlModel, threshold: float = 0.5, url: str = "url"
 ) -> DataFrame:
     """Add ``host``, ``path``, the ``rule`` that fits, the ``verdict``, and the model's ``block_score``.
 
@@ -109,6 +134,6 @@ def judge_urls(
             page["score"].alias("block_score"),
         )
 
-    score = model.score(url_features(text_or_empty(url)))
+    score = model.trees.score(url_features(text_or_empty(url), model.suffix_rates))
     page = F.struct(host_of(url).alias("host"), path_of(url).alias("path"), score.alias("score"))
     return with_fields(pages, let(page, judged))

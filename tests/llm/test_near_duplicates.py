@@ -10,7 +10,7 @@ from plantlake.llm import jobs
 from plantlake.llm.near_duplicates import drop_near_duplicates, near_duplicate_components
 from plantlake.llm.shingles import TensoredBanding, linked_groups, shingle_set, words_of
 from tests.llm.support import assert_equals_sql, made_up_words
-from tests.support import values
+from tests.support import lose_executor_state, values
 
 TEXTS = "doc_id bigint, text string"
 
@@ -96,5 +96,8 @@ def test_an_empty_table_gives_no_rows(frame):
     assert drop_near_duplicates(frame(TEXTS, [])).collect() == []
 
 
-def test_the_job_equals_its_sql_form(spark, sample_dir):
-    assert_equals_sql(jobs.near_duplicate_groups(spark, sample_dir), "near_duplicate_groups", sample_dir)
+def test_the_job_equals_its_sql_form_after_the_executors_lost_their_state(spark, sample_dir):
+    groups = jobs.near_duplicate_groups(spark, sample_dir)
+    groups.toArrow()
+    lose_executor_state(spark)
+    assert_equals_sql(groups, "near_duplicate_groups", sample_dir)

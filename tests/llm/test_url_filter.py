@@ -12,11 +12,11 @@ from plantlake.llm import jobs
 from plantlake.llm.characters import entropy
 from plantlake.llm.inputs import PAGES
 from plantlake.llm.trees import Ensemble, fit_ensemble
-from plantlake.llm.url_filter import UrlRule, fit_url_model, judge_urls, label_by_host_words
+from plantlake.llm.url_filter import UrlModel, UrlRule, fit_url_model, judge_urls, label_by_host_words
 from tests.llm.support import assert_annotates_any_table, assert_native, on_texts, rows_of
 
 LABELLED = "url string, blocked boolean"
-BLOCKS_LONG_URLS = Ensemble("if(x[0] > 100, 1D, 0D)")
+BLOCKS_LONG_URLS = UrlModel(Ensemble("if(x[0] > 100, 1D, 0D)"))
 
 
 def test_the_longest_fitting_rule_decides_and_the_model_does_the_rest(frame):
@@ -81,6 +81,7 @@ def test_unseen_hosts_are_judged_by_their_looks(frame):
     model = fit_url_model(frame(LABELLED, [*urls[:600], (None, True), ("https://a.org", None)]), max_rows=500, trees=4)
     judged = judge_urls(frame(LABELLED, urls[600:]), [], model).collect()
     assert np.mean([(row.verdict == "block") == row.blocked for row in judged]) >= 0.97
+    assert model.suffix_rates["xyz"] > 2 * model.suffix_rates["org"]
 
 
 @pytest.mark.parametrize(("labels", "verdict"), [([], "allow"), ([False], "allow"), ([True, None], "block")])
