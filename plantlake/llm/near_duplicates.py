@@ -4,9 +4,9 @@
 2. Representatives meet in the buckets of many hash tables, whose keys are pairs of a few half keys.
 3. Each candidate joins a block around the most typical document of its buckets, and a task finds all links
    within a block. A group of near copies of any size is thus settled in time linear in its size.
-4. Buckets whose members still lie in different blocks and different groups are finished block against block,
-   for those documents that share enough shingles with outsiders to have a link at all. That excludes the
-   documents that merely quote a common passage.
+4. Buckets whose members still lie in different blocks and different groups are finished by sending the
+   strays to their bucket mates' blocks, if they share enough shingles with outsiders to have a link at all.
+   That excludes the documents that merely quote a common passage.
 
 No bucket is capped, no task holds more than two blocks, and pairs of documents are never listed.
 """
@@ -70,9 +70,7 @@ def _bucket_members(sketches: DataFrame, banding: TensoredBanding) -> DataFrame:
     documents = shared.groupBy("doc_id", "size").agg(
         F.collect_set(F.struct(collection, "half")).alias("halves"), F.sum("holders").alias("typicality")
     )
-    partners = F.filter(
-        "halves", lambda other: (other.collection == F.col("collection")) & (other.half > F.col("half"))
-    )
+    partners = F.expr("filter(halves, other -> other.collection = collection AND other.half > half)")
     keyed = (
         materialize(documents)
         .select("*", F.inline("halves"))
@@ -84,7 +82,7 @@ def _bucket_members(sketches: DataFrame, banding: TensoredBanding) -> DataFrame:
 
 
 def _in_blocks(documents: DataFrame, family: str, block_shingles: int) -> DataFrame:
-    """Deal the documents of each family into blocks of about so many shingles."""
+    """Deal the documents of each family into blocks within about so many shingles and ``_BLOCK_DOCUMENTS``."""
     blocks = F.ceil(F.sum(F.col("size") * _BLOCK_DOCUMENTS + block_shingles) / (block_shingles * _BLOCK_DOCUMENTS))
     split = _with_totals(documents, family, blocks=blocks)
     return split.withColumn("block", F.xxhash64(family, F.pmod(F.xxhash64("doc_id"), "blocks")))
@@ -118,7 +116,7 @@ def _unsettled(members: DataFrame) -> DataFrame:
     pivot_group = F.min(F.when(F.col("doc_id") == F.col("pivot.doc_id"), F.col("group")))
     is_open = (F.min("block") != F.max("block")) & (F.min("group") != F.max("group"))
     unsettled = _with_totals(members, "bucket", "is_open", pivot_group=pivot_group, is_open=is_open)
-    return unsettled.selectExpr("bucket", "doc_id", "size", "anchor", "group", "group = pivot_group AS leading")
+    return unsettled.selectExpr("bucket", "doc_id", "size", "block", "group", "group = pivot_group AS leading")
 
 
 def _with_shared_shingles(suspects: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -133,30 +131,34 @@ def _with_shared_shingles(suspects: DataFrame, sets: DataFrame, threshold: Fract
     return counted.where(F.col("shared") * threshold.denominator >= F.col("size") * threshold.numerator)
 
 
+def _visits(members: DataFrame) -> DataFrame:
+    """Each document with every ``host`` block in which it must be compared with a bucket mate.
+
+    Members of the pivot's group, which may be nearly all, stay at home. Of two others, only one need travel.
+    """
+    hosts = members.groupBy("bucket", F.col("block").alias("host")).agg(
+        F.max("leading").alias("host_leads"), F.min("size").alias("host_size"), F.max("reach").alias("host_reach")
+    )
+    return (
+        join_spreading_hot_keys(members.where("NOT leading"), hosts.hint("merge"), "bucket", "inner")
+        .where("(host_leads OR block <= host) AND size <= host_reach AND host_size <= reach")
+        .select("doc_id", "size", "host")
+        .distinct()
+    )
+
+
 def _link_across_blocks(members: DataFrame, sets: DataFrame, threshold: Fraction, block_shingles: int) -> DataFrame:
-    """Finish the unsettled buckets: a document visits each block in which a bucket mate could link with it."""
+    """Finish the unsettled buckets. Each block receives its visitors in batches that are as bounded as it is."""
     members = materialize(_unsettled(members))
-    suspects = members.groupBy("doc_id", "anchor", "group").agg(F.min("size").alias("size"))
-    # Those linked to their anchor are kept apart from the strays, so that their blocks needn't meet each other.
-    family = F.xxhash64("anchor", F.col("group") == F.col("anchor"))
-    suspects = materialize(_with_shared_shingles(suspects, sets, threshold).withColumn("family", family))
-    homes = _in_blocks(suspects, "family", block_shingles).select("doc_id", "shared", "block")
+    suspects = members.groupBy("doc_id", "group").agg(F.min("size").alias("size"))
+    members = members.join(_with_shared_shingles(suspects, sets, threshold).select("doc_id", "shared"), "doc_id")
     reach = largest_partner(F.col("size"), F.least("size", "shared"), threshold)
-    members = materialize(members.join(homes, "doc_id").withColumn("reach", reach))
+    members = materialize(members.withColumn("reach", reach))
 
-    # Members of the pivot's group, which may be nearly all, only visit blocks that hold others.
-    hosts = members.groupBy("bucket", "leading", F.col("block").alias("host")).agg(
-        F.min("size").alias("host_size"), F.max("reach").alias("host_reach")
-    )
-    receives_leading = F.explode(F.when(F.col("leading"), F.lit([False])).otherwise(F.lit([False, True])))
-    hosts = hosts.withColumn("leading", receives_leading).withColumn("door", F.xxhash64("bucket", "leading"))
-    visitors = members.withColumn("door", F.xxhash64("bucket", "leading"))
-    visits = join_spreading_hot_keys(visitors, hosts.drop("bucket", "leading").hint("merge"), "door", "inner")
-    meeting = F.xxhash64(F.least("block", "host"), F.greatest("block", "host"))
-    seats = visits.where("size <= host_reach AND host_size <= reach").select(
-        "doc_id", F.lit(None).cast("long").alias("anchor"), meeting.alias("block")
-    )
-    return _link_blocks(seats.distinct(), sets, threshold)
+    visitors = _in_blocks(materialize(_visits(members)), "host", block_shingles).select("host", "doc_id", "block")
+    residents = members.selectExpr("block AS host", "doc_id").distinct()
+    seats = visitors.union(residents.join(visitors.select("host", "block").distinct(), "host")).distinct()
+    return _link_blocks(seats.withColumn("anchor", F.lit(None).cast("long")), sets, threshold)
 
 
 def _smallest_reachable(links: DataFrame) -> DataFrame:
