@@ -1,16 +1,19 @@
 """Which slots of a wrapper hold the article, judged by what they hold across all pages of the site."""
 
-from collections.abc import Iterator
+import re
+from collections.abc import Container, Iterator
 from functools import cache
+from itertools import pairwise
 from math import sqrt
 
-from plantlake.llm.markup import PROSE_TAGS, TABLE_PARTS, TEXT, Node
+from plantlake.llm.markup import HEADINGS, PROSE_TAGS, TABLE_PARTS, TEXT, Node, names_chrome
 from plantlake.llm.wrappers import VARIOUS, Term
 
 _ARTICLE_TAGS = ("article", "main")
 # In choosing the body: what those tags count for on each page even if empty, in characters, and the
 # factors for prose within them and for prose beside a headline.
 _ARTICLE_CREDIT, _ARTICLE_FACTOR, _HEADLINE_FACTOR = 25, 4, 2
+_COMMENTS_HEADING = re.compile(r"(readers?'? )?(comments|replies|responses):?", re.IGNORECASE)
 
 Block = tuple[Term, str]
 
@@ -62,6 +65,9 @@ class ArticleReader:
 
     def _is_widget(self, term: Term, body: Term) -> bool:
         """Whether a container with little prose of its own holds records, fixed labels or mere links."""
+        # With a subheading and paragraphs of its own it is a section, whatever else it holds.
+        if {"h2", "p"} <= {child.tag for child in term.children if self._prose[child]}:
+            return False
         inner = list(term.walk())
         has_records = any(record.tag == "div" and record.is_iterated for record in inner[1:])
         has_fixed_field = any(slot.chars and not self._prose[slot] for slot in inner)
@@ -87,20 +93,62 @@ class ArticleReader:
                 pending += [inner for inner in term.walk() if inner.tag == "h1" and inner is not term]
         return slots
 
+    def _first_block(self, parent: Term, node: Node) -> tuple[Term, Node]:
+        term = self._child[parent, node.label]
+        return self._first_block(term, node.children[0]) if node.children else (term, node)
+
+    def _site_paragraphs(self, body: Term, node: Node) -> Iterator[Node]:
+        """Rows of links and fixed notices that are written like the body's own paragraphs, and share their slot."""
+        for child in node.children:
+            if child.label in ("p", TEXT):
+                slot, block = self._first_block(body, child)
+                if block.is_menu or slot.always_frames(block.text):
+                    yield child
+
+    def _site_sections(self, term: Term, node: Node, slots: set[Term]) -> Iterator[Node]:
+        """Subheadings that only label what is dropped, and the template's heading for comments with all under it."""
+        headings = [position for position, child in enumerate(node.children) if child.tag in HEADINGS]
+        for start, end in pairwise([*headings, len(node.children)]):
+            heading, *section = node.children[start:end]
+            if heading.tag == "h1":
+                continue
+            slot, block = self._first_block(term, heading)
+            if slot.is_constant and _COMMENTS_HEADING.fullmatch(block.text):
+                yield from (heading, *section)
+            elif slots.isdisjoint(self._child[term, child.label] for child in section):
+                is_last = end == len(node.children)
+                if slot.is_constant and (section or is_last) or section and names_chrome(block.text):
+                    yield heading
+
+    def _intruders(self, matched: list[tuple[Term, Node]], slots: set[Term], body: Term) -> Iterator[Node]:
+        """The parts of a page that stand in the article's slots but belong to the site."""
+        for term, node in matched:
+            if term is body:
+                yield from self._site_paragraphs(body, node)
+            if term in slots and not _is_prose(term):
+                yield from self._site_sections(term, node, slots)
+
+    def _is_title(self, slot: Term, body: Term) -> bool:
+        """Whether a slot is a heading of any rank that differs from page to page, in an element around the body."""
+        _, heading, *holders = self._ancestry(slot)
+        is_own = heading.tag in HEADINGS and not heading.is_chrome and slot.wording == VARIOUS
+        return is_own and holders[0] in self._ancestry(body)
+
     def _is_headline(self, slot: Term) -> bool:
         """Within chrome an ``h1`` is taken for the site's name, unless it differs from page to page."""
         if self._parent[slot].tag != "h1" or not self._prose[slot]:
             return False
         return slot.wording == VARIOUS or not any(term.is_chrome for term in self._ancestry(slot))
 
-    def _match(self, page: Node) -> Iterator[tuple[Term, Node]]:
+    def _match(self, page: Node, skipped_ids: Container[int] = ()) -> Iterator[tuple[Term, Node]]:
         pending = [(self._wrapper, page)]
         while pending:
             term, node = pending.pop()
             if term is None:
                 raise PageMismatch(node.label)
-            yield term, node
-            pending += [(self._child.get((term, child.label)), child) for child in reversed(node.children)]
+            if id(node) not in skipped_ids:
+                yield term, node
+                pending += [(self._child.get((term, child.label)), child) for child in reversed(node.children)]
 
     def _body(self, matched: list[tuple[Term, Node]]) -> Term:
         """The weightiest container that this page fills. An ``article`` or ``main`` with a headline goes first."""
@@ -124,18 +172,25 @@ class ArticleReader:
         ancestry = self._ancestry(body)
         # A repeated body is one of the article's sections.
         untagged = ancestry[1] if body.is_iterated else body
-        slots = self._slots_within(next((term for term in ancestry if term.tag in _ARTICLE_TAGS), untagged), body)
+        article = next((term for term in ancestry if term.tag in _ARTICLE_TAGS), untagged)
+        slots = self._slots_within(article, body)
+        if intruders := set(map(id, self._intruders(matched, slots, body))):
+            matched = self._match(page, intruders)
         blocks = [(slot, node.text) for slot, node in matched if node.text]
         inside = [(slot, text) for slot, text in blocks if slot in slots]
-        if inside and not any(self._parent[slot].tag == "h1" for slot, _ in inside):
+        headlines = [position for position, (slot, _) in enumerate(inside) if self._parent[slot].tag == "h1"]
+        if inside and not headlines:
             inside[:0] = self._opening(blocks[: blocks.index(inside[0])], body)
+        elif headlines and article.tag not in _ARTICLE_TAGS and any(term.is_iterated for term in ancestry):
+            # In a grid of rows that all look alike, those above the headline are the site's.
+            inside = inside[headlines[0] :]
         return [text for _, text in inside]
 
     def _opening(self, earlier: list[Block], body: Term) -> list[Block]:
         """Of the blocks before the body, the last headline, and the lead if one element holds all three."""
         headlines = [position for position, (slot, _) in enumerate(earlier) if self._is_headline(slot)]
         if not headlines:
-            return []
+            return [block for block in earlier[-1:] if self._is_title(block[0], body)]
         headline, *between = earlier[headlines[-1] :]
         holder = self._ancestry(headline[0])[2]
         lead = self._slots_within(holder, body) if holder in self._ancestry(body)[:-1] else ()

@@ -29,6 +29,7 @@ _ENDS_SIBLING = {
 }
 # Words by which a class, id or role names the parts of a page around its article.
 _ADVERT_WORDS = frozenset("ad ads advert adverts advertisement adsbygoogle sponsor sponsored promo".split())
+_INLINE_CHROME_WORDS = _ADVERT_WORDS | set("share social cookie consent".split())
 _COMMENT_WORDS = frozenset("comment comments commentlist reply replies discussion".split())
 _CHROME_WORDS = (_ADVERT_WORDS | _COMMENT_WORDS).union(
     """
@@ -48,7 +49,9 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Class names that say what a page has or is about, not what the element is.
-_PAGE_TRAIT = re.compile(r"\b(?:has|with|without|no|tag|category)[-_]\S*")
+_PAGE_TRAIT = re.compile(r"\b(?:has|with|without|no|tag|category)[-_]\S*|\b[a-z]++[-_](?:enabled|disabled|free)\b")
+# Serial numbers, as in "post-812", differ from page to page. Grid widths, as in "col-md-8", tell columns apart.
+_SERIAL_NUMBER = re.compile(r"(?<!col|-xs|-sm|-md|-lg|-xl)[-_]\d+\b")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _OVERLONG_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
 # Beyond these, further nesting and further class names are ignored. No text is.
@@ -60,6 +63,7 @@ class Node:
     """An element, or with the label ``TEXT`` one block of text. ``is_chrome`` marks menus, adverts and the like.
 
     A label is the tag with its class words, such as ``div.post``. It is what tokens are aligned by.
+    A block ``is_menu`` if it has several links and no word outside them.
     """
 
     label: str
@@ -68,6 +72,7 @@ class Node:
     children: list[Node] = field(default_factory=list)
     text: str = ""
     link_chars: int = 0
+    is_menu: bool = False
 
 
 def _words(name: str) -> list[str]:
@@ -76,6 +81,11 @@ def _words(name: str) -> list[str]:
     return [word.lower() for part in parts for word in _NAME_WORD.findall(part)]
 
 
+def names_chrome(heading: str) -> bool:
+    """Whether a heading is a short label such as "Related stories" or "3 comments"."""
+    return heading.count(" ") < 4 and not _CHROME_WORDS.isdisjoint(_words(heading))
+
+
 @lru_cache(4096)
 def _describe(tag: str, attributes: str) -> tuple[str, bool]:
     """An element's label, and whether its markup says that it is no part of an article."""
@@ -84,13 +94,13 @@ def _describe(tag: str, attributes: str) -> tuple[str, bool]:
     if "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", "")):
         return tag, True
     if tag not in _BLOCK_TAGS:
-        return tag, tag in _UNREAD_TAGS or not _ADVERT_WORDS.isdisjoint(classes)
+        is_custom_chrome = "-" in tag and not _CHROME_WORDS.isdisjoint(_words(tag))
+        return tag, tag in _UNREAD_TAGS or is_custom_chrome or not _INLINE_CHROME_WORDS.isdisjoint(classes)
     # Ids of headings and sections often repeat their titles, and classes of articles their topics.
     named = classes + (id_words if tag == "div" or len(id_words) == 1 and tag not in HEADINGS else [])
     telling = _COMMENT_WORDS if tag in ("article", "main") else _CHROME_WORDS
     names = (values.get("class") or ("" if tag in PROSE_TAGS else values.get("id", ""))).split()
-    # Serial numbers, as in "post-812", differ from page to page.
-    label = re.sub(r"[-_]\d+\b", "", ".".join([tag, *names[:2]])[:60])
+    label = _SERIAL_NUMBER.sub("", ".".join([tag, *names[:2]])[:60])
     return label, tag in _CHROME_TAGS or not telling.isdisjoint(named)
 
 
@@ -101,18 +111,23 @@ class _TreeBuilder:
         self._open = [("body", self.root, False)]
         self._open_tags = Counter()
         self._labels = set()
-        self._pieces, self._link_chars, self._in_link, self._at_line_start = [], 0, False, False
+        self._pieces, self._unlinked, self._links = [], [], 0
+        self._in_link, self._at_line_start = False, False
 
     def text(self, raw: str) -> None:
         if not self._open[-1][2]:
             self._pieces.append(unescape(_OVERLONG_REFERENCE.sub(r"&#\1", raw)) if "&" in raw else raw)
-            self._link_chars += self._in_link * len(self._pieces[-1])
+            if not self._in_link:
+                self._unlinked.append(self._pieces[-1])
             self._at_line_start &= raw.isspace()
 
     def end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            self._open[-1][1].children.append(Node(TEXT, text=text, link_chars=min(self._link_chars, len(text))))
-        self._pieces, self._link_chars = [], 0
+            unlinked = "".join(self._unlinked)
+            link_chars = min(sum(map(len, self._pieces)) - len(unlinked), len(text))
+            is_menu = self._links > 1 and not any(map(str.isalnum, unlinked))
+            self._open[-1][1].children.append(Node(TEXT, text=text, link_chars=link_chars, is_menu=is_menu))
+        self._pieces, self._unlinked, self._links = [], [], 0
 
     def start(self, tag: str, attributes: str) -> None:
         if tag in _BLOCK_TAGS:
@@ -127,9 +142,10 @@ class _TreeBuilder:
             self._at_line_start = True
         elif tag == "a":
             self._in_link = "href" in attributes.lower()
-        elif (tag in _UNREAD_TAGS or tag in ("span", "ins")) and not attributes.endswith("/"):
-            if self._open[-1][2] or _describe(tag, attributes)[1]:
-                self._push(tag, self._open[-1][1], True)
+            self._links += self._in_link
+            self._skip_if_chrome(tag, attributes)
+        elif tag in _UNREAD_TAGS or tag in ("span", "ins", "small") or "-" in tag:
+            self._skip_if_chrome(tag, attributes)
 
     def end(self, tag: str) -> None:
         if tag in _BLOCK_TAGS:
@@ -140,6 +156,10 @@ class _TreeBuilder:
             while self._close() != tag:
                 pass
 
+    def _skip_if_chrome(self, tag: str, attributes: str) -> None:
+        if not attributes.endswith("/") and (self._open[-1][2] or _describe(tag, attributes)[1]):
+            self._push(tag, self._open[-1][1], True)
+
     def _new_element(self, tag: str, attributes: str) -> Node:
         label, is_chrome = _describe(tag, attributes)
         parent = self._open[-1][1]
@@ -171,7 +191,7 @@ def _settle(node: Node, page_chars: int) -> bool:
     if node.is_chrome and holds_headline and node.tag in ("div", "section", "form") and 2 * _chars(node) > page_chars:
         node.is_chrome = False
     # Nameless containers are told apart by what they open with.
-    if node.label in ("div", "td", "table", "tr") and node.children:
+    if node.label in ("div", "article", "td", "table", "tr") and node.children:
         node.label = f"{node.label}:{node.children[0].label}"[:60]
     node.label += "!" * node.is_chrome
     return holds_headline

@@ -24,6 +24,12 @@ from plantlake.llm.markup import HEADINGS, TEXT, Node
 
 # Stands for a digest once two different ones were seen.
 VARIOUS = -1
+# So many different articles must all begin or end with a paragraph before it counts as the template's.
+_ENOUGH_STORIES = 5
+
+
+def _digest(*blocks: str) -> int:
+    return xxh3_64_intdigest("\n".join(blocks).encode())
 
 
 def _agreed(known: int | None, seen: int | None) -> int | None:
@@ -39,7 +45,7 @@ def _story_of(page: Node) -> int:
         pending += [child for child in node.children if not child.is_chrome]
         if node.tag in HEADINGS:
             headings += [child.text for child in node.children]
-    return xxh3_64_intdigest("\n".join([*headings, longest]).encode())
+    return _digest(*headings, longest)
 
 
 @dataclass(eq=False, slots=True)
@@ -47,7 +53,8 @@ class Term:
     """An element with the expression for its content, or a text slot. A wrapper is the term for ``body``.
 
     Neighbours with the same non-zero ``loop`` form one repeated group. ``wording`` is a digest of a slot's text,
-    and ``story`` one of the main text of the pages that have it.
+    ``opening`` of its first block and ``closing`` of its last. ``stories`` are digests of the main text of a few
+    of the pages that have it.
     """
 
     label: str = "body"
@@ -60,19 +67,25 @@ class Term:
     chars: int = 0
     link_chars: int = 0
     wording: int | None = None
-    story: int | None = None
+    opening: int | None = None
+    closing: int | None = None
+    stories: list[int] = field(default_factory=list)
     children: list[Term] = field(default_factory=list)
 
     @property
     def is_constant(self) -> bool:
         """Whether this is the template's own text. Copies of one article are no evidence of that."""
-        return self.story == VARIOUS and self.wording != VARIOUS
+        return len(self.stories) > 1 and self.wording != VARIOUS
 
     @property
     def is_iterated(self) -> bool:
         """Whether a good part of its occurrences are further rounds of its group within one parent."""
         return 5 * self.repeats >= self.occurrences
 
+    def always_frames(self, block: str) -> bool:
+        """Whether this repeated slot begins, or ends, with a block on all of enough different pages."""
+        return len(self.stories) == _ENOUGH_STORIES and _digest(block) in (self.opening, self.closing)
+
     def walk(self) -> Iterator[Term]:
         """This term and all within it."""
         pending = [self]
@@ -86,8 +99,12 @@ class Term:
         self._add_node(page, texts)
         story = _story_of(page)
         for slot, blocks in texts.items():
-            slot.wording = _agreed(slot.wording, xxh3_64_intdigest("\n".join(blocks).encode()))
-            slot.story = _agreed(slot.story, story)
+            slot._observe(_digest(*blocks), _digest(blocks[0]), _digest(blocks[-1]), [story])
+
+    def _observe(self, wording: int | None, opening: int | None, closing: int | None, stories: list[int]) -> None:
+        self.wording = _agreed(self.wording, wording)
+        self.opening, self.closing = _agreed(self.opening, opening), _agreed(self.closing, closing)
+        self.stories = sorted({*self.stories, *stories})[:_ENOUGH_STORIES]
 
     def _add_node(self, node: Node, texts: dict[Term, list[str]]) -> None:
         if node.label == TEXT:
@@ -112,7 +129,7 @@ class Term:
         self.repeats += other.repeats
         self.chars += other.chars
         self.link_chars += other.link_chars
-        self.wording, self.story = _agreed(self.wording, other.wording), _agreed(self.story, other.story)
+        self._observe(other.wording, other.opening, other.closing, other.stories)
 
     def _align(self, tokens: Iterable[Node | Term]) -> list[Term]:
         """The child that each token matches, once all mismatches are resolved."""

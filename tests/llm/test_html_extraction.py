@@ -33,6 +33,22 @@ LAYOUTS = {
     "flat": """<div class="k1">{short}<ul>{links}</ul></div><h1>{title}</h1>{body}<div class="k6">{comments}</div>""",
     "comments inside": """<article><h1>{title}</h1><section>{body}</section>
         <div class="k9">{comments}</div></article>""",
+    "comments as a list": """<article><h1>{title}</h1>{body}<h3>Comments</h3>
+        <ol><li><p>{n}</p><p>{long}</p><li><p>{short}</p></ol></article>""",
+    "comments in a section": """<main><h1>{title}</h1>{body}<section><h3>Readers say</h3>{comments}</section></main>""",
+    "comments as articles": """<main><article><h1>{title}</h1>{body}</article>
+        <article><p>{long}</p></article><article><p>{short}</p></article></main>""",
+    "labelled widgets": """<article><h1>{title}</h1>{body}<h3>Read on</h3><ul>{links}</ul>
+        <h4>{n} comments</h4><div class="comments">{comments}</div></article>""",
+    "notices as paragraphs": """<article><h1>{title}</h1><p>This site uses cookies.</p>{body}
+        <p><a href="/back">{short}</a> | <a href="/on">Next</a></p><p>Sign up today.</p></article>""",
+    "grid": """<div class="row"><div class="col-8">{short}</div></div>
+        <div class="row"><div class="col-8"><h1>{title}</h1>{body}</div><div class="col-4"><p>{long}</p></div></div>""",
+    "lesser headline": """<div id="k1"><h1>The Site</h1></div>
+        <div id="k2"><h2>{title}</h2><div class="entry share-enabled">{body}</div></div><div id="k3">{legal}</div>""",
+    "custom and inline elements": """<site-header>{short}</site-header>
+        <story-view><div><h1>{title}<a hidden href="#">link</a></h1><span class="share">Share {n}</span>{body}
+        <amp-ad>{short}</amp-ad><a class="ad" href="/buy">{long}</a></div></story-view>""",
 }
 
 
@@ -84,8 +100,8 @@ def test_mismatches_become_slots_optionals_and_repeats():
 
 def test_a_wrapper_describes_all_its_pages_however_they_were_divided():
     def statistics(term):
-        own = term.label, term.occurrences, term.repeats, term.chars, term.wording, term.story
-        return own, sorted(map(statistics, term.children))
+        own = term.label, term.occurrences, term.repeats, term.chars, term.wording, term.stories
+        return own, term.opening, term.closing, sorted(map(statistics, term.children))
 
     for seed in range(300):
         draw = random.Random(seed)
@@ -137,6 +153,30 @@ def test_copies_of_one_article_do_not_make_it_part_of_the_template():
     assert ArticleReader(wrapper_of(*pages)).read(parse(pages[0])) == ["The one and only article"]
 
 
+@pytest.mark.parametrize(
+    "article",
+    [
+        "<h2>Methods</h2><div class='ad'>Advert</div><p>{0}</p><h2>Discussion</h2><h3>Limits</h3><p>{1}</p>",
+        "<p>{0}</p><h2>{1}</h2><p>{0}</p><h2>Comments</h2><p>{1}</p>",
+        "<p>{0}</p><p><a href='/'>{1}</a></p><p><a href='/'>{1}</a> or <a href='/'>{0}</a></p>",
+        "<p>{0}</p><p>The same line.</p><p>{1}</p><pre>code <span class='comment'>remark</span></pre>",
+        "<p>{0} {0} {0}</p>" + "<div class='k'><h2>{0}</h2><p>{1}</p><div class='ad'>Advert</div></div>" * 2,
+    ],
+    ids=["fixed outline", "a section about comments", "linked words", "a repeated line", "sections with adverts"],
+)
+def test_an_article_keeps_what_only_resembles_the_template(article):
+    pages = [f"<article><h1>{{2}}</h1>{article}</article>".format(*made_up_words(3, page)) for page in range(8)]
+    reader = ArticleReader(wrapper_of(*pages))
+    for html in pages:
+        blocks = re.split("<[^>]*>", re.sub(r"</?(a|span)\b[^>]*>|Advert", "", html))
+        assert reader.read(parse(html)) == list(filter(None, blocks))
+
+
+def test_a_few_articles_that_end_alike_keep_their_ending():
+    pages = [f"<article><h1>Story {number % 4}</h1><p>Told</p><p>The end</p></article>" for number in range(40)]
+    assert ArticleReader(wrapper_of(*pages)).read(parse(pages[0])) == ["Story 0", "Told", "The end"]
+
+
 def test_one_huge_plain_page_does_not_hide_the_articles_of_its_host():
     pages = ["skip<article><h1>Title</h1><p>Words</p></article>", "<div class='k'><p>Other words</p></div>"]
     reader = ArticleReader(wrapper_of("plain text " * 50_000, *pages))
