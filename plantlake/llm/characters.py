@@ -1,8 +1,10 @@
-"""Character statistics of short strings as Spark SQL expressions."""
+"""Character statistics of strings as Spark SQL expressions."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from plantlake.llm.columns import let
+
 
 def share_of(text: Column, pattern: str) -> Column:
     """The share of a text's characters that lie in matches of a regular expression; null for the empty text."""
@@ -10,10 +12,7 @@ def share_of(text: Column, pattern: str) -> Column:
 
 
 def entropy(text: Column) -> Column:
-    """Shannon entropy in bits per character."""
-
-    def share(character: Column) -> Column:
-        return 1 - F.length(F.replace(text, character)) / F.length(text)
-
-    shares = F.transform(F.array_remove(F.array_distinct(F.split(text, "")), ""), share)
+    """Shannon entropy in bits per character. They are counted by sorting, so a large alphabet costs no more."""
+    runs = F.regexp_extract_all(F.array_join(F.sort_array(F.split(text, "")), ""), F.lit(r"(?s)(.)\1*+"), 0)
+    shares = let(F.length(text), lambda length: F.transform(runs, lambda run: F.length(run) / length))
     return F.aggregate(shares, F.lit(0.0), lambda bits, probability: bits - probability * F.log2(probability))
