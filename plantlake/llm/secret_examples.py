@@ -19,7 +19,7 @@ _SYLLABLES = [consonant + vowel for consonant in "b ch d g k l m n p r s st t th
 _CREDENTIAL_NAMES = "token api_key apiKey secret client_secret access_token password db_passwd auth AWS_SECRET_KEY"
 _HARMLESS_NAMES = "sha256 sha1 md5 checksum commit etag integrity request_id uuid version public_key"
 _SETTING_NAMES = "name title class host href src value mode region"
-_ASSIGNMENTS = [' = "', '="', ": ", '": "', "=", " = '", " is ", " ", " = "]
+_ASSIGNMENTS = [' = "', '="', ": ", '": "', "=", " = '", " is ", " ", " = ", "' => '"]
 _PROSE = ["", "see ", "as shown in ", "and then the ", "note: ", "it was ", "("]
 _AFTER = ["", '"', '",', " and so on", ".", ")", " # for example"]
 _PATHS = ["", "crawl", "forum/thread", "src/app.py", ".env", "config/app.yaml", "docs/setup.md", "tests/test_app.py"]
@@ -67,6 +67,8 @@ def starter_findings(spark: SparkSession, count: int = 6000) -> DataFrame:
     placeholder = F.replace(_one_of("frame", ["%", "%2", "<%>", "${%}"]), F.lit("%"), phrase)
     blank = F.repeat(_one_of("mark", "xX0*"), 8 + _number("length", 40))
     uuid = F.regexp_replace(_joined(_HEX, 32, 32), "(.{8})(.{4})(.{4})(.{4})(.{12})", "$1-$2-$3-$4-$5")
+    expression = F.concat(_joined(DICTIONARY, 1, 3, "."), _one_of("call", ["[0]", "(32", "256(data", "_v2", "64(x"]))
+    date = F.regexp_replace(_joined(string.digits, 6, 6), "(..)(..)(..)", "20$1-$2-$3")
 
     kinds = [
         (True, random, credential, path),
@@ -81,6 +83,7 @@ def starter_findings(spark: SparkSession, count: int = 6000) -> DataFrame:
         (False, _either("form", placeholder, placeholder, blank), credential, path),
         (False, _either("form", placeholder, blank), anywhere, path),
         (False, word, anywhere, path),
+        (False, _either("form", expression, expression, date), credential, path),
     ]
     names = ("is_secret", "value", "before", "path")
     findings = [F.struct(*(F.lit(part).alias(name) for part, name in zip(kind, names))) for kind in kinds]

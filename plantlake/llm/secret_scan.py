@@ -17,13 +17,21 @@ from plantlake.llm.columns import let, text_or_empty, with_fields, with_rows
 from plantlake.llm.trees import Ensemble, feature_array, fit_ensemble
 
 _KEY_CHARACTER = "[A-Za-z0-9+/_-]"
-_PRIVATE_KEY = r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:[^-]++|-(?!----))*+-----END [A-Z ]{0,20}PRIVATE KEY-----"
-_QUOTED_VALUE = r"""(?<=[=:] ?["'])[^\s"']{8,}+(?=["'])"""
-_URL_PASSWORD = r"(?<=://[^\s/:@]{1,64}:)[^\s/@]{6,}+(?=@)"
+_CREDENTIAL_WORD = "secret|token|password|passwd|passphrase|pwd|key|credential|auth|bearer"
+_PADDING = r"[ \t]{0,60}"
+_KEY_TITLE = "[A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+# A key whose closing line was cut off ends with its last line of base 64.
+_PRIVATE_KEY = rf"-----BEGIN {_KEY_TITLE}(?:(?:[^-]++|-(?!----))*+-----END {_KEY_TITLE}|(?:\s++[\w+/=]{{16,}}+)++)"
+_QUOTED_VALUE = rf"""(?<=["'])(?<=[=:]>?{_PADDING}["'])[^\s"']{{8,}}+(?=["'])"""
+_URL_PASSWORD = r"(?<=://[^\s/:@]{0,64}:)[^\s/@]{6,}+(?=@)"
 _BARE_VALUE = r"""(?<=\w=)[^\s"'&,;]{8,}+"""
 _LONG_RUN = rf"{_KEY_CHARACTER}{{16,}}+(?:\.{_KEY_CHARACTER}{{8,}}+){{0,2}}={{0,2}}"
-# The two short look-behinds spare most characters all other tests.
-CANDIDATE = rf"""(?<!\w)(?:{_PRIVATE_KEY}|(?<=["':=])(?:{_QUOTED_VALUE}|{_URL_PASSWORD}|{_BARE_VALUE})|{_LONG_RUN})"""
+_ADJOINING_VALUE = rf"""(?<=["':=])(?:{_QUOTED_VALUE}|{_URL_PASSWORD}|{_BARE_VALUE})"""
+# After a space, a short value must have a digit and follow a credential's name, or every word would be a candidate.
+_NAME = rf"""(?i:(?:{_CREDENTIAL_WORD})(?:["']?{_PADDING}[=:][=>]?| is)|-(?:{_CREDENTIAL_WORD}))"""
+_SPACED_VALUE = rf"""(?<=[ \t])(?=\S{{8}})(?=[^\s\d]*+\d)(?<={_NAME}{_PADDING})[^\s"',;]{{7,}}[^\s"',;.)]"""
+# The short look-behinds spare most characters all other tests.
+CANDIDATE = rf"(?<!\w)(?:{_PRIVATE_KEY}|{_ADJOINING_VALUE}|{_SPACED_VALUE}|{_LONG_RUN})"
 
 # Words of which identifiers, paths and placeholders are made, and which random keys seldom contain.
 DICTIONARY = tuple(
@@ -40,7 +48,6 @@ DICTIONARY = tuple(
 ISSUER_PREFIXES = tuple(
     "AKIA ASIA AIza ghp_ gho_ ghs_ github_pat_ glpat- hf_ npm_ sk- sk_live_ rk_live_ xoxb- xoxp- eyJ -----BEGIN".split()
 )
-_CREDENTIAL_WORD = "secret|token|passw(or)?d|passphrase|pwd|key|credential|auth|bearer"
 _HARMLESS_WORD = r"sha\d*|md5|hash|checksum|digest|integrity|commit|etag|uuid|(?<![a-z])id|version|public"
 _EXAMPLE_WORD = "example|sample|dummy|fake|placeholder|mock"
 
@@ -63,10 +70,11 @@ def finding_features(value: Column, before: Column, after: Column, path: Column)
         "symbols": share_of(value, r"[^\p{L}0-9]"),
         "dictionary_coverage": share_of(F.lower(value), "|".join(sorted(DICTIONARY, key=len, reverse=True))),
         "issuer_prefix": value.rlike(f"^({'|'.join(ISSUER_PREFIXES)})"),
+        "is_expression": value.rlike(r"^[\w.]++[(\[]"),
         "path_of_examples": path.rlike("(?i)test|example|sample|fixture|readme|docs?/"),
         "path_of_settings": path.rlike(r"(?i)\.env|config|settings|credential|secret|deploy"),
         "path_of_checksums": path.rlike(r"(?i)lock|\.sum|manifest"),
-        "named_as_credential": before.rlike(rf"(?i)({_CREDENTIAL_WORD})\w{{0,8}}( is)?\W{{0,6}}$|://[^/:]+:$"),
+        "named_as_credential": before.rlike(rf"(?i)({_CREDENTIAL_WORD})\w{{0,8}}( is)?\W{{0,6}}$|://[^/:]*:$"),
         "named_as_harmless": before.rlike(rf"(?i)({_HARMLESS_WORD})(.key)?\W{{0,6}}$"),
         "assigned": before.rlike(r"""[=:] ?["']?$"""),
         "near_example_word": F.concat_ws(" ", before, after).rlike(rf"(?i)({_EXAMPLE_WORD})(?!\.)"),
@@ -107,6 +115,12 @@ def _running_totals(numbers: Column) -> Column:
     return let(numbers, lambda own: F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(own) + 1))), own, widen))
 
 
+def _end_of_last_line(gap: Column) -> Column:
+    """The context before a candidate. Padding is squeezed, so that it can't hide the name of an aligned setting."""
+    line = F.substring_index(F.right(gap, F.lit(4 * _CONTEXT_CHARACTERS)), "\n", -1)
+    return F.right(F.regexp_replace(line, r"[ \t]++", " "), F.lit(_CONTEXT_CHARACTERS))
+
+
 def _candidates(cut: Column) -> Column:
     values, gaps = cut["values"], cut["gaps"]
 
@@ -115,7 +129,7 @@ def _candidates(cut: Column) -> Column:
             (ends[position] - F.length(value)).alias("start"),
             ends[position].alias("end"),
             value.alias("value"),
-            F.substring_index(F.right(gaps[position], F.lit(_CONTEXT_CHARACTERS)), "\n", -1).alias("before"),
+            _end_of_last_line(gaps[position]).alias("before"),
             F.substring_index(F.left(gaps[position + 1], F.lit(_CONTEXT_CHARACTERS)), "\n", 1).alias("after"),
         )
 

@@ -1,11 +1,16 @@
 """Every credential here is made up for the tests: drawn at random, or invented."""
 
+import math
 import random
 import re
 import string
 import uuid
+from collections import Counter
+
+import pytest
 
 from plantlake.llm import jobs
+from plantlake.llm.characters import entropy
 from plantlake.llm.inputs import DOCUMENTS
 from plantlake.llm.secret_examples import starter_findings
 from plantlake.llm.secret_scan import find_candidates, fit_secret_forest, scan_secrets
@@ -34,6 +39,16 @@ def test_credentials_are_told_from_their_look_alikes(spark, frame):
         ("mysql://root:{}@db.internal/shop", "Tr0ub4dor3xQ"),
         ("db_password = '{}'", "k9#Vq2!mZp7w"),
         ("see\n{}\nbelow", f"-----BEGIN RSA PRIVATE KEY-----\n{drawn(62)}==\n-----END RSA PRIVATE KEY-----"),
+        ("{}", f"-----BEGIN PGP PRIVATE KEY BLOCK-----\n\n{drawn(64)}\n-----END PGP PRIVATE KEY BLOCK-----"),
+        ("{}\nand so on", f"-----BEGIN EC PRIVATE KEY-----\n{drawn(64)}\n{drawn(64, seed=1)}"),
+        ("database:\n  password: {}\n  port: 5432", "k9Vq2mZp7w"),
+        ("password = {}", "Tr0ub4dor3xQ"),
+        ("my password is {}.", "Tr0ub4dor3xQ"),
+        ("login --password {} --verbose", "k9#Vq2!mZp7w"),
+        ("'password' => '{}',", "k9#Vq2!mZp7w"),
+        ('password   =   "{}"', "k9#Vq2!mZp7w"),
+        ("redis://:{}@cache:6379", "Tr0ub4dor3xQ"),
+        ("secret_key" + " " * 45 + "= {}", drawn(40)),
     ]
     harmless = [
         f"commit {hexadecimal(40)} fixed it",
@@ -46,6 +61,9 @@ def test_credentials_are_told_from_their_look_alikes(spark, frame):
         "the key is internationalization, not Donaudampfschifffahrtsgesellschaft",
         "order 4929174305861127 has shipped",
         '<a href="https://www.example.org/about/team.html">',
+        "key = hashlib.sha256(data)",
+        "token = arguments[1]",
+        "rotate the key: 2026-04-15",
     ]
     forest = fit_secret_forest(starter_findings(spark))
     texts = [line.format(secret) for line, secret in secrets] + harmless
@@ -54,6 +72,19 @@ def test_credentials_are_told_from_their_look_alikes(spark, frame):
     assert [row.redacted for row in rows] == [line.format("[SECRET]") for line, _ in secrets] + harmless
 
 
+def test_plain_words_after_the_name_of_a_credential_are_no_candidates(frame):
+    texts = ["password: required", "The secret is patience.", "a token 2026-04-15 was issued", "the key: C4"]
+    assert on_texts(frame, find_candidates, texts) == []
+
+
+def test_entropy_counts_code_points_in_values_of_any_length_and_alphabet(frame):
+    ideographs = drawn(300_000, [chr(0x4E00 + offset) for offset in range(5000)])
+    texts = ["", "aaaa", "🙂🙂🙃\n", *AWKWARD_TEXTS, ideographs, "z" * 300_000 + "y"]
+    for row in on_texts(frame, lambda rows: rows.withColumn("bits", entropy(rows["text"])), texts):
+        shares = [count / len(row.text) for count in Counter(row.text).values()]
+        assert row.bits == pytest.approx(-sum(share * math.log2(share) for share in shares))
+
+
 def test_offsets_are_code_points_and_long_texts_are_scanned_to_their_end(frame):
     keys = [drawn(20, seed=seed) for seed in range(300)]
     texts = ["🙂 é ".join(keys), f"{keys[0]} {LONG_TEXT} {keys[0]}"]
