@@ -26,6 +26,7 @@ UNDETERMINED = "und"
 # Bounds the model, which is broadcast: 64 MB for a vocabulary of 32,000 pieces.
 MAX_LANGUAGES = 500
 
+_LANGUAGES_PER_SWEEP = 8
 _PREDICTION = pa.struct({"lang_pred": pa.string(), "score": pa.float64()})
 
 
@@ -42,11 +43,11 @@ class LanguageModel:
 def word_likelihoods(vocabulary: Vocabulary, log_probabilities: np.ndarray, words: pa.Array) -> pa.Array:
     """The log-likelihood of each word, over all its segmentations, with one field per distribution."""
     lattice = Lattice(vocabulary, words)
-    spans = lattice.by_word(lattice.span_ends)
-    columns = [
-        reduce_runs(lattice.forward(row[lattice.piece].astype(float), np.logaddexp)[lattice.span_ends], spans)
-        for row in log_probabilities
-    ]
+    spans, columns = lattice.by_word(lattice.span_ends), []
+    for first in range(0, len(log_probabilities), _LANGUAGES_PER_SWEEP):
+        weights = np.ascontiguousarray(log_probabilities[first : first + _LANGUAGES_PER_SWEEP].T, float)
+        per_span = lattice.forward(weights, np.logaddexp, by_piece=True)[lattice.span_ends]
+        columns += [reduce_runs(column, spans) for column in per_span.T]
     names = [str(position) for position in range(len(columns))]
     return pa.StructArray.from_arrays([column.astype(np.float32) for column in columns], names)
 

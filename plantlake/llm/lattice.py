@@ -113,19 +113,19 @@ class Lattice:
 
     def _steps(self, direction: int = 1) -> Iterator[tuple[slice, slice]]:
         """The nodes at each distance from the origin, with the edges that lead to them."""
-        bounds = np.stack([self._levels, np.append(self.first_edge, len(self.piece))[self._levels]], axis=1)
-        for pair in pairwise(bounds[::direction]):
-            (node, edge), (next_node, next_edge) = (bound.tolist() for bound in pair[::direction])
-            yield slice(node, next_node), slice(edge, next_edge)
+        levels = self._levels, np.append(self.first_edge, len(self.piece))[self._levels]
+        return zip(*(map(slice, bounds[:-1][::direction], bounds[1:][::direction]) for bounds in levels))
 
-    def forward(self, weights: np.ndarray, combine: np.ufunc) -> np.ndarray:
+    def forward(self, weights: np.ndarray, combine: np.ufunc, by_piece: bool = False) -> np.ndarray:
         """Per node, the weights of all paths from the origin, combined.
 
-        ``np.maximum`` gives Viterbi scores and ``np.logaddexp`` the forward algorithm.
+        ``np.maximum`` gives Viterbi scores and ``np.logaddexp`` the forward algorithm. ``weights`` has an entry
+        per edge, or with ``by_piece`` per piece. If these entries are rows, one sweep scores all their columns.
         """
-        scores = np.zeros(len(self.place) + 1, weights.dtype)
+        scores = np.zeros((len(self.place) + 1, *weights.shape[1:]), weights.dtype)
         for nodes, edges in self._steps():
-            arriving = scores[self.source[edges]] + weights[edges]
+            arriving = scores.take(self.source[edges], 0)
+            arriving += weights.take(self.piece[edges], 0) if by_piece else weights[edges]
             scores[nodes] = combine.reduceat(arriving, self.first_edge[nodes] - edges.start)
         return scores
 

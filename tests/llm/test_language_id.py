@@ -24,7 +24,7 @@ def model(spark, piece_model):
 
 
 def test_the_forward_algorithm_sums_over_all_segmentations(vocabulary, all_segmentations):
-    weights = np.log(np.random.default_rng(0).dirichlet(np.ones(vocabulary.size), 2))
+    weights = np.log(np.random.default_rng(0).dirichlet(np.ones(vocabulary.size), 11))
     found = word_likelihoods(vocabulary, weights, pa.array([word.encode() for word in WORDS]))
     for row, column in zip(weights, found.flatten()):
         expected = [np.logaddexp.reduce([row[ids].sum() for ids in all_segmentations(word)]) for word in WORDS]
