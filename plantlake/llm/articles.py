@@ -166,8 +166,12 @@ class ArticleReader:
         return max(dict.fromkeys(filled), key=rank, default=self._wrapper)
 
     def read(self, page: Node) -> list[str]:
-        """The article's blocks in page order."""
-        matched = list(self._match(page))
+        """The article's blocks in page order. Labels that the wrapper has folded are replaced in the page."""
+        try:
+            matched = list(self._match(page))
+        except PageMismatch:
+            self._wrapper.relabel(page)
+            matched = list(self._match(page))
         body = self._body(matched)
         ancestry = self._ancestry(body)
         # A repeated body is one of the article's sections.

@@ -25,8 +25,9 @@ from plantlake.operators.joins import join_lookup
 _WRAPPERS = "host string, wrapper binary"
 _HOSTS_IN_MEMORY = 128
 _MERGE_FAN_IN = 64
+_PAGES_BETWEEN_FOLDS = 64
 
-Packed = tuple[str, bytes | None]
+Packed = tuple[str, bytes]
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -38,38 +39,42 @@ def _batches(wrappers: Iterator[Packed]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(list(map(list, zip(*some))), pa.schema({"host": pa.string(), "wrapper": pa.binary()}))
 
 
-def _within(wrapper: Term, max_terms: int) -> Term | None:
-    return wrapper if sum(1 for _ in wrapper.walk()) <= max_terms else None
+def _fold_beyond(wrapper: Term, max_terms: int) -> None:
+    if any(islice(wrapper.walk(), max_terms, None)):
+        wrapper.fold()
 
 
 def _align_pages(max_terms: int, pages: Iterable[tuple[str, str]]) -> Iterator[Packed]:
     """Partial wrappers. The host that was seen longest ago makes room when too many are in memory."""
-    wrappers: dict[str, Term | None] = {}
+    wrappers: dict[str, Term] = {}
     for host, html in pages:
-        if wrapper := wrappers.pop(host, Term()):
-            wrapper.add_page(parse(html))
-        wrappers[host] = wrapper and _within(wrapper, max_terms)
+        wrappers[host] = wrapper = wrappers.pop(host, Term())
+        wrapper.add_page(parse(html))
+        if wrapper.occurrences % _PAGES_BETWEEN_FOLDS == 0:
+            _fold_beyond(wrapper, max_terms)
         if len(wrappers) > _HOSTS_IN_MEMORY:
             wrapper = wrappers.pop(oldest := next(iter(wrappers)))
-            yield oldest, wrapper and wrapper.pack()
-    yield from ((host, wrapper and wrapper.pack()) for host, wrapper in wrappers.items())
+            yield oldest, wrapper.pack()
+    yield from ((host, wrapper.pack()) for host, wrapper in wrappers.items())
 
 
-def _align_wrappers(max_terms: int, by_host: Iterable[Packed]) -> Iterator[Packed]:
+def _align_wrappers(max_terms: int, is_last_merge: bool, by_host: Iterable[Packed]) -> Iterator[Packed]:
     for host, parts in groupby(by_host, itemgetter(0)):
         merged = Term()
         for _, part in parts:
-            if merged and part:
-                merged.add_wrapper(Term.unpack(part))
-            merged = part and merged and _within(merged, max_terms)
-        yield host, merged and merged.pack()
+            _fold_beyond(merged, max_terms)
+            merged.add_wrapper(Term.unpack(part))
+        if is_last_merge:
+            merged.fold()
+        yield host, merged.pack()
 
 
 def infer_wrappers(pages: DataFrame, max_terms: int = 2000, url: str = "url", html: str = "html") -> DataFrame:
     """``host`` and ``wrapper``, learnt from all its pages; ``str(Term.unpack(wrapper))`` shows the expression.
 
-    Pages without a host or without html teach nothing. A host whose pages need more than ``max_terms`` terms
-    has no common template, and gets no row.
+    Pages without a host or without html teach nothing. Every other page is aligned, however large. Labels that
+    differ from page to page are folded at the end, and to save memory also whenever a wrapper is found to have more
+    than ``max_terms`` terms. One that still has more keeps them all.
     """
     prepare_workers(pages.sparkSession)
 
@@ -80,8 +85,8 @@ def infer_wrappers(pages: DataFrame, max_terms: int = 2000, url: str = "url", ht
     wrappers = aligned(known, partial(_align_pages, max_terms))
     for keys in (["host", F.spark_partition_id() % _MERGE_FAN_IN], ["host"]):
         by_host = wrappers.repartition(*keys).sortWithinPartitions("host")
-        wrappers = aligned(by_host, partial(_align_wrappers, max_terms))
-    return wrappers.where("wrapper IS NOT NULL")
+        wrappers = aligned(by_host, partial(_align_wrappers, max_terms, len(keys) == 1))
+    return wrappers
 
 
 @lru_cache(_HOSTS_IN_MEMORY)

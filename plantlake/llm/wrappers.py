@@ -7,14 +7,18 @@ new optional group. Wrappers align with each other in the same way, so parts of
 
 A label occurs once among its siblings. Alignment therefore never backtracks, and the slots and their
 statistics don't depend on the order of the pages.
+
+Labels that differ from page to page, such as ``div.post812``, would add terms without end. They are folded into
+one term under an alias, which takes over all their slots and statistics.
 """
 
 from __future__ import annotations
 
 import json
+import re
 import zlib
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from itertools import groupby
 
@@ -26,6 +30,9 @@ from plantlake.llm.markup import HEADINGS, TEXT, Node
 VARIOUS = -1
 # So many different articles must all begin or end with a paragraph before it counts as the template's.
 _ENOUGH_STORIES = 5
+# So many one-off labels must share an alias before they are folded. In a crowd, recurring but rare ones are too.
+_ENOUGH_LABELS, _CROWD_OF_LABELS = 5, 100
+_GENERATED = re.compile(r"[a-z]*+\d++[a-z][a-z\d]*+|\d++", re.IGNORECASE)
 
 
 def _digest(*blocks: str) -> int:
@@ -48,13 +55,34 @@ def _story_of(page: Node) -> int:
     return _digest(*headings, longest)
 
 
+def _opening_tags(node: Node, depth: int = 3) -> str:
+    first = node.children[0] if node.children and depth else None
+    return f">{first.tag.upper()}{_opening_tags(first, depth - 1)}" if first and first.tag else ""
+
+
+def _aliases(siblings: Sequence[Node]) -> dict[str, list[str]]:
+    """Two vaguer names per label: without its generated parts, and as the bare tag with what it opens with.
+
+    Aliases are numbered, so that folding never joins elements that a page tells apart. Chrome and headers stay such.
+    """
+    aliases, taken = {}, Counter()
+    for node in siblings:
+        if node.label not in aliases and node.label.rstrip("!") not in (node.tag, TEXT):
+            role = ".header" * ("header" in node.label) + "!" * node.is_chrome
+            endings = _GENERATED.sub("*", node.label.removeprefix(node.tag)), f"*{role}{_opening_tags(node)}"
+            names = [node.tag + ending for ending in endings]
+            taken.update(names)
+            aliases[node.label] = [f"{name} {taken[name]}" for name in names]
+    return aliases
+
+
 @dataclass(eq=False, slots=True)
 class Term:
     """An element with the expression for its content, or a text slot. A wrapper is the term for ``body``.
 
     Neighbours with the same non-zero ``loop`` form one repeated group. ``wording`` is a digest of a slot's text,
     ``opening`` of its first block and ``closing`` of its last. ``stories`` are digests of the main text of a few
-    of the pages that have it.
+    of the pages that have it. ``aliases`` are the labels that it may be folded into.
     """
 
     label: str = "body"
@@ -70,6 +98,7 @@ class Term:
     opening: int | None = None
     closing: int | None = None
     stories: list[int] = field(default_factory=list)
+    aliases: list[str] = field(default_factory=list)
     children: list[Term] = field(default_factory=list)
 
     @property
@@ -112,8 +141,11 @@ class Term:
             self.link_chars += node.link_chars
             texts[self].append(node.text)
         else:
-            met = set()
+            met, aliases = set(), None
             for term, child in zip(self._align(node.children), node.children):
+                if not term.occurrences:
+                    aliases = _aliases(node.children) if aliases is None else aliases
+                    term.aliases = aliases.get(child.label, [])
                 term.repeats += term in met
                 met.add(term)
                 term._add_node(child, texts)
@@ -124,6 +156,7 @@ class Term:
         unrolled = [term for loop, group in other._groups() for term in group * (2 if loop else 1)]
         for theirs, ours in dict(zip(unrolled, self._align(unrolled))).items():
             ours.is_optional |= theirs.is_optional
+            ours.aliases = ours.aliases or theirs.aliases
             ours.add_wrapper(theirs)
         self.occurrences += other.occurrences
         self.repeats += other.repeats
@@ -131,6 +164,38 @@ class Term:
         self.link_chars += other.link_chars
         self._observe(other.wording, other.opening, other.closing, other.stories)
 
+    def fold(self) -> None:
+        """Join the terms that stand for one part of the template under labels that differ from page to page."""
+        for vagueness in range(2):
+            if renamed := dict(self._foldable(vagueness)):
+                for term, alias in renamed.items():
+                    term.label = alias
+                joined = Term()
+                joined.add_wrapper(self)
+                self.children = joined.children
+        for child in self.children:
+            child.fold()
+
+    def _foldable(self, vagueness: int) -> Iterator[tuple[Term, str]]:
+        labels, by_alias = {child.label for child in self.children}, defaultdict(list)
+        for child in self.children:
+            if child.aliases and child.label not in child.aliases[vagueness:]:
+                by_alias[child.aliases[vagueness]].append(child)
+        for alias, terms in by_alias.items():
+            most = max(self.occurrences // _CROWD_OF_LABELS, 1) if len(terms) > _CROWD_OF_LABELS else 1
+            rare = [term for term in terms if term.occurrences - term.repeats <= most]
+            if alias in labels or len(rare) >= _ENOUGH_LABELS:
+                yield from ((term, alias) for term in rare)
+
+    def relabel(self, node: Node) -> None:
+        """Give the elements of a page whose labels were folded the aliases by which this wrapper knows them."""
+        terms = {child.label: child for child in self.children}
+        aliases = {} if all(child.label in terms for child in node.children) else _aliases(node.children)
+        for child in node.children:
+            if known := [label for label in (child.label, *aliases.get(child.label, ())) if label in terms]:
+                child.label = known[0]
+                terms[child.label].relabel(child)
+
     def _align(self, tokens: Iterable[Node | Term]) -> list[Term]:
         """The child that each token matches, once all mismatches are resolved."""
         labels, matched, cursor = [child.label for child in self.children], [], -1
@@ -186,7 +251,7 @@ class Term:
         """The wrapper that ``pack`` was called on."""
 
         def restore(values: list) -> Term:
-            return Term(*values[:-1], list(map(restore, values[-1])))
+            return Term(*values[:-1], children=list(map(restore, values[-1])))
 
         return restore(json.loads(zlib.decompress(packed)))
 

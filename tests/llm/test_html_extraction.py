@@ -191,16 +191,51 @@ def test_hosts_are_learnt_across_partitions_and_odd_pages_are_read_alone(frame,
     assert len(extracted) == len(rows) and all(row.text == row.expected for row in extracted)
 
 
-def test_stored_wrappers_read_new_pages_and_a_host_without_a_template_has_none(frame):
+def test_stored_wrappers_read_new_pages_and_a_host_without_a_template_has_one_too(frame):
     *earlier, (html, text) = site(LAYOUTS["meaningless classes"])
     shapeless = [("s://shapeless", f"<div class='{word}'>text</div>") for word in made_up_words(60, "classes")]
     crawl = frame("url string, html string", [("s://site", page) for page, _ in earlier] + shapeless)
     wrappers = infer_wrappers(crawl, max_terms=100)
-    assert values(wrappers, "host") == [("site",)]
+    assert values(wrappers, "host") == [("shapeless",), ("site",)]
     later = frame("url string, html string", [("s://SITE/new", f"<div class='added'>New!</div>{html}"), shapeless[0]])
     assert values(extract_main_text(later, wrappers), "text") == [("text",), (text,)]
 
 
+def test_a_host_keeps_its_texts_when_labels_of_single_pages_take_it_past_the_bound(frame):
+    notices = "<h1>{title}</h1><p>This site uses cookies.</p>{body}<p>Sign up today.</p>"
+    layout = f'<div id="FIRST">{notices}</div><div id="SECOND"><p>{{legal}}</p></div>'
+    rows, letters = [], str.maketrans("0123456789", "qxzjkvwyfh")
+    for count in (8, 1200):
+        for number, (html, text) in enumerate(site(layout, count)):
+            for host, name in (("numbered", str(number)), ("lettered", str(number).translate(letters))):
+                page = html.replace("FIRST", f"post{name}").replace("SECOND", f"box{name}")
+                rows.append((f"s://{host}{count}", page, text))
+    pages = frame("url string, html string, expected string", rows).repartition(3)
+    wrappers = infer_wrappers(pages)
+    assert sum(row.text == row.expected for row in extract_main_text(pages, wrappers).collect()) == len(rows)
+    assert [len(list(Term.unpack(row.wrapper).walk())) for row in wrappers.collect()] == [11] * 4
+
+
+def test_an_outsized_page_is_read_whole_and_changes_no_other_text_of_its_host(frame):
+    words = made_up_words(450, "outsized")
+    parts = "".join(f"<section class='{word}'><h2>{word}</h2><p>{word}</p></section>" for word in words)
+    outsized = f"<main>{parts}</main>", "\n\n".join(word for word in words for _ in range(2))
+    assert len(list(wrapper_of(outsized[0]).walk())) > 2000
+    rows = [("s://site", *page) for page in (outsized, *site(LAYOUTS["notices as paragraphs"], 200))]
+    extracted = extract_main_text(frame("url string, html string, expected string", rows).repartition(2)).collect()
+    assert sum(row.text == row.expected for row in extracted) == len(rows)
+
+
+def test_a_crowd_of_recurring_labels_is_folded_and_the_wrapper_still_describes_its_pages():
+    pages = [f"<div id='k{n // 3}'><p>{n}</div><h2>and</h2><div id='k{n // 3 + 500}'><p>x</div>" for n in range(900)]
+    wrapper = wrapper_of(*pages)
+    wrapper.fold()
+    assert [child.occurrences for child in wrapper.children] == [900] * 3
+    for page in map(parse, pages):
+        wrapper.relabel(page)
+        assert describes(wrapper, page)
+
+
 def test_any_table_is_annotated(frame):
     assert_annotates_any_table(frame, lambda rows: extract_main_text(rows, url="html"), "html", "s://host/<p>Words</p>")
 
