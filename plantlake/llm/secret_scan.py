@@ -54,6 +54,9 @@ _EXAMPLE_WORD = "example|sample|dummy|fake|placeholder|mock"
 _CHARACTERS = string.ascii_lowercase + string.ascii_uppercase + string.digits
 _CLASSES = "a" * 26 + "A" * 26 + "9" * 10
 _CONTEXT_CHARACTERS = 40
+_PADDED_CHARACTERS = 4 * _CONTEXT_CHARACTERS
+# The least length of a password in a URL. It tells how many candidates a window of context can hold.
+_SHORTEST_CANDIDATE = 6
 
 
 def finding_features(value: Column, before: Column, after: Column, path: Column) -> Column:
@@ -115,26 +118,53 @@ def _running_totals(numbers: Column) -> Column:
     return let(numbers, lambda own: F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(own) + 1))), own, widen))
 
 
-def _end_of_last_line(gap: Column) -> Column:
-    """The context before a candidate. Padding is squeezed, so that it can't hide the name of an aligned setting."""
-    line = F.substring_index(F.right(gap, F.lit(4 * _CONTEXT_CHARACTERS)), "\n", -1)
-    return F.right(F.regexp_replace(line, r"[ \t]++", " "), F.lit(_CONTEXT_CHARACTERS))
+def _contexts_before(values: Column, gaps: Column) -> Column:
+    """The end of the line up to each candidate. Padding is squeezed, so that it can't hide an aligned setting's name.
+
+    Earlier candidates belong to it, since a long name is one itself. It is joined from the nearest values and gaps;
+    cutting it out of the text would count the characters from the text's start for every candidate.
+    """
+    width, reach = F.lit(_PADDED_CHARACTERS), _PADDED_CHARACTERS // _SHORTEST_CANDIDATE + 1
+
+    def context(pieces: Column, at: Column) -> Column:
+        count = F.least(at + 1, F.lit(reach))
+        line = F.substring_index(F.right(F.array_join(F.slice(pieces, at + 2 - count, count), ""), width), "\n", -1)
+        return F.right(F.regexp_replace(line, r"[ \t]++", " "), F.lit(_CONTEXT_CHARACTERS))
+
+    leading = F.transform(values, lambda _, at: F.right(F.concat_ws("", F.get(values, at - 1), gaps[at]), width))
+    return let(leading, lambda pieces: F.transform(pieces, lambda _, at: context(pieces, at)))
+
+
+def _contexts_after(values: Column, gaps: Column) -> Column:
+    """How the line goes on after each candidate, later candidates included."""
+    width, reach = F.lit(_CONTEXT_CHARACTERS), _CONTEXT_CHARACTERS // _SHORTEST_CANDIDATE + 1
+
+    def context(pieces: Column, at: Column) -> Column:
+        return F.substring_index(F.left(F.array_join(F.slice(pieces, at + 1, reach), ""), width), "\n", 1)
+
+    trailing = F.transform(values, lambda _, at: F.left(F.concat_ws("", gaps[at + 1], F.get(values, at + 1)), width))
+    return let(trailing, lambda pieces: F.transform(pieces, lambda _, at: context(pieces, at)))
 
 
 def _candidates(cut: Column) -> Column:
     values, gaps = cut["values"], cut["gaps"]
+    steps = F.transform(values, lambda value, position: (F.length(gaps[position]) + F.length(value)).cast("long"))
+    surroundings = F.struct(
+        _running_totals(steps).alias("end"),
+        _contexts_before(values, gaps).alias("before"),
+        _contexts_after(values, gaps).alias("after"),
+    )
 
-    def described(value: Column, position: Column, ends: Column) -> Column:
+    def described(value: Column, position: Column, around: Column) -> Column:
         return F.struct(
-            (ends[position] - F.length(value)).alias("start"),
-            ends[position].alias("end"),
+            (around["end"][position] - F.length(value)).alias("start"),
+            around["end"][position].alias("end"),
             value.alias("value"),
-            _end_of_last_line(gaps[position]).alias("before"),
-            F.substring_index(F.left(gaps[position + 1], F.lit(_CONTEXT_CHARACTERS)), "\n", 1).alias("after"),
+            around["before"][position].alias("before"),
+            around["after"][position].alias("after"),
         )
 
-    steps = F.transform(values, lambda value, position: (F.length(gaps[position]) + F.length(value)).cast("long"))
-    return let(_running_totals(steps), lambda ends: F.transform(values, lambda value, at: described(value, at, ends)))
+    return let(surroundings, lambda around: F.transform(values, lambda value, at: described(value, at, around)))
 
 
 def find_candidates(rows: DataFrame, text: str = "text") -> DataFrame:

@@ -72,6 +72,33 @@ def test_credentials_are_told_from_their_look_alikes(spark, frame):
     assert [row.redacted for row in rows] == [line.format("[SECRET]") for line, _ in secrets] + harmless
 
 
+def test_a_name_long_enough_to_be_a_candidate_still_names_its_value(spark, frame):
+    # These credentials are made up for the test.
+    secrets = [
+        ("AWS_SECRET_ACCESS_KEY={}", drawn(40)),
+        ("POSTGRES_PASSWORD={}", drawn(24)),
+        ('aws_secret_access_key = "{}"', drawn(40, seed=1)),
+        ("run -e MYSQL_ROOT_PASSWORD={} -e MYSQL_DATABASE_NAME=shop", "k9Vq2mZp7w"),
+        ('{{"service_client_secret": "{}"}}', hexadecimal(32)),
+    ]
+    harmless = [f"RELEASE_ARCHIVE_SHA256={hexadecimal(64)}", "POSTGRES_PASSWORD=${DATABASE_PASSWORD}"]
+    forest = fit_secret_forest(starter_findings(spark))
+    texts = [line.format(secret) for line, secret in secrets] + harmless
+    rows = on_texts(frame, lambda rows: scan_secrets(rows, forest), texts)
+    assert [row.redacted for row in rows] == [line.format("[SECRET]") for line, _ in secrets] + harmless
+
+
+def test_the_context_is_the_text_itself_however_many_candidates_it_holds(frame):
+    # The keys and passwords are made up for the test.
+    parts = [drawn(16) + "=", drawn(200), " ", "\n", "🙂 é ", " " * 70, "://:abcdef@", "some words " * 20]
+    texts = [drawn(60, parts, seed) for seed in range(30)] + ["://:abcdef@" * 50, (drawn(16) + "=") * 50]
+    rows = on_texts(frame, find_candidates, texts)
+    assert len(rows) > 300
+    for row in rows:
+        assert row.before == re.sub(" +", " ", row.text[: row.start][-160:].split("\n")[-1])[-40:]
+        assert row.after == row.text[row.end :][:40].split("\n")[0]
+
+
 def test_plain_words_after_the_name_of_a_credential_are_no_candidates(frame):
     texts = ["password: required", "The secret is patience.", "a token 2026-04-15 was issued", "the key: C4"]
     assert on_texts(frame, find_candidates, texts) == []
