@@ -2,7 +2,7 @@
 
 Explicit rules decide first. Gradient-boosted trees over lexical features judge every other URL, which
 carries what is known about some sites over to those that no list names. Everything runs as Spark SQL
-expressions, without a shuffle.
+expressions. Pages are shuffled only if the rates per host suffix are too many to broadcast.
 """
 
 import json
@@ -17,17 +17,23 @@ from pyspark.sql import functions as F
 
 from plantlake.functions.logic import first_that_applies
 from plantlake.llm.characters import entropy, share_of
-from plantlake.llm.columns import let, text_or_empty, with_fields
+from plantlake.llm.columns import let, text_or_empty, unused_name, with_fields
 from plantlake.llm.trees import Ensemble, feature_array, fit_ensemble
 from plantlake.llm.urls import host_of, path_of, query_of
+from plantlake.operators.joins import join_lookup
+from plantlake.sources.checkpoints import materialize
 
 # Words that give a host away as a gambling, adult, pill-selling, spam or advertising site.
 UNWANTED_HOST_WORDS = tuple(
     "casino poker bet bets betting lottery adult porn xxx escort pills viagra spam ads adserver tracker".split()
 )
-# More than there are top-level domains. A suffix's rate of blocking is shrunk as if so many more of its URLs
-# had been allowed, so that rare and unknown suffixes look alike.
-_KNOWN_SUFFIXES, _PRIOR_URLS = 2000, 10
+# A suffix's rate of blocking is shrunk as if so many more of its URLs had been allowed, so that rare and unknown
+# suffixes look alike.
+_PRIOR_URLS = 10
+# Up to so many rates become part of the plan. More stay a table, which is joined with the same result.
+_RATES_IN_PLAN = 2000
+
+SuffixRates = Mapping[str, float] | DataFrame
 
 
 @dataclass(frozen=True)
@@ -41,19 +47,31 @@ class UrlRule:
 
 @dataclass(frozen=True)
 class UrlModel:
-    """Boosted trees over ``url_features``, and the share of labelled URLs blocked under each host suffix."""
+    """Boosted trees over ``url_features``, and the share of labelled URLs blocked under each host suffix.
+
+    The shares are a mapping, or a table of ``suffix`` and ``rate`` if there are many.
+    """
 
     trees: Ensemble
-    suffix_rates: Mapping[str, float] = field(default_factory=dict)
+    suffix_rates: SuffixRates = field(default_factory=dict)
 
 
 def _suffix_of(host: Column) -> Column:
-    return F.substring_index(host, ".", -1)
+    return F.substring_index(F.regexp_replace(host, ":[0-9]*$", ""), ".", -1)
+
+
+def _with_suffix_rate(rows: DataFrame, url: str, rates: SuffixRates) -> tuple[DataFrame, Column]:
+    """The rate of each URL's suffix, and the rows to evaluate it on. A table of rates adds a last column to them."""
+    suffix = _suffix_of(host_of(url))
+    if isinstance(rates, Mapping):
+        return rows, F.from_json(F.lit(json.dumps(rates)), "map<string, double>")[suffix]
+    key, rate = unused_name(rows, "suffix"), unused_name(rows, "rate")
+    lookup = rates.select(F.col("suffix").alias(key), F.col("rate").alias(rate))
+    return join_lookup(rows.withColumn(key, suffix), lookup, key).drop(key), F.col(rate)
 
 
-def url_features(url: Column, suffix_rates: Mapping[str, float]) -> Column:
-    """The lexical features of a non-null URL."""
-    rates = F.from_json(F.lit(json.dumps(suffix_rates)), "map<string, double>")
+def url_features(url: Column, suffix_rate: Column) -> Column:
+    """The lexical features of a non-null URL, with the rate of blocking under its suffix."""
 
     def of_parts(parts: Column) -> Column:
         whole, host, path, query = (parts[position] for position in range(4))
@@ -74,7 +92,7 @@ def url_features(url: Column, suffix_rates: Mapping[str, float]) -> Column:
             "tracking_parameters": F.regexp_count(query, F.lit(r"(^|&)(utm_\w+|ref|aff|gclid|fbclid)=")),
             "query_length": F.length(query),
             "suffix_length": F.length(suffix),
-            "suffix_block_rate": rates[suffix],
+            "suffix_block_rate": suffix_rate,
             "suffix_digit_ratio": share_of(suffix, "[0-9]"),
             "domain_length": F.length(F.substring_index(host, ".", -2)),
             "extension_length": F.length(F.regexp_extract(path, r"\.(\w{1,8})$", 1)),
@@ -95,16 +113,15 @@ def fit_url_model(
 ) -> UrlModel:
     """Boost trees on at most ``max_rows`` distinct pairs of ``url`` and boolean ``blocked``; nulls teach nothing.
 
-    The rates per suffix count all labelled rows.
+    The rates per suffix count all labelled rows, and every suffix has one. A port is no part of a suffix.
     """
     learner = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=learning_rate, checkpointInterval=-1, seed=0)
     examples = labelled.select("url", "blocked").dropna()
-    suffixes = examples.groupBy(_suffix_of(host_of("url")).alias("suffix")).agg(
-        (F.count_if("blocked") / (F.count("*") + _PRIOR_URLS)).alias("rate"), F.count("*").alias("urls")
-    )
-    commonest = suffixes.where("length(suffix) < 64").orderBy(F.desc("urls"), "suffix").take(_KNOWN_SUFFIXES)
-    rates = {row.suffix: row.rate for row in commonest}
-    return UrlModel(fit_ensemble(learner, examples, url_features(F.col("url"), rates), "blocked", max_rows), rates)
+    share = (F.count_if("blocked") / (F.count("*") + _PRIOR_URLS)).alias("rate")
+    suffixes = materialize(examples.groupBy(_suffix_of(host_of("url")).alias("suffix")).agg(share))
+    rates = dict(suffixes.collect()) if suffixes.count() <= _RATES_IN_PLAN else suffixes
+    rated, rate = _with_suffix_rate(examples, "url", rates)
+    return UrlModel(fit_ensemble(learner, rated, url_features(F.col("url"), rate), "blocked", max_rows), rates)
 
 
 def judge_urls(
@@ -134,6 +151,7 @@ def judge_urls(
             page["score"].alias("block_score"),
         )
 
-    score = model.trees.score(url_features(text_or_empty(url), model.suffix_rates))
+    rated, rate = _with_suffix_rate(pages, url, model.suffix_rates)
+    score = model.trees.score(url_features(text_or_empty(url), rate))
     page = F.struct(host_of(url).alias("host"), path_of(url).alias("path"), score.alias("score"))
-    return with_fields(pages, let(page, judged))
+    return with_fields(rated, let(page, judged)).drop(*rated.columns[len(pages.columns) :])

@@ -17,6 +17,7 @@ from tests.llm.support import assert_annotates_any_table, assert_native, on_text
 
 LABELLED = "url string, blocked boolean"
 BLOCKS_LONG_URLS = UrlModel(Ensemble("if(x[0] > 100, 1D, 0D)"))
+SCORES_THE_SUFFIX_RATE = Ensemble("x[15]")
 
 
 def test_the_longest_fitting_rule_decides_and_the_model_does_the_rest(frame):
@@ -84,6 +85,19 @@ def test_unseen_hosts_are_judged_by_their_looks(frame):
     assert model.suffix_rates["xyz"] > 2 * model.suffix_rates["org"]
 
 
+def test_a_port_is_no_part_of_the_suffix(frame):
+    urls = ["http://a.com/", "http://b.com:8080/", "http://c.com:/"]
+    assert fit_url_model(frame(LABELLED, [(url, True) for url in urls])).suffix_rates == {"com": 3 / 13}
+
+
+def test_every_suffix_has_its_rate_however_many_there_are(frame, either_scale):
+    urls = [(f"http://a.s{number}/", number % 2 == 0) for number in range(2500)] + [("http://a." + "x" * 70, True)]
+    model = UrlModel(SCORES_THE_SUFFIX_RATE, fit_url_model(frame(LABELLED, urls), trees=1, depth=1).suffix_rates)
+    judged = judge_urls(frame(LABELLED, [*urls, ("http://a.unseen/", False), (None, False)]), [], model).collect()
+    assert sum(row.block_score == row.blocked / 11 for row in judged) == len(judged) == len(urls) + 2
+    assert_annotates_any_table(frame, lambda rows: judge_urls(rows, [], model), "url", "s://a.s0/")
+
+
 @pytest.mark.parametrize(("labels", "verdict"), [([], "allow"), ([False], "allow"), ([True, None], "block")])
 def test_labels_of_one_kind_give_one_verdict(frame, labels, verdict):
     model = fit_url_model(frame(LABELLED, [("https://a.org/", label) for label in labels]))
