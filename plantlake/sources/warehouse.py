@@ -22,9 +22,8 @@ from plantlake.operators.checks import require_unique
 from plantlake.sources.checkpoints import shared_folder
 from plantlake.sources.files import Files
 
-# So many appended folders of one generation are rewritten as one folder of the next. A million appends
-# leave a few dozen folders, and rewrite each row six times.
-FOLDERS_PER_GENERATION = 10
+# So many folders after a table's first one are rewritten as one.
+FOLDERS_TO_COMPACT = 10
 
 
 class Tables:
@@ -114,7 +113,7 @@ class Change(Tables):
 
     def replace(self, table: str, rows: DataFrame, key: Sequence[str] = (), part: str = "") -> DataFrame:
         """Make ``rows`` the whole of an undivided table, or one part. With a ``key``, refuse rows that repeat it."""
-        self._entry(table, rows)["parts"][part] = {self._write(table, rows, part): 0}
+        self._entry(table, rows)["parts"][part] = [self._write(table, rows, part)]
         written = self.read(table, [part])
         if key:
             require_unique(written, key, table)
@@ -124,14 +123,12 @@ class Change(Tables):
         self, table: str, rows: DataFrame, compact: Callable[[DataFrame], DataFrame] = lambda rows: rows
     ) -> DataFrame:
         """Add rows to an undivided table. When small folders are joined, their rows pass through ``compact``."""
-        generations, added = self._entry(table, rows)["parts"].setdefault("", {}), self._write(table, rows)
-        generations[added] = generation = 0
+        parts, added = self._entry(table, rows)["parts"], self._write(table, rows)
         # The first folder is usually the whole history, and far larger than any that follows.
-        while len(full := [f for f in list(generations)[1:] if generations[f] == generation]) == FOLDERS_PER_GENERATION:
-            generation += 1
-            generations[self._write(table, compact(self._scan(table, full)).hint("rebalance"))] = generation
-            for folder in full:
-                del generations[folder]
+        first, *later = *parts.get("", ()), added
+        if len(later) >= FOLDERS_TO_COMPACT:
+            later = [self._write(table, compact(self._scan(table, later)).hint("rebalance"))]
+        parts[""] = [first, *later]
         return self._scan(table, [added])
 
     def replace_parts(self, table: str, rows: DataFrame, part: Column, outdated: Collection[str]) -> DataFrame:
@@ -139,7 +136,7 @@ class Change(Tables):
         parts, folder = self._entry(table, rows)["parts"], uuid4().hex
         path = f"{self.root}/{table}/{folder}"
         rows.withColumn("part", part).hint("rebalance", "part").write.partitionBy("part").parquet(path)
-        written = {name.removeprefix("part="): {f"{folder}/{name}": 0} for name in self._files.names_in(path)}
+        written = {name.removeprefix("part="): [f"{folder}/{name}"] for name in self._files.names_in(path)}
         for name in outdated:
             parts.pop(name, None)
         if unread := written.keys() & parts.keys():

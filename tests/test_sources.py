@@ -74,13 +74,13 @@ def test_replacing_keys_can_delete_every_row(spark, frame, output_dir):
 
 
 def test_many_upserts_leave_few_folders_and_never_rewrite_the_first(spark, frame, output_dir, monkeypatch):
-    monkeypatch.setattr("plantlake.sources.warehouse.FOLDERS_PER_GENERATION", 3)
+    monkeypatch.setattr("plantlake.sources.warehouse.FOLDERS_TO_COMPACT", 3)
     table, folders = KeyedTable("t", summed), []
     for number in range(12):
         with Warehouse(spark, output_dir).change() as change:
             table.upsert(change, frame(PAIRS, [(None, 1), ("ab"[number % 2], number)]))
             folders.append({Path(file).parent for file in change.read(table.stored_name).inputFiles()})
-    assert list(map(len, folders)) == [1, 2, 3, 2, 3, 4, 3, 4, 5, 2, 3, 4] and folders[0] < folders[-1]
+    assert list(map(len, folders)) == [1, 2, 3, 2, 3, 2, 3, 2, 3, 2, 3, 2] and folders[0] < folders[-1]
     assert values(table.read(Warehouse(spark, output_dir))) == [(None, 12), ("a", 30), ("b", 36)]
 
 
