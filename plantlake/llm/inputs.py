@@ -8,6 +8,7 @@ from plantlake.sources.tables import RawTable
 DOCUMENTS = RawTable("documents", "doc_id bigint, text string, lang string, source string, n_chars bigint")
 PAGES = RawTable("pages", "page_id bigint, url string, html string")
 BENCHMARK = RawTable("benchmark", "item_id bigint, text string")
+EMBEDDINGS = RawTable("embeddings", "vec_id bigint, embedding array<float>")
 
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_TOKENIZER = "byte_bpe_50k.json"

@@ -6,18 +6,21 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plantlake.llm.bpe_encoding import decode_bpe, encode_bpe
 from plantlake.llm.decontamination import find_benchmark_overlap
 from plantlake.llm.fingerprints import with_fingerprints
 from plantlake.llm.html_extraction import extract_main_text
-from plantlake.llm.inputs import BENCHMARK, BYTE_TOKENIZER, DOCUMENTS, PAGES, PIECE_MODEL, tokenizer_file
+from plantlake.llm.inputs import BENCHMARK, BYTE_TOKENIZER, DOCUMENTS, EMBEDDINGS, PAGES, PIECE_MODEL, tokenizer_file
 from plantlake.llm.language_id import fit_language_model, identify_language
 from plantlake.llm.near_duplicates import near_duplicate_components
+from plantlake.llm.periodic_runs import find_periodic_runs
 from plantlake.llm.piece_encoding import encode_pieces
 from plantlake.llm.secret_examples import starter_findings
 from plantlake.llm.secret_scan import fit_secret_forest, scan_secrets
 from plantlake.llm.token_counts import count_tokens, word_pieces_of
 from plantlake.llm.token_store import read_token_store, write_token_store
 from plantlake.llm.url_filter import UrlRule, fit_url_model, judge_urls, label_by_host_words
+from plantlake.llm.whitening import whiten
 from plantlake.sources.checkpoints import shared_folder
 
 CRAWL_RULES = (
@@ -113,3 +116,25 @@ def url_verdicts(
     pages = PAGES.read(spark, input_dir)
     model = fit_url_model(label_by_host_words(pages) if reviewed is None else reviewed)
     return judge_urls(pages, rules, model).select("page_id", "host", "path", "rule", "verdict", "block_score")
+
+
+def bpe_round_trips(spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode each document through a lexicon of the corpus's frequent words, decode it, and give digests of both."""
+    tokenizer = tokenizer_file(BYTE_TOKENIZER, tokenizer_dir)
+    encoded = encode_bpe(DOCUMENTS.read(spark, input_dir), tokenizer, packed=True)
+    return decode_bpe(encoded, tokenizer).select(
+        "doc_id",
+        F.expr("octet_length(ids) DIV 4").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def collapsed_documents(spark: SparkSession, input_dir: str) -> DataFrame:
+    """List where each document repeats itself back to back, and give its words without those repeats."""
+    return find_periodic_runs(DOCUMENTS.read(spark, input_dir)).select("doc_id", "runs", "collapsed")
+
+
+def whitened_embeddings(spark: SparkSession, input_dir: str, components: int | None = None) -> DataFrame:
+    """Give each embedding uncorrelated components of unit variance, so that no direction dominates distances."""
+    return whiten(EMBEDDINGS.read(spark, input_dir), components).select("vec_id", "whitened")
