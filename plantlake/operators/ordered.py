@@ -93,12 +93,12 @@ class _SlicedOrdering(Ordering):
         )
 
 
-def _hot_groups(rows: DataFrame, group: Column) -> list[int]:
-    """Hashes of the groups that are too large for one task, estimated from a thin sample.
+def hot_groups(rows: DataFrame, group: Column, limit: int | None = None) -> list[int]:
+    """Hashes of the groups that are too large for one task, or reach ``limit`` rows, estimated from a thin sample.
 
     The sample only chooses the way; every row is processed whatever it finds.
     """
-    limit = hot_group_rows(rows.sparkSession)
+    limit = min(limit or math.inf, hot_group_rows(rows.sparkSession))
     share = min(1.0, _SAMPLED_ROWS_PER_HOT_GROUP / limit)
     sizes = rows.sample(share, seed=0).groupBy(group.alias("group")).count()
     hot = sizes.where(F.col("count") >= share * limit).orderBy(F.desc("count"))
@@ -124,13 +124,13 @@ def in_order(
     even a flood of repeats at a single instant never reaches one task.
     """
     group = F.xxhash64(*keys)
-    hot_groups = _hot_groups(rows, group)
+    hot = hot_groups(rows, group)
 
     def plainly(part: DataFrame) -> DataFrame:
         return compute(part.withColumn(COPIES, F.lit(1).cast("long")), Ordering(keys, order)).drop(COPIES)
 
-    if not hot_groups:
+    if not hot:
         return plainly(rows)
-    is_hot = group.isin(hot_groups)
+    is_hot = group.isin(hot)
     sliced = compute(_cut_into_slices(rows.where(is_hot), keys, order), _SlicedOrdering(keys, order))
     return plainly(rows.where(~is_hot)).unionByName(sliced.drop(COPIES, _SLICE))

@@ -77,6 +77,19 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_made(rows: DataFrame) -> int:
+    """How many rows the generators and joins of an executed plan have produced."""
+
+    def made_by(plan) -> int:
+        kind = plan.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec" or kind.endswith("QueryStageExec"):
+            return made_by(plan.plan() if kind.endswith("QueryStageExec") else plan.executedPlan())
+        own = plan.metrics().apply("numOutputRows").value() if kind.endswith(("GenerateExec", "JoinExec")) else 0
+        return own + sum(made_by(plan.children().apply(position)) for position in range(plan.children().size()))
+
+    return made_by(rows._jdf.queryExecution().executedPlan())
+
+
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Equal names, types and rows in any order; doubles may differ by the order in which they were summed."""
     assert actual.schema.names == expected.schema.names, f"columns are {actual.schema.names}"
@@ -103,7 +116,7 @@ def assert_matches_sql(actual: DataFrame, name: str, input_dir: str) -> None:
 def assert_stores_nothing_like(output_dir: str, text: str) -> None:
     """No file ever written to an output folder, published or not, holds the text."""
     files = list(Path(output_dir).rglob("*.parquet"))
-    assert files and not any(text in str(pq.read_table(file).to_pydict()) for file in files)
+    assert files and not any(text in str(pq.ParquetFile(file).read().to_pydict()) for file in files)
 
 
 def lose_executor_state(spark: SparkSession) -> None:
