@@ -23,7 +23,7 @@ from plantlake.plans.badges.sessions import (
 )
 from plantlake.plans.badges.swipes import KEY
 from plantlake.sources.checkpoints import materialize
-from plantlake.sources.incremental import DailyTable, KeyedTable
+from plantlake.sources.incremental import DailyTable, KeyedTable, days_in, on_days
 from plantlake.sources.loads import Load, apply_loads, loads_cut_at
 from plantlake.sources.tables import SWIPES
 from plantlake.sources.warehouse import Change, Warehouse
@@ -32,7 +32,7 @@ SWIPE_LOADS = loads_cut_at(datetime(2026, 3, 1), datetime(2026, 4, 1))
 
 SESSIONS = DailyTable(SESSION_TABLE, "end_session_time")
 _SPANS = DailyTable("badge_session_span", "last_time")
-_SPAN_COUNTS = KeyedTable("badge_span_count", lambda rows: rows.groupBy(KEY).agg(F.sum("spans").alias("spans")))
+SPAN_COUNTS = KeyedTable("badge_span_count", lambda rows: rows.groupBy(KEY).agg(F.sum("spans").alias("spans")))
 
 
 def _counted(spans: DataFrame, sign: int) -> DataFrame:
@@ -40,20 +40,23 @@ def _counted(spans: DataFrame, sign: int) -> DataFrame:
 
 
 def merge_swipes(change: Change, swipes: DataFrame, as_of: datetime, rules: SessionRules) -> None:
-    """Revise the stored spans and sessions of the people in some new raw swipes, from the earliest of them on."""
+    """Revise the stored spans and sessions of the people in some new raw swipes, on the days where any changes."""
     revised = arrived = materialize(session_spans(swipes, as_of, rules))
     people, count_changes = arrived.select(KEY), _counted(arrived, 1)
     days = _SPANS.days_since(change, arrived, earliest_joinable_end("first_time", rules.gap_minutes))
     if change.has(_SPANS.name):
         reached = having_keys(change.read(_SPANS.name, days), people)
-        settled = _SPAN_COUNTS.combine(having_keys(_SPAN_COUNTS.read(change), people).union(_counted(reached, -1)))
+        settled = SPAN_COUNTS.combine(having_keys(SPAN_COUNTS.read(change), people).union(_counted(reached, -1)))
         merged = merge_spans(reached.unionByName(arrived), [KEY], rules.gap_minutes).join(settled, KEY, "left")
         number = F.col("session_number") + F.coalesce("spans", F.lit(0))
         revised = materialize(merged.withColumn("session_number", number).drop("spans"))
         count_changes = _counted(revised, 1).union(_counted(reached, -1))
+        differing = revised.unionByName(reached).groupBy(*revised.columns).count().where("count = 1")
+        days = days_in(differing, "last_time")
+        revised = on_days(revised, "last_time", days)
     _SPANS.replace_keys(change, days, people, revised)
     SESSIONS.replace_keys(change, days, people, describe_sessions(revised, rules))
-    _SPAN_COUNTS.upsert(change, _SPAN_COUNTS.combine(count_changes))
+    SPAN_COUNTS.upsert(change, SPAN_COUNTS.combine(count_changes))
 
 
 def badge_sessions_incremental(

@@ -25,14 +25,14 @@ def _combine_loads(rows: DataFrame) -> DataFrame:
 BATCH_GOLD = KeyedTable("batch_gold", _combine_loads)
 
 
-def apply_log_load(change: Change, log_rows: DataFrame, load_number: int, window_start: datetime) -> None:
+def apply_log_load(change: Change, log_rows: DataFrame, load: Load, window_start: datetime) -> None:
     """Append raw rows to bronze and their events to silver, and upsert the batches they touch in gold.
 
     Milestones are minima and maxima, so a batch absorbs late events without anything stored being read.
     """
-    bronze = change.append("batch_event_bronze", log_rows)
-    silver = change.append("batch_event_silver", normalize_events(bronze, window_start))
-    origin = {"first_load": F.lit(load_number), "last_load": F.lit(load_number)}
+    bronze = change.append("batch_event_bronze", log_rows, load.part)
+    silver = change.append("batch_event_silver", normalize_events(bronze, window_start), load.part)
+    origin = {"first_load": F.lit(load.number), "last_load": F.lit(load.number)}
     BATCH_GOLD.upsert(change, extract_milestones(silver, GOLD).withColumns(origin))
 
 
@@ -49,7 +49,7 @@ def batch_medallion_refresh(
         warehouse,
         "batch medallion",
         loads,
-        lambda change, load: apply_log_load(change, log.where(load.contains("loaded_at")), load.number, window_start),
+        lambda change, load: apply_log_load(change, log.where(load.contains("loaded_at")), load, window_start),
         settings=f"window from {window_start}",
     )
     return BATCH_GOLD.read(warehouse)

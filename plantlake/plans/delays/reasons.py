@@ -68,7 +68,7 @@ def _latest_of_each_kind(rows: DataFrame) -> DataFrame:
 
 
 # Per delay id, the latest report from each system and, with the source "entry", the deciding entry.
-_REASONS = KeyedTable("delay_reason", _latest_of_each_kind)
+REASONS = KeyedTable("delay_reason", _latest_of_each_kind)
 
 
 def merge_messages(change: Change, messages: DataFrame) -> None:
@@ -82,20 +82,24 @@ def merge_messages(change: Change, messages: DataFrame) -> None:
     arrived = reports.select(*DELAY_KEY, "batch_id", "step", "delay_minutes", *ARRIVAL_ORDER).unionByName(
         entries.where("problem IS NULL").select(*DELAY_KEY, "reason_code", *ARRIVAL_ORDER), allowMissingColumns=True
     )
-    _REASONS.upsert(change, _latest_of_each_kind(arrived))
+    REASONS.upsert(change, _latest_of_each_kind(arrived))
+
+
+def coded_delays(delays_with_reasons: DataFrame) -> DataFrame:
+    """The delays that have a reason, as the table of coded delays shows them."""
+    coded = delays_with_reasons.where("reason_code IS NOT NULL")
+    return coded.select(*DELAY_KEY, "batch_id", "step", "delay_minutes", "reason_code", "entered_at")
 
 
 def stored_reasons(tables: Tables) -> DataFrame:
     """The coded delays of an output folder."""
-    latest, is_entry = _REASONS.read(tables), F.col("source_system") == "entry"
-    delays = with_reasons(latest.where(~is_entry).drop("reason_code"), latest.where(is_entry))
-    coded = delays.where("reason_code IS NOT NULL")
-    return coded.select(*DELAY_KEY, "batch_id", "step", "delay_minutes", "reason_code", "entered_at")
+    latest, is_entry = REASONS.read(tables), F.col("source_system") == "entry"
+    return coded_delays(with_reasons(latest.where(~is_entry).drop("reason_code"), latest.where(is_entry)))
 
 
 def quarantined_entries(tables: Tables) -> DataFrame:
     """The stored entries that are faulty or name a delay that is still unknown, each with the ``reason``."""
-    entries, reports = tables.read(_ENTRY_LOG), tables.read(_REASONS.stored_name).where("source_system != 'entry'")
+    entries, reports = tables.read(_ENTRY_LOG), tables.read(REASONS.stored_name).where("source_system != 'entry'")
     matched = join_lookup(entries, reports.select("delay_id", F.lit(True).alias("known")).distinct(), "delay_id")
     return rejected(matched.withColumn("problem", F.coalesce("problem", F.when(F.isnull("known"), "unknown_delay"))))
 

@@ -18,8 +18,9 @@ from plantlake.plans.workforce import records
 from plantlake.plans.workforce.assignments import RECORD_KEY
 from plantlake.plans.workforce.people import build_directory, in_scope
 from plantlake.plans.workforce.status import is_overdue
-from plantlake.sources.fixed_folders import swap_in
+from plantlake.sources.fixed_folders import FixedFolder
 from plantlake.sources.tables import DOOR_LOCATIONS, EVENT_LOG, HR_RECORDS, SWIPES, WORKFORCE_TABLES, RawTable
+from plantlake.sources.warehouse import Tables
 
 
 @dataclass(frozen=True)
@@ -32,15 +33,21 @@ class Refresh:
     excluded_sites: Sequence[str]
     loaded_before: datetime | None = None
 
+    @property
+    def settings(self) -> str:
+        """All that decides the results besides the input's content, as text to be recorded."""
+        sites = sorted(set(self.excluded_sites))
+        return f"{self.input_dir} before {self.loaded_before}, as of {self.as_of}, without {sites}"
+
     def require_declared_schemas(self) -> None:
         """Refuse inputs whose schemas differ from the declared ones."""
         for table in (SWIPES, DOOR_LOCATIONS, EVENT_LOG, *WORKFORCE_TABLES):
             table.require_declared_schema(self.spark, self.input_dir)
 
-    def loaded_rows(self, table: RawTable) -> DataFrame:
-        """The visible rows of a table that has ``loaded_at``."""
+    def loaded_rows(self, table: RawTable, arrival: str = "loaded_at") -> DataFrame:
+        """The visible rows of a table that says when each arrived."""
         rows = table.read(self.spark, self.input_dir)
-        return rows.where(F.col("loaded_at") < moment(self.loaded_before)) if self.loaded_before else rows
+        return rows.where(F.col(arrival) < moment(self.loaded_before)) if self.loaded_before else rows
 
 
 @dataclass(frozen=True)
@@ -60,11 +67,14 @@ class Product:
         for check in self.checks:
             check(rows)
 
-    def offer_to_sql(self, rows: DataFrame, root: str, checked: bool = False) -> tuple[DataFrame, DataFrame]:
-        """Put rows into the product's fixed folder and session view. Returns them and those they replace."""
-        current, previous = swap_in(rows, root, self.name, None if checked else self.check)
-        current.createOrReplaceTempView(self.name)
-        return current, previous
+    @property
+    def folder(self) -> FixedFolder:
+        """Where SQL tools read the product."""
+        return FixedFolder(self.name)
+
+    def offer_to_sql(self, tables: Tables) -> None:
+        """Put the published rows into the product's fixed folder, unless they are there, and its session view."""
+        self.folder.swap_in(tables).createOrReplaceTempView(self.name)
 
 
 def _map_points(refresh: Refresh) -> DataFrame:

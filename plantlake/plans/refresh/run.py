@@ -47,12 +47,13 @@ def gold_refresh_run(
     for product in PRODUCTS:
         if warehouse.progress(product.name) == settings:
             logger.info("%s is already built for %s", product.name, settings)
-            continue
-        with warehouse.change() as change:
-            staged = change.replace(product.table, product.build(refresh))
-            product.check(staged)
-            product.offer_to_sql(staged, warehouse.root, checked=True)
-            change.record(product.name, settings)
-        logger.info("published %s for %s", product.name, settings)
+        else:
+            with warehouse.change() as change:
+                staged = change.replace(product.table, product.build(refresh))
+                product.check(staged)
+                product.folder.stage(change, staged)
+                change.record(product.name, settings)
+            logger.info("published %s for %s", product.name, settings)
+        product.offer_to_sql(warehouse)
     summaries = [_summary(product, warehouse.read(product.table), as_of) for product in PRODUCTS]
     return reduce(DataFrame.unionByName, summaries)

@@ -2,18 +2,19 @@
 
 from collections.abc import Sequence
 from datetime import datetime
-from functools import reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantlake.config import AS_OF
-from plantlake.plans.refresh.products import PRODUCTS, Refresh
+from plantlake.plans.refresh.products import PRODUCTS, Product, Refresh
 from plantlake.plans.workforce.people import EXCLUDED_SITES
-from plantlake.sources.checkpoints import materialize
-from plantlake.sources.warehouse import Warehouse
+from plantlake.sources.runs import resumable_run
+from plantlake.sources.warehouse import Change, Warehouse
 
 REFRESH_CUTOFFS = (datetime(2026, 4, 12), None)
+_REPORT_TABLE = "gold_change_report"
 
 
 def count_changes(current: DataFrame, previous: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -32,6 +33,13 @@ def count_changes(current: DataFrame, previous: DataFrame, key: Sequence[str]) -
     )
 
 
+def _stage(change: Change, product: Product, refresh: Refresh, number: int, report: str) -> None:
+    staged, published = product.folder.stage(change, product.build(refresh))
+    product.check(staged)
+    labels = F.lit(number).alias("refresh_number"), F.lit(product.name).alias("product")
+    change.replace(_REPORT_TABLE, count_changes(staged, published, product.key).select(*labels, "*"), part=report)
+
+
 def gold_sql_publish(
     spark: SparkSession,
     input_dir: str,
@@ -44,14 +52,15 @@ def gold_sql_publish(
 
     A product is at ``<output>/current/<product>``, and in this session also the view of that name. There is one
     refresh per cutoff, from the rows loaded before it, or from all for None; a schedule passes just ``[None]``.
+    A stopped run goes on where it was, even between two renames, and reports what an unbroken one would.
     """
-    root, reports = Warehouse(spark, output_dir).root, []
-    Refresh(spark, input_dir, as_of, excluded_sites).require_declared_schemas()
-    for number, cutoff in enumerate(cutoffs, start=1):
-        for product in PRODUCTS:
-            rows = product.build(Refresh(spark, input_dir, as_of, excluded_sites, cutoff))
-            changes = count_changes(*product.offer_to_sql(rows, root), product.key)
-            labels = F.lit(number).alias("refresh_number"), F.lit(product.name).alias("product")
-            # Counted now, since the next refresh moves these files.
-            reports.append(materialize(changes.select(*labels, "*")))
-    return reduce(DataFrame.union, reports)
+    warehouse, reports = Warehouse(spark, output_dir), []
+    refreshes = [Refresh(spark, input_dir, as_of, excluded_sites, cutoff) for cutoff in cutoffs]
+    refreshes[0].require_declared_schemas()
+    with resumable_run(warehouse, "gold for SQL", "; ".join(refresh.settings for refresh in refreshes)) as step:
+        for number, refresh in enumerate(refreshes, start=1):
+            for product in PRODUCTS:
+                reports.append(report := f"{product.name}_{number}")
+                step(report, partial(_stage, product=product, refresh=refresh, number=number, report=report))
+                product.offer_to_sql(warehouse)
+    return warehouse.read(_REPORT_TABLE, reports)

@@ -9,7 +9,8 @@ class Files:
     """The Hadoop file system that holds ``root``: local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        package = spark._jvm.org.apache.hadoop.fs
+        self._path, self._glob_filter = package.Path, package.GlobFilter
         self._system = self._path(root).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def qualified(self, path: str) -> str:
@@ -20,9 +21,10 @@ class Files:
         """Whether there is such a file or folder."""
         return self._system.exists(self._path(path))
 
-    def names_in(self, folder: str) -> list[str]:
+    def names_in(self, folder: str, glob: str = "*") -> list[str]:
         """The names in a folder in order, without hidden ones such as ``_SUCCESS``; none if it doesn't exist."""
-        entries = self._system.listStatus(self._path(folder)) if self.exists(folder) else []
+        wanted = self._glob_filter(glob)
+        entries = self._system.listStatus(self._path(folder), wanted) if self.exists(folder) else []
         return sorted(name for entry in entries if not (name := entry.getPath().getName()).startswith(("_", ".")))
 
     def move(self, source: str, target: str) -> None:

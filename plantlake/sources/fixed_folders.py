@@ -1,34 +1,41 @@
 """Tables for tools that know only a path: plain Parquet folders whose names never change."""
 
-from collections.abc import Callable
+from dataclasses import dataclass
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
 from plantlake.sources.files import Files
+from plantlake.sources.renames import finish_renames, plan_renames
+from plantlake.sources.warehouse import Change, Tables
 
 
-def fixed_folder(root: str, name: str) -> str:
-    """Where readers find the current rows of a table."""
-    return f"{root}/current/{name}"
+@dataclass(frozen=True)
+class FixedFolder:
+    """The table at ``<output>/current/<name>``.
 
+    New rows are written aside and renamed into place, so old and new never mix. The earlier version is kept under
+    ``previous``. Between the two renames the folder is briefly missing; object stores that rename by copying make
+    that longer, and readers who can't have it should use catalog names.
+    """
 
-def swap_in(
-    rows: DataFrame, root: str, name: str, check: Callable[[DataFrame], None] | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """Make ``rows`` all that a table's fixed folder holds, and return what it holds now and what it held before.
+    name: str
 
-    The rows are written aside, pass ``check``, and are renamed into place, so old and new rows never mix. The
-    earlier version is kept under ``previous``. Between the two renames the folder is briefly missing; object
-    stores that rename by copying make that longer.
-    """
-    spark, folder, version = rows.sparkSession, fixed_folder(root, name), f"{name}/{uuid4().hex}"
-    files, before = Files(spark, root), spark.read.schema(rows.schema).parquet()
-    rows.write.parquet(f"{root}/next/{version}")
-    if check:
-        check(spark.read.parquet(f"{root}/next/{version}"))
-    if files.exists(folder):
-        files.move(folder, f"{root}/previous/{version}")
-        before = spark.read.parquet(f"{root}/previous/{version}")
-    files.move(f"{root}/next/{version}", folder)
-    return spark.read.parquet(folder), before
+    def stage(self, change: Change, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Write the rows that are to be swapped in after the change. Returns them and those that they replace."""
+        finish_renames(change, self.name)
+        current, version = f"current/{self.name}", f"{self.name}/{uuid4().hex}"
+        replaced = [current] if Files(change.spark, change.root).exists(f"{change.root}/{current}") else []
+        rows.write.parquet(f"{change.root}/next/{version}")
+        renames = [(folder, f"previous/{version}") for folder in replaced] + [(f"next/{version}", current)]
+        plan_renames(change, self.name, renames)
+
+        def read(*folders: str) -> DataFrame:
+            return change.spark.read.schema(rows.schema).parquet(*(f"{change.root}/{folder}" for folder in folders))
+
+        return read(f"next/{version}"), read(*replaced)
+
+    def swap_in(self, tables: Tables) -> DataFrame:
+        """Put the last published rows in place, unless they are already, and return them."""
+        finish_renames(tables, self.name)
+        return tables.spark.read.parquet(f"{tables.root}/current/{self.name}")

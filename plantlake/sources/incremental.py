@@ -17,6 +17,11 @@ def _day_of(time: ColumnOrName) -> Column:
     return F.to_date(time).cast("string")
 
 
+def on_days(rows: DataFrame, time: str, days: Collection[str]) -> DataFrame:
+    """The rows whose time falls on one of some days."""
+    return rows.where(_day_of(time).isin(list(days)))
+
+
 def days_in(rows: DataFrame, *times: ColumnOrName) -> set[str]:
     """The days on which any of some times of the rows falls, as the parts of a ``DailyTable`` are named."""
     return {day for (day,) in rows.select(F.explode(F.array(*map(_day_of, times)))).distinct().collect()}
@@ -58,7 +63,7 @@ class KeyedTable:
     """State per key that is upserted without being read: loads are appended, and ``combine`` resolves them.
 
     ``combine`` must give the same rows however its input was combined before, as latest versions, minima and
-    sums do. It runs whenever the table is read, and on the small folders that are compacted now and then.
+    sums do. It runs whenever the table is read or compacted.
     """
 
     name: str
@@ -71,7 +76,11 @@ class KeyedTable:
 
     def upsert(self, change: Change, rows: DataFrame) -> DataFrame:
         """Merge rows into the table, and return them as stored."""
-        return change.append(self.stored_name, rows, self.combine)
+        return change.append(self.stored_name, rows)
+
+    def compact(self, change: Change) -> None:
+        """Store the current rows in place of the changes that led to them. This rewrites the whole table."""
+        change.replace(self.stored_name, self.read(change).hint("rebalance"))
 
     def read(self, tables: Tables) -> DataFrame:
         """The current rows."""

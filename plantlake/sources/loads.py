@@ -1,7 +1,7 @@
 """Numbered loads of a source, each applied to the stored tables exactly once."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import Column
@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 from plantlake.functions.clock import moment
 from plantlake.sources.warehouse import Change, Warehouse
 
-# Older loads are taken as finished by their number alone, so that the record doesn't grow.
-_LOADS_REMEMBERED = 100
-
 
 @dataclass(frozen=True)
 class Load:
@@ -22,6 +19,11 @@ class Load:
     start: datetime | None
     end: datetime | None
 
+    @property
+    def part(self) -> str:
+        """Name of the part of an append-only table that holds the loads which begin on this one's day."""
+        return f"loaded_from={self.start.date()}" if self.start else "loaded_first"
+
     def contains(self, arrival: str) -> Column:
         """Whether a row belongs to this load. Rows without an arrival time belong to the first."""
         time = F.col(arrival)
@@ -56,17 +58,19 @@ def apply_loads(
 ) -> None:
     """Apply the loads that aren't finished yet, each published together with the record that it is.
 
-    A load that overlaps a finished one would double rows and a gap would lose some, so both are refused.
+    What is recorded is the stretch of arrival times loaded so far, and a load within it is finished. One that
+    overlaps its edge would double rows and a gap would lose some, so both are refused. Loads are numbered on from
+    the last finished one, so a schedule need name only the last cut and the new one.
     """
     require_same_settings(warehouse, f"{job} settings", settings)
     for load in loads:
-        finished = warehouse.progress(f"{job} loads") or []
-        entry = {"number": load.number, "start": str(load.start or ""), "end": str(load.end or "open")}
-        if entry in finished or finished and load.number < finished[0]["number"]:
+        start, end = str(load.start or datetime.min), str(load.end or datetime.max)
+        loaded = warehouse.progress(f"{job} loads") or {"number": load.number - 1, "start": start, "end": start}
+        if loaded["start"] <= start and end <= loaded["end"]:
             continue
-        if finished and entry["start"] != finished[-1]["end"]:
-            raise ValueError(f"load {entry} doesn't continue from the last finished load {finished[-1]}")
+        if start != loaded["end"]:
+            raise ValueError(f"a load from {start} doesn't continue the finished ones, which end at {loaded['end']}")
         with warehouse.change() as change:
-            apply(change, load)
-            change.record(f"{job} loads", [*finished, entry][-_LOADS_REMEMBERED:])
+            apply(change, replace(load, number=loaded["number"] + 1))
+            change.record(f"{job} loads", {**loaded, "number": loaded["number"] + 1, "end": end})
             change.record(f"{job} settings", settings)

@@ -9,7 +9,7 @@ One job writes to a folder at a time. Nothing is ever deleted; see ``Warehouse.r
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
 from uuid import uuid4
@@ -22,9 +22,6 @@ from plantlake.operators.checks import require_unique
 from plantlake.sources.checkpoints import shared_folder
 from plantlake.sources.files import Files
 
-# So many folders after a table's first one are rewritten as one.
-FOLDERS_TO_COMPACT = 10
-
 
 class Tables:
     """The tables and progress that one manifest names. A table may be divided into named parts."""
@@ -45,6 +42,10 @@ class Tables:
         """The names of a table's parts in order; none if there is no such table."""
         return sorted(self._manifest["tables"][table]["parts"]) if self.has(table) else []
 
+    def folders(self, table: str) -> list[str]:
+        """The folders, within the table's own, that hold its rows; none if there is no such table."""
+        return [folder for part in self.parts(table) for folder in self._manifest["tables"][table]["parts"][part]]
+
     def read(self, table: str, parts: Collection[str] | None = None) -> DataFrame:
         """The rows of a table, or of some of its parts."""
         if not self.has(table):
@@ -119,16 +120,10 @@ class Change(Tables):
             require_unique(written, key, table)
         return written
 
-    def append(
-        self, table: str, rows: DataFrame, compact: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    ) -> DataFrame:
-        """Add rows to an undivided table. When small folders are joined, their rows pass through ``compact``."""
-        parts, added = self._entry(table, rows)["parts"], self._write(table, rows)
-        # The first folder is usually the whole history, and far larger than any that follows.
-        first, *later = *parts.get("", ()), added
-        if len(later) >= FOLDERS_TO_COMPACT:
-            later = [self._write(table, compact(self._scan(table, later)).hint("rebalance"))]
-        parts[""] = [first, *later]
+    def append(self, table: str, rows: DataFrame, part: str = "") -> DataFrame:
+        """Add rows to an undivided table, or to one part, without reading or rewriting anything stored."""
+        added = self._write(table, rows, part)
+        self._entry(table, rows)["parts"].setdefault(part, []).append(added)
         return self._scan(table, [added])
 
     def replace_parts(self, table: str, rows: DataFrame, part: Column, outdated: Collection[str]) -> DataFrame:

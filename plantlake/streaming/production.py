@@ -46,9 +46,14 @@ def _as_board(batches: DataFrame) -> DataFrame:
 BOARD = KeyedTable("live_batch_board", lambda rows: _as_board(combine_milestones(rows, _BOARD_MILESTONES)))
 
 
+def batch_board(events: DataFrame) -> DataFrame:
+    """How far each batch has come by some normalized events."""
+    return _as_board(extract_milestones(of_known_batches(events), _BOARD_MILESTONES))
+
+
 def update_board(change: Change, events: DataFrame) -> None:
     """Upsert the batches that some new events belong to."""
-    BOARD.upsert(change, _as_board(extract_milestones(of_known_batches(events), _BOARD_MILESTONES)))
+    BOARD.upsert(change, batch_board(events))
 
 
 def equipment_holds(events: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ def _one_per_time(records: DataFrame) -> DataFrame:
 
 
 # Holds every record, not only those that change a name, since a late one may split a period anywhere.
-_HISTORY = KeyedTable("live_worker_history", _one_per_time)
+HISTORY = KeyedTable("live_worker_history", _one_per_time)
 
 
 def _periods(records: DataFrame, ordering: Ordering) -> DataFrame:
@@ -36,7 +36,7 @@ def name_periods(records: DataFrame) -> DataFrame:
 
 def stored_history(tables: Tables) -> DataFrame:
     """The periods of an output folder's history table."""
-    return name_periods(_HISTORY.read(tables))
+    return name_periods(HISTORY.read(tables))
 
 
 def stream_worker_history(
@@ -45,5 +45,5 @@ def stream_worker_history(
     """Keep each worker's periods of name and manager current."""
     records = eligible_hr_records(HR_RECORDS.read_stream(spark, input_dir, pace.max_files))
     warehouse = Warehouse(spark, output_dir)
-    follow(records, warehouse, _HISTORY.name, lambda change, rows: _HISTORY.upsert(change, _one_per_time(rows)), pace)
+    follow(records, warehouse, HISTORY.name, lambda change, rows: HISTORY.upsert(change, _one_per_time(rows)), pace)
     return stored_history(warehouse)

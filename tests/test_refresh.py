@@ -9,6 +9,7 @@ from plantlake.jobs import JOBS
 from plantlake.plans.refresh import gold_refresh_run, gold_sql_publish
 from plantlake.plans.refresh.products import PRODUCTS
 from plantlake.plans.refresh.sql_publish import count_changes
+from plantlake.sources.files import Files
 from plantlake.sources.tables import ALL_TABLES, SWIPES, RawTable, SchemaMismatch
 from plantlake.sources.warehouse import Warehouse
 from tests.support import Stopped, add_file, assert_matches_sql, at, expected_rows, values
@@ -49,9 +50,19 @@ def test_a_finished_refresh_is_redone_for_another_list_of_sites(spark, tiny_dir,
     assert published_sites("--excluded-sites", "REGION_EXCLUDED_", min(sites)) == sites - {min(sites)}
 
 
-def test_sql_readers_get_the_current_rows_and_each_refresh_accounts_for_its_changes(
-    spark, tiny_dir, inputs, output_dir
+def test_sql_readers_get_the_current_rows_and_each_refresh_accounts_for_its_changes_despite_a_stop(
+    spark, tiny_dir, inputs, output_dir, monkeypatch
 ):
+    def move_or_stop_between_the_renames(files, source, target, move=Files.move):
+        move(files, source, target)
+        if f"/previous/{PRODUCTS[1].name}/" in target:
+            raise Stopped
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Files, "move", move_or_stop_between_the_renames)
+        gold_sql_publish(spark, tiny_dir, output_dir)
+    assert not Path(output_dir, "current", PRODUCTS[1].name).exists()
+
     tables = {table: pq.read_table(table.path(tiny_dir)) for table in ALL_TABLES}
     arrived = pc.field("loaded_at") < at("2026-04-12")
     early = inputs(
