@@ -1,5 +1,7 @@
 """Join helpers: lookups that are broadcast only once measured, hot keys, and filters by a set of keys."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
@@ -7,6 +9,7 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType
 from plantlake.config import broadcast_bytes, shuffle_partitions
 from plantlake.functions.logic import total
 from plantlake.sources.checkpoints import materialize
+from plantlake.sources.tables import comes_from_small_files
 
 _BYTES_PER_FIELD = 16
 # A key that isn't among so many most frequent ones has less than a thousandth of the rows.
@@ -14,6 +17,12 @@ _HOT_KEYS = 1000
 _ROWS_PER_SLICE = 25
 _SLICES_PER_PARTITION = 8
 
+Key = str | Sequence[str]
+
+
+def _columns_of(key: Key) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)
+
 
 def _stored_and_small(lookup: DataFrame) -> tuple[DataFrame, bool]:
     size = F.count("*") * (_BYTES_PER_FIELD * len(lookup.columns))
@@ -36,35 +45,37 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     return F.broadcast(stored) if is_small else stored
 
 
-def join_spreading_hot_keys(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:
+def join_spreading_hot_keys(rows: DataFrame, lookup: DataFrame, key: Key, how: str = "left") -> DataFrame:
     """A left or inner join by shuffle in which no frequent key of ``rows``, null included, goes to one task.
 
     The rows of such a key are dealt into slices by a hash of their content, and the lookup's rows are repeated
     for each slice. ``rows`` is read twice, first only to count its keys.
     """
-    code = F.xxhash64(key)
+    keys = _columns_of(key)
+    hashed = f"xxhash64({', '.join(f'`{name}`' for name in keys)})"
+    code = F.expr(hashed)
     counts = rows.groupBy(code.alias("code")).count().where(F.col("count") > _ROWS_PER_SLICE)
     hot = dict(counts.orderBy(F.desc("count"), "code").take(_HOT_KEYS))
     if not hot:
-        return rows.join(lookup, key, how)
+        return rows.join(lookup, keys, how)
 
     most = _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     entries = ", ".join(f"{hot_code}L, {min(count // _ROWS_PER_SLICE + 1, most)}L" for hot_code, count in hot.items())
-    is_hot = F.expr(f"xxhash64(`{key}`) IN ({', '.join(f'{hot_code}L' for hot_code in hot)})")
+    is_hot = F.expr(f"{hashed} IN ({', '.join(f'{hot_code}L' for hot_code in hot)})")
     slices = F.when(is_hot, F.expr(f"map({entries})")[code]).otherwise(1)
     content = [F.col(f"`{field.name}`") for field in rows.schema if isinstance(field.dataType, AtomicType)]
     part = "_slice" + "_" * max(map(len, rows.columns + lookup.columns))
     sliced = rows.withColumn(part, F.pmod(F.xxhash64(F.lit(0), *content), slices))
     repeated = lookup.withColumn(part, F.explode(F.sequence(F.lit(0), slices - 1)))
-    return sliced.join(repeated, [key, part], how).drop(part)
+    return sliced.join(repeated, [*keys, part], how).drop(part)
 
 
 class Lookup:
     """A derived table, computed once, that joins by broadcast if it proves small and else with hot keys spread."""
 
-    def __init__(self, rows: DataFrame, key: str) -> None:
+    def __init__(self, rows: DataFrame, key: Key) -> None:
         self.rows, self._is_small = _stored_and_small(rows)
-        self._key = key
+        self._key = _columns_of(key)
 
     def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """A left or inner join of ``rows`` to the lookup."""
@@ -73,11 +84,21 @@ class Lookup:
         return join_spreading_hot_keys(rows, self.rows, self._key, how)
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:
+def join_lookup(rows: DataFrame, lookup: DataFrame, key: Key, how: str = "left") -> DataFrame:
     """Join to a ``Lookup`` that is needed only once."""
     return Lookup(lookup, key).join(rows, how)
 
 
+def join_catalog(rows: DataFrame, catalog: DataFrame, key: Key, how: str = "left") -> DataFrame:
+    """Join to a ``Catalog`` table, or to something no larger that is derived from one.
+
+    A small catalog is already marked for broadcast. For a larger one, ``rows`` is stored and its hot keys are spread.
+    """
+    if comes_from_small_files(catalog):
+        return rows.join(catalog, _columns_of(key), how)
+    return join_spreading_hot_keys(materialize(rows), catalog, key, how)
+
+
 def _filter_by_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     wanted = keys.toDF(*(f"_wanted_{name}" for name in keys.columns))
     return rows.join(wanted, [F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in keys.columns], how)

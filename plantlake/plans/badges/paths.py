@@ -100,14 +100,28 @@ def to_points(segments: DataFrame) -> DataFrame:
     return identified.select("path_id", *CARD, both_ends, "duration_hours", "has_coordinates")
 
 
+def in_map_window(as_of: datetime = AS_OF, window_days: int = MAP_WINDOW_DAYS) -> Column:
+    """Whether a swipe was made in the days before ``as_of``."""
+    time = F.col("swipe_timestamp")
+    return (time >= moment(as_of - timedelta(days=window_days))) & (time < moment(as_of))
+
+
 def swipes_on_map(swipes: DataFrame, as_of: datetime = AS_OF, window_days: int = MAP_WINDOW_DAYS) -> DataFrame:
     """The anonymous swipes of the days before ``as_of``.
 
     Blank ids stay, unlike in other jobs: they share one key, but their cards still trace separate paths.
     """
-    time = F.col("swipe_timestamp")
-    recent = swipes.where((time >= moment(as_of - timedelta(days=window_days))) & (time < moment(as_of)))
-    return with_anonymous_key(recent.where("employee_id IS NOT NULL"))
+    return with_anonymous_key(swipes.where(in_map_window(as_of, window_days)).where("employee_id IS NOT NULL"))
+
+
+def map_points(
+    anonymous_swipes: DataFrame, locations: DataFrame, max_hours: int = MAX_SEGMENT_HOURS, ignore_case: bool = False
+) -> DataFrame:
+    """Map points of the movements in some swipes, ordered by key, card, segment and point."""
+    segments = build_segments(anonymous_swipes).where(is_realistic(max_hours))
+    # Sorting reads its input twice, first to find the ranges.
+    located = materialize(with_coordinates(segments, door_lookup(anonymous_swipes, locations, ignore_case)))
+    return to_points(located.orderBy(*CARD, "segment_order"))
 
 
 def build_map_points(
@@ -118,12 +132,8 @@ def build_map_points(
     max_hours: int = MAX_SEGMENT_HOURS,
     ignore_case: bool = False,
 ) -> DataFrame:
-    """Map points of the recent movements, ordered by key, card, segment and point."""
-    recent = swipes_on_map(swipes, as_of, window_days)
-    segments = build_segments(recent).where(is_realistic(max_hours))
-    # Sorting reads its input twice, first to find the ranges.
-    located = materialize(with_coordinates(segments, door_lookup(recent, locations, ignore_case)))
-    return to_points(located.orderBy(*CARD, "segment_order"))
+    """Map points of the recent movements in raw swipes."""
+    return map_points(swipes_on_map(swipes, as_of, window_days), locations, max_hours, ignore_case)
 
 
 def check_durations(points: DataFrame, max_hours: int = MAX_SEGMENT_HOURS) -> None:
@@ -145,8 +155,8 @@ def badge_pathing_points(
 
     A segment shows where a card was seen next, not the route taken. ``ignore_case`` applies to door patterns.
     """
-    swipes, locations = SWIPES.read(spark, input_dir), DOOR_LOCATIONS.read(spark, input_dir)
-    points = build_map_points(swipes, locations, as_of, window_days, max_hours, ignore_case)
+    swipes = SWIPES.read_around(spark, input_dir, as_of - timedelta(days=window_days), as_of)
+    points = build_map_points(swipes, DOOR_LOCATIONS.read(spark, input_dir), as_of, window_days, max_hours, ignore_case)
     check_durations(points, max_hours)
     return Warehouse(spark, output_dir).publish(MAP_POINT_TABLE, points)
 

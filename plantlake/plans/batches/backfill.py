@@ -48,13 +48,13 @@ def _months_behind(warehouse: Warehouse, first_months: set[str]) -> set[str]:
     return first_months | following | _months_in(theirs, "first_event_time")
 
 
-def _plan(warehouse: Warehouse, log: DataFrame, rewrite_months: set[str], settings: str) -> None:
+def _plan(warehouse: Warehouse, whole_log: Callable[[], DataFrame], rewrite_months: set[str], settings: str) -> None:
     """Note the work of a new run, on top of whatever a stopped one left."""
     to_aggregate, *later = (set(warehouse.progress(step) or ()) for step in (_TO_AGGREGATE, _TO_COMBINE, _TO_PUBLISH))
     if rewrite_months and warehouse.has(HISTORY_TABLE):
         to_aggregate |= _months_behind(warehouse, rewrite_months)
     else:
-        to_aggregate |= _months_in(log, "event_time") | _stored_months(warehouse, PARTIAL_TABLE)
+        to_aggregate |= _months_in(whole_log(), "event_time") | _stored_months(warehouse, PARTIAL_TABLE)
         rewrite_months = {_ALL_MONTHS}
     with warehouse.change() as change:
         change.record(_TO_AGGREGATE, sorted(to_aggregate))
@@ -102,14 +102,18 @@ def batch_history_backfill(
     """Rebuild years of gold rows in one folder per first month: all of them, or only ``rewrite_months``.
 
     A stopped backfill continues with its unfinished months, and doesn't read the events of finished ones again.
-    A rewrite reads only the months into which its batches reach.
+    A rewrite reads only the months into which its batches reach, and of a log kept by date opens no others.
     """
     warehouse, settings = Warehouse(spark, output_dir), f"window from {window_start}"
     time = F.col("event_time")
-    log = EVENT_LOG.read(spark, input_dir).where(time >= moment(window_start))
+
+    def whole_log() -> DataFrame:
+        return EVENT_LOG.read(spark, input_dir).where(time >= moment(window_start))
 
     def partial_milestones(month: date) -> DataFrame:
-        in_month = log.where((time >= moment(month)) & (time < moment(add_months(month, 1))))
+        end = add_months(month, 1)
+        log = EVENT_LOG.read_around(spark, input_dir, month, end)
+        in_month = log.where((time >= moment(month)) & (time < moment(end)))
         return extract_milestones(normalize_events(in_month, window_start), _RULES)
 
     def complete_rows(month: date) -> DataFrame:
@@ -119,7 +123,7 @@ def batch_history_backfill(
     if unfinished or rewrite_months:
         require_same_settings(warehouse, "backfill settings", settings)
     if rewrite_months or not unfinished:
-        _plan(warehouse, log, {f"{month:%Y-%m-01}" for month in rewrite_months}, settings)
+        _plan(warehouse, whole_log, {f"{month:%Y-%m-01}" for month in rewrite_months}, settings)
     _store_each_month(warehouse, _TO_AGGREGATE, PARTIAL_TABLE, "event_month", partial_milestones)
     if months := warehouse.progress(_TO_COMBINE):
         partial = warehouse.read(PARTIAL_TABLE) if warehouse.has(PARTIAL_TABLE) else partial_milestones(window_start)

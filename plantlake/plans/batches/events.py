@@ -18,6 +18,7 @@ from plantlake.sources.tables import EVENT_LOG
 from plantlake.sources.warehouse import Warehouse
 
 WINDOW_START = datetime(2026, 1, 1)
+NORMALIZED_TABLE = "batch_event_normalized"
 
 
 @dataclass(frozen=True)
@@ -131,4 +132,4 @@ def batch_events_normalized(
 ) -> DataFrame:
     """Store the filtered automation log under lot ids, with a record of each rewrite."""
     events = read_events(spark, input_dir, window_start, rewrites, ignore_case)
-    return Warehouse(spark, output_dir).publish("batch_event_normalized", events)
+    return Warehouse(spark, output_dir).publish(NORMALIZED_TABLE, events)

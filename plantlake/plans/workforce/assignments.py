@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from plantlake.functions.logic import first_that_applies
 from plantlake.functions.text import before, to_number
+from plantlake.operators.joins import join_catalog
 from plantlake.operators.ranking import greatest_per_key
 from plantlake.sources.tables import CERTIFICATION_ASSIGNMENTS, TRAINING_ASSIGNMENTS
 
@@ -48,7 +49,7 @@ def read_assignments(spark: SparkSession, input_dir: str) -> DataFrame:
 def mandated(assignments: DataFrame, items: DataFrame) -> DataFrame:
     """Assignments of a catalogued revision that somebody other than the learner made, with its details."""
     revisions = items.withColumn("revision_number_numeric", to_number("revision_number"))
-    return assignments.where("assigned_by_type != 'USER'").join(revisions, list(ITEM_REVISION))
+    return join_catalog(assignments.where("assigned_by_type != 'USER'"), revisions, ITEM_REVISION, "inner")
 
 
 def recency() -> list[Column]:
@@ -76,7 +77,7 @@ def with_renewal_interval(records: DataFrame, certifications: DataFrame) -> Data
         .agg(F.min_by("renewal_interval", "position").alias("renewal_interval"))
         .withColumn("renewal_days", F.when((length > 0) & (length < _DAYS_BELOW), days.cast("int")))
     )
-    return records.join(intervals, ["certification_id", *ITEM_REVISION], "left")
+    return join_catalog(records, intervals, ["certification_id", *ITEM_REVISION])
 
 
 def with_training_due_date(records: DataFrame, events: DataFrame, fall_back: bool = False) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantlake.config import AS_OF
+from plantlake.operators.joins import join_catalog
 from plantlake.plans.workforce.assignments import (
     ITEM_REVISION,
     RECORD_KEY,
@@ -82,14 +83,14 @@ def read_dated_records(spark: SparkSession, input_dir: str, as_of: datetime = AS
 
 def with_certification_keys(records: DataFrame, certifications: DataFrame) -> DataFrame:
     """Add the label ids of each record's certification."""
-    return records.join(certifications.drop("training_map"), "certification_id", "left")
+    return join_catalog(records, certifications.drop("training_map"), "certification_id")
 
 
 def with_labels(records: DataFrame, labels: DataFrame, locale: str = REPORT_LOCALE) -> DataFrame:
     """Decode the four label ids. A label that is missing never removes a record."""
     texts = labels.where(F.col("locale") == locale).select("label_id", "label_value")
     for field, key in LABEL_KEYS.items():
-        records = records.join(texts.toDF(key, field), key, "left")
+        records = join_catalog(records, texts.toDF(key, field), key)
     return records.fillna(MISSING, ["certification_title", "certification_description"])
 
 

@@ -1,11 +1,14 @@
 """The raw tables and their declared schemas. Each lies in the input folder as ``<name>.parquet``."""
 
 from dataclasses import dataclass
+from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantlake.config import broadcast_bytes
+from plantlake.sources.dated import EVENT_DATE, date_folders
 from plantlake.sources.files import Files
 
 # A cautious estimate of how much larger rows are in memory than in Parquet.
@@ -18,7 +21,7 @@ class SchemaMismatch(ValueError):
 
 @dataclass(frozen=True)
 class RawTable:
-    """A raw table, stored as one Parquet file or as a folder of them."""
+    """A raw table, stored as one Parquet file or as a folder of them. A log may have a folder per event date."""
 
     name: str
     schema: str
@@ -29,12 +32,18 @@ class RawTable:
 
     def read(self, spark: SparkSession, input_dir: str) -> DataFrame:
         """All rows, read with the declared schema."""
-        return spark.read.schema(self.schema).parquet(self.path(input_dir))
+        return spark.read.schema(self.schema).parquet(self.path(input_dir)).drop(EVENT_DATE)
+
+    def read_around(self, spark: SparkSession, input_dir: str, start: date, end: date) -> DataFrame:
+        """At least the rows of a window of event times: of a log kept by date just those dates, else all."""
+        path = self.path(input_dir)
+        folders = date_folders(Files(spark, path), path, start, end)
+        return spark.read.schema(self.schema).parquet(*[path] if folders is None else folders)
 
     def read_if_present(self, spark: SparkSession, input_dir: str) -> DataFrame:
         """All rows, or none if the input folder lacks the table."""
         path = self.path(input_dir)
-        return spark.read.schema(self.schema).parquet(*filter(Files(spark, path).exists, [path]))
+        return spark.read.schema(self.schema).parquet(*filter(Files(spark, path).exists, [path])).drop(EVENT_DATE)
 
     def read_stream(self, spark: SparkSession, input_dir: str, max_files: int | None = None) -> DataFrame:
         """The rows as a stream that picks up new files, at most ``max_files`` per micro-batch."""
@@ -42,11 +51,11 @@ class RawTable:
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
         # A plain path would have to be a folder; a glob may name a single file too.
-        return reader.parquet(f"{input_dir}/{{{self.name}}}.parquet")
+        return reader.parquet(f"{input_dir}/{{{self.name}}}.parquet").drop(EVENT_DATE)
 
     def require_declared_schema(self, spark: SparkSession, input_dir: str) -> None:
         """Refuse missing, extra and retyped columns. A plain read would show a missing one as nulls."""
-        found = set(spark.read.option("mergeSchema", True).parquet(self.path(input_dir)).dtypes)
+        found = set(spark.read.option("mergeSchema", True).parquet(self.path(input_dir)).drop(EVENT_DATE).dtypes)
         declared = set(self.read(spark, input_dir).dtypes)
         if found != declared:
             raise SchemaMismatch(
@@ -54,14 +63,20 @@ class RawTable:
             )
 
 
+def comes_from_small_files(rows: DataFrame) -> bool:
+    """Whether all the files that some rows are read from, once unpacked, are within the broadcast limit."""
+    spark = rows.sparkSession
+    stored = sum(Files(spark, path).size(path) for path in map(unquote, rows.inputFiles()))
+    return stored * _UNPACKED_PER_STORED_BYTE <= broadcast_bytes(spark)
+
+
 class Catalog(RawTable):
     """A raw table that doesn't grow with the data, and on whose few keys large tables are joined."""
 
     def read(self, spark: SparkSession, input_dir: str) -> DataFrame:
-        """All rows, marked for broadcast if the files prove small. Otherwise they join by shuffle."""
-        rows, path = super().read(spark, input_dir), self.path(input_dir)
-        is_small = Files(spark, path).size(path) * _UNPACKED_PER_STORED_BYTE <= broadcast_bytes(spark)
-        return F.broadcast(rows) if is_small else rows
+        """All rows, marked for broadcast if the files prove small. ``join_catalog`` copes with large ones."""
+        rows = super().read(spark, input_dir)
+        return F.broadcast(rows) if comes_from_small_files(rows) else rows
 
 
 SWIPES = RawTable(

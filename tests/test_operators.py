@@ -9,13 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from plantlake.config import BROADCAST_BYTES, HOT_GROUP_ROWS
-from plantlake.operators.joins import broadcast_if_small, having_keys, lacking_keys
+from plantlake.operators.joins import broadcast_if_small, having_keys, join_catalog, lacking_keys
 from plantlake.operators.ordered import COPIES, in_order
 from plantlake.operators.pattern_lookup import best_pattern
 from plantlake.operators.percentiles import exact_percentiles
 from plantlake.operators.ranking import greatest_per_key
 from plantlake.operators.sessions import merge_spans, sessionize
-from tests.support import at, physical_plan, values
+from plantlake.operators.totals import with_totals
+from plantlake.sources.tables import TRAINING_ITEMS
+from tests.support import add_file, at, physical_plan, values
 
 START = at("2026-03-07 20:00")
 KEYS = ["hot"] * 12 + ["a", "b", None, None]
@@ -146,3 +148,24 @@ def test_a_lookup_is_broadcast_only_within_the_limit(frame, configure, text_leng
     configure({BROADCAST_BYTES: 1000, "spark.sql.autoBroadcastJoinThreshold": -1})
     lookup = broadcast_if_small(frame("key int, texts array<string>", [(1, ["x" * text_length])]))
     assert join in physical_plan(frame("key int", [(1,)]).join(lookup, "key"))
+
+
+def test_every_row_gets_the_totals_of_its_group(frame, either_scale):
+    rows = [(None, n) for n in range(9)] + [("hot", 1)] * 8 + [("a", 5), ("a", None), ("b", 7)]
+    totals = with_totals(frame("key string, n int", rows), ["key"], total=F.sum("n"), size=F.count("*"))
+    assert values(totals.groupBy("key", "total", "size").count()) == [
+        (None, 36, 9, 9),
+        ("a", 5, 2, 2),
+        ("b", 7, 1, 1),
+        ("hot", 8, 8, 8),
+    ]
+
+
+def test_a_catalog_too_large_to_broadcast_joins_evenly_without_adaptive_help(spark, configure, as_if_huge, tmp_path):
+    configure({"spark.sql.adaptive.enabled": False})
+    items = TRAINING_ITEMS.read(spark, add_file(tmp_path, TRAINING_ITEMS, [("SOP", str(n)) for n in range(500)]))
+    item = "CASE id % 3 WHEN 0 THEN '7' WHEN 1 THEN string(id % 1000) END AS training_item_id"
+    rows = spark.range(60_000).selectExpr("id", "'SOP' AS training_item_type", item)
+    joined = join_catalog(rows, items.withColumn("known", F.lit(1)), ["training_item_type", "training_item_id"])
+    _, sizes, matched = zip(*joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("known")).collect())
+    assert (sum(sizes), sum(matched)) == (60_000, 30_000) and max(sizes) < 1.5 * 60_000 / 8
