@@ -23,8 +23,9 @@ from plantlake.plans.cycle_time.schedule import latest_per_stage
 from plantlake.plans.cycle_time.step_times import ROLLUP_KEY, weekly_rollup
 from plantlake.plans.delays.messages import DELAY_KEY, read_delays
 from plantlake.sources.checkpoints import materialize
-from plantlake.sources.warehouse import Warehouse
+from plantlake.sources.warehouse import Change, Warehouse
 
+STAR_MILESTONES = (*bounds_of([*STEPS, *MICRO_STEPS]), *MASTER_MILESTONES)
 GRAINS = {
     "micro_step_lookup": ("step", "micro_step"),
     "lot_master": ("batch_id",),
@@ -71,6 +72,14 @@ def check_foreign_keys(tables: dict[str, DataFrame]) -> None:
         require_none(dangling, f"keys of {table} missing from {dimension}")
 
 
+def write_star_schema(change: Change, lots: DataFrame, delays: DataFrame, as_of: datetime) -> dict[str, DataFrame]:
+    """Write the six tables, check their grains and keys, and return them as stored."""
+    tables = star_tables(lots, delays, as_of)
+    stored = {name: change.replace(name, rows, key=GRAINS[name]) for name, rows in tables.items()}
+    check_foreign_keys(stored)
+    return stored
+
+
 def table_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """Per table its rows and, if it has a ``batch_id``, its distinct lots and its rows of unknown lots."""
     known = tables["lot_master"].select("batch_id", F.lit(True).alias("known"))
@@ -94,9 +103,7 @@ def process_star_schema_publish(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Replace all six cycle-time tables at once, after checking grains and keys, and count what is stored."""
-    lots = materialize(read_lots(spark, input_dir, [*bounds_of([*STEPS, *MICRO_STEPS]), *MASTER_MILESTONES]))
-    tables = star_tables(lots, read_delays(spark, input_dir), as_of)
+    lots = materialize(read_lots(spark, input_dir, STAR_MILESTONES))
     with Warehouse(spark, output_dir).change() as change:
-        stored = {name: change.replace(name, rows, key=GRAINS[name]) for name, rows in tables.items()}
-        check_foreign_keys(stored)
+        stored = write_star_schema(change, lots, read_delays(spark, input_dir), as_of)
     return table_counts(stored)

@@ -10,6 +10,7 @@ from plantlake.plans.delays.reasons import read_delays_with_reasons
 from plantlake.sources.checkpoints import materialize
 from plantlake.sources.warehouse import Warehouse
 
+WORKLIST_TABLE = "delay_entry_worklist"
 _LOT_STAGE = ["batch_id", "step"]
 
 
@@ -44,4 +45,4 @@ def delay_entry_worklist(
     """Store, for the entry form, the stages whose delays lack a reason or that ran long without a reported cause."""
     lots = materialize(read_lots(spark, input_dir, bounds_of(STAGES)))
     worklist = stages_to_explain(lots, read_delays_with_reasons(spark, input_dir), min_unexplained_seconds)
-    return Warehouse(spark, output_dir).publish("delay_entry_worklist", worklist)
+    return Warehouse(spark, output_dir).publish(WORKLIST_TABLE, worklist)

@@ -25,6 +25,7 @@ from plantlake.plans.workforce.records import (
     workforce_qualification_gold,
 )
 from plantlake.plans.workforce.release import workforce_reporting_release
+from plantlake.plans.workforce.star_schema import qualification_star_schema_publish
 from plantlake.plans.workforce.user_measures import signed_in_user_kpis
 
 __all__ = [
@@ -43,6 +44,7 @@ __all__ = [
     "qualification_documented_rules",
     "qualification_incremental_merge",
     "qualification_kpis",
+    "qualification_star_schema_publish",
     "qualification_status",
     "qualified_presence_by_shift",
     "region_scoped_publish",

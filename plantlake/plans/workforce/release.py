@@ -12,11 +12,11 @@ from plantlake.functions.logic import total
 from plantlake.operators.checks import require_none
 from plantlake.plans.workforce import access, audits, compliance, outlook
 from plantlake.plans.workforce.assignments import RECORD_KEY
-from plantlake.plans.workforce.people import in_scope, worker_directory
+from plantlake.plans.workforce.people import build_directory, in_scope
 from plantlake.plans.workforce.records import GOLD_TABLE, as_gold, read_dated_records, with_certification_keys
 from plantlake.sources.checkpoints import materialize
 from plantlake.sources.tables import CERTIFICATIONS, EMPLOYEES, HR_RECORDS, LABELS
-from plantlake.sources.warehouse import Warehouse
+from plantlake.sources.warehouse import Change, Warehouse
 
 # Prefixes of the sites that the release leaves out unless it is given another list.
 GOVERNED_SITES = ("REGION_EXCLUDED_", "region_excluded_", "PLANT_K", "PLANT_KEL", "PLANT_Y")
@@ -51,6 +51,41 @@ def require_nothing_excluded(tables: Sequence[DataFrame], employees: DataFrame,
     require_none(people.where(excluded), "excluded people in the release")
 
 
+def write_release(
+    change: Change, input_dir: str, hr_records: DataFrame, as_of: datetime, excluded_sites: Sequence[str]
+) -> dict[str, DataFrame]:
+    """Write the gold table and its eleven reports, check them against the list, and return them as stored."""
+    spark = change.spark
+    employees, certifications, labels = (table.read(spark, input_dir) for table in (EMPLOYEES, CERTIFICATIONS, LABELS))
+    directory = materialize(build_directory(hr_records))
+    of_all_sites = materialize(with_certification_keys(read_dated_records(spark, input_dir, as_of), certifications))
+    counts = of_all_sites.groupBy("employee_id", "site_code").agg(F.count("*").alias("record_count"))
+    reportable = in_scope(excluded_sites)
+    records = of_all_sites.where(reportable)
+
+    def without_excluded_people(rows: DataFrame) -> DataFrame:
+        return rows.join(employees.where(~reportable), "employee_id", "left_anti")
+
+    gold = change.replace(GOLD_TABLE, as_gold(records, directory, labels), RECORD_KEY)
+    scopes = access.rows_per_role(counts, access.directs_grants(directory), directory, employees, excluded_sites)
+    reports = {
+        "qualification_kpis": compliance.headline_measures(gold),
+        "compliance_rollup": compliance.status_rollup(gold),
+        "manager_compliance": compliance.team_compliance(gold),
+        "org_compliance_rollup": without_excluded_people(compliance.organization_totals(gold, directory)),
+        "renewal_forecast": outlook.forecast_renewals(records, as_of),
+        "certification_readiness": outlook.readiness(gold, certifications),
+        "overdue_month_end_trend": outlook.month_end_trend(records, as_of),
+        "phantom_overdue_audit": audits.phantom_overdue_audit(spark, input_dir, as_of, excluded_sites),
+        "label_decode_gaps": audits.undecodable_labels(records, labels),
+        "hris_enrichment_gaps": audits.enrichment_gaps(counts.where(reportable), hr_records),
+        "access_scope_row_counts": without_excluded_people(scopes),
+    }
+    stored = {GOLD_TABLE: gold} | {name: change.replace(name, rows) for name, rows in reports.items()}
+    require_nothing_excluded(list(stored.values()), employees, excluded_sites)
+    return stored
+
+
 def workforce_reporting_release(
     spark: SparkSession,
     input_dir: str,
@@ -62,33 +97,7 @@ def workforce_reporting_release(
 
     The records are derived once for all of them. Nothing is published if any table shows an excluded site or person.
     """
-    employees, certifications, labels = (table.read(spark, input_dir) for table in (EMPLOYEES, CERTIFICATIONS, LABELS))
-    directory = materialize(worker_directory(spark, input_dir))
-    of_all_sites = materialize(with_certification_keys(read_dated_records(spark, input_dir, as_of), certifications))
-    counts = of_all_sites.groupBy("employee_id", "site_code").agg(F.count("*").alias("record_count"))
-    reportable = in_scope(excluded_sites)
-    records = of_all_sites.where(reportable)
-
-    def without_excluded_people(rows: DataFrame) -> DataFrame:
-        return rows.join(employees.where(~reportable), "employee_id", "left_anti")
-
     with Warehouse(spark, output_dir).change() as change:
-        gold = change.replace(GOLD_TABLE, as_gold(records, directory, labels), RECORD_KEY)
-        scopes = access.rows_per_role(counts, access.directs_grants(directory), directory, employees, excluded_sites)
-        reports = {
-            "qualification_kpis": compliance.headline_measures(gold),
-            "compliance_rollup": compliance.status_rollup(gold),
-            "manager_compliance": compliance.team_compliance(gold),
-            "org_compliance_rollup": without_excluded_people(compliance.organization_totals(gold, directory)),
-            "renewal_forecast": outlook.forecast_renewals(records, as_of),
-            "certification_readiness": outlook.readiness(gold, certifications),
-            "overdue_month_end_trend": outlook.month_end_trend(records, as_of),
-            "phantom_overdue_audit": audits.phantom_overdue_audit(spark, input_dir, as_of, excluded_sites),
-            "label_decode_gaps": audits.undecodable_labels(records, labels),
-            "hris_enrichment_gaps": audits.enrichment_gaps(counts.where(reportable), HR_RECORDS.read(spark, input_dir)),
-            "access_scope_row_counts": without_excluded_people(scopes),
-        }
-        stored = {GOLD_TABLE: gold} | {name: change.replace(name, rows) for name, rows in reports.items()}
-        require_nothing_excluded(list(stored.values()), employees, excluded_sites)
+        stored = write_release(change, input_dir, HR_RECORDS.read(spark, input_dir), as_of, excluded_sites)
     controls = [stored[name].agg(F.lit(name), F.count("*"), total(column)) for name, column in CONTROL_COLUMNS.items()]
     return reduce(DataFrame.union, controls).toDF("table_name", "stored_rows", "control_total")
