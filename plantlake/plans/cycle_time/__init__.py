@@ -2,6 +2,8 @@
 
 from plantlake.plans.cycle_time.capacity import batch_float, line_throughput
 from plantlake.plans.cycle_time.control import batch_vs_history, delay_shift_view, process_drift_flags
+from plantlake.plans.cycle_time.critical_path import micro_step_critical_path
+from plantlake.plans.cycle_time.drift_onset import process_drift_onset
 from plantlake.plans.cycle_time.lots import batch_stage_durations, batch_step_fact, lot_master, milestone_completeness
 from plantlake.plans.cycle_time.schedule import latest_batch_per_step, unit_priority_schedule
 from plantlake.plans.cycle_time.star_schema import process_star_schema_publish
@@ -26,8 +28,10 @@ __all__ = [
     "line_throughput",
     "longest_idle_lots",
     "lot_master",
+    "micro_step_critical_path",
     "milestone_completeness",
     "process_drift_flags",
+    "process_drift_onset",
     "process_star_schema_publish",
     "process_step_average",
     "process_step_median",

@@ -18,8 +18,10 @@ BASELINE_END = datetime(2026, 3, 1)
 CONTROL_SIGMAS = 3
 ROLLING_LOTS = 5
 ROLLING_SHIFTS = 7
+# Far below the clock's resolution: what rounding may leave of the differences within a perfectly steady stage.
+ROUNDING_HOURS = 1e-12
 
-_LOT_ORDER = ("start_time", "batch_id")
+LOT_ORDER = ("start_time", "batch_id")
 
 
 def _with_rolling_mean(stages: DataFrame, ordering: Ordering) -> DataFrame:
@@ -30,6 +32,21 @@ def _with_rolling_mean(stages: DataFrame, ordering: Ordering) -> DataFrame:
     return ordering.with_neighbours(stages, recent, reach=ROLLING_LOTS - 1)
 
 
+def charted_stages(durations: DataFrame) -> DataFrame:
+    """The plausible stages with their lines and hours, computed once."""
+    return materialize(durations.where(is_stage() & is_plausible()).select(*LINE_STEP, *LOT_ORDER, "hours"))
+
+
+def baselines(stages: DataFrame, baseline_end: datetime = BASELINE_END) -> DataFrame:
+    """Per line and stage with two lots or more before ``baseline_end``, their mean hours and standard deviation."""
+    return (
+        stages.where(F.col("start_time") < moment(baseline_end))
+        .groupBy(*LINE_STEP)
+        .agg(F.avg("hours").alias("baseline_mean"), F.stddev_samp("hours").alias("baseline_sd"))
+        .where("baseline_sd IS NOT NULL")
+    )
+
+
 def control_chart(
     durations: DataFrame, baseline_end: datetime = BASELINE_END, sigmas: float = CONTROL_SIGMAS
 ) -> DataFrame:
@@ -38,24 +55,16 @@ def control_chart(
     ``special_cause_flag`` marks a single lot outside the control limits, and ``drift_flag`` a rolling mean
     outside the narrower limits of a mean. Both are null with fewer than two baseline lots.
     """
-    stages = materialize(durations.where(is_stage() & is_plausible()).select(*LINE_STEP, *_LOT_ORDER, "hours"))
-    in_baseline = F.col("start_time") < moment(baseline_end)
-    baselines = (
-        stages.where(in_baseline)
-        .groupBy(*LINE_STEP)
-        .agg(F.avg("hours").alias("baseline_mean"), F.stddev_samp("hours").alias("baseline_sd"))
-        .where("baseline_sd IS NOT NULL")
-    )
+    stages = charted_stages(durations)
 
     def beyond(value: str, lots: Column) -> Column:
-        # The margin, far below the clock's resolution, keeps rounding from flagging a perfectly steady stage.
-        limit = sigmas * F.col("baseline_sd") / F.sqrt(lots) + 1e-12
+        limit = sigmas * F.col("baseline_sd") / F.sqrt(lots) + ROUNDING_HOURS
         return (F.abs(F.col(value) - F.col("baseline_mean")) > limit).cast("int")
 
     return (
-        in_order(stages, LINE_STEP, _LOT_ORDER, _with_rolling_mean)
-        .where(~in_baseline)
-        .join(broadcast_if_small(baselines), list(LINE_STEP), "left")
+        in_order(stages, LINE_STEP, LOT_ORDER, _with_rolling_mean)
+        .where(F.col("start_time") >= moment(baseline_end))
+        .join(broadcast_if_small(baselines(stages, baseline_end)), list(LINE_STEP), "left")
         .select(
             "batch_id",
             "step",
@@ -76,7 +85,7 @@ def _with_earlier_lots(starts: DataFrame, ordering: Ordering) -> DataFrame:
 
 def compare_with_history(durations: DataFrame) -> DataFrame:
     """Each plausible step beside the step's overall mean and that of its line's strictly earlier lots."""
-    steps = materialize(durations.where(is_plausible()).select(*LINE_STEP, *_LOT_ORDER, "hours"))
+    steps = materialize(durations.where(is_plausible()).select(*LINE_STEP, *LOT_ORDER, "hours"))
     overall = steps.groupBy("step").agg(F.avg("hours").alias("step_avg_hours"))
     # Totals run over start times, not lots, so that lots which start together don't see each other.
     by_start = steps.groupBy(*LINE_STEP, "start_time")
