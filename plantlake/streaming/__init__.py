@@ -1,17 +1,20 @@
 """Structured Streaming jobs that keep tables current from live feeds.
 
 Readers come back after days and corrections arrive after months, and a watermark would drop such rows.
-These jobs therefore keep their state in stored tables instead of Spark's state store. Each micro-batch
-revises only the keys it touches, so the result never depends on arrival order.
+Most jobs therefore keep their state in stored tables instead of Spark's state store. Each micro-batch
+revises only the keys it touches, so the result never depends on arrival order. The exception is
+``stream_closed_sessions``, for consumers who need rows that are never revised.
 """
 
 from plantlake.streaming.badges import stream_badge_sessions, stream_door_traffic, stream_path_segments
+from plantlake.streaming.closed_sessions import stream_closed_sessions
 from plantlake.streaming.production import stream_batch_progress, stream_delay_hold_match
 from plantlake.streaming.workers import stream_worker_history
 
 __all__ = [
     "stream_badge_sessions",
     "stream_batch_progress",
+    "stream_closed_sessions",
     "stream_delay_hold_match",
     "stream_door_traffic",
     "stream_path_segments",

@@ -23,6 +23,11 @@ class Pace:
     interval: str | None = None
     max_files: int | None = 1000
 
+    @property
+    def trigger(self) -> dict[str, object]:
+        """The arguments of ``DataStreamWriter.trigger``."""
+        return {"processingTime": self.interval} if self.interval else {"availableNow": True}
+
 
 CATCH_UP = Pace()
 # Paced jobs block, so several are run from threads; PySpark's set-up of the first callback isn't safe for that.
@@ -36,14 +41,17 @@ def follow(
     apply: Callable[[Change, DataFrame], None],
     pace: Pace = CATCH_UP,
     settings: str = "",
+    on_published: Callable[[], None] = lambda: None,
 ) -> None:
     """Pass each micro-batch to ``apply``, and publish its writes together with the batch's number.
 
     After a stop, Spark repeats the last micro-batch if it can't tell that it finished. The stored number
-    can, so the repeat is skipped.
+    can, so the repeat is skipped. ``on_published`` runs after each micro-batch, and once at the start in case a
+    stop came just before it.
     """
     step = f"{job} micro-batch"
     require_same_settings(warehouse, f"{job} settings", settings)
+    on_published()
 
     def apply_once(rows: DataFrame, number: int) -> None:
         finished = warehouse.progress(step)
@@ -53,10 +61,10 @@ def follow(
             apply(change, rows)
             change.record(step, number)
             change.record(f"{job} settings", settings)
+        on_published()
 
-    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     with _CALLBACK_SETUP:
-        writer = stream.writeStream.foreachBatch(apply_once).trigger(**trigger)
+        writer = stream.writeStream.foreachBatch(apply_once).trigger(**pace.trigger)
     query = writer.option("checkpointLocation", f"{warehouse.root}/_streams/{job}").start()
     try:
         query.awaitTermination()
