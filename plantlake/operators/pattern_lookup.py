@@ -1,38 +1,76 @@
-"""Look names up in a table of wildcard patterns, where the most specific pattern wins."""
+"""Look names up in a table of wildcard patterns, without trying each name against every pattern.
 
-from pyspark.sql import DataFrame
+A pattern is filed under one key that any match must have: its literal beginning, or an n-gram from within it.
+Of these it takes the one that the fewest other patterns offer. An equi-join then brings it only the names with that
+key. A pattern without any literal character has the empty beginning, and meets every name.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plantlake.functions.patterns import matches_column
+from plantlake.functions.stored_patterns import as_regex, literal_parts, without_classes
+from plantlake.operators.ranking import top_per_group
+from plantlake.sources.checkpoints import materialize
+
+_GRAM_LENGTH = 8
+
+
+def _key(text: Column, is_beginning: bool) -> Column:
+    return F.struct(F.lit(is_beginning).alias("is_beginning"), text.alias("text"))
+
+
+def _gram_keys(text: Column, length: Column) -> Column:
+    places = F.sequence(F.lit(1), F.greatest(F.lit(1), F.length(text) - length + 1))
+    return F.transform(places, lambda place: _key(F.substring(text, place, length), False))
+
+
+def _filed(patterns: DataFrame, pattern: Column) -> DataFrame:
+    """Each row of the table as ``_entry``, with its ``_regex`` and ``_key``."""
+    parts = literal_parts("_pattern")
+    inner = F.filter(parts, lambda part, place: (place > 0) & (part != ""))
+    grams = F.flatten(F.transform(inner, lambda part: _gram_keys(part, F.lit(_GRAM_LENGTH))))
+    entries = patterns.select(pattern.alias("_pattern"), F.struct(*patterns.columns).alias("_entry")).dropna()
+    offers = entries.withColumn("_key", F.explode(F.array_distinct(F.array_prepend(grams, _key(parts[0], True)))))
+    counted = offers.join(offers.groupBy("_key").count(), "_key")
+    preference = [F.col("_key.text") == "", "count", F.desc("_key.is_beginning"), -F.length("_key.text"), "_key"]
+    chosen = top_per_group(counted, ["_entry"], preference, 1, "_rank")
+    return materialize(chosen.select("_entry", as_regex("_pattern").alias("_regex"), "_key"))
 
 
-def best_pattern(names: DataFrame, name: str, patterns: DataFrame, pattern: str) -> DataFrame:
+def candidate_patterns(
+    names: DataFrame, name: str, patterns: DataFrame, pattern: str, bracket_classes: bool = False
+) -> DataFrame:
+    """The rows of ``names``, once with each distinct ``_entry`` of the table that is filed under one of their keys."""
+    filed = _filed(patterns, F.col(pattern) if bracket_classes else without_classes(pattern))
+    kinds = [F.col("_key.is_beginning"), ~F.col("_key.is_beginning")]
+    lengths = filed.agg(F.array(*(F.collect_set(F.when(kind, F.length("_key.text"))) for kind in kinds))).scalar()
+    beginnings = F.transform(F.col("_lengths")[0], lambda length: _key(F.left(name, length), True))
+    grams = F.flatten(F.transform(F.col("_lengths")[1], lambda length: _gram_keys(F.col(name), length)))
+    known = names.where(F.isnotnull(name)).withColumn("_lengths", lengths)
+    keyed = known.select(*names.columns, F.explode(F.array_distinct(F.concat(beginnings, grams))).alias("_key"))
+    return keyed.join(filed, "_key").drop("_key")
+
+
+def matching_patterns(
+    names: DataFrame, name: str, patterns: DataFrame, pattern: str, bracket_classes: bool = False
+) -> DataFrame:
+    """The rows of ``names``, once with each distinct ``_entry`` whose pattern matches. Null matches nothing."""
+    candidates = candidate_patterns(names, name, patterns, pattern, bracket_classes)
+    return candidates.where(F.rlike(name, "_regex")).drop("_regex")
+
+
+def best_pattern(
+    names: DataFrame, name: str, patterns: DataFrame, pattern: str, bracket_classes: bool = False
+) -> DataFrame:
     """Add to each row of ``names`` the columns of its best pattern, and the count ``matching_patterns``.
 
     The best pattern is the longest, trailing spaces not counted, and then the greatest. Names without a
     match get nulls. ``names`` must hold each name once.
-
-    A name is not tried against every pattern: an equi-join pairs it only with those whose literal
-    beginning, the text before the first wildcard, it shares.
     """
-    indexed = patterns.select(
-        F.regexp_extract(pattern, r"\A[^%_]*", 0).alias("_start"),
-        F.regexp_extract(pattern, r"([^%_]*)[%_]*\z", 1).alias("_last_literal"),
-        F.struct(*patterns.columns).alias("_entry"),
-    )
-    # Length 0 gives every name a row, whether it matches or not.
-    lengths = indexed.agg(F.array_union(F.collect_set(F.length("_start")), F.lit([0]))).scalar()
-    starts = F.array_distinct(F.transform("_lengths", lambda length: F.left(name, length)))
-    candidates = names.withColumn("_lengths", lengths).select(*names.columns, F.explode(starts).alias("_name_start"))
-    matches = (
-        (F.col("_name_start") == F.col("_start"))
-        & F.col(name).contains(F.col("_last_literal"))
-        & matches_column(name, F.col("_entry")[pattern])
-    )
     specificity = F.struct(F.length(F.rtrim(F.col("_entry")[pattern])), F.col("_entry")[pattern], "_entry")
     return (
-        candidates.join(indexed, matches, "left")
-        .where("_entry IS NOT NULL OR _name_start = ''")
+        matching_patterns(names, name, patterns, pattern, bracket_classes)
+        .unionByName(names, allowMissingColumns=True)
         .groupBy(*names.columns)
         .agg(F.max_by("_entry", specificity).alias("_best"), F.count("_entry").alias("matching_patterns"))
         .select(*names.columns, "_best.*", "matching_patterns")

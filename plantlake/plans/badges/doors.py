@@ -8,12 +8,17 @@ from plantlake.operators.pattern_lookup import best_pattern
 from plantlake.sources.tables import DOOR_LOCATIONS, SWIPES
 
 
-def map_doors(swipes: DataFrame, locations: DataFrame, ignore_case: bool = False) -> DataFrame:
-    """One row per door name in the swipes, with its most specific location pattern and its traffic."""
+def map_doors(
+    swipes: DataFrame, locations: DataFrame, ignore_case: bool = False, bracket_classes: bool = False
+) -> DataFrame:
+    """One row per door name in the swipes, with its most specific location pattern and its traffic.
+
+    Brackets in a pattern are ordinary characters, unless ``bracket_classes`` makes ``[1-9]`` a class.
+    """
     doors = swipes.where("door_name IS NOT NULL").groupBy("door_name").agg(F.count("*").alias("swipe_count"))
     compared = F.upper if ignore_case else F.col
     patterns = locations.withColumn("pattern", compared("door_name_pattern"))
-    mapped = best_pattern(doors.withColumn("name", compared("door_name")), "name", patterns, "pattern")
+    mapped = best_pattern(doors.withColumn("name", compared("door_name")), "name", patterns, "pattern", bracket_classes)
     return mapped.select("door_name", *locations.columns, "matching_patterns", "swipe_count")
 
 
@@ -23,6 +28,8 @@ def door_lookup(swipes: DataFrame, locations: DataFrame, ignore_case: bool = Fal
     return broadcast_if_small(mapped.select("door_name", *locations.columns))
 
 
-def door_coordinate_mapping(spark: SparkSession, input_dir: str, ignore_case: bool = False) -> DataFrame:
+def door_coordinate_mapping(
+    spark: SparkSession, input_dir: str, ignore_case: bool = False, bracket_classes: bool = False
+) -> DataFrame:
     """Show how every door maps to coordinates, exposing unmapped doors and overlapping patterns."""
-    return map_doors(SWIPES.read(spark, input_dir), DOOR_LOCATIONS.read(spark, input_dir), ignore_case)
+    return map_doors(SWIPES.read(spark, input_dir), DOOR_LOCATIONS.read(spark, input_dir), ignore_case, bracket_classes)

@@ -8,7 +8,7 @@ from plantlake.plans.batches.audit import (
 )
 from plantlake.plans.batches.backfill import batch_history_backfill
 from plantlake.plans.batches.cleaning import batch_gold_linked_cleaning, cip_chain_resolution, cip_linked_milestones
-from plantlake.plans.batches.discovery import milestone_rule_discovery
+from plantlake.plans.batches.discovery import missing_milestone_patterns
 from plantlake.plans.batches.events import batch_events_normalized
 from plantlake.plans.batches.gold import (
     batch_process_times_gold,
@@ -19,6 +19,8 @@ from plantlake.plans.batches.gold import (
 )
 from plantlake.plans.batches.incremental import batch_medallion_refresh
 from plantlake.plans.batches.phases import equipment_utilization_by_shift, phase_run_intervals
+from plantlake.plans.batches.stored_rules import stored_rule_milestones
+from plantlake.plans.batches.trial_rules import milestone_rule_discovery
 
 __all__ = [
     "approx_frequent_events",
@@ -34,9 +36,11 @@ __all__ = [
     "later_stage_milestones",
     "milestone_event_trace",
     "milestone_rule_discovery",
+    "missing_milestone_patterns",
     "parsed_value_audit",
     "phase_run_intervals",
     "stage_a_milestones",
     "stage_b_milestones",
     "stage_c_milestones",
+    "stored_rule_milestones",
 ]

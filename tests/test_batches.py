@@ -180,7 +180,7 @@ def test_discovery_finds_a_renamed_phase_and_not_its_ever_present_neighbour(spar
         renamed = "TANK_OUTLET" if number >= 20 else "STAGE_B_SEND_PRIMARY"
         rows += [(*row[:3], row[3].replace("STAGE_B_SEND_PRIMARY", renamed), *row[4:]) for row in events]
     rows += [event(DAY, None, "P"), event(DAY, COMPLETE, "TANK_OUTLET", batch=None)]
-    best, other = sorted(batches.milestone_rule_discovery(spark, inputs({EVENT_LOG: rows})).collect())
+    best, other = sorted(batches.missing_milestone_patterns(spark, inputs({EVENT_LOG: rows})).collect())
     assert best[:5] == ("stage_b_send_end", 1, "STATE_COMPLETE%", "%TANK_OUTLET%", "last")
     assert (best.lots_filled, best.coverage, best.precision, best.recommended) == (10, 1.0, 1.0, 1)
     assert (other.path_pattern, other.precision, other.recommended) == ("%VENT_CHECK%", pytest.approx(1 / 3), 0)
@@ -191,7 +191,7 @@ def test_aborted_and_unfinished_lots_lack_no_milestones(spark, inputs):
     rows = [*lot("WHOLE", DAY), *lot("UNFINISHED", DAY, (5, 1)), *skipped]
     rows += [event(f"{DAY} 14:00", COMPLETE, "VENT_CHECK", batch) for batch in ("UNFINISHED", "ABORTED")]
     rows.append(event(f"{DAY} 16:00", "STATE_ABORTED", "LOT_CONTROL", "ABORTED"))
-    assert batches.milestone_rule_discovery(spark, inputs({EVENT_LOG: rows})).collect() == []
+    assert batches.missing_milestone_patterns(spark, inputs({EVENT_LOG: rows})).collect() == []
 
 
 def test_a_trial_recipe_is_lined_up_with_the_live_one_despite_its_clock(spark, inputs):
@@ -202,7 +202,7 @@ def test_a_trial_recipe_is_lined_up_with_the_live_one_despite_its_clock(spark, i
         for batch, time, description, path, *rest in [*events, event(f"{DAY} 14:00:30", RUNNING, "NEXT", events[0][0])]:
             renamed = path.replace("R4", "R6").replace("STAGE_B_SEND_PRIMARY", f"OP_7_{'AB'[number % 2]}")
             trial.append((batch, time + timedelta(minutes=3 * number), description, renamed, *rest))
-    proposals = batches.milestone_rule_discovery(spark, inputs({EVENT_LOG: live, TRIAL_LOG: trial}))
+    proposals = batches.missing_milestone_patterns(spark, inputs({EVENT_LOG: live, TRIAL_LOG: trial}))
     columns = "recipe milestone proposal_rank path_pattern coverage mean_offset_minutes recommended".split()
     assert values(proposals, *columns) == [
         ("R6", "stage_b_send_end", 1, "%OP_7%", 1.0, 0.0, 1),
