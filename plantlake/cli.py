@@ -1,11 +1,14 @@
-"""List the jobs, run one of them, or find outdated files."""
+"""List the jobs, run one of them, compact tables, or find outdated files."""
 
 import argparse
 import inspect
 import logging
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
+from pathlib import Path
 
+from plantlake.compaction import compact_tables
+from plantlake.functions.tokens import TokenKey
 from plantlake.jobs import JOBS, PACKAGES
 from plantlake.plans.workforce.access import Role
 from plantlake.session import build_session
@@ -21,6 +24,10 @@ def _wall_clock(text: str) -> datetime:
     return time
 
 
+def _month(text: str) -> date:
+    return date.fromisoformat(f"{text}-01")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="plantlake", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -36,9 +43,15 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--role", choices=[role.value for role in Role], help="that user's access role")
     run.add_argument("--loads", nargs="+", type=_wall_clock, metavar="END", help="ends of all loads so far")
     run.add_argument("--pace", metavar="INTERVAL", help="keep following a stream, for example every '1 minute'")
+    run.add_argument("--month", type=_month, help="month to read back from the archive, such as 2026-02")
+    run.add_argument("--database", help="catalog database in which the tables get their names")
+    run.add_argument("--key-version", type=int, help="version of the secret under which tokens are made")
+    run.add_argument("--secret-file", type=Path, help="file whose exact bytes are that secret")
     run.add_argument("--master", help="Spark master, if not given by spark-submit")
     retired = commands.add_parser("retired", help="list the folders of an output folder that no table uses any more")
     retired.add_argument("--output", required=True, help="the output folder")
+    compact = commands.add_parser("compact", help="fold the appended changes of an output folder's keyed tables")
+    compact.add_argument("--output", required=True, help="the output folder")
     return parser
 
 
@@ -50,7 +63,7 @@ def _list_jobs() -> None:
     for package in PACKAGES:
         print(f"\n{_summary(package)}")
         for name in package.__all__:
-            print(f"  {name:<33}{_summary(JOBS[name])}")
+            print(f"  {name:<35}{_summary(JOBS[name])}")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -63,9 +76,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if options.command == "retired":
         print(*Warehouse(build_session(), options.output).retired_folders(), sep="\n")
         return
+    if options.command == "compact":
+        print(*compact_tables(build_session(), options.output), sep="\n")
+        return
 
     job = JOBS[options.job]
     accepted = inspect.signature(job).parameters
+    if "keys" in accepted and None in (options.key_version, options.secret_file):
+        parser.error(f"{options.job} needs --key-version and --secret-file")
     offered = {
         "as_of": options.as_of,
         "window_start": options.window_start,
@@ -74,10 +92,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
         "role": options.role,
         "loads": options.loads and loads_cut_at(*options.loads, with_rest=False),
         "pace": options.pace and Pace(options.pace),
+        "month": options.month,
+        "database": options.database,
+        "keys": options.secret_file and [TokenKey(options.key_version, options.secret_file.read_bytes())],
     }
     parameters = {name: value for name, value in offered.items() if value is not None}
     for name in parameters.keys() - accepted.keys():
         parser.error(f"{options.job} takes no --{name.replace('_', '-')}")
+    # A scheduled refresh publishes today's rows, and replays no earlier ones before them.
+    parameters |= {name: value for name, value in {"replays": [], "cutoffs": [None]}.items() if name in accepted}
 
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("plantlake").setLevel(logging.INFO)

@@ -12,6 +12,7 @@ from plantlake.plans.badges.movement import (
 from plantlake.plans.badges.paths import badge_path_segments, badge_pathing_points
 from plantlake.plans.badges.people import anon_employee_dim, approx_distinct_people, shared_card_groups
 from plantlake.plans.badges.presence import employee_weekly_staffing, hourly_headcount, shift_presence_daily
+from plantlake.plans.badges.release import badge_keyed_release
 from plantlake.plans.badges.sessions import (
     badge_activity_sessions,
     badge_sessions_documented_rules,
@@ -30,6 +31,7 @@ __all__ = [
     "approx_distinct_people",
     "approx_dwell_percentiles",
     "badge_activity_sessions",
+    "badge_keyed_release",
     "badge_path_segments",
     "badge_pathing_points",
     "badge_quality_daily",

@@ -3,14 +3,17 @@ from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from plantlake.cli import main
 from plantlake.config import BROADCAST_BYTES
 from plantlake.operators.checks import CheckFailed
+from plantlake.plans.badges.incremental import SPAN_COUNTS
 from plantlake.sources.checkpoints import materialize, shared_folder
 from plantlake.sources.incremental import DailyTable, KeyedTable
-from plantlake.sources.loads import apply_loads, loads_cut_at
+from plantlake.sources.loads import Load, apply_loads, loads_cut_at
 from plantlake.sources.tables import LABELS, RawTable, SchemaMismatch
 from plantlake.sources.warehouse import Warehouse
 from tests.support import Stopped, add_file, at, physical_plan, values
@@ -73,25 +76,47 @@ def test_replacing_keys_can_delete_every_row(spark, frame, output_dir):
     assert warehouse.read("t").columns == ["key", "time"] and warehouse.read("t").isEmpty()
 
 
-def test_many_upserts_leave_few_folders_and_never_rewrite_the_first(spark, frame, output_dir, monkeypatch):
-    monkeypatch.setattr("plantlake.sources.warehouse.FOLDERS_TO_COMPACT", 3)
-    table, folders = KeyedTable("t", summed), []
-    for number in range(12):
-        with Warehouse(spark, output_dir).change() as change:
-            table.upsert(change, frame(PAIRS, [(None, 1), ("ab"[number % 2], number)]))
-            folders.append({Path(file).parent for file in change.read(table.stored_name).inputFiles()})
-    assert list(map(len, folders)) == [1, 2, 3, 2, 3, 2, 3, 2, 3, 2, 3, 2] and folders[0] < folders[-1]
-    assert values(table.read(Warehouse(spark, output_dir))) == [(None, 12), ("a", 30), ("b", 36)]
+def test_forty_equal_loads_write_equally_much_and_compaction_is_a_job_of_its_own(spark, frame, output_dir, capsys):
+    def stored_rows():
+        return sum(pq.read_metadata(file).num_rows for file in Path(output_dir).rglob("*.parquet"))
+
+    def apply(change, load):
+        before = stored_rows()
+        SPAN_COUNTS.upsert(change, change.append("log", rows, load.part))
+        written.append(stored_rows() - before)
+
+    rows, written = frame("anon_employee_key string, spans bigint", [(None, 1), ("a", 2)]).coalesce(1), []
+    cuts = [at("2026-01-01") + timedelta(hours=hour) for hour in range(39)]
+    apply_loads(Warehouse(spark, output_dir), "job", loads_cut_at(*cuts), apply)
+    assert written == [4] * 40
+
+    before = Warehouse(spark, output_dir)
+    main(["compact", "--output", output_dir])
+    after = Warehouse(spark, output_dir)
+    assert capsys.readouterr().out.split() == [SPAN_COUNTS.name] and after.read(SPAN_COUNTS.stored_name).count() == 2
+    assert values(SPAN_COUNTS.read(before)) == values(SPAN_COUNTS.read(after)) == [(None, 40), ("a", 80)]
+    assert after.folders("log") == before.folders("log") and len(after.parts("log")) == 3
 
 
 def test_the_record_of_many_loads_stays_small_and_no_folder_lists_all_manifests(spark, output_dir):
     applied, loads = [], loads_cut_at(*(at("2026-01-01") + timedelta(hours=hour) for hour in range(1002)))
     for _ in range(2):
         apply_loads(Warehouse(spark, output_dir), "job", loads, lambda _, load: applied.append(load.number))
-    assert applied == list(range(1, 1004)) and len(Warehouse(spark, output_dir).progress("job loads")) == 100
+    assert applied == list(range(1, 1004)) and len(str(Warehouse(spark, output_dir).progress("job loads"))) < 100
     assert max(Counter(file.parent for file in Path(output_dir).rglob("*.json")).values()) < 1000
 
 
+@pytest.mark.parametrize("finished", [2, 150])
+def test_a_run_that_names_only_the_last_cut_and_a_new_one_applies_the_new_load(spark, output_dir, finished):
+    applied, cuts = [], [at("2026-01-01") + timedelta(hours=hour) for hour in range(finished + 1)]
+    for named in (cuts[:-1], cuts[-2:]):
+        loads = loads_cut_at(*named, with_rest=False)
+        apply_loads(Warehouse(spark, output_dir), "job", loads, lambda _, load: applied.append(load))
+    assert applied == list(loads_cut_at(*cuts, with_rest=False))
+    with pytest.raises(ValueError, match="doesn't continue"):
+        apply_loads(Warehouse(spark, output_dir), "job", [Load(1, at("2027-01-01"), None)], print)
+
+
 def test_every_row_belongs_to_exactly_one_load(frame):
     cuts = at("2026-03-01"), at("2026-04-01")
     rows = frame("n int, arrived timestamp_ntz", enumerate([None, at("2026-02-28 23:59:59.9"), *cuts]))
@@ -113,7 +138,7 @@ def test_loads_are_applied_once_and_must_continue_each_other(spark, output_dir,
     run("2026-01-01", "2026-02-01", "2026-03-01")
     assert applied == [1, 2, 2, 3]
     with pytest.raises(ValueError, match="doesn't continue"):
-        run("2026-01-01", "2026-02-15")
+        run("2026-01-01", "2026-02-15", "2026-03-15")
     with pytest.raises(ValueError, match="was built with"):
         run("2026-01-01", settings="b")
 
