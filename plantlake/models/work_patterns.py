@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from plantlake.config import AS_OF
 from plantlake.functions.clock import is_weekend
 from plantlake.functions.logic import first_that_applies
+from plantlake.operators.checks import CheckFailed
 from plantlake.plans.badges.sessions import in_window
 from plantlake.plans.badges.swipes import KEY, anonymize
 from plantlake.sources.checkpoints import materialize
 from plantlake.sources.tables import SWIPES
 
 PATTERN_COUNT = 5
+MAX_ITERATIONS = 1000
 # Bands start at 02:00 so that their edges fall on the shift changes at 06, 10, 14 and 22 o'clock.
 _FIRST_BAND_HOUR, _BAND_HOURS = 2, 4
 _PROFILES_PER_TASK = 200_000
@@ -31,9 +33,16 @@ def swipe_profiles(anonymous_swipes: DataFrame) -> DataFrame:
     return anonymous_swipes.withColumn("band", band).groupBy(KEY).agg(profile.alias("profile"))
 
 
-def _tightest_fit(points: DataFrame, clusters: int) -> KMeansModel:
+def _converged_fit(points: DataFrame, clusters: int, seed: int, max_iterations: int) -> KMeansModel:
+    fit = KMeans(k=clusters, weightCol="people", seed=seed, maxIter=max_iterations).fit(points)
+    if fit.summary.numIter >= max_iterations:
+        raise CheckFailed(f"k-means hasn't converged after {max_iterations} iterations")
+    return fit
+
+
+def _tightest_fit(points: DataFrame, clusters: int, max_iterations: int) -> KMeansModel:
     """The best of several fits without an empty cluster. A single start may leave two patterns merged."""
-    fits = (KMeans(k=clusters, weightCol="people", seed=seed, maxIter=100).fit(points) for seed in range(_MAX_STARTS))
+    fits = (_converged_fit(points, clusters, seed, max_iterations) for seed in range(_MAX_STARTS))
     complete = (fit for fit in fits if sum(size > 0 for size in fit.summary.clusterSizes) == clusters)
     compared = list(islice(complete, _COMPARED_FITS))
     if not compared:
@@ -42,8 +51,13 @@ def _tightest_fit(points: DataFrame, clusters: int) -> KMeansModel:
     return min(compared, key=lambda fit: float(f"{fit.summary.trainingCost:.8e}"))
 
 
-def cluster_profiles(profiles: DataFrame, clusters: int = PATTERN_COUNT) -> DataFrame:
-    """Add a k-means ``cluster_id``. With no more distinct profiles than clusters, each is its own."""
+def cluster_profiles(
+    profiles: DataFrame, clusters: int = PATTERN_COUNT, max_iterations: int = MAX_ITERATIONS
+) -> DataFrame:
+    """Add a k-means ``cluster_id``. With no more distinct profiles than clusters, each is its own.
+
+    A fit that hasn't converged within ``max_iterations`` is refused.
+    """
     profiles = materialize(profiles)
     distinct = profiles.groupBy("profile").agg(F.count("*").alias("people"))
     size = distinct.count()
@@ -55,7 +69,7 @@ def cluster_profiles(profiles: DataFrame, clusters: int = PATTERN_COUNT) -> Data
     # K-means draws its start by position, so the layout is made to depend on the profiles alone.
     laid_out = distinct.repartition(1 + size // _PROFILES_PER_TASK, "profile").sortWithinPartitions("profile")
     features = array_to_vector(F.col("profile"))
-    model = _tightest_fit(materialize(laid_out.withColumn("features", features)), clusters)
+    model = _tightest_fit(materialize(laid_out.withColumn("features", features)), clusters, max_iterations)
     assigned = model.transform(profiles.withColumn("features", features))
     return assigned.select(*profiles.columns, F.col("prediction").alias("cluster_id"))
 

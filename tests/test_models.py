@@ -53,6 +53,13 @@ def test_planted_working_patterns_are_recovered(spark, inputs):
     assert sorted(labels[:5]) == list(range(5)) and labels == labels[:5] * 20 and not clusters
 
 
+def test_clusters_that_have_not_converged_are_refused(frame):
+    draw = random.Random(0)
+    profiles = frame("profile array<double>", [([draw.random(), draw.random()],) for _ in range(300)])
+    with pytest.raises(CheckFailed, match="converged"):
+        cluster_profiles(profiles, max_iterations=2)
+
+
 def test_few_distinct_profiles_each_form_a_cluster(spark, inputs):
     times = {"A": ["2026-02-02 01:59", "2026-02-07 02:00"], "B": ["2026-02-02 06:00"], "C": ["2026-02-03 09:59"] * 2}
     rows = [(at(time), None, None, person) for person in times for time in times[person]]
