@@ -55,7 +55,9 @@ class TestOnTheSampleTables:
         "frequent_door_routes",
         "phase_run_intervals",
         "process_drift_flags",
+        "process_drift_onset",
         "batch_vs_history",
+        "workforce_qualification_gold",
         "stream_worker_history",
     ],
 )
@@ -65,5 +67,5 @@ def test_result_is_the_same_when_groups_are_sliced(spark, sample_dir, as_if_huge
 
 @pytest.mark.parametrize("name", [name for name in JOBS if name not in EXACT])
 def test_empty_tables_give_no_rows_but_one_per_published_table(spark, inputs, name):
-    published_tables = {"workforce_reporting_release": 12, "gold_sql_publish": 8}
+    published_tables = {"workforce_reporting_release": 12, "gold_sql_publish": 8, "analytics_catalog_publish": 42}
     assert len(JOBS[name](spark, inputs({})).collect()) == published_tables.get(name, 0)
