@@ -19,7 +19,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantlake.llm.byte_pairs import BytePairModel
+from plantlake.llm.byte_pairs import ID_LISTS, BytePairModel
 from plantlake.llm.columns import text_or_empty, with_fields
 from plantlake.llm.tasks import TextFunction, annotate, per_worker, slices
 from plantlake.llm.transducer import Transducer, compile_transducer, join_lists
@@ -28,8 +28,6 @@ from plantlake.sources.checkpoints import shared_folder
 from plantlake.sources.files import Files
 
 _PACKED_ID = np.dtype("<u4")
-# A task sends its word counts on once they take this much memory.
-_TALLY_BYTES = 16 << 20
 
 
 @dataclass(frozen=True)
@@ -41,18 +39,11 @@ class Lexicon:
 
 
 def _tallies(model: BytePairModel, max_word_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    tally = None
     for batch in batches:
         for texts in slices(batch[0]):
-            counted = pa.table(pc.value_counts(model.split(texts)[0]).flatten(), ["word", "count"])
-            counted = counted.filter(pc.less_equal(pc.binary_length(counted["word"]), max_word_bytes))
-            both = pa.concat_tables([tally, counted]) if tally else counted
-            tally = both.group_by("word", use_threads=False).aggregate([("count", "sum")])
-            tally = tally.select(["word", "count_sum"]).rename_columns(counted.column_names)
-            if tally.nbytes > _TALLY_BYTES:
-                yield from tally.to_batches()
-                tally = None
-    yield from tally.to_batches() if tally else ()
+            counted = pa.record_batch(pc.value_counts(model.split(texts)[0]).flatten(), ["word", "count"])
+            yield counted.filter(pc.less_equal(pc.binary_length(counted["word"]), max_word_bytes))
+    pa.default_memory_pool().release_unused()
 
 
 def word_counts(documents: DataFrame, tokenizer: Path, max_word_bytes: int = 48, text: str = "text") -> DataFrame:
@@ -80,48 +71,27 @@ def compile_lexicon(
     spark, content = documents.sparkSession, Path(tokenizer).read_bytes()
     model = BytePairModel(content)
     repeated = word_counts(documents, tokenizer, max_word_bytes, text).where("count > 1")
-    words = repeated.orderBy(F.desc("count"), "word").limit(max_words).toArrow()["word"].to_pylist()
+    words = repeated.orderBy(F.desc("count"), "word").limit(max_words).toArrow()["word"].combine_chunks()
     path = f"{folder or shared_folder(spark)}/lexicon-{uuid4().hex}.arrow"
     files = Files(spark, path)
-    files.create(path, compile_transducer((word, model.merge(word)) for word in words))
+    files.create(path, compile_transducer(zip(words.to_pylist(), model.merge_all(words).to_pylist())))
     return Lexicon(files.qualified(path), sha256(content).hexdigest())
 
 
-def _encoder(content: bytes, lexicon_file: str, packed: bool) -> TextFunction:
-    model, transducer = BytePairModel(content), Transducer(SparkFiles.get(lexicon_file))
+def _encode(model: BytePairModel, transducer: Transducer, texts: pa.Array) -> pa.ListArray:
+    words, offsets = model.split(texts)
+    distinct = words.dictionary_encode()
+    known = transducer.translate(distinct.dictionary)
+    unseen = np.flatnonzero(known.value_lengths().to_numpy() == 0)
+    merged = model.merge_all(distinct.dictionary.take(unseen))
+    places = np.arange(len(known))
+    places[unseen] = len(known) + np.arange(len(unseen))
+    return join_lists(pa.concat_arrays([known, merged]).take(places[distinct.indices.to_numpy()]), offsets)
 
-    def encode(texts: pa.Array) -> pa.Array:
-        words, offsets = model.split(texts)
-        distinct = words.dictionary_encode()
-        known = transducer.translate(distinct.dictionary)
-        unseen = np.flatnonzero(known.value_lengths().to_numpy() == 0)
-        merged = pa.array(map(model.merge, distinct.dictionary.take(unseen).to_pylist()), known.type)
-        places = np.arange(len(known))
-        places[unseen] = len(known) + np.arange(len(unseen))
-        ids = join_lists(pa.concat_arrays([known, merged]).take(places[distinct.indices.to_numpy()]), offsets)
-        if packed:
-            as_bytes = ids.values.to_numpy().astype(_PACKED_ID).view(np.uint8)
-            ids = from_raw_bytes(as_bytes, ids.offsets.to_numpy() * _PACKED_ID.itemsize)
-        return pa.StructArray.from_arrays([ids], ["ids"])
 
-    return encode
-
-
-def encode_bpe(
-    documents: DataFrame, tokenizer: Path, lexicon: Lexicon | None = None, packed: bool = False, text: str = "text"
-) -> DataFrame:
-    """Add ``ids``, the tokens of each whole text: an array, or if ``packed`` little-endian 32-bit integers.
-
-    ``lexicon`` may come from any corpus; by default it is compiled from these texts. The spelling of a special
-    token is that token. Null and empty texts have no ids, equal texts equal ones, and no text or word is too long.
-    """
-    content = Path(tokenizer).read_bytes()
-    lexicon = lexicon or compile_lexicon(documents, tokenizer, text=text)
-    if lexicon.tokenizer_digest != sha256(content).hexdigest():
-        raise ValueError(f"{lexicon.path} was compiled for another tokenizer")
-    documents.sparkSession.sparkContext.addFile(lexicon.path)
-    result = pa.struct({"ids": pa.binary() if packed else pa.list_(pa.int32())})
-    return annotate(documents, text, partial(_encoder, content, lexicon.path.rpartition("/")[2], packed), result)
+def _pack(ids: pa.ListArray) -> pa.Array:
+    as_bytes = ids.values.to_numpy().astype(_PACKED_ID).view(np.uint8)
+    return from_raw_bytes(as_bytes, ids.offsets.to_numpy() * _PACKED_ID.itemsize)
 
 
 def _decode(spellings: pa.Array, ids: pa.Array) -> pa.Array:
@@ -142,14 +112,52 @@ def _decode(spellings: pa.Array, ids: pa.Array) -> pa.Array:
         return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
 
 
+def _encoder(content: bytes, lexicon_file: str, result: pa.StructType) -> TextFunction:
+    model, transducer = BytePairModel(content), Transducer(SparkFiles.get(lexicon_file))
+
+    def encode(texts: pa.Array) -> pa.Array:
+        ids = _encode(model, transducer, texts)
+        fields = [ids if result["ids"].type == ID_LISTS else _pack(ids)]
+        if "decoded" in result.names:
+            fields.append(_decode(model.spellings, ids))
+        return pa.StructArray.from_arrays(fields, type=result)
+
+    return encode
+
+
+def encode_bpe(
+    documents: DataFrame,
+    tokenizer: Path,
+    lexicon: Lexicon | None = None,
+    packed: bool = False,
+    round_trip: bool = False,
+    text: str = "text",
+) -> DataFrame:
+    """Add ``ids``, the tokens of each whole text: an array, or if ``packed`` little-endian 32-bit integers.
+
+    ``lexicon`` may come from any corpus; by default it is compiled from these texts. ``round_trip`` also adds what
+    ``decode_bpe`` would, without a second Python worker for each task. The spelling of a special token is that token.
+
+    Null and empty texts have no ids, equal texts and repeated rows equal ones, and no text or word is too long.
+    An empty table stays empty. Other columns are kept, unless they are named like an added one, which replaces them.
+    """
+    content = Path(tokenizer).read_bytes()
+    lexicon = lexicon or compile_lexicon(documents, tokenizer, text=text)
+    if lexicon.tokenizer_digest != sha256(content).hexdigest():
+        raise ValueError(f"{lexicon.path} was compiled for another tokenizer")
+    documents.sparkSession.sparkContext.addFile(lexicon.path)
+    result = pa.struct({"ids": pa.binary() if packed else ID_LISTS} | ({"decoded": pa.string()} if round_trip else {}))
+    return annotate(documents, text, partial(_encoder, content, lexicon.path.rpartition("/")[2], result), result)
+
+
 def decode_bpe(rows: DataFrame, tokenizer: Path, ids: str = "ids") -> DataFrame:
     """Add ``decoded``, the text that any number of ids spell, special tokens included. They may be packed.
 
     Null and empty lists give the empty text. Null, unknown and cut-off ids spell nothing, and bytes that
-    form no character give U+FFFD.
+    form no character give U+FFFD. Repeated rows, empty tables and other columns fare as in ``encode_bpe``.
     """
     known = BytePairModel(Path(tokenizer).read_bytes()).spellings
-    spellings = per_worker(rows.sparkSession, partial(pa.concat_arrays, [known, pa.array([b""])]))
+    spellings = per_worker(rows.sparkSession, partial(pa.array, known))
 
     @F.arrow_udf("string")
     def decode_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -5,13 +5,20 @@ import re
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
+from operator import itemgetter
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers.pre_tokenizers import ByteLevel
 
 from plantlake.llm.words import from_raw_bytes, raw_bytes
 
+ID_LISTS = pa.list_(pa.int32())
+
+# Words up to this length are merged side by side, which is quadratic in the length but far faster per step.
+_SIDE_BY_SIDE_BYTES = 64
 _LETTER, _NUMBER, _OTHER, _SPACE = range(4)
 # The English endings that form a word with the apostrophe before them.
 _CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
@@ -55,6 +62,10 @@ def _word_starts(first_bytes: np.ndarray, kinds: np.ndarray, breaks: np.ndarray)
     return starts
 
 
+def _pair_keys(ids: np.ndarray) -> np.ndarray:
+    return ids[:, :-1].astype(np.int64) << 32 | ids[:, 1:]
+
+
 def _require_plain_byte_level(settings: dict) -> None:
     model, splitter = settings["model"], settings["pre_tokenizer"] or {}
     variations = [
@@ -69,7 +80,7 @@ def _require_plain_byte_level(settings: dict) -> None:
 
 
 class BytePairModel:
-    """The content of a ``tokenizer.json``. ``spellings`` holds the bytes of each id."""
+    """The content of a ``tokenizer.json``. ``spellings`` holds the bytes of each id, and then an empty entry."""
 
     def __init__(self, content: bytes) -> None:
         settings = json.loads(content)
@@ -77,12 +88,14 @@ class BytePairModel:
         ids = settings["model"]["vocab"]
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in settings["model"]["merges"])
         self._merges = {(ids[left], ids[right]): (rank, ids[left + right]) for rank, (left, right) in enumerate(pairs)}
+        by_rank = np.array([(*pair, merge[1]) for pair, merge in sorted(self._merges.items(), key=itemgetter(1))])
+        self._ranked_pairs, self._ranked_results = pd.Index(_pair_keys(by_rank)[:, 0]), by_rank[:, 2]
         self._special = {token["content"].encode(): token["id"] for token in settings["added_tokens"]}
         self._special_pattern = re.compile(b"|".join(map(re.escape, sorted(self._special, key=len, reverse=True))))
         spelled = {token.translate(_BYTE_OF_STAND_IN).encode("latin-1", "replace"): ids[token] for token in ids}
         self._byte_ids = [spelled[bytes([value])] for value in range(256)]
         by_id = {number: spelling for spelling, number in (*spelled.items(), *self._special.items())}
-        self.spellings = pa.array([by_id.get(number, b"") for number in range(max(by_id) + 1)], pa.binary())
+        self.spellings = pa.array([by_id.get(number, b"") for number in range(max(by_id) + 2)], pa.binary())
 
     def split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The words of all texts, and the offsets at which each text's words begin. A special token is one word."""
@@ -104,6 +117,41 @@ class BytePairModel:
         spans = [match.span() for text in texts for match in self._special_pattern.finditer(data.data, *text)]
         return np.array(spans, np.int32)
 
+    def merge_all(self, words: pa.Array) -> pa.ListArray:
+        """What ``merge`` gives for each word.
+
+        Words with equally many tokens are the rows of a matrix. A step merges the best pair of every row, and those
+        that had one join the words that were a token shorter.
+        """
+        data, offsets = raw_bytes(words)
+        lengths, byte_ids = np.diff(offsets), np.array(self._byte_ids, np.int32)
+        is_special = pc.is_in(words, pa.array(self._special, pa.binary())).to_numpy(zero_copy_only=False)
+        lengths[is_special | (lengths > _SIDE_BY_SIDE_BYTES)] = 0
+        owners = [np.flatnonzero(lengths == 0)]
+        results = [pa.array(map(self.merge, words.take(owners[0]).to_pylist()), ID_LISTS)]
+        merging, ids = owners[0][:0], np.empty((0, lengths.max(initial=0)), np.int32)
+        for width in range(ids.shape[1], 0, -1):
+            joining = np.flatnonzero(lengths == width)
+            merging = np.append(merging, joining)
+            ids = np.vstack([ids, byte_ids[data[offsets[joining, None] + np.arange(width)]]])
+            is_final, shorter = self._merge_best_pairs(ids)
+            owners.append(merging[is_final])
+            results.append(pa.ListArray.from_arrays(np.arange(is_final.sum() + 1) * width, ids[is_final].ravel()))
+            merging, ids = merging[~is_final], shorter
+        return pa.concat_arrays(results).take(np.argsort(np.concatenate(owners)))
+
+    def _merge_best_pairs(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which rows have no pair to merge, and the others after their best merge."""
+        rows, width = ids.shape
+        # An unknown pair has the rank -1, which is the greatest when read without sign.
+        ranks = np.full(ids.shape, -1, np.int32)
+        ranks[:, :-1] = self._ranked_pairs.get_indexer(_pair_keys(ids).ravel()).reshape(rows, width - 1)
+        places = ranks.view(np.uint32).argmin(axis=1)
+        best = ranks[np.arange(rows), places]
+        ids, places = ids[best >= 0], places[best >= 0]
+        ids[np.arange(len(ids)), places] = self._ranked_results[best[best >= 0]]
+        return best < 0, ids[np.arange(width) != places[:, None] + 1].reshape(len(ids), width - 1)
+
     def merge(self, word: bytes) -> list[int]:
         """A word's ids: the pair of lowest rank merges first, and of equal ones the leftmost. Takes O(n log n)."""
         if word in self._special:

@@ -6,7 +6,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantlake.llm.bpe_encoding import decode_bpe, encode_bpe
+from plantlake.llm.bpe_encoding import encode_bpe
 from plantlake.llm.decontamination import find_benchmark_overlap
 from plantlake.llm.fingerprints import with_fingerprints
 from plantlake.llm.html_extraction import extract_main_text
@@ -121,8 +121,7 @@ def url_verdicts(
 def bpe_round_trips(spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode each document through a lexicon of the corpus's frequent words, decode it, and give digests of both."""
     tokenizer = tokenizer_file(BYTE_TOKENIZER, tokenizer_dir)
-    encoded = encode_bpe(DOCUMENTS.read(spark, input_dir), tokenizer, packed=True)
-    return decode_bpe(encoded, tokenizer).select(
+    return encode_bpe(DOCUMENTS.read(spark, input_dir), tokenizer, packed=True, round_trip=True).select(
         "doc_id",
         F.expr("octet_length(ids) DIV 4").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

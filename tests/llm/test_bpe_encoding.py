@@ -55,6 +55,14 @@ def test_a_transducer_gives_exactly_its_words_with_the_fewest_states(tmp_path, s
     assert transducer.state_count == len(futures) + 1
 
 
+def test_words_merged_side_by_side_get_the_ids_that_they_get_alone():
+    model, draw = BytePairModel(TOKENIZER.read_bytes()), random.Random(2)
+    letters = [b"a", b"an", b"=-", b"etaoinsh ", bytes(range(256))]
+    words = [bytes(draw.choices(draw.choice(letters), k=draw.randrange(70))) for _ in range(5000)]
+    for some in ([], [b"x"], [*words, b"<|endoftext|>"]):
+        assert model.merge_all(pa.array(some, pa.binary())).to_pylist() == list(map(model.merge, some))
+
+
 def test_words_are_counted_over_all_partitions_and_the_most_frequent_are_compiled(frame):
     texts = ["one two two", " two three three's", None, " one's " + "x" * 49] * 2 + ["rare"]
     documents = frame("text string", [(text,) for text in texts]).repartition(3)
@@ -100,6 +108,7 @@ def test_any_ids_decode_as_in_the_library(frame):
 
 def test_any_table_is_annotated(frame):
     assert_annotates_any_table(frame, lambda rows: decode_bpe(encode_bpe(rows, TOKENIZER), TOKENIZER))
+    assert_annotates_any_table(frame, lambda rows: encode_bpe(rows, TOKENIZER, packed=True, round_trip=True))
 
 
 def test_the_job_equals_the_library_after_the_executors_lost_their_state(spark, sample_dir):
