@@ -1,38 +1,47 @@
 """Near-duplicate documents by MinHash with tensored banding, confirmed on full shingle sets.
 
 1. Copies with the same words collapse into one representative.
-2. Representatives meet in the buckets of many hash tables, whose keys are pairs of a few half keys.
-3. Each candidate joins a block around the most typical document of its buckets, and a task finds all links
-   within a block. A group of near copies of any size is thus settled in time linear in its size.
-4. Buckets whose members still lie in different blocks and different groups are finished by sending the
-   strays to their bucket mates' blocks, if they share enough shingles with outsiders to have a link at all.
-   That excludes the documents that merely quote a common passage.
-
-No bucket is capped, no task holds more than two blocks, and pairs of documents are never listed.
+2. Representatives meet in the buckets of many hash tables, whose keys are pairs of a few half keys. A bucket's most
+   typical document is its pivot, and all buckets of one pivot form its circle.
+3. Each candidate joins a block around the most typical of its pivots, and a task finds all links within a block.
+   A group of near copies of any size is thus settled in time linear in its size.
+4. Circles whose members still lie in different blocks and different groups are finished by sending the strays to
+   their mates' blocks. Exact bounds first rule out those that merely quote a common passage. In an ordinary circle,
+   sizes and 128-byte summaries do that, and a stray tries its likeliest mate before all the others. A crowded circle
+   has too many mates for it, so there a stray must share enough shingles with outsiders to have a link at all,
+   which is counted in linear time.
+
+No bucket is capped, no task holds more than two blocks, and the pairs of a group are never listed.
 """
 
+from collections.abc import Callable
+from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from plantlake.config import shuffle_partitions
+from plantlake.llm.bucket_mates import CLOSEST_SCHEMA, MEMBER_FIELDS, SEAT_SCHEMA, closest_leaders, plausible_seats
 from plantlake.llm.columns import unused_name
-from plantlake.llm.shingles import TensoredBanding, largest_partner, linked_groups, shingle_set, words_of
+from plantlake.llm.shingles import TensoredBanding, largest_partner, linked_groups, shingle_set, summary_of, words_of
 from plantlake.llm.tasks import annotate_each
 from plantlake.operators.components import connected_components
-from plantlake.operators.joins import Lookup, join_spreading_hot_keys
+from plantlake.operators.joins import Lookup, join_lookup, join_spreading_hot_keys
+from plantlake.operators.ranking import top_per_group
+from plantlake.operators.totals import with_totals
 from plantlake.sources.checkpoints import materialize
 
-_SLICES_PER_PARTITION = 8
+# Below so many rows, spreading a key or a family over tasks costs more than it saves.
+_FEW_ROWS = 32
 _BLOCK_DOCUMENTS = 4000
 _HASHES = pa.list_(pa.int64())
 _SKETCH = pa.struct({"size": pa.int64(), "wording": pa.binary(), "halves": _HASHES})
-_SET = pa.struct({"shingles": _HASHES})
+_SET = pa.struct({"size": pa.int64(), "summary": pa.binary(), "shingles": _HASHES})
 
 
 def _sketch(length: int, banding: TensoredBanding, text: bytes) -> tuple:
@@ -44,30 +53,22 @@ def _sketch(length: int, banding: TensoredBanding, text: bytes) -> tuple:
 
 
 def _set(length: int, text: bytes) -> tuple:
-    return (shingle_set(words_of(text), length).view(np.int64),)
+    shingles = shingle_set(words_of(text), length)
+    return len(shingles), summary_of(shingles), shingles.view(np.int64)
 
 
-def _with_totals(rows: DataFrame, key: str, keep: str = "true", **totals: Column) -> DataFrame:
-    """The rows of the keys whose aggregates meet a condition, with these aggregates.
-
-    A key's rows are dealt into slices by document, and only the aggregates travel to each slice, so a key may
-    have any number of rows. ``rows`` is read twice.
-    """
-    slices = _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    sliced = rows.withColumn("slice", F.pmod(F.xxhash64("doc_id"), F.lit(slices)))
-    named = [total.alias(name) for name, total in totals.items()]
-    per_key = sliced.groupBy(key).agg(F.collect_set("slice").alias("slice"), *named)
-    per_slice = per_key.where(keep).withColumn("slice", F.explode("slice"))
-    return sliced.join(per_slice.hint("merge"), [key, "slice"]).drop("slice")
+def _half_share(rows: DataFrame) -> int:
+    """Half of the rows that fall to one task of a shuffle."""
+    return max(_FEW_ROWS, rows.count() // (2 * shuffle_partitions(rows.sparkSession)))
 
 
-def _bucket_members(sketches: DataFrame, banding: TensoredBanding) -> DataFrame:
-    """``bucket``, ``doc_id`` and ``size`` wherever documents meet, and the bucket's most typical one as ``pivot``."""
+def _circles(sketches: DataFrame, banding: TensoredBanding, hot_rows: int) -> DataFrame:
+    """Each ``doc_id`` that meets another, once with every ``pivot`` of its buckets and that one's ``typicality``."""
     # A table key is shared only if both its halves are, so most documents never make their table keys.
-    halves = sketches.select("doc_id", "size", F.posexplode("halves").alias("position", "half"))
-    shared = _with_totals(halves, "half", "holders > 1", holders=F.count("*"))
+    halves = sketches.select("doc_id", F.posexplode("halves").alias("position", "half"))
+    shared = with_totals(halves, ["half"], hot_rows, holders=F.count("*")).where("holders > 1")
     collection = F.floor(F.col("position") / banding.halves_per_collection).alias("collection")
-    documents = shared.groupBy("doc_id", "size").agg(
+    documents = shared.groupBy("doc_id").agg(
         F.collect_set(F.struct(collection, "half")).alias("halves"), F.sum("holders").alias("typicality")
     )
     partners = F.expr("filter(halves, other -> other.collection = collection AND other.half > half)")
@@ -75,95 +76,125 @@ def _bucket_members(sketches: DataFrame, banding: TensoredBanding) -> DataFrame:
         materialize(documents)
         .select("*", F.inline("halves"))
         .withColumn("partner", F.explode(partners["half"]))
-        .selectExpr("xxhash64(half, partner) AS bucket", "doc_id", "size", "struct(typicality, doc_id) AS rank")
+        .selectExpr("xxhash64(half, partner) AS bucket", "doc_id", "struct(typicality, doc_id) AS rank")
     )
-    members = _with_totals(keyed, "bucket", "members > 1", pivot=F.max("rank"), members=F.count("*"))
-    return members.drop("rank", "members")
-
-
-def _in_blocks(documents: DataFrame, family: str, block_shingles: int) -> DataFrame:
-    """Deal the documents of each family into blocks within about so many shingles and ``_BLOCK_DOCUMENTS``."""
-    blocks = F.ceil(F.sum(F.col("size") * _BLOCK_DOCUMENTS + block_shingles) / (block_shingles * _BLOCK_DOCUMENTS))
-    split = _with_totals(documents, family, blocks=blocks)
-    return split.withColumn("block", F.xxhash64(family, F.pmod(F.xxhash64("doc_id"), "blocks")))
+    members = with_totals(keyed, ["bucket"], hot_rows, best=F.max("rank"), members=F.count("*"))
+    return members.where("members > 1").selectExpr("doc_id", "best.doc_id AS pivot", "best.typicality").distinct()
 
 
 def _link_block(threshold: Fraction, block: pa.Table) -> pa.Table:
     """Each document's ``group`` within the block, named after the block's anchor if it is linked to that."""
     sets, ids = block["shingles"].combine_chunks(), block["doc_id"].to_numpy()
-    groups = linked_groups(ids, sets.flatten().to_numpy(), sets.value_lengths().to_numpy().astype(np.int64), threshold)
+    groups = linked_groups(ids, sets.flatten().to_numpy(), block["size"].to_numpy(), threshold)
     for anchor in np.flatnonzero(ids == block["anchor"][0].as_py()):
         groups[groups == groups[anchor]] = ids[anchor]
     return block.drop_columns("shingles").append_column("group", [groups])
 
 
-def _link_blocks(seats: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    schema = seats.withColumn("group", F.col("doc_id")).schema.toNullable()
-    return sets.join(seats, "doc_id").groupBy("block").applyInArrow(lambda block: _link_block(threshold, block), schema)
-
-
-def _link_around_anchors(candidates: DataFrame, sets: DataFrame, threshold: Fraction, block_shingles: int) -> DataFrame:
-    """The ``block`` and ``group`` of every candidate. An anchor is a guest in each block of its followers."""
-    homes = _in_blocks(candidates, "anchor", block_shingles).select("doc_id", "anchor", "block")
-    guests = homes.withColumns({"doc_id": F.col("anchor"), "at_home": F.lit(False)})
-    seats = homes.withColumn("at_home", F.lit(True)).union(guests)
-    seats = seats.groupBy(*homes.columns).agg(F.max("at_home").alias("at_home"))
-    return _link_blocks(seats, sets, threshold).where("at_home").drop("at_home")
-
-
-def _unsettled(members: DataFrame) -> DataFrame:
-    """Members of buckets that span several blocks and several groups; ``leading`` if in the pivot's group."""
-    pivot_group = F.min(F.when(F.col("doc_id") == F.col("pivot.doc_id"), F.col("group")))
-    is_open = (F.min("block") != F.max("block")) & (F.min("group") != F.max("group"))
-    unsettled = _with_totals(members, "bucket", "is_open", pivot_group=pivot_group, is_open=is_open)
-    return unsettled.selectExpr("bucket", "doc_id", "size", "block", "group", "group = pivot_group AS leading")
-
-
-def _with_shared_shingles(suspects: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The suspects whose group has enough shingles in common with other groups, and that number as ``shared``."""
-    grouped = sets.join(suspects.select("doc_id", "group"), "doc_id")
+@dataclass(frozen=True)
+class _Blocks:
+    """Exact linking of the candidates' ``sets`` in blocks of about so many documents and shingles at most."""
+
+    sets: DataFrame
+    threshold: Fraction
+    documents: int
+    shingles: int
+    hot_rows: int
+
+    def _deal(self, rows: DataFrame, family: str) -> DataFrame:
+        weight = F.sum(F.col("size") * self.documents + self.shingles)
+        blocks = F.ceil(F.col("weight") / (self.shingles * self.documents))
+        weighed = with_totals(rows, [family], self.documents, weight=weight).drop("size")
+        return weighed.withColumn("block", F.xxhash64(family, F.pmod(F.xxhash64("doc_id"), blocks))).drop("weight")
+
+    def _link(self, seats: DataFrame) -> DataFrame:
+        seated, threshold = self.sets.join(seats, "doc_id"), self.threshold
+        schema = seated.drop("shingles").withColumn("group", F.col("doc_id")).schema.toNullable()
+        return seated.groupBy("block").applyInArrow(lambda block: _link_block(threshold, block), schema)
+
+    def link_around_anchors(self, candidates: DataFrame) -> DataFrame:
+        """The ``block`` and ``group`` of every candidate. An anchor is a guest in each block of its followers."""
+        homes = self._deal(candidates, "anchor")
+        both = homes.withColumn("at_home", F.explode(F.lit([True, False])))
+        seats = both.withColumn("doc_id", F.expr("if(at_home, doc_id, anchor)")).groupBy(*homes.columns)
+        return self._link(seats.agg(F.max("at_home").alias("at_home"))).where("at_home").drop("at_home")
+
+    def link_visitors(self, seats: DataFrame) -> DataFrame:
+        """The ``group`` of each visitor and resident of a ``host`` block. Visitors come in batches as bounded as it."""
+        visitors = materialize(self._deal(seats.where("is_visitor"), "host"))
+        residents = seats.where("NOT is_visitor").join(visitors.select("host", "block").distinct(), "host")
+        everyone = visitors.union(residents.select(*visitors.columns)).distinct()
+        return self._link(everyone.withColumn("anchor", F.lit(None).cast("long")))
+
+
+def _settle_by_summaries(circles: DataFrame, placed: DataFrame, blocks: _Blocks) -> tuple[DataFrame, DataFrame]:
+    """For circles of bounded size: the links of strays to their likeliest mates, and who must still meet where."""
+
+    def by_circle(documents: DataFrame, function: Callable, schema: str) -> DataFrame:
+        members = circles.join(documents, "doc_id").groupBy("pivot").agg(F.collect_list(F.struct(*MEMBER_FIELDS)))
+        return members.mapInArrow(partial(function, blocks.threshold), schema)
+
+    leaders = by_circle(placed, closest_leaders, CLOSEST_SCHEMA)
+    closest = top_per_group(leaders, ["doc_id"], ["difference", "anchor"], 1, "rank").drop("rank", "difference")
+    attached = materialize(blocks.link_around_anchors(materialize(closest)).where("group = anchor").drop("group"))
+    # A group that others join keeps its name, or it would part from them again.
+    joined_by_others = attached.selectExpr("anchor_group AS group").distinct()
+    joining = placed.select("doc_id", "group").join(attached, "doc_id").groupBy("group")
+    merged = joining.agg(F.min("anchor_group").alias("joined")).join(joined_by_others, "group", "left_anti")
+    regrouped = join_lookup(placed, merged, "group")
+    seats = by_circle(regrouped.withColumn("group", F.coalesce("joined", "group")), plausible_seats, SEAT_SCHEMA)
+    return attached.select("doc_id", "anchor"), seats
+
+
+def _unsettled(members: DataFrame, hot_rows: int) -> DataFrame:
+    """Members of circles that span several blocks and several groups; ``leading`` if in the pivot's group."""
+    extent = {f"{pick.__name__}_{name}": pick(name) for name in ("block", "group") for pick in (F.min, F.max)}
+    pivot_group = F.min(F.expr("if(doc_id = pivot, group, NULL)"))
+    measured = with_totals(materialize(members), ["pivot"], hot_rows, pivot_group=pivot_group, **extent)
+    unsettled = measured.where("min_block != max_block AND min_group != max_group")
+    return unsettled.selectExpr("pivot", "doc_id", "block", "group", "group = pivot_group AS leading")
+
+
+def _with_shared_shingles(suspects: DataFrame, blocks: _Blocks) -> DataFrame:
+    """The suspects whose group has enough shingles in common with other groups, with ``size`` and ``reach``."""
+    grouped = blocks.sets.join(suspects, "doc_id")
     shingles = grouped.select("group", F.explode("shingles").alias("shingle")).distinct()
     owners = shingles.groupBy("shingle").agg(F.min("group").alias("group"), F.count("*").alias("groups"))
     changes = shingles.selectExpr("group", "1 AS change").union(owners.where("groups = 1").selectExpr("group", "-1"))
     offers = changes.groupBy("group").agg(F.sum("change").alias("offer"))
-    both = materialize(suspects.unionByName(offers, allowMissingColumns=True))
-    counted = _with_totals(both, "group", shared=F.max("offer"))
-    return counted.where(F.col("shared") * threshold.denominator >= F.col("size") * threshold.numerator)
-
+    both = materialize(grouped.select("doc_id", "group", "size").unionByName(offers, allowMissingColumns=True))
+    counted, threshold = with_totals(both, ["group"], blocks.hot_rows, shared=F.max("offer")), blocks.threshold
+    able = counted.where(F.col("shared") * threshold.denominator >= F.col("size") * threshold.numerator)
+    reach = largest_partner(F.col("size"), F.least("size", "shared"), threshold)
+    return able.select("doc_id", "size", reach.alias("reach"))
 
-def _visits(members: DataFrame) -> DataFrame:
-    """Each document with every ``host`` block in which it must be compared with a bucket mate.
 
-    Members of the pivot's group, which may be nearly all, stay at home. Of two others, only one need travel.
-    """
-    hosts = members.groupBy("bucket", F.col("block").alias("host")).agg(
+def _seats_by_shared_shingles(circles: DataFrame, placed: DataFrame, blocks: _Blocks) -> DataFrame:
+    """Who must meet in which ``host`` block to finish some circles of any size."""
+    members = circles.join(placed.select("doc_id", "block", "group"), "doc_id")
+    members = materialize(_unsettled(members, blocks.hot_rows))
+    able = _with_shared_shingles(members.select("doc_id", "group").distinct(), blocks)
+    members = materialize(members.join(able, "doc_id"))
+    hosts = members.groupBy("pivot", F.col("block").alias("host")).agg(
         F.max("leading").alias("host_leads"), F.min("size").alias("host_size"), F.max("reach").alias("host_reach")
     )
-    return (
-        join_spreading_hot_keys(members.where("NOT leading"), hosts.hint("merge"), "bucket", "inner")
-        .where("(host_leads OR block <= host) AND size <= host_reach AND host_size <= reach")
-        .select("doc_id", "size", "host")
-        .distinct()
+    visits = join_spreading_hot_keys(members.where("NOT leading"), hosts.hint("merge"), "pivot", "inner").where(
+        "(host_leads OR block <= host) AND size <= host_reach AND host_size <= reach"
     )
+    residents = members.selectExpr("doc_id", "size", "block", "false")
+    return visits.selectExpr("doc_id", "size", "host", "true AS is_visitor").union(residents)
 
 
-def _link_across_blocks(members: DataFrame, sets: DataFrame, threshold: Fraction, block_shingles: int) -> DataFrame:
-    """Finish the unsettled buckets. Each block receives its visitors in batches that are as bounded as it is."""
-    members = materialize(_unsettled(members))
-    suspects = members.groupBy("doc_id", "group").agg(F.min("size").alias("size"))
-    members = members.join(_with_shared_shingles(suspects, sets, threshold).select("doc_id", "shared"), "doc_id")
-    reach = largest_partner(F.col("size"), F.least("size", "shared"), threshold)
-    members = materialize(members.withColumn("reach", reach))
-
-    visitors = _in_blocks(materialize(_visits(members)), "host", block_shingles).select("host", "doc_id", "block")
-    residents = members.selectExpr("block AS host", "doc_id").distinct()
-    seats = visitors.union(residents.join(visitors.select("host", "block").distinct(), "host")).distinct()
-    return _link_blocks(seats.withColumn("anchor", F.lit(None).cast("long")), sets, threshold)
-
-
-def _smallest_reachable(links: DataFrame) -> DataFrame:
-    components = connected_components(links).toDF("doc_id", "component")
-    return _with_totals(components, "component", component_id=F.min("doc_id"))
+def _links_in_circles(circles: DataFrame, candidates: DataFrame, blocks: _Blocks, circle_documents: int) -> DataFrame:
+    """Edges that connect every two linked documents of a circle."""
+    placed = materialize(blocks.link_around_anchors(candidates))
+    circles = materialize(with_totals(circles.drop("typicality"), ["pivot"], blocks.hot_rows, members=F.count("*")))
+    is_crowded = F.col("members") > circle_documents
+    attached, seats = _settle_by_summaries(circles.where(~is_crowded), placed, blocks)
+    if circles.where(is_crowded).count():
+        seats = seats.union(_seats_by_shared_shingles(circles.where(is_crowded), placed, blocks))
+    across_blocks = blocks.link_visitors(materialize(seats.distinct()))
+    return placed.select("doc_id", "group").union(attached).union(across_blocks.select("doc_id", "group"))
 
 
 def near_duplicate_components(
@@ -172,6 +203,7 @@ def near_duplicate_components(
     shingle_words: int = 5,
     banding: TensoredBanding = TensoredBanding(),
     block_shingles: int = 500_000,
+    circle_documents: int = 10_000,
     doc_id: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
@@ -181,30 +213,30 @@ def near_duplicate_components(
     ``component_id`` is the smallest integer id reachable by links, and the document with that id is ``kept``.
     Shingles are compared as 64-bit hashes. The default banding overlooks a link at 0.75 once in twenty million
     times and closer ones far less often; for another threshold, consult ``TensoredBanding.miss_probability``.
-    ``block_shingles`` bounds a task's memory and doesn't change the result.
+    ``block_shingles`` and ``circle_documents`` bound what a task holds at once and don't change the result.
 
     Null texts and texts without words have no shingles and no links. Rows that share an id are one document,
     linked wherever any of its texts is. A row without an id has no links, a null component, and is kept.
     An empty table gives no rows.
     """
-    limit = Fraction(str(threshold))
     texts = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     sketches = materialize(annotate_each(texts, "text", partial(_sketch, shingle_words, banding), _SKETCH).drop("text"))
-    linkable = sketches.where("size > 0 AND doc_id IS NOT NULL")
-    linkable = materialize(_with_totals(linkable, "wording", representative=F.min("doc_id")))
-
-    members = materialize(_bucket_members(linkable.where("doc_id = representative"), banding))
-    anchored = members.groupBy("doc_id").agg(F.max("size").alias("size"), F.max("pivot")["doc_id"].alias("anchor"))
-    candidates = Lookup(anchored, "doc_id")
-    candidate_texts = candidates.join(texts, "inner").select("doc_id", "text").distinct()
-    sets = materialize(annotate_each(candidate_texts, "text", partial(_set, shingle_words), _SET).drop("text"))
-    within_blocks = materialize(_link_around_anchors(candidates.rows, sets, limit, block_shingles))
-    across_blocks = _link_across_blocks(members.join(within_blocks, "doc_id"), sets, limit, block_shingles)
-
-    links = linkable.select("doc_id", "representative")
-    links = links.union(within_blocks.select("doc_id", "group")).union(across_blocks.select("doc_id", "group"))
-    component = F.coalesce("component_id", "doc_id")
-    return sketches.join(_smallest_reachable(links), "doc_id", "left").select(
+    linkable, hot_rows = sketches.where("size > 0 AND doc_id IS NOT NULL"), _half_share(sketches)
+    linkable = materialize(with_totals(linkable, ["wording"], hot_rows, representative=F.min("doc_id")))
+
+    circles = materialize(_circles(linkable.where("doc_id = representative"), banding, hot_rows))
+    anchor = F.max(F.struct("typicality", "pivot"))["pivot"].alias("anchor")
+    anchors = Lookup(circles.groupBy("doc_id").agg(anchor), "doc_id")
+    wanted = anchors.join(texts, "inner").where(F.col("text").rlike(r"\S")).distinct()
+    sets = materialize(annotate_each(wanted, "text", partial(_set, shingle_words), _SET).drop("text"))
+    per_block = min(_BLOCK_DOCUMENTS, _half_share(anchors.rows))
+    blocks = _Blocks(sets.drop("anchor"), Fraction(str(threshold)), per_block, block_shingles, hot_rows)
+    links = _links_in_circles(circles, materialize(sets.select("doc_id", "size", "anchor")), blocks, circle_documents)
+
+    components = connected_components(linkable.select("doc_id", "representative").union(links))
+    smallest = with_totals(components.toDF("doc_id", "component"), ["component"], hot_rows, smallest=F.min("doc_id"))
+    component = F.coalesce("smallest", "doc_id")
+    return sketches.join(smallest, "doc_id", "left").select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         component.alias("component_id"),

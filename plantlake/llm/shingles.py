@@ -1,4 +1,4 @@
-"""Shingle sets inside one task: their MinHash half keys, and exact links within a bounded block of them."""
+"""Shingle sets inside one task: their MinHash half keys and summaries, and exact links within a bounded block."""
 
 from dataclasses import dataclass
 from fractions import Fraction
@@ -9,6 +9,7 @@ from xxhash import xxh3_64_intdigest
 
 from plantlake.llm.words import offsets_of
 
+SUMMARY_BITS = 1024
 _SHINGLES_AT_ONCE = 4096
 
 
@@ -61,6 +62,22 @@ class TensoredBanding:
         return minhashes.reshape(-1, self.hashes_per_half).sum(axis=1)
 
 
+def summary_of(shingles: np.ndarray) -> bytes:
+    """One bit for each class of hashes: whether the set has an odd number of them (Sandes, Teodoro and Melo, 2020)."""
+    return np.packbits(np.bincount(shingles.view(np.int64) % SUMMARY_BITS, minlength=SUMMARY_BITS) % 2).tobytes()
+
+
+def least_difference(size: int, summary: np.ndarray, sizes: np.ndarray, summaries: np.ndarray) -> np.ndarray:
+    """In how many shingles a set differs from others at least: as many as their sizes do, or their summaries' bits."""
+    differing_bits = np.bitwise_count(summaries ^ summary).sum(axis=1, dtype=np.int64)
+    return np.maximum(np.abs(sizes - size), differing_bits)
+
+
+def may_link(differences: np.ndarray, joint_sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
+    """Whether two sets, whose sizes add up to so much, link if they differ in no more than so many shingles."""
+    return (joint_sizes - differences) * threshold.denominator >= (joint_sizes + differences) * threshold.numerator
+
+
 def largest_partner(size, shared, threshold: Fraction):
     """How large a set can be and still link with one of ``size`` shingles that has only ``shared`` to offer.
 

@@ -8,9 +8,17 @@ import pytest
 
 from plantlake.llm import jobs
 from plantlake.llm.near_duplicates import drop_near_duplicates, near_duplicate_components
-from plantlake.llm.shingles import TensoredBanding, linked_groups, shingle_set, words_of
+from plantlake.llm.shingles import (
+    TensoredBanding,
+    least_difference,
+    linked_groups,
+    may_link,
+    shingle_set,
+    summary_of,
+    words_of,
+)
 from tests.llm.support import assert_equals_sql, made_up_words
-from tests.support import lose_executor_state, values
+from tests.support import lose_executor_state, rows_made, values
 
 TEXTS = "doc_id bigint, text string"
 
@@ -58,12 +66,43 @@ def test_links_within_a_block_equal_brute_force(threshold):
     assert groups.tolist() == [row[2] for row in brute_force(texts, threshold)]
 
 
-def test_no_link_is_lost_when_groups_span_many_blocks_and_nothing_is_broadcast(frame, as_if_huge):
+def test_summaries_rule_out_most_unlinked_pairs_and_no_linked_one():
+    sets = [shingle_set(words_of(text.encode()), 5) for text in tangled_texts()]
+    sizes, summaries = np.array(list(map(len, sets))), np.array([np.frombuffer(summary_of(s), np.uint64) for s in sets])
+    differences = np.array([least_difference(*own, sizes, summaries) for own in zip(sizes, summaries)])
+    plausible = may_link(differences, sizes[:, None] + sizes, Fraction(3, 4))
+    plain = [set(shingles.tolist()) for shingles in sets]
+    linked = np.array([[4 * len(one & other) >= 3 * len(one | other) for other in plain] for one in plain])
+    assert plausible[linked].all() and plausible[~linked].mean() < 0.02
+
+
+@pytest.mark.parametrize("circle_documents", [10_000, 12], ids=["ordinary circles", "crowded circles"])
+def test_no_link_is_lost_when_groups_span_many_blocks_and_nothing_is_broadcast(frame, as_if_huge, circle_documents):
     texts = tangled_texts()
-    found = near_duplicate_components(frame(TEXTS, list(enumerate(texts))), block_shingles=600)
+    documents = frame(TEXTS, list(enumerate(texts)))
+    found = near_duplicate_components(documents, block_shingles=600, circle_documents=circle_documents)
     assert values(found) == brute_force(texts)
 
 
+@pytest.mark.parametrize("circle_documents", [10_000, 12], ids=["ordinary circles", "crowded circles"])
+def test_five_times_the_quoting_documents_make_about_five_times_the_rows(spark, frame, monkeypatch, circle_documents):
+    frame_class, made = type(spark.range(0)), []
+    checkpoint = frame_class.checkpoint
+
+    def checkpoint_and_count(rows):
+        stored = checkpoint(rows)
+        made[-1] += rows_made(rows)
+        return stored
+
+    monkeypatch.setattr(frame_class, "checkpoint", checkpoint_and_count)
+    for count in (400, 2000):
+        made.append(0)
+        words = [made_up_words(40, f"passage {n % 2}") + made_up_words(20 + n % 30, n) for n in range(count)]
+        documents = frame(TEXTS, enumerate(map(" ".join, words)))
+        assert near_duplicate_components(documents, circle_documents=circle_documents).where("kept").count() == count
+    assert made[1] < 6 * made[0]
+
+
 def test_boundaries_and_odd_rows(frame):
     words, long = made_up_words(104, "edge"), made_up_words(150_000, "long")
     rows = [
