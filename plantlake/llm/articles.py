@@ -1,4 +1,8 @@
-"""Which slots of a wrapper hold the article, judged by what they hold across all pages of the site."""
+"""Which slots of a wrapper hold the article, judged by what they hold across all pages of the site.
+
+Within the article, a slot whose prose varies stays. Fixed text and links go, and so do repeated records that always
+come after the text, as reader comments do in any language and under any class name.
+"""
 
 import re
 from collections.abc import Container, Iterator
@@ -6,20 +10,28 @@ from functools import cache
 from itertools import pairwise
 from math import sqrt
 
-from plantlake.llm.markup import HEADINGS, PROSE_TAGS, TABLE_PARTS, TEXT, Node, names_chrome
-from plantlake.llm.wrappers import VARIOUS, Term
+from plantlake.llm.markup import HEADINGS, PROSE_TAGS, SUBHEADINGS, TABLE_PARTS, TEXT, Node, names_chrome
+from plantlake.llm.wrappers import ARTICLE_TAGS, FREE_TEXT, VARIOUS, Term
 
-_ARTICLE_TAGS = ("article", "main")
-# In choosing the body: what those tags count for on each page even if empty, in characters, and the
+# In choosing the body: what ``article`` and ``main`` count for on each page even if empty, in characters, and the
 # factors for prose within them and for prose beside a headline.
 _ARTICLE_CREDIT, _ARTICLE_FACTOR, _HEADLINE_FACTOR = 25, 4, 2
 _COMMENTS_HEADING = re.compile(r"(readers?'? )?(comments|replies|responses):?", re.IGNORECASE)
+# One word and a number, as in "3 Kommentare" or "Avis (12)".
+_COUNT_HEADING = re.compile(r"\d+ [^\W\d]+|[^\W\d]+ \(\d+\)")
+_RECORD_TAGS = ("li", "div", "article")
+# Fixed text within these, such as a table's head or a picture's credit, doesn't make a widget of what holds them.
+_FRAMED_TAGS = ("table", "figure", "pre", "dl")
 
 Block = tuple[Term, str]
 
 
 def _is_prose(part: Term | Node) -> bool:
-    return part.label == TEXT or part.tag in PROSE_TAGS
+    return part.label in (TEXT, FREE_TEXT) or part.tag in PROSE_TAGS
+
+
+def _is_header(term: Term) -> bool:
+    return "header" in term.label.partition(":")[0] and ".hidden" not in term.label
 
 
 class PageMismatch(ValueError):
@@ -37,65 +49,142 @@ class ArticleReader:
         self._wrapper = wrapper
         terms = list(wrapper.walk())
         self._parent = {child: term for term in terms for child in term.children}
+        self._parent |= {Term(FREE_TEXT, "", wording=VARIOUS): term for term in terms if term.is_free}
         self._child = {(term, child.label): child for child, term in self._parent.items()}
         self._chars: dict[Term, int] = {}
         self._prose: dict[Term, int] = {}
+        self._with_fixed_field: set[Term] = set()
         for term in reversed(terms):
-            inner = [child for child in term.children if not child.is_chrome]
-            own_prose = 0 if term.is_constant else term.chars - term.link_chars
-            self._chars[term] = term.chars + sum(self._chars[child] for child in inner)
-            self._prose[term] = own_prose + sum(self._prose[child] for child in inner)
-        self._weight = dict(self._weigh(wrapper, wrapper.occurrences, 1))
-        self._slots_within = cache(self._slots_within)
+            self._measure(term)
+        self._weight = dict(self._weigh())
+        self._slots_within, self._ancestry = cache(self._slots_within), cache(self._ancestry)
+        self._closing_records = cache(self._closing_records)
 
-    def _weigh(self, term: Term, pages: int, bonus: int) -> Iterator[tuple[Term, float]]:
-        """Each container's prose per page, discounted where it comes as many records, as reader comments do."""
-        bonus = _ARTICLE_FACTOR if term.tag in _ARTICLE_TAGS else bonus
+    def _measure(self, term: Term) -> None:
         inner = [child for child in term.children if not child.is_chrome]
-        prose = list(filter(_is_prose, inner))
-        credit = _ARTICLE_CREDIT * pages if term.tag in _ARTICLE_TAGS else 0
-        weight = (sum(self._prose[child] for child in prose) + credit) / sqrt(pages * term.occurrences)
-        yield term, weight * bonus * (_HEADLINE_FACTOR if any(child.tag == "h1" for child in prose) else 1)
-        for child in inner:
-            if child not in prose:
-                yield from self._weigh(child, min(pages, child.occurrences), bonus)
+        own_prose = 0 if term.is_constant else term.chars - term.link_chars
+        self._prose[term] = own_prose + sum(self._prose[child] for child in inner)
+        # Articles may follow a fixed outline, so such a subheading says nothing against its section.
+        is_outline = term.tag in SUBHEADINGS and all(slot.is_constant and not slot.link_chars for slot in inner)
+        self._chars[term] = 0 if is_outline else term.chars + sum(self._chars[child] for child in inner)
+        titled = any(child.tag in ("h2", "h3") and self._prose[child] == self._chars[child] for child in inner)
+        is_section = titled and any(child.tag in PROSE_TAGS - HEADINGS and self._prose[child] for child in inner)
+        holds_one = not (is_section or term.tag in _FRAMED_TAGS or self._with_fixed_field.isdisjoint(term.children))
+        if holds_one or term.chars and not own_prose:
+            self._with_fixed_field.add(term)
+
+    def _weigh(self) -> Iterator[tuple[Term, float]]:
+        """Each container's prose per page, discounted where it comes as many records, as reader comments do."""
+        pending = [(self._wrapper, self._wrapper.occurrences, 1)]
+        while pending:
+            term, pages, bonus = pending.pop()
+            bonus = _ARTICLE_FACTOR if term.tag in ARTICLE_TAGS else bonus
+            inner = [child for child in term.children if not child.is_chrome]
+            prose = list(filter(_is_prose, inner))
+            credit = _ARTICLE_CREDIT * pages if term.tag in ARTICLE_TAGS else 0
+            weight = (sum(map(self._running_prose, prose)) + credit) / sqrt(pages * term.occurrences)
+            yield term, weight * bonus * (_HEADLINE_FACTOR if any(child.tag == "h1" for child in prose) else 1)
+            pending += [(child, min(pages, child.occurrences), bonus) for child in inner if not _is_prose(child)]
+
+    def _running_prose(self, term: Term) -> float:
+        """A list counts for one of its items, so that a long thread doesn't outweigh a short article."""
+        items = sum(child.occurrences for child in term.children if child.tag == "li")
+        return self._prose[term] * term.occurrences / max(items, term.occurrences)
 
     def _ancestry(self, term: Term) -> list[Term]:
-        return [term, *self._ancestry(self._parent[term])] if term in self._parent else [term]
+        line = [term]
+        while line[-1] in self._parent:
+            line.append(self._parent[line[-1]])
+        return line
 
     def _is_widget(self, term: Term, body: Term) -> bool:
-        """Whether a container with little prose of its own holds records, fixed labels or mere links."""
-        # With a subheading and paragraphs of its own it is a section, whatever else it holds.
-        if {"h2", "p"} <= {child.tag for child in term.children if self._prose[child]}:
-            return False
-        inner = list(term.walk())
-        has_records = any(record.tag == "div" and record.is_iterated for record in inner[1:])
-        has_fixed_field = any(slot.chars and not self._prose[slot] for slot in inner)
+        """Whether a container with little prose of its own holds fixed labels or mere links."""
         is_minor = term.is_iterated or 2 * self._weight.get(term, 0) < self._weight[body]
-        return is_minor and (has_records or has_fixed_field)
+        return is_minor and term in self._with_fixed_field
 
     def _is_inserted(self, term: Term, body: Term) -> bool:
         """Whether a part of the article's element is a link list, a fixed notice, a widget or another article."""
-        if term.label in (PROSE_TAGS - {"ul", "ol"}) | {TEXT} or term.tag in TABLE_PARTS | {"h1"}:
+        if term.label in (PROSE_TAGS - {"ul", "ol"}) | {TEXT} or term.tag in TABLE_PARTS | HEADINGS:
             return False
         is_foreign = term.tag == "article" or term.tag == "div" and self._is_widget(term, body)
         return is_foreign or 2 * self._prose[term] < self._chars[term]
 
     def _slots_within(self, article: Term, body: Term) -> set[Term]:
         """The terms that carry the text of an element around the body."""
-        ancestry, slots, pending = self._ancestry(body), set(), [article]
+        ancestry, slots, pending = set(self._ancestry(body)), set(), [article]
         while pending:
             term = pending.pop()
-            if term in ancestry or not (term.is_chrome or self._is_inserted(term, body)):
-                slots.add(term)
+            is_apart = term not in ancestry and (term.is_chrome or self._is_inserted(term, body))
+            if not is_apart or self._is_own_header(term, article):
+                slots |= {term, self._child.get((term, FREE_TEXT), term)}
                 pending += term.children
-            elif "header" in term.label:
+            elif _is_header(term):
                 pending += [inner for inner in term.walk() if inner.tag == "h1" and inner is not term]
         return slots
 
+    def _is_own_header(self, term: Term, article: Term) -> bool:
+        """Whether an element heads the article rather than the site, so that its lead belongs to the text."""
+        headlines = (slot for child in term.children if child.tag == "h1" for slot in child.children)
+        is_declared = _is_header(term) and article.tag in ARTICLE_TAGS
+        return is_declared or (_is_header(term) or not term.is_chrome) and any(s.wording == VARIOUS for s in headlines)
+
+    def _closing_records(self, term: Term) -> list[Term]:
+        """The repeated records of which a part of the template consists, if it always comes after the text."""
+        records, pending = [], [term]
+        if 5 * term.amid_text >= term.occurrences or 3 * term.occurrences < self._parent[term].occurrences:
+            return []
+        while pending:
+            inner = pending.pop()
+            if inner.tag in _RECORD_TAGS and inner.is_iterated:
+                records.append(inner)
+            elif inner.chars and self._prose[inner]:
+                return []
+            elif inner.tag not in HEADINGS:
+                pending += [child for child in inner.children if not child.is_chrome]
+        return records
+
+    def _has_fields(self, record: Term) -> bool:
+        """Whether a record always has a short field, such as an author or a date, beside its text."""
+        pending, fields = list(record.children), []
+        while pending:
+            term = pending.pop()
+            if term.tag in ("h1", "h2", "h3"):
+                return False
+            fields += [term.chars / term.occurrences] if term.chars and term.occurrences >= record.occurrences else []
+            pending += term.children if term.tag not in ("ul", "ol", *_FRAMED_TAGS) else []
+        return len(fields) > 1 and 2 * min(fields) < max(fields)
+
+    def _is_thread(self, term: Term, node: Node, earlier: list[Node]) -> bool:
+        """Whether the last part of an article's element is a series of posts, and not the article's own last list."""
+        if not (records := self._closing_records(term)):
+            return False
+        slot, block = self._first_block(self._parent[term], node)
+        if self._parent[slot].tag in ("h2", "h3") and not slot.is_constant:
+            return bool(_COUNT_HEADING.fullmatch(block.text)) and records[0] not in self._ancestry(slot)
+        if any(map(self._has_fields, records)):
+            return True
+        is_one_of_a_kind = all(other.tag != node.tag for other in earlier) and node.tag not in PROSE_TAGS
+        is_in_article = any(outer.tag == "article" for outer in self._ancestry(term))
+        may_be_empty = any(inner.is_optional for inner in self._ancestry(records[0])[: 1 - len(self._ancestry(term))])
+        return records != [term] and is_one_of_a_kind and (may_be_empty or not is_in_article)
+
+    def _threads(self, term: Term, node: Node, slots: set[Term], body: Term) -> Iterator[Node]:
+        parts = [child for child in node.children if self._child[term, child.label] in slots]
+        while len(parts) > 1:
+            last = self._child[term, (part := parts.pop()).label]
+            if last in self._ancestry(body) or not self._is_thread(last, part, parts):
+                return
+            yield part
+            slot, block = self._first_block(term, parts[-1])
+            if parts[-1].tag in SUBHEADINGS and (slot.is_constant or _COUNT_HEADING.fullmatch(block.text)):
+                yield parts.pop()
+
     def _first_block(self, parent: Term, node: Node) -> tuple[Term, Node]:
         term = self._child[parent, node.label]
-        return self._first_block(term, node.children[0]) if node.children else (term, node)
+        while node.children:
+            node = node.children[0]
+            term = self._child[term, node.label]
+        return term, node
 
     def _site_paragraphs(self, body: Term, node: Node) -> Iterator[Node]:
         """Rows of links and fixed notices that are written like the body's own paragraphs, and share their slot."""
@@ -122,7 +211,10 @@ class ArticleReader:
 
     def _intruders(self, matched: list[tuple[Term, Node]], slots: set[Term], body: Term) -> Iterator[Node]:
         """The parts of a page that stand in the article's slots but belong to the site."""
+        around_body = slots.intersection(self._ancestry(body))
         for term, node in matched:
+            if term in around_body:
+                yield from self._threads(term, node, slots, body)
             if term is body:
                 yield from self._site_paragraphs(body, node)
             if term in slots and not _is_prose(term):
@@ -136,7 +228,7 @@ class ArticleReader:
 
     def _is_headline(self, slot: Term) -> bool:
         """Within chrome an ``h1`` is taken for the site's name, unless it differs from page to page."""
-        if self._parent[slot].tag != "h1" or not self._prose[slot]:
+        if self._parent[slot].tag != "h1" or not self._prose.get(slot):
             return False
         return slot.wording == VARIOUS or not any(term.is_chrome for term in self._ancestry(slot))
 
@@ -155,18 +247,19 @@ class ArticleReader:
         filled = [
             term
             for term, node in matched
-            if term in self._weight and (term.tag in _ARTICLE_TAGS or any(map(_is_prose, node.children)))
+            if term in self._weight and (term.tag in ARTICLE_TAGS or any(map(_is_prose, node.children)))
         ]
-        headed = {outer for term, _ in matched if term.tag == "h1" for outer in self._ancestry(term)}
-        declared = {term for term in headed if term.tag in _ARTICLE_TAGS}
-
-        def rank(term: Term) -> tuple[bool, float]:
-            return not declared.isdisjoint(self._ancestry(term)), self._weight[term]
-
-        return max(dict.fromkeys(filled), key=rank, default=self._wrapper)
+        headed, declared = set(), set()
+        for term, _ in reversed(matched):
+            if term.tag == "h1" or term in headed:
+                headed.add(self._parent.get(term))
+        for term, _ in matched:
+            if term in headed and term.tag in ARTICLE_TAGS or self._parent.get(term) in declared:
+                declared.add(term)
+        return max(filled, key=lambda term: (term in declared, self._weight[term]), default=self._wrapper)
 
     def read(self, page: Node) -> list[str]:
-        """The article's blocks in page order. Labels that the wrapper has folded are replaced in the page."""
+        """The article's blocks in page order. What the wrapper has folded or left free is rewritten in the page."""
         try:
             matched = list(self._match(page))
         except PageMismatch:
@@ -176,7 +269,7 @@ class ArticleReader:
         ancestry = self._ancestry(body)
         # A repeated body is one of the article's sections.
         untagged = ancestry[1] if body.is_iterated else body
-        article = next((term for term in ancestry if term.tag in _ARTICLE_TAGS), untagged)
+        article = next((term for term in ancestry if term.tag in ARTICLE_TAGS), untagged)
         slots = self._slots_within(article, body)
         if intruders := set(map(id, self._intruders(matched, slots, body))):
             matched = self._match(page, intruders)
@@ -185,7 +278,7 @@ class ArticleReader:
         headlines = [position for position, (slot, _) in enumerate(inside) if self._parent[slot].tag == "h1"]
         if inside and not headlines:
             inside[:0] = self._opening(blocks[: blocks.index(inside[0])], body)
-        elif headlines and article.tag not in _ARTICLE_TAGS and any(term.is_iterated for term in ancestry):
+        elif headlines and article.tag not in ARTICLE_TAGS and any(term.is_iterated for term in ancestry):
             # In a grid of rows that all look alike, those above the headline are the site's.
             inside = inside[headlines[0] :]
         return [text for _, text in inside]
@@ -196,6 +289,6 @@ class ArticleReader:
         if not headlines:
             return [block for block in earlier[-1:] if self._is_title(block[0], body)]
         headline, *between = earlier[headlines[-1] :]
-        holder = self._ancestry(headline[0])[2]
+        holder = next(term for term in self._ancestry(headline[0])[2:] if not _is_header(term))
         lead = self._slots_within(holder, body) if holder in self._ancestry(body)[:-1] else ()
         return [headline, *(block for block in between if block[0] in lead)]

@@ -73,8 +73,8 @@ def infer_wrappers(pages: DataFrame, max_terms: int = 2000, url: str = "url", ht
     """``host`` and ``wrapper``, learnt from all its pages; ``str(Term.unpack(wrapper))`` shows the expression.
 
     Pages without a host or without html teach nothing. Every other page is aligned, however large. Labels that
-    differ from page to page are folded at the end, and to save memory also whenever a wrapper is found to have more
-    than ``max_terms`` terms. One that still has more keeps them all.
+    differ from page to page, and rare markup within articles, are folded at the end, so a wrapper's size levels off
+    as its host grows. To save memory that also happens whenever one is found to have more than ``max_terms`` terms.
     """
     prepare_workers(pages.sparkSession)
 
@@ -95,11 +95,10 @@ def _reader(wrapper: bytes) -> ArticleReader:
 
 
 def _main_text(html: str, wrapper: bytes | None) -> str:
-    page = parse(html)
     if wrapper:
         with suppress(PageMismatch):
-            return "\n\n".join(_reader(wrapper).read(page))
-    own = Term.unpack(wrapper) if wrapper else Term()
+            return "\n\n".join(_reader(wrapper).read(parse(html)))
+    own, page = Term.unpack(wrapper) if wrapper else Term(), parse(html)
     own.add_page(page)
     return "\n\n".join(ArticleReader(own).read(page))
 
@@ -113,7 +112,7 @@ def extract_main_text(
     an empty line. ``wrappers`` may come from an earlier crawl; by default they are inferred from these pages.
     A page that its host's wrapper doesn't describe is aligned with it first, and one without a host or wrapper
     is its own wrapper. Null or empty html, and pages without an article, give the empty text. Of equally
-    likely articles on a page the first is taken.
+    likely articles on a page the first is taken. A page's length, depth and number of classes change nothing.
     """
     prepare_workers(pages.sparkSession)
     wrappers = infer_wrappers(pages, url=url, html=html) if wrappers is None else wrappers

@@ -1,18 +1,24 @@
 """HTML, however broken, as a well-nested stream of block-level tags and runs of text.
 
 Inline tags dissolve into the text around them, and scripts, styles, comments and controls vanish.
+Nothing here or in the wrappers recurses, so pages may be of any depth and have any number of labels.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field
+from enum import Enum, auto
 from functools import lru_cache
 from html import unescape
 
+from xxhash import xxh3_64_intdigest
+
 TEXT = "#text"
-HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+SUBHEADINGS = frozenset("h2 h3 h4 h5 h6".split())
+HEADINGS = SUBHEADINGS | {"h1"}
 PROSE_TAGS = HEADINGS | set("p ul ol li dl dt dd blockquote pre figure figcaption hgroup".split())
 TABLE_PARTS = frozenset("caption thead tbody tfoot tr td th".split())
 _CHROME_TAGS = frozenset("nav menu header footer aside form dialog".split())
@@ -27,7 +33,7 @@ _ENDS_SIBLING = {
     "tr": {"td", "th", "tr"},
     **dict.fromkeys(HEADINGS | {"p"}, HEADINGS),
 }
-# Words by which a class, id or role names the parts of a page around its article.
+# Words by which a class, id or role hints at the parts of a page around its article.
 _ADVERT_WORDS = frozenset("ad ads advert adverts advertisement adsbygoogle sponsor sponsored promo".split())
 _INLINE_CHROME_WORDS = _ADVERT_WORDS | set("share social cookie consent".split())
 _COMMENT_WORDS = frozenset("comment comments commentlist reply replies discussion".split())
@@ -54,8 +60,18 @@ _PAGE_TRAIT = re.compile(r"\b(?:has|with|without|no|tag|category)[-_]\S*|\b[a-z]
 _SERIAL_NUMBER = re.compile(r"(?<!col|-xs|-sm|-md|-lg|-xl)[-_]\d+\b")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _OVERLONG_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
-# Beyond these, further nesting and further class names are ignored. No text is.
-_MAX_DEPTH, _MAX_LABELS = 100, 500
+
+
+class Hint(Enum):
+    """How plainly an element's markup says that it is no part of an article."""
+
+    NONE = auto()
+    # One word of a longer name, as in "share-box", but also in "side-effects".
+    ONE_WORD = auto()
+    # The whole name, as in "sidebar", but also in a paper's "discussion"; or any name for comments.
+    NAME = auto()
+    # Its tag, an advert's name, or being hidden.
+    CERTAIN = auto()
 
 
 @dataclass(slots=True)
@@ -73,6 +89,14 @@ class Node:
     text: str = ""
     link_chars: int = 0
     is_menu: bool = False
+    hint: Hint = Hint.NONE
+
+    def walk(self) -> Iterator[Node]:
+        """This node and all within it, in page order."""
+        pending = [self]
+        while pending:
+            yield (node := pending.pop())
+            pending += reversed(node.children)
 
 
 def _words(name: str) -> list[str]:
@@ -87,21 +111,25 @@ def names_chrome(heading: str) -> bool:
 
 
 @lru_cache(4096)
-def _describe(tag: str, attributes: str) -> tuple[str, bool]:
-    """An element's label, and whether its markup says that it is no part of an article."""
+def _describe(tag: str, attributes: str) -> tuple[str, Hint]:
+    """An element's label and hint."""
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     classes, id_words = _words(f"{values.get('class', '')} {values.get('role', '')}"), _words(values.get("id", ""))
     if "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", "")):
-        return tag, True
+        return f"{tag}.hidden", Hint.CERTAIN
     if tag not in _BLOCK_TAGS:
         is_custom_chrome = "-" in tag and not _CHROME_WORDS.isdisjoint(_words(tag))
-        return tag, tag in _UNREAD_TAGS or is_custom_chrome or not _INLINE_CHROME_WORDS.isdisjoint(classes)
+        is_unread = tag in _UNREAD_TAGS or is_custom_chrome or not _INLINE_CHROME_WORDS.isdisjoint(classes)
+        return tag, Hint.CERTAIN if is_unread else Hint.NONE
+    names = _PAGE_TRAIT.sub("", values.get("class") or ("" if tag in PROSE_TAGS else values.get("id", ""))).split()
+    label = _SERIAL_NUMBER.sub("", ".".join([tag, *names]))
     # Ids of headings and sections often repeat their titles, and classes of articles their topics.
-    named = classes + (id_words if tag == "div" or len(id_words) == 1 and tag not in HEADINGS else [])
-    telling = _COMMENT_WORDS if tag in ("article", "main") else _CHROME_WORDS
-    names = (values.get("class") or ("" if tag in PROSE_TAGS else values.get("id", ""))).split()
-    label = _SERIAL_NUMBER.sub("", ".".join([tag, *names[:2]])[:60])
-    return label, tag in _CHROME_TAGS or not telling.isdisjoint(named)
+    named = {*classes, *(id_words if tag == "div" or len(id_words) == 1 and tag not in HEADINGS else [])}
+    telling = named & (_COMMENT_WORDS if tag in ("article", "main") else _CHROME_WORDS)
+    if tag in _CHROME_TAGS or telling & _ADVERT_WORDS:
+        return label, Hint.CERTAIN
+    is_plain = telling == named or any(word.startswith("comment") for word in telling)
+    return label, Hint.NONE if not telling else Hint.NAME if is_plain else Hint.ONE_WORD
 
 
 class _TreeBuilder:
@@ -110,7 +138,6 @@ class _TreeBuilder:
         # Per open tag: its name, the node that takes its content, and whether its text is unread.
         self._open = [("body", self.root, False)]
         self._open_tags = Counter()
-        self._labels = set()
         self._pieces, self._unlinked, self._links = [], [], 0
         self._in_link, self._at_line_start = False, False
 
@@ -157,17 +184,13 @@ class _TreeBuilder:
                 pass
 
     def _skip_if_chrome(self, tag: str, attributes: str) -> None:
-        if not attributes.endswith("/") and (self._open[-1][2] or _describe(tag, attributes)[1]):
+        if not attributes.endswith("/") and (self._open[-1][2] or _describe(tag, attributes)[1] is not Hint.NONE):
             self._push(tag, self._open[-1][1], True)
 
     def _new_element(self, tag: str, attributes: str) -> Node:
-        label, is_chrome = _describe(tag, attributes)
+        label, hint = _describe(tag, attributes)
         parent = self._open[-1][1]
-        if len(self._open) > _MAX_DEPTH and (parent.is_chrome or not is_chrome):
-            return parent
-        if len(self._labels) < _MAX_LABELS:
-            self._labels.add(label)
-        parent.children.append(Node(label if label in self._labels else tag, tag, is_chrome))
+        parent.children.append(Node(label, tag, hint is not Hint.NONE, hint=hint))
         return parent.children[-1]
 
     def _push(self, tag: str, node: Node, is_unread: bool) -> None:
@@ -180,21 +203,54 @@ class _TreeBuilder:
         return tag
 
 
-def _chars(node: Node) -> int:
-    return len(node.text) + sum(map(_chars, node.children))
+def _has_paragraphs(node: Node) -> bool:
+    return any(child.tag in PROSE_TAGS - HEADINGS for child in node.children)
+
+
+def _is_section(node: Node) -> bool:
+    return _has_paragraphs(node) and (node.tag == "section" or node.children[0].tag in SUBHEADINGS)
+
+
+def _overrule_hints(siblings: list[Node]) -> None:
+    """Where an element stands and is built like a part of the running text, leave it to the wrapper's statistics."""
+    plain = ((at, node) for at, node in enumerate(siblings) if not node.is_chrome)
+    text = [at for at, node in plain if node.tag in PROSE_TAGS or _is_section(node)]
+    last_of_tag = {siblings[at].tag: at for at in text}
+    for at, node in enumerate(siblings if text else ()):
+        if node.hint is Hint.ONE_WORD:
+            is_amid_text = text[0] < at < text[-1] and (node.tag in PROSE_TAGS or _has_paragraphs(node))
+            node.is_chrome &= not (is_amid_text or _is_section(node))
+        elif node.hint is Hint.NAME:
+            node.is_chrome &= not (_is_section(node) and at < last_of_tag.get(node.tag, 0))
+        if not node.is_chrome:
+            node.label = node.label.removesuffix("!")
+
+
+def _unwrapped(node: Node) -> Node:
+    """A subheading in place of a container that holds nothing else."""
+    is_bare = node.tag in ("div", "header") and (not node.is_chrome or node.label == "header!")
+    return node.children[0] if is_bare and len(node.children) == 1 and node.children[0].tag in SUBHEADINGS else node
 
 
-def _settle(node: Node, page_chars: int) -> bool:
-    """Finish the labels now that the content is known. Returns whether the node holds a headline or ``main``."""
-    holds_headline = any([_settle(child, page_chars) for child in node.children]) or node.tag in ("h1", "main")
-    # A form around the whole page, or a class such as "sidebar-left", doesn't make chrome of the article within.
-    if node.is_chrome and holds_headline and node.tag in ("div", "section", "form") and 2 * _chars(node) > page_chars:
-        node.is_chrome = False
-    # Nameless containers are told apart by what they open with.
-    if node.label in ("div", "article", "td", "table", "tr") and node.children:
-        node.label = f"{node.label}:{node.children[0].label}"[:60]
-    node.label += "!" * node.is_chrome
-    return holds_headline
+def _settle(root: Node) -> None:
+    """Finish hints and labels, from the inside out, now that the content is known."""
+    nodes, chars, headed = list(root.walk()), {}, set()
+    page_chars = sum(len(node.text) for node in nodes)
+    for node in filter(lambda node: node.tag, reversed(nodes)):
+        chars[id(node)] = sum(len(child.text) or chars[id(child)] for child in node.children)
+        if node.tag in ("h1", "main") or not headed.isdisjoint(map(id, node.children)):
+            headed.add(id(node))
+            # A form around the whole page, or a class such as "sidebar-left", doesn't make chrome of the article.
+            node.is_chrome &= not (node.tag in ("div", "section", "form") and 2 * chars[id(node)] > page_chars)
+        if len(node.children) > 1:
+            node.children = list(map(_unwrapped, node.children))
+        if any(child.hint in (Hint.ONE_WORD, Hint.NAME) for child in node.children):
+            _overrule_hints(node.children)
+        # Nameless containers are told apart by what they open with.
+        if node.label in ("div", "article", "td", "table", "tr") and node.children:
+            opening = node.children[0].label
+            node.label += f":{xxh3_64_intdigest(opening.encode()) if ':' in opening else opening}"
+        node.label += "!" * node.is_chrome
 
 
 def parse(html: str) -> Node:
@@ -210,5 +266,5 @@ def parse(html: str) -> Node:
             builder.start(markup["tag"].lower(), markup["attributes"])
     builder.text(html[position:])
     builder.end_block()
-    _settle(builder.root, _chars(builder.root))
+    _settle(builder.root)
     return builder.root

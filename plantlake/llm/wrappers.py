@@ -9,7 +9,8 @@ A label occurs once among its siblings. Alignment therefore never backtracks, an
 statistics don't depend on the order of the pages.
 
 Labels that differ from page to page, such as ``div.post812``, would add terms without end. They are folded into
-one term under an alias, which takes over all their slots and statistics.
+one term under an alias, which takes over all their slots and statistics. So would the ways in which authors nest
+lists, quotations and boxes in their text. The rare ones become a single slot that matches anything.
 """
 
 from __future__ import annotations
@@ -24,14 +25,19 @@ from itertools import groupby
 
 from xxhash import xxh3_64_intdigest
 
-from plantlake.llm.markup import HEADINGS, TEXT, Node
+from plantlake.llm.markup import HEADINGS, PROSE_TAGS, TEXT, Node
 
 # Stands for a digest once two different ones were seen.
 VARIOUS = -1
+# The label of the blocks that a free slot matches.
+FREE_TEXT = "#any"
+ARTICLE_TAGS = ("article", "main")
 # So many different articles must all begin or end with a paragraph before it counts as the template's.
 _ENOUGH_STORIES = 5
 # So many one-off labels must share an alias before they are folded. In a crowd, recurring but rare ones are too.
 _ENOUGH_LABELS, _CROWD_OF_LABELS = 5, 100
+# Within running text, markup that fewer than one in so many articles have is their authors' and not the template's.
+_RARE_MARKUP = 100
 _GENERATED = re.compile(r"[a-z]*+\d++[a-z][a-z\d]*+|\d++", re.IGNORECASE)
 
 
@@ -76,22 +82,40 @@ def _aliases(siblings: Sequence[Node]) -> dict[str, list[str]]:
     return aliases
 
 
+def _free_blocks(element: Node) -> list[Node]:
+    """The blocks of an element that no term describes, without its chrome and its lists of links."""
+    blocks, linked_excess, pending = [], {}, [element]
+    for node in reversed(list(element.walk())):
+        inner = sum(linked_excess[id(child)] for child in node.children if not child.is_chrome)
+        linked_excess[id(node)] = 2 * node.link_chars - len(node.text) + inner
+    while pending:
+        node = pending.pop()
+        if node.text:
+            blocks.append(Node(FREE_TEXT, text=node.text))
+        elif not node.is_chrome and (linked_excess[id(node)] <= 0 or node.tag in PROSE_TAGS - {"ul", "ol"}):
+            pending += reversed(node.children)
+    return blocks
+
+
 @dataclass(eq=False, slots=True)
 class Term:
     """An element with the expression for its content, or a text slot. A wrapper is the term for ``body``.
 
     Neighbours with the same non-zero ``loop`` form one repeated group. ``wording`` is a digest of a slot's text,
     ``opening`` of its first block and ``closing`` of its last. ``stories`` are digests of the main text of a few
-    of the pages that have it. ``aliases`` are the labels that it may be folded into.
+    of the pages that have it. ``amid_text`` counts the occurrences that a paragraph follows. ``aliases`` are the
+    labels that it may be folded into. If it ``is_free``, anything may stand between its children.
     """
 
     label: str = "body"
     tag: str = "body"
     is_chrome: bool = False
     is_optional: bool = False
+    is_free: bool = False
     loop: int = 0
     occurrences: int = 0
     repeats: int = 0
+    amid_text: int = 0
     chars: int = 0
     link_chars: int = 0
     wording: int | None = None
@@ -124,8 +148,16 @@ class Term:
 
     def add_page(self, page: Node) -> None:
         """Generalise a wrapper so that it describes one more page."""
-        texts = defaultdict(list)
-        self._add_node(page, texts)
+        texts, pending = defaultdict(list), [(self, page)]
+        while pending:
+            term, node = pending.pop()
+            if node.label == TEXT:
+                term.chars += len(node.text)
+                term.link_chars += node.link_chars
+                texts[term].append(node.text)
+            else:
+                pending += reversed(term._add_content(node.children))
+            term.occurrences += 1
         story = _story_of(page)
         for slot, blocks in texts.items():
             slot._observe(_digest(*blocks), _digest(blocks[0]), _digest(blocks[-1]), [story])
@@ -135,46 +167,63 @@ class Term:
         self.opening, self.closing = _agreed(self.opening, opening), _agreed(self.closing, closing)
         self.stories = sorted({*self.stories, *stories})[:_ENOUGH_STORIES]
 
-    def _add_node(self, node: Node, texts: dict[Term, list[str]]) -> None:
-        if node.label == TEXT:
-            self.chars += len(node.text)
-            self.link_chars += node.link_chars
-            texts[self].append(node.text)
-        else:
-            met, aliases = set(), None
-            for term, child in zip(self._align(node.children), node.children):
-                if not term.occurrences:
-                    aliases = _aliases(node.children) if aliases is None else aliases
-                    term.aliases = aliases.get(child.label, [])
-                term.repeats += term in met
-                met.add(term)
-                term._add_node(child, texts)
-        self.occurrences += 1
+    def _add_content(self, nodes: list[Node]) -> list[tuple[Term, Node]]:
+        matched, met, aliases = list(zip(self._align(nodes), nodes)), set(), None
+        last_paragraph = next((at for at in reversed(range(len(nodes))) if nodes[at].label in ("p", TEXT)), 0)
+        for at, (term, node) in enumerate(matched):
+            if not term.occurrences:
+                aliases = _aliases(nodes) if aliases is None else aliases
+                term.aliases = aliases.get(node.label, [])
+            term.repeats += term in met
+            term.amid_text += at < last_paragraph
+            met.add(term)
+        return matched
 
     def add_wrapper(self, other: Term) -> None:
         """Generalise a wrapper so that it describes the pages of another one too."""
-        unrolled = [term for loop, group in other._groups() for term in group * (2 if loop else 1)]
-        for theirs, ours in dict(zip(unrolled, self._align(unrolled))).items():
-            ours.is_optional |= theirs.is_optional
-            ours.aliases = ours.aliases or theirs.aliases
-            ours.add_wrapper(theirs)
-        self.occurrences += other.occurrences
-        self.repeats += other.repeats
-        self.chars += other.chars
-        self.link_chars += other.link_chars
-        self._observe(other.wording, other.opening, other.closing, other.stories)
+        pending = [(self, other)]
+        while pending:
+            ours, theirs = pending.pop()
+            unrolled = [term for loop, group in theirs._groups() for term in group * (2 if loop else 1)]
+            for their_child, our_child in reversed(dict(zip(unrolled, ours._align(unrolled))).items()):
+                our_child.is_optional |= their_child.is_optional
+                our_child.aliases = our_child.aliases or their_child.aliases
+                pending.append((our_child, their_child))
+            ours.is_free |= theirs.is_free
+            for count in ("occurrences", "repeats", "amid_text", "chars", "link_chars"):
+                setattr(ours, count, getattr(ours, count) + getattr(theirs, count))
+            ours._observe(theirs.wording, theirs.opening, theirs.closing, theirs.stories)
 
     def fold(self) -> None:
-        """Join the terms that stand for one part of the template under labels that differ from page to page."""
-        for vagueness in range(2):
-            if renamed := dict(self._foldable(vagueness)):
-                for term, alias in renamed.items():
-                    term.label = alias
-                joined = Term()
-                joined.add_wrapper(self)
-                self.children = joined.children
-        for child in self.children:
-            child.fold()
+        """Join the terms whose labels differ from page to page, and leave the authors' rare markup to free slots."""
+        for term in self.walk():
+            for vagueness in range(2):
+                if renamed := dict(term._foldable(vagueness)):
+                    for child, alias in renamed.items():
+                        child.label = alias
+                    joined = Term()
+                    joined.add_wrapper(term)
+                    term.children = joined.children
+        self._free_rare_markup()
+
+    def _holds_running_text(self) -> bool:
+        slots = (slot for child in self.children if child.tag in ("p", "h1") for slot in child.children)
+        return self.tag == "article" or any(slot.wording == VARIOUS for slot in slots)
+
+    def _free_rare_markup(self) -> None:
+        """What holds fixed text, a headline or an article tells something about the template, however rare it is."""
+        telling = set()
+        for term in reversed(list(self.walk())):
+            if term.is_constant or term.tag in ("h1", *ARTICLE_TAGS) or not telling.isdisjoint(term.children):
+                telling.add(term)
+        pending = [(self, None)]
+        while pending:
+            term, rare = pending.pop()
+            if term.tag in ARTICLE_TAGS or rare is None:
+                rare = (term.occurrences - term.repeats) // _RARE_MARKUP if term._holds_running_text() else None
+            kept = [child for child in term.children if child in telling or child.occurrences > (rare or 0)]
+            term.children, term.is_free = kept, term.is_free or len(kept) < len(term.children)
+            pending += [(child, rare) for child in kept]
 
     def _foldable(self, vagueness: int) -> Iterator[tuple[Term, str]]:
         labels, by_alias = {child.label for child in self.children}, defaultdict(list)
@@ -187,23 +236,30 @@ class Term:
             if alias in labels or len(rare) >= _ENOUGH_LABELS:
                 yield from ((term, alias) for term in rare)
 
-    def relabel(self, node: Node) -> None:
-        """Give the elements of a page whose labels were folded the aliases by which this wrapper knows them."""
-        terms = {child.label: child for child in self.children}
-        aliases = {} if all(child.label in terms for child in node.children) else _aliases(node.children)
-        for child in node.children:
-            if known := [label for label in (child.label, *aliases.get(child.label, ())) if label in terms]:
-                child.label = known[0]
-                terms[child.label].relabel(child)
+    def relabel(self, page: Node) -> None:
+        """Rewrite a page as this wrapper knows it: folded labels as their aliases, free content as bare blocks."""
+        pending = [(self, page)]
+        while pending:
+            term, node = pending.pop()
+            terms, content = {child.label: child for child in term.children}, []
+            aliases = {} if all(child.label in terms for child in node.children) else _aliases(node.children)
+            for child in node.children:
+                if known := [label for label in (child.label, *aliases.get(child.label, ())) if label in terms]:
+                    child.label = known[0]
+                    pending.append((terms[child.label], child))
+                content += _free_blocks(child) if term.is_free and not known else [child]
+            node.children = content
 
     def _align(self, tokens: Iterable[Node | Term]) -> list[Term]:
         """The child that each token matches, once all mismatches are resolved."""
         labels, matched, cursor = [child.label for child in self.children], [], -1
+        known = set(labels)
         for token in tokens:
-            if token.label not in labels:
+            if token.label not in known:
+                known.add(token.label)
                 labels.insert(cursor + 1, token.label)
                 self._insert(cursor + 1, token)
-            position = labels.index(token.label)
+            position = cursor + 1 if labels[cursor + 1 : cursor + 2] == [token.label] else labels.index(token.label)
             if position <= cursor:
                 self._repeat(position, cursor)
             else:
@@ -217,7 +273,7 @@ class Term:
         around = [child.loop for child in self.children[max(position - 1, 0) : position + 1]]
         loop = around[0] if len(around) == 2 and around[0] == around[1] else 0
         is_optional = bool(self.occurrences or loop)
-        self.children.insert(position, Term(token.label, token.tag, token.is_chrome, is_optional, loop))
+        self.children.insert(position, Term(token.label, token.tag, token.is_chrome, is_optional, loop=loop))
 
     def _repeat(self, first: int, last: int) -> None:
         """Allow a step back from one child to another, by one repeated group that absorbs any that it touches."""
@@ -235,25 +291,27 @@ class Term:
 
     def __str__(self) -> str:
         """The expression, such as ``<ul>(<li>#text</li>)+</ul>(<p>#constant</p>)?``."""
-        groups = ((loop, "".join(map(str, group))) for loop, group in self._groups())
-        content = "".join(f"({group})+" if loop else group for loop, group in groups)
-        slot = "#constant" if self.is_constant else TEXT
-        whole = slot if self.label == TEXT else f"<{self.label}>{content}</{self.tag}>"
-        return f"({whole})?" if self.is_optional else whole
+        shown = {}
+        for term in reversed(list(self.walk())):
+            groups = ((loop, "".join(map(shown.pop, group))) for loop, group in term._groups())
+            content = "".join(f"({group})+" if loop else group for loop, group in groups) + FREE_TEXT * term.is_free
+            slot = "#constant" if term.is_constant else TEXT
+            whole = slot if term.label == TEXT else f"<{term.label}>{content}</{term.tag}>"
+            shown[term] = f"({whole})?" if term.is_optional else whole
+        return shown[self]
 
     def pack(self) -> bytes:
-        """A compact form for storing in a column."""
-        as_list = json.dumps(self, default=lambda term: [getattr(term, name) for name in Term.__slots__])
-        return zlib.compress(as_list.encode())
+        """A compact form for storing in a column: all terms in order, each with the number of its children."""
+        rows = [[*(getattr(term, name) for name in Term.__slots__[:-1]), len(term.children)] for term in self.walk()]
+        return zlib.compress(json.dumps(rows).encode())
 
     @staticmethod
     def unpack(packed: bytes) -> Term:
         """The wrapper that ``pack`` was called on."""
-
-        def restore(values: list) -> Term:
-            return Term(*values[:-1], children=list(map(restore, values[-1])))
-
-        return restore(json.loads(zlib.decompress(packed)))
+        built = []
+        for *values, children in reversed(json.loads(zlib.decompress(packed))):
+            built.append(Term(*values, children=[built.pop() for _ in range(children)]))
+        return built[0]
 
 
 def _make_optional(terms: Iterable[Term]) -> None:

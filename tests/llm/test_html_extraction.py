@@ -17,7 +17,7 @@ from tests.support import values
 # Site layouts. {title} and {body} are the article; every other slot is filled differently on each page.
 LAYOUTS = {
     "semantic": """<header><h1>The Site</h1><nav>{links}</nav></header><div class="cookie-notice">We use cookies.</div>
-        <main><article><header><h1>{title}</h1><p>{short}</p></header>{body}<aside>{long}</aside>
+        <main><article><header><h1>{title}</h1><ul>{links}</ul></header>{body}<aside>{long}</aside>
         <div class="ad-slot">{short}</div><form><p>{short}</p><button>Send</button></form></article>
         <section id="comments">{comments}</section></main><footer>{short}</footer>""",
     "classes": """<div id="top"><ul class="menu">{links}</ul></div><div class="page with-sidebar"><div class="post-{n}">
@@ -46,6 +46,10 @@ LAYOUTS = {
         <div class="row"><div class="col-8"><h1>{title}</h1>{body}</div><div class="col-4"><p>{long}</p></div></div>""",
     "lesser headline": """<div id="k1"><h1>The Site</h1></div>
         <div id="k2"><h2>{title}</h2><div class="entry share-enabled">{body}</div></div><div id="k3">{legal}</div>""",
+    "comments in another language": """<main><h1>{title}</h1>{body}<section class="kommentare"><h2>Kommentare</h2>
+        <ul><li>{long}<li>{short}<li>{long} {long}</ul></section></main>""",
+    "signed posts without a heading": """<article><h1>{title}</h1>{body}
+        <div class="k2"><ol><li><b>{n}</b><p>{long}</p><li><b>{n}</b><p>{short}</p></ol></div></article>""",
     "custom and inline elements": """<site-header>{short}</site-header>
         <story-view><div><h1>{title}<a hidden href="#">link</a></h1><span class="share">Share {n}</span>{body}
         <amp-ad>{short}</amp-ad><a class="ad" href="/buy">{long}</a></div></story-view>""",
@@ -161,17 +165,62 @@ def test_copies_of_one_article_do_not_make_it_part_of_the_template():
         "<p>{0}</p><p><a href='/'>{1}</a></p><p><a href='/'>{1}</a> or <a href='/'>{0}</a></p>",
         "<p>{0}</p><p>The same line.</p><p>{1}</p><pre>code <span class='comment'>remark</span></pre>",
         "<p>{0} {0} {0}</p>" + "<div class='k'><h2>{0}</h2><p>{1}</p><div class='ad'>Advert</div></div>" * 2,
+        "<header><h1>{2}</h1><p>{1}</p></header><p>{0}</p>",
+        "<div class='k'><h1>{2}</h1><p>{1}</p><div class='k1'>Advert</div></div><p>{0} {0} {0}</p><p>{0} {0} {0}</p>",
+        "<p>{0}</p><div class='section' id='binary-search'><h2>{1}</h2><p>{0}</p></div>",
+        "<p>{0}</p><section class='side-effects'><h2>Side effects</h2><p>{1}</p></section>",
+        "<p>{0}</p><div class='social-history'><p>{1}</p></div><p>{0}</p>",
+        "<section id='discussion'><h2>Discussion</h2><p>{0}</p></section><section><h2>End</h2><p>{1}</p></section>",
+        "<p>{0}</p><h2 class='sub'>Ingredients</h2><ul><li>{1}<li>{0}</ul><div><h3>Method</h3></div><p>{1}</p>",
+        "<p>{0}</p><section class='k'><h2>All the ingredients you need</h2><ul><li>{1}<li>{0}</ul></section>",
+    ],
+    ids=[
+        *("fixed outline", "a section about comments", "linked words", "a repeated line", "sections with adverts"),
+        *("lead in a header", "lead in a box", "telling id", "telling class", "telling class amid the text"),
+        *("telling name among sections", "fixed subheadings with classes", "a closing list"),
     ],
-    ids=["fixed outline", "a section about comments", "linked words", "a repeated line", "sections with adverts"],
 )
 def test_an_article_keeps_what_only_resembles_the_template(article):
-    pages = [f"<article><h1>{{2}}</h1>{article}</article>".format(*made_up_words(3, page)) for page in range(8)]
+    headed = article if "<h1>" in article else f"<h1>{{2}}</h1>{article}"
+    pages = [f"<article>{headed}</article>".format(*made_up_words(3, page)) for page in range(8)]
     reader = ArticleReader(wrapper_of(*pages))
     for html in pages:
         blocks = re.split("<[^>]*>", re.sub(r"</?(a|span)\b[^>]*>|Advert", "", html))
         assert reader.read(parse(html)) == list(filter(None, blocks))
 
 
+@pytest.mark.parametrize(("labels", "depth"), [(400, 50), (510, 50), (3, 5000)])
+def test_neither_many_labels_nor_depth_change_the_text(labels, depth):
+    menu = "".join(f"<li class='{word}'><a href='/'>{word}</a>" for word in made_up_words(labels, "menu"))
+    story = "<div class='k1'><p>{short}</p></div><div class='k2'><h1>{title}</h1>{body}</div>"
+    pages = dict(site(f"<ul>{menu}</ul>{'<div>' * depth}{story}"))
+    wrapper = Term()
+    wrapper.add_wrapper(Term.unpack(wrapper_of(*pages).pack()))
+    wrapper.fold()
+    reader = ArticleReader(wrapper)
+    assert ["\n\n".join(reader.read(parse(html))) for html in pages] == list(pages.values()) and str(wrapper)
+
+
+def test_freely_nested_articles_are_read_whole_through_a_wrapper_that_stops_growing():
+    draw, words = random.Random(1), iter(made_up_words(200_000, "nested"))
+
+    def content(depth):
+        if depth == 6 or draw.random() < 0.35:
+            return f"<p>{next(words)}</p>"
+        tag = draw.choice(["div", "section", "blockquote", "figure", "details"])
+        return f"<{tag}>{''.join(content(depth + 1) for _ in range(draw.randrange(1, 3)))}</{tag}>"
+
+    articles = [f"<h1>{next(words)}</h1>{content(0)}{content(0)}{content(0)}" for _ in range(3200)]
+    pages, sizes = [f"<div>Site</div><article>{body}<div class='k'>Sign up!</div></article>" for body in articles], []
+    for count in (50, 800, 3200):
+        wrapper = wrapper_of(*pages[:count])
+        wrapper.fold()
+        sizes.append(len(list(wrapper.walk())))
+        reader = ArticleReader(wrapper)
+        assert all(reader.read(parse(html)) == re.findall(r"\bw\w+", html) for html in pages[:count])
+    assert sizes[2] < 1.2 * sizes[1] < 1000
+
+
 def test_a_few_articles_that_end_alike_keep_their_ending():
     pages = [f"<article><h1>Story {number % 4}</h1><p>Told</p><p>The end</p></article>" for number in range(40)]
     assert ArticleReader(wrapper_of(*pages)).read(parse(pages[0])) == ["Story 0", "Told", "The end"]
