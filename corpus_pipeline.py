@@ -15,7 +15,7 @@ from plantlake.llm.language_id import fit_language_model, identify_language
 from plantlake.llm.near_duplicates import drop_near_duplicates
 from plantlake.llm.piece_encoding import encode_pieces
 from plantlake.llm.secret_examples import starter_findings
-from plantlake.llm.secret_scan import fit_secret_forest, scan_secrets
+from plantlake.llm.secret_scan import fit_secret_model, scan_secrets
 from plantlake.sources.warehouse import Warehouse
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -26,7 +26,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Keep the documents that are more likely than not in one of the languages that the labelled ones teach.
 
     Null texts and texts without a letter go, and so does everything if no document has a ``lang``. A null
-    ``lang`` is filled with the prediction. Repeated rows share their fate.
+    ``lang`` is filled with the prediction. Texts are judged whole, however long. One that fits two languages
+    equally well is at most half likely in either, and stays only at exactly a half. Repeated rows share their fate.
     """
     model = fit_language_model(docs, tokenizer_file(PIECE_MODEL))
     known = identify_language(docs.select(*COLUMNS), model).where(F.col("score") >= MIN_LANGUAGE_SCORE)
@@ -34,25 +35,41 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of exact and near copies, keep the one with the smallest id, once. Rows without words or id have no copies."""
+    """Of exact and near copies, keep the one with the smallest id.
+
+    Texts are compared whole, however long, and a similarity of exactly 0.75 links them. Of rows that repeat a kept
+    id, one stays. Rows with a null or empty text or without an id have no copies, and all stay.
+    """
     return drop_near_duplicates(docs.select(*COLUMNS))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row that repeats ten consecutive words of a benchmark item. Null and empty texts stay."""
+    """Drop every row that repeats ten consecutive words of a benchmark item, or all of a shorter one.
+
+    Texts are scanned to their end, however long. Null and empty texts stay. Each row is judged alone, so nothing
+    ties and repeated rows share their fate.
+    """
     scanned = find_benchmark_overlap(docs.select(*COLUMNS), BENCHMARK.read(spark, sf_dir))
     return scanned.where("n_hit = 0").select(*COLUMNS)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by a marker and correct ``n_chars``. Every row stays, and clean ones are unchanged."""
-    scanned = scan_secrets(docs.select(*COLUMNS), fit_secret_forest(starter_findings(spark)), path="source")
+    """Replace credentials by a marker and correct ``n_chars``. Every row stays, repeated ones too.
+
+    Texts are scanned to their end, however long. Clean, null and empty ones are unchanged, and so is a candidate on
+    which the trees' vote is tied.
+    """
+    scanned = scan_secrets(docs.select(*COLUMNS), fit_secret_model(starter_findings(spark)), path="source")
     n_chars = F.when(F.size("secrets") > 0, F.length("redacted")).otherwise(F.col("n_chars"))
     return scanned.withColumns({"text": F.col("redacted"), "n_chars": n_chars}).select(*COLUMNS)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each row's text by its piece ids and runner-up segmentations. Null and empty texts have no ids."""
+    """Replace each row's text by its piece ids and runner-up segmentations.
+
+    Texts are encoded whole, however long. Null and empty ones have no ids. Repeated rows stay, and equal texts get
+    equal ids even where segmentations tie.
+    """
     return encode_pieces(docs.select(*COLUMNS), tokenizer_file(PIECE_MODEL)).drop("text")
 
 
@@ -65,17 +82,26 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 ]
 
 
+def _input_version(spark: SparkSession, sf_dir: str) -> int:
+    """A digest of the input files' paths, sizes and times. None is opened."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = reader.load([DOCUMENTS.path(sf_dir), BENCHMARK.path(sf_dir)])
+    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0] or 0
+
+
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply all stages to ``documents``. Each is stored as Parquet and read again, which also cuts the lineage.
 
     The tables go to ``output_dir``, by default a new folder under ``spark.checkpoint.dir``. Run again with the
-    same folders after a stop, it continues with the first unfinished stage.
+    same folders after a stop, it continues with the first unfinished stage. If any input file has changed since,
+    it starts over.
     """
     warehouse, docs, redo = Warehouse(spark, output_dir), DOCUMENTS.read(spark, sf_dir), False
+    version = _input_version(spark, sf_dir)
     for name, stage in STAGES:
-        if redo := redo or warehouse.progress(name) != str(sf_dir):
+        if redo := redo or warehouse.progress(name) != version:
             with warehouse.change() as change:
                 change.replace(name, stage(spark, docs, sf_dir))
-                change.record(name, str(sf_dir))
+                change.record(name, version)
         docs = warehouse.read(name)
     return docs

@@ -16,10 +16,11 @@ from plantlake.llm.near_duplicates import near_duplicate_components
 from plantlake.llm.periodic_runs import find_periodic_runs
 from plantlake.llm.piece_encoding import encode_pieces
 from plantlake.llm.secret_examples import starter_findings
-from plantlake.llm.secret_scan import fit_secret_forest, scan_secrets
+from plantlake.llm.secret_scan import fit_secret_model, scan_secrets
 from plantlake.llm.token_counts import count_tokens, word_pieces_of
 from plantlake.llm.token_store import read_token_store, write_token_store
-from plantlake.llm.url_filter import UrlRule, fit_url_model, judge_urls, label_by_host_words
+from plantlake.llm.url_examples import starter_urls
+from plantlake.llm.url_filter import UrlRule, fit_url_model, judge_urls
 from plantlake.llm.whitening import whiten
 from plantlake.sources.checkpoints import shared_folder
 
@@ -43,8 +44,8 @@ def secret_findings(spark: SparkSession, input_dir: str, reviewed: DataFrame | N
 
     The forest learns from ``reviewed`` findings if there are any, else from the generated starter set.
     """
-    forest = fit_secret_forest(starter_findings(spark) if reviewed is None else reviewed)
-    return scan_secrets(DOCUMENTS.read(spark, input_dir), forest, path="source").select(
+    model = fit_secret_model(starter_findings(spark) if reviewed is None else reviewed)
+    return scan_secrets(DOCUMENTS.read(spark, input_dir), model, path="source").select(
         "doc_id",
         "n_candidates",
         F.size("secrets").cast("long").alias("n_secrets"),
@@ -111,10 +112,10 @@ def url_verdicts(
 ) -> DataFrame:
     """Allow or block every crawled page by its URL: by the rules where one fits, else by boosted trees.
 
-    The trees learn from ``reviewed`` URLs if there are any, else from the crawl's own, labelled by their hosts' words.
+    The trees learn from ``reviewed`` URLs if there are any, else from the generated starter set.
     """
     pages = PAGES.read(spark, input_dir)
-    model = fit_url_model(label_by_host_words(pages) if reviewed is None else reviewed)
+    model = fit_url_model(starter_urls(spark) if reviewed is None else reviewed)
     return judge_urls(pages, rules, model).select("page_id", "host", "path", "rule", "verdict", "block_score")
 
 

@@ -1,92 +1,119 @@
 """Labelled findings to train the secret scan on until a team has reviewed findings of its own.
 
 They are generated from the ways in which credentials and their look-alikes are written. None is a real credential.
+Names, their spellings and the syntax around them are combined freely, so that no single form can be learnt by heart.
 """
 
 import string
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantlake.functions.logic import first_that_applies
+from plantlake.llm.draws import SYLLABLES, by_turns, either, joined, number, one_of
 from plantlake.llm.secret_scan import DICTIONARY, ISSUER_PREFIXES
 
 _HEX = string.hexdigits[:16]
 _BASE62 = string.ascii_letters + string.digits
-_SYLLABLES = [consonant + vowel for consonant in "b ch d g k l m n p r s st t th v w".split() for vowel in "aeiou"]
-
-_CREDENTIAL_NAMES = "token api_key apiKey secret client_secret access_token password db_passwd auth AWS_SECRET_KEY"
-_HARMLESS_NAMES = "sha256 sha1 md5 checksum commit etag integrity request_id uuid version public_key"
-_SETTING_NAMES = "name title class host href src value mode region"
-_ASSIGNMENTS = [' = "', '="', ": ", '": "', "=", " = '", " is ", " ", " = ", "' => '"]
-_PROSE = ["", "see ", "as shown in ", "and then the ", "note: ", "it was ", "("]
-_AFTER = ["", '"', '",', " and so on", ".", ")", " # for example"]
+_WORD_PARTS = SYLLABLES + "a e in on er en an re es ed ing tion nd nt ly ble sch ch ung qu ou x y f".split()
+
+# The heart of a setting's name, by what its value is.
+_NAMES = {
+    "credential": """token secret password passwd pass pwd pw passphrase key api_key access_key secret_key private_key
+        auth credential credentials signing_key""",
+    "harmless": """sha256 sha1 md5 hash checksum digest commit revision etag integrity fingerprint id uuid guid version
+        public_key cache_key""",
+    "setting": "name title class host href src value mode region label file url path type user bucket code",
+}
+# How the name of a credential becomes that of something harmless.
+_DEFUSED = "%_id %_hash %_name dummy_% fake_% mock_% example_% sample_%".split()
+# Words before and after that heart, which say nothing about the value.
+_OWNERS = [""] * 8 + [f"{owner}_" for owner in "db app client service admin mail store backup cloud web x".split()]
+_VARIANTS = [""] * 12 + [f"_{variant}" for variant in "base production live 2 old base_staging main_eu".split()]
+# What stands before a value; the percent sign is its name.
+_SYNTAX = [
+    *('% = "', '%="', "% = '", "% = ", "%=", "%=", "export %=", "%: ", "%: '", '"%": "', "'%' => '", '% := "'),
+    *("<%>", "--% ", "--%=", "?%=", "the % is ", '%("', "% ", '% "', "('%', '"),
+]
+_LOGINS = ["https://%:", "%://%:", "%://%:", "%://admin:", "%://:", "% -u %:", "--user %:"]
+_SCHEMES = ["Authorization: Bearer ", "Authorization: Basic ", "Authorization: Token ", "Bearer "]
+_PROSE = ["", "", "", "see ", "as shown in ", "and then the ", "note: ", "it was ", "("]
+_AFTER = ["", '"', '",', " and so on", ".", ")", " # for example", "</item>"]
 _PATHS = ["", "crawl", "forum/thread", "src/app.py", ".env", "config/app.yaml", "docs/setup.md", "tests/test_app.py"]
 
 
-def _number(purpose: str | Column, bound: int) -> Column:
-    return F.pmod(F.xxhash64("id", F.lit(purpose)), F.lit(bound)).cast("int")
-
-
-def _one_of(purpose: str | Column, options: Sequence[str]) -> Column:
-    return F.split(F.lit("\0".join(options)), "\0")[_number(purpose, len(options))]
-
-
-def _joined(parts: Sequence[str], fewest: int, most: int, separator: str = "") -> Column:
-    positions = F.sequence(F.lit(1), fewest + _number("length", most - fewest + 1))
-    return F.array_join(F.transform(positions, lambda position: _one_of(position, parts)), separator)
-
-
-def _either(purpose: str, *options: Column) -> Column:
-    return F.array(*options)[_number(purpose, len(options))]
-
-
 def _any_case(text: Column) -> Column:
-    return _either("case", text, F.upper(text), F.initcap(text))
-
-
-def _named(names: str) -> Column:
-    return F.concat(_one_of("lead", _PROSE), _one_of("name", names.split()), _one_of("sign", _ASSIGNMENTS))
-
-
-def starter_findings(spark: SparkSession, count: int = 6000) -> DataFrame:
-    """So many labelled findings, the same in every run, with the columns that ``fit_secret_forest`` takes."""
-    credential, prose, path = _named(_CREDENTIAL_NAMES), _one_of("lead", _PROSE), _one_of("path", _PATHS)
-    unsuspicious = _either("context", prose, _named(_HARMLESS_NAMES), _named(_SETTING_NAMES))
-    anywhere = _either("place", credential, unsuspicious)
-
-    hexadecimal = _any_case(_joined(_HEX, 20, 64))
-    random = _either("alphabet", _joined(_BASE62, 16, 64), _joined(_BASE62 + "+/", 24, 88), hexadecimal)
-    issued = F.concat(_one_of("issuer", ISSUER_PREFIXES), _any_case(_joined(_BASE62 + "-", 16, 60)))
-    key_block = F.format_string("-----BEGIN PRIVATE KEY-----\n%s\n-----END PRIVATE KEY-----", _joined(_BASE62, 20, 400))
-    word = _any_case(_joined(_SYLLABLES + list(string.ascii_lowercase), 5, 16))
-    memorable = F.concat(F.initcap(_joined(_SYLLABLES, 2, 5)), _joined(string.digits + "!", 3, 5))
-    password = _either("style", _joined(_BASE62 + string.digits + "!#$%*", 9, 24), memorable)
-    phrase = F.replace(_any_case(_joined(DICTIONARY, 2, 5, " ")), F.lit(" "), _one_of("glue", ["", "_", "-", "/", "."]))
-    placeholder = F.replace(_one_of("frame", ["%", "%2", "<%>", "${%}"]), F.lit("%"), phrase)
-    blank = F.repeat(_one_of("mark", "xX0*"), 8 + _number("length", 40))
-    uuid = F.regexp_replace(_joined(_HEX, 32, 32), "(.{8})(.{4})(.{4})(.{4})(.{12})", "$1-$2-$3-$4-$5")
-    expression = F.concat(_joined(DICTIONARY, 1, 3, "."), _one_of("call", ["[0]", "(32", "256(data", "_v2", "64(x"]))
-    date = F.regexp_replace(_joined(string.digits, 6, 6), "(..)(..)(..)", "20$1-$2-$3")
+    return either("case", text, F.upper(text), F.initcap(text))
+
+
+def _filled(frames: list[str], content: Column) -> Column:
+    return F.replace(one_of("frame", frames), F.lit("%"), content)
+
+
+def _assignment(name: Column) -> Column:
+    camel = F.replace(F.initcap(F.translate(name, "_", " ")), F.lit(" "))
+    spelt = either("spelling", name, name, F.upper(name), F.upper(name), camel, F.translate(name, "_", "-"))
+    return F.concat(one_of("lead", _PROSE), _filled(_SYNTAX, spelt))
+
+
+def _ingredients() -> dict[str, Column]:
+    owner, variant = one_of("owner", _OWNERS), one_of("variant", _VARIANTS)
+    hearts = {kind: one_of("name", names.split()) for kind, names in _NAMES.items()}
+    hearts["setting"] = either("coined", hearts["setting"], joined(SYLLABLES, 2, 3, purpose="setting"))
+    hearts["defused"] = F.replace(one_of("defusal", _DEFUSED), F.lit("%"), hearts["credential"])
+    return {
+        **{kind: F.concat(owner, heart, variant) for kind, heart in hearts.items()},
+        "hexadecimal": joined(_HEX, 20, 64),
+        "base62": joined(_BASE62, 16, 64),
+        "base64": F.concat(joined(_BASE62 + "+/", 12, 88), one_of("padding", ["", "=", "=="])),
+        "letters": joined(string.ascii_lowercase, 10, 20),
+        "word": joined(_WORD_PARTS, 6, 16),
+        "short_word": joined(SYLLABLES, 2, 5, purpose="short"),
+        "phrase": joined(DICTIONARY, 1, 5, " "),
+        "issuer": joined(string.ascii_lowercase, 2, 7, purpose="issuer"),
+    }
+
+
+def starter_findings(spark: SparkSession, count: int = 9000) -> DataFrame:
+    """So many labelled findings, the same in every run, with the columns that ``fit_secret_model`` takes."""
+    named = spark.range(count, numPartitions=1).withColumns(_ingredients())
+    drawn = named.withColumns({kind: _assignment(F.col(kind)) for kind in (*_NAMES, "defused")})
+    credential, path = drawn.credential, one_of("path", _PATHS)
+    prose = either("sentence", one_of("lead", _PROSE), F.concat("short_word", one_of("gap", [" ", " ", ", ", ". "])))
+    unsuspicious = either("context", prose, drawn.harmless, drawn.setting)
+    login = _filled(_LOGINS, drawn.short_word)
+
+    random = either("alphabet", drawn.base62, drawn.base64, _any_case(drawn.hexadecimal))
+    known = F.concat(one_of("issuer", ISSUER_PREFIXES), _any_case(drawn.base62))
+    unknown = F.concat("issuer", one_of("kind", ["_", "_", "-", "_live_", "_v1_", "_pat_"]), joined(_BASE62, 20, 64))
+    key_block = F.format_string("-----BEGIN PRIVATE KEY-----\n%s\n-----END PRIVATE KEY-----", joined(_BASE62, 20, 400))
+    memorable = F.concat(F.initcap("short_word"), joined(string.digits + "!", 3, 5))
+    password = either("style", joined(_BASE62 + "0123456789!#$%*", 8, 24), joined(_BASE62, 8, 16), memorable)
+    phrase = F.replace(_any_case(drawn.phrase), F.lit(" "), one_of("glue", ["", "_", "-", "/", "."]))
+    placeholder = F.replace(one_of("brackets", ["%", "%", "%2", "<%>", "${%}"]), F.lit("%"), phrase)
+    blank = F.repeat(one_of("mark", "xX0*"), 8 + number("length", 40))
+    uuid = F.regexp_replace(joined(_HEX, 32, 32), "(.{8})(.{4})(.{4})(.{4})(.{12})", "$1-$2-$3-$4-$5")
+    variable = either("variable", joined(DICTIONARY, 1, 3, "."), drawn.short_word)
+    expression = F.concat(variable, one_of("call", ["[0]", "[12]", "(32", "256(data", "_v2", "64(x"]))
+    date = F.regexp_replace(joined(string.digits, 6, 6), "(..)(..)(..)", "20$1-$2-$3")
 
     kinds = [
         (True, random, credential, path),
-        (True, hexadecimal, credential, path),
-        (True, random, _one_of("lead", ["Authorization: Bearer ", "https://deploy:", "X-Api-Key: "]), path),
-        (True, _either("form", issued, issued, key_block), unsuspicious, path),
-        (True, issued, anywhere, path),
-        (True, password, _either("place", credential, credential, F.lit("postgres://admin:")), path),
-        (False, random, unsuspicious, _either("file", path, path, F.lit("package-lock.json"))),
-        (False, random, _named("dummy_token fake_key mock_secret"), F.lit("tests/fixtures.py")),
-        (False, _either("form", uuid, _joined(string.digits, 8, 24), memorable), unsuspicious, path),
-        (False, _either("form", placeholder, placeholder, blank), credential, path),
-        (False, _either("form", placeholder, blank), anywhere, path),
-        (False, word, anywhere, path),
-        (False, _either("form", expression, expression, date), credential, path),
+        (True, _any_case(drawn.hexadecimal), credential, path),
+        *[(True, password, credential, path)] * 2,
+        (True, drawn.letters, either("place", credential, credential, login), path),
+        (True, either("form", password, random), login, path),
+        (True, either("form", random, drawn.base64), one_of("scheme", _SCHEMES), path),
+        (True, either("form", known, known, key_block), unsuspicious, path),
+        (True, unknown, either("place", prose, prose, drawn.setting, credential), path),
+        (False, random, unsuspicious, path),
+        (False, random, unsuspicious, either("file", path, "package-lock.json")),
+        (False, random, drawn.defused, either("file", path, "tests/fixtures.py")),
+        (False, either("form", uuid, joined(string.digits, 8, 24), memorable), unsuspicious, path),
+        (False, either("form", placeholder, placeholder, blank), either("place", credential, credential, login), path),
+        (False, either("form", placeholder, placeholder, blank), unsuspicious, path),
+        (False, _any_case(drawn.word), either("place", prose, unsuspicious, "the key is ", "a token "), path),
+        (False, either("form", drawn.word, drawn.letters), unsuspicious, path),
+        (False, either("form", expression, expression, date), credential, path),
     ]
-    names = ("is_secret", "value", "before", "path")
-    findings = [F.struct(*(F.lit(part).alias(name) for part, name in zip(kind, names))) for kind in kinds]
-    finding = first_that_applies((F.col("id") % len(kinds) == kind, found) for kind, found in enumerate(findings))
-    after = _one_of("after", _AFTER).alias("after")
-    return spark.range(count, numPartitions=1).select(F.inline(F.array(finding)), after)
+    findings = by_turns(drawn, ("is_secret", "value", "before", "path"), kinds)
+    return findings.withColumn("after", one_of("after", _AFTER)).drop("id")

@@ -2,11 +2,14 @@
 
 One generous pattern finds everything that could be a key, token or password. Most of that is a checksum, an
 identifier, a placeholder or just a long word, and a random forest trained on labelled findings removes those
-(Saha et al., "Secrets in source code: reducing false positives using machine learning", 2020).
+(Saha et al., "Secrets in source code: reducing false positives using machine learning", 2020). What the words
+around a candidate say about it is learnt from the same findings.
 Scanning, scoring and redacting are Spark SQL expressions on one row, so nothing is shuffled.
 """
 
 import string
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import Column, DataFrame
@@ -14,24 +17,33 @@ from pyspark.sql import functions as F
 
 from plantlake.llm.characters import entropy, share_of
 from plantlake.llm.columns import let, text_or_empty, with_fields, with_rows
-from plantlake.llm.trees import Ensemble, feature_array, fit_ensemble
+from plantlake.llm.trees import Ensemble, feature_array, fit_ensemble, training_sample
+from plantlake.llm.word_weights import WordWeights, fit_word_weights, words_in
+from plantlake.sources.checkpoints import materialize
 
 _KEY_CHARACTER = "[A-Za-z0-9+/_-]"
-_CREDENTIAL_WORD = "secret|token|password|passwd|passphrase|pwd|key|credential|auth|bearer"
+_CREDENTIAL_WORD = "secret|token|password|passwd|passphrase|pass|pwd|key|credential|auth|bearer"
 _PADDING = r"[ \t]{0,60}"
 _KEY_TITLE = "[A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
 # A key whose closing line was cut off ends with its last line of base 64.
 _PRIVATE_KEY = rf"-----BEGIN {_KEY_TITLE}(?:(?:[^-]++|-(?!----))*+-----END {_KEY_TITLE}|(?:\s++[\w+/=]{{16,}}+)++)"
-_QUOTED_VALUE = rf"""(?<=["'])(?<=[=:]>?{_PADDING}["'])[^\s"']{{8,}}+(?=["'])"""
+_QUOTED_VALUE = rf"""(?<=["'])(?<=[=:(,]>?{_PADDING}["'])[^\s"']{{8,}}+(?=["'])"""
 _URL_PASSWORD = r"(?<=://[^\s/:@]{0,64}:)[^\s/@]{6,}+(?=@)"
 _BARE_VALUE = r"""(?<=\w=)[^\s"'&,;]{8,}+"""
 _LONG_RUN = rf"{_KEY_CHARACTER}{{16,}}+(?:\.{_KEY_CHARACTER}{{8,}}+){{0,2}}={{0,2}}"
-_ADJOINING_VALUE = rf"""(?<=["':=])(?:{_QUOTED_VALUE}|{_URL_PASSWORD}|{_BARE_VALUE})"""
-# After a space, a short value must have a digit and follow a credential's name, or every word would be a candidate.
-_NAME = rf"""(?i:(?:{_CREDENTIAL_WORD})(?:["']?{_PADDING}[=:][=>]?| is)|-(?:{_CREDENTIAL_WORD}))"""
-_SPACED_VALUE = rf"""(?<=[ \t])(?=\S{{8}})(?=[^\s\d]*+\d)(?<={_NAME}{_PADDING})[^\s"',;]{{7,}}[^\s"',;.)]"""
+_LOGIN_PASSWORD = r"""(?<=(?:-u|--user)[ =]["']?[\w.@-]{1,64}:)[^\s"']{6,}+"""
+_ELEMENT_VALUE = r"(?<=\w{3}>)[^\s<>]{6,}+(?=</)"
+_ADJOINING = "|".join([_QUOTED_VALUE, _URL_PASSWORD, _LOGIN_PASSWORD, _ELEMENT_VALUE, _BARE_VALUE])
+_ADJOINING_VALUE = rf"""(?<=["':=>])(?:{_ADJOINING})"""
+# After a space, a short value must follow a credential's name or scheme and look unlike a word of the sentence.
+_NAME = rf"""(?i:(?:{_CREDENTIAL_WORD})(?:["']?{_PADDING}[=:][=>]?| is)|-(?:{_CREDENTIAL_WORD})|: basic|bearer)"""
+_UNLIKE_PROSE = r"(?:(?=[^\s\d]*+\d)|(?<=[=:] |Basic )(?=\S{10}))"
+_SPACED_VALUE = rf"""(?<=[ \t])(?=\S{{8}}){_UNLIKE_PROSE}(?<={_NAME}{_PADDING})[^\s"',;]{{7,}}[^\s"',;.)]"""
+# Whatever the syntax, letters mixed with digits or capitals count if they closely follow a credential's name.
+_IS_MIXED = r"(?=\w{8})(?=[a-z]*+\w)(?=\w*?(?:[a-z][A-Z]|\d[A-Za-z]|[A-Za-z]\d))"
+_NAMED_VALUE = rf"""{_IS_MIXED}(?<=(?i:{_CREDENTIAL_WORD})[^\w./\n-]{{1,4}})[^\s"'`<,;]{{7,}}[^\s"'`<,;.)]"""
 # The short look-behinds spare most characters all other tests.
-CANDIDATE = rf"(?<!\w)(?:{_PRIVATE_KEY}|{_ADJOINING_VALUE}|{_SPACED_VALUE}|{_LONG_RUN})"
+CANDIDATE = rf"(?<!\w)(?:{_PRIVATE_KEY}|{_ADJOINING_VALUE}|{_SPACED_VALUE}|{_LONG_RUN}|{_NAMED_VALUE})"
 
 # Words of which identifiers, paths and placeholders are made, and which random keys seldom contain.
 DICTIONARY = tuple(
@@ -48,18 +60,32 @@ DICTIONARY = tuple(
 ISSUER_PREFIXES = tuple(
     "AKIA ASIA AIza ghp_ gho_ ghs_ github_pat_ glpat- hf_ npm_ sk- sk_live_ rk_live_ xoxb- xoxp- eyJ -----BEGIN".split()
 )
-_HARMLESS_WORD = r"sha\d*|md5|hash|checksum|digest|integrity|commit|etag|uuid|(?<![a-z])id|version|public"
-_EXAMPLE_WORD = "example|sample|dummy|fake|placeholder|mock"
 
 _CHARACTERS = string.ascii_lowercase + string.ascii_uppercase + string.digits
 _CLASSES = "a" * 26 + "A" * 26 + "9" * 10
-_CONTEXT_CHARACTERS = 40
+_CONTEXT_CHARACTERS, _NAME_WORDS = 40, 5
 _PADDED_CHARACTERS = 4 * _CONTEXT_CHARACTERS
 # The least length of a password in a URL. It tells how many candidates a window of context can hold.
 _SHORTEST_CANDIDATE = 6
 
 
-def finding_features(value: Column, before: Column, after: Column, path: Column) -> Column:
+@dataclass(frozen=True)
+class SecretModel:
+    """A forest over ``finding_features``, and the weights of the words that stand before and after candidates."""
+
+    forest: Ensemble
+    sides: Sequence[WordWeights] = (WordWeights(), WordWeights())
+
+
+def _name_words(before: Column) -> Column:
+    """The last words of the name before a candidate. Earlier prose and values on the line have no part in it."""
+    words = words_in(F.regexp_extract(before, r"[\w.:/-]*(?: is)?\W*$", 0))
+    return F.reverse(F.slice(F.reverse(words), 1, _NAME_WORDS))
+
+
+def finding_features(
+    value: Column, before: Column, after: Column, path: Column, sides: Sequence[WordWeights]
+) -> Column:
     """What the forest knows of a candidate, the text on either side of it on its line, and its file's path."""
     classes = F.translate(value, _CHARACTERS, _CLASSES)
     features = {
@@ -71,31 +97,38 @@ def finding_features(value: Column, before: Column, after: Column, path: Column)
         "repeated_characters": share_of(value, r"(.)(?=\1)"),
         "digits": share_of(value, "[0-9]"),
         "symbols": share_of(value, r"[^\p{L}0-9]"),
+        "vowels": share_of(value, "(?i)[aeiou]"),
+        "consonant_runs": share_of(value, "(?i)[b-df-hj-np-tv-z]{3,}"),
+        "longest_part": F.array_max(F.transform(F.split(value, r"[\W_]"), lambda part: F.length(part))),
+        "has_prefix": value.rlike(r"^[a-z]{2,10}(?:[_-][a-z0-9]{1,6})?[_-][A-Za-z0-9]{16}"),
         "dictionary_coverage": share_of(F.lower(value), "|".join(sorted(DICTIONARY, key=len, reverse=True))),
         "issuer_prefix": value.rlike(f"^({'|'.join(ISSUER_PREFIXES)})"),
         "is_expression": value.rlike(r"^[\w.]++[(\[]"),
         "path_of_examples": path.rlike("(?i)test|example|sample|fixture|readme|docs?/"),
         "path_of_settings": path.rlike(r"(?i)\.env|config|settings|credential|secret|deploy"),
         "path_of_checksums": path.rlike(r"(?i)lock|\.sum|manifest"),
-        "named_as_credential": before.rlike(rf"(?i)({_CREDENTIAL_WORD})\w{{0,8}}( is)?\W{{0,6}}$|://[^/:]*:$"),
-        "named_as_harmless": before.rlike(rf"(?i)({_HARMLESS_WORD})(.key)?\W{{0,6}}$"),
-        "assigned": before.rlike(r"""[=:] ?["']?$"""),
-        "near_example_word": F.concat_ws(" ", before, after).rlike(rf"(?i)({_EXAMPLE_WORD})(?!\.)"),
+        "follows_user": before.rlike(r"""(?://|(?:-u|--user)[ =]["']?)[\w.@-]*:$"""),
+        "assigned": before.rlike(r"""(?:[=:>] ?|["'`])$"""),
     }
-    return feature_array(features)
+    return F.concat(feature_array(features), sides[0].features(_name_words(before)), sides[1].features(words_in(after)))
 
 
-def fit_secret_forest(findings: DataFrame, max_rows: int = 100_000, trees: int = 21, depth: int = 10) -> Ensemble:
+def fit_secret_model(
+    findings: DataFrame, max_rows: int = 100_000, max_words: int = 2000, trees: int = 21, depth: int = 12
+) -> SecretModel:
     """Fit on at most ``max_rows`` distinct findings: ``value``, ``before``, ``after``, ``path`` and ``is_secret``.
 
-    Reviewed results of ``find_candidates`` have these columns. Findings without a label teach nothing.
+    Reviewed results of ``find_candidates`` have these columns. Findings without a label teach nothing. On either side
+    of the value, the sample's ``max_words`` commonest words get a weight.
     """
     learner = RandomForestClassifier(
-        numTrees=trees, maxDepth=depth, minInstancesPerNode=4, featureSubsetStrategy="onethird", seed=0
+        numTrees=trees, maxDepth=depth, minInstancesPerNode=6, featureSubsetStrategy="onethird", seed=0
     )
-    columns = ["value", "before", "after", "path"]
-    features = finding_features(*map(F.col, columns))
-    return fit_ensemble(learner, findings.select(*columns, "is_secret"), features, "is_secret", max_rows)
+    value, before, after, path = columns = [F.col(name) for name in ("value", "before", "after", "path")]
+    sample = materialize(training_sample(findings.select(*columns, "is_secret"), "is_secret", max_rows))
+    sides = [fit_word_weights(sample, near, "is_secret", max_words) for near in (_name_words(before), words_in(after))]
+    features = finding_features(value, before, after, path, sides)
+    return SecretModel(fit_ensemble(learner, sample, features, "is_secret", max_rows), sides)
 
 
 def _cut_at_candidates(text: Column) -> Column:
@@ -174,7 +207,7 @@ def find_candidates(rows: DataFrame, text: str = "text") -> DataFrame:
 
 def scan_secrets(
     rows: DataFrame,
-    forest: Ensemble,
+    model: SecretModel,
     threshold: float = 0.5,
     marker: str = "[SECRET]",
     text: str = "text",
@@ -190,7 +223,8 @@ def scan_secrets(
     location = F.col(path).cast("string") if path else F.lit("")
 
     def judged(found: Column) -> Column:
-        score = forest.score(finding_features(found["value"], found["before"], found["after"], location))
+        features = finding_features(found["value"], found["before"], found["after"], location, model.sides)
+        score = model.forest.score(features)
         return F.struct(found["start"].alias("start"), found["end"].alias("end"), score.alias("score"))
 
     def report(cut: Column, findings: Column) -> Column:

@@ -38,17 +38,21 @@ def feature_array(features: dict[str, Column]) -> Column:
     return F.array(*(F.coalesce(feature.cast("double"), F.lit(0.0)) for feature in features.values()))
 
 
+def training_sample(labelled: DataFrame, label: str, max_rows: int) -> DataFrame:
+    """At most ``max_rows`` distinct rows that have a label, drawn by a hash of the row."""
+    distinct = labelled.where(F.col(label).isNotNull()).distinct()
+    return distinct.orderBy(F.xxhash64(*distinct.columns)).limit(max_rows)
+
+
 def fit_ensemble(
     learner: RandomForestClassifier | GBTClassifier, labelled: DataFrame, features: Column, label: str, max_rows: int
 ) -> Ensemble:
-    """Fit on at most ``max_rows`` distinct rows with a boolean label, drawn by a hash of the row.
+    """Fit on the ``training_sample`` of some rows with a boolean label.
 
     Without examples of both classes the score is constant: 1 if all are true, else 0.
     """
-    distinct = labelled.where(F.col(label).isNotNull()).distinct()
-    sample = distinct.orderBy(F.xxhash64(*distinct.columns)).limit(max_rows)
     columns = array_to_vector(features).alias("features"), F.col(label).cast("double").alias("label")
-    examples = materialize(sample.select(*columns))
+    examples = materialize(training_sample(labelled, label, max_rows).select(*columns))
     count, positives = examples.agg(F.count("*"), F.count_if(F.col("label") > 0)).first()
     if positives in (0, count):
         return Ensemble("1D" if positives else "0D")

@@ -6,30 +6,29 @@ expressions. Pages are shuffled only if the rates per host suffix are too many t
 """
 
 import json
-import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Literal
 
 from pyspark.ml.classification import GBTClassifier
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantlake.functions.logic import first_that_applies
 from plantlake.llm.characters import entropy, share_of
 from plantlake.llm.columns import let, text_or_empty, unused_name, with_fields
-from plantlake.llm.trees import Ensemble, feature_array, fit_ensemble
+from plantlake.llm.trees import Ensemble, feature_array, fit_ensemble, training_sample
 from plantlake.llm.urls import host_of, path_of, query_of
+from plantlake.llm.word_weights import WordWeights, fit_word_weights, words_in
 from plantlake.operators.joins import join_lookup
 from plantlake.sources.checkpoints import materialize
 
-# Words that give a host away as a gambling, adult, pill-selling, spam or advertising site.
-UNWANTED_HOST_WORDS = tuple(
-    "casino poker bet bets betting lottery adult porn xxx escort pills viagra spam ads adserver tracker".split()
-)
 # A suffix's rate of blocking is shrunk as if so many more of its URLs had been allowed, so that rare and unknown
 # suffixes look alike.
 _PRIOR_URLS = 10
+_FOLDS = 5
+# "supercasino" counts as "casino", but "alphabet" and "roads" must not count as "bet" and "ads".
+_SHORTEST_ENDING = 5
 # Up to so many rates become part of the plan. More stay a table, which is joined with the same result.
 _RATES_IN_PLAN = 2000
 
@@ -47,19 +46,24 @@ class UrlRule:
 
 @dataclass(frozen=True)
 class UrlModel:
-    """Boosted trees over ``url_features``, and the share of labelled URLs blocked under each host suffix.
+    """Boosted trees over ``url_features``, the share of URLs blocked under each suffix, and weights of host words.
 
     The shares are a mapping, or a table of ``suffix`` and ``rate`` if there are many.
     """
 
     trees: Ensemble
     suffix_rates: SuffixRates = field(default_factory=dict)
+    host_words: WordWeights = WordWeights()
 
 
 def _suffix_of(host: Column) -> Column:
     return F.substring_index(F.regexp_replace(host, ":[0-9]*$", ""), ".", -1)
 
 
+def _name_words(host: Column) -> Column:
+    return words_in(F.regexp_replace(host, r"\.[^.]*+$", ""))
+
+
 def _with_suffix_rate(rows: DataFrame, url: str, rates: SuffixRates) -> tuple[DataFrame, Column]:
     """The rate of each URL's suffix, and the rows to evaluate it on. A table of rates adds a last column to them."""
     suffix = _suffix_of(host_of(url))
@@ -70,8 +74,8 @@ def _with_suffix_rate(rows: DataFrame, url: str, rates: SuffixRates) -> tuple[Da
     return join_lookup(rows.withColumn(key, suffix), lookup, key).drop(key), F.col(rate)
 
 
-def url_features(url: Column, suffix_rate: Column) -> Column:
-    """The lexical features of a non-null URL, with the rate of blocking under its suffix."""
+def url_features(url: Column, suffix_rate: Column, host_words: WordWeights) -> Column:
+    """The lexical features of a non-null URL, with the rate of blocking under its suffix and its words' weights."""
 
     def of_parts(parts: Column) -> Column:
         whole, host, path, query = (parts[position] for position in range(4))
@@ -97,31 +101,44 @@ def url_features(url: Column, suffix_rate: Column) -> Column:
             "domain_length": F.length(F.substring_index(host, ".", -2)),
             "extension_length": F.length(F.regexp_extract(path, r"\.(\w{1,8})$", 1)),
         }
-        return feature_array(features)
+        return F.concat(feature_array(features), host_words.features(_name_words(host), _SHORTEST_ENDING))
 
     return let(F.array(url, host_of(url), path_of(url), query_of(url)), of_parts)
 
 
-def label_by_host_words(pages: DataFrame, words: Sequence[str] = UNWANTED_HOST_WORDS, url: str = "url") -> DataFrame:
-    """``url`` and ``blocked``: weak labels, for want of reviewed ones, by whether a listed word is in the host."""
-    listed = f"(?<![a-z])({'|'.join(map(re.escape, words)) or '(?!)'})(?![a-z])"
-    return pages.select(F.col(url).alias("url"), host_of(url).rlike(listed).alias("blocked"))
+def _with_rates_out_of_fold(examples: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The examples, each with its suffix's ``rate`` among the hosts of other folds, and the rates over all of them."""
+    host = host_of("url")
+    folded = examples.withColumns({"suffix": _suffix_of(host), "fold": F.pmod(F.xxhash64(host), F.lit(_FOLDS))})
+    counts = folded.groupBy("suffix", "fold").agg(F.count_if("blocked").alias("hits"), F.count("*").alias("urls"))
+    totals = {f"all_{name}": F.sum(name).over(Window.partitionBy("suffix")) for name in ("hits", "urls")}
+    counts = materialize(counts.withColumns(totals))
+    elsewhere = counts.selectExpr("suffix", "fold", f"(all_hits - hits) / (all_urls - urls + {_PRIOR_URLS}) AS rate")
+    overall = counts.selectExpr("suffix", f"all_hits / (all_urls + {_PRIOR_URLS}) AS rate").distinct()
+    return join_lookup(folded, elsewhere, ["suffix", "fold"]), materialize(overall)
 
 
 def fit_url_model(
-    labelled: DataFrame, max_rows: int = 50_000, trees: int = 12, depth: int = 4, learning_rate: float = 0.3
+    labelled: DataFrame,
+    max_rows: int = 50_000,
+    max_words: int = 2000,
+    trees: int = 16,
+    depth: int = 4,
+    learning_rate: float = 0.3,
 ) -> UrlModel:
     """Boost trees on at most ``max_rows`` distinct pairs of ``url`` and boolean ``blocked``; nulls teach nothing.
 
-    The rates per suffix count all labelled rows, and every suffix has one. A port is no part of a suffix.
+    The rates per suffix count all labelled rows, and every suffix has one. A port is no part of a suffix. In
+    training, a URL's rate leaves out its own host, so the trees trust it only as far as it holds for new hosts.
+    The ``max_words`` words that most of the sample's hosts have get a weight, to which each host counts once.
     """
     learner = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=learning_rate, checkpointInterval=-1, seed=0)
-    examples = labelled.select("url", "blocked").dropna()
-    share = (F.count_if("blocked") / (F.count("*") + _PRIOR_URLS)).alias("rate")
-    suffixes = materialize(examples.groupBy(_suffix_of(host_of("url")).alias("suffix")).agg(share))
-    rates = dict(suffixes.collect()) if suffixes.count() <= _RATES_IN_PLAN else suffixes
-    rated, rate = _with_suffix_rate(examples, "url", rates)
-    return UrlModel(fit_ensemble(learner, rated, url_features(F.col("url"), rate), "blocked", max_rows), rates)
+    rated, suffixes = _with_rates_out_of_fold(labelled.select("url", "blocked").dropna())
+    sample = materialize(training_sample(rated, "blocked", max_rows))
+    hosts = sample.select(host_of("url").alias("host"), "blocked").distinct()
+    words = fit_word_weights(hosts, _name_words(F.col("host")), "blocked", max_words)
+    ensemble = fit_ensemble(learner, sample, url_features(F.col("url"), F.col("rate"), words), "blocked", max_rows)
+    return UrlModel(ensemble, dict(suffixes.collect()) if suffixes.count() <= _RATES_IN_PLAN else suffixes, words)
 
 
 def judge_urls(
@@ -152,6 +169,6 @@ def judge_urls(
         )
 
     rated, rate = _with_suffix_rate(pages, url, model.suffix_rates)
-    score = model.trees.score(url_features(text_or_empty(url), rate))
+    score = model.trees.score(url_features(text_or_empty(url), rate, model.host_words))
     page = F.struct(host_of(url).alias("host"), path_of(url).alias("path"), score.alias("score"))
     return with_fields(rated, let(page, judged)).drop(*rated.columns[len(pages.columns) :])

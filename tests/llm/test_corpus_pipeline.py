@@ -58,6 +58,8 @@ def test_a_stage_bears_nulls_repeats_and_clashing_columns(spark, frame, tiny_dir
     assert name == "piece_encoding" or tuple(result.columns) == corpus_pipeline.COLUMNS
 
 
-def test_empty_tables_pass_through_all_stages(spark, tmp_path):
+def test_empty_tables_pass_through_all_stages_and_later_documents_are_noticed(spark, tmp_path, output_dir):
     add_file(tmp_path, BENCHMARK, [])
-    assert corpus_pipeline.run(spark, add_file(tmp_path, DOCUMENTS, [])).collect() == []
+    assert corpus_pipeline.run(spark, add_file(tmp_path, DOCUMENTS, []), output_dir).collect() == []
+    folder = add_file(tmp_path, DOCUMENTS, [(1, "some plain words", "en")])
+    assert values(corpus_pipeline.run(spark, folder, output_dir), "doc_id") == [(1,)]

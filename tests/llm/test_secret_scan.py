@@ -1,5 +1,6 @@
 """Every credential here is made up for the tests: drawn at random, or invented."""
 
+import base64
 import math
 import random
 import re
@@ -13,11 +14,11 @@ from plantlake.llm import jobs
 from plantlake.llm.characters import entropy
 from plantlake.llm.inputs import DOCUMENTS
 from plantlake.llm.secret_examples import starter_findings
-from plantlake.llm.secret_scan import find_candidates, fit_secret_forest, scan_secrets
+from plantlake.llm.secret_scan import SecretModel, find_candidates, fit_secret_model, scan_secrets
 from plantlake.llm.trees import Ensemble
 from tests.llm.support import AWKWARD_TEXTS, LONG_TEXT, assert_annotates_any_table, assert_native, on_texts, rows_of
 
-SUSPECTS_EVERYTHING = Ensemble("1D")
+SUSPECTS_EVERYTHING = SecretModel(Ensemble("1D"))
 
 
 def drawn(length, alphabet=string.ascii_letters + string.digits, seed=0):
@@ -28,7 +29,52 @@ def hexadecimal(length, seed=0):
     return drawn(length, "0123456789abcdef", seed)
 
 
-def test_credentials_are_told_from_their_look_alikes(spark, frame):
+@pytest.fixture(scope="module")
+def starter_model(spark):
+    return fit_secret_model(starter_findings(spark))
+
+
+def shares_redacted(frame, model, forms):
+    """For each form, the share of twenty random values that are redacted with nothing else."""
+
+    def fillings(seed):
+        password = drawn(14, seed=seed)
+        login = base64.b64encode(f"admin:{password}".encode()).decode()
+        keys = {"key": drawn(32, seed=seed), "hex": hexadecimal(40, seed), "issued": f"acme_{drawn(36, seed=seed)}"}
+        return keys | {"password": password, "login": login, "letters": drawn(12, string.ascii_lowercase, seed)}
+
+    texts = [form.format(**fillings(seed)) for form in forms for seed in range(20)]
+    found = Counter(row.redacted for row in on_texts(frame, lambda rows: scan_secrets(rows, model), texts))
+    return {form: found[form.format(**dict.fromkeys(fillings(0), "[SECRET]"))] / 20 for form in forms}
+
+
+def test_common_forms_are_caught(frame, starter_model):
+    forms = ["DB_PASS={password}", "SECRET_KEY_BASE_PRODUCTION={hex}", "Authorization: Basic {login}"]
+    forms += ["<password>{password}</password>", "curl -u admin:{password} host", 'password = "{letters}"']
+    shares = shares_redacted(frame, starter_model, [*forms, "I pasted {issued} by mistake"])
+    assert min(shares.values()) >= 0.95, shares
+
+
+def test_names_and_syntax_that_no_training_example_has_are_judged_as_well(frame, starter_model):
+    secrets = [
+        *("PGPASSWORD={password} psql", "ENV SMTP_PASS={password}", "spring.datasource.password={password}"),
+        *("Server=db;Uid=sa;Pwd={password};", 'const stripeApiKey = "{key}";', "X-Vault-Token: {key}"),
+        *('conn.setPassword("{password}");', "$env:NUGET_APIKEY = '{key}'", "<ftpPass>{password}</ftpPass>"),
+        *("//registry.test/:_authToken={hex}", "wpa_passphrase={letters}", "  jwt_secret_previous: {hex}"),
+        *("Proxy-Authorization: Basic {login}", "amqps://worker:{password}@queue", "MASTER_KEY_EU_WEST={key}"),
+        *("<add secret='{key}'/>", "ldap.bindpw={password}", "#define WIFI_PASSWORD \"{key}\""),
+        *("machine ftp.test login me password {key}", "mysqldump --password={password} shop"),
+    ]
+    harmless = [
+        *("X-Request-Id: {key}", "GIT_COMMIT={hex}", "<sha1sum>{hex}</sha1sum>", "image@sha256:{hex}", "traceId={hex}"),
+        *('nonce="{key}"', "Merge {hex} into main", "boundary={key}", 'video_name = "{letters}"', "ref: {hex}"),
+    ]
+    shares = shares_redacted(frame, starter_model, secrets + harmless)
+    recall, false_alarms = (sum(map(shares.get, forms)) / len(forms) for forms in (secrets, harmless))
+    assert recall >= 0.9 and false_alarms <= 0.1, shares
+
+
+def test_credentials_are_told_from_their_look_alikes(frame, starter_model):
     secrets = [
         ('then token = "{}" follows', hexadecimal(40)),
         ("export SERVICE_API_KEY={}", drawn(32)),
@@ -65,14 +111,13 @@ def test_credentials_are_told_from_their_look_alikes(spark, frame):
         "token = arguments[1]",
         "rotate the key: 2026-04-15",
     ]
-    forest = fit_secret_forest(starter_findings(spark))
     texts = [line.format(secret) for line, secret in secrets] + harmless
-    rows = on_texts(frame, lambda rows: scan_secrets(rows, forest), texts)
+    rows = on_texts(frame, lambda rows: scan_secrets(rows, starter_model), texts)
     assert all(row.n_candidates for row in rows)
     assert [row.redacted for row in rows] == [line.format("[SECRET]") for line, _ in secrets] + harmless
 
 
-def test_a_name_long_enough_to_be_a_candidate_still_names_its_value(spark, frame):
+def test_a_name_long_enough_to_be_a_candidate_still_names_its_value(frame, starter_model):
     # These credentials are made up for the test.
     secrets = [
         ("AWS_SECRET_ACCESS_KEY={}", drawn(40)),
@@ -82,9 +127,8 @@ def test_a_name_long_enough_to_be_a_candidate_still_names_its_value(spark, frame
         ('{{"service_client_secret": "{}"}}', hexadecimal(32)),
     ]
     harmless = [f"RELEASE_ARCHIVE_SHA256={hexadecimal(64)}", "POSTGRES_PASSWORD=${DATABASE_PASSWORD}"]
-    forest = fit_secret_forest(starter_findings(spark))
     texts = [line.format(secret) for line, secret in secrets] + harmless
-    rows = on_texts(frame, lambda rows: scan_secrets(rows, forest), texts)
+    rows = on_texts(frame, lambda rows: scan_secrets(rows, starter_model), texts)
     assert [row.redacted for row in rows] == [line.format("[SECRET]") for line, _ in secrets] + harmless
 
 
@@ -122,7 +166,7 @@ def test_offsets_are_code_points_and_long_texts_are_scanned_to_their_end(frame):
 
 def test_texts_without_secrets_are_unchanged_and_a_tied_vote_is_no_secret(frame):
     texts = [None, "", *AWKWARD_TEXTS, f'key="{drawn(30)}"']
-    rows = on_texts(frame, lambda rows: scan_secrets(rows, Ensemble("0.5D")), texts)
+    rows = on_texts(frame, lambda rows: scan_secrets(rows, SecretModel(Ensemble("0.5D"))), texts)
     assert [(row.redacted, row.secrets) for row in rows] == [(text, []) for text in texts]
     assert [row.n_candidates for row in (rows[0], rows[1], rows[-1])] == [0, 0, 1]
 
@@ -132,12 +176,13 @@ def test_a_forest_learns_from_reviewed_findings_what_only_the_path_tells(frame):
     lines = [(number, f"token={hexadecimal(32, number)}", paths[number % 3]) for number in range(240)]
     files = frame("n int, text string, path string", lines)
     reviewed = find_candidates(files.where("n < 180")).selectExpr("*", "n % 3 != 1 AS is_secret")
-    held_out = scan_secrets(files.where("n >= 180"), fit_secret_forest(reviewed, depth=4), path="path").collect()
+    held_out = scan_secrets(files.where("n >= 180"), fit_secret_model(reviewed, depth=4), path="path").collect()
     assert [len(row.secrets) for row in held_out] == [row.path != paths[1] for row in held_out]
 
 
 def test_any_table_is_annotated(frame):
-    assert_annotates_any_table(frame, lambda rows: scan_secrets(rows, Ensemble("x[0] / 30")), value=f"a {drawn(20)}")
+    by_length = SecretModel(Ensemble("x[0] / 30"))
+    assert_annotates_any_table(frame, lambda rows: scan_secrets(rows, by_length), value=f"a {drawn(20)}")
 
 
 def test_the_job_finds_every_assigned_token_and_nothing_else(spark, sample_dir):

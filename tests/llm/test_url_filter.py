@@ -1,6 +1,8 @@
 import math
 import random
+import re
 from collections import Counter
+from itertools import permutations
 
 import numpy as np
 import pytest
@@ -12,8 +14,11 @@ from plantlake.llm import jobs
 from plantlake.llm.characters import entropy
 from plantlake.llm.inputs import PAGES
 from plantlake.llm.trees import Ensemble, fit_ensemble
-from plantlake.llm.url_filter import UrlModel, UrlRule, fit_url_model, judge_urls, label_by_host_words
+from plantlake.llm.url_examples import starter_urls
+from plantlake.llm.url_filter import UrlModel, UrlRule, fit_url_model, judge_urls
+from plantlake.llm.urls import host_of
 from tests.llm.support import assert_annotates_any_table, assert_native, on_texts, rows_of
+from tests.support import values
 
 LABELLED = "url string, blocked boolean"
 BLOCKS_LONG_URLS = UrlModel(Ensemble("if(x[0] > 100, 1D, 0D)"))
@@ -104,9 +109,27 @@ def test_labels_of_one_kind_give_one_verdict(frame, labels, verdict):
     assert judge_urls(frame("url string", [("https://b.org/",)]), [], model).first().verdict == verdict
 
 
-def test_weak_labels_take_whole_words_of_the_host(frame):
-    urls = {"http://best-casino24.example/": True, "http://alphabet.example/casino": False, None: False}
-    assert dict(label_by_host_words(frame("url string", [(url,) for url in urls])).collect()) == urls
+def test_a_hosts_own_labels_are_no_part_of_the_rate_that_it_is_trained_with(frame):
+    # Only a rate that includes the host itself could tell these apart.
+    urls = [(f"http://a.{one}{two}/{page}", one < two) for one, two in permutations("bcdfg", 2) for page in "wxyz"]
+    model = fit_url_model(frame(LABELLED, urls), trees=2)
+    assert SCORES_THE_SUFFIX_RATE.sql not in model.trees.sql and model.suffix_rates["bc"] > model.suffix_rates["cb"]
+
+
+def test_the_starter_model_carries_over_to_held_out_hosts_and_blocks_none_for_its_hyphens(spark, frame):
+    labelled = starter_urls(spark).withColumn("held_out", F.xxhash64(host_of("url")) % 4 == 0)
+    model = fit_url_model(labelled.where("NOT held_out"))
+    outcomes = Counter(values(judge_urls(labelled.where("held_out"), [], model), "verdict", "blocked"))
+    caught, mistakes = outcomes["block", True], (outcomes["block", False], outcomes["allow", True])
+    assert min(caught / (caught + count) for count in mistakes) >= 0.97
+
+    # Made up for this test, in words that the generator mostly lacks.
+    allowed = ["my-city-library.example", "st-marys-primary-school.example.org", "alphabet.example.com/casino"]
+    allowed += ["www.roads.example.net", "support.example.com/login", "ab-cd.example.de/2026/04/report.pdf"]
+    blocked = ["poker.example.org", "xxx.adult.net", "supercasino.example.com", "k3j9x0q7w2m8z5v1.top"]
+    urls = [f"https://{url}" for url in allowed + blocked]
+    rows = on_texts(frame, lambda rows: judge_urls(rows, [], model), urls, "url")
+    assert [row.verdict for row in rows] == ["allow"] * len(allowed) + ["block"] * len(blocked)
 
 
 def test_any_table_is_annotated(frame):
@@ -115,9 +138,17 @@ def test_any_table_is_annotated(frame):
     )
 
 
-def test_the_job_blocks_unruled_pages_only_on_unwanted_hosts(spark, sample_dir):
-    verdicts = jobs.url_verdicts(spark, sample_dir, rules=[])
-    blocked = dict(label_by_host_words(PAGES.read(spark, sample_dir)).collect())
-    expected = {page["page_id"]: blocked[page["url"]] for page in rows_of(PAGES, sample_dir)}
-    assert {row.page_id: row.verdict == "block" for row in verdicts.collect()} == expected and any(expected.values())
+def test_the_job_equals_a_plain_reading_of_its_rules_and_its_trees_find_the_unwanted_hosts(spark, sample_dir):
+    def expected(page):
+        host, path = re.search("://([^/?#]*)([^?#]*)", page["url"]).groups()
+        of_host = [rule for rule in jobs.CRAWL_RULES if f".{host}".endswith(f".{rule.host}")]
+        fitting = [rule for rule in of_host if path.startswith(rule.path)]
+        rule = max(fitting, key=lambda rule: len(rule.host + rule.path), default=None)
+        is_unwanted = bool(re.search(r"\b(casino|bets|pills|ads|spam|adult)\b", host))
+        ruling = (rule.host + rule.path, rule.verdict) if rule else (None, "block" if is_unwanted else "allow")
+        return page["page_id"], host, path, *ruling, is_unwanted
+
+    verdicts = jobs.url_verdicts(spark, sample_dir)
+    found = values(verdicts.withColumn("block_score", F.col("block_score") > 0.5))
+    assert found == sorted(map(expected, rows_of(PAGES, sample_dir))) and any(row[-1] for row in found)
     assert_native(verdicts)
