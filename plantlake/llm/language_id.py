@@ -122,6 +122,9 @@ def fit_language_model(
     drawn by a hash of the text, or on all if it is None; copies of a text count once there. Every piece gets
     ``smoothing`` added to its count. The fit ends when no language's log-likelihood rises by more than the
     share ``tolerance``.
+
+    More than ``MAX_LANGUAGES``, 500, labels are refused with an error, since every worker holds the whole model:
+    128 KB per language for 32,000 pieces, and twice as much again while fitting.
     """
     piece_model = Path(model_file).read_bytes()
     rows = labelled.select(F.col(lang).cast("string").alias("lang"), F.col(text).alias("text"))

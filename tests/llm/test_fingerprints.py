@@ -31,6 +31,18 @@ def by_hand(text):
     return "".join(f"{lane % 2**32:08X}" for lane in (vectors.view(np.int64) >> 52).sum(axis=1).tolist())
 
 
+def likeness_by_hand(one, other):
+    left, right = (np.frombuffer(bytes.fromhex(digits), ">i4").astype(float) for digits in (one, other))
+    return 1.0 if one == other else max(0.0, float(left @ right / (np.linalg.norm(left) * np.linalg.norm(right) or 1)))
+
+
+def test_likeness_is_the_cosine_of_the_signed_lanes(frame):
+    prints = [by_hand("\n".join(made_up_words(count, "lines"))) for count in (0, 1, 3, 40)] + [by_hand("other")]
+    pairs = frame("one string, other string", [(one, other) for one in prints for other in prints])
+    for one, other, found in pairs.withColumn("found", likeness("one", "other")).collect():
+        assert found == pytest.approx(likeness_by_hand(one, other))
+
+
 def test_a_fingerprint_is_the_sum_of_its_paragraphs_vectors(spark, frame, tiny_dir):
     rows = on_texts(frame, with_fingerprints, [None, "", "\n\n", *AWKWARD_TEXTS])
     assert [row.fingerprint for row in rows] == [by_hand(row.text) for row in rows]

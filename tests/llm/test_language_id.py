@@ -55,6 +55,17 @@ def test_whole_texts_are_judged_and_those_without_letters_are_undetermined(frame
     assert [round(row.score) for row in rows] == [1, 1, 1, 0, 0, 0, 0]
 
 
+def test_predictions_and_scores_equal_a_sum_over_every_segmentation_of_the_whole_text(frame, model, all_segmentations):
+    uniform = np.full(model.log_probabilities.shape[1], -np.log(model.log_probabilities.shape[1]))
+    priors = [*model.log_priors, model.log_priors.min()]
+    for row in on_texts(frame, lambda rows: identify_language(rows, model), ["in den", "warm", "the Hund", "a é1"]):
+        paths = all_segmentations(f" {row.text}")
+        sums = [np.logaddexp.reduce([own[ids].sum() for ids in paths]) for own in (*model.log_probabilities, uniform)]
+        joint = np.add(sums, priors)
+        assert row.lang_pred == model.languages[joint[:-1].argmax()]
+        assert row.score == pytest.approx(np.exp(joint[:-1].max() - np.logaddexp.reduce(joint)), rel=1e-4)
+
+
 def test_equally_likely_languages_go_by_name(frame, piece_model):
     twins = fit_language_model(frame("text string, lang string", [(ENGLISH, "b"), (ENGLISH, "a")]), piece_model)
     (row,) = on_texts(frame, lambda rows: identify_language(rows, twins), [ENGLISH])

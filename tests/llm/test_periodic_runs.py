@@ -53,10 +53,11 @@ def runs_of(sequences, rules):
 def test_minimizers_are_the_minima_of_all_windows(width):
     grams = np.random.default_rng(width).integers(0, 40, 500).astype(np.uint64)
     windows = [range(start, start + width) for start in range(len(grams) - width + 1)]
-    assert set(minimizers(grams, width)) == {at for window in windows for at in window if grams[at] == min(grams[window])}
+    expected = {at for window in windows for at in window if grams[at] == min(grams[window])}
+    assert set(minimizers(grams, width)) == expected
 
 
-@pytest.mark.parametrize("rules", [RunRules(), RunRules(scanned_lags=1), RunRules(3, 1, 2), RunRules(5, 40, 4)], ids=str)
+@pytest.mark.parametrize("rules", [RunRules(), RunRules(scanned_lags=1), RunRules(3, 1, 2), RunRules(5, 40, 4)])
 def test_nested_and_overlapping_runs_equal_brute_force(rules):
     draw, fibonacci, parity = random.Random(12), [0], [number.bit_count() % 2 for number in range(1024)]
     while len(fibonacci) < 900:
