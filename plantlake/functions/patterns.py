@@ -65,8 +65,3 @@ def begins_like(text: ColumnOrName, prefixes: Sequence[str]) -> Column:
 def contains_like(text: ColumnOrName, parts: Sequence[str]) -> Column:
     """Whether the text contains one of the parts, which may hold wildcards."""
     return matches_any(text, [f"%{part}%" for part in parts])
-
-
-def matches_column(text: ColumnOrName, pattern: ColumnOrName) -> Column:
-    """Whether the whole text matches a pattern that is itself a column."""
-    return F.like(text, F.replace(pattern, F.lit("\\"), F.lit("\\\\")))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from plantlake.functions import clock, identity, patterns, text
 from plantlake.functions.shifts import PLANT_ROSTER, Roster, Shift
+from plantlake.functions.stored_patterns import as_regex
 from tests.support import at, key_of
 
 
@@ -66,7 +67,7 @@ def test_wildcards_agree_with_a_plain_matcher(frame):
     singles = ["ONE_TWO%", "%ONE_TWO%", "%TWO", "ONE", "", "%", "_", "%\\%", "ONE%TWO_", "%.%ONE%", "\\_%"]
     groups = [[one] for one in singles] + [["%ONE_TWO%", "%ONE_ONE%"], ["ONE%", "ONE_TWO"], ["TWO_%", "%ONE"], []]
     columns = [patterns.matches_any("x", group) for group in groups]
-    columns += [patterns.matches_column("x", F.lit(one)) for one in singles]
+    columns += [F.rlike("x", as_regex(F.lit(one))) for one in singles]
     for value, found in zip(texts, evaluate(frame, "string", texts, F.array(*columns))):
         expected = [any(like(value, one) for one in group) for group in groups] + [like(value, one) for one in singles]
         assert found == expected, repr(value)

@@ -12,7 +12,7 @@ from plantlake.config import BROADCAST_BYTES
 from plantlake.operators.checks import CheckFailed
 from plantlake.plans.badges.incremental import SPAN_COUNTS
 from plantlake.sources.checkpoints import materialize, shared_folder
-from plantlake.sources.incremental import DailyTable, KeyedTable
+from plantlake.sources.incremental import DailyTable
 from plantlake.sources.loads import Load, apply_loads, loads_cut_at
 from plantlake.sources.tables import LABELS, RawTable, SchemaMismatch
 from plantlake.sources.warehouse import Warehouse
