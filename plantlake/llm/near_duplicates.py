@@ -39,6 +39,7 @@ from plantlake.sources.checkpoints import materialize
 # Below so many rows, spreading a key or a family over tasks costs more than it saves.
 _FEW_ROWS = 32
 _BLOCK_DOCUMENTS = 4000
+_SLICES_PER_CIRCLE = 8
 _HASHES = pa.list_(pa.int64())
 _SKETCH = pa.struct({"size": pa.int64(), "wording": pa.binary(), "halves": _HASHES})
 _SET = pa.struct({"size": pa.int64(), "summary": pa.binary(), "shingles": _HASHES})
@@ -127,11 +128,21 @@ class _Blocks:
         return self._link(everyone.withColumn("anchor", F.lit(None).cast("long")))
 
 
+def _in_tiles(circles: DataFrame, slice_documents: int) -> DataFrame:
+    """Cut a large circle into a few slices. Every two of them, with the pivot, form a ``tile`` for one task."""
+    slices = F.least(F.ceil(F.col("members") / slice_documents), F.lit(_SLICES_PER_CIRCLE))
+    is_pair = "slices = 1 OR tile DIV slices < tile % slices"
+    is_own = "doc_id = pivot OR pmod(xxhash64(pivot, doc_id), slices) IN (tile DIV slices, tile % slices)"
+    tiles = f"filter(sequence(0, slices * slices - 1), tile -> ({is_pair}) AND ({is_own}))"
+    return circles.withColumn("slices", slices).selectExpr("pivot", "doc_id", f"explode({tiles}) AS tile")
+
+
 def _settle_by_summaries(circles: DataFrame, placed: DataFrame, blocks: _Blocks) -> tuple[DataFrame, DataFrame]:
     """For circles of bounded size: the links of strays to their likeliest mates, and who must still meet where."""
 
     def by_circle(documents: DataFrame, function: Callable, schema: str) -> DataFrame:
-        members = circles.join(documents, "doc_id").groupBy("pivot").agg(F.collect_list(F.struct(*MEMBER_FIELDS)))
+        tiles = _in_tiles(circles, blocks.hot_rows).join(documents, "doc_id").groupBy("pivot", "tile")
+        members = tiles.agg(F.collect_list(F.struct(*MEMBER_FIELDS))).drop("tile")
         return members.mapInArrow(partial(function, blocks.threshold), schema)
 
     leaders = by_circle(placed, closest_leaders, CLOSEST_SCHEMA)
