@@ -41,7 +41,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--excluded-sites", nargs="*", metavar="PREFIX", help="site prefixes kept out of reports")
     run.add_argument("--principal", metavar="ADDRESS", help="the one signed-in user to report for")
     run.add_argument("--role", choices=[role.value for role in Role], help="that user's access role")
-    run.add_argument("--loads", nargs="+", type=_wall_clock, metavar="END", help="ends of all loads so far")
+    run.add_argument("--loads", nargs="+", type=_wall_clock, metavar="END", help="ends of the last and of new loads")
     run.add_argument("--pace", metavar="INTERVAL", help="keep following a stream, for example every '1 minute'")
     run.add_argument("--month", type=_month, help="month to read back from the archive, such as 2026-02")
     run.add_argument("--database", help="catalog database in which the tables get their names")

@@ -17,7 +17,7 @@ from plantlake.sources.sql_names import Buckets, Database
 from plantlake.sources.tables import ALL_TABLES, EMPLOYEES, HR_RECORDS
 from plantlake.sources.warehouse import Warehouse
 from plantlake.sql_forms import sql_form
-from tests.support import Stopped, assert_matches_sql, at, physical_plan, run_sql, values
+from tests.support import Stopped, assert_matches_sql, assert_same_table, at, physical_plan, run_sql, values
 from tests.workforce_rows import assignment, hr
 
 PAIRS = "key string, n bigint"
@@ -34,6 +34,8 @@ def counts_of(table):
 
 def released_sql(name):
     """A result's SQL form. A release also leaves out the rows that two reports have for excluded people."""
+    if name == "micro_step_lookup":
+        return f"SELECT DISTINCT step, micro_step, step_type FROM ({sql_form('batch_step_fact')})"
     excluded = "SELECT employee_id FROM employee_profile WHERE site_code IS NULL OR site_code LIKE 'REGION_EXCLUDED_%'"
     names_people = name in ("org_compliance_rollup", "access_scope_row_counts")
     return f"{sql_form(name)} WHERE employee_id NOT IN ({excluded})" if names_people else sql_form(name)
@@ -78,7 +80,7 @@ def test_a_stopped_catalog_refresh_gives_the_tables_and_counts_of_an_unbroken_on
         assert counted[1, name] == counts_of(run_sql(early, released_sql(name))), name
         assert counted[2, name] == counts_of(published.toArrow()), name
         if name not in CONTROL_COLUMNS:
-            assert_matches_sql(published, name, tiny_dir)
+            assert_same_table(published.toArrow(), run_sql(tiny_dir, released_sql(name)))
     sites = run_sql(tiny_dir, sql_form("workforce_qualification_gold"))["site_code"].to_pylist()
     governed = [(site,) for site in sorted(sites) if not site.startswith(GOVERNED_SITES)]
     assert values(reader.table(f"{database}.workforce_qualification_gold"), "site_code") == governed
