@@ -24,7 +24,7 @@ from plantlake.llm.columns import text_or_empty, with_fields
 from plantlake.llm.tasks import TextFunction, annotate, per_worker, slices
 from plantlake.llm.transducer import Transducer, compile_transducer, join_lists
 from plantlake.llm.words import from_raw_bytes, offsets_of, raw_bytes
-from plantlake.sources.checkpoints import shared_folder
+from plantlake.sources.checkpoints import materialize, shared_folder
 from plantlake.sources.files import Files
 
 _PACKED_ID = np.dtype("<u4")
@@ -55,6 +55,18 @@ def word_counts(documents: DataFrame, tokenizer: Path, max_word_bytes: int = 48,
     return tallies.groupBy("word").agg(F.sum("count").alias("count"))
 
 
+def _most_frequent(counts: DataFrame, most: int) -> pa.Array:
+    """A histogram first finds the lowest count that qualifies, or each partition would send its own best to one task.
+
+    It has fewer rows than the square root of twice the corpus's words.
+    """
+    counts = materialize(counts)
+    histogram = counts.groupBy("count").agg(F.count("*").alias("words")).orderBy(F.desc("count")).limit(most).toArrow()
+    qualifying = histogram["count"].to_numpy()[offsets_of(histogram["words"].to_numpy())[:-1] < most]
+    contenders = counts.where(F.col("count") >= int(qualifying[-1] if qualifying.size else 0))
+    return contenders.orderBy(F.desc("count"), "word").limit(most).toArrow()["word"].combine_chunks()
+
+
 def compile_lexicon(
     documents: DataFrame,
     tokenizer: Path,
@@ -70,8 +82,7 @@ def compile_lexicon(
     """
     spark, content = documents.sparkSession, Path(tokenizer).read_bytes()
     model = BytePairModel(content)
-    repeated = word_counts(documents, tokenizer, max_word_bytes, text).where("count > 1")
-    words = repeated.orderBy(F.desc("count"), "word").limit(max_words).toArrow()["word"].combine_chunks()
+    words = _most_frequent(word_counts(documents, tokenizer, max_word_bytes, text).where("count > 1"), max_words)
     path = f"{folder or shared_folder(spark)}/lexicon-{uuid4().hex}.arrow"
     files = Files(spark, path)
     files.create(path, compile_transducer(zip(words.to_pylist(), model.merge_all(words).to_pylist())))
