@@ -5,7 +5,7 @@ Of these it takes the one that the fewest other patterns offer. An equi-join the
 key. A pattern without any literal character has the empty beginning, and meets every name.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantlake.functions.stored_patterns import as_regex, literal_parts, without_classes
@@ -31,7 +31,7 @@ def _filed(patterns: DataFrame, pattern: Column) -> DataFrame:
     grams = F.flatten(F.transform(inner, lambda part: _gram_keys(part, F.lit(_GRAM_LENGTH))))
     entries = patterns.select(pattern.alias("_pattern"), F.struct(*patterns.columns).alias("_entry")).dropna()
     offers = entries.withColumn("_key", F.explode(F.array_distinct(F.array_prepend(grams, _key(parts[0], True)))))
-    counted = offers.join(offers.groupBy("_key").count(), "_key")
+    counted = offers.withColumn("count", F.count("*").over(Window.partitionBy("_key")))
     preference = [F.col("_key.text") == "", "count", F.desc("_key.is_beginning"), -F.length("_key.text"), "_key"]
     chosen = top_per_group(counted, ["_entry"], preference, 1, "_rank")
     return materialize(chosen.select("_entry", as_regex("_pattern").alias("_regex"), "_key"))
@@ -40,15 +40,18 @@ def _filed(patterns: DataFrame, pattern: Column) -> DataFrame:
 def candidate_patterns(
     names: DataFrame, name: str, patterns: DataFrame, pattern: str, bracket_classes: bool = False
 ) -> DataFrame:
-    """The rows of ``names``, once with each distinct ``_entry`` of the table that is filed under one of their keys."""
+    """The rows of ``names``, once with each distinct ``_entry`` of the table that is filed under one of their keys.
+
+    A key under which nothing is filed gives a null entry, so every name has a row whose key's ``_place`` is 0.
+    """
     filed = _filed(patterns, F.col(pattern) if bracket_classes else without_classes(pattern))
     kinds = [F.col("_key.is_beginning"), ~F.col("_key.is_beginning")]
     lengths = filed.agg(F.array(*(F.collect_set(F.when(kind, F.length("_key.text"))) for kind in kinds))).scalar()
-    beginnings = F.transform(F.col("_lengths")[0], lambda length: _key(F.left(name, length), True))
+    beginnings = F.transform(F.array_append(F.col("_lengths")[0], 0), lambda length: _key(F.left(name, length), True))
     grams = F.flatten(F.transform(F.col("_lengths")[1], lambda length: _gram_keys(F.col(name), length)))
-    known = names.where(F.isnotnull(name)).withColumn("_lengths", lengths)
-    keyed = known.select(*names.columns, F.explode(F.array_distinct(F.concat(beginnings, grams))).alias("_key"))
-    return keyed.join(filed, "_key").drop("_key")
+    known = names.withColumn("_lengths", lengths)
+    keys = F.posexplode(F.array_distinct(F.concat(beginnings, grams))).alias("_place", "_key")
+    return known.select(*names.columns, keys).join(filed, "_key", "left").drop("_key")
 
 
 def matching_patterns(
@@ -56,7 +59,7 @@ def matching_patterns(
 ) -> DataFrame:
     """The rows of ``names``, once with each distinct ``_entry`` whose pattern matches. Null matches nothing."""
     candidates = candidate_patterns(names, name, patterns, pattern, bracket_classes)
-    return candidates.where(F.rlike(name, "_regex")).drop("_regex")
+    return candidates.where(F.rlike(name, "_regex")).drop("_regex", "_place")
 
 
 def best_pattern(
@@ -69,8 +72,9 @@ def best_pattern(
     """
     specificity = F.struct(F.length(F.rtrim(F.col("_entry")[pattern])), F.col("_entry")[pattern], "_entry")
     return (
-        matching_patterns(names, name, patterns, pattern, bracket_classes)
-        .unionByName(names, allowMissingColumns=True)
+        candidate_patterns(names, name, patterns, pattern, bracket_classes)
+        .withColumn("_entry", F.when(F.rlike(name, "_regex"), F.col("_entry")))
+        .where("_entry IS NOT NULL OR _place = 0")
         .groupBy(*names.columns)
         .agg(F.max_by("_entry", specificity).alias("_best"), F.count("_entry").alias("matching_patterns"))
         .select(*names.columns, "_best.*", "matching_patterns")

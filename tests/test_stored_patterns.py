@@ -60,7 +60,7 @@ def test_candidates_grow_in_step_with_names_and_patterns_that_begin_with_a_wildc
     def candidates(count):
         names = spark.range(count).selectExpr("format_string('PLANT-HALL-ROOM-%05d-1', id) AS name")
         patterns = spark.range(count).selectExpr("format_string('%%-HALL-ROOM-%05d-[1-9]', id) AS pattern")
-        return candidate_patterns(names, "name", patterns, "pattern", bracket_classes=True).count()
+        return candidate_patterns(names, "name", patterns, "pattern", bracket_classes=True).dropna().count()
 
     assert (candidates(1000), candidates(5000)) == (1000, 5000)
 
