@@ -1,4 +1,4 @@
-"""List the jobs, run one of them, compact tables, or find outdated files."""
+"""List the jobs, run one of them, query published tables, compact tables, or find outdated files."""
 
 import argparse
 import inspect
@@ -13,6 +13,7 @@ from plantlake.jobs import JOBS, PACKAGES
 from plantlake.plans.workforce.access import Role
 from plantlake.session import build_session
 from plantlake.sources.loads import loads_cut_at
+from plantlake.sources.sql_names import point_names, retired_table_folders
 from plantlake.sources.warehouse import Warehouse
 from plantlake.streaming.runner import Pace
 
@@ -48,6 +49,10 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--key-version", type=int, help="version of the secret under which tokens are made")
     run.add_argument("--secret-file", type=Path, help="file whose exact bytes are that secret")
     run.add_argument("--master", help="Spark master, if not given by spark-submit")
+    sql = commands.add_parser("sql", help="query the tables that output folders have published under SQL names")
+    sql.add_argument("statement", metavar="STATEMENT")
+    sql.add_argument("--output", required=True, action="append", help="an output folder; may be given repeatedly")
+    sql.add_argument("--rows", type=int, default=20, help="how many rows to show")
     retired = commands.add_parser("retired", help="list the folders of an output folder that no table uses any more")
     retired.add_argument("--output", required=True, help="the output folder")
     compact = commands.add_parser("compact", help="fold the appended changes of an output folder's keyed tables")
@@ -73,8 +78,17 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if options.command == "list":
         _list_jobs()
         return
+    if options.command == "sql":
+        spark = build_session()
+        for folder in options.output:
+            point_names(Warehouse(spark, folder))
+        spark.sql(options.statement).show(options.rows, truncate=False)
+        return
     if options.command == "retired":
-        print(*Warehouse(build_session(), options.output).retired_folders(), sep="\n")
+        warehouse = Warehouse(build_session(), options.output)
+        # A stopped job may have left a name on a folder that is about to be listed.
+        point_names(warehouse)
+        print(*warehouse.retired_folders(), *retired_table_folders(warehouse), sep="\n")
         return
     if options.command == "compact":
         print(*compact_tables(build_session(), options.output), sep="\n")

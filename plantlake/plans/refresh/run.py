@@ -12,6 +12,7 @@ from plantlake.config import AS_OF
 from plantlake.functions.clock import moment
 from plantlake.plans.refresh.products import PRODUCTS, Product, Refresh
 from plantlake.plans.workforce.people import EXCLUDED_SITES
+from plantlake.sources.sql_names import point_names, record_views
 from plantlake.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -33,11 +34,13 @@ def gold_refresh_run(
     output_dir: str | None = None,
     as_of: datetime = AS_OF,
     excluded_sites: Sequence[str] = EXCLUDED_SITES,
+    database: str | None = None,
 ) -> DataFrame:
     """Build, check and publish each gold product not yet finished for these settings, and summarize all four.
 
-    Each is also put into its fixed folder, where SQL tools read it. Inputs whose schemas differ from the declared
-    ones are refused before anything is built.
+    Each is also put into its fixed folder, where SQL tools read it. With a ``database``, the four become persistent
+    views in it, which this and every later run on the folder repoints once all are published. Inputs whose schemas
+    differ from the declared ones are refused before anything is built.
     """
     refresh = Refresh(spark, input_dir, as_of, excluded_sites)
     refresh.require_declared_schemas()
@@ -55,5 +58,8 @@ def gold_refresh_run(
                 change.record(product.name, settings)
             logger.info("published %s for %s", product.name, settings)
         product.offer_to_sql(warehouse)
+    if database:
+        record_views(warehouse, database, {product.name: product.table for product in PRODUCTS})
+    point_names(warehouse)
     summaries = [_summary(product, warehouse.read(product.table), as_of) for product in PRODUCTS]
     return reduce(DataFrame.unionByName, summaries)

@@ -27,6 +27,7 @@ from plantlake.plans.workforce.people import (
     worker_directory,
 )
 from plantlake.plans.workforce.status import STATUS, with_display_columns, with_status
+from plantlake.sources.sql_names import point_names, record_views
 from plantlake.sources.tables import CERTIFICATIONS, COMPLIANCE_EVENTS, EMPLOYEES, LABELS, TRAINING_ITEMS
 from plantlake.sources.warehouse import Warehouse
 
@@ -145,9 +146,18 @@ def workforce_qualification_gold(
     output_dir: str | None = None,
     as_of: datetime = AS_OF,
     excluded_sites: Sequence[str] = EXCLUDED_SITES,
+    database: str | None = None,
 ) -> DataFrame:
-    """Store every in-scope employee's current records, check their grain, and point the gold view at them."""
+    """Store every in-scope employee's current records, check their grain, and point the gold view at them.
+
+    That view lasts for the session. With a ``database`` there is also a persistent one in it, which this and every
+    later run on the folder repoints.
+    """
     gold = read_gold_of_all_sites(spark, input_dir, as_of).where(in_scope(excluded_sites))
-    stored = Warehouse(spark, output_dir).publish(GOLD_TABLE, gold, key=RECORD_KEY)
+    warehouse = Warehouse(spark, output_dir)
+    stored = warehouse.publish(GOLD_TABLE, gold, key=RECORD_KEY)
     stored.createOrReplaceTempView(GOLD_TABLE)
+    if database:
+        record_views(warehouse, database, {GOLD_TABLE: GOLD_TABLE})
+    point_names(warehouse)
     return stored

@@ -1,20 +1,23 @@
 """Stored tables under names in Spark's catalog, which every session on that catalog can query in plain SQL.
 
 A name is repointed by altering its entry, so a reader finds either the old rows or the new ones, never a mixture
-and never nothing. The catalog owns none of the files.
+and never nothing. The catalog owns none of the files. The output folder records its names before the catalog gets
+them, so ``point_names`` can finish a stopped job's work, or bring them into an application without a metastore.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from plantlake.sources.files import Files
-from plantlake.sources.warehouse import Tables
+from plantlake.sources.warehouse import Tables, Warehouse
+
+_NAMES = "sql names"
 
 
 def _quoted(name: str) -> str:
@@ -25,6 +28,19 @@ def _text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _recorded(tables: Tables) -> dict[str, dict[str, dict]]:
+    """By database and name, a view's ``table``, or a catalog table's ``folder``, ``columns`` and ``buckets``."""
+    return tables.progress(_NAMES) or {}
+
+
+def _record(warehouse: Warehouse, database: str, entries: dict[str, dict]) -> None:
+    known = _recorded(warehouse)
+    wanted = known | {database: known.get(database, {}) | entries}
+    if wanted != known:
+        with warehouse.change() as change:
+            change.record(_NAMES, wanted)
+
+
 @dataclass(frozen=True)
 class Buckets:
     """Rows in ``count`` sorted files by a hash of ``column``. Tables bucketed alike join without a shuffle."""
@@ -32,6 +48,11 @@ class Buckets:
     column: str
     count: int
 
+    @property
+    def clause(self) -> str:
+        """The layout in a ``CREATE TABLE`` statement."""
+        return f"CLUSTERED BY ({_quoted(self.column)}) SORTED BY ({_quoted(self.column)}) INTO {self.count:d} BUCKETS"
+
 
 class Database:
     """A database of the session's catalog for the tables of one output folder. It is created if it is missing."""
@@ -44,57 +65,106 @@ class Database:
         """The full name of a table or view."""
         return f"{_quoted(self.name)}.{_quoted(table)}"
 
-    def point_views(self, tables: Tables, names: Sequence[str]) -> None:
+    def point_views(self, warehouse: Warehouse, names: Sequence[str]) -> None:
         """Make each name a persistent view of that table's published rows."""
+        record_views(warehouse, self.name, {name: name for name in names})
         for name in names:
-            scans = (f"SELECT * FROM parquet.{_quoted(f'{self.root}/{name}/{part}')}" for part in tables.folders(name))
-            verb = "ALTER" if self.spark.catalog.tableExists(self.sql_name(name)) else "CREATE"
-            self.spark.sql(f"{verb} VIEW {self.sql_name(name)} AS {' UNION ALL '.join(scans)}")
+            self.point(warehouse, name)
 
     @contextmanager
     def replacing_tables(self) -> Iterator[TableDrafts]:
-        """Collect tables that take over their names when the block ends without an error."""
+        """Collect tables that are recorded together, and take over their names, when the block ends without error."""
         drafts = TableDrafts(self)
         try:
             yield drafts
-            for name, (draft, folder) in drafts.written.items():
-                self._take_over(self.sql_name(name), draft, folder)
         finally:
-            for draft, _ in drafts.written.values():
+            for draft in drafts.sql_names:
                 self.spark.sql(f"DROP TABLE IF EXISTS {draft}")
+        warehouse = Warehouse(self.spark, self.root)
+        _record(warehouse, self.name, drafts.entries)
+        for name in drafts.entries:
+            self.point(warehouse, name)
+
+    def point(self, tables: Tables, name: str) -> None:
+        """Make a recorded name show its published rows."""
+        entry = _recorded(tables)[self.name][name]
+        if "table" in entry:
+            self._point_view(name, [f"{entry['table']}/{folder}" for folder in tables.folders(entry["table"])])
+        else:
+            self._point_table(name, **entry)
+
+    def require_replaceable(self, name: str) -> None:
+        """Refuse a name that is a view, or a table whose files would go with it."""
+        catalog, table = self.spark.catalog, self.sql_name(name)
+        if catalog.tableExists(table) and catalog.getTable(table).tableType != "EXTERNAL":
+            raise ValueError(f"{table} is a view or a managed table, which this job hasn't made and won't replace")
+
+    def _point_view(self, name: str, folders: Sequence[str]) -> None:
+        scans = (f"SELECT * FROM parquet.{_quoted(f'{self.root}/{folder}')}" for folder in folders)
+        verb = "ALTER" if self.spark.catalog.tableExists(self.sql_name(name)) else "CREATE"
+        self.spark.sql(f"{verb} VIEW {self.sql_name(name)} AS {' UNION ALL '.join(scans)}")
+
+    def _point_table(self, name: str, folder: str, columns: str, buckets: dict | None) -> None:
+        self.require_replaceable(name)
+        table, draft = self.sql_name(name), self.sql_name(f"{name}_{uuid4().hex}")
+        layout, location = Buckets(**buckets).clause if buckets else "", f"LOCATION {_text(f'{self.root}/{folder}')}"
+        self.spark.sql(f"CREATE TABLE {draft} ({columns}) USING parquet {layout} {location}")
+        try:
+            if self.spark.catalog.tableExists(table) and self._layout(table) == self._layout(draft):
+                self.spark.sql(f"ALTER TABLE {table} SET {location}")
+            else:
+                # Columns and buckets can't be altered, so this once the name is missing for a moment.
+                self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+                self.spark.sql(f"ALTER TABLE {draft} RENAME TO {table}")
+        finally:
+            self.spark.sql(f"DROP TABLE IF EXISTS {draft}")
 
     def _layout(self, table: str) -> tuple:
         described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()
         bucketing = [row for row in described if row.col_name in ("Num Buckets", "Bucket Columns", "Sort Columns")]
         return self.spark.table(table).dtypes, bucketing
 
-    def _take_over(self, table: str, draft: str, folder: str) -> None:
-        if self.spark.catalog.tableExists(table) and self._layout(table) == self._layout(draft):
-            self.spark.sql(f"ALTER TABLE {table} SET LOCATION {_text(folder)}")
-        else:
-            # Columns and buckets can't be altered, so this once the name is missing for a moment.
-            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
-            self.spark.sql(f"ALTER TABLE {draft} RENAME TO {table}")
-
 
 class TableDrafts:
     """New versions of a database's tables, each in a folder and under a name of its own until all are checked."""
 
     def __init__(self, database: Database) -> None:
-        self._database, self.written = database, {}
+        self._database, self.sql_names, self.entries = database, [], {}
 
     def write(self, name: str, rows: DataFrame, buckets: Buckets | None = None) -> DataFrame:
         """Store the next rows of a table, and return them as stored."""
         database, version = self._database, uuid4().hex
-        catalog, table = database.spark.catalog, database.sql_name(name)
-        if catalog.tableExists(table) and catalog.getTable(table).tableType != "EXTERNAL":
-            raise ValueError(f"{table} is a view or a managed table, which this job hasn't made and won't replace")
-        draft, folder = database.sql_name(f"{name}_{version}"), f"{database.root}/{name}/{version}"
+        database.require_replaceable(name)
+        draft, folder = database.sql_name(f"{name}_{version}"), f"{name}/{version}"
         writer = rows.write
         if buckets:
             # One task for each bucket makes it a single file, which is then sorted as a whole.
             writer = rows.repartition(buckets.count, buckets.column).write
             writer = writer.bucketBy(buckets.count, buckets.column).sortBy(buckets.column)
-        self.written[name] = draft, folder
-        writer.saveAsTable(draft, format="parquet", path=folder)
-        return database.spark.table(draft)
+        self.sql_names.append(draft)
+        writer.saveAsTable(draft, format="parquet", path=f"{database.root}/{folder}")
+        stored = database.spark.table(draft)
+        self.entries[name] = dict(folder=folder, columns=stored.schema.toDDL(), buckets=buckets and asdict(buckets))
+        return stored
+
+
+def record_views(warehouse: Warehouse, database: str, tables_by_name: Mapping[str, str]) -> None:
+    """Note that names in a database stand for tables of the output folder, now and after every later refresh."""
+    _record(warehouse, database, {name: {"table": table} for name, table in tables_by_name.items()})
+
+
+def point_names(tables: Tables) -> None:
+    """Make every name that an output folder has recorded show its published rows in the session's catalog."""
+    for database, entries in _recorded(tables).items():
+        names = Database(tables.spark, database, tables.root)
+        for name in entries:
+            names.point(tables, name)
+
+
+def retired_table_folders(tables: Tables) -> list[str]:
+    """Earlier and abandoned versions of the folder's catalog tables, to be cleared once ``point_names`` has run."""
+    entries = [entry for by_name in _recorded(tables).values() for entry in by_name.values()]
+    used = {entry["folder"] for entry in entries if "folder" in entry}
+    files, names = Files(tables.spark, tables.root), {folder.partition("/")[0] for folder in used}
+    written = {f"{name}/{version}" for name in names for version in files.names_in(f"{tables.root}/{name}")}
+    return [f"{tables.root}/{folder}" for folder in sorted(written - used)]

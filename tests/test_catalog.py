@@ -1,19 +1,26 @@
 """Tables under catalog names: the persistent views, and the bucketed qualification star schema."""
 
+import os
 import re
+import subprocess
+import sys
 from datetime import date
+from pathlib import Path
 from uuid import uuid4
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
+import plantlake
+from plantlake.cli import main
 from plantlake.operators.checks import CheckFailed
-from plantlake.plans.refresh import analytics_catalog_publish
+from plantlake.plans.refresh import analytics_catalog_publish, gold_refresh_run
 from plantlake.plans.refresh.catalog import PUBLISHED_TABLES
-from plantlake.plans.workforce import qualification_star_schema_publish, star_schema
+from plantlake.plans.refresh.products import PRODUCTS
+from plantlake.plans.workforce import qualification_star_schema_publish, star_schema, workforce_qualification_gold
 from plantlake.plans.workforce.release import CONTROL_COLUMNS, GOVERNED_SITES
-from plantlake.sources.sql_names import Buckets, Database
+from plantlake.sources.sql_names import Buckets, Database, point_names
 from plantlake.sources.tables import ALL_TABLES, EMPLOYEES, HR_RECORDS
 from plantlake.sources.warehouse import Warehouse
 from plantlake.sql_forms import sql_form
@@ -113,6 +120,69 @@ def test_a_table_whose_files_the_catalog_owns_is_never_replaced(spark, frame, ou
     assert values(spark.table(f"{database}.t")) == [("theirs", 1)]
 
 
+def publish_pair(names, rows):
+    with names.replacing_tables() as drafts:
+        for name in ("a", "b"):
+            drafts.write(name, rows, Buckets("key", 3))
+
+
+def test_the_gold_views_follow_every_later_refresh_of_their_folder(spark, company, output_dir, database):
+    sites = {EMPLOYEES: [("E1", "NORTH", "Operator"), ("E2", "SOUTH", "Operator")]}
+    folder, reader = company([assignment("ITEM", "E1"), assignment("ITEM", "E2")], more=sites), spark.newSession()
+    query = f"SELECT site_code FROM {database}.workforce_qualification_gold"
+
+    gold_refresh_run(spark, folder, output_dir, database=database)
+    assert {table.name for table in reader.catalog.listTables(database)} == {product.name for product in PRODUCTS}
+    assert values(reader.sql(query)) == [("NORTH",), ("SOUTH",)]
+    assert reader.table(f"{database}.badge_activity_sessions").isEmpty()
+
+    workforce_qualification_gold(spark, folder, output_dir, excluded_sites=["NORTH"], database=f"{database}_too")
+    assert values(reader.sql(query)) == values(reader.sql(query.replace(database, f"{database}_too"))) == [("SOUTH",)]
+
+
+def test_a_later_application_without_a_metastore_finds_views_and_buckets(spark, frame, tmp_path, database):
+    warehouse, bucketed = Warehouse(spark, str(tmp_path / "views")), str(tmp_path / "tables")
+    warehouse.publish("v", frame(PAIRS, [("x", 1)]))
+    Database(spark, database, warehouse.root).point_views(warehouse, ["v"])
+    warehouse.publish("v", frame(PAIRS, [("x", 700)]))
+    for n in (1, 21):
+        publish_pair(Database(spark, database, bucketed), frame(PAIRS, [("x", n), ("y", 0), ("z", 0)]))
+
+    joined = f"{database}.a JOIN {database}.b USING (key) JOIN {database}.v USING (key)"
+    query = f"SELECT a.n + b.n + v.n FROM {joined} WHERE key = 'x'"
+    environment = os.environ | {"PYTHONPATH": str(Path(plantlake.__file__).parents[1])}
+    command = [sys.executable, "-m", "plantlake", "sql", "--output", warehouse.root, "--output", bucketed, query]
+    assert "|742 " in subprocess.check_output(command, cwd=tmp_path, env=environment, text=True, timeout=300)
+
+
+def test_a_stop_between_two_names_is_finished_from_the_record(spark, frame, output_dir, database, configure, capsys):
+    class Stopping(Database):
+        def point(self, tables, name):
+            super().point(tables, name)
+            raise Stopped
+
+    publish_pair(Database(spark, database, output_dir), frame(PAIRS, [("x", 1)]))
+    outdated = {str(Path(output_dir, name, os.listdir(Path(output_dir, name))[0])) for name in "ab"}
+    with pytest.raises(Stopped):
+        publish_pair(Stopping(spark, database, output_dir), frame(PAIRS, [("x", 2)]))
+    query = f"SELECT a.n, b.n FROM {database}.a JOIN {database}.b USING (key)"
+    assert values(spark.sql(query)) == [(2, 1)]
+
+    main(["retired", "--output", output_dir])
+    assert set(capsys.readouterr().out.split()) == outdated
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    assert values(spark.sql(query)) == [(2, 2)] and "Exchange" not in physical_plan(spark.sql(query))
+
+
+def test_a_recorded_name_never_displaces_a_table_whose_files_the_catalog_owns(spark, frame, output_dir, database):
+    publish_pair(Database(spark, database, output_dir), frame(PAIRS, [("ours", 1)]))
+    spark.sql(f"DROP TABLE {database}.a")
+    frame(PAIRS, [("theirs", 1)]).write.saveAsTable(f"{database}.a")
+    with pytest.raises(ValueError, match="managed"):
+        point_names(Warehouse(spark, output_dir))
+    assert values(spark.table(f"{database}.a")) == [("theirs", 1)]
+
+
 def test_the_star_schema_serves_calendars_with_no_shuffle_by_employee(spark, company, output_dir, database, configure):
     due = {"LATE": date(2026, 3, 30), "SOON": date(2026, 5, 2), "NONE": None}
     assigned = [assignment(item, employee, due_at=day) for item, day in due.items() for employee in ("E1", "E2", "E3")]
