@@ -5,6 +5,9 @@ no global sum per step: what dead ends lose is restored by normalizing once at t
 parts of a graph, such as sites, make plain iteration slow, so every few steps the iterates are combined
 into a better start (reduced rank extrapolation; Sidi, "Vector extrapolation methods with applications
 to solution of large systems of equations and to PageRank computations", 2008).
+
+The edges that leave a hub are dealt into slices once, and each step repeats its score for every slice, so no
+task has to follow them all.
 """
 
 import math
@@ -13,26 +16,40 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantlake.operators.joins import broadcast_if_small
+from plantlake.config import hot_group_rows
+from plantlake.operators.joins import Lookup, broadcast_if_small
 from plantlake.sources.checkpoints import materialize
 
 _STEPS = 8
 
 
-def _transitions(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+def _nodes(edges: DataFrame) -> Lookup:
+    """Each node with the ``outflow`` of its edges, and the number of ``slices`` that they need."""
+    ends = edges.selectExpr("stack(2, source, weight, target, NULL) AS (node, weight)")
+    slices = F.floor(F.count("weight") / hot_group_rows(edges.sparkSession)) + 1
+    return Lookup(ends.groupBy("node").agg(F.sum("weight").alias("outflow"), slices.alias("slices")), "node")
+
+
+def _transitions(edges: DataFrame, nodes: Lookup) -> DataFrame:
     """Each edge's share of its source's weight, plus one weightless edge per node to carry its history."""
-    outflow = broadcast_if_small(edges.groupBy("source").agg(F.sum("weight").alias("outflow")))
-    moves = edges.join(outflow, "source").selectExpr("source", "target", "weight / outflow AS share", "false AS stays")
-    stays = nodes.selectExpr("node AS source", "node AS target", "0D AS share", "true AS stays")
-    return broadcast_if_small(moves.unionByName(stays).withColumnRenamed("source", "node"))
+    moves = nodes.join(edges.selectExpr("source AS node", "target", "weight"), "inner").selectExpr(
+        "node", "pmod(xxhash64(target), slices) AS slice", "target", "weight / outflow AS share", "false AS stays"
+    )
+    stays = nodes.rows.selectExpr("node", "0L AS slice", "node AS target", "0D AS share", "true AS stays")
+    return broadcast_if_small(moves.unionByName(stays))
+
+
+def _along_edges(scores: DataFrame, transitions: DataFrame) -> DataFrame:
+    repeated = scores.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+    return repeated.join(transitions, ["node", "slice"])
 
 
 def _iterate(scores: DataFrame, transitions: DataFrame, damping: float) -> DataFrame:
     """From the column ``x0``, the iterates ``x1`` to ``x8``."""
     for step in range(_STEPS):
-        history = [F.expr(f"max(if(stays, x{earlier}, NULL)) AS x{earlier}") for earlier in range(step + 1)]
+        history = [F.expr(f"max(if(stays, {name}, NULL)) AS {name}") for name in scores.columns if name != "node"]
         following = (1 - damping) + damping * F.sum(F.col("share") * F.col(f"x{step}"))
-        arriving = scores.join(transitions, "node").groupBy(F.col("target").alias("node"))
+        arriving = _along_edges(scores, transitions).groupBy(F.col("target").alias("node"))
         scores = arriving.agg(*history, following.alias(f"x{step + 1}"))
     return materialize(scores)
 
@@ -50,12 +67,12 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     Scores sum to 1. Iteration ends once a step changes them by less than ``tolerance`` in total.
     ``edges`` is read several times, so pass a materialized result.
     """
-    nodes = materialize(edges.select(F.explode(F.array("source", "target")).alias("node")).distinct())
+    nodes = _nodes(edges)
     transitions = _transitions(edges, nodes)
     changes = [f"(x{step + 1} - x{step})" for step in range(_STEPS)]
     products = ", ".join(f"sum({one} * {other})" for one in changes for other in changes)
 
-    scores, change_before, extrapolate = nodes.withColumn("x0", F.lit(1.0)), math.inf, True
+    scores, change_before, extrapolate = nodes.rows.selectExpr("node", "slices", "1D AS x0"), math.inf, True
     while True:
         iterates = _iterate(scores, transitions, damping)
         mass, change, gram = iterates.selectExpr(
@@ -67,4 +84,4 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
         extrapolate = extrapolate and change <= change_before * damping**_STEPS
         weights = _extrapolation_weights(gram) if extrapolate else [0.0] * (_STEPS - 1) + [1.0]
         start = sum(weight * F.col(f"x{step}") for step, weight in enumerate(weights, start=1))
-        scores, change_before = iterates.select("node", start.alias("x0")), change
+        scores, change_before = iterates.select("node", "slices", start.alias("x0")), change

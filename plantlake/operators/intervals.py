@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plantlake.operators.joins import Lookup
+from plantlake.operators.joins import Lookup, join_spreading_hot_keys
 from plantlake.operators.ordered import Ordering, in_order
 from plantlake.operators.ranking import top_per_group
 from plantlake.sources.checkpoints import materialize
@@ -28,7 +28,7 @@ def overlapping_spans(left: DataFrame, right: DataFrame) -> DataFrame:
     Of two such intervals, one begins within the other. Each is filed on a grid whose cells are between one and two
     times as long as itself, and each beginning looks into its cell on every grid in use. Intervals therefore meet
     only if they lie close together by their own measure, however many their key has and however their lengths
-    differ. Both tables are read three times.
+    differ. A crowded cell is spread over several tasks. Both tables are read repeatedly, so pass stored ones.
     """
     both = left.selectExpr("span", "true AS is_left").union(right.selectExpr("span", "false"))
     spans = both.where("span.end > span.start").selectExpr("*", "length(bin(span.end - span.start)) AS grid")
@@ -37,7 +37,7 @@ def overlapping_spans(left: DataFrame, right: DataFrame) -> DataFrame:
     asking = spans.withColumn("grids", spans.agg(F.collect_set("grid")).scalar()).withColumn("grid", F.explode("grids"))
     beginnings = asking.selectExpr("span.key", "grid", "span.start >> grid AS cell", "NOT is_left AS is_left", "span")
     return (
-        filed.join(beginnings, ["key", "grid", "cell", "is_left"])
+        join_spreading_hot_keys(beginnings, filed, ["key", "grid", "cell", "is_left"], "inner")
         .where("span.start < host.end AND (span.start > host.start OR span.start = host.start AND is_left)")
         .selectExpr(
             "if(is_left, host, span) AS left_span",

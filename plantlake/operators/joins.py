@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
+from pyspark.sql.types import AtomicType, BinaryType, DataType, StringType, StructType
 
 from plantlake.config import broadcast_bytes, shuffle_partitions
 from plantlake.functions.logic import total
@@ -24,6 +24,13 @@ def _columns_of(key: Key) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
 
 
+def _is_plain(data_type: DataType) -> bool:
+    """Whether values are single ones or records of such, as opposed to collections."""
+    if isinstance(data_type, StructType):
+        return all(_is_plain(field.dataType) for field in data_type)
+    return isinstance(data_type, AtomicType)
+
+
 def _stored_and_small(lookup: DataFrame) -> tuple[DataFrame, bool]:
     size = F.count("*") * (_BYTES_PER_FIELD * len(lookup.columns))
     for field in lookup.schema:
@@ -63,7 +70,7 @@ def join_spreading_hot_keys(rows: DataFrame, lookup: DataFrame, key: Key, how: s
     entries = ", ".join(f"{hot_code}L, {min(count // _ROWS_PER_SLICE + 1, most)}L" for hot_code, count in hot.items())
     is_hot = F.expr(f"{hashed} IN ({', '.join(f'{hot_code}L' for hot_code in hot)})")
     slices = F.when(is_hot, F.expr(f"map({entries})")[code]).otherwise(1)
-    content = [F.col(f"`{field.name}`") for field in rows.schema if isinstance(field.dataType, AtomicType)]
+    content = [F.col(f"`{field.name}`") for field in rows.schema if _is_plain(field.dataType)]
     part = "_slice" + "_" * max(map(len, rows.columns + lookup.columns))
     sliced = rows.withColumn(part, F.pmod(F.xxhash64(F.lit(0), *content), slices))
     repeated = lookup.withColumn(part, F.explode(F.sequence(F.lit(0), slices - 1)))

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from plantlake.operators import centrality
 from plantlake.operators.centrality import page_rank
 from plantlake.operators.components import connected_components
 from plantlake.operators.hierarchy import follow_chains, look_ahead, subtree_totals
@@ -97,6 +98,22 @@ def test_page_rank_equals_the_solved_walk(frame, edges):
     assert scores == pytest.approx(stationary_shares(edges), rel=1e-7)
 
 
+def test_a_hub_with_a_third_of_the_edges_is_dealt_evenly_and_ranked_the_same(frame, as_if_huge, configure, monkeypatch):
+    configure({"spark.sql.adaptive.enabled": False})
+    along_edges, steps = centrality._along_edges, []
+
+    def noting(scores, transitions):
+        steps.append(along_edges(scores, transitions))
+        return steps[-1]
+
+    monkeypatch.setattr(centrality, "_along_edges", noting)
+    edges = [edge for node in range(1, 900) for edge in ((0, node, 1 + node % 3), (node, 0, 5), (node, node, 1))]
+    scores = dict(page_rank(frame("source int, target int, weight int", edges)).collect())
+    assert scores == pytest.approx(stationary_shares(edges), rel=1e-7)
+    sizes = list(Counter(steps[0].select(F.spark_partition_id()).collect()).values())
+    assert len(sizes) == 8 and max(sizes) < 1.4 * np.mean(sizes)
+
+
 def test_door_rank_equals_the_solved_walk_over_the_flows(spark, tiny_dir):
     rows = expected_rows(tiny_dir, "door_flow_matrix")
     flows = [(row["origin_door_name"], row["end_door_name"], row["segment_count"]) for row in rows]

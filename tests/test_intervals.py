@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from itertools import product
 
 import pytest
@@ -46,6 +47,13 @@ def test_overlaps_equal_a_comparison_of_all_pairs_but_come_from_an_equi_join_on_
     assert any("Join [" in line and "cell#" in line.partition("]")[0] for line in physical_plan(found).splitlines())
 
 
+def test_a_crowded_cell_is_dealt_evenly_without_adaptive_help(spans, as_if_huge, configure):
+    configure({"spark.sql.adaptive.enabled": False})
+    left, right = [("a", 0, 5000)], [("a", start, start + 1) for start in range(4000)]
+    found = overlapping_spans(spans(left), spans(right)).select(F.spark_partition_id()).collect()
+    assert len(found) == 4000 and max(Counter(found).values()) < 1000
+
+
 @pytest.mark.parametrize("room", [3, 300], ids=["ties and copies", "scattered"])
 def test_matches_equal_the_greedy_order(spans, room):
     left, right = random_intervals(3, 40, room), random_intervals(4, 45, room)
