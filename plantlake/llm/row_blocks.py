@@ -106,6 +106,11 @@ def _repack(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
             yield _stored(rows.as_py(), values.reshape(width, -1).T)
 
 
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    entries = (matrix["values"].values.to_numpy() for batch in batches for matrix in batch["matrix"])
+    yield pa.record_batch({"value": sum(entries)})
+
+
 def _index(row: Column, column: Column) -> Column:
     return F.struct(row.cast("long").alias("row"), column.cast("long").alias("column")).alias("index")
 
@@ -195,20 +200,28 @@ class RowBlocks:
         number = F.col("serial") + by_partition[F.col("partition")]
         return self.blocks.withColumn("number", number), max(total, 1), max(len(partitions), 1)
 
-    def _centred(self, mean: np.ndarray, columns: int) -> BlockMatrix:
-        """The centred vectors with their blocks laid out in so many columns."""
-        numbered, total, _ = self._numbered
-        index = _index(F.floor(F.col("number") / columns), F.col("number") % columns)
-        placed, grid = numbered.where("count > 0").select(index, "vectors"), (ceil(total / columns), columns)
+    def _centred(self, mean: np.ndarray, row: Column, column: Column, grid: tuple[int, int]) -> BlockMatrix:
+        """The centred vectors, each block at the place in a grid that two expressions of its ``number`` give."""
+        placed = self._numbered[0].where("count > 0").select(_index(row, column), "vectors")
         return _block_matrix(placed, partial(_centre, mean), (self.height, self.width), grid)
 
     def covariance(self) -> np.ndarray:
-        """The centred matrix's transpose times itself, over the number of vectors; zero without any."""
+        """The centred matrix's transpose times itself, over the number of vectors; zero without any.
+
+        Every task yields a whole scatter matrix, and those of wide vectors are nearly as large as its input. So
+        that no single task adds them all up, the transposed side is staggered over several block columns. The
+        product then has a block for each, and both steps of the sum take about a square root of the tasks' results.
+        """
         if not self.count:
             return np.zeros((self.width, self.width))
-        (_, total, partitions), centred = self._numbered, self._centred(self.mean, 1)
-        scatter = _product_blocks(centred.transpose(), centred, max(partitions, ceil(total / _BLOCKS_PER_TASK)))
-        return scatter.collect()[0].matrix.toArray() / self.count
+        (_, total, partitions), number = self._numbered, F.col("number")
+        groups = isqrt(partitions)
+        splits = ceil(max(partitions, total / _BLOCKS_PER_TASK) / groups)
+        tall = self._centred(self.mean, number, F.lit(0), (total, 1))
+        staggered = self._centred(self.mean, number, F.floor(number / splits) % groups, (total, groups))
+        by_group = _product_blocks(staggered.transpose(), tall, splits).select("matrix")
+        scatter = by_group.repartition(1).mapInArrow(_add_up, "value double").toArrow()["value"].to_numpy()
+        return scatter.reshape(self.width, self.width) / self.count
 
     def project(self, mean: np.ndarray, matrix: np.ndarray) -> RowBlocks:
         """The same rows with the vectors ``(vector - mean) @ matrix``.
@@ -216,10 +229,11 @@ class RowBlocks:
         The blocks form a square, which is multiplied by copies of the matrix along a diagonal.
         """
         numbered, total, partitions = self._numbered
-        side, width = isqrt(total), matrix.shape[1]
+        side, width, number = isqrt(total), matrix.shape[1], F.col("number")
         diagonal = self.blocks.sparkSession.range(side, numPartitions=1).select(_index(F.col("id"), F.col("id")))
         copies = _block_matrix(diagonal, partial(_copies, matrix), matrix.shape, (side, side))
-        product = _product_blocks(self._centred(mean, side), copies, ceil(total / (partitions * _BLOCKS_PER_TASK)))
+        square = self._centred(mean, F.floor(number / side), number % side, (ceil(total / side), side))
+        product = _product_blocks(square, copies, ceil(total / (partitions * _BLOCKS_PER_TASK)))
         by_number = product.select((F.col("row") * side + F.col("column")).alias("number"), "matrix")
         joined = numbered.select("number", "rows").join(by_number.hint("merge"), "number", "left")
         blocks = self._store(joined.mapInArrow(partial(_repack, width), self._SCHEMA))

@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from plantlake.llm import jobs, row_blocks
 from plantlake.llm.inputs import EMBEDDINGS
@@ -54,6 +55,20 @@ def test_both_products_are_spread_over_as_many_tasks_as_their_blocks_need(frame,
     assert [product.rdd.getNumPartitions() * splits for product, splits in products] == [18, 18]
 
 
+def test_no_task_adds_up_more_than_a_square_root_of_the_partial_scatters(frame, monkeypatch):
+    multiply, shapes, vectors = row_blocks._product_blocks, [], correlated(320, 5)
+
+    def noting(left, right, splits):
+        product = multiply(left, right, splits)
+        shapes.append((len(set(product.select(F.spark_partition_id()).collect())), splits))
+        return product
+
+    monkeypatch.setattr(row_blocks, "_product_blocks", noting)
+    blocks = RowBlocks.of(frame(VECTORS, enumerate(vectors.tolist())).repartition(16), "embedding")
+    np.testing.assert_allclose(blocks.covariance(), np.cov(vectors.T, bias=True))
+    assert shapes == [(4, 4)]
+
+
 def test_a_fitted_model_whitens_other_rows(frame):
     earlier, later = np.split(correlated(60, 3), [50])
     model = fit_whitening(RowBlocks.of(frame(VECTORS, enumerate(earlier.tolist())), "embedding"))
