@@ -15,6 +15,9 @@ from plantlake.operators.ranking import top_per_group
 from plantlake.sources.checkpoints import materialize
 
 _SIDES = ("left", "right")
+# So many of a key's best pairs are gone through in one pass; the others wait for the next. Up to this number, Spark
+# picks them before the shuffle.
+_PAIRS_PER_PASS = 1000
 
 
 def span(key: Column, start: Column, end: Column) -> Column:
@@ -60,12 +63,13 @@ def _queued(left: DataFrame, right: DataFrame) -> DataFrame:
 
 
 def _with_heads(pairs: DataFrame, waiting: DataFrame) -> DataFrame:
-    """The pairs whose queues both still wait, with the ``_head`` id and ``_turn`` of each side's first row."""
-    heads = Lookup(waiting.groupBy("queue").agg(F.min("id").alias("head"), F.min("turn").alias("turn")), "queue")
+    """The pairs whose queues both still wait, with each one's ``_size`` and its first row's ``_head`` and ``_turn``."""
+    facts = {"head": F.min("id"), "turn": F.min("turn"), "size": F.count("*")}
+    heads = Lookup(waiting.groupBy("queue").agg(*(fact.alias(name) for name, fact in facts.items())), "queue")
     pairs = pairs.select("left_queue", "right_queue", "overlap")
     for side in _SIDES:
         joined = heads.join(pairs.withColumnRenamed(f"{side}_queue", "queue"), "inner")
-        pairs = joined.withColumnsRenamed({name: f"{side}_{name}" for name in ("queue", "head", "turn")})
+        pairs = joined.withColumnsRenamed({name: f"{side}_{name}" for name in ("queue", *facts)})
     return pairs
 
 
@@ -93,13 +97,49 @@ def _safe_matches(pairs: DataFrame, waiting: DataFrame) -> DataFrame:
     )
 
 
+def _after_pair(state: Column, ends: Column) -> Column:
+    """One step through pairs in order. A queue is ``met`` once it had the chance of a match, and ``spent`` if empty.
+
+    One that is met but not spent may or may not take a later partner, so that partner's fate stays open too.
+    """
+    undecided = state.withField("met", F.array_union(state["met"], ends))
+    emptied = F.filter(ends, lambda end: end["size"] == 1)
+    matched = undecided.withField("spent", F.concat(state["spent"], emptied))
+    return (
+        F.when(F.arrays_overlap(state["spent"], ends), state)
+        .when(F.arrays_overlap(state["met"], ends), undecided)
+        .otherwise(matched.withField("matches", F.array_append(state["matches"], ends)))
+    )
+
+
+def _leading_matches(pairs: DataFrame) -> DataFrame:
+    """The matches that follow from going through each key's best pairs in order, however they depend on each other."""
+    keyed = pairs.withColumn("key", F.col("left_queue.span.key"))
+    best = top_per_group(keyed, ["key"], [F.desc("overlap"), "left_head", "right_head"], _PAIRS_PER_PASS, "place")
+    ends = ", ".join(f"struct({side}_head AS id, '{side}' AS side, {side}_size AS size)" for side in _SIDES)
+    listed = best.groupBy("key").agg(F.expr(f"sort_array(collect_list((place, array({ends}) AS ends))).ends AS pairs"))
+    nothing = "slice(pairs[0], 1, 0)"
+    start = F.expr(f"struct({nothing} AS met, {nothing} AS spent, slice(pairs, 1, 0) AS matches)")
+    matches = listed.select(F.explode(F.aggregate("pairs", start, _after_pair)["matches"]).alias("ends"))
+    return matches.selectExpr("ends[0].id AS left_id", "ends[1].id AS right_id")
+
+
+def _still_waiting(waiting: DataFrame, pairs: DataFrame, matches: DataFrame) -> DataFrame:
+    """The unmatched rows that had a possible partner. Later passes cost nothing for all the others."""
+    queues = pairs.selectExpr("stack(2, left_queue, right_queue) AS queue").distinct()
+    contested = Lookup(queues, "queue").join(waiting, "inner")
+    taken = matches.selectExpr("stack(2, 'left', left_id, 'right', right_id) AS (side, id)")
+    return contested.select("*", "queue.side").join(taken, ["side", "id"], "left_anti").drop("side")
+
+
 def match_by_overlap(left: DataFrame, right: DataFrame) -> DataFrame:
     """``left_id`` and ``right_id`` of the one-to-one matches between rows with a ``span`` and a unique ``id``.
 
     The result is that of taking overlapping rows by longest overlap, then smallest left and right id, and matching
     them unless either is taken. Each pass matches at once all that are each other's first choice, which that order
     would reach before any competitor. Rows with the same span are handled as one, so copies are never multiplied.
-    It takes a pass for every two links in the longest chain of ever better competitors.
+    Each pass also settles every key's thousand best pairs in that order, so a chain of ever better competitors takes
+    a pass for every thousand links, and most tables take only one.
     """
     waiting = materialize(_queued(left, right))
     spans = [waiting.where(f"turn = 0 AND queue.side = '{side}'").select("queue.span") for side in _SIDES]
@@ -107,7 +147,6 @@ def match_by_overlap(left: DataFrame, right: DataFrame) -> DataFrame:
     pairs = overlapping_spans(*spans).selectExpr(*queues, "overlap")
     matches = [waiting.selectExpr("id AS left_id", "id AS right_id").limit(0)]
     while not (pairs := materialize(_with_heads(pairs, waiting))).isEmpty():
-        matches.append(materialize(_safe_matches(pairs, waiting)))
-        taken = matches[-1].selectExpr("stack(2, 'left', left_id, 'right', right_id) AS (side, id)")
-        waiting = materialize(waiting.select("*", "queue.side").join(taken, ["side", "id"], "left_anti").drop("side"))
+        matches.append(materialize(_safe_matches(pairs, waiting).union(_leading_matches(pairs)).distinct()))
+        waiting = materialize(_still_waiting(waiting, pairs, matches[-1]))
     return reduce(DataFrame.union, matches)

@@ -1,6 +1,6 @@
 import random
 from collections import Counter
-from itertools import product
+from itertools import accumulate, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -20,6 +20,19 @@ def spans(frame):
     return lambda rows: frame(schema, [(n, *row) for n, row in enumerate(rows)]).select("id", interval)
 
 
+@pytest.fixture
+def pair_counts(monkeypatch):
+    """The number of open pairs at the start of each pass of a matching."""
+    safe_matches, counts = intervals._safe_matches, []
+
+    def counting(pairs, waiting):
+        counts.append(pairs.count())
+        return safe_matches(pairs, waiting)
+
+    monkeypatch.setattr(intervals, "_safe_matches", counting)
+    return counts
+
+
 def random_intervals(seed, count, room):
     draw = random.Random(seed)
     starts = [draw.randrange(room) for _ in range(count)]
@@ -60,14 +73,24 @@ def test_matches_equal_the_greedy_order(spans, room):
     assert values(match_by_overlap(spans(left), spans(right))) == greedy_matches(left, right)
 
 
-def test_a_flood_of_copies_is_matched_in_one_pass_without_multiplying_it(spans, as_if_huge, monkeypatch):
-    safe_matches, pair_counts = intervals._safe_matches, []
+@pytest.mark.parametrize("pairs_per_pass", [4, 1000])
+def test_many_small_contests_with_copies_equal_the_greedy_order(spans, monkeypatch, pairs_per_pass):
+    monkeypatch.setattr(intervals, "_PAIRS_PER_PASS", pairs_per_pass)
+    draw = random.Random(5)
+    starts = [[(str(draw.randrange(250)), draw.randrange(4)) for _ in range(1500)] for _ in range(2)]
+    left, right = ([(key, start, start + draw.randint(1, 3)) for key, start in side] for side in starts)
+    assert values(match_by_overlap(spans(left), spans(right))) == greedy_matches(left, right)
 
-    def counting(pairs, waiting):
-        pair_counts.append(pairs.count())
-        return safe_matches(pairs, waiting)
 
-    monkeypatch.setattr(intervals, "_safe_matches", counting)
+def test_a_chain_of_ever_better_competitors_takes_a_pass_for_every_thousand_links(spans, pair_counts):
+    edges = list(accumulate(range(1503)))
+    chain = [("a", start, end) for start, end in zip(edges, edges[2:])]
+    left, right = chain[::2], chain[1::2]
+    assert values(match_by_overlap(spans(left), spans(right))) == greedy_matches(left, right)
+    assert pair_counts == [1500, 500]
+
+
+def test_a_flood_of_copies_is_matched_in_one_pass_without_multiplying_it(spans, as_if_huge, pair_counts):
     matches = match_by_overlap(spans([("a", 0, 10)] * 900), spans([("a", 5, 30)] * 700))
     assert values(matches) == [(n, n) for n in range(700)] and pair_counts == [1]
 
