@@ -15,14 +15,31 @@ def _extreme(pick: str, terms: Sequence[str], otherwise: str) -> str:
     return f"{pick}({', '.join(terms)})" if len(terms) > 1 else terms[0] if terms else otherwise
 
 
+def _parallel(before: Sequence[Sequence[int]]) -> list[list[int]]:
+    """For tasks in topological order, those that neither wait for each one nor hold it up, however indirectly."""
+    up_to: list[set[int]] = []
+    for at, earlier in enumerate(before):
+        up_to.append({at}.union(*(up_to[other] for other in earlier)))
+    places = range(len(before))
+    return [[other for other in places if other not in up_to[at] and at not in up_to[other]] for at in places]
+
+
 def with_float(
-    tasks: DataFrame, project: Sequence[str], task: Column, duration: str, predecessors: Mapping[str, Collection[str]]
+    tasks: DataFrame,
+    project: Sequence[str],
+    task: Column,
+    duration: str,
+    predecessors: Mapping[str, Collection[str]],
+    drag: bool = False,
 ) -> DataFrame:
     """Schedule each project's tasks as early as their ``predecessors`` allow. A task has one row in its project.
 
     Adds the task's ``earliest_start``, the project's ``path_length``, and how far the task can slip without
     lengthening the project (``total_float``) or moving any successor (``free_float``). A task that a project lacks,
     or whose duration is null, takes no time. One that the graph lacks gets null floats. Cycles are refused.
+
+    ``drag`` adds a column of that name: how much shorter the project would be if the task took no time. A task that
+    is shortened by less shortens the project by just that much.
     """
     names = list(TopologicalSorter(predecessors).static_order())
     before = [[names.index(other) for other in predecessors.get(name, ())] for name in names]
@@ -46,9 +63,15 @@ def with_float(
     for at in reversed(range(len(names))):
         plan = plan.selectExpr("*", f"{next_start('late', at)} - takes_{at} AS late_{at}")
 
+    # Shortening a task helps until it is gone, or until a task beside it has no float left.
+    limits = [
+        [f"takes_{at}", *(f"late_{other} - early_{other}" for other in beside)]
+        for at, beside in enumerate(_parallel(before))
+    ]
+    drags = [f", {_extreme('least', terms, '0')} AS drag" if drag else "" for terms in limits]
     timings = ", ".join(
         f"struct(early_{at} AS earliest_start, late_{at} - early_{at} AS total_float, "
-        f"{next_start('early', at)} - early_{at} - takes_{at} AS free_float)"
+        f"{next_start('early', at)} - early_{at} - takes_{at} AS free_float{drags[at]})"
         for at in range(len(names))
     )
     scheduled = plan.selectExpr("tasks", "path_length", f"array({timings}) AS _timings")

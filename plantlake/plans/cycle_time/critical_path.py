@@ -1,9 +1,9 @@
-"""Which micro steps decide how long a lot takes, and how far each of the others could slip."""
+"""Which micro steps decide how long a lot takes, how far the others could slip, and which are worth speeding up."""
 
 from collections.abc import Collection, Mapping, Sequence
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plantlake.functions.clock import MINUTE, seconds_between
@@ -69,3 +69,45 @@ def micro_step_critical_path(
     """Find each lot's critical path, with cleaning in parallel, and the total and free float of every micro step."""
     lots = materialize(read_lots(spark, input_dir, bounds_of(MICRO_STEPS)))
     return critical_paths(timed_steps(lots, MICRO_STEPS), order)
+
+
+def gains_by_micro_step(
+    timed: DataFrame, order: Mapping[str, Collection[str]] = PROCESS_ORDER, target_fraction: float = 0.2
+) -> DataFrame:
+    """Per line and micro step, by how much a lot's critical path would shrink if only that micro step were faster.
+
+    Its drag is the saving if it took no time. Its gain is the saving if it never took longer than ``target_seconds``,
+    which a ``target_fraction`` of the line's measured lots already reach; without any, there is no target and no
+    gain. Gains of different micro steps don't add up, since each may make another route critical. Equal gains share a
+    ``gain_rank``. ``timed`` is a result of ``with_durations``, and is read twice.
+    """
+    measured, target = timed.where("estimated = 0"), {"target_seconds": target_fraction}
+    targets = exact_percentiles(measured, _LINE_MICRO_STEP, "duration_seconds", target, bin_width=MINUTE)
+    name = F.concat_ws(".", "step", "micro_step")
+    scheduled = with_float(timed, ["batch_id"], name, "duration_seconds", order, drag=True)
+    # In whole milliseconds, so that the ranks don't depend on the order of summing.
+    gain = F.expr("bigint(round(1000 * least(drag, greatest(duration_seconds - target_seconds, 0))))")
+    return (
+        join_lookup(scheduled, targets.drop("value_count"), _LINE_MICRO_STEP)
+        .groupBy(*_LINE_MICRO_STEP)
+        .agg(
+            F.count("*").alias("lots"),
+            F.count_if(F.col("total_float") == 0).alias("critical_lots"),
+            F.avg("duration_seconds").alias("avg_duration_seconds"),
+            F.max("target_seconds").alias("target_seconds"),
+            F.avg("drag").alias("avg_drag_seconds"),
+            (F.sum(gain) / F.count("*") / 1000).alias("avg_gain_seconds"),
+        )
+        .withColumn("gain_rank", F.rank().over(Window.partitionBy("line").orderBy(F.desc("avg_gain_seconds"))))
+    )
+
+
+def critical_path_gains(
+    spark: SparkSession,
+    input_dir: str,
+    order: Mapping[str, Collection[str]] = PROCESS_ORDER,
+    target_fraction: float = 0.2,
+) -> DataFrame:
+    """Rank each line's micro steps by the cycle time that speeding them up would really save."""
+    lots = materialize(read_lots(spark, input_dir, bounds_of(MICRO_STEPS)))
+    return gains_by_micro_step(with_durations(timed_steps(lots, MICRO_STEPS)), order, target_fraction)

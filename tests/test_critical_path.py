@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from plantlake.operators.critical_path import with_float
-from plantlake.plans.cycle_time.critical_path import critical_paths
+from plantlake.plans.cycle_time.critical_path import critical_paths, gains_by_micro_step
 from tests.support import at, values
 
 TASKS = "project int, task string, days int"
@@ -69,3 +69,34 @@ def test_a_long_cleaning_takes_over_the_critical_path_and_an_unmeasured_one_is_e
         *[("SLOW", "cip", 15, 0, 35, 0), ("SLOW", "fill", 10, 0, 35, 5)],
         *[("UNKNOWN", "cip", 9.5, 1, 30, 0.5), ("UNKNOWN", "fill", 10, 0, 30, 0)],
     ]
+
+
+@pytest.mark.parametrize("density", [0.0, 0.25, 0.7, 1.0])
+def test_drag_equals_what_is_saved_when_the_task_takes_no_time(frame, density):
+    draw, names = random.Random(5), list("jbhdaicfge")
+    predecessors = {task: [other for other in names[:n] if draw.random() < density] for n, task in enumerate(names)}
+    projects = [{task: draw.randrange(6) for task in names} for _ in range(60)]
+    rows = frame(TASKS, [(number, *task) for number, days in enumerate(projects) for task in days.items()])
+    expected = [
+        (number, task, earliest_starts(days, predecessors)[1] - earliest_starts(days | {task: 0}, predecessors)[1])
+        for number, days in enumerate(projects)
+        for task in names
+    ]
+    scheduled = with_float(rows, ["project"], F.col("task"), "days", predecessors, drag=True)
+    assert values(scheduled, "project", "task", "drag") == sorted(expected)
+
+
+def test_a_gain_ends_where_the_cleaning_beside_it_becomes_critical(frame, either_scale):
+    order = {"A.send": ["A.fill", "A.cip"], "A.weigh": ["A.send"]}
+    lots = {"FAST": {"fill": 10, "cip": 12, "send": 20}, "SLOW": {"fill": 50, "cip": 46, "send": 26}}
+    rows = [(lot, "A", name, "L1", float(seconds), 0) for lot, times in lots.items() for name, seconds in times.items()]
+    rows += [(lot, "A", "weigh", "L1", 3.0, 1) for lot in lots]
+    schema = "batch_id string, step string, micro_step string, line string, duration_seconds double, estimated int"
+    gains = gains_by_micro_step(frame(schema, rows), order, target_fraction=0)
+    shown = "micro_step", "critical_lots", "target_seconds", "avg_drag_seconds", "avg_gain_seconds", "gain_rank"
+    assert values(gains, *shown) == [
+        ("cip", 1, 12, 1, 0, 3),
+        ("fill", 1, 10, 2, 2, 2),
+        ("send", 2, 20, 23, 3, 1),
+        ("weigh", 2, None, 3, 0, 3),
+    ]
