@@ -81,12 +81,12 @@ class Lookup:
     """A derived table, computed once, that joins by broadcast if it proves small and else with hot keys spread."""
 
     def __init__(self, rows: DataFrame, key: Key) -> None:
-        self.rows, self._is_small = _stored_and_small(rows)
+        self.rows, self.is_small = _stored_and_small(rows)
         self._key = _columns_of(key)
 
     def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """A left or inner join of ``rows`` to the lookup."""
-        if self._is_small:
+        if self.is_small:
             return rows.join(F.broadcast(self.rows), self._key, how)
         return join_spreading_hot_keys(rows, self.rows, self._key, how)
 
