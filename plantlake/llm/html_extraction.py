@@ -1,7 +1,8 @@
 """The main text of web pages, by wrappers that are inferred per host.
 
 Each task aligns the pages it reads into one partial wrapper per host. Only these are shuffled and merged, so
-a host with a third of all pages costs no more than any other. A second pass reads every page through its wrapper.
+a host with a third of all pages costs no more than any other. A second pass reads every page through its wrapper,
+which travels to Python once for each worker or run of pages, never with each page.
 """
 
 from collections.abc import Iterable, Iterator
@@ -13,19 +14,22 @@ from operator import itemgetter
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType, StructType
 
+from plantlake.config import shuffle_partitions
 from plantlake.llm.articles import ArticleReader, PageMismatch
-from plantlake.llm.columns import text_or_empty, unused_name, with_fields
+from plantlake.llm.columns import text_or_empty, with_fields
 from plantlake.llm.markup import parse
 from plantlake.llm.tasks import prepare_workers
 from plantlake.llm.urls import host_of
 from plantlake.llm.wrappers import Term
-from plantlake.operators.joins import join_lookup
+from plantlake.operators.joins import Lookup
 
 _WRAPPERS = "host string, wrapper binary"
 _HOSTS_IN_MEMORY = 128
 _MERGE_FAN_IN = 64
 _PAGES_BETWEEN_FOLDS = 64
+_RUNS_PER_PARTITION = 8
 
 Packed = tuple[str, bytes]
 
@@ -103,6 +107,59 @@ def _main_text(html: str, wrapper: bytes | None) -> str:
     return "\n\n".join(ArticleReader(own).read(page))
 
 
+def _read_in_place(pages: DataFrame, wrappers: DataFrame, url: str, html: str) -> DataFrame:
+    """Every worker gets all wrappers, which the caller has measured as small. No page is shuffled."""
+    by_host = pages.sparkSession.sparkContext.broadcast(dict(wrappers.collect()))
+
+    @F.arrow_udf("string")
+    def main_texts(hosts: pa.Array, htmls: pa.Array) -> pa.Array:
+        own = map(by_host.value.get, hosts.to_pylist())
+        return pa.array((_main_text(page.as_py(), wrapper) for page, wrapper in zip(htmls, own)), pa.string())
+
+    return with_fields(pages, F.struct(main_texts(host_of(url), text_or_empty(html)).alias("text")))
+
+
+def _in_runs(pages: DataFrame, wrappers: DataFrame, url: str) -> DataFrame:
+    """Each row as a ``page`` with numbered fields, in runs of one ``host`` that a single copy of its ``wrapper`` leads.
+
+    A host gets runs in proportion to its pages, so a large one is spread over many tasks.
+    """
+    columns = [F.col(f"`{name.replace('`', '``')}`") for name in pages.columns]
+    page = F.struct(*(column.alias(f"_{position}") for position, column in enumerate(columns))).alias("page")
+    plain = [at for at, field in enumerate(pages.schema) if isinstance(field.dataType, NumericType | StringType)]
+    hosted = pages.select(host_of(url).alias("host"), page)
+
+    counts, all_runs = hosted.groupBy("host").count(), _RUNS_PER_PARTITION * shuffle_partitions(pages.sparkSession)
+    share = F.col("count") / counts.agg(F.sum("count")).scalar()
+    large = Lookup(counts.select("host", F.ceil(share * all_runs).alias("runs")).where("runs > 1"), "host")
+    runs = F.coalesce("runs", F.lit(1))
+    dealt = large.join(hosted).withColumn("run", F.pmod(F.xxhash64(*(f"page._{at}" for at in plain)), runs))
+    copies = large.join(wrappers).withColumn("run", F.explode(F.sequence(F.lit(0), runs - 1)))
+    together = dealt.unionByName(copies, allowMissingColumns=True).repartition("host", "run")
+    return together.sortWithinPartitions("host", "run", F.isnotnull("page")).select("host", "wrapper", "page")
+
+
+def _read_runs(html_position: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    leading: dict[str, bytes] = {}
+    for batch in batches:
+        texts = []
+        for host, wrapper, page in zip(batch["host"].to_pylist(), batch["wrapper"], batch["page"]):
+            if page.is_valid:
+                texts.append(_main_text(page[html_position].as_py() or "", leading.get(host)))
+            else:
+                leading = {host: wrapper.as_py()}
+        yield pa.record_batch({"page": batch["page"].drop_null(), "text": pa.array(texts, pa.string())})
+
+
+def _read_in_runs(pages: DataFrame, wrappers: DataFrame, url: str, html: str) -> DataFrame:
+    """The pages go to their wrappers, of which a task holds only one at a time."""
+    runs = _in_runs(pages, wrappers, url)
+    read = partial(_read_runs, [name.lower() for name in pages.columns].index(html.lower()))
+    texts = runs.mapInArrow(read, StructType([runs.schema["page"]]).add("text", "string"))
+    kept = [F.col(f"page._{at}").alias(name) for at, name in enumerate(pages.columns) if name.lower() != "text"]
+    return texts.select(*kept, "text")
+
+
 def extract_main_text(
     pages: DataFrame, wrappers: DataFrame | None = None, url: str = "url", html: str = "html"
 ) -> DataFrame:
@@ -116,12 +173,5 @@ def extract_main_text(
     """
     prepare_workers(pages.sparkSession)
     wrappers = infer_wrappers(pages, url=url, html=html) if wrappers is None else wrappers
-    host, wrapper = unused_name(pages, "host"), unused_name(pages, "wrapper")
-
-    @F.arrow_udf("string")
-    def main_texts(htmls: pa.Array, packed: pa.Array) -> pa.Array:
-        return pa.array((_main_text(page.as_py(), own.as_py()) for page, own in zip(htmls, packed)), pa.string())
-
-    by_host = wrappers.select(F.col("host").alias(host), F.col("wrapper").alias(wrapper))
-    wrapped = join_lookup(pages.withColumn(host, host_of(url)), by_host, host)
-    return with_fields(wrapped, F.struct(main_texts(text_or_empty(html), wrapper).alias("text"))).drop(host, wrapper)
+    stored = Lookup(wrappers.select("host", "wrapper"), "host")
+    return (_read_in_place if stored.is_small else _read_in_runs)(pages, stored.rows, url, html)

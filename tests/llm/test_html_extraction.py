@@ -1,13 +1,15 @@
 import random
 import re
+from collections import Counter
 from html import unescape
 from itertools import groupby
 
 import pytest
+from pyspark.sql import functions as F
 
 from plantlake.llm import jobs
 from plantlake.llm.articles import ArticleReader
-from plantlake.llm.html_extraction import extract_main_text, infer_wrappers
+from plantlake.llm.html_extraction import _in_runs, extract_main_text, infer_wrappers
 from plantlake.llm.inputs import PAGES
 from plantlake.llm.markup import parse
 from plantlake.llm.wrappers import Term
@@ -285,7 +287,26 @@ def test_a_crowd_of_recurring_labels_is_folded_and_the_wrapper_still_describes_i
         assert describes(wrapper, page)
 
 
-def test_any_table_is_annotated(frame):
+def test_a_host_with_a_third_of_the_pages_is_spread_and_its_wrapper_is_not_sent_with_each(frame, configure):
+    configure({"spark.sql.adaptive.enabled": False})
+    hosts = ["large" if number % 3 == 0 else f"small{number % 500}" for number in range(9000)]
+    pages = frame("n int, url string, html string", [(n, f"s://{host}", "<p>Same") for n, host in enumerate(hosts)])
+    runs = _in_runs(pages, frame("host string, wrapper binary", [(host, b"any") for host in set(hosts)]), "url")
+    rows = runs.withColumn("task", F.spark_partition_id()).collect()
+    pages_by_task = Counter(row.task for row in rows if row.page)
+    assert pages_by_task.total() == 9000 and max(pages_by_task.values()) < 1.6 * 9000 / 8
+    assert Counter(row.host for row in rows if row.wrapper) == dict.fromkeys(hosts, 1) | {"large": 22}
+
+
+def test_other_columns_of_any_type_survive_and_a_later_filter_changes_no_text(frame, either_scale):
+    rows = [(n, "s://site", *page) for n, page in enumerate(site(LAYOUTS["notices as paragraphs"], 8))]
+    others = "map('k', n) AS m", "array(struct(n)) AS a", "timestamp_ntz'2026-03-08 00:30' AS t", "1.5 AS d"
+    pages = frame("n int, url string, html string, expected string", rows).selectExpr("*", *others)
+    (row,), (page,) = extract_main_text(pages).where("n = 3").collect(), pages.where("n = 3").collect()
+    assert tuple(row) == (*page, page.expected)
+
+
+def test_any_table_is_annotated(frame, either_scale):
     assert_annotates_any_table(frame, lambda rows: extract_main_text(rows, url="html"), "html", "s://host/<p>Words</p>")
 
 
