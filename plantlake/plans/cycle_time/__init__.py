@@ -3,7 +3,7 @@
 from plantlake.plans.cycle_time.capacity import batch_float, line_throughput
 from plantlake.plans.cycle_time.control import batch_vs_history, delay_shift_view, process_drift_flags
 from plantlake.plans.cycle_time.critical_path import critical_path_gains, micro_step_critical_path
-from plantlake.plans.cycle_time.drift_onset import process_drift_onset
+from plantlake.plans.cycle_time.drift_onset import process_drift_onset, process_level_history
 from plantlake.plans.cycle_time.lots import batch_stage_durations, batch_step_fact, lot_master, milestone_completeness
 from plantlake.plans.cycle_time.schedule import latest_batch_per_step, unit_priority_schedule
 from plantlake.plans.cycle_time.star_schema import process_star_schema_publish
@@ -33,6 +33,7 @@ __all__ = [
     "milestone_completeness",
     "process_drift_flags",
     "process_drift_onset",
+    "process_level_history",
     "process_star_schema_publish",
     "process_step_average",
     "process_step_median",

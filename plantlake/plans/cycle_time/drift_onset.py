@@ -5,9 +5,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantlake.functions.clock import moment
+from plantlake.functions.clock import HOUR, MINUTE, moment
+from plantlake.functions.logic import flag
 from plantlake.operators.change_points import Cusum, first_shifts
 from plantlake.operators.joins import join_lookup
+from plantlake.operators.levels import LevelRule, levels
 from plantlake.plans.cycle_time.control import BASELINE_END, LOT_ORDER, ROUNDING_HOURS, baselines, charted_stages
 from plantlake.plans.cycle_time.lots import LINE_STEP, batch_stage_durations
 
@@ -37,3 +39,26 @@ def process_drift_onset(
 ) -> DataFrame:
     """Name the lot at which each line's stage began to drift, with the direction and size of the change."""
     return drift_onsets(batch_stage_durations(spark, input_dir), baseline_end, rule)
+
+
+def stage_levels(durations: DataFrame, rule: LevelRule = LevelRule()) -> DataFrame:
+    """Per line and stage, the runs of plausible lots that took about equally long, each named by its first lot.
+
+    ``level_hours`` is a run's mean, with single outliers drawn in, and ``change_hours`` its difference from the run
+    before. No period has to be known as good, and a drift that was put right shows as two changes.
+    """
+    seconds = F.round(F.col("hours") * HOUR)
+    return levels(charted_stages(durations), LINE_STEP, LOT_ORDER, seconds, rule, bin_width=MINUTE).select(
+        *LINE_STEP,
+        F.col("onset.batch_id").alias("onset_batch_id"),
+        F.col("onset.start_time").alias("onset_time"),
+        F.col("row_count").alias("lot_count"),
+        (F.col("mean") / HOUR).alias("level_hours"),
+        (F.col("shift") / HOUR).alias("change_hours"),
+        flag(F.col("is_last")).alias("is_current"),
+    )
+
+
+def process_level_history(spark: SparkSession, input_dir: str, rule: LevelRule = LevelRule()) -> DataFrame:
+    """Date every lasting change in each stage's duration, recoveries included, without a baseline period."""
+    return stage_levels(batch_stage_durations(spark, input_dir), rule)
