@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plantlake.functions import ColumnOrName
+
 
 class CheckFailed(ValueError):
     """Rows break a rule that their table promises."""
@@ -18,5 +20,10 @@ def require_none(offending: DataFrame, problem: str) -> None:
 
 def require_unique(rows: DataFrame, key: Sequence[str], table: str) -> None:
     """Fail unless there is one row per key; null is one value."""
-    repeated = rows.groupBy(*key).agg(F.count("*").alias("_rows")).where("_rows > 1")
-    require_none(repeated, f"repeated keys ({', '.join(key)}) in {table}")
+
+    def repeated(*columns: ColumnOrName) -> DataFrame:
+        return rows.groupBy(*columns).agg(F.count("*").alias("_rows")).where("_rows > 1")
+
+    # Keys whose hashes all differ are unique, so the long keys themselves are shuffled only if some hash repeats.
+    if repeated(F.xxhash64(*key)).count():
+        require_none(repeated(*key), f"repeated keys ({', '.join(key)}) in {table}")

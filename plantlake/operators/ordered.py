@@ -105,6 +105,17 @@ def hot_groups(rows: DataFrame, group: Column, limit: int | None = None) -> list
     return [row.group for row in hot.take(_MAX_HOT_GROUPS)]
 
 
+def distinct_in_ranges(rows: DataFrame, column: str) -> DataFrame:
+    """The distinct rows, partitioned into ranges of a column by the same shuffle that finds the repeats.
+
+    ``rows`` is read several times. A flood of one row is folded beforehand, so that it never reaches one task.
+    """
+    content = F.xxhash64(*rows.columns)
+    if floods := hot_groups(rows, content):
+        rows = rows.where(~content.isin(floods)).union(rows.where(content.isin(floods)).distinct())
+    return rows.repartitionByRange(column, *(name for name in rows.columns if name != column)).distinct()
+
+
 def _cut_into_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Fold identical rows and number runs of consecutive ones. Slices are even however the rows bunch up."""
     rows_per_slice = math.ceil(hot_group_rows(rows.sparkSession) / _SLICES_PER_HOT_GROUP)

@@ -106,22 +106,25 @@ def in_map_window(as_of: datetime = AS_OF, window_days: int = MAP_WINDOW_DAYS) -
     return (time >= moment(as_of - timedelta(days=window_days))) & (time < moment(as_of))
 
 
-def swipes_on_map(swipes: DataFrame, as_of: datetime = AS_OF, window_days: int = MAP_WINDOW_DAYS) -> DataFrame:
+def swipes_on_map(
+    swipes: DataFrame, as_of: datetime = AS_OF, window_days: int = MAP_WINDOW_DAYS, packed: bool = False
+) -> DataFrame:
     """The anonymous swipes of the days before ``as_of``.
 
     Blank ids stay, unlike in other jobs: they share one key, but their cards still trace separate paths.
     """
-    return with_anonymous_key(swipes.where(in_map_window(as_of, window_days)).where("employee_id IS NOT NULL"))
+    return with_anonymous_key(swipes.where(in_map_window(as_of, window_days)).where("employee_id IS NOT NULL"), packed)
 
 
 def map_points(
     anonymous_swipes: DataFrame, locations: DataFrame, max_hours: int = MAX_SEGMENT_HOURS, ignore_case: bool = False
 ) -> DataFrame:
-    """Map points of the movements in some swipes, ordered by key, card, segment and point."""
+    """Map points of the movements in some swipes, ordered by key, card, segment and point. Keys may be packed."""
     segments = build_segments(anonymous_swipes).where(is_realistic(max_hours))
     # Sorting reads its input twice, first to find the ranges.
     located = materialize(with_coordinates(segments, door_lookup(anonymous_swipes, locations, ignore_case)))
-    return to_points(located.orderBy(*CARD, "segment_order"))
+    ordered = located.orderBy(*CARD, "segment_order")
+    return to_points(ordered.withColumn(KEY, F.hex(KEY)) if (KEY, "binary") in ordered.dtypes else ordered)
 
 
 def build_map_points(
@@ -133,7 +136,7 @@ def build_map_points(
     ignore_case: bool = False,
 ) -> DataFrame:
     """Map points of the recent movements in raw swipes."""
-    return map_points(swipes_on_map(swipes, as_of, window_days), locations, max_hours, ignore_case)
+    return map_points(swipes_on_map(swipes, as_of, window_days, packed=True), locations, max_hours, ignore_case)
 
 
 def check_durations(points: DataFrame, max_hours: int = MAX_SEGMENT_HOURS) -> None:

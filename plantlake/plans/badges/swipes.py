@@ -52,9 +52,18 @@ def unattributable(swipes: DataFrame) -> DataFrame:
     return swipes.withColumn("reason", reason).where("reason IS NOT NULL").drop("employee_id")
 
 
+def _by_person(packed_swipes: DataFrame) -> DataFrame:
+    """Each person's swipes together, so that files hold a key about once instead of in every row.
+
+    In time order, the keys of a large workforce overflow Parquet's dictionary. Rebalancing splits a hot key.
+    """
+    gathered = packed_swipes.hint("rebalance", KEY).sortWithinPartitions(KEY, "swipe_timestamp")
+    return gathered.withColumn(KEY, F.hex(KEY))
+
+
 def badge_swipes_anonymized(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the whole swipe history under anonymous keys, and quarantine what can't be attributed."""
     swipes = SWIPES.read(spark, input_dir)
     with Warehouse(spark, output_dir).change() as change:
         change.replace("badge_swipe_quarantine", unattributable(swipes))
-        return change.replace("badge_swipe_anonymized", anonymize(swipes))
+        return change.replace("badge_swipe_anonymized", _by_person(anonymize(swipes, packed=True)))

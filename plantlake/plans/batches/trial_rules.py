@@ -16,7 +16,7 @@ from plantlake.operators.joins import join_lookup
 from plantlake.operators.ranking import top_per_group
 from plantlake.plans.batches.audit import trace_milestones
 from plantlake.plans.batches.events import normalize_events, of_known_batches, read_events, with_event_pattern
-from plantlake.sources.checkpoints import materialize
+from plantlake.sources.checkpoints import kept_by, materialize
 from plantlake.sources.tables import TRIAL_LOG
 from plantlake.sources.warehouse import Warehouse
 
@@ -26,6 +26,7 @@ MAX_ALTERNATIVES = 5
 TOLERANCE_SECONDS = MINUTE
 
 _PROPOSAL = ("milestone", "pick")
+_CASE = ("batch_id", *_PROPOSAL)
 _ALTERNATIVE = (*_PROPOSAL, "event_code", "phase")
 
 
@@ -47,7 +48,7 @@ def _offsets(cases: DataFrame, sightings: DataFrame) -> DataFrame:
 def _chosen_alternatives(training: DataFrame, most: int) -> DataFrame:
     """For each milestone and pick, its alternatives with their ``position`` and the ``gain`` in hits by each."""
     chosen = training.select(*_ALTERNATIVE, F.lit(0).cast("long").alias("gain"), F.lit(0).alias("position")).limit(0)
-    so_far = F.min(F.when(F.isnotnull("position"), F.col("offset"))).over(Window.partitionBy("batch_id", *_PROPOSAL))
+    so_far = F.min(F.when(F.isnotnull("position"), F.col("offset"))).over(Window.partitionBy(*_CASE))
     gain = F.sum(flag(_is_hit(F.least("offset", "so_far"))) - flag(_is_hit(F.col("so_far"))))
     distance = F.avg(F.when(_is_hit(F.col("offset")), F.abs("offset")))
     for position in range(most):
@@ -74,7 +75,9 @@ def learn_trial_rules(
     traced = trace_milestones(events).select("batch_id", "milestone", "milestone_time")
     cases = materialize(traced.join(batches, "batch_id"))
     offsets = _offsets(cases, sightings)
-    chosen = _chosen_alternatives(offsets.where("NOT held_out"), most)
+    # Every pass compares the offsets of each case, so they are brought together once for all passes.
+    with kept_by(offsets.where("NOT held_out"), *_CASE) as training:
+        chosen = _chosen_alternatives(training, most)
 
     def counted(name: str) -> list[Column]:
         return [F.count_if(~F.col("held_out")).alias(f"train_{name}"), F.count_if("held_out").alias(f"test_{name}")]

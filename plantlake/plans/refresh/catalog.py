@@ -16,9 +16,15 @@ from plantlake.plans.delays.messages import DELAY_KEY, current_delays, parse_rep
 from plantlake.plans.delays.reasons import coded_delays, deciding_entries, parse_entries, with_reasons
 from plantlake.plans.refresh.products import Refresh
 from plantlake.plans.workforce.people import EXCLUDED_SITES
-from plantlake.plans.workforce.release import CONTROL_COLUMNS, GOVERNED_SITES, write_release
+from plantlake.plans.workforce.release import (
+    CONTROL_COLUMNS,
+    GOVERNED_SITES,
+    ReleaseBasis,
+    release_basis,
+    write_release,
+)
 from plantlake.sources.checkpoints import materialize
-from plantlake.sources.runs import resumable_run
+from plantlake.sources.runs import resumable_run, side_by_side
 from plantlake.sources.sql_names import Database
 from plantlake.sources.tables import DELAY_FEED, EVENT_LOG, HR_RECORDS
 from plantlake.sources.warehouse import Change, Warehouse
@@ -40,17 +46,24 @@ class Replay:
 REPLAYS = (Replay(datetime(2026, 4, 12), EXCLUDED_SITES),)
 
 
-def write_published_tables(change: Change, refresh: Refresh) -> None:
-    """Write and check the qualification release, the cycle-time model, coded delays, the worklist and the board."""
-    write_release(change, refresh.input_dir, refresh.loaded_rows(HR_RECORDS), refresh.as_of, refresh.excluded_sites)
-
-    events, feed = normalize_events(refresh.loaded_rows(EVENT_LOG)), refresh.loaded_rows(DELAY_FEED, "received_at")
+def _write_cycle_times(change: Change, refresh: Refresh, events: DataFrame) -> None:
+    feed = refresh.loaded_rows(DELAY_FEED, "received_at")
     lots = materialize(build_lots(events, STAR_MILESTONES))
     star = write_star_schema(change, lots, current_delays(parse_reports(feed)), refresh.as_of)
     delays = with_reasons(star["delay_unification"], deciding_entries(parse_entries(feed)))
     change.replace(CODED_DELAY_TABLE, coded_delays(delays), key=DELAY_KEY)
     change.replace(WORKLIST_TABLE, stages_to_explain(lots, delays))
-    change.replace(BOARD_TABLE, batch_board(events))
+
+
+def write_published_tables(change: Change, refresh: Refresh, basis: ReleaseBasis) -> None:
+    """Write and check the qualification release, the cycle-time model, coded delays, the worklist and the board."""
+    events = normalize_events(refresh.loaded_rows(EVENT_LOG))
+    side_by_side(
+        change.spark,
+        lambda: write_release(change, basis, refresh.loaded_rows(HR_RECORDS), refresh.excluded_sites),
+        lambda: _write_cycle_times(change, refresh, events),
+        lambda: change.replace(BOARD_TABLE, batch_board(events)),
+    )
 
 
 def count_by_name(reader: SparkSession, sql_names: dict[str, str]) -> DataFrame:
@@ -86,9 +99,12 @@ def analytics_catalog_publish(
     names = Database(spark, database, warehouse.root)
     refreshes = [Refresh(spark, input_dir, as_of, replay.excluded_sites, replay.arrived_before) for replay in replays]
     refreshes.append(Refresh(spark, input_dir, as_of, excluded_sites))
-    with resumable_run(warehouse, "catalog", "; ".join(refresh.settings for refresh in refreshes)) as step:
+    with (
+        resumable_run(warehouse, "catalog", "; ".join(refresh.settings for refresh in refreshes)) as step,
+        release_basis(spark, input_dir, as_of) as basis,
+    ):
         for number, refresh in enumerate(refreshes, start=1):
-            step(f"write {number}", partial(write_published_tables, refresh=refresh))
+            step(f"write {number}", partial(write_published_tables, refresh=refresh, basis=basis))
             names.point_views(warehouse, PUBLISHED_TABLES)
             step(f"count {number}", partial(_store_counts, database=names, number=number))
     return warehouse.read(_COUNT_TABLE, [str(number + 1) for number in range(len(refreshes))])

@@ -25,13 +25,17 @@ from plantlake.sources.warehouse import Tables
 
 @dataclass(frozen=True)
 class Refresh:
-    """What one rebuild works from. With ``loaded_before`` it sees only the rows that had reached the lake by then."""
+    """What one rebuild works from. With ``loaded_before`` it sees only the rows that had reached the lake by then.
+
+    The dated ``assignments`` don't depend on that, so several rebuilds may be given the same ones.
+    """
 
     spark: SparkSession
     input_dir: str
     as_of: datetime
     excluded_sites: Sequence[str]
     loaded_before: datetime | None = None
+    assignments: DataFrame | None = None
 
     @property
     def settings(self) -> str:
@@ -92,7 +96,9 @@ def _batch_times(refresh: Refresh) -> DataFrame:
 
 def _qualifications(refresh: Refresh) -> DataFrame:
     directory = build_directory(refresh.loaded_rows(HR_RECORDS))
-    gold = records.read_gold_of_all_sites(refresh.spark, refresh.input_dir, refresh.as_of, directory)
+    gold = records.read_gold_of_all_sites(
+        refresh.spark, refresh.input_dir, refresh.as_of, directory, refresh.assignments
+    )
     return gold.where(in_scope(refresh.excluded_sites))
 
 

@@ -1,30 +1,63 @@
 """The gold products for SQL tools, with an account of what each refresh changed."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantlake.config import AS_OF
+from plantlake.operators.ordered import hot_groups
 from plantlake.plans.refresh.products import PRODUCTS, Product, Refresh
 from plantlake.plans.workforce.people import EXCLUDED_SITES
+from plantlake.plans.workforce.records import read_dated_assignments
+from plantlake.sources.checkpoints import kept_by
 from plantlake.sources.runs import resumable_run
 from plantlake.sources.warehouse import Change, Warehouse
 
 REFRESH_CUTOFFS = (datetime(2026, 4, 12), None)
 _REPORT_TABLE = "gold_change_report"
+# The types whose text tells all their values apart.
+_SPELLED_TYPES = {"string", "boolean", "int", "bigint", "double", "date", "timestamp_ntz"}
+
+
+def _content(types: dict[str, str]) -> Column:
+    """A short value that two rows share if these columns are equal: the SHA-256 of their unambiguous spelling."""
+
+    def spelled(name: str) -> Column:
+        # Adding zero turns -0.0 into the 0.0 that it equals.
+        text = (F.col(name) + 0.0 if types[name] == "double" else F.col(name)).cast("string")
+        return F.concat_ws(":", F.octet_length(text).cast("string"), text)
+
+    texts = [spelled(name) for name in types if types[name] in _SPELLED_TYPES]
+    others = [name for name in types if types[name] not in _SPELLED_TYPES]
+    return F.struct(F.unhex(F.sha2(F.concat_ws(",", *texts), 256)).alias("_digest"), *others)
 
 
 def count_changes(current: DataFrame, previous: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row: the current rows, and the keys added, removed and changed. Null equals null, in keys too."""
+    """One row: the current rows, and the keys added, removed and changed. Null equals null, in keys too.
 
-    def by_key(rows: DataFrame, name: str) -> DataFrame:
-        values = [column for column in current.columns if column not in key]
-        return rows.select(F.struct(*key).alias("key"), F.struct(*values).alias(name))
+    Each table has one row per key. Only keys and digests are shuffled, and those of a subject, the key's first
+    column, travel together so that its long name compresses away. The rows of a hot subject are spread.
+    """
+    if previous.isEmpty():
+        return current.selectExpr(
+            "count(*) AS row_count", "count(*) AS added_rows", "0L AS removed_rows", "0L AS changed_rows"
+        )
 
-    paired = by_key(current, "new").join(by_key(previous, "old"), "key", "full")
+    content = _content({name: data_type for name, data_type in current.dtypes if name not in key})
+    new, old = current.select(*key, content.alias("new")), previous.select(*key, content.alias("old"))
+    subject = F.xxhash64(key[0])
+    hot = hot_groups(current.select(key[0]).union(previous.select(key[0])), subject)
+    paired = (
+        new.unionByName(old, allowMissingColumns=True)
+        .withColumn("_slice", F.when(subject.isin(hot), F.xxhash64(*key)).otherwise(subject))
+        .repartition("_slice")
+        .groupBy(*key, "_slice")
+        .agg(F.max("new").alias("new"), F.max("old").alias("old"))
+    )
     return paired.agg(
         F.count("new").alias("row_count"),
         F.count_if(F.isnull("old")).alias("added_rows"),
@@ -57,8 +90,12 @@ def gold_sql_publish(
     warehouse, reports = Warehouse(spark, output_dir), []
     refreshes = [Refresh(spark, input_dir, as_of, excluded_sites, cutoff) for cutoff in cutoffs]
     refreshes[0].require_declared_schemas()
-    with resumable_run(warehouse, "gold for SQL", "; ".join(refresh.settings for refresh in refreshes)) as step:
-        for number, refresh in enumerate(refreshes, start=1):
+    with (
+        resumable_run(warehouse, "gold for SQL", "; ".join(refresh.settings for refresh in refreshes)) as step,
+        kept_by(read_dated_assignments(spark, input_dir), "employee_id") as assignments,
+    ):
+        for number, planned in enumerate(refreshes, start=1):
+            refresh = replace(planned, assignments=assignments)
             for product in PRODUCTS:
                 reports.append(report := f"{product.name}_{number}")
                 step(report, partial(_stage, product=product, refresh=refresh, number=number, report=report))

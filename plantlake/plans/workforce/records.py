@@ -76,9 +76,16 @@ def read_reported_records(
     return as_records(read_current(spark, input_dir), employees, as_of)
 
 
-def read_dated_records(spark: SparkSession, input_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """The records of all sites with their finalized due dates and display columns."""
-    dated = with_training_due_date(read_current(spark, input_dir), COMPLIANCE_EVENTS.read(spark, input_dir))
+def read_dated_assignments(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The current assignments with their finalized due dates, which no reporting time, site list or HR row changes."""
+    return with_training_due_date(read_current(spark, input_dir), COMPLIANCE_EVENTS.read(spark, input_dir))
+
+
+def read_dated_records(
+    spark: SparkSession, input_dir: str, as_of: datetime = AS_OF, assignments: DataFrame | None = None
+) -> DataFrame:
+    """The records of all sites with their display columns, from dated assignments, by default the input folder's."""
+    dated = read_dated_assignments(spark, input_dir) if assignments is None else assignments
     return with_display_columns(as_records(dated, EMPLOYEES.read(spark, input_dir), as_of))
 
 
@@ -101,10 +108,15 @@ def as_gold(keyed_records: DataFrame, directory: DataFrame, labels: DataFrame) -
 
 
 def read_gold_of_all_sites(
-    spark: SparkSession, input_dir: str, as_of: datetime = AS_OF, directory: DataFrame | None = None
+    spark: SparkSession,
+    input_dir: str,
+    as_of: datetime = AS_OF,
+    directory: DataFrame | None = None,
+    assignments: DataFrame | None = None,
 ) -> DataFrame:
-    """Gold rows before any site is excluded, with names from a worker directory, by default the input folder's."""
-    keyed = with_certification_keys(read_dated_records(spark, input_dir, as_of), CERTIFICATIONS.read(spark, input_dir))
+    """Gold rows before any site is excluded. The directory and dated assignments default to the input folder's."""
+    dated = read_dated_records(spark, input_dir, as_of, assignments)
+    keyed = with_certification_keys(dated, CERTIFICATIONS.read(spark, input_dir))
     directory = worker_directory(spark, input_dir) if directory is None else directory
     return as_gold(keyed, directory, LABELS.read(spark, input_dir))
 

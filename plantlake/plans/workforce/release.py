@@ -1,8 +1,10 @@
 """The qualification gold table and its reports, released together under one list of excluded sites."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +15,15 @@ from plantlake.operators.checks import require_none
 from plantlake.plans.workforce import access, audits, compliance, outlook
 from plantlake.plans.workforce.assignments import RECORD_KEY
 from plantlake.plans.workforce.people import build_directory, in_scope
-from plantlake.plans.workforce.records import GOLD_TABLE, as_gold, read_dated_records, with_certification_keys
-from plantlake.sources.checkpoints import materialize
+from plantlake.plans.workforce.records import (
+    GOLD_TABLE,
+    as_gold,
+    read_dated_assignments,
+    read_dated_records,
+    with_certification_keys,
+)
+from plantlake.sources.checkpoints import kept_by, materialize
+from plantlake.sources.runs import side_by_side
 from plantlake.sources.tables import CERTIFICATIONS, EMPLOYEES, HR_RECORDS, LABELS
 from plantlake.sources.warehouse import Change, Warehouse
 
@@ -51,37 +60,71 @@ def require_nothing_excluded(tables: Sequence[DataFrame], employees: DataFrame,
     require_none(people.where(excluded), "excluded people in the release")
 
 
+@dataclass(frozen=True)
+class ReleaseBasis:
+    """What no HR row and no list of sites changes, for all sites. Several releases can be cut from one basis.
+
+    Attributes:
+        records: The dated records with their certification's label ids, partitioned by employee.
+        record_counts: Each employee's site and ``record_count``.
+        site_reports: By name, the reports in which each row sums up records of one site alone.
+    """
+
+    input_dir: str
+    records: DataFrame
+    record_counts: DataFrame
+    site_reports: dict[str, DataFrame]
+
+
+@contextmanager
+def release_basis(spark: SparkSession, input_dir: str, as_of: datetime) -> Iterator[ReleaseBasis]:
+    """Derive the basis once for all the releases that the block writes."""
+    with kept_by(read_dated_assignments(spark, input_dir), "employee_id") as assignments:
+        dated = read_dated_records(spark, input_dir, as_of, assignments)
+        records = with_certification_keys(dated, CERTIFICATIONS.read(spark, input_dir))
+        counts = records.groupBy("employee_id", "site_code").agg(F.count("*").alias("record_count"))
+        reports = {
+            "phantom_overdue_audit": audits.phantom_overdue_audit(spark, input_dir, as_of, excluded_sites=()),
+            "renewal_forecast": outlook.forecast_renewals(records, as_of),
+            "overdue_month_end_trend": outlook.month_end_trend(records, as_of),
+        }
+        counts, *stored = side_by_side(spark, *(partial(materialize, rows) for rows in (counts, *reports.values())))
+        yield ReleaseBasis(input_dir, records, counts, dict(zip(reports, stored)))
+
+
 def write_release(
-    change: Change, input_dir: str, hr_records: DataFrame, as_of: datetime, excluded_sites: Sequence[str]
+    change: Change, basis: ReleaseBasis, hr_records: DataFrame, excluded_sites: Sequence[str]
 ) -> dict[str, DataFrame]:
     """Write the gold table and its eleven reports, check them against the list, and return them as stored."""
-    spark = change.spark
+    spark, input_dir = change.spark, basis.input_dir
     employees, certifications, labels = (table.read(spark, input_dir) for table in (EMPLOYEES, CERTIFICATIONS, LABELS))
     directory = materialize(build_directory(hr_records))
-    of_all_sites = materialize(with_certification_keys(read_dated_records(spark, input_dir, as_of), certifications))
-    counts = of_all_sites.groupBy("employee_id", "site_code").agg(F.count("*").alias("record_count"))
     reportable = in_scope(excluded_sites)
-    records = of_all_sites.where(reportable)
+    records, counts = basis.records.where(reportable), basis.record_counts
 
     def without_excluded_people(rows: DataFrame) -> DataFrame:
         return rows.join(employees.where(~reportable), "employee_id", "left_anti")
 
     gold = change.replace(GOLD_TABLE, as_gold(records, directory, labels), RECORD_KEY)
-    scopes = access.rows_per_role(counts, access.directs_grants(directory), directory, employees, excluded_sites)
+    # The hierarchy takes the most passes, so it starts first.
     reports = {
-        "qualification_kpis": compliance.headline_measures(gold),
-        "compliance_rollup": compliance.status_rollup(gold),
-        "manager_compliance": compliance.team_compliance(gold),
-        "org_compliance_rollup": without_excluded_people(compliance.organization_totals(gold, directory)),
-        "renewal_forecast": outlook.forecast_renewals(records, as_of),
-        "certification_readiness": outlook.readiness(gold, certifications),
-        "overdue_month_end_trend": outlook.month_end_trend(records, as_of),
-        "phantom_overdue_audit": audits.phantom_overdue_audit(spark, input_dir, as_of, excluded_sites),
-        "label_decode_gaps": audits.undecodable_labels(records, labels),
-        "hris_enrichment_gaps": audits.enrichment_gaps(counts.where(reportable), hr_records),
-        "access_scope_row_counts": without_excluded_people(scopes),
+        "org_compliance_rollup": lambda: without_excluded_people(compliance.organization_totals(gold, directory)),
+        "access_scope_row_counts": lambda: without_excluded_people(
+            access.rows_per_role(counts, access.directs_grants(directory), directory, employees, excluded_sites)
+        ),
+        "qualification_kpis": lambda: compliance.headline_measures(gold),
+        "compliance_rollup": lambda: compliance.status_rollup(gold),
+        "manager_compliance": lambda: compliance.team_compliance(gold),
+        "certification_readiness": lambda: outlook.readiness(gold, certifications),
+        "label_decode_gaps": lambda: audits.undecodable_labels(records, labels),
+        "hris_enrichment_gaps": lambda: audits.enrichment_gaps(counts.where(reportable), hr_records),
+        **{name: partial(rows.where, reportable) for name, rows in basis.site_reports.items()},
     }
-    stored = {GOLD_TABLE: gold} | {name: change.replace(name, rows) for name, rows in reports.items()}
+
+    def write(name: str) -> tuple[str, DataFrame]:
+        return name, change.replace(name, reports[name]())
+
+    stored = {GOLD_TABLE: gold} | dict(side_by_side(spark, *(partial(write, name) for name in reports)))
     require_nothing_excluded(list(stored.values()), employees, excluded_sites)
     return stored
 
@@ -97,7 +140,7 @@ def workforce_reporting_release(
 
     The records are derived once for all of them. Nothing is published if any table shows an excluded site or person.
     """
-    with Warehouse(spark, output_dir).change() as change:
-        stored = write_release(change, input_dir, HR_RECORDS.read(spark, input_dir), as_of, excluded_sites)
+    with release_basis(spark, input_dir, as_of) as basis, Warehouse(spark, output_dir).change() as change:
+        stored = write_release(change, basis, HR_RECORDS.read(spark, input_dir), excluded_sites)
     controls = [stored[name].agg(F.lit(name), F.count("*"), total(column)) for name, column in CONTROL_COLUMNS.items()]
     return reduce(DataFrame.union, controls).toDF("table_name", "stored_rows", "control_total")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from plantlake.functions import ColumnOrName
 from plantlake.operators.joins import broadcast_if_small, lacking_keys
+from plantlake.operators.ordered import distinct_in_ranges
 from plantlake.sources.warehouse import Change, Tables
 
 Transformation = Callable[[DataFrame], DataFrame]
@@ -17,6 +18,10 @@ def _day_of(time: ColumnOrName) -> Column:
     return F.to_date(time).cast("string")
 
 
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 def on_days(rows: DataFrame, time: str, days: Collection[str]) -> DataFrame:
     """The rows whose time falls on one of some days."""
     return rows.where(_day_of(time).isin(list(days)))
@@ -29,10 +34,21 @@ def days_in(rows: DataFrame, *times: ColumnOrName) -> set[str]:
 
 @dataclass(frozen=True)
 class DailyTable:
-    """Rows in one part per day of their non-null ``time``. A load reads and rewrites only the days it reaches."""
+    """Rows in one part per day of their non-null ``time``. A load reads and rewrites only the days it reaches.
+
+    Attributes:
+        order: How the rows of a file are sorted. Long keys compress only where their repeats lie together.
+        pack: Turns stored rows into the shorter form in which new rows are given and all are shuffled.
+        unpack: Turns that form into the stored one, once the rows are gathered by day.
+        distinct: Whether equal rows are stored only once.
+    """
 
     name: str
     time: str
+    order: tuple[str, ...] = ()
+    pack: Transformation = _unchanged
+    unpack: Transformation = _unchanged
+    distinct: bool = False
 
     def days_since(self, tables: Tables, rows: DataFrame, time: Column) -> list[str]:
         """The stored days from that of the rows' earliest time on; none if there are no rows."""
@@ -42,21 +58,27 @@ class DailyTable:
 
     def revise(self, change: Change, days: Collection[str], rows: DataFrame) -> DataFrame:
         """Make ``rows`` all that the table holds on these days; others of them must be on days not yet stored."""
-        return change.replace_parts(self.name, rows, _day_of(self.time), days)
+        return change.replace_parts(self.name, self.unpack(self._by_day(rows)), _day_of(self.time), days, self.order)
 
-    def merge(self, change: Change, rows: DataFrame, combine: Transformation = lambda rows: rows) -> DataFrame:
-        """Add rows, which are read twice. Their days then hold what ``combine`` makes of old and new together."""
+    def merge(self, change: Change, rows: DataFrame, combine: Transformation = _unchanged) -> DataFrame:
+        """Add rows, which are read again. Their days then hold what ``combine`` makes of old and new together."""
         if not change.parts(self.name):
             return self.revise(change, [], combine(rows))
         days = days_in(rows, self.time)
-        return self.revise(change, days, combine(change.read(self.name, days).unionByName(rows)))
+        return self.revise(change, days, combine(self.pack(change.read(self.name, days)).unionByName(rows)))
 
     def replace_keys(self, change: Change, days: Collection[str], keys: DataFrame, rows: DataFrame) -> None:
         """On these days, delete the stored rows that agree with a row of ``keys``, nulls equal, and add ``rows``."""
         if set(days) & set(change.parts(self.name)):
-            rows = rows.unionByName(lacking_keys(change.read(self.name, days), broadcast_if_small(keys.distinct())))
+            stored = self.pack(change.read(self.name, days))
+            rows = rows.unionByName(lacking_keys(stored, broadcast_if_small(keys.distinct())))
         self.revise(change, days, rows)
 
+    def _by_day(self, rows: DataFrame) -> DataFrame:
+        if self.distinct:
+            return distinct_in_ranges(rows, self.time)
+        return rows.withColumn("_day", F.to_date(self.time)).hint("rebalance", "_day").drop("_day")
+
 
 @dataclass(frozen=True)
 class KeyedTable:

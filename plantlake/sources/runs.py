@@ -1,12 +1,18 @@
 """Jobs of several steps that go on after a stop, and start afresh after a complete run."""
 
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
 from plantlake.sources.warehouse import Change, Warehouse
 
 Step = Callable[[str, Callable[[Change], object]], None]
 
+_AT_ONCE = 4
+
 
 @contextmanager
 def resumable_run(warehouse: Warehouse, job: str, settings: str) -> Iterator[Step]:
@@ -24,3 +30,12 @@ def resumable_run(warehouse: Warehouse, job: str, settings: str) -> Iterator[Ste
     yield step
     with warehouse.change() as change:
         change.record(f"{job} run", None)
+
+
+def side_by_side(spark: SparkSession, *works: Callable[[], object]) -> list:
+    """The results of independent pieces of work, run a few at a time so that one's small stages leave no cores idle.
+
+    A failure is raised only when none of them is running any more.
+    """
+    with ThreadPoolExecutor(_AT_ONCE) as pool:
+        return list(pool.map(lambda work: work(), [inheritable_thread_target(spark)(work) for work in works]))

@@ -126,11 +126,16 @@ class Change(Tables):
         self._entry(table, rows)["parts"].setdefault(part, []).append(added)
         return self._scan(table, [added])
 
-    def replace_parts(self, table: str, rows: DataFrame, part: Column, outdated: Collection[str]) -> DataFrame:
-        """Drop the ``outdated`` parts of a table, and store rows as the parts that a column names, in one write."""
+    def replace_parts(
+        self, table: str, rows: DataFrame, part: Column, outdated: Collection[str], order: Sequence[str] = ()
+    ) -> DataFrame:
+        """Drop the ``outdated`` parts of a table, and store rows as the parts that a column names, in one write.
+
+        Each task writes a file, sorted by ``order``, for every part that it has rows of, so gather them by part first.
+        """
         parts, folder = self._entry(table, rows)["parts"], uuid4().hex
         path = f"{self.root}/{table}/{folder}"
-        rows.withColumn("part", part).hint("rebalance", "part").write.partitionBy("part").parquet(path)
+        rows.withColumn("part", part).sortWithinPartitions("part", *order).write.partitionBy("part").parquet(path)
         written = {name.removeprefix("part="): [f"{folder}/{name}"] for name in self._files.names_in(path)}
         for name in outdated:
             parts.pop(name, None)

@@ -1,12 +1,14 @@
 """Sessions, path segments and door traffic from the live swipe feed."""
 
+from dataclasses import replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantlake.config import AS_OF
-from plantlake.functions.clock import HOUR, interval, truncate
+from plantlake.functions.clock import HOUR, interval, rounded_hours, seconds_between, truncate
 from plantlake.functions.text import is_blank
 from plantlake.operators.joins import having_keys
 from plantlake.operators.sessions import earliest_joinable_end, merge_spans, sessionize
@@ -23,11 +25,47 @@ from plantlake.streaming.runner import CATCH_UP, Pace, follow
 SESSION_TABLE = "live_badge_session"
 SEGMENT_TABLE = "live_path_segment"
 TRAFFIC_TABLE = "live_door_traffic"
+
+
+def _with_packed_key(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(KEY, F.unhex(KEY))
+
+
+def _with_shown_key(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(KEY, F.hex(KEY))
+
+
+def _bare_segments(segments: DataFrame) -> DataFrame:
+    """Dated segments without the coordinates and duration that follow from their doors and times."""
+    ends = (f"{end}_{detail}" for end in ("origin", "end") for detail in ("badge_time", "door_name"))
+    return segments.select(*CARD, *ends, F.to_date("origin_badge_time").alias("origin_date"))
+
+
+def _located_segments(bare_segments: DataFrame, doors: DataFrame) -> DataFrame:
+    details = ("badge_time", "door_name", "latitude", "longitude")
+    return with_coordinates(_with_shown_key(bare_segments), doors).select(
+        *CARD,
+        *(f"{end}_{detail}" for end in ("origin", "end") for detail in details),
+        rounded_hours(seconds_between("origin_badge_time", "end_badge_time")).alias("duration_hours"),
+        "has_coordinates",
+        "origin_date",
+    )
+
+
 _SESSIONS = DailyTable(SESSION_TABLE, "end_session_time")
-_SEGMENTS = DailyTable(SEGMENT_TABLE, "origin_date")
+_SEGMENTS = DailyTable(
+    SEGMENT_TABLE, "origin_date", (*CARD, "origin_badge_time"), lambda rows: _bare_segments(_with_packed_key(rows))
+)
 _TRAFFIC = DailyTable(TRAFFIC_TABLE, "hour_start")
-_CARD_SWIPES = DailyTable("live_card_swipe", "swipe_date")
-_COUNTED_SWIPES = DailyTable("live_counted_swipe", "swipe_timestamp")
+_CARD_SWIPES = DailyTable("live_card_swipe", "swipe_date", (*CARD, *SWIPE_ORDER), _with_packed_key, _with_shown_key)
+_COUNTED_SWIPES = DailyTable(
+    "live_counted_swipe",
+    "swipe_timestamp",
+    order=("id_digest", "swipe_timestamp"),
+    pack=lambda rows: rows.withColumn("id_digest", F.unhex("id_digest")),
+    unpack=lambda rows: rows.withColumn("id_digest", F.lower(F.hex("id_digest"))),
+    distinct=True,
+)
 _TRAFFIC_KEY = ("hour_start", "door_name_pattern")
 
 
@@ -57,15 +95,9 @@ def update_sessions(change: Change, anonymous_swipes: DataFrame, rules: SessionR
     _SESSIONS.replace_keys(change, days, people, revised)
 
 
-def _dated_segments(anonymous_swipes: DataFrame, locations: DataFrame) -> DataFrame:
-    details = ("badge_time", "door_name", "latitude", "longitude")
-    return with_coordinates(movements(anonymous_swipes), door_lookup(anonymous_swipes, locations)).select(
-        *CARD,
-        *(f"{end}_{detail}" for end in ("origin", "end") for detail in details),
-        "duration_hours",
-        "has_coordinates",
-        F.to_date("origin_badge_time").alias("origin_date"),
-    )
+def _segment_table(swipes: DataFrame, locations: DataFrame) -> DailyTable:
+    """The segment table, ready to take bare segments between some swipes."""
+    return replace(_SEGMENTS, unpack=partial(_located_segments, doors=door_lookup(swipes, locations)))
 
 
 def update_segments(change: Change, anonymous_swipes: DataFrame, locations: DataFrame) -> None:
@@ -74,24 +106,26 @@ def update_segments(change: Change, anonymous_swipes: DataFrame, locations: Data
     A swipe starts, ends or interrupts only movements that began in the twelve hours up to it, and a day's
     movements end on that day or the next.
     """
-    arrived = materialize(anonymous_swipes)
-    _CARD_SWIPES.merge(change, arrived)
+    # A key compresses in the shuffles only where a card's swipes follow each other.
+    arrived = materialize(_with_packed_key(anonymous_swipes).sortWithinPartitions(*CARD, *SWIPE_ORDER))
+    stored = _CARD_SWIPES.merge(change, arrived)
     if not change.has(SEGMENT_TABLE):
-        _SEGMENTS.merge(change, _dated_segments(arrived, locations))
+        _segment_table(stored, locations).merge(change, _bare_segments(movements(arrived)))
         return
 
     earliest = F.to_date(F.col("swipe_timestamp") - interval(MAX_SEGMENT_HOURS * HOUR))
     affected = F.explode(F.array(earliest, "swipe_date")).alias("origin_date")
     touched = materialize(arrived.select(*CARD, affected).distinct())
     needed = touched.select(*CARD, F.explode(F.array("origin_date", F.date_add("origin_date", 1))).alias("swipe_date"))
-    context = materialize(having_keys(change.read(_CARD_SWIPES.name, days_in(needed, "swipe_date")), needed))
-    rebuilt = having_keys(_dated_segments(context, locations), touched)
-    _SEGMENTS.replace_keys(change, days_in(touched, "origin_date"), touched, rebuilt)
+    nearby = change.read(_CARD_SWIPES.name, days_in(needed, "swipe_date"))
+    context = materialize(having_keys(_with_packed_key(nearby), needed))
+    rebuilt = having_keys(_bare_segments(movements(context)), touched)
+    _segment_table(nearby, locations).replace_keys(change, days_in(touched, "origin_date"), touched, rebuilt)
 
 
 def update_traffic(change: Change, swipes: DataFrame, locations: DataFrame) -> None:
     """Store the swipes that haven't been seen before, and count the hours of their days anew."""
-    counted = _COUNTED_SWIPES.merge(change, materialize(swipes), DataFrame.distinct)
+    counted = _COUNTED_SWIPES.merge(change, materialize(_COUNTED_SWIPES.pack(swipes)))
     by_door = counted.groupBy(truncate("swipe_timestamp", HOUR).alias("hour_start"), "door_name").agg(
         F.count("*").alias("swipe_count"), F.count_if("is_guest").alias("guest_swipes")
     )
