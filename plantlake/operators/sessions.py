@@ -13,7 +13,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from plantlake.functions.clock import MINUTE, interval, ticks
+from plantlake.config import hot_group_rows, partitions_for
+from plantlake.functions.clock import MICROS_PER_SECOND, MINUTE, from_micros, interval, micros, ticks
+from plantlake.operators.joins import Lookup
+from plantlake.sources.checkpoints import materialize
+
+_SPAN = ("first_time", "first_label", "last_time", "last_label", "event_count")
+# Events that so few tasks can sort don't repay the extra pass that lists their labels.
+_MOST_SORTING_TASKS = 8
 
 
 def _enclosing_span(spans: GroupedData) -> DataFrame:
@@ -43,22 +50,80 @@ def merge_spans(spans: DataFrame, keys: Sequence[str], gap: int | Column, unit:
     return _enclosing_span(numbered.groupBy(*keys, "session_number"))
 
 
-def sessionize(
-    events: DataFrame, keys: Sequence[str], time: str, gap: int, unit: int = MINUTE, label: str | None = None
-) -> DataFrame:
-    """One span per session, with its ``session_number``. Times must not be null.
-
-    A session starts where two consecutive times, truncated to ``unit`` seconds, are ``gap`` or more units
-    apart. Events at the same time are ordered by ``label``, nulls first.
-    """
+def _periods(events: DataFrame, keys: Sequence[str], time: str, seconds: int, label: str | None) -> DataFrame:
     label_value = F.col(label) if label else F.lit(None).cast("string")
     points = events.select(
         *keys,
-        F.window(time, f"{gap * unit} seconds")["start"].alias("_period"),
+        F.window(time, f"{seconds} seconds")["start"].alias("_period"),
         F.col(time).alias("first_time"),
         label_value.alias("first_label"),
         F.col(time).alias("last_time"),
         label_value.alias("last_label"),
         F.lit(1).alias("event_count"),
     )
-    return merge_spans(_enclosing_span(points.groupBy("_period", *keys)), keys, gap, unit)
+    return _enclosing_span(points.groupBy("_period", *keys))
+
+
+def _ranks_per_microsecond(seconds: int) -> int:
+    """How many ranks fit into one long beside a time within a period of this length."""
+    return (2**63 - 1) // (seconds * MICROS_PER_SECOND)
+
+
+def _label_ranks(events: DataFrame, label: str, seconds: int) -> DataFrame | None:
+    """Each label with its ``_rank`` in their order, from 1; None if they are too many to broadcast or to fit."""
+    labels = Lookup(events.select(label).dropna().distinct(), label)
+    if not labels.is_small or labels.rows.count() >= _ranks_per_microsecond(seconds):
+        return None
+    return F.broadcast(materialize(labels.rows.withColumn("_rank", F.row_number().over(Window.orderBy(label)))))
+
+
+def _ranked_periods(events: DataFrame, keys: Sequence[str], time: str, seconds: int) -> DataFrame:
+    """Periods labelled with the events' ``_rank``, 0 for null.
+
+    Spark sorts all events to aggregate a text. One number that orders them by time and rank needs only a hash table.
+    """
+    width, ranks = seconds * MICROS_PER_SECOND, _ranks_per_microsecond(seconds)
+    offset = F.pmod("_micros", F.lit(width))
+    place = offset * ranks + F.coalesce("_rank", F.lit(0))
+    timed = events.select(*keys, "_rank", micros(time).alias("_micros"))
+    points = timed.select(*keys, (F.col("_micros") - offset).alias("_period"), place.alias("_place"))
+    periods = points.groupBy("_period", *keys).agg(
+        F.min("_place").alias("_first"), F.max("_place").alias("_last"), F.sum(F.lit(1)).alias("event_count")
+    )
+    times = {f"{end}_time": from_micros(F.expr(f"_period + _{end} div {ranks}")) for end in ("first", "last")}
+    labels = {f"{end}_label": F.col(f"_{end}") % ranks for end in ("first", "last")}
+    return periods.withColumns(times | labels).select(*keys, *_SPAN)
+
+
+def sessionize(
+    events: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    gap: int,
+    unit: int = MINUTE,
+    label: str | None = None,
+    size: int | None = None,
+) -> DataFrame:
+    """One span per session, with its ``session_number``. Times must not be null.
+
+    A session starts where two consecutive times, truncated to ``unit`` seconds, are ``gap`` or more units
+    apart. Events at the same time are ordered by ``label``, nulls first.
+
+    ``size``, about how many events there are, changes no result. It bounds each task's share of the periods, and
+    where the events are too many to sort, labels travel as their ranks.
+    """
+    spark, seconds = events.sparkSession, gap * unit
+
+    def merged(periods: DataFrame) -> DataFrame:
+        by_key = periods.repartition(partitions_for(spark, size), *keys) if size else periods
+        return merge_spans(by_key, keys, gap, unit)
+
+    are_many = size and size > hot_group_rows(spark) * _MOST_SORTING_TASKS
+    ranks = _label_ranks(events, label, seconds) if label and are_many else None
+    if ranks is None:
+        return merged(_periods(events, keys, time, seconds, label))
+    sessions = merged(_ranked_periods(events.join(ranks, label, "left"), keys, time, seconds))
+    for name in ("first_label", "last_label"):
+        texts = ranks.toDF(name, "_rank")
+        sessions = sessions.withColumnRenamed(name, "_rank").join(texts, "_rank", "left").drop("_rank")
+    return sessions.select(*keys, "session_number", *_SPAN)

@@ -58,7 +58,7 @@ def in_window(swipes: DataFrame, as_of: datetime = AS_OF, rules: SessionRules =
 def session_spans(swipes: DataFrame, as_of: datetime = AS_OF, rules: SessionRules = REPORTING_RULES) -> DataFrame:
     """Every session in raw swipes, lone swipes included, as a span labelled with its first and last door."""
     recent = anonymize(in_window(swipes, as_of, rules), packed=True)
-    spans = sessionize(recent, [KEY], "swipe_timestamp", rules.gap_minutes, label="door_name")
+    spans = sessionize(recent, [KEY], "swipe_timestamp", rules.gap_minutes, label="door_name", size=swipes.count())
     return spans.withColumn(KEY, F.hex(KEY))
 
 

@@ -8,12 +8,11 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantlake.config import AS_OF
+from plantlake.config import AS_OF, partitions_for
 from plantlake.operators.ordered import hot_groups
 from plantlake.plans.refresh.products import PRODUCTS, Product, Refresh
 from plantlake.plans.workforce.people import EXCLUDED_SITES
-from plantlake.plans.workforce.records import read_dated_assignments
-from plantlake.sources.checkpoints import kept_by
+from plantlake.plans.workforce.records import kept_dated_assignments
 from plantlake.sources.runs import resumable_run
 from plantlake.sources.warehouse import Change, Warehouse
 
@@ -54,7 +53,7 @@ def count_changes(current: DataFrame, previous: DataFrame, key: Sequence[str]) -
     paired = (
         new.unionByName(old, allowMissingColumns=True)
         .withColumn("_slice", F.when(subject.isin(hot), F.xxhash64(*key)).otherwise(subject))
-        .repartition("_slice")
+        .repartition(partitions_for(current.sparkSession, current.count() + previous.count()), "_slice")
         .groupBy(*key, "_slice")
         .agg(F.max("new").alias("new"), F.max("old").alias("old"))
     )
@@ -92,7 +91,7 @@ def gold_sql_publish(
     refreshes[0].require_declared_schemas()
     with (
         resumable_run(warehouse, "gold for SQL", "; ".join(refresh.settings for refresh in refreshes)) as step,
-        kept_by(read_dated_assignments(spark, input_dir), "employee_id") as assignments,
+        kept_dated_assignments(spark, input_dir) as assignments,
     ):
         for number, planned in enumerate(refreshes, start=1):
             refresh = replace(planned, assignments=assignments)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plantlake.functions.logic import first_that_applies
@@ -80,16 +80,25 @@ def with_renewal_interval(records: DataFrame, certifications: DataFrame) -> Data
     return join_catalog(records, intervals, ["certification_id", *ITEM_REVISION])
 
 
-def with_training_due_date(records: DataFrame, events: DataFrame, fall_back: bool = False) -> DataFrame:
+def with_training_due_date(
+    records: DataFrame, events: DataFrame, fall_back: bool = False, tasks: int | None = None
+) -> DataFrame:
     """Add ``training_due_at``: an open assignment's own due date, a completed one's finalized due date.
 
     That is the latest among its compliance events. Without any it is null, or with ``fall_back`` its own.
+    With ``tasks``, the shuffle that brings records and events together leaves that many partitions by employee.
     """
     identity = [column for column in events.columns if column != "due_at"]
-    finalized = events.groupBy(*identity).agg(F.max("due_at").alias("final_due_at"))
+    if tasks:
+        finals = events.dropna().select(*identity, F.col("due_at").alias("_event_due_at"))
+        both = records.unionByName(finals, allowMissingColumns=True).repartition(tasks, "employee_id")
+        latest = F.max("_event_due_at").over(Window.partitionBy(*identity))
+        dated = both.withColumn("final_due_at", latest).where("_event_due_at IS NULL").drop("_event_due_at")
+    else:
+        dated = records.join(events.groupBy(*identity).agg(F.max("due_at").alias("final_due_at")), identity, "left")
     final = F.coalesce("final_due_at", "due_at") if fall_back else F.col("final_due_at")
     due = F.when(F.col("completed_at").isNull(), F.col("due_at")).otherwise(final)
-    return records.join(finalized, identity, "left").withColumn("training_due_at", due).drop("final_due_at")
+    return dated.withColumn("training_due_at", due).drop("final_due_at")
 
 
 def with_assignment_method(assignments: DataFrame) -> DataFrame:

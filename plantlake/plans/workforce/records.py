@@ -1,12 +1,13 @@
 """Qualification records: one per employee, certification and training item, up to the gold table."""
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantlake.config import AS_OF
+from plantlake.config import AS_OF, partitions_for
 from plantlake.operators.joins import join_catalog
 from plantlake.plans.workforce.assignments import (
     ITEM_REVISION,
@@ -27,6 +28,7 @@ from plantlake.plans.workforce.people import (
     worker_directory,
 )
 from plantlake.plans.workforce.status import STATUS, with_display_columns, with_status
+from plantlake.sources.checkpoints import kept
 from plantlake.sources.sql_names import point_names, record_views
 from plantlake.sources.tables import CERTIFICATIONS, COMPLIANCE_EVENTS, EMPLOYEES, LABELS, TRAINING_ITEMS
 from plantlake.sources.warehouse import Warehouse
@@ -76,9 +78,15 @@ def read_reported_records(
     return as_records(read_current(spark, input_dir), employees, as_of)
 
 
-def read_dated_assignments(spark: SparkSession, input_dir: str) -> DataFrame:
+def read_dated_assignments(spark: SparkSession, input_dir: str, tasks: int | None = None) -> DataFrame:
     """The current assignments with their finalized due dates, which no reporting time, site list or HR row changes."""
-    return with_training_due_date(read_current(spark, input_dir), COMPLIANCE_EVENTS.read(spark, input_dir))
+    return with_training_due_date(read_current(spark, input_dir), COMPLIANCE_EVENTS.read(spark, input_dir), tasks=tasks)
+
+
+def kept_dated_assignments(spark: SparkSession, input_dir: str) -> AbstractContextManager[DataFrame]:
+    """The dated assignments, computed once and kept by employee, so that joins to people don't move them."""
+    size = read_assignments(spark, input_dir).count() + COMPLIANCE_EVENTS.read(spark, input_dir).count()
+    return kept(read_dated_assignments(spark, input_dir, partitions_for(spark, size)))
 
 
 def read_dated_records(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from plantlake.sources.files import Files
 from plantlake.sources.renames import finish_renames, plan_renames
-from plantlake.sources.warehouse import Change, Tables
+from plantlake.sources.warehouse import CODEC, Change, Tables
 
 
 @dataclass(frozen=True)
@@ -26,7 +26,7 @@ class FixedFolder:
         finish_renames(change, self.name)
         current, version = f"current/{self.name}", f"{self.name}/{uuid4().hex}"
         replaced = [current] if Files(change.spark, change.root).exists(f"{change.root}/{current}") else []
-        rows.write.parquet(f"{change.root}/next/{version}")
+        rows.write.parquet(f"{change.root}/next/{version}", compression=CODEC)
         renames = [(folder, f"previous/{version}") for folder in replaced] + [(f"next/{version}", current)]
         plan_renames(change, self.name, renames)
 

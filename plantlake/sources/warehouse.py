@@ -22,6 +22,9 @@ from plantlake.operators.checks import require_unique
 from plantlake.sources.checkpoints import shared_folder
 from plantlake.sources.files import Files
 
+# Anonymous keys are long hex digests, which this halves and the default codec can't shorten.
+CODEC = "zstd"
+
 
 class Tables:
     """The tables and progress that one manifest names. A table may be divided into named parts."""
@@ -135,7 +138,8 @@ class Change(Tables):
         """
         parts, folder = self._entry(table, rows)["parts"], uuid4().hex
         path = f"{self.root}/{table}/{folder}"
-        rows.withColumn("part", part).sortWithinPartitions("part", *order).write.partitionBy("part").parquet(path)
+        arranged = rows.withColumn("part", part).sortWithinPartitions("part", *order)
+        arranged.write.partitionBy("part").parquet(path, compression=CODEC)
         written = {name.removeprefix("part="): [f"{folder}/{name}"] for name in self._files.names_in(path)}
         for name in outdated:
             parts.pop(name, None)
@@ -161,5 +165,5 @@ class Change(Tables):
 
     def _write(self, table: str, rows: DataFrame, part: str = "") -> str:
         folder = f"{part}/{uuid4().hex}".lstrip("/")
-        rows.write.parquet(f"{self.root}/{table}/{folder}")
+        rows.write.parquet(f"{self.root}/{table}/{folder}", compression=CODEC)
         return folder
