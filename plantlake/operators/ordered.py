@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from plantlake.config import hot_group_rows
+from plantlake.config import hot_group_rows, partitions_for
 from plantlake.functions import ColumnOrName, as_column
 from plantlake.sources.checkpoints import materialize
 
@@ -105,6 +105,14 @@ def hot_groups(rows: DataFrame, group: Column, limit: int | None = None) -> list
     return [row.group for row in hot.take(_MAX_HOT_GROUPS)]
 
 
+def in_ranges(rows: DataFrame, size: int, *order: str) -> DataFrame:
+    """About ``size`` rows, partitioned into consecutive ranges that a task can sort in memory. They are read twice.
+
+    Spark would go by compressed bytes, which for rows with long, repeating keys are a fraction of what a task holds.
+    """
+    return rows.repartitionByRange(partitions_for(rows.sparkSession, size), *order)
+
+
 def distinct_in_ranges(rows: DataFrame, column: str) -> DataFrame:
     """The distinct rows, partitioned into ranges of a column by the same shuffle that finds the repeats.
 
@@ -126,18 +134,24 @@ def _cut_into_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
 
 
 def in_order(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], compute: Callable[[DataFrame, Ordering], DataFrame]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    compute: Callable[[DataFrame, Ordering], DataFrame],
+    size: int | None = None,
 ) -> DataFrame:
     """Run ``compute(rows, ordering)`` over all groups, with hot groups spread over many tasks.
 
     ``compute`` does its window work through the ``Ordering`` and drops no column until it is done with
     it. Its rows have an extra column ``copies``: identical rows of a hot group are folded into one, so that
-    even a flood of repeats at a single instant never reaches one task.
+    even a flood of repeats at a single instant never reaches one task. ``size``, about how many rows there
+    are, bounds each task's share of the other groups.
     """
     group = F.xxhash64(*keys)
     hot = hot_groups(rows, group)
 
     def plainly(part: DataFrame) -> DataFrame:
+        part = part.repartition(partitions_for(rows.sparkSession, size), *keys) if size else part
         return compute(part.withColumn(COPIES, F.lit(1).cast("long")), Ordering(keys, order)).drop(COPIES)
 
     if not hot:

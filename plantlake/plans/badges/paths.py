@@ -49,11 +49,11 @@ def pair_with_next(swipes: DataFrame, ordering: Ordering) -> DataFrame:
     return with_successor(swipes, ordering).where("end_badge_time > swipe_timestamp")
 
 
-def build_segments(anonymous_swipes: DataFrame, numbered: bool = True) -> DataFrame:
+def build_segments(anonymous_swipes: DataFrame, numbered: bool = True, size: int | None = None) -> DataFrame:
     """One segment from each swipe to the next one of its key and card, with ``duration_hours``.
 
     Simultaneous swipes are ordered by door and form no segment among themselves. ``segment_order`` is
-    the origin's position among all the card's swipes, so these leave gaps in it.
+    the origin's position among all the card's swipes, so these leave gaps in it. ``size`` is as for ``in_order``.
     """
 
     def pair(swipes: DataFrame, ordering: Ordering) -> DataFrame:
@@ -62,13 +62,13 @@ def build_segments(anonymous_swipes: DataFrame, numbered: bool = True) -> DataFr
             swipes = counted.withColumn("segment_order", F.coalesce("earlier", F.lit(0)) + F.col(COPIES))
         return pair_with_next(swipes, ordering).drop("earlier", *SWIPE_ORDER)
 
-    segments = in_order(anonymous_swipes.select(*CARD, *SWIPE_ORDER), CARD, SWIPE_ORDER, pair)
+    segments = in_order(anonymous_swipes.select(*CARD, *SWIPE_ORDER), CARD, SWIPE_ORDER, pair, size)
     return segments.withColumn("duration_hours", rounded_hours(seconds_between("origin_badge_time", "end_badge_time")))
 
 
-def movements(anonymous_swipes: DataFrame) -> DataFrame:
+def movements(anonymous_swipes: DataFrame, size: int | None = None) -> DataFrame:
     """The realistic segments, unnumbered."""
-    return build_segments(anonymous_swipes, numbered=False).where(is_realistic())
+    return build_segments(anonymous_swipes, numbered=False, size=size).where(is_realistic())
 
 
 def with_coordinates(segments: DataFrame, doors: DataFrame) -> DataFrame:

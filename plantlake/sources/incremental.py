@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from plantlake.functions import ColumnOrName
 from plantlake.operators.joins import broadcast_if_small, lacking_keys
-from plantlake.operators.ordered import distinct_in_ranges
+from plantlake.operators.ordered import distinct_in_ranges, in_ranges
 from plantlake.sources.warehouse import Change, Tables
 
 Transformation = Callable[[DataFrame], DataFrame]
@@ -38,9 +38,11 @@ class DailyTable:
 
     Attributes:
         order: How the rows of a file are sorted. Long keys compress only where their repeats lie together.
+            A large day is cut into ranges of this order, each a file of its own.
         pack: Turns stored rows into the shorter form in which new rows are given and all are shuffled.
         unpack: Turns that form into the stored one, once the rows are gathered by day.
         distinct: Whether equal rows are stored only once.
+        load_size: About how many rows a load adds, where counting them would mean computing them again.
     """
 
     name: str
@@ -49,6 +51,7 @@ class DailyTable:
     pack: Transformation = _unchanged
     unpack: Transformation = _unchanged
     distinct: bool = False
+    load_size: int | None = None
 
     def days_since(self, tables: Tables, rows: DataFrame, time: Column) -> list[str]:
         """The stored days from that of the rows' earliest time on; none if there are no rows."""
@@ -58,7 +61,8 @@ class DailyTable:
 
     def revise(self, change: Change, days: Collection[str], rows: DataFrame) -> DataFrame:
         """Make ``rows`` all that the table holds on these days; others of them must be on days not yet stored."""
-        return change.replace_parts(self.name, self.unpack(self._by_day(rows)), _day_of(self.time), days, self.order)
+        gathered = self.unpack(self._by_day(change, days, rows))
+        return change.replace_parts(self.name, gathered, _day_of(self.time), days, self.order)
 
     def merge(self, change: Change, rows: DataFrame, combine: Transformation = _unchanged) -> DataFrame:
         """Add rows, which are read again. Their days then hold what ``combine`` makes of old and new together."""
@@ -74,10 +78,18 @@ class DailyTable:
             rows = rows.unionByName(lacking_keys(stored, broadcast_if_small(keys.distinct())))
         self.revise(change, days, rows)
 
-    def _by_day(self, rows: DataFrame) -> DataFrame:
+    def _size(self, tables: Tables, days: Collection[str], rows: DataFrame) -> int:
+        if self.load_size is None:
+            return rows.count()
+        return self.load_size + (tables.read(self.name, days).count() if tables.has(self.name) else 0)
+
+    def _by_day(self, tables: Tables, days: Collection[str], rows: DataFrame) -> DataFrame:
+        dated = rows.withColumn("_day", F.to_date(self.time))
         if self.distinct:
             return distinct_in_ranges(rows, self.time)
-        return rows.withColumn("_day", F.to_date(self.time)).hint("rebalance", "_day").drop("_day")
+        if self.order:
+            return in_ranges(dated, self._size(tables, days, rows), "_day", *self.order).drop("_day")
+        return dated.hint("rebalance", "_day").drop("_day")
 
 
 @dataclass(frozen=True)

@@ -95,9 +95,9 @@ def update_sessions(change: Change, anonymous_swipes: DataFrame, rules: SessionR
     _SESSIONS.replace_keys(change, days, people, revised)
 
 
-def _segment_table(swipes: DataFrame, locations: DataFrame) -> DailyTable:
-    """The segment table, ready to take bare segments between some swipes."""
-    return replace(_SEGMENTS, unpack=partial(_located_segments, doors=door_lookup(swipes, locations)))
+def _segment_table(swipes: DataFrame, locations: DataFrame, size: int) -> DailyTable:
+    """The segment table, ready to take up to ``size`` bare segments between some swipes."""
+    return replace(_SEGMENTS, unpack=partial(_located_segments, doors=door_lookup(swipes, locations)), load_size=size)
 
 
 def update_segments(change: Change, anonymous_swipes: DataFrame, locations: DataFrame) -> None:
@@ -110,7 +110,8 @@ def update_segments(change: Change, anonymous_swipes: DataFrame, locations: Data
     arrived = materialize(_with_packed_key(anonymous_swipes).sortWithinPartitions(*CARD, *SWIPE_ORDER))
     stored = _CARD_SWIPES.merge(change, arrived)
     if not change.has(SEGMENT_TABLE):
-        _segment_table(stored, locations).merge(change, _bare_segments(movements(arrived)))
+        size = stored.count()
+        _segment_table(stored, locations, size).merge(change, _bare_segments(movements(arrived, size)))
         return
 
     earliest = F.to_date(F.col("swipe_timestamp") - interval(MAX_SEGMENT_HOURS * HOUR))
@@ -119,8 +120,9 @@ def update_segments(change: Change, anonymous_swipes: DataFrame, locations: Data
     needed = touched.select(*CARD, F.explode(F.array("origin_date", F.date_add("origin_date", 1))).alias("swipe_date"))
     nearby = change.read(_CARD_SWIPES.name, days_in(needed, "swipe_date"))
     context = materialize(having_keys(_with_packed_key(nearby), needed))
-    rebuilt = having_keys(_bare_segments(movements(context)), touched)
-    _segment_table(nearby, locations).replace_keys(change, days_in(touched, "origin_date"), touched, rebuilt)
+    size = context.count()
+    rebuilt = having_keys(_bare_segments(movements(context, size)), touched)
+    _segment_table(nearby, locations, size).replace_keys(change, days_in(touched, "origin_date"), touched, rebuilt)
 
 
 def update_traffic(change: Change, swipes: DataFrame, locations: DataFrame) -> None:

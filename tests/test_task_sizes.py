@@ -2,14 +2,16 @@
 
 import random
 from datetime import timedelta
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from plantlake import config
+from plantlake import config, streaming
 from plantlake.plans.badges.sessions import session_spans
 from plantlake.plans.workforce import records
 from plantlake.sources import tables
-from tests.support import assert_same_table, at, physical_plan
+from tests.support import assert_matches_sql, assert_same_table, at, physical_plan
 
 TASK_ROWS = 200
 
@@ -44,3 +46,13 @@ def test_kept_assignments_are_dated_by_the_shuffle_that_gathers_each_employee(sp
     with records.kept_dated_assignments(spark, tiny_dir) as assignments:
         assert "ExistingRDD" not in physical_plan(assignments)
         assert_same_table(assignments.select(*expected.columns).toArrow(), expected.toArrow())
+
+
+def largest_file(output_dir, table):
+    return max(pq.read_metadata(file).num_rows for file in Path(output_dir, table).rglob("*.parquet"))
+
+
+def test_a_busy_day_of_segments_is_sorted_and_written_in_bounded_pieces(spark, busy_days, output_dir, small_tasks):
+    assert_matches_sql(streaming.stream_path_segments(spark, busy_days, output_dir), "stream_path_segments", busy_days)
+    assert largest_file(output_dir, "live_card_swipe") < 1.5 * TASK_ROWS
+    assert largest_file(output_dir, "live_path_segment") < 1.5 * TASK_ROWS
