@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from plantlake.functions.identity import anonymous_key, has_identity, packed_key
 from plantlake.functions.text import before
+from plantlake.operators.ordered import in_ranges
 from plantlake.sources.tables import SWIPES
 from plantlake.sources.warehouse import Warehouse
 
@@ -52,12 +53,15 @@ def unattributable(swipes: DataFrame) -> DataFrame:
     return swipes.withColumn("reason", reason).where("reason IS NOT NULL").drop("employee_id")
 
 
-def _by_person(packed_swipes: DataFrame) -> DataFrame:
+def _by_person(packed_swipes: DataFrame, size: int) -> DataFrame:
     """Each person's swipes together, so that files hold a key about once instead of in every row.
 
-    In time order, the keys of a large workforce overflow Parquet's dictionary. Rebalancing splits a hot key.
+    In time order, the keys of a large workforce overflow Parquet's dictionary. A hot key is split by time.
     """
-    gathered = packed_swipes.hint("rebalance", KEY).sortWithinPartitions(KEY, "swipe_timestamp")
+    order = KEY, "swipe_timestamp"
+    # The task that read a row parts even a flood of copies, which no column of theirs does.
+    placed = packed_swipes.withColumn("_source", F.spark_partition_id())
+    gathered = in_ranges(placed, size, *order, "_source").drop("_source").sortWithinPartitions(*order)
     return gathered.withColumn(KEY, F.hex(KEY))
 
 
@@ -66,4 +70,4 @@ def badge_swipes_anonymized(spark: SparkSession, input_dir: str, output_dir: str
     swipes = SWIPES.read(spark, input_dir)
     with Warehouse(spark, output_dir).change() as change:
         change.replace("badge_swipe_quarantine", unattributable(swipes))
-        return change.replace("badge_swipe_anonymized", _by_person(anonymize(swipes, packed=True)))
+        return change.replace("badge_swipe_anonymized", _by_person(anonymize(swipes, packed=True), swipes.count()))

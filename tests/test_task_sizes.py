@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from plantlake import config, streaming
+from plantlake.plans import badges
 from plantlake.plans.badges.sessions import session_spans
 from plantlake.plans.workforce import records
 from plantlake.sources import tables
@@ -56,3 +57,9 @@ def test_a_busy_day_of_segments_is_sorted_and_written_in_bounded_pieces(spark, b
     assert_matches_sql(streaming.stream_path_segments(spark, busy_days, output_dir), "stream_path_segments", busy_days)
     assert largest_file(output_dir, "live_card_swipe") < 1.5 * TASK_ROWS
     assert largest_file(output_dir, "live_path_segment") < 1.5 * TASK_ROWS
+
+
+def test_the_swipe_history_is_sorted_and_written_in_bounded_pieces(spark, busy_days, output_dir, small_tasks):
+    stored = badges.badge_swipes_anonymized(spark, busy_days, output_dir)
+    assert_matches_sql(stored, "badge_swipes_anonymized", busy_days)
+    assert largest_file(output_dir, "badge_swipe_anonymized") < 1.5 * TASK_ROWS
