@@ -55,11 +55,16 @@ def in_window(swipes: DataFrame, as_of: datetime = AS_OF, rules: SessionRules =
     return swipes.where(F.col("swipe_timestamp") >= moment(rules.window_start(as_of)))
 
 
-def session_spans(swipes: DataFrame, as_of: datetime = AS_OF, rules: SessionRules = REPORTING_RULES) -> DataFrame:
-    """Every session in raw swipes, lone swipes included, as a span labelled with its first and last door."""
-    recent = anonymize(in_window(swipes, as_of, rules), packed=True)
-    spans = sessionize(recent, [KEY], "swipe_timestamp", rules.gap_minutes, label="door_name", size=swipes.count())
-    return spans.withColumn(KEY, F.hex(KEY))
+def session_spans(
+    swipes: DataFrame, as_of: datetime = AS_OF, rules: SessionRules = REPORTING_RULES, bare: bool = False
+) -> DataFrame:
+    """Every session in raw swipes, lone swipes included, as a span labelled with its first and last door.
+
+    ``bare`` spans are for counting: they have no doors, and stay partitioned by their packed key.
+    """
+    recent, label = anonymize(in_window(swipes, as_of, rules), packed=True), None if bare else "door_name"
+    spans = sessionize(recent, [KEY], "swipe_timestamp", rules.gap_minutes, label=label, size=swipes.count())
+    return spans if bare else spans.withColumn(KEY, F.hex(KEY))
 
 
 def flag_sessions(spans: DataFrame, rules: SessionRules = REPORTING_RULES) -> DataFrame:

@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from plantlake.config import AS_OF, partitions_for
+from plantlake.config import AS_OF
 from plantlake.functions.clock import HOUR, SECOND, interval, rounded_hours, seconds_between, truncate
 from plantlake.functions.logic import total
 from plantlake.functions.text import is_blank
@@ -21,7 +21,6 @@ from plantlake.plans.badges.sessions import (
 )
 from plantlake.plans.badges.shift_attribution import DOCUMENTED_SHIFTS, ShiftRules, attribute_shifts
 from plantlake.plans.badges.swipes import KEY
-from plantlake.sources.checkpoints import materialize
 from plantlake.sources.tables import SWIPES
 
 # Rows that agree in these columns are one swipe, sent more than once.
@@ -91,14 +90,9 @@ def compare_gaps(
     The swipes are read once: longer thresholds only merge the sessions of the shortest.
     """
     thresholds = F.explode(F.lit(sorted(set(gap_hours)))).alias("gap_hours")
-    finest = session_spans(swipes, as_of, SessionRules(gap_minutes=min(gap_hours) * 60))
-    spans = materialize(finest.select(KEY, "first_time", "last_time", "event_count"))
-    # Partitioned before they are multiplied, so that each session is shuffled once, but by their number afterwards:
-    # Spark would go by the few compressed bytes before.
-    tasks = partitions_for(swipes.sparkSession, spans.count() * len(set(gap_hours)))
-    no_labels = F.lit("").alias("first_label"), F.lit("").alias("last_label")
-    per_threshold = spans.repartition(tasks, KEY).select("*", *no_labels, thresholds)
-    merged = merge_spans(per_threshold, [KEY, "gap_hours"], F.col("gap_hours") * 60)
+    # Sessions stay in the task that formed them, so its bounded share of the swipes also bounds their multiples.
+    finest = session_spans(swipes, as_of, SessionRules(gap_minutes=min(gap_hours) * 60), bare=True)
+    merged = merge_spans(finest.select("*", thresholds), [KEY, "gap_hours"], F.col("gap_hours") * 60)
     usable_hours = F.when(F.col("data_quality_flag") == 0, rounded_hours("duration_seconds"))
     by_threshold = flag_sessions(merged).groupBy("gap_hours")
     found = by_threshold.agg(*_session_counts(), F.avg(usable_hours).alias("avg_usable_hours"))

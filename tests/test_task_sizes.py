@@ -63,3 +63,11 @@ def test_the_swipe_history_is_sorted_and_written_in_bounded_pieces(spark, busy_d
     stored = badges.badge_swipes_anonymized(spark, busy_days, output_dir)
     assert_matches_sql(stored, "badge_swipes_anonymized", busy_days)
     assert largest_file(output_dir, "badge_swipe_anonymized") < 1.5 * TASK_ROWS
+
+
+def test_gaps_are_compared_in_the_bounded_tasks_that_form_the_sessions(spark, busy_days, small_tasks):
+    compared = badges.session_gap_sensitivity(spark, busy_days)
+    plan = physical_plan(compared)
+    (by_key,) = [line for line in plan.splitlines() if "Exchange hashpartitioning(anon_employee_key" in line]
+    assert f", {2000 // TASK_ROWS + 1}), REPARTITION_BY_NUM" in by_key and "ExistingRDD" not in plan
+    assert_matches_sql(compared, "session_gap_sensitivity", busy_days)
