@@ -113,15 +113,15 @@ def in_ranges(rows: DataFrame, size: int, *order: str) -> DataFrame:
     return rows.repartitionByRange(partitions_for(rows.sparkSession, size), *order)
 
 
-def distinct_in_ranges(rows: DataFrame, column: str) -> DataFrame:
-    """The distinct rows, partitioned into ranges of a column by the same shuffle that finds the repeats.
+def distinct_in_ranges(rows: DataFrame, size: int, *order: str) -> DataFrame:
+    """The distinct rows, partitioned as ``in_ranges`` does by the same shuffle that finds the repeats.
 
     ``rows`` is read several times. A flood of one row is folded beforehand, so that it never reaches one task.
     """
     content = F.xxhash64(*rows.columns)
     if floods := hot_groups(rows, content):
         rows = rows.where(~content.isin(floods)).union(rows.where(content.isin(floods)).distinct())
-    return rows.repartitionByRange(column, *(name for name in rows.columns if name != column)).distinct()
+    return in_ranges(rows, size, *order, *(name for name in rows.columns if name not in order)).distinct()
 
 
 def _cut_into_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -85,10 +85,9 @@ class DailyTable:
 
     def _by_day(self, tables: Tables, days: Collection[str], rows: DataFrame) -> DataFrame:
         dated = rows.withColumn("_day", F.to_date(self.time))
-        if self.distinct:
-            return distinct_in_ranges(rows, self.time)
-        if self.order:
-            return in_ranges(dated, self._size(tables, days, rows), "_day", *self.order).drop("_day")
+        if self.distinct or self.order:
+            arrange = distinct_in_ranges if self.distinct else in_ranges
+            return arrange(dated, self._size(tables, days, rows), "_day", *self.order).drop("_day")
         return dated.hint("rebalance", "_day").drop("_day")
 
 

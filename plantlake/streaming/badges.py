@@ -125,9 +125,21 @@ def update_segments(change: Change, anonymous_swipes: DataFrame, locations: Data
     _segment_table(nearby, locations, size).replace_keys(change, days_in(touched, "origin_date"), touched, rebuilt)
 
 
+def _digested(swipes: DataFrame) -> DataFrame:
+    return swipes.select(
+        "swipe_timestamp",
+        "card_number",
+        "door_name",
+        # A digest of the exact spelling tells repeats apart without storing the id.
+        F.sha2("employee_id", 256).alias("id_digest"),
+        is_blank("employee_id").alias("is_guest"),
+    )
+
+
 def update_traffic(change: Change, swipes: DataFrame, locations: DataFrame) -> None:
     """Store the swipes that haven't been seen before, and count the hours of their days anew."""
-    counted = _COUNTED_SWIPES.merge(change, materialize(_COUNTED_SWIPES.pack(swipes)))
+    # The swipes are read again rather than checkpointed: in arrival order, their digests don't compress.
+    counted = _COUNTED_SWIPES.merge(change, _COUNTED_SWIPES.pack(swipes))
     by_door = counted.groupBy(truncate("swipe_timestamp", HOUR).alias("hour_start"), "door_name").agg(
         F.count("*").alias("swipe_count"), F.count_if("is_guest").alias("guest_swipes")
     )
@@ -173,14 +185,11 @@ def stream_door_traffic(
 ) -> DataFrame:
     """Keep hourly traffic per mapped access point current, counting a re-sent swipe once."""
     timed = SWIPES.read_stream(spark, input_dir, pace.max_files).where("swipe_timestamp IS NOT NULL")
-    swipes = timed.select(
-        "swipe_timestamp",
-        "card_number",
-        "door_name",
-        # A digest of the exact spelling tells repeats apart without storing the id.
-        F.sha2("employee_id", 256).alias("id_digest"),
-        is_blank("employee_id").alias("is_guest"),
-    )
     locations, warehouse = DOOR_LOCATIONS.read(spark, input_dir), Warehouse(spark, output_dir)
-    follow(swipes, warehouse, TRAFFIC_TABLE, lambda change, rows: update_traffic(change, rows, locations), pace)
+
+    def apply(change: Change, swipes: DataFrame) -> None:
+        # Digested within the micro-batch, so that the passes which only count swipes don't hash them.
+        update_traffic(change, _digested(swipes), locations)
+
+    follow(timed.drop("loaded_at"), warehouse, TRAFFIC_TABLE, apply, pace)
     return warehouse.read(TRAFFIC_TABLE)

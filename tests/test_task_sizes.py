@@ -71,3 +71,8 @@ def test_gaps_are_compared_in_the_bounded_tasks_that_form_the_sessions(spark, bu
     (by_key,) = [line for line in plan.splitlines() if "Exchange hashpartitioning(anon_employee_key" in line]
     assert f", {2000 // TASK_ROWS + 1}), REPARTITION_BY_NUM" in by_key and "ExistingRDD" not in plan
     assert_matches_sql(compared, "session_gap_sensitivity", busy_days)
+
+
+def test_a_busy_day_of_traffic_is_rid_of_repeats_in_bounded_pieces(spark, busy_days, output_dir, small_tasks):
+    assert_matches_sql(streaming.stream_door_traffic(spark, busy_days, output_dir), "stream_door_traffic", busy_days)
+    assert largest_file(output_dir, "live_counted_swipe") < 1.5 * TASK_ROWS
