@@ -3,6 +3,9 @@
 A *case* is a live milestone of a batch that the trial also recorded. A proposal picks the first or last of the batch's
 trial events among some alternatives, each an event code in a phase. It *hits* the case if that event lies near the
 live time. Alternatives are added one at a time, always the one that hits the most further training cases.
+
+The pairs of a case and an alternative far outnumber the events. They are formed and summed up batch by batch whenever
+they are needed, and never stored or shuffled.
 """
 
 from datetime import datetime
@@ -10,9 +13,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from plantlake.functions.clock import MINUTE, interval, moment
+from plantlake.functions.clock import MINUTE, interval, moment, since_origin
 from plantlake.functions.logic import flag
-from plantlake.operators.joins import join_lookup
+from plantlake.operators.joins import Lookup, join_lookup
 from plantlake.operators.ranking import top_per_group
 from plantlake.plans.batches.audit import trace_milestones
 from plantlake.plans.batches.events import normalize_events, of_known_batches, read_events, with_event_pattern
@@ -34,30 +37,45 @@ def _is_hit(offset: Column) -> Column:
     return F.abs(offset) <= interval(TOLERANCE_SECONDS)
 
 
+def _offset() -> Column:
+    """A sighting's distance from a case's live time, signed so that the least is picked."""
+    return F.expr("if(pick = 'first', first - milestone_time, milestone_time - last)")
+
+
+def _with_picked(cases: DataFrame, sightings: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Add ``picked``, the offset of the event that the chosen alternatives pick for each case; null without one."""
+    seen = join_lookup(sightings, chosen.select(*_ALTERNATIVE), ["event_code", "phase"], "inner")
+    extremes = seen.groupBy(*_CASE).agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    return cases.join(extremes, list(_CASE), "left").select(*cases.columns, _offset().alias("picked"))
+
+
 def _offsets(cases: DataFrame, sightings: DataFrame) -> DataFrame:
-    """Per case and alternative, its event's ``offset`` from the live time, signed so that the least is picked.
+    """Per case and alternative seen in its batch, that event's ``offset``."""
+    return sightings.join(cases.hint("merge"), "batch_id").withColumn("offset", _offset())
+
 
-    An alternative that hits no training case by itself can't add a hit either, and is left out.
+def _chosen_alternatives(training: DataFrame, sightings: DataFrame, most: int) -> DataFrame:
+    """For each milestone and pick, its alternatives with their ``position`` and the ``gain`` in hits by each.
+
+    An alternative that hits no training case by itself can't add a hit either, and is left out. A proposal that
+    gains nothing in one pass would gain nothing in the next.
     """
-    both_picks = "stack(2, 'first', first - milestone_time, 'last', milestone_time - last) AS (pick, offset)"
-    offsets = cases.join(sightings, "batch_id").selectExpr("*", both_picks).drop("milestone_time", "first", "last")
-    promising = offsets.where(~F.col("held_out") & _is_hit(F.col("offset"))).select(*_ALTERNATIVE).distinct()
-    return materialize(join_lookup(offsets, promising, _ALTERNATIVE, "inner"))
-
-
-def _chosen_alternatives(training: DataFrame, most: int) -> DataFrame:
-    """For each milestone and pick, its alternatives with their ``position`` and the ``gain`` in hits by each."""
-    chosen = training.select(*_ALTERNATIVE, F.lit(0).cast("long").alias("gain"), F.lit(0).alias("position")).limit(0)
-    so_far = F.min(F.when(F.isnotnull("position"), F.col("offset"))).over(Window.partitionBy(*_CASE))
-    gain = F.sum(flag(_is_hit(F.least("offset", "so_far"))) - flag(_is_hit(F.col("so_far"))))
-    distance = F.avg(F.when(_is_hit(F.col("offset")), F.abs("offset")))
+    near = _offsets(training, sightings).where(_is_hit(F.col("offset")))
+    promising = Lookup(near.groupBy(*_ALTERNATIVE).agg(F.avg(F.abs("offset")).alias("distance")), _ALTERNATIVE)
+    no_gain = F.lit(0).cast("long").alias("gain")
+    chosen = promising.rows.select(*_ALTERNATIVE, no_gain, F.lit(0).alias("position")).limit(0)
+    gain = flag(_is_hit(F.least("offset", "picked"))) - flag(_is_hit(F.col("picked")))
+    growing = training
     for position in range(most):
-        tried = join_lookup(training, chosen, _ALTERNATIVE).withColumn("so_far", so_far)
-        gains = tried.groupBy(*_ALTERNATIVE).agg(gain.alias("gain"), distance.alias("distance")).where("gain > 0")
+        changed = _offsets(_with_picked(growing, sightings, chosen), sightings).where(gain != 0)
+        tried = promising.join(changed, "inner").groupBy(*_ALTERNATIVE, "distance")
+        gains = tried.agg(F.sum(gain).alias("gain")).where("gain > 0")
         best = top_per_group(gains, _PROPOSAL, [F.desc("gain"), "distance", "event_code", "phase"], 1, "rank")
         if (added := materialize(best.select(*_ALTERNATIVE, "gain", F.lit(position)))).isEmpty():
             break
         chosen = chosen.union(added)
+        # At most one row for each milestone rule and pick.
+        growing = training.join(F.broadcast(added.select(*_PROPOSAL)), list(_PROPOSAL), "left_semi")
     return chosen
 
 
@@ -70,22 +88,24 @@ def learn_trial_rules(
     half its training cases; otherwise ``pick`` is null and the lists are empty. Repeated events change nothing.
     """
     by_kind = with_event_pattern(of_known_batches(trial_events)).groupBy("batch_id", "event_code", "phase")
-    sightings = materialize(by_kind.agg(F.min("event_time").alias("first"), F.max("event_time").alias("last")))
-    batches = sightings.groupBy("batch_id").agg((F.min("first") >= moment(training_end)).alias("held_out"))
-    traced = trace_milestones(events).select("batch_id", "milestone", "milestone_time")
-    cases = materialize(traced.join(batches, "batch_id"))
-    offsets = _offsets(cases, sightings)
-    # Every pass compares the offsets of each case, so they are brought together once for all passes.
-    with kept_by(offsets.where("NOT held_out"), *_CASE) as training:
-        chosen = _chosen_alternatives(training, most)
+    # Times are kept as intervals from the origin, which are much cheaper to subtract.
+    first, last = (since_origin(extreme("event_time")) for extreme in (F.min, F.max))
+    live_time = since_origin("milestone_time").alias("milestone_time")
+    held_out = (F.min("first") >= since_origin(moment(training_end))).alias("held_out")
 
     def counted(name: str) -> list[Column]:
         return [F.count_if(~F.col("held_out")).alias(f"train_{name}"), F.count_if("held_out").alias(f"test_{name}")]
 
-    picked = join_lookup(offsets, chosen, _ALTERNATIVE, "inner").groupBy(*_PROPOSAL, "batch_id", "held_out")
-    hits = picked.agg(F.min("offset").alias("offset")).where(_is_hit(F.col("offset"))).groupBy(*_PROPOSAL)
+    with kept_by(by_kind.agg(first.alias("first"), last.alias("last")), "batch_id") as sightings:
+        traced = trace_milestones(events).select("batch_id", "milestone", live_time)
+        cases = materialize(traced.join(sightings.groupBy("batch_id").agg(held_out), "batch_id"))
+        both_picks = cases.withColumn("pick", F.explode(F.lit(["first", "last"])))
+        chosen = _chosen_alternatives(both_picks.where("NOT held_out"), sightings, most)
+        hit = _with_picked(both_picks, sightings, chosen).where(_is_hit(F.col("picked")))
+        hits = materialize(hit.groupBy(*_PROPOSAL).agg(*counted("hits")))
+
     alternatives = F.sort_array(F.collect_list(F.struct("position", "event_code", "phase"))).alias("alternatives")
-    proposals = chosen.groupBy(*_PROPOSAL).agg(alternatives).join(hits.agg(*counted("hits")), list(_PROPOSAL))
+    proposals = chosen.groupBy(*_PROPOSAL).agg(alternatives).join(hits, list(_PROPOSAL))
     best = top_per_group(proposals, ["milestone"], [F.desc("train_hits"), F.size("alternatives"), "pick"], 1, "rank")
     convinces = F.expr("milestone = proposed AND 2 * train_hits > train_cases")
     totals = cases.groupBy("milestone").agg(*counted("cases"))

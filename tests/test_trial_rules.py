@@ -3,8 +3,9 @@ from collections import Counter, defaultdict
 from datetime import timedelta
 from pathlib import Path
 
-from plantlake.plans.batches import milestone_rule_discovery
+from plantlake.plans.batches import milestone_rule_discovery, trial_rules
 from plantlake.plans.batches.trial_rules import TRAINING_END
+from plantlake.sources.checkpoints import materialize
 from plantlake.sources.tables import EVENT_LOG, TRIAL_LOG
 from plantlake.sql_forms import sql_form
 from tests.log_rows import lot
@@ -46,3 +47,24 @@ def test_renamed_paths_are_proposed_together_and_held_out_batches_teach_nothing(
     found = {row.milestone: row[1:] for row in proposals.collect()}
     assert found["stage_b_send_end"] == ("first", ["STATE_COMPLETE"] * 2, ["OUT_1", "OUT_2"], 3, 3, 2, 1)
     assert found["stage_c_weighing_end"] == (None, [], [], 3, 0, 2, 0)
+
+
+def test_pairs_of_cases_and_alternatives_are_never_stored(spark, inputs, monkeypatch):
+    live, trial, stored = [], [], []
+    for number in range(20):
+        events = lot(f"LOT_{number}", f"2026-02-{number + 1:02d}")
+        live += events
+        trial += events
+        # Made-up chatter, which lines up with another milestone in each of five kinds of lot.
+        for place, (batch, time, _, _, *rest) in enumerate(events):
+            trial.append((batch, time, f"CHATTER_{(place + number % 5) % len(events)}", "R\\U\\SIDE:1-1\\", *rest))
+
+    def counting(rows):
+        rows = materialize(rows)
+        stored.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(trial_rules, "materialize", counting)
+    proposals = milestone_rule_discovery(spark, inputs({EVENT_LOG: live, TRIAL_LOG: trial})).collect()
+    assert proposals and all(row.train_hits == row.train_cases == 20 for row in proposals)
+    assert max(stored) <= len(trial)
