@@ -128,6 +128,18 @@ def reporting_lines(directory: DataFrame) -> DataFrame:
     return managed.select(F.col("employee_id").alias("node"), F.nullif("manager_id", "employee_id").alias("parent"))
 
 
+def _with_staff_folded(workers: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """The leaders with their ``direct_reports``, and under each one node for all its reports who lead nobody.
+
+    Totals and depths of leaders stay the same, and the many passes up the hierarchy skip most of the workforce.
+    """
+    managed = workers.where("parent IS NOT NULL")
+    directs = managed.groupBy(F.col("parent").alias("node")).agg(F.count("*").alias("direct_reports"))
+    staff = managed.join(directs, "node", "left_anti").groupBy("parent")
+    folded = staff.agg(F.min("node").alias("node"), *(F.sum(name).alias(name) for name in measures))
+    return workers.join(directs, "node").unionByName(folded, allowMissingColumns=True)
+
+
 def organization_totals(records: DataFrame, directory: DataFrame) -> DataFrame:
     """For each leader, the size, depth and record counts of everyone below them, themselves excluded."""
     own = records.groupBy(F.col("employee_id").alias("node")).agg(
@@ -138,12 +150,12 @@ def organization_totals(records: DataFrame, directory: DataFrame) -> DataFrame:
     measures = ["org_size", "org_rows", "overdue_rows", "employees_overdue"]
     placed = reporting_lines(directory).withColumn("org_size", F.lit(1))
     workers = materialize(placed.join(own, "node", "left").fillna(0))
-    directs = workers.groupBy(F.col("parent").alias("node")).agg(F.count("*").alias("direct_reports"))
+    nodes = materialize(_with_staff_folded(workers, measures).hint("rebalance"))
+    leaders = nodes.where("direct_reports > 0").select("node", "direct_reports", F.struct(*measures).alias("own"))
     org_size, *counts = ((F.col(name) - F.col(f"own.{name}")).alias(name) for name in measures)
     return (
-        subtree_totals(workers, measures)
-        .join(directs, "node")
-        .join(workers.select("node", F.struct(*measures).alias("own")), "node")
+        subtree_totals(nodes, measures)
+        .join(leaders, "node")
         .withColumn("depth", F.col("height").cast("int"))
         .select(F.col("node").alias("employee_id"), org_size, "direct_reports", "depth", *counts)
     )

@@ -18,11 +18,11 @@ from plantlake.plans.workforce.people import build_directory, in_scope
 from plantlake.plans.workforce.records import (
     GOLD_TABLE,
     as_gold,
-    read_dated_assignments,
+    kept_dated_assignments,
     read_dated_records,
     with_certification_keys,
 )
-from plantlake.sources.checkpoints import kept_by, materialize
+from plantlake.sources.checkpoints import materialize
 from plantlake.sources.runs import side_by_side
 from plantlake.sources.tables import CERTIFICATIONS, EMPLOYEES, HR_RECORDS, LABELS
 from plantlake.sources.warehouse import Change, Warehouse
@@ -79,7 +79,7 @@ class ReleaseBasis:
 @contextmanager
 def release_basis(spark: SparkSession, input_dir: str, as_of: datetime) -> Iterator[ReleaseBasis]:
     """Derive the basis once for all the releases that the block writes."""
-    with kept_by(read_dated_assignments(spark, input_dir), "employee_id") as assignments:
+    with kept_dated_assignments(spark, input_dir) as assignments:
         dated = read_dated_records(spark, input_dir, as_of, assignments)
         records = with_certification_keys(dated, CERTIFICATIONS.read(spark, input_dir))
         counts = records.groupBy("employee_id", "site_code").agg(F.count("*").alias("record_count"))

@@ -10,9 +10,10 @@ import pytest
 from plantlake import config, streaming
 from plantlake.plans import badges
 from plantlake.plans.badges.sessions import session_spans
-from plantlake.plans.workforce import records
+from plantlake.plans.workforce import compliance, records
+from plantlake.plans.workforce.status import OVERDUE, STATUS
 from plantlake.sources import tables
-from tests.support import assert_matches_sql, assert_same_table, at, physical_plan
+from tests.support import assert_matches_sql, assert_same_table, at, physical_plan, values
 
 TASK_ROWS = 200
 
@@ -42,6 +43,27 @@ def test_many_swipes_are_not_sorted_to_find_the_doors_of_their_sessions(spark, b
     assert_same_table(spans.toArrow(), expected)
 
 
+def test_workers_who_lead_nobody_go_up_the_hierarchy_as_one_node_per_team(frame, monkeypatch):
+    managers = {"top": None, "left": "top", "right": "top", "alone": None}
+    managers |= {f"worker {number}": ("left", "right")[number % 2] for number in range(100)}
+    schema = "employee_id string, work_email string, manager_email string"
+    directory = frame(schema, [(worker, worker, manager) for worker, manager in managers.items()])
+    overdue = frame(f"employee_id string, {STATUS} string", [(worker, OVERDUE) for worker in managers] * 2)
+    passed, subtree_totals = [], compliance.subtree_totals
+
+    def counting(nodes, measures):
+        passed.append(nodes.count())
+        return subtree_totals(nodes, measures)
+
+    monkeypatch.setattr(compliance, "subtree_totals", counting)
+    assert values(compliance.organization_totals(overdue, directory)) == [
+        ("left", 50, 50, 1, 100, 100, 50),
+        ("right", 50, 50, 1, 100, 100, 50),
+        ("top", 102, 2, 2, 204, 204, 102),
+    ]
+    assert passed == [5]
+
+
 def test_kept_assignments_are_dated_by_the_shuffle_that_gathers_each_employee(spark, tiny_dir):
     expected = records.read_dated_assignments(spark, tiny_dir)
     with records.kept_dated_assignments(spark, tiny_dir) as assignments:
